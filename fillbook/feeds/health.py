@@ -1,12 +1,13 @@
 """Watching the feeds themselves: what they send, and when they stop."""
 
+from collections.abc import Collection
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, record_list
-from fillbook.feeds.responses import POLL, requests
+from fillbook.feeds.responses import POLL, POLL_REQUEST, requests
 from fillbook.functions.times import seconds_between
 from fillbook.operators.ordered import ordered_groups, previous, row_number
 from fillbook.runtime import materialize
@@ -43,6 +44,22 @@ def field_drift(replies: DataFrame) -> DataFrame:
     )
 
 
+def poll_manifest(checked: DataFrame, records: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """Per poll and feed: its responses, requests, replies and rows in ``records``, and if the poll is ``complete``."""
+    per_feed = (
+        checked.groupBy(*POLL_REQUEST)
+        .agg(F.count_distinct("response_id").alias("responses"), F.expr("bool_or(fault IS NULL) AS answered"))
+        .groupBy(*POLL, "feed")
+        .agg(F.sum("responses").alias("responses"), F.count("*").alias("requests"), F.count_if("answered").alias("replies"))
+    )
+    return (
+        per_feed.withColumn("complete", F.expr("bool_and(replies = requests)").over(Window.partitionBy(*POLL)))
+        .where(F.col("feed").isin(*feeds))
+        .join(records.groupBy(*POLL, "feed").agg(F.count("*").alias("records")), [*POLL, "feed"], "left")
+        .fillna({"records": 0})
+    )
+
+
 def outages(checked: DataFrame, longer_than: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The gaps between an account's successive complete polls of a venue, and how many polls failed in each."""
     venue = F.when(F.col("feed").isin(*SPOT_VENUE_FEEDS), "spot").otherwise("derivatives")

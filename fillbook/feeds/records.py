@@ -20,38 +20,43 @@ FEEDS = {
     "spot_fills": ("fills",),
     "accounts": ("accounts",),
 }
+# The feeds whose records take their contract type from the request.
+TYPED_BY_REQUEST = ("positions", "closed_pnl")
 
 LIST_ORDER = ["page", "response_id", "pos"]
-LISTING = ["response_id", "pos", "account_id", "poll_ts", "page"]
+RECORD_KEY = ["response_id", "pos"]
+LISTING = [*RECORD_KEY, "account_id", "poll_ts", "page"]
 POSITION_AMOUNTS = ("size", "position_value", "entry_price")
 POSITION_FIELDS = ("symbol", "side", *POSITION_AMOUNTS)
 
-_RECORD = "map<string,string>"
-
 
 def has_unknown_contract_type() -> Column:
     """Whether a response's records take their contract type from the request, and it names none we know."""
     known = F.coalesce(F.col("contract_type").isin(*DERIVATIVE_TYPES), F.lit(False))
-    return F.col("feed").isin("positions", "closed_pnl") & ~known
+    return F.col("feed").isin(*TYPED_BY_REQUEST) & ~known
+
 
+def record_list(feed: str, fields: Iterable[str] | None = None) -> Column:
+    """The records in a reply's ``body``, all values as text so that quoted and bare ones read alike.
 
-def record_list(feed: str) -> Column:
-    """The records in a reply's ``body`` as maps of text, so that quoted and bare values read alike."""
+    A record is a map of all its fields or, which parses faster, a struct of just the given ``fields``.
+    """
     body = keep_all_digits("body")
+    record = "map<string,string>" if fields is None else f"struct<{','.join(f'{name}:string' for name in fields)}>"
     if feed == "positions":
-        return json_list(body, FEEDS[feed], f"struct<data:{_RECORD}>")["data"]
-    return json_list(body, FEEDS[feed], _RECORD)
+        return json_list(body, FEEDS[feed], f"struct<data:{record}>")["data"]
+    return json_list(body, FEEDS[feed], record)
 
 
-def listed(replies: DataFrame, feed: str) -> DataFrame:
+def listed(replies: DataFrame, feed: str, fields: Iterable[str] | None = None) -> DataFrame:
     """One row per element that a feed's replies list: the envelope, ``pos`` and ``record``, null for a non-object."""
-    elements = F.posexplode(record_list(feed)).alias("pos", "record")
+    elements = F.posexplode(record_list(feed, fields)).alias("pos", "record")
     return replies.where(F.col("feed") == feed).select("*", elements).drop("body")
 
 
-def listed_fills(replies: DataFrame, market: Market) -> DataFrame:
-    """A market's listed fills, with the text columns of its history table and their place in the poll."""
-    return listed(replies, market.feed).selectExpr(*LISTING, *_as_columns(market.fields), "landed_ts")
+def listed_fills(replies: DataFrame, market: Market, *also: str) -> DataFrame:
+    """A market's listed fills as text, with their place in the poll and the replies' columns in ``also``."""
+    return listed(replies, market.feed, market.fields).select(*LISTING, "record.*", *also)
 
 
 def position_records(replies: DataFrame) -> DataFrame:
@@ -80,7 +85,7 @@ def derivative_fill_records(replies: DataFrame, market: Market) -> DataFrame:
 
 
 def spot_fill_records(replies: DataFrame) -> DataFrame:
-    """Every listed spot fill, typed, with the ``record`` as sent and the ``reason`` to reject it, if any."""
+    """Every listed spot fill, typed, and if there is a ``reason`` to reject it, the ``record`` as sent."""
     reason = """
         CASE WHEN price IS NULL OR size IS NULL OR commission IS NULL THEN 'unreadable_amount'
              WHEN fill_ts IS NULL THEN 'unreadable_time'
@@ -93,6 +98,7 @@ def spot_fill_records(replies: DataFrame) -> DataFrame:
             "fill_time": utc_time_of_day("fill_ts"),
             "extra": _undeclared(SPOT.fields),
             "reason": F.expr(reason),
+            "record": F.expr(f"if({reason} IS NULL, NULL, record)"),
         }
     ).drop(SPOT.time)
 
@@ -107,6 +113,12 @@ def closed_pnl_records(replies: DataFrame) -> DataFrame:
     )
 
 
+def untyped_records(replies: DataFrame, feed: str) -> DataFrame:
+    """The records that a feed lists under an unknown contract type, as sent, with that as the ``reason``."""
+    unknown = listed(replies.where(has_unknown_contract_type()), feed)
+    return unknown.selectExpr(*LISTING, "record", "'unknown_contract_type' AS reason")
+
+
 def wallet_listings(replies: DataFrame) -> DataFrame:
     """One row per listing of spot wallets: the first one's ``wallet_uuid`` and the number of ``wallets``."""
     listings = with_parsed(replies.where("feed = 'accounts'"), body=record_list("accounts"))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, has_unknown_contract_type
 from fillbook.functions.json_text import is_json_object
-from fillbook.operators.rows import first_per_key, join_null_safe, with_parsed
+from fillbook.operators.joins import join_null_safe
+from fillbook.operators.rows import first_per_key, with_parsed
 
 POLL = ["account_id", "poll_ts"]
 POLL_REQUEST = [*POLL, "feed", "contract_type", "symbol", "page"]
@@ -50,6 +51,11 @@ def of_complete_polls(rows: DataFrame, checked: DataFrame) -> DataFrame:
     return rows.join(incomplete(checked), POLL, "left_anti")
 
 
+def with_arrival(rows: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add ``arrival``, the time at which a row's poll had landed in full."""
+    return rows.join(responses.groupBy(*POLL).agg(F.max("landed_ts").alias("arrival")), POLL)
+
+
 def quarantine_reason(request: Sequence[str] = POLL_REQUEST) -> Column:
     """Why a checked response is set aside, or null: its fault, or that nothing here can read its feed."""
     if "feed" not in request:

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from fillbook.functions.entries import exchange_name, side_label
 from fillbook.functions.properties import encoded
 from fillbook.functions.times import utc_text
+from fillbook.journal.pages import current_reads, listed_pages, replies_of, with_properties
+from fillbook.operators.joins import lookup_table
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import INSTRUMENT
-from fillbook.trading.positions import held, newest_snapshots, typed_positions
-from fillbook.trading.trades import newest_opening, stored_trades
+from fillbook.trading.fills import HOLDING
+from fillbook.trading.positions import held_now
+from fillbook.trading.trades import newest_stored, stored_trades
 
 # The columns of an entry, with the name and type of the page property that holds each.
 ENTRY_PROPERTIES = {
@@ -23,7 +25,7 @@ ENTRY_PROPERTIES = {
 }
 ENTRY = list(ENTRY_PROPERTIES)
 
-_ENTRY_DATE_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
+ENTRY_DATE_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
 
 
 def entries(trades: DataFrame, name: str = "trade", market: str = "Cryptocurrency") -> DataFrame:
@@ -62,14 +64,25 @@ def page_requests(addressed_entries: DataFrame) -> DataFrame:
 
 def entries_behind_positions(snapshots: DataFrame, fills: FillTables) -> DataFrame:
     """For each position that is open now, the entry of its symbol's newest opening trade in the history."""
-    open_now = held(typed_positions(newest_snapshots(snapshots))).withColumnRenamed("symbol", "instrument")
-    newest = newest_opening(stored_trades(fills), [F.desc("last_fill_id")])
-    return entries(newest.join(open_now, ["account_id", *INSTRUMENT], "left_semi"))
+    open_now = held_now(snapshots).withColumnRenamed("symbol", "instrument")
+    return entries(newest_stored(fills).join(open_now, HOLDING, "left_semi"))
 
 
-def not_covered(journal_entries: DataFrame, logged: DataFrame) -> DataFrame:
-    """The entries for which nothing in ``logged`` has the same account, asset, side and second of entry."""
-    key = ["account_id", "asset", "side", "entry_date"]
+def unjournaled(fills: FillTables, checked_reads: DataFrame) -> DataFrame:
+    """The entries of opening trades for which the account's current journal has no page.
+
+    A page covers every trade with its asset, side and second of entry. Accounts whose journal has
+    never been read in full are left out, since nothing is known about what they lack.
+    """
+    reads = lookup_table(current_reads(checked_reads))
+    known = {market: table.join(reads, "account_id", "left_semi") for market, table in fills.items()}
+    compared = {name: ENTRY_PROPERTIES[name] for name in ("asset", "side", "entry_date")}
+    key = ["account_id", *compared]
     # Traders' own pages may go on after the seconds with a fraction or a zone.
-    covered = logged.withColumn("entry_date", F.substring("entry_date", 1, _ENTRY_DATE_LENGTH)).select(*key).distinct()
-    return journal_entries.join(covered, key, "left_anti").select(*journal_entries.columns)
+    covered = (
+        with_properties(listed_pages(replies_of(checked_reads, reads)), **compared)
+        .withColumn("entry_date", F.substring("entry_date", 1, ENTRY_DATE_LENGTH))
+        .select(*key)
+        .distinct()
+    )
+    return entries(stored_trades(known).where("opening")).join(covered, key, "left_anti")

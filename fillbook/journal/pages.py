@@ -4,15 +4,16 @@ A *read* is the responses that share account and ``poll_ts``. An account's *curr
 pages of its newest complete read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import LIST_ORDER
-from fillbook.feeds.responses import JOURNAL_REQUEST, replies, requests
+from fillbook.feeds.responses import JOURNAL_REQUEST, check, replies, requests
 from fillbook.functions.json_text import json_list, list_size
 from fillbook.functions.properties import plain_value, property_type, typed_values
 from fillbook.functions.values import iso_time
 from fillbook.operators.rows import first_per_key, with_parsed
+from fillbook.sources.tables import read_table
 
 READ = ["account_id", "poll_ts"]
 PAGE = ["account_id", "page_id"]
@@ -62,6 +63,11 @@ def current_pages(checked: DataFrame) -> DataFrame:
     return listed_pages(replies_of(checked, current_reads(checked)))
 
 
+def read_current_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The current pages according to the stored ``journal_responses``."""
+    return current_pages(check(read_table(spark, folder, "journal_responses")))
+
+
 def with_properties(pages: DataFrame, **wanted: tuple[str, str]) -> DataFrame:
     """Replace ``properties`` by one column per wanted (name, type); null where a page has no such property."""
     documents = {column: F.try_parse_json(F.col("properties")[name]) for column, (name, _) in wanted.items()}

@@ -1,16 +1,22 @@
 """Changing a journal's definition with patches that add, rename or drop one property each."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fillbook.functions.json_text import is_json_object
 from fillbook.functions.properties import text_at
+from fillbook.operators.components import connected_components
+from fillbook.operators.joins import lookup_table
+from fillbook.operators.ordered import block_rows
 from fillbook.operators.rows import union_all, with_parsed
-from fillbook.runtime import materialize
+from fillbook.runtime import materialize, materialize_and_measure, together
 
 _NAME = ["account_id", "name"]
 
@@ -56,15 +62,22 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
     ``accounts`` are those that have a journal, even an empty one.
     """
     known = accounts.select("account_id", F.lit(True).alias("has_journal"))
-    unusable = "CASE WHEN operation IS NULL THEN 'malformed' WHEN has_journal IS NULL THEN 'no_journal' END"
-    parsed = materialize(parse_patches(patches).join(known, "account_id", "left").withColumn("reason", F.expr(unusable)))
-    usable = parsed.where("reason IS NULL").select(*_NAME, "patch_ts", "patch_id", "operation", "argument")
-
+    unusable = F.expr("CASE WHEN operation IS NULL THEN 'malformed' WHEN has_journal IS NULL THEN 'no_journal' END")
     names = pages.select("account_id", F.explode(F.array_distinct(F.map_keys("properties"))).alias("name"))
-    original = materialize(names.groupBy(*_NAME).agg(F.count("*").alias("pages")))
+    (parsed, count), original = together(
+        pages.sparkSession,
+        lambda: materialize_and_measure(
+            parse_patches(patches).join(known, "account_id", "left").withColumn("reason", unusable)
+        ),
+        lambda: materialize(names.groupBy(*_NAME).agg(F.count("*").alias("pages"))),
+    )
+
+    usable = parsed.where("reason IS NULL").select(*_NAME, "patch_ts", "patch_id", "operation", "argument")
     mentioned = usable.selectExpr("account_id", "explode(array(name, if(operation = 'rename', argument, name))) AS name")
     mentioned = mentioned.distinct()
-    outcome = materialize(_apply_in_order(union_all([usable, original.join(mentioned, _NAME, "left_semi")])))
+    steps = union_all([usable, original.join(mentioned, _NAME, "left_semi")])
+    many = count > block_rows(pages.sparkSession)
+    outcome = materialize(_apply_in_order(_in_strands(steps) if many else steps.withColumn("strand", F.lit(0))))
 
     untouched = original.join(mentioned, _NAME, "left_anti").withColumn("source_name", F.col("name"))
     touched = (
@@ -72,78 +85,82 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
         .join(original.withColumnRenamed("name", "source_name"), ["account_id", "source_name"], "left")
         .selectExpr(*_NAME, "source_name", "added_type", "coalesce(pages, 0) AS pages")
     )
-    definition = materialize(union_all([touched, untouched]))
-
     refused = parsed.drop("reason").join(outcome.select("patch_id", "reason"), "patch_id")
-    rejected = refused.unionByName(parsed.where("reason IS NOT NULL")).select(*patches.columns, "reason")
-    return Evolution(definition, _patched_pages(pages, definition), rejected)
+    return Evolution(
+        definition=union_all([touched.where("name IS NOT NULL"), untouched]),
+        pages=_patched_pages(pages, outcome.where("patch_id IS NULL")),
+        rejected=refused.unionByName(parsed.where("reason IS NOT NULL")).select(*patches.columns, "reason"),
+    )
+
+
+def _in_strands(steps: DataFrame) -> DataFrame:
+    """Give each step a ``strand``. Patches affect each other only through names that renames connect."""
+    node = "xxhash64(account_id, {})"
+    renames = steps.where("operation = 'rename'").selectExpr(f"{node.format('name')} a", f"{node.format('argument')} b")
+    placed = steps.withColumn("node", F.expr(node.format("name"))).join(connected_components(renames), "node", "left")
+    return placed.withColumn("strand", F.coalesce("component", "node"))
 
 
 def _apply_in_order(steps: DataFrame) -> DataFrame:
-    """Play each account's patches over its names; rows without a ``patch_id`` are the names it starts with.
+    """Play each strand's patches over its names; rows without a ``patch_id`` are the names it starts with.
 
-    Whether a patch applies depends on every earlier one, so an account's patches cannot be split.
-    They stream past in sorted order, and a task holds only the names that they mention. Out come the
-    refused patches and, again without a ``patch_id``, the final names.
+    Whether a patch applies depends on every earlier one, so a strand cannot be split. Its patches
+    stream past in sorted order, and a task holds only the names that they mention. Out come the
+    refused patches and, again without a ``patch_id``, the final names, null for a dropped original.
     """
     schema = pa.schema(
         [("account_id", pa.int64()), ("patch_id", pa.int64())]
         + [(name, pa.string()) for name in ("reason", "name", "source_name", "added_type")]
     )
 
-    def apply(names: dict[str, dict], operation: str | None, name: str, argument: str | None) -> str | None:
-        if operation in ("drop", "rename") and name not in names:
-            return "name_absent"
-        if operation == "add" and name in names or operation == "rename" and argument in names:
-            return "name_taken"
-        if operation == "drop":
-            del names[name]
-        elif operation == "rename":
-            names[argument] = names.pop(name)
-        else:
-            names[name] = {"added_type": argument} if operation == "add" else {"source_name": name}
-        return None
-
-    def final(account: int | None, names: dict[str, dict]) -> list[dict]:
-        return [{"account_id": account, "name": name, **origin} for name, origin in names.items()]
+    def play(strand: Iterable[dict]) -> Iterator[dict]:
+        origins: dict[str, dict] = {}
+        for step in strand:
+            operation, name, argument = step["operation"], step["name"], step["argument"]
+            if operation is None:
+                origins[name] = {"source_name": name}
+            elif operation != "add" and name not in origins:
+                yield {"patch_id": step["patch_id"], "reason": "name_absent"}
+            elif (name if operation == "add" else argument) in origins:
+                yield {"patch_id": step["patch_id"], "reason": "name_taken"}
+            elif operation == "add":
+                origins[name] = {"added_type": argument}
+            elif operation == "rename":
+                origins[argument] = origins.pop(name)
+            elif "source_name" in (dropped := origins.pop(name)):
+                yield dropped
+        yield from ({"name": name, **origin} for name, origin in origins.items())
 
     def play_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        account, names = None, {}
-        for batch in batches:
-            rows = []
-            for account_id, patch_id, *patch in zip(*batch.to_pydict().values()):
-                if account_id != account:
-                    rows += final(account, names)
-                    account, names = account_id, {}
-                if reason := apply(names, *patch):
-                    rows.append({"account_id": account, "patch_id": patch_id, "reason": reason})
-            yield pa.RecordBatch.from_pylist(rows, schema)
-        yield pa.RecordBatch.from_pylist(final(account, names), schema)
+        strands = groupby((step for batch in batches for step in batch.to_pylist()), itemgetter("account_id", "strand"))
+        rows = ({"account_id": account, **row} for (account, _), strand in strands for row in play(strand))
+        while some := list(islice(rows, 10_000)):
+            yield pa.RecordBatch.from_pylist(some, schema)
 
     return (
-        steps.repartition("account_id")
-        .sortWithinPartitions("account_id", "patch_ts", "patch_id")
-        .select("account_id", "patch_id", "operation", "name", "argument")
-        .mapInArrow(
-            play_partition,
-            "account_id bigint, patch_id bigint, reason string, name string, source_name string, added_type string",
-        )
+        steps.repartition("account_id", "strand")
+        .sortWithinPartitions("account_id", "strand", "patch_ts", "patch_id")
+        .select("account_id", "strand", "patch_id", "operation", "name", "argument")
+        .mapInArrow(play_partition, from_arrow_schema(schema))
     )
 
 
-def _patched_pages(pages: DataFrame, definition: DataFrame) -> DataFrame:
-    """Rewrite ``properties`` under the final names, with added ones empty. A plan is as big as one page is wide."""
-    empty = "to_json(map_from_entries(array_distinct(array(('type', added_type), (added_type, if(added_type = 'type', 'type', NULL))))))"
-    plans = definition.groupBy("account_id").agg(
-        F.expr("collect_list(if(source_name IS NULL, NULL, struct(name, source_name))) AS kept"),
-        F.expr(f"sort_array(collect_list(if(source_name IS NULL, struct(name AS key, {empty} AS value), NULL))) AS added"),
+def _patched_pages(pages: DataFrame, changes: DataFrame) -> DataFrame:
+    """Rewrite ``properties`` under the final names, with the added ones empty."""
+    empty = "to_json(map_concat(map('type', added_type), if(added_type = 'type', map(), map(added_type, NULL))))"
+    plans = changes.groupBy("account_id").agg(
+        F.expr("map_from_entries(collect_list(struct(source_name, name)) FILTER (WHERE added_type IS NULL)) AS renamed"),
+        F.expr(f"sort_array(collect_list(struct(name key, {empty} value)) FILTER (WHERE added_type IS NOT NULL)) added"),
     )
-    renamed = """
+    kept = """
         transform(
-            filter(array_distinct(map_keys(properties)), old -> map_contains_key(new_names, old)),
-            old -> struct(new_names[old] AS key, properties[old] AS value)
+            array_distinct(map_keys(properties)),
+            old -> struct(if(map_contains_key(renamed, old), renamed[old], old) AS key, properties[old] AS value)
         )
     """
-    plans = plans.selectExpr("account_id", "map_from_arrays(kept.source_name, kept.name) AS new_names", "added")
-    properties = F.expr(f"coalesce(map_from_entries(concat(coalesce({renamed}, array()), added)), map())")
-    return pages.join(plans, "account_id", "left").withColumn("properties", properties).drop("new_names", "added")
+    patched = f"map_from_entries(concat(coalesce(filter({kept}, one -> one.key IS NOT NULL), array()), added))"
+    return (
+        pages.join(lookup_table(plans), "account_id", "left")
+        .withColumn("properties", F.expr(f"if(added IS NULL, properties, {patched})"))
+        .drop("renamed", "added")
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from fillbook.functions.properties import property_type, typed_values
 from fillbook.journal.entries import ENTRY_PROPERTIES
 from fillbook.journal.pages import PAGE, READ, complete_reads, listed_pages, replies_of, with_properties
+from fillbook.operators.joins import join_null_safe
 from fillbook.operators.ordered import ordered_groups, previous
-from fillbook.operators.rows import join_null_safe, with_parsed
+from fillbook.operators.rows import with_parsed
 from fillbook.runtime import materialize
 
 

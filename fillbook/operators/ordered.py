@@ -1,32 +1,35 @@
 """Running values over ordered groups of any size.
 
 A window sends each group to one task, which fails once a single account or instrument holds a
-large share of the rows. Here groups are counted first. Ordinary ones take a plain window. Hot ones
-are range-partitioned into blocks, each block is windowed on its own, and one summary row per block
-carries the effect of the earlier blocks forward. Both ways give the same result.
+large share of the rows. Here a sample shows which groups are hot and where to cut each into blocks
+of consecutive rows. Every block is windowed on its own, and one summary row per block carries the
+effect of the earlier blocks forward. An ordinary group is a single block. The sample only balances
+the work: any cuts give the same result.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import column
-from fillbook.operators.rows import join_null_safe
-from fillbook.runtime import materialize
+from fillbook.operators.joins import join_null_safe
+from fillbook.runtime import materialize, materialize_and_measure
 
 BLOCK_ROWS = "spark.fillbook.blockRows"
-DEFAULT_BLOCK_ROWS = 200_000
+DEFAULT_BLOCK_ROWS = 50_000
 
-# At most this many groups are split, into at most this many blocks, which bounds the broadcast of
-# their keys. Any further group holds under 1/MAX_BLOCKS of the rows and takes the plain window.
-MAX_BLOCKS = 50_000
+# Blocks grow with the input so that there are about this many at most. That bounds the two things
+# broadcast here, the cuts and the summaries, which have one entry per block.
+MAX_BLOCKS = 100_000
+# An input of fewer blocks than this is quicker to window whole than to sample.
+_MIN_BLOCKS = 8
+_SAMPLES_PER_BLOCK = 16
 
 _BLOCK = ["_group", "_block"]
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -35,7 +38,7 @@ _WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def block_rows(spark: SparkSession) -> int:
-    """How many rows of one group a single task is trusted with."""
+    """How many rows of a hot group go into one piece of work."""
     return int(spark.conf.get(BLOCK_ROWS, str(DEFAULT_BLOCK_ROWS)))
 
 
@@ -53,6 +56,10 @@ class Measure:
     merge: Callable[[Column, Column], Column]
     frame: tuple[int, int] = _SO_FAR
 
+    def before(self) -> Measure:
+        """The same aggregate, leaving each row itself out."""
+        return replace(self, frame=_BEFORE)
+
 
 def total(value: Column | str) -> Measure:
     """The sum up to and including each row."""
@@ -64,6 +71,11 @@ def total(value: Column | str) -> Measure:
     )
 
 
+def count_where(condition: Column | str) -> Measure:
+    """The number of rows that meet a condition, up to and including each row."""
+    return total(F.when(column(condition), 1).otherwise(0))
+
+
 def row_number() -> Measure:
     """Each row's place in its group, from 1."""
     return total(F.lit(1))
@@ -71,7 +83,7 @@ def row_number() -> Measure:
 
 def group_size() -> Measure:
     """The number of rows in each row's group."""
-    return replace(row_number(), merge=lambda carried, _: carried, frame=_WHOLE)
+    return replace(row_number(), merge=F.coalesce, frame=_WHOLE)
 
 
 def lowest(value: Column | str) -> Measure:
@@ -96,120 +108,142 @@ def latest(value: Column | str) -> Measure:
 
 def previous(value: Column | str) -> Measure:
     """The last non-null value before each row."""
-    return replace(latest(value), frame=_BEFORE)
+    return latest(value).before()
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``keys`` and sorted by ``order``. Build one with :func:`ordered_groups`.
+    """Rows in sorted groups. Build one with :func:`ordered_groups`.
 
     Chained calls share one shuffle and one sort, and may use the columns that earlier calls added.
     """
 
-    keys: Sequence[str]
+    frame: DataFrame
+    partition: Sequence[str]
     order: Sequence[str]
-    ordinary: DataFrame
-    hot: DataFrame | None = None
 
     @property
-    def _block_order(self) -> list[str]:
-        return [*self.order, "_tie"]
+    def is_split(self) -> bool:
+        """Whether any group was cut into blocks."""
+        return "_block" in self.partition
 
     def rows(self) -> DataFrame:
         """All rows, with the columns added so far."""
-        if self.hot is None:
-            return self.ordinary
-        return self.ordinary.unionByName(self.hot.select(*self.ordinary.columns))
+        return self.frame.drop(*_BLOCK, "_tie")
+
+    def derive(self, **expressions: str) -> OrderedGroups:
+        """Add columns that each row computes from itself, given as SQL."""
+        return replace(self, frame=self.frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()}))
 
     def running(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
-        group = Window.partitionBy(*self.keys).orderBy(*self.order)
-        ordinary = self.ordinary.withColumns(
-            {name: m.fold(m.value).over(group.rowsBetween(*m.frame)) for name, m in measures.items()}
-        )
-        return replace(self, ordinary=ordinary, hot=None if self.hot is None else self._running_in_blocks(measures))
-
-    def _running_in_blocks(self, measures: dict[str, Measure]) -> DataFrame:
-        block = Window.partitionBy(*_BLOCK).orderBy(*self._block_order)
-        own = self.hot.withColumns(
-            {name: m.fold(m.value).over(block.rowsBetween(*m.frame)) for name, m in measures.items()}
+        window = self._window()
+        own = self.frame.withColumns({n: m.fold(m.value).over(window.rowsBetween(*m.frame)) for n, m in measures.items()})
+        if not self.is_split:
+            return replace(self, frame=own)
+
+        place, blocks = F.struct(*self.order), _blocks_in_order()
+        summaries = _hot(self.frame).groupBy(*_BLOCK).agg(
+            *(m.summarize(m.value, place).alias(name) for name, m in measures.items())
         )
-        types = {name: own.schema[name].dataType for name in measures}
-
-        place = F.struct(*self._block_order)
-        summaries = self.hot.groupBy(*_BLOCK).agg(*(m.summarize(m.value, place).alias(n) for n, m in measures.items()))
-        blocks = Window.partitionBy("_group").orderBy("_block")
         carried = summaries.select(
             *_BLOCK,
-            *(
-                m.fold(F.col(name)).over(blocks.rowsBetween(*m.frame)).cast(types[name]).alias(f"_carried_{name}")
-                for name, m in measures.items()
-            ),
+            *(m.fold(F.col(n)).over(blocks.rowsBetween(*m.frame)).alias(f"_carried_{n}") for n, m in measures.items()),
         )
-        merged = {n: m.merge(F.col(f"_carried_{n}"), F.col(n)).cast(types[n]) for n, m in measures.items()}
-        return own.join(carried, _BLOCK).withColumns(merged).select(*own.columns)
+        merged = {
+            name: m.merge(_addable(carried, f"_carried_{name}"), _addable(own, name)).cast(own.schema[name].dataType)
+            for name, m in measures.items()
+        }
+        return replace(self, frame=_with_carried(own, carried).withColumns(merged).select(*own.columns))
 
     def recurrence(self, name: str, scale: Column, shift: Column) -> OrderedGroups:
-        """Add the double ``x = scale * previous x + shift``, with ``x`` at 0 before a group's first row."""
-        first = F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)) == 1
-        steps = self.ordinary.withColumns({"_scale": F.when(first, 0.0).otherwise(scale), name: shift})
-        ordinary = _unroll(steps, [*self.keys, *self.order], [name])
-        hot = None if self.hot is None else self._recurrence_in_blocks(name, scale, shift)
-        return replace(self, ordinary=ordinary, hot=hot)
-
-    def _recurrence_in_blocks(self, name: str, scale: Column, shift: Column) -> DataFrame:
-        """Start every block from 0, tracking in ``_kept`` how much of a carried-in value would be left."""
-        first = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(*self._block_order)) == 1
-        steps = self.hot.withColumns(
-            {"_scale": F.when(first, 0.0).otherwise(scale), name: shift, "_kept": F.when(first, scale).otherwise(0.0)}
-        )
-        own = materialize(_unroll(steps, [*_BLOCK, *self._block_order], [name, "_kept"]))
+        """Add the double ``x = scale * previous x + shift``, with ``x`` at 0 before a group's first row.
+
+        Every block starts from 0 and tracks in ``_kept`` how much of a carried-in value would be left.
+        """
+        first = F.row_number().over(self._window()) == 1
+        steps = {"_scale": F.when(first, 0.0).otherwise(scale), name: shift, "_kept": F.when(first, scale).otherwise(0.0)}
+
+        def within_blocks(rows: DataFrame) -> DataFrame:
+            return _unroll(rows.withColumns(steps), [*self.partition, *self.order], [name, "_kept"])
 
-        place = F.struct(*self._block_order)
-        blocks = Window.partitionBy("_group").orderBy("_block")
+        own = within_blocks(self.frame)
+        if not self.is_split:
+            return replace(self, frame=own.drop("_kept"))
+
+        place, blocks = F.struct(*self.order), _blocks_in_order()
         summaries = (
-            own.groupBy(*_BLOCK)
+            within_blocks(_hot(self.frame))
+            .groupBy(*_BLOCK)
             .agg(F.max_by(name, place).alias("_end"), F.max_by("_kept", place).alias("_scale"))
             .withColumn("_scale", F.when(F.row_number().over(blocks) == 1, 0.0).otherwise(F.col("_scale")))
         )
         ends = _unroll(summaries, _BLOCK, ["_end"])
-        carried = ends.select(*_BLOCK, F.lag("_end", 1, 0.0).over(blocks).alias("_carried"))
-        merged = own.join(carried, _BLOCK).withColumn(name, F.col(name) + F.col("_kept") * F.col("_carried"))
-        return merged.drop("_kept", "_carried")
+        carried = ends.select(*_BLOCK, F.lag("_end").over(blocks).alias("_carried"))
+        merged = _with_carried(own, carried).withColumn(name, F.expr(f"{name} + coalesce(_kept * _carried, 0)"))
+        return replace(self, frame=merged.drop("_kept", "_carried"))
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.partition).orderBy(*self.order)
 
 
 def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
     """Group ``rows`` by ``keys``, nulls being equal, in ascending ``order``; tied rows come in any order.
 
-    This runs Spark jobs: the rows are materialized and their groups counted.
+    This runs Spark jobs: the rows are materialized and, if there are many, sampled. The stored
+    ``_tie`` makes the order total, so that a cut can fall inside a run of tied rows.
     """
-    rows = materialize(rows)
-    limit = block_rows(rows.sparkSession)
-    if rows.count() <= limit:
-        return OrderedGroups(keys, order, rows)
-
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    largest = sizes.where(F.col("_rows") > limit).orderBy(F.desc("_rows")).limit(MAX_BLOCKS)
-    hot_keys = materialize(largest.withColumn("_group", F.monotonically_increasing_id()))
-    hot_rows = hot_keys.agg(F.sum("_rows")).first()[0]
-    if hot_rows is None:
-        return OrderedGroups(keys, order, rows)
-
-    lookup = F.broadcast(hot_keys.drop("_rows"))
-    # Materialized rows always read back in the same order, so _tie is stable under task retries. It
-    # lets a block boundary fall inside a run of tied rows.
-    hot = (
-        join_null_safe(rows.withColumn("_tie", F.monotonically_increasing_id()), lookup, keys)
-        .repartitionByRange(_block_count(rows.sparkSession, hot_rows), "_group", *order, "_tie")
-        .withColumn("_block", F.spark_partition_id())
+    rows, count = materialize_and_measure(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    size = max(block_rows(rows.sparkSession), count // MAX_BLOCKS)
+    if count >= _MIN_BLOCKS * size:
+        place = F.struct(*order, "_tie")
+        cuts, most_cuts = materialize_and_measure(_sampled_cuts(rows, keys, place, size), F.max(F.size("_cuts")))
+        if most_cuts:
+            placed = join_null_safe(rows.withColumn("_place", place), F.broadcast(cuts), keys, "left")
+            return OrderedGroups(_in_blocks(placed, most_cuts), [*keys, *_BLOCK], [*order, "_tie"])
+    return OrderedGroups(rows.drop("_tie"), keys, order)
+
+
+def _sampled_cuts(rows: DataFrame, keys: Sequence[str], place: Column, size: int) -> DataFrame:
+    """Per hot group, a ``_group`` number and the ascending ``_cuts`` that leave about ``size`` rows between them."""
+    step = min(_SAMPLES_PER_BLOCK, size)
+    return (
+        rows.sample(step / size, seed=0)
+        .select(*keys, place.alias("_cut"))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy(*keys).orderBy("_cut")))
+        .where(F.col("_rank") % step == 0)
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        .withColumn("_group", F.monotonically_increasing_id())
     )
-    return OrderedGroups(keys, order, join_null_safe(rows, lookup, keys, "left_anti"), materialize(hot))
 
 
-def _block_count(spark: SparkSession, hot_rows: int) -> int:
-    """A few blocks per shuffle partition already spread the load evenly; more only add tasks."""
-    enough = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(math.ceil(hot_rows / block_rows(spark)), enough, MAX_BLOCKS)
+def _in_blocks(placed: DataFrame, most_cuts: int) -> DataFrame:
+    """A row's ``_block`` is the number of cuts below it, found by bisection."""
+    placed = placed.withColumn("_block", F.lit(0))
+    for power in reversed(range(most_cuts.bit_length())):
+        further = f"_block + {1 << power}"
+        placed = placed.withColumn("_block", F.expr(f"if(get(_cuts, {further} - 1) < _place, {further}, _block)"))
+    return placed.drop("_cuts", "_place")
+
+
+def _hot(rows: DataFrame) -> DataFrame:
+    return rows.where("_group IS NOT NULL")
+
+
+def _blocks_in_order() -> WindowSpec:
+    return Window.partitionBy("_group").orderBy("_block")
+
+
+def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
+    """A broadcast join leaves the rows partitioned and sorted for the next window."""
+    return rows.join(F.broadcast(materialize(carried)), _BLOCK, "left")
+
+
+def _addable(rows: DataFrame, name: str) -> Column:
+    """Spark drops a decimal place when it adds decimals of all 38 digits, so leave one digit free."""
+    kind = rows.schema[name].dataType
+    return F.col(name).cast(f"decimal(37,{kind.scale})") if getattr(kind, "precision", 0) == 38 else F.col(name)
 
 
 def _unroll(steps: DataFrame, order: Sequence[str], shifts: Sequence[str]) -> DataFrame:

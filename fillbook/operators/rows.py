@@ -18,6 +18,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def conform(rows: DataFrame, schema: str, **sources: str) -> DataFrame:
+    """Exactly the columns of ``schema``, cast to its types. ``sources`` give SQL for those not in ``rows``."""
+    fields = StructType.fromDDL(schema)
+    return rows.selectExpr(
+        *(f"CAST({sources.get(f.name, f.name)} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields)
+    )
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first ``n`` rows of each key, numbered in column ``rank``.
 
@@ -25,7 +33,7 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     per input task.
     """
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= n)
+    return numbered.where(f"{rank} <= {n}")
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -33,14 +41,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, keys, order, 1, "_rank").drop("_rank")
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` with nulls being equal, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.equal_null(key, other) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_parsed(rows: DataFrame, /, **columns: Column) -> DataFrame:
     """Add or replace columns that are costly to compute, evaluating each once per row.
 
     After a plain projection, the optimizer copies an expression into every later filter on it.

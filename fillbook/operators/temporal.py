@@ -18,23 +18,16 @@ SWEEP_ORDER = ("_at", "_is_probe")
 
 
 def as_of_join(
-    probes: DataFrame,
-    facts: DataFrame,
-    keys: Sequence[str],
-    on: Sequence[str],
-    value: str,
-    *,
-    ties: Sequence[str] = (),
-    strict: bool = False,
+    probes: DataFrame, facts: DataFrame, keys: Sequence[str], on: str, value: str, ties: Sequence[str] = ()
 ) -> DataFrame:
     """Give each probe the column ``value`` of the last fact with its ``keys`` at or before it, or null.
 
-    Both sides have the ``on`` columns, which order them. ``ties`` are further columns of the facts
-    that order those equal in ``on``. With ``strict``, a fact level with the probe does not count.
+    Both sides have the column ``on``, which orders them. ``ties`` are further columns of the facts
+    that order those equal in it.
     """
-    merged = union_all([probes.withColumn("_turn", F.lit(-1 if strict else 1)), facts.withColumn("_turn", F.lit(0))])
-    answered = ordered_groups(merged, keys, [*on, "_turn", *ties]).running(_answer=latest(value)).rows()
-    return answered.where("_turn != 0").select(*probes.columns, F.col("_answer").alias(value))
+    merged = union_all([probes.withColumn("_is_probe", F.lit(True)), facts.withColumn("_is_probe", F.lit(False))])
+    answered = ordered_groups(merged, keys, [on, "_is_probe", *ties]).running(_answer=latest(value)).rows()
+    return answered.where("_is_probe").select(*probes.columns, F.col("_answer").alias(value))
 
 
 def sweep_events(probes: DataFrame, at: Column, facts: DataFrame, first: Column, last: Column) -> DataFrame:
@@ -43,14 +36,12 @@ def sweep_events(probes: DataFrame, at: Column, facts: DataFrame, first: Column,
     All three positions are whole numbers. Each fact appears twice, entering and leaving. Sort the
     result by ``SWEEP_ORDER``, measure it with :func:`in_force`, then keep :func:`probes_only`.
     """
-    entering = F.struct(first.alias("_at"), F.lit(True).alias("_enters"))
-    leaving = F.struct((last + 1).alias("_at"), F.lit(False).alias("_enters"))
-    return union_all(
-        [
-            probes.withColumns({"_at": at, "_is_probe": F.lit(True)}),
-            facts.select("*", F.lit(False).alias("_is_probe"), F.inline(F.array(entering, leaving))),
-        ]
-    )
+    return union_all([_as_events(probes, _asking(at)), _as_events(facts, *_entering_and_leaving(first, last))])
+
+
+def self_sweep_events(rows: DataFrame, at: Column, first: Column, last: Column) -> DataFrame:
+    """Like :func:`sweep_events` in one reading of ``rows``: all are facts, and those with an ``at`` are probes too."""
+    return _as_events(rows, _asking(at), *_entering_and_leaving(first, last)).where("_at IS NOT NULL")
 
 
 def in_force(value: Column | str) -> Measure:
@@ -67,3 +58,24 @@ def last_entered(value: Column | str) -> Measure:
 def probes_only(events: DataFrame) -> DataFrame:
     """Drop the facts from swept events."""
     return events.where("_is_probe").drop("_at", "_is_probe", "_enters")
+
+
+def for_probes(value: Column | str) -> Column:
+    """The value on probes and null on facts, which then take less room in a sweep."""
+    return F.when(F.col("_is_probe"), column(value))
+
+
+def _event(at: Column, is_probe: bool, enters: bool) -> Column:
+    return F.struct(at.alias("_at"), F.lit(is_probe).alias("_is_probe"), F.lit(enters).alias("_enters"))
+
+
+def _asking(at: Column) -> Column:
+    return _event(at, is_probe=True, enters=False)
+
+
+def _entering_and_leaving(first: Column, last: Column) -> tuple[Column, Column]:
+    return _event(first, is_probe=False, enters=True), _event(last + 1, is_probe=False, enters=False)
+
+
+def _as_events(rows: DataFrame, *events: Column) -> DataFrame:
+    return rows.select("*", F.inline(F.array(*events)))

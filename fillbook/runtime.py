@@ -5,10 +5,14 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from typing import TypeVar
+from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -31,15 +35,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    """The session's own folder under ``spark.checkpoint.dir``; only a local session may leave that unset."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="fillbook-"))
-    return context.getCheckpointDir()
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a location on any storage that Spark reads, and the location as its ``Path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -47,12 +62,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder that is removed when the block ends."""
+    folder = scratch_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files, location = hadoop_path(spark, folder)
+        files.delete(location, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now onto shared storage, so that later reads agree and survive lost executors."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def materialize_and_measure(rows: DataFrame, measure: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize ``rows`` and, in the same pass, count them or take another whole-number aggregate."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, (F.count("*") if measure is None else measure).alias("value")))
+    return stored, observation.get.get("value") or 0
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""
@@ -69,3 +102,21 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The application's own folder under ``spark.checkpoint.dir``; only a local session may leave that unset."""
+    context = spark.sparkContext
+    named, in_use = spark.conf.get(CHECKPOINT_DIR, None), context.getCheckpointDir()
+    if in_use is not None and (named is None or urlparse(named).path in in_use):
+        return in_use
+    if named is None and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    context.setCheckpointDir(named or _local_folder().name)
+    return context.getCheckpointDir()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """Lives as long as the process."""
+    return tempfile.TemporaryDirectory(prefix="fillbook-", ignore_cleanup_errors=True)

@@ -11,10 +11,12 @@ import uuid
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.operators.rows import first_per_key, join_null_safe, no_rows
+from fillbook.operators.joins import join_null_safe
+from fillbook.operators.rows import first_per_key, no_rows
+from fillbook.runtime import hadoop_path
 from fillbook.sources.landing import JSON_WRITE_OPTIONS
 
 _PART_NAME = re.compile(r"part=(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
@@ -47,14 +49,12 @@ class _PartedTable:
 
     def parts(self, kind: str | None = None, at_most: int | None = None) -> Iterator[Part]:
         """The finished parts, newest first."""
-        hadoop_path = self.spark._jvm.org.apache.hadoop.fs.Path
-        root = hadoop_path(self.path)
-        files = root.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+        files, root = hadoop_path(self.spark, self.path)
         names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
         for match in filter(None, map(_PART_NAME.fullmatch, sorted(names, reverse=True))):
             part = Part(int(match["number"]), match["kind"], f"{self.path}/{match[0]}")
             wanted = kind in (None, part.kind) and (at_most is None or part.number <= at_most)
-            if wanted and files.exists(hadoop_path(part.path, "_SUCCESS")):
+            if wanted and files.exists(root.suffix(f"/{match[0]}/_SUCCESS")):
                 yield part
 
     def next_number(self, kind: str | None = None) -> int:
@@ -82,6 +82,8 @@ class _PartedTable:
     def _write(self, rows: DataFrame, number: int, kind: str) -> Part:
         part = Part(number, kind, f"{self.path}/part={number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
         options = JSON_WRITE_OPTIONS if self._format == "json" else {}
+        if self._partition_by:
+            rows = rows.hint("rebalance", *self._partition_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(part.path, self._format, partitionBy=list(self._partition_by) or None, **options)
         self._schema = self._schema or rows.schema
@@ -91,17 +93,20 @@ class _PartedTable:
 class AppendTable(_PartedTable):
     """A table that only grows."""
 
-    def append(self, rows: DataFrame, number: int | None = None, kind: str = "batch") -> Part:
-        """Add rows as the given part, unless it exists; without a number, as the next one."""
-        if number is None:
-            return self._write(rows, self.next_number(kind), kind)
-        return self.find(number, kind) or self._write(rows, number, kind)
-
-    def append_new(self, rows: DataFrame, key: Sequence[str]) -> Part:
-        """Add the rows whose ``key`` is not in the table yet."""
-        if stored := list(self.parts()):
-            rows = join_null_safe(rows, self.read_parts(*stored).select(*key), key, "left_anti")
-        return self.append(rows, kind="new")
+    def append(self, rows: DataFrame, number: int) -> Part:
+        """Add the rows of the batch with this number, unless it has been written before."""
+        return self.find(number, "batch") or self._write(rows, number, "batch")
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> Part:
+        """Add the rows whose ``key`` is not in the table yet. ``among`` narrows the stored rows to look through."""
+        if parts := list(self.parts()):
+            stored = self.read_parts(*parts)
+            rows = join_null_safe(rows, (stored if among is None else stored.where(among)).select(*key), key, "left_anti")
+        return self._write(rows, self.next_number("new"), "new")
+
+    def read_batch(self, number: int) -> DataFrame:
+        """The rows of one batch, none if it has not been written."""
+        return self.read_parts(*filter(None, [self.find(number, "batch")]))
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the parts numbered below ``before``."""

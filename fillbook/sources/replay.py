@@ -4,50 +4,56 @@ Rows are landed unchanged. For streams they land in waves that follow their orig
 generators here pause after each wave so that the stream can take it in.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Generator, Iterator, Mapping
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillbook.operators.joins import lookup_table
 from fillbook.operators.rows import union_all
-from fillbook.runtime import materialize, scratch_folder, together
+from fillbook.runtime import temporary_folder, together
 from fillbook.sources.landing import land
 from fillbook.sources.tables import read_table, table_path
 
 DEFAULT_WAVES = 2
 
 
-def landed_copy(responses: DataFrame) -> str:
-    """Land archived responses all at once in a new scratch folder, and return it."""
-    path = scratch_folder(responses.sparkSession, "landing")
-    land(responses, path)
-    return path
+@contextmanager
+def landed(responses: DataFrame) -> Iterator[str]:
+    """Land archived responses all at once, in a folder that lasts as long as the block."""
+    with temporary_folder(responses.sparkSession, "landing") as landing:
+        land(responses, landing)
+        yield landing
 
 
-def land_polls_in_waves(responses: DataFrame, path: str, waves: int = DEFAULT_WAVES) -> Iterator[None]:
-    """Land whole polls in the order in which their last response arrived."""
+def polls_in_waves(responses: DataFrame, waves: int = DEFAULT_WAVES) -> Generator[str, None, None]:
+    """Land whole polls in the order in which their last response arrived, yielding the folder after each wave."""
     poll = ["account_id", "poll_ts"]
-    polls = materialize(responses.groupBy(*poll).agg(F.max("landed_ts").alias("arrival")))
+    polls = lookup_table(responses.groupBy(*poll).agg(F.max("landed_ts").alias("arrival")))
     cuts = _wave_cuts(polls, waves)
-    for wave in range(waves):
-        land(responses.join(polls.where(_in_wave("arrival", cuts, wave)), poll, "left_semi"), path)
-        yield
+    with temporary_folder(responses.sparkSession, "landing") as landing:
+        for wave in range(waves):
+            land(responses.join(polls.where(_in_wave("arrival", cuts, wave)), poll, "left_semi"), landing)
+            yield landing
 
 
-def land_tables_in_waves(
-    spark: SparkSession, source: str, target: str, arrival: Mapping[str, str], waves: int = DEFAULT_WAVES
-) -> Iterator[None]:
-    """Copy tables from folder to folder on one clock; ``arrival`` maps each to its column of arrival times."""
-    tables = {name: read_table(spark, source, name) for name in arrival}
+def tables_in_waves(
+    spark: SparkSession, folder: str, arrival: Mapping[str, str], waves: int = DEFAULT_WAVES
+) -> Generator[str, None, None]:
+    """Land tables on one clock, yielding their folder after each wave; ``arrival`` names each one's time column."""
+    tables = {name: read_table(spark, folder, name) for name in arrival}
     cuts = _wave_cuts(union_all(tables[name].selectExpr(f"{at} AS arrival") for name, at in arrival.items()), waves)
+    with temporary_folder(spark, "landing") as landing:
 
-    def copy(name: str, wave: int) -> None:
-        tables[name].where(_in_wave(arrival[name], cuts, wave)).write.mode("append").parquet(table_path(target, name))
+        def copy(name: str, wave: int) -> None:
+            rows = tables[name].where(_in_wave(arrival[name], cuts, wave))
+            rows.write.mode("append").parquet(table_path(landing, name))
 
-    for wave in range(waves):
-        together(spark, *(partial(copy, name, wave) for name in arrival))
-        yield
+        for wave in range(waves):
+            together(spark, *(partial(copy, name, wave) for name in arrival))
+            yield landing
 
 
 def _wave_cuts(rows: DataFrame, waves: int) -> list[int]:

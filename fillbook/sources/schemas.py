@@ -1,4 +1,4 @@
-"""Schemas of the input tables. Nothing is inferred."""
+"""Schemas of the input tables, and of the outputs that other systems read. Nothing is inferred."""
 
 from fillbook.markets import MARKETS
 
@@ -13,6 +13,18 @@ TRADE_RECORD = (
     "exec_value: decimal(28,8), fee: decimal(28,8), trade_ts: timestamp>"
 )
 
+JOURNAL_ENTRIES = (
+    "account_id bigint, poll_ts timestamp, contract_type string, name string, asset string, entry_price double, "
+    "entry_date string, side string, market string, exchange string, "
+    "trade_ref string, trade_side string, trade_ts timestamp, database_id string"
+)
+
+LEDGER = (
+    "contract_type string, account_id bigint, fill_id string, order_id string, instrument string, coin string, "
+    "side string, price decimal(18,8), quantity decimal(18,8), dollar_value decimal(37,16), "
+    "dollar_fee decimal(37,16), liquidation boolean, fill_ts timestamp, fill_date date"
+)
+
 TABLES = {
     "poll_responses": POLL_ENVELOPE,
     "journal_responses": JOURNAL_ENVELOPE,

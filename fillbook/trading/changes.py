@@ -5,12 +5,11 @@ under the same state key. That is not de-duplication: A, B, A is three changes,
 gains a fill is a change too.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.feeds.responses import POLL
 from fillbook.functions.entries import state_key
-from fillbook.operators.ordered import OrderedGroups, highest, ordered_groups, previous, total
+from fillbook.operators.ordered import OrderedGroups, count_where, highest, ordered_groups, previous
 from fillbook.operators.rows import first_per_key
 from fillbook.trading.candidates import RECORD_FIELDS
 
@@ -18,6 +17,8 @@ STATE_KEY = ["account_id", "state_key"]
 STATE = [*STATE_KEY, "poll_ts", "record"]
 PRICE_TOLERANCE = 1e-8
 
+_JUDGED = [*STATE, "contract_type", "instrument", "entry_price", "changed"]
+
 
 def keyed(candidates: DataFrame) -> DataFrame:
     """Give candidates their ``state_key`` and fold the compared fields into ``record``."""
@@ -25,50 +26,34 @@ def keyed(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns(added).drop(*RECORD_FIELDS)
 
 
-def with_arrival(candidates: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``arrival``, the time at which the candidate's poll had landed in full."""
-    return candidates.join(responses.groupBy(*POLL).agg(F.max("landed_ts").alias("arrival")), POLL)
-
-
-def differs(record: str, other: str) -> Column:
-    """Whether two record columns differ in any field. Nulls are equal; a record differs from no record."""
-    same = [f"{record}.{name} <=> {other}.{name}" for name in RECORD_FIELDS if name != "price"]
-    near = f"abs({record}.price - {other}.price) <= {PRICE_TOLERANCE}"
-    same.append(f"coalesce({near}, {record}.price <=> {other}.price)")
-    return F.expr(f"{other} IS NULL OR NOT ({' AND '.join(same)})")
-
-
 def unlogged(candidates: DataFrame, state: DataFrame) -> DataFrame:
     """The keyed candidates that differ from the stored record, each judged on its own."""
-    return _with_stored(candidates, state).where(differs("record", "stored.record")).drop("stored")
+    return _with_stored(candidates, state).where(_differs_from("stored.record")).drop("stored")
 
 
-def unseen(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """The keyed candidates from polls newer than their key has seen, with the key's state row as ``stored``."""
-    return _with_stored(candidates, state).where("stored IS NULL OR poll_ts > stored.poll_ts")
-
-
-def review(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """The keyed candidates that count, each with whether it ``changed``.
+def judged(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """The keyed candidates from polls newer than their key has seen, each with whether it ``changed``.
 
     Candidates are taken in poll order. If they have an ``arrival`` they are taken in that order
     instead, and one is ignored if a newer poll has already given its key a candidate.
     """
-    groups, counts = _in_turn(candidates, state)
-    return groups.rows().where(counts).select(*keyed(candidates).columns, _changed().alias("changed"))
+    return _in_turn(candidates, state).rows().where("counts").select(*_JUDGED)
 
 
-def review_with_versions(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """Like :func:`review` for a state that also has ``version``; adds the new ``version`` and the kind of ``change``."""
-    groups, counts = _in_turn(candidates, state)
-    rows = groups.running(changes=total((counts & _changed()).cast("int"))).rows().where(counts)
-    change = f"""
-        CASE WHEN {_BEFORE} IS NULL THEN 'first'
-             WHEN record.trade_ref <=> {_BEFORE}.trade_ref AND record.side <=> {_BEFORE}.side THEN 'amended'
+def judged_with_versions(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """Like :func:`judged` for a state that also has ``version``; adds the new one and the kind of ``change``."""
+    change = """
+        CASE WHEN before IS NULL THEN 'first'
+             WHEN record.trade_ref <=> before.trade_ref AND record.side <=> before.side THEN 'amended'
              ELSE 'new_trade' END AS change
     """
-    version = F.expr("coalesce(stored.version, 0) + changes AS version")
-    return rows.select(*keyed(candidates).columns, _changed().alias("changed"), version, F.expr(change))
+    return (
+        _in_turn(candidates, state)
+        .running(changes=count_where(F.expr("counts AND changed")))
+        .rows()
+        .where("counts")
+        .selectExpr(*_JUDGED, "coalesce(stored.version, 0) + changes AS version", change)
+    )
 
 
 def newest_per_key(keyed_candidates: DataFrame) -> DataFrame:
@@ -76,11 +61,28 @@ def newest_per_key(keyed_candidates: DataFrame) -> DataFrame:
     return first_per_key(keyed_candidates, STATE_KEY, [F.desc("poll_ts"), F.desc("contract_type")])
 
 
-_BEFORE = "coalesce(before, stored.record)"
+def merged_state(candidates: DataFrame, state: DataFrame) -> DataFrame:
+    """The whole state after the candidates, with the ``action`` taken on each key."""
+
+    def as_version(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr(*STATE_KEY, f"struct(poll_ts, record) AS {name}")
+
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new.poll_ts > old.poll_ts THEN 'replaced' ELSE 'kept' END"
+    return (
+        as_version(state, "old")
+        .join(as_version(newest_per_key(keyed(candidates)), "new"), STATE_KEY, "full")
+        .withColumn("action", F.expr(action))
+        .withColumn("survivor", F.expr("if(action = 'kept', old, new)"))
+        .select(*STATE_KEY, "survivor.*", "action")
+    )
 
 
-def _changed() -> Column:
-    return differs("record", _BEFORE)
+def _differs_from(other: str) -> str:
+    """SQL for whether ``record`` differs from another in any field. Nulls are equal; any record differs from none."""
+    same = [f"record.{name} <=> {other}.{name}" for name in RECORD_FIELDS if name != "price"]
+    near = f"abs(record.price - {other}.price) <= {PRICE_TOLERANCE}"
+    same.append(f"coalesce({near}, record.price <=> {other}.price)")
+    return f"{other} IS NULL OR NOT ({' AND '.join(same)})"
 
 
 def _with_stored(candidates: DataFrame, state: DataFrame) -> DataFrame:
@@ -88,12 +90,17 @@ def _with_stored(candidates: DataFrame, state: DataFrame) -> DataFrame:
     return keyed(candidates).join(stored, STATE_KEY, "left")
 
 
-def _in_turn(candidates: DataFrame, state: DataFrame) -> tuple[OrderedGroups, Column]:
-    """Line up each key's candidates and give each the record ``before`` it. Also says which of them count."""
-    rows, order = unseen(candidates, state), ["poll_ts", "contract_type"]
+def _in_turn(candidates: DataFrame, state: DataFrame) -> OrderedGroups:
+    """Line up each key's unseen candidates with whether each ``counts``, the record ``before`` it, and ``changed``."""
+    unseen = _with_stored(candidates, state).where("stored IS NULL OR poll_ts > stored.poll_ts")
+    order = ["poll_ts", "contract_type"]
     if "arrival" in candidates.columns:
-        groups = ordered_groups(rows, STATE_KEY, ["arrival", *order]).running(newest_ts=highest("poll_ts"))
-        counts = F.expr("poll_ts = newest_ts")
+        groups = ordered_groups(unseen, STATE_KEY, ["arrival", *order]).running(newest_ts=highest("poll_ts"))
+        groups = groups.derive(counts="poll_ts = newest_ts")
     else:
-        groups, counts = ordered_groups(rows, STATE_KEY, order), F.lit(True)
-    return groups.running(before=previous(F.when(counts, F.col("record")))), counts
+        groups = ordered_groups(unseen, STATE_KEY, order).derive(counts="true")
+    return (
+        groups.running(before=previous(F.expr("if(counts, record, NULL)")))
+        .derive(before="coalesce(before, stored.record)")
+        .derive(changed=_differs_from("before"))
+    )

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.values import AMOUNT, PRODUCT, amount, epoch_time, iso_time
 from fillbook.markets import INVERSE, Market
-from fillbook.operators.rows import first_per_key, union_all, with_parsed
+from fillbook.operators.rows import union_all, with_parsed
 from fillbook.sources.tables import FillTables
 
 FILL_KEY = ["contract_type", "account_id", "fill_id"]
-FILL_ORDER = ["fill_ts", "fill_id", "account_id"]
 FILL_VALUES = ["instrument", "side", "price", "quantity", "fee", "fill_ts"]
 INSTRUMENT = ["contract_type", "instrument"]
+HOLDING = ["account_id", *INSTRUMENT]
+# The order of one account's fills in a market, and of all accounts' together.
+OWN_FILL_ORDER = ["fill_ts", "fill_id"]
+FILL_ORDER = [*OWN_FILL_ORDER, "account_id"]
 
 
 @cache
-def _readers(market: Market) -> dict[str, Column]:
+def value_readers(market: Market) -> dict[str, Column]:
     """How to read each amount, and the time, from a market's text columns."""
     absent = F.lit(None).cast(AMOUNT)
     return {
@@ -41,11 +44,17 @@ def typed_fills(fills: DataFrame, market: Market, values: Sequence[str] | None =
     The values are ``price``, ``quantity``, ``fee``, ``exec_value``, ``closed_size`` and ``fill_ts``;
     name some in ``values`` to parse only those. Each is null if unreadable.
     """
-    readers = {name: reader for name, reader in _readers(market).items() if values is None or name in values}
+    readers = {name: reader for name, reader in value_readers(market).items() if values is None or name in values}
     named = fills.withColumns({"contract_type": F.lit(market.contract_type), "instrument": F.col(market.instrument)})
     return with_parsed(named, **readers)
 
 
+def with_unparsed(fills: DataFrame, market: Market) -> DataFrame:
+    """Add ``unparsed`` to text fills: ``field=text`` for each amount that was sent but does not read."""
+    texts = [F.when(amount(name).isNull(), F.concat(F.lit(f"{name}="), name)) for name in sorted(market.amounts)]
+    return fills.withColumn("unparsed", F.array_compact(F.array(*texts)))
+
+
 def distinct_fills(fills: DataFrame, market: Market, columns: Sequence[str]) -> DataFrame:
     """The key and the given typed or text columns of each stored fill, copies counting once."""
     return typed_fills(fills, market, columns).select(*FILL_KEY, *columns).distinct()
@@ -87,14 +96,6 @@ def _derived(market: Market) -> dict[str, Column]:
 _DERIVED_FROM = {"dollar_fee": "fee", "opening": "closed_size"}
 
 
-def execution_rows(fills: DataFrame, market: Market, columns: Sequence[str]) -> DataFrame:
-    """One market's executions as in :func:`executions`, but with copies still in, so it also works on streams."""
-    needed = ["price", "quantity", "fill_ts", *(_DERIVED_FROM.get(name, name) for name in columns)]
-    derived = _derived(market)
-    chosen = [derived[name].alias(name) if name in derived else name for name in columns]
-    return typed_fills(fills, market, needed).where(is_execution(market)).select(*FILL_KEY, *chosen)
-
-
 def executions(fills: FillTables, *columns: str) -> DataFrame:
     """The key and the given columns of every execution, copies counting once.
 
@@ -102,50 +103,16 @@ def executions(fills: FillTables, *columns: str) -> DataFrame:
     ``dollar_value``, ``dollar_fee``, ``liquidation`` and ``opening`` (a spot buy, or a derivative
     fill that closes nothing). Only what is asked for is parsed and shuffled.
     """
-    return union_all(execution_rows(table, market, columns) for market, table in fills.items()).distinct()
-
-
-def last_prices(trades: DataFrame) -> DataFrame:
-    """Per instrument, the ``last_price`` and ``last_ts`` among the given executions, in fill order."""
-    last = first_per_key(trades.select(*INSTRUMENT, *FILL_ORDER, "price"), INSTRUMENT, [F.desc(c) for c in FILL_ORDER])
-    return last.selectExpr(*INSTRUMENT, "price AS last_price", "fill_ts AS last_ts")
-
-
-def faulty_fills(fills: FillTables) -> DataFrame:
-    """Each stored fill that has a missing, unreadable or impossible field: its text untouched, plus ``faults``."""
-    checked = union_all(
-        with_parsed(table, contract_type=F.lit(market.contract_type), faults=_faults(market))
-        for market, table in fills.items()
-    )
-    return checked.where("size(faults) > 0").distinct()
-
-
-def _faults(market: Market) -> Column:
-    """An array of (field, problem, raw_text) for a text fill."""
-    readers = _readers(market)
-    problems = {
-        "order_id": F.lit(None),
-        "side": F.when(~F.col("side").isin(market.buy, market.sell), "unknown_side"),
-        market.price: _must_be_positive(readers["price"]),
-        market.quantity: _must_be_positive(readers["quantity"]),
-        market.fee: _must_read(readers["fee"]),
-        market.time: _must_read(readers["fill_ts"]),
-        "exec_value": _must_read(readers["exec_value"]),
-        "closed_size": _must_read(readers["closed_size"]),
-        "exec_type": F.lit(None),
-        "cross_seq": F.lit(None),
-    }
-    faults = []
-    for field in (name for name in problems if name in market.fields):
-        funding_has_none = " AND NOT exec_type <=> 'Funding'" if field == "order_id" and market.is_derivative else ""
-        problem = F.when(F.expr(f"{field} IS NULL{funding_has_none}"), "missing").otherwise(problems[field])
-        faults.append(F.struct(F.lit(field).alias("field"), problem.alias("problem"), F.expr(f"{field} AS raw_text")))
-    return F.filter(F.array(*faults), lambda fault: fault["problem"].isNotNull())
+    return executions_with_copies(fills, *columns).distinct()
 
 
-def _must_read(value: Column) -> Column:
-    return F.when(value.isNull(), "unreadable")
+def executions_with_copies(fills: FillTables, *columns: str) -> DataFrame:
+    """:func:`executions` without its shuffle, for streams and for results that copies cannot change."""
+    needed = ["price", "quantity", "fill_ts", *(_DERIVED_FROM.get(name, name) for name in columns)]
 
+    def of_market(market: Market) -> DataFrame:
+        derived = _derived(market)
+        chosen = [derived[name].alias(name) if name in derived else name for name in columns]
+        return typed_fills(fills[market], market, needed).where(is_execution(market)).select(*FILL_KEY, *chosen)
 
-def _must_be_positive(value: Column) -> Column:
-    return F.when(value > 0, None).when(value.isNull(), "unreadable").otherwise("not_positive")
+    return union_all(map(of_market, fills))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.records import LIST_ORDER, listed_fills
 from fillbook.functions.times import utc_date
-from fillbook.markets import Market
-from fillbook.operators.rows import first_per_key
+from fillbook.markets import MARKETS, Market
+from fillbook.operators.rows import first_per_key, union_all
 from fillbook.sources.tables import FillTables
 from fillbook.trading.fills import FILL_KEY, FILL_VALUES, executions, typed_fills
 
@@ -18,9 +18,9 @@ def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataF
     ``action``: inserted, updated, unchanged, or kept if no poll listed the fill.
     """
     key = ["account_id", "fill_id"]
-    listings = listed_fills(replies, market).where(f"fill_id IS NOT NULL AND {market.instrument} IS NOT NULL")
+    listings = listed_fills(replies, market, "landed_ts").dropna(subset=["fill_id", market.instrument])
     polled = first_per_key(listings, key, [F.desc("poll_ts"), *LIST_ORDER])
-    texts = F.struct(*(name for name in stored.columns if name not in key))
+    texts = F.struct(*(name for name in market.fields if name not in key), "landed_ts")
 
     def version(fills: DataFrame, name: str) -> DataFrame:
         typed = typed_fills(fills.withColumn("texts", texts), market, FILL_VALUES)
@@ -38,6 +38,17 @@ def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataF
     )
 
 
+def first_listings(replies: DataFrame) -> DataFrame:
+    """Each listed fill once, typed, from the poll with the earliest ``arrival`` that lists it."""
+
+    def of_market(market: Market) -> DataFrame:
+        listings = listed_fills(replies, market, "arrival").where("fill_id IS NOT NULL")
+        first = first_per_key(listings, ["account_id", "fill_id"], ["arrival", "poll_ts", *LIST_ORDER])
+        return typed_fills(first, market, FILL_VALUES).select(*FILL_KEY, "poll_ts", *FILL_VALUES)
+
+    return union_all(map(of_market, MARKETS))
+
+
 def ledger_rows(fills: FillTables) -> DataFrame:
     """One typed row per execution, with dollar values and the day it belongs to."""
     values = ["price", "quantity", "dollar_value", "dollar_fee", "liquidation", "fill_ts"]

@@ -1,18 +1,25 @@
 """Derivative positions as the venue reports them. A position is *open* if its value is above 0."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import POSITION_AMOUNTS
-from fillbook.functions.values import amount
-from fillbook.markets import INVERSE, LINEAR
+from fillbook.feeds.records import LIST_ORDER, POSITION_AMOUNTS
+from fillbook.functions.values import AMOUNT, amount
+from fillbook.markets import INVERSE, LINEAR, Market
+from fillbook.operators.joins import join_null_safe
 from fillbook.operators.ordered import ordered_groups, previous, row_number
-from fillbook.operators.rows import first_per_key, with_parsed
+from fillbook.operators.rows import first_per_key, union_all, with_parsed
 
 SNAPSHOT = ["account_id", "poll_ts"]
 POSITION = [*SNAPSHOT, "contract_type", "symbol"]
+POSITION_KEY = ["account_id", "contract_type", "symbol"]
 IS_OPEN = "symbol IS NOT NULL AND position_value > 0"
 
+POSITION_CHANGES = (
+    "account_id bigint, poll_ts timestamp, contract_type string, symbol string, change string, "
+    f"side string, size {AMOUNT}, previous_side string, previous_size {AMOUNT}"
+)
+
 
 def typed_positions(snapshots: DataFrame) -> DataFrame:
     """Snapshot rows with their amounts read."""
@@ -23,7 +30,8 @@ def open_positions(positions: DataFrame, symbol: str | None = None) -> DataFrame
     """One row per snapshot, contract type and open symbol, or just the given one: the last open row listed."""
     if symbol is not None:
         positions = positions.where(F.col("symbol") == symbol)
-    return first_per_key(positions.where(IS_OPEN), POSITION, [F.desc("pos")])
+    last_listed = [F.desc(name) for name in LIST_ORDER if name in positions.columns]
+    return first_per_key(positions.where(IS_OPEN), POSITION, last_listed)
 
 
 def held(positions: DataFrame) -> DataFrame:
@@ -37,21 +45,57 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.join(newest, SNAPSHOT, "left_semi")
 
 
+def held_now(snapshots: DataFrame) -> DataFrame:
+    """The symbols that are open in each account's newest snapshot."""
+    return held(typed_positions(newest_snapshots(snapshots))).select(*POSITION_KEY)
+
+
 def open_symbols(positions: DataFrame) -> DataFrame:
     """Per snapshot, the open symbols of each contract type, and whether there are any."""
-    lists = {"inverse_symbols": INVERSE, "linear_symbols": LINEAR}
+
+    def symbols(market: Market) -> Column:
+        is_open = F.expr(IS_OPEN) & (F.col("contract_type") == market.contract_type)
+        return F.sort_array(F.collect_set(F.when(is_open, F.col("symbol"))))
+
     return (
         positions.groupBy(*SNAPSHOT)
-        .agg(
-            *(
-                F.expr(f"sort_array(collect_set(if({IS_OPEN} AND contract_type = '{market.contract_type}', symbol, NULL)))").alias(name)
-                for name, market in lists.items()
-            )
-        )
+        .agg(symbols(INVERSE).alias("inverse_symbols"), symbols(LINEAR).alias("linear_symbols"))
         .withColumn("in_position", F.expr("size(inverse_symbols) + size(linear_symbols) > 0"))
     )
 
 
+def position_changes(snapshots: DataFrame, standing: DataFrame) -> DataFrame:
+    """How each snapshot's positions differ from those of the account's snapshot before.
+
+    ``standing`` is the last change of each position before these snapshots. It stands in for the
+    snapshot before an account's first, whose ``previous_ts`` is null.
+    """
+    times = snapshots.select(*SNAPSHOT).distinct()
+    timeline = ordered_groups(times, ["account_id"], ["poll_ts"]).running(previous_ts=previous("poll_ts")).rows()
+    now = open_positions(typed_positions(snapshots)).selectExpr(*POSITION, "struct(side, size) AS now")
+    earlier = union_all(
+        [
+            now.withColumnsRenamed({"poll_ts": "previous_ts", "now": "was"}),
+            standing.where("change != 'exited'").selectExpr(*POSITION_KEY, "struct(side, size) AS was"),
+        ]
+    )
+    change = """
+        CASE WHEN was IS NULL THEN 'entered' WHEN now IS NULL THEN 'exited'
+             WHEN now.side <=> was.side THEN 'resized' ELSE 'reversed' END AS change
+    """
+    return (
+        join_null_safe(earlier, timeline, ["account_id", "previous_ts"])
+        .join(now, POSITION, "full")
+        .where("NOT now <=> was")
+        .selectExpr(*POSITION, change, "now.*", "was.side AS previous_side", "was.size AS previous_size")
+    )
+
+
+def newest_changes(changes: DataFrame) -> DataFrame:
+    """The last of each position's changes, which tells how it stands."""
+    return first_per_key(changes, POSITION_KEY, [F.desc("poll_ts")])
+
+
 def episodes(snapshots: DataFrame) -> DataFrame:
     """The runs of successive snapshots in which a symbol stayed open on one side.
 
@@ -60,7 +104,7 @@ def episodes(snapshots: DataFrame) -> DataFrame:
     """
     times = snapshots.select(*SNAPSHOT).distinct().withColumn("_age", -F.unix_micros("poll_ts"))
     timeline = ordered_groups(times, ["account_id"], ["_age"]).running(back=row_number(), next_ts=previous("poll_ts"))
-    holding = ["account_id", "contract_type", "symbol", "side"]
+    holding = [*POSITION_KEY, "side"]
     appearances = (
         open_positions(typed_positions(snapshots))
         .join(timeline.rows(), SNAPSHOT)

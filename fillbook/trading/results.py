@@ -1,14 +1,18 @@
 """The venue's closed profit and loss."""
 
 from collections.abc import Iterable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import closed_pnl_records, position_records
 from fillbook.feeds.responses import of_complete_polls, replies
+from fillbook.functions.times import micros
 from fillbook.markets import INVERSE
-from fillbook.trading.positions import POSITION, held
+from fillbook.operators.joins import lookup_table
+from fillbook.operators.temporal import as_of_join
+from fillbook.trading.positions import POSITION, POSITION_KEY, held, held_now
 
 
 def for_symbols(closed_pnl: DataFrame, symbols: str | Iterable[str]) -> DataFrame:
@@ -26,6 +30,28 @@ def for_open_symbols(checked: DataFrame) -> DataFrame:
     return closed_pnl_records(answers).join(open_now, POSITION, "left_semi")
 
 
+def for_symbols_held_now(closed_pnl: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The distinct stored records of the symbols that are open in each account's newest snapshot."""
+    return closed_pnl.distinct().join(lookup_table(held_now(snapshots)), POSITION_KEY, "left_semi")
+
+
+def with_first_result(closing_fills: DataFrame, closed_pnl: DataFrame, within: timedelta) -> DataFrame:
+    """Add ``pnl_id``, ``closed_ts`` and ``pnl`` of the first result for a fill's order from its time on, if in time.
+
+    With time running backwards, that is the last result at or before the fill.
+    """
+    order = ["account_id", "contract_type", "symbol", "order_id"]
+    results = closed_pnl.where("order_id IS NOT NULL").selectExpr(
+        *order, "-unix_micros(closed_ts) AS _ago", "~pnl_id AS _lowest_last", "struct(pnl_id, closed_ts, pnl) AS result"
+    )
+    fills = closing_fills.withColumn("_ago", -F.unix_micros("fill_ts"))
+    return (
+        as_of_join(fills, results, order, "_ago", "result", ties=["_lowest_last"])
+        .withColumn("result", F.expr(f"if(unix_micros(result.closed_ts) + _ago <= {micros(within)}, result, NULL)"))
+        .select(*closing_fills.columns, "result.*")
+    )
+
+
 def dollar_results(closed_pnl: DataFrame, *columns: str) -> DataFrame:
     """Id, account, time, result in ``usd`` and the given columns of each distinct record that has such a result.
 

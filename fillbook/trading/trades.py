@@ -5,7 +5,7 @@ fills of a spot order on one day. All three roll-ups take typed fills and a ``sc
 account for stored history and the poll for polled fills, and return the same columns:
 
 ``contract_type``, ``instrument``, ``trade_ref``, ``side``
-    which trade it is; the reference is the match number, the fill id or the order id
+    which trade it is; ``trade_ref`` is the match number, the fill id or the order id
 ``price``, ``entry_price``
     the mean price unrounded, and as the journal shows it
 ``quantity``, ``exec_value``, ``fee``, ``closed_size``, ``fills``
@@ -152,7 +152,7 @@ def stored_trades(fills: FillTables) -> DataFrame:
     rollups = {
         INVERSE: lambda typed: inverse_trades(typed, also=[F.max("fill_id").alias("last_fill_id")]),
         LINEAR: lambda typed: linear_trades(typed).withColumnRenamed("fill_id", "last_fill_id"),
-        SPOT: lambda typed: spot_orders(typed, side=SPOT.buy),
+        SPOT: lambda typed: spot_orders(typed, side=SPOT.buy).withColumn("last_fill_id", F.lit(None)),
     }
     return union_all(rollups[market](rollup_input(table, market)) for market, table in fills.items())
 
@@ -162,6 +162,11 @@ def newest_opening(trades: DataFrame, ties: Sequence[Column | str], scope: Seque
     return first_per_key(trades.where("opening"), [*scope, *INSTRUMENT], [F.desc("rank_ts"), *ties])
 
 
+def newest_stored(fills: FillTables) -> DataFrame:
+    """Each account's newest opening trade per instrument in the history; ties go by fill id, then order id."""
+    return newest_opening(stored_trades(fills), [F.desc("last_fill_id"), "trade_ref"])
+
+
 def traded_instruments(trades: DataFrame) -> DataFrame:
     """The distinct instruments in each account's trades."""
     return trades.select(*ACCOUNT, *INSTRUMENT).distinct()
