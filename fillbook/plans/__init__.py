@@ -1 +1 @@
-"""Named queries over a folder of stored tables, each with reference SQL beside it."""
+"""Named queries over a folder of stored tables, with SQL beside them that states their results."""
