@@ -14,10 +14,11 @@ from fillbook.runtime import materialize
 
 def page_changes(checked: DataFrame) -> DataFrame:
     """The pages added, edited or removed from each complete read to the next, with the properties that differ."""
-    reads = ordered_groups(complete_reads(checked), ["account_id"], ["poll_ts"]).running(previous_ts=previous("poll_ts"))
+    reads = ordered_groups(complete_reads(checked), ["account_id"], ["poll_ts"])
     # Each comparison draws on two reads, so a read is parsed once and serves in up to two of them.
-    roles = materialize(
-        reads.rows()
+    roles = lookup_table(
+        reads.running(previous_ts=previous("poll_ts"))
+        .rows()
         .where("previous_ts IS NOT NULL")
         .withColumnRenamed("poll_ts", "later_ts")
         .selectExpr("*", "stack(2, later_ts, true, previous_ts, false) AS (poll_ts, is_later)")
@@ -31,9 +32,10 @@ def page_changes(checked: DataFrame) -> DataFrame:
             F.expr("any_value(if(is_later, properties, NULL), true) AS later"),
             F.expr("any_value(if(is_later, NULL, properties), true) AS earlier"),
         )
+        .where("NOT map_entries(earlier) <=> map_entries(later)")
     )
-    differs = F.map_zip_with("earlier", "later", lambda _, old, new: _property_differs(old, new))
-    edited = F.sort_array(F.map_keys(F.map_filter(differs, lambda _, different: different)))
+    names = F.array_union(F.map_keys("earlier"), F.map_keys("later"))
+    edited = F.sort_array(F.filter(names, _property_differs))
     change = """
         CASE WHEN earlier IS NULL THEN 'added' WHEN later IS NULL THEN 'removed'
              WHEN size(changed_properties) > 0 THEN 'edited' END
@@ -46,7 +48,7 @@ def page_changes(checked: DataFrame) -> DataFrame:
     )
 
 
-def _property_differs(old: Column, new: Column) -> Column:
+def _property_differs(name: Column) -> Column:
     """Properties are compared as decoded, but only those whose text differs need decoding."""
 
     def decoded(text: Column) -> Column:
@@ -54,7 +56,9 @@ def _property_differs(old: Column, new: Column) -> Column:
         kind = property_type(document)
         return F.struct(kind.alias("type"), *typed_values(text, document, kind))
 
-    return F.when(old.eqNullSafe(new), False).when(old.isNull() | new.isNull(), True).otherwise(decoded(old) != decoded(new))
+    old, new = F.col("earlier")[name], F.col("later")[name]
+    in_both = F.map_contains_key("earlier", name) & F.map_contains_key("later", name)
+    return F.when(~in_both, True).when(old.eqNullSafe(new), False).otherwise(decoded(old) != decoded(new))
 
 
 def duplicate_entries(pages: DataFrame) -> DataFrame:

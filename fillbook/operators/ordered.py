@@ -60,6 +60,14 @@ class Measure:
         """The same aggregate, leaving each row itself out."""
         return replace(self, frame=_BEFORE)
 
+    def over_rows(self, rows: WindowSpec) -> Column:
+        """The aggregate within one block."""
+        return self.fold(self.value).over(rows.rowsBetween(*self.frame))
+
+    def over_blocks(self, summary: Column, blocks: WindowSpec) -> Column:
+        """What a block is handed: the aggregate of the earlier blocks' summaries, or of all for a whole group."""
+        return self.fold(summary).over(blocks.rowsBetween(*(_WHOLE if self.frame == _WHOLE else _BEFORE)))
+
 
 def total(value: Column | str) -> Measure:
     """The sum up to and including each row."""
@@ -137,8 +145,7 @@ class OrderedGroups:
 
     def running(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
-        window = self._window()
-        own = self.frame.withColumns({n: m.fold(m.value).over(window.rowsBetween(*m.frame)) for n, m in measures.items()})
+        own = self.frame.withColumns({name: measure.over_rows(self._window()) for name, measure in measures.items()})
         if not self.is_split:
             return replace(self, frame=own)
 
@@ -147,8 +154,7 @@ class OrderedGroups:
             *(m.summarize(m.value, place).alias(name) for name, m in measures.items())
         )
         carried = summaries.select(
-            *_BLOCK,
-            *(m.fold(F.col(n)).over(blocks.rowsBetween(*m.frame)).alias(f"_carried_{n}") for n, m in measures.items()),
+            *_BLOCK, *(m.over_blocks(F.col(name), blocks).alias(f"_carried_{name}") for name, m in measures.items())
         )
         merged = {
             name: m.merge(_addable(carried, f"_carried_{name}"), _addable(own, name)).cast(own.schema[name].dataType)

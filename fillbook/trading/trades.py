@@ -174,7 +174,7 @@ def traded_instruments(trades: DataFrame) -> DataFrame:
 
 def most_recent(trades: DataFrame, count: int = 5) -> DataFrame:
     """Each account's newest trades, numbered from 1 in ``recency``."""
-    return top_per_key(trades, ACCOUNT, [F.desc("rank_ts"), *TRADE], count, "recency")
+    return top_per_key(trades, ACCOUNT, [F.desc("rank_ts"), "trade_ref", *INSTRUMENT, "side"], count, "recency")
 
 
 def newest_first(trades: DataFrame) -> DataFrame:
