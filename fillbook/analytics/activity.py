@@ -12,16 +12,7 @@ from fillbook.operators.ordered import count_where, highest, ordered_groups
 from fillbook.operators.rows import union_all
 from fillbook.operators.temporal import SWEEP_ORDER, in_force, last_entered, probes_only, sweep_events
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import (
-    FILL_KEY,
-    HOLDING,
-    INSTRUMENT,
-    dollar_fee,
-    dollar_value,
-    executions,
-    is_execution,
-    typed_fills,
-)
+from fillbook.trading.fills import DERIVED, FILL_KEY, HOLDING, INSTRUMENT, executions, is_execution, typed_fills
 from fillbook.trading.results import dollar_results
 
 TOTALLED = "all"
@@ -40,7 +31,8 @@ def monthly_costs(fills: FillTables) -> DataFrame:
     return (
         union_all(_charges(table, market) for market, table in fills.items())
         .distinct()
-        .groupBy("account_id", "month", "contract_type")
+        .withColumns({"usd": F.expr(DERIVED["dollar_value"]), "fee_usd": F.expr(DERIVED["dollar_fee"])})
+        .groupBy("account_id", F.trunc(utc_date("fill_ts"), "month").alias("month"), "contract_type")
         .agg(*(sum_or_zero(figure).alias(name) for name, figure in figures.items()))
         .withColumn("period", F.expr(f"explode(array(left(string(month), 7), '{TOTALLED}'))"))
         .withColumn("contract_type", F.expr(f"explode(array(contract_type, '{TOTALLED}'))"))
@@ -52,17 +44,9 @@ def monthly_costs(fills: FillTables) -> DataFrame:
 def _charges(fills: DataFrame, market: Market) -> DataFrame:
     """A market's executions and funding payments, told apart by ``executed``."""
     funding = F.expr("exec_type = 'Funding' AND fill_ts IS NOT NULL" if market.is_derivative else "false")
-    return (
-        typed_fills(fills, market, ["price", "quantity", "fee", "fill_ts"])
-        .where(is_execution(market) | funding)
-        .select(
-            *FILL_KEY,
-            F.trunc(utc_date("fill_ts"), "month").alias("month"),
-            (~funding).alias("executed"),
-            dollar_value(market).alias("usd"),
-            dollar_fee(market).alias("fee_usd"),
-        )
-    )
+    values = ["price", "quantity", "fee", "fill_ts"]
+    charged = typed_fills(fills, market, values).where(is_execution(market) | funding)
+    return charged.select(*FILL_KEY, *values, (~funding).alias("executed"))
 
 
 def sessions(fills: FillTables, gap: timedelta = timedelta(minutes=30)) -> DataFrame:

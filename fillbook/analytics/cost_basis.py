@@ -34,19 +34,23 @@ def _holdings(spot_fills: DataFrame, *columns: str) -> OrderedGroups:
 
 def average_costs(spot_fills: DataFrame) -> DataFrame:
     """Every spot execution with the holding after it, its average cost, and what a sale took from it."""
-    kept = F.expr("if(is_buy, double(held_before) / double(held), 1D)")
-    added = F.expr("if(is_buy, double(quantity * price + coalesce(fee, 0)) / double(held), 0D)")
     return (
         _holdings(spot_fills, "fee")
-        .recurrence("average", scale=kept, shift=added)
+        .derive(held="double(held)", taken="if(is_buy, NULL, double(moved))", uncovered="double(quantity - moved)")
+        .derive(
+            kept="if(is_buy, double(held_before) / held, 1D)",
+            added="if(is_buy, double(quantity * price + coalesce(fee, 0)) / held, 0D)",
+        )
+        .keep("held", "taken", "uncovered", "kept", "added")
+        .recurrence("average", scale=F.col("kept"), shift=F.col("added"))
         .rows()
         .selectExpr(
             *_HOLDING,
             "fill_id",
             "held",
             "if(held > 0, average, NULL) AS average_cost",
-            "if(is_buy, NULL, moved * average) AS cost_of_sale",
-            "quantity - moved AS uncovered",
+            "taken * average AS cost_of_sale",
+            "uncovered",
         )
     )
 

@@ -1,6 +1,7 @@
 """The records that replies list, first as text and then typed, one function per feed."""
 
 from collections.abc import Iterable, Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,14 +30,22 @@ LISTING = [*RECORD_KEY, "account_id", "poll_ts", "page"]
 POSITION_AMOUNTS = ("size", "position_value", "entry_price")
 POSITION_FIELDS = ("symbol", "side", *POSITION_AMOUNTS)
 
+_SPOT_REJECTION = """
+    CASE WHEN price IS NULL OR size IS NULL OR commission IS NULL THEN 'unreadable_amount'
+         WHEN fill_ts IS NULL THEN 'unreadable_time'
+         WHEN order_id IS NULL OR product_id IS NULL OR side IS NULL THEN 'missing_field' END
+"""
 
+
+@cache
 def has_unknown_contract_type() -> Column:
     """Whether a response's records take their contract type from the request, and it names none we know."""
     known = F.coalesce(F.col("contract_type").isin(*DERIVATIVE_TYPES), F.lit(False))
     return F.col("feed").isin(*TYPED_BY_REQUEST) & ~known
 
 
-def record_list(feed: str, fields: Iterable[str] | None = None) -> Column:
+@cache
+def record_list(feed: str, fields: tuple[str, ...] | None = None) -> Column:
     """The records in a reply's ``body``, all values as text so that quoted and bare ones read alike.
 
     A record is a map of all its fields or, which parses faster, a struct of just the given ``fields``.
@@ -48,7 +57,7 @@ def record_list(feed: str, fields: Iterable[str] | None = None) -> Column:
     return json_list(body, FEEDS[feed], record)
 
 
-def listed(replies: DataFrame, feed: str, fields: Iterable[str] | None = None) -> DataFrame:
+def listed(replies: DataFrame, feed: str, fields: tuple[str, ...] | None = None) -> DataFrame:
     """One row per element that a feed's replies list: the envelope, ``pos`` and ``record``, null for a non-object."""
     elements = F.posexplode(record_list(feed, fields)).alias("pos", "record")
     return replies.where(F.col("feed") == feed).select("*", elements).drop("body")
@@ -86,23 +95,25 @@ def derivative_fill_records(replies: DataFrame, market: Market) -> DataFrame:
 
 def spot_fill_records(replies: DataFrame) -> DataFrame:
     """Every listed spot fill, typed, and if there is a ``reason`` to reject it, the ``record`` as sent."""
-    reason = """
-        CASE WHEN price IS NULL OR size IS NULL OR commission IS NULL THEN 'unreadable_amount'
-             WHEN fill_ts IS NULL THEN 'unreadable_time'
-             WHEN order_id IS NULL OR product_id IS NULL OR side IS NULL THEN 'missing_field' END
-    """
     fills = _typed_fills(replies, SPOT, {"fill_ts": iso_time(SPOT.time)})
     return fills.withColumns(
         {
             "fill_date": utc_date("fill_ts"),
             "fill_time": utc_time_of_day("fill_ts"),
             "extra": _undeclared(SPOT.fields),
-            "reason": F.expr(reason),
-            "record": F.expr(f"if({reason} IS NULL, NULL, record)"),
+            "reason": F.expr(_SPOT_REJECTION),
+            "record": F.expr(f"if({_SPOT_REJECTION} IS NULL, NULL, record)"),
         }
     ).drop(SPOT.time)
 
 
+def rejected_spot_fills(replies: DataFrame) -> DataFrame:
+    """Only the spot fills that have a ``reason`` to be rejected, with their declared fields as ``record``."""
+    fills = _typed_fills(replies, SPOT, {"fill_ts": iso_time(SPOT.time)}, SPOT.fields)
+    record = ", ".join(f"'{name}', record.{name}" for name in SPOT.fields)
+    return fills.selectExpr(*LISTING, f"{_SPOT_REJECTION} AS reason", f"map({record}) AS record").dropna(subset="reason")
+
+
 def closed_pnl_records(replies: DataFrame) -> DataFrame:
     """Every listed closed result of a known contract type: the main fields typed, and the whole ``record`` as text."""
     fields = _as_columns(["symbol", "order_id", "side", "closed_size", "pnl"])
@@ -121,7 +132,7 @@ def untyped_records(replies: DataFrame, feed: str) -> DataFrame:
 
 def wallet_listings(replies: DataFrame) -> DataFrame:
     """One row per listing of spot wallets: the first one's ``wallet_uuid`` and the number of ``wallets``."""
-    listings = with_parsed(replies.where("feed = 'accounts'"), body=record_list("accounts"))
+    listings = with_parsed(replies.where("feed = 'accounts'"), body=record_list("accounts", ("uuid",)))
     first_uuid = F.expr("get(body, 0)['uuid'] AS wallet_uuid")
     return listings.select("response_id", "account_id", "poll_ts", "page", first_uuid, list_size("body").alias("wallets"))
 
@@ -147,6 +158,8 @@ def _undeclared(fields: Iterable[str]) -> Column:
     return F.map_filter("record", lambda name, _: ~name.isin(*fields))
 
 
-def _typed_fills(replies: DataFrame, market: Market, time: Mapping[str, Column]) -> DataFrame:
-    texts = listed(replies, market.feed).selectExpr(*LISTING, *_as_columns(market.fields), "record")
+def _typed_fills(
+    replies: DataFrame, market: Market, time: Mapping[str, Column], fields: tuple[str, ...] | None = None
+) -> DataFrame:
+    texts = listed(replies, market.feed, fields).selectExpr(*LISTING, *_as_columns(market.fields), "record")
     return with_parsed(texts, **{name: amount(name) for name in market.amounts}, **time)

@@ -6,6 +6,7 @@ with the highest id. A poll, or a read of a journal, is *complete* if all its re
 """
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +23,17 @@ JOURNAL_REQUEST = [*POLL, "page"]
 
 def check(responses: DataFrame) -> DataFrame:
     """Add ``fault``: why a response is not good, or null if it is."""
-    fault = (
+    return with_parsed(responses, fault=_fault())
+
+
+@cache
+def _fault() -> Column:
+    return (
         F.when(F.expr("response_id IS NULL OR account_id IS NULL OR poll_ts IS NULL"), "bad_envelope")
         .when(F.expr("NOT status <=> 200"), "bad_status")
         .when(F.expr("body IS NULL OR body = ''"), "no_body")
         .when(~is_json_object("body"), "bad_json")
     )
-    return with_parsed(responses, fault=fault)
 
 
 def replies(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFrame:
@@ -46,14 +51,21 @@ def incomplete(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> Dat
     return requests(checked, request).where("NOT answered").groupBy(*POLL).agg(F.count("*").alias("failed_requests"))
 
 
-def of_complete_polls(rows: DataFrame, checked: DataFrame) -> DataFrame:
-    """Keep the rows whose poll is complete. Acting on part of a poll could log a stale trade."""
-    return rows.join(incomplete(checked), POLL, "left_anti")
+def complete_polls(checked: DataFrame) -> DataFrame:
+    """Account and time of every complete poll, and its ``arrival``, when the last of it landed."""
+    return (
+        checked.groupBy(*POLL_REQUEST)
+        .agg(F.expr("bool_or(fault IS NULL) AS answered"), F.expr("max(landed_ts) AS arrival"))
+        .groupBy(*POLL)
+        .agg(F.expr("bool_and(answered) AS complete"), F.expr("max(arrival) AS arrival"))
+        .where("complete")
+        .drop("complete")
+    )
 
 
-def with_arrival(rows: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add ``arrival``, the time at which a row's poll had landed in full."""
-    return rows.join(responses.groupBy(*POLL).agg(F.max("landed_ts").alias("arrival")), POLL)
+def arrivals(responses: DataFrame) -> DataFrame:
+    """The ``arrival`` of every poll, complete or not."""
+    return responses.groupBy(*POLL).agg(F.expr("max(landed_ts) AS arrival"))
 
 
 def quarantine_reason(request: Sequence[str] = POLL_REQUEST) -> Column:

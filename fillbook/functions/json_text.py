@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fillbook.functions.values import column
+
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # A member's bare fractional value that has more digits than a double keeps. A quote that follows
 # a word character always closes a string, so text inside strings cannot match.
 _LONG_BARE_NUMBER = r':(?=\s*+-?[0-9.]{17})(?<=\w"\s{0,16}:)\s*+(-?[0-9]++[.eE][-+0-9eE]++)'
+# A test for the same that is several times cheaper, since it only starts at decimal points.
+_MAY_HAVE_ONE = r'\.[0-9]++(?!")(?<=[0-9.]{17})'
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -24,7 +28,8 @@ def is_json_object(text: Column | str) -> Column:
 
 def keep_all_digits(text: Column | str) -> Column:
     """Quote long bare numbers, which ``from_json`` would otherwise pass through a double."""
-    return F.regexp_replace(text, _LONG_BARE_NUMBER, ':"$1"')
+    text = column(text)
+    return F.when(text.rlike(_MAY_HAVE_ONE), F.regexp_replace(text, _LONG_BARE_NUMBER, ':"$1"')).otherwise(text)
 
 
 def json_list(text: Column | str, path: Sequence[str], element_type: str) -> Column:

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import spot_fill_records
-from fillbook.feeds.responses import check, replies, with_arrival
+from fillbook.feeds.records import rejected_spot_fills
+from fillbook.feeds.responses import check, replies
 from fillbook.journal.entries import addressed, entries, page_requests, unjournaled
 from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.runtime import cached, materialize, together
@@ -89,14 +89,12 @@ class Journaler:
             quarantine = self.journal.quarantine
             work = [partial(self._log, checked, batch is not None), partial(quarantine.add_responses, checked, batch=batch)]
             if SPOT in self._markets:
-                work.append(lambda: quarantine.add_records({SPOT.feed: spot_fill_records(replies(checked))}, batch))
+                work.append(lambda: quarantine.add_records({SPOT.feed: rejected_spot_fills(replies(checked))}, batch))
             together(self.spark, *work)
 
     def _log(self, checked: DataFrame, in_landing_order: bool) -> None:
-        offered = candidates(checked, self._markets)
-        if in_landing_order:
-            offered = with_arrival(offered, checked)
-        self._decisions.append(judged(offered, self.last_logged.read()), self.last_logged.next_number())
+        decisions = judged(candidates(checked, self._markets), self.last_logged.read(), in_landing_order)
+        self._decisions.append(decisions, self.last_logged.next_number())
         self._carry_out()
 
     def _carry_out(self) -> None:

@@ -143,6 +143,10 @@ class OrderedGroups:
         """Add columns that each row computes from itself, given as SQL."""
         return replace(self, frame=self.frame.withColumns({name: F.expr(sql) for name, sql in expressions.items()}))
 
+    def keep(self, *columns: str) -> OrderedGroups:
+        """Drop all but the given columns, the keys and the order."""
+        return replace(self, frame=self.frame.select(*dict.fromkeys([*self.partition, *self.order, *columns])))
+
     def running(self, **measures: Measure) -> OrderedGroups:
         """Add one column per measure."""
         own = self.frame.withColumns({name: measure.over_rows(self._window()) for name, measure in measures.items()})

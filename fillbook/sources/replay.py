@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillbook.feeds.responses import POLL, arrivals
 from fillbook.operators.joins import lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import temporary_folder, together
@@ -30,12 +31,11 @@ def landed(responses: DataFrame) -> Iterator[str]:
 
 def polls_in_waves(responses: DataFrame, waves: int = DEFAULT_WAVES) -> Generator[str, None, None]:
     """Land whole polls in the order in which their last response arrived, yielding the folder after each wave."""
-    poll = ["account_id", "poll_ts"]
-    polls = lookup_table(responses.groupBy(*poll).agg(F.max("landed_ts").alias("arrival")))
+    polls = lookup_table(arrivals(responses))
     cuts = _wave_cuts(polls, waves)
     with temporary_folder(responses.sparkSession, "landing") as landing:
         for wave in range(waves):
-            land(responses.join(polls.where(_in_wave("arrival", cuts, wave)), poll, "left_semi"), landing)
+            land(responses.join(polls.where(_in_wave("arrival", cuts, wave)), POLL, "left_semi"), landing)
             yield landing
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.feeds.health import poll_manifest
-from fillbook.feeds.responses import POLL, check, replies, with_arrival
+from fillbook.feeds.responses import POLL, arrivals, check, replies
 from fillbook.jobs.intake import STORED_FEEDS, FeedTables
 from fillbook.jobs.journaling import Journaler
 from fillbook.operators.joins import lookup_table
@@ -83,8 +83,7 @@ class ChangedTradeStream(PollStream):
 
     def take(self, responses: DataFrame, batch: int) -> None:
         with cached(check(responses)) as checked:
-            offered = with_arrival(candidates(checked), checked)
-            decisions = materialize(judged_with_versions(offered, self._newest.read(before=batch)))
+            decisions = materialize(judged_with_versions(candidates(checked), self._newest.read(before=batch)))
         changes = decisions.where("changed").select(*STATE_KEY, "version", "poll_ts", "change", "record.*")
         together(
             self.spark,
@@ -103,7 +102,7 @@ class NewFillStream(PollStream):
     def take(self, responses: DataFrame, batch: int) -> None:
         """A poll may list a fill of any age, so the table itself is the memory. Only its keys are scanned."""
         with cached(check(responses)) as checked:
-            listed = materialize(first_listings(with_arrival(replies(checked), checked)))
+            listed = materialize(first_listings(replies(checked).join(lookup_table(arrivals(checked)), POLL)))
         if batch > 0:
             known = self.fills.read(before=batch).join(lookup_table(listed.select(*FILL_KEY)), FILL_KEY, "left_semi")
             listed = listed.join(known, FILL_KEY, "left_anti")

@@ -5,12 +5,12 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import LIST_ORDER, listed_fills, position_records
-from fillbook.feeds.responses import POLL, of_complete_polls, replies
+from fillbook.feeds.records import LIST_ORDER, listed_fills
+from fillbook.feeds.responses import POLL, complete_polls, replies
 from fillbook.markets import INVERSE, LINEAR, MARKETS, SPOT, Market
 from fillbook.operators.rows import union_all
 from fillbook.trading.fills import INSTRUMENT, typed_fills
-from fillbook.trading.positions import held
+from fillbook.trading.positions import held_in_polls
 from fillbook.trading.trades import inverse_trades, linear_trades, newest_opening, spot_orders
 
 RECORD_FIELDS = ["trade_ref", "side", "price", "quantity", "exec_value", "fee", "trade_ts"]
@@ -21,17 +21,18 @@ def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> Dat
     """One candidate per complete poll, contract type and instrument, from checked responses.
 
     A derivative symbol has one only while the poll shows a position in it, on either side. Spot has
-    no positions, so every product that was bought has one.
+    no positions, so every product that was bought has one. Incomplete polls give none, since acting
+    on part of a poll could log a stale trade. ``arrival`` is when the poll had landed.
     """
     answers = replies(checked)
     found = []
     if derivatives := [market for market in markets if market.is_derivative]:
-        open_now = held(position_records(answers)).withColumnRenamed("symbol", "instrument")
+        open_now = held_in_polls(answers).withColumnRenamed("symbol", "instrument")
         newest = union_all(_newest_listed(answers, market) for market in derivatives)
-        found.append(newest.join(open_now, [*POLL, *INSTRUMENT], "left_semi"))
+        found.append(newest.join(open_now, [*POLL, *INSTRUMENT]))
     if SPOT in markets:
         found.append(_newest_listed(answers, SPOT))
-    return of_complete_polls(union_all(found), checked)
+    return union_all(found).join(complete_polls(checked), POLL)
 
 
 def _newest_listed(answers: DataFrame, market: Market) -> DataFrame:

@@ -31,24 +31,24 @@ def unlogged(candidates: DataFrame, state: DataFrame) -> DataFrame:
     return _with_stored(candidates, state).where(_differs_from("stored.record")).drop("stored")
 
 
-def judged(candidates: DataFrame, state: DataFrame) -> DataFrame:
+def judged(candidates: DataFrame, state: DataFrame, in_landing_order: bool = False) -> DataFrame:
     """The keyed candidates from polls newer than their key has seen, each with whether it ``changed``.
 
-    Candidates are taken in poll order. If they have an ``arrival`` they are taken in that order
-    instead, and one is ignored if a newer poll has already given its key a candidate.
+    Candidates are taken in the order their polls were made, or else the order they landed in. Then
+    one is ignored if a newer poll has already given its key a candidate.
     """
-    return _in_turn(candidates, state).rows().where("counts").select(*_JUDGED)
+    return _in_turn(candidates, state, in_landing_order).rows().where("counts").select(*_JUDGED)
 
 
 def judged_with_versions(candidates: DataFrame, state: DataFrame) -> DataFrame:
-    """Like :func:`judged` for a state that also has ``version``; adds the new one and the kind of ``change``."""
+    """:func:`judged` in landing order for a state with a ``version``; adds the new one and the kind of ``change``."""
     change = """
         CASE WHEN before IS NULL THEN 'first'
              WHEN record.trade_ref <=> before.trade_ref AND record.side <=> before.side THEN 'amended'
              ELSE 'new_trade' END AS change
     """
     return (
-        _in_turn(candidates, state)
+        _in_turn(candidates, state, in_landing_order=True)
         .running(changes=count_where(F.expr("counts AND changed")))
         .rows()
         .where("counts")
@@ -90,11 +90,11 @@ def _with_stored(candidates: DataFrame, state: DataFrame) -> DataFrame:
     return keyed(candidates).join(stored, STATE_KEY, "left")
 
 
-def _in_turn(candidates: DataFrame, state: DataFrame) -> OrderedGroups:
+def _in_turn(candidates: DataFrame, state: DataFrame, in_landing_order: bool) -> OrderedGroups:
     """Line up each key's unseen candidates with whether each ``counts``, the record ``before`` it, and ``changed``."""
     unseen = _with_stored(candidates, state).where("stored IS NULL OR poll_ts > stored.poll_ts")
     order = ["poll_ts", "contract_type"]
-    if "arrival" in candidates.columns:
+    if in_landing_order:
         groups = ordered_groups(unseen, STATE_KEY, ["arrival", *order]).running(newest_ts=highest("poll_ts"))
         groups = groups.derive(counts="poll_ts = newest_ts")
     else:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import AMOUNT, PRODUCT, amount, epoch_time, iso_time
-from fillbook.markets import INVERSE, Market
+from fillbook.markets import INVERSE, MARKETS, Market
 from fillbook.operators.rows import union_all, with_parsed
 from fillbook.sources.tables import FillTables
 
@@ -23,6 +23,23 @@ HOLDING = ["account_id", *INSTRUMENT]
 OWN_FILL_ORDER = ["fill_ts", "fill_id"]
 FILL_ORDER = [*OWN_FILL_ORDER, "account_id"]
 
+_SUFFIX = "CASE contract_type {} END".format(" ".join(f"WHEN '{m.contract_type}' THEN '{m.coin_suffix}'" for m in MARKETS))
+_IS_INVERSE = f"contract_type = '{INVERSE.contract_type}'"
+
+# SQL for what follows from a typed fill. An inverse contract is one dollar, and its fee is in coins.
+DERIVED = {
+    "coin": f"left(instrument, length(instrument) - if(endswith(instrument, {_SUFFIX}), length({_SUFFIX}), 0))",
+    "signed_quantity": "if(is_buy, quantity, -quantity)",
+    "dollar_value": f"CAST(if({_IS_INVERSE}, quantity, price * quantity) AS {PRODUCT})",
+    "dollar_fee": f"CAST(if({_IS_INVERSE}, fee * price, fee) AS {PRODUCT})",
+}
+_DERIVED_FROM = {
+    "coin": ["instrument"],
+    "signed_quantity": ["is_buy", "quantity"],
+    "dollar_value": ["price", "quantity"],
+    "dollar_fee": ["price", "fee"],
+}
+
 
 @cache
 def value_readers(market: Market) -> dict[str, Column]:
@@ -67,52 +84,37 @@ def is_execution(market: Market) -> Column:
     return F.expr(f"{sided} AND fill_ts IS NOT NULL AND price > 0 AND quantity > 0{traded}")
 
 
-def dollar_value(market: Market) -> Column:
-    """What a typed fill is worth. An inverse contract is one dollar."""
-    return F.expr("quantity" if market is INVERSE else "price * quantity").cast(PRODUCT)
-
-
-def dollar_fee(market: Market) -> Column:
-    """A typed fill's fee in dollars. Inverse contracts charge theirs in coins."""
-    return F.expr("fee * price" if market is INVERSE else "fee").cast(PRODUCT)
-
-
-@cache
-def _derived(market: Market) -> dict[str, Column]:
-    suffix, is_buy = market.coin_suffix, f"side = '{market.buy}'"
-    coin = f"if(endswith(instrument, '{suffix}'), left(instrument, length(instrument) - {len(suffix)}), instrument)"
-    return {
-        "coin": F.expr(coin),
-        "is_buy": F.expr(is_buy),
-        "signed_quantity": F.expr(f"if({is_buy}, quantity, -quantity)"),
-        "dollar_value": dollar_value(market),
-        "dollar_fee": dollar_fee(market),
-        "liquidation": F.expr("exec_type = 'Liquidation'" if market.is_derivative else "false"),
-        "opening": F.expr("closed_size <=> 0" if market.is_derivative else is_buy),
-    }
-
-
-# The amounts that derived columns need beyond price and quantity.
-_DERIVED_FROM = {"dollar_fee": "fee", "opening": "closed_size"}
-
-
 def executions(fills: FillTables, *columns: str) -> DataFrame:
     """The key and the given columns of every execution, copies counting once.
 
-    Besides those of :func:`typed_fills`, columns may be ``coin``, ``is_buy``, ``signed_quantity``,
-    ``dollar_value``, ``dollar_fee``, ``liquidation`` and ``opening`` (a spot buy, or a derivative
-    fill that closes nothing). Only what is asked for is parsed and shuffled.
+    Besides those of :func:`typed_fills`, columns may be ``is_buy``, ``liquidation``, ``opening`` (a
+    spot buy, or a derivative fill that closes nothing) and those in ``DERIVED``. Only what is asked
+    for is parsed and shuffled.
     """
-    return executions_with_copies(fills, *columns).distinct()
+    return _derive(_execution_inputs(fills, columns).distinct(), columns)
 
 
 def executions_with_copies(fills: FillTables, *columns: str) -> DataFrame:
     """:func:`executions` without its shuffle, for streams and for results that copies cannot change."""
-    needed = ["price", "quantity", "fill_ts", *(_DERIVED_FROM.get(name, name) for name in columns)]
+    return _derive(_execution_inputs(fills, columns), columns)
+
+
+def _execution_inputs(fills: FillTables, columns: Sequence[str]) -> DataFrame:
+    inputs = list(dict.fromkeys(part for name in columns for part in _DERIVED_FROM.get(name, [name])))
+    parsed = ["price", "quantity", "fill_ts", *("closed_size" if name == "opening" else name for name in inputs)]
 
     def of_market(market: Market) -> DataFrame:
-        derived = _derived(market)
-        chosen = [derived[name].alias(name) if name in derived else name for name in columns]
-        return typed_fills(fills[market], market, needed).where(is_execution(market)).select(*FILL_KEY, *chosen)
+        is_buy = f"side = '{market.buy}'"
+        flags = {
+            "is_buy": is_buy,
+            "liquidation": "exec_type = 'Liquidation'" if market.is_derivative else "false",
+            "opening": "closed_size <=> 0" if market.is_derivative else is_buy,
+        }
+        chosen = (f"{flags[name]} AS {name}" if name in flags else name for name in inputs)
+        return typed_fills(fills[market], market, parsed).where(is_execution(market)).selectExpr(*FILL_KEY, *chosen)
 
     return union_all(map(of_market, fills))
+
+
+def _derive(inputs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return inputs.selectExpr(*FILL_KEY, *(f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns))

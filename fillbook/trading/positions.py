@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import LIST_ORDER, POSITION_AMOUNTS
+from fillbook.feeds.records import LIST_ORDER, POSITION_AMOUNTS, has_unknown_contract_type, listed
 from fillbook.functions.values import AMOUNT, amount
 from fillbook.markets import INVERSE, LINEAR, Market
 from fillbook.operators.joins import join_null_safe
@@ -34,9 +34,15 @@ def open_positions(positions: DataFrame, symbol: str | None = None) -> DataFrame
     return first_per_key(positions.where(IS_OPEN), POSITION, last_listed)
 
 
-def held(positions: DataFrame) -> DataFrame:
-    """Which symbols are open in which snapshot or poll, under which contract type."""
-    return positions.where(IS_OPEN).select(*POSITION).distinct()
+def held(sent_positions: DataFrame) -> DataFrame:
+    """Which symbols are open in which snapshot or poll, under which contract type, going by rows of text."""
+    return with_parsed(sent_positions, position_value=amount("position_value")).where(IS_OPEN).select(*POSITION).distinct()
+
+
+def held_in_polls(replies: DataFrame) -> DataFrame:
+    """The symbols that each poll shows as open."""
+    positions = listed(replies.where(~has_unknown_contract_type()), "positions", ("symbol", "position_value"))
+    return held(positions.select(*SNAPSHOT, "contract_type", "record.*"))
 
 
 def newest_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -47,7 +53,7 @@ def newest_snapshots(snapshots: DataFrame) -> DataFrame:
 
 def held_now(snapshots: DataFrame) -> DataFrame:
     """The symbols that are open in each account's newest snapshot."""
-    return held(typed_positions(newest_snapshots(snapshots))).select(*POSITION_KEY)
+    return held(newest_snapshots(snapshots)).select(*POSITION_KEY)
 
 
 def open_symbols(positions: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import closed_pnl_records, position_records
-from fillbook.feeds.responses import of_complete_polls, replies
+from fillbook.feeds.records import closed_pnl_records
+from fillbook.feeds.responses import POLL, complete_polls, replies
 from fillbook.functions.times import micros
 from fillbook.markets import INVERSE
 from fillbook.operators.joins import lookup_table
 from fillbook.operators.temporal import as_of_join
-from fillbook.trading.positions import POSITION, POSITION_KEY, held, held_now
+from fillbook.trading.positions import POSITION, POSITION_KEY, held_in_polls, held_now
 
 
 def for_symbols(closed_pnl: DataFrame, symbols: str | Iterable[str]) -> DataFrame:
@@ -26,7 +26,7 @@ def for_symbols(closed_pnl: DataFrame, symbols: str | Iterable[str]) -> DataFram
 def for_open_symbols(checked: DataFrame) -> DataFrame:
     """The records that complete polls list for symbols in which the same poll shows an open position."""
     answers = replies(checked)
-    open_now = of_complete_polls(held(position_records(answers)), checked)
+    open_now = held_in_polls(answers).join(complete_polls(checked), POLL)
     return closed_pnl_records(answers).join(open_now, POSITION, "left_semi")
 
 
