@@ -77,34 +77,33 @@ def _price_levels(trades: DataFrame) -> DataFrame:
 def _habits(trades: DataFrame) -> DataFrame:
     """Per account, coin, day and watch of the day: the account's usual ``sizes``, and the signals shared there.
 
+    A day is compared with the account's other days, so that a burst cannot pass itself off as a habit.
     The windows run over these cells, of which an account has no more than the calendar and the coins allow.
     """
     sizes = trades.groupBy("account_id").agg(_usual("dollar_value", _SIZE_SPREAD + _PRIOR / F.count("*")).alias("sizes"))
-    account = Window.partitionBy("account_id")
 
-    def share(part: str, parts: Column | int) -> Column:
-        """How many times its even share of the account's executions the cell's coin, day or watch has."""
-        own = F.sum("count").over(Window.partitionBy("account_id", part))
-        return (own * parts + _PRIOR) / (F.col("fills") + _PRIOR)
+    def fills(*alike_in: str) -> Column:
+        return F.sum("count").over(Window.partitionBy("account_id", *alike_in))
 
-    def rarity(of_even_share: Column) -> Column:
+    def kinds_of(part: str) -> Column:
+        return F.size(F.collect_set(part).over(Window.partitionBy("account_id")))
+
+    on_other_days = fills() - fills("day")
+
+    def rarity(part: str, parts: Column | int) -> Column:
+        """How far below an even share the cell's coin or watch is on the other days."""
+        of_even_share = ((fills(part) - fills("day", part)) * parts + _PRIOR) / (on_other_days + _PRIOR)
         return F.sqrt(2 * F.greatest(-F.log(of_even_share), F.lit(0.0)))
 
+    doublings = F.log2(fills("day") * kinds_of("day") / (on_other_days + _PRIOR))
     cells = trades.groupBy(*_CELL).count().join(sizes, "account_id")
-    cells = cells.withColumns(
-        {
-            "fills": F.sum("count").over(account),
-            "coins": F.size(F.collect_set("coin").over(account)),
-            "days": F.size(F.collect_set("day").over(account)),
-        }
-    )
     return lookup_table(
         cells.select(
             *_CELL,
             "sizes",
-            rarity(share("watch", _WATCHES_PER_DAY)).alias("hour_signal"),
-            rarity(share("coin", F.col("coins"))).alias("coin_signal"),
-            F.greatest(F.log2(share("day", F.col("days"))) - 1, F.lit(0.0)).alias("pace_signal"),
+            rarity("watch", _WATCHES_PER_DAY).alias("hour_signal"),
+            rarity("coin", kinds_of("coin")).alias("coin_signal"),
+            F.greatest(doublings - 1, F.lit(0.0)).alias("pace_signal"),
         )
     )
 
