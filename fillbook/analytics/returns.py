@@ -7,7 +7,7 @@ from fillbook.analytics.valuation import valued_holdings
 from fillbook.functions.times import DAY, micros
 from fillbook.functions.values import PRODUCT, ratio
 from fillbook.markets import SPOT
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.roots import find_roots
 from fillbook.operators.rows import union_all
 from fillbook.runtime import materialize, materialize_and_measure
@@ -49,7 +49,7 @@ def optimal_stakes(
         return F.col("r") / (1 + stake * F.col("r"))
 
     def per_account(known: DataFrame, figure: Column) -> DataFrame:
-        return returns.join(lookup_table(known), _ACCOUNT).groupBy(*known.columns).agg(figure)
+        return join_hot_keys(returns, lookup_table(known), _ACCOUNT).groupBy(*known.columns).agg(figure)
 
     accounts = materialize(per_account(accounts, (F.sum(slope(F.col("max_stake"))) < 0).alias("peaks")))
     brackets = accounts.where("has_edge AND peaks").selectExpr(*_ACCOUNT, "0D AS low", "max_stake AS high", "records AS terms")
@@ -84,7 +84,7 @@ def money_weighted_rates(spot_fills: DataFrame, max_rate: float = 0.05) -> DataF
         )
     )
     oldest = flows.groupBy(*_ACCOUNT).agg(F.expr("max(if(usd != 0, days, 0)) AS oldest"))
-    terms = flows.join(lookup_table(oldest), _ACCOUNT)
+    terms = join_hot_keys(flows, lookup_table(oldest), _ACCOUNT)
 
     def balance(rate: Column) -> Column:
         """A flow's part of the balance, scaled by the growth of the oldest flow so that it cannot overflow."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, has_unknown_contract_type
 from fillbook.functions.json_text import is_json_object
-from fillbook.operators.joins import join_null_safe
+from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.rows import first_per_key, with_parsed
 
 POLL = ["account_id", "poll_ts"]
@@ -83,7 +83,7 @@ def quarantined(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> Da
     """
     failed = checked.withColumn("reason", quarantine_reason(request)).where("reason IS NOT NULL").distinct()
     return (
-        join_null_safe(failed, requests(checked, request), request)
+        join_hot_keys(failed, requests(checked, request), request)
         .withColumn("recovered", F.expr("fault IS NOT NULL AND answered"))
         .drop("fault", "answered")
     )

@@ -7,7 +7,7 @@ from fillbook.functions.entries import exchange_name, side_label
 from fillbook.functions.properties import encoded
 from fillbook.functions.times import utc_text
 from fillbook.journal.pages import current_reads, listed_pages, replies_of, with_properties
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.sources.tables import FillTables
 from fillbook.trading.fills import HOLDING
 from fillbook.trading.positions import held_now
@@ -51,7 +51,7 @@ def addressed(journal_entries: DataFrame, accounts: DataFrame | None) -> DataFra
     """Add the ``database_id`` that receives each entry, null if its account has none."""
     if accounts is None:
         return journal_entries.withColumn("database_id", F.lit(None).cast("string"))
-    return journal_entries.join(accounts.select("account_id", "database_id"), "account_id", "left")
+    return join_hot_keys(journal_entries, accounts.select("account_id", "database_id"), ["account_id"], "left")
 
 
 def page_requests(addressed_entries: DataFrame) -> DataFrame:
@@ -75,7 +75,7 @@ def unjournaled(fills: FillTables, checked_reads: DataFrame) -> DataFrame:
     never been read in full are left out, since nothing is known about what they lack.
     """
     reads = lookup_table(current_reads(checked_reads))
-    known = {market: table.join(reads, "account_id", "left_semi") for market, table in fills.items()}
+    known = {market: join_hot_keys(table, reads, ["account_id"], "left_semi") for market, table in fills.items()}
     compared = {name: ENTRY_PROPERTIES[name] for name in ("asset", "side", "entry_date")}
     key = ["account_id", *compared]
     # Traders' own pages may go on after the seconds with a fraction or a zone.
@@ -85,4 +85,4 @@ def unjournaled(fills: FillTables, checked_reads: DataFrame) -> DataFrame:
         .select(*key)
         .distinct()
     )
-    return entries(stored_trades(known).where("opening")).join(covered, key, "left_anti")
+    return join_hot_keys(entries(stored_trades(known).where("opening")), covered, key, "left_anti")

@@ -12,6 +12,7 @@ from fillbook.feeds.responses import JOURNAL_REQUEST, check, replies, requests
 from fillbook.functions.json_text import json_list, list_size
 from fillbook.functions.properties import plain_value, property_type, typed_values
 from fillbook.functions.values import iso_time
+from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.rows import first_per_key, with_parsed
 from fillbook.sources.tables import read_table
 
@@ -34,7 +35,7 @@ def current_reads(checked: DataFrame) -> DataFrame:
 
 def replies_of(checked: DataFrame, reads: DataFrame) -> DataFrame:
     """The replies that belong to the given reads."""
-    return replies(checked.join(reads, READ, "left_semi"), JOURNAL_REQUEST)
+    return replies(join_hot_keys(checked, reads.select(*READ), READ, "left_semi"), JOURNAL_REQUEST)
 
 
 def listed_pages(journal_replies: DataFrame) -> DataFrame:

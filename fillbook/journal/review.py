@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.properties import property_type, typed_values
 from fillbook.journal.entries import ENTRY_PROPERTIES
 from fillbook.journal.pages import PAGE, READ, complete_reads, listed_pages, replies_of, with_properties
-from fillbook.operators.joins import join_null_safe, lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups, previous
 from fillbook.operators.rows import with_parsed
 from fillbook.runtime import materialize
@@ -24,8 +24,7 @@ def page_changes(checked: DataFrame) -> DataFrame:
         .selectExpr("*", "stack(2, later_ts, true, previous_ts, false) AS (poll_ts, is_later)")
     )
     versions = (
-        listed_pages(replies_of(checked, roles))
-        .join(roles, READ)
+        join_hot_keys(listed_pages(replies_of(checked, roles)), roles, READ)
         .withColumn("properties", F.expr("coalesce(properties, map())"))
         .groupBy("account_id", F.col("later_ts").alias("poll_ts"), "page_id", "previous_ts")
         .agg(
@@ -79,7 +78,7 @@ def duplicate_entries(pages: DataFrame) -> DataFrame:
         .where("copies > 1")
     )
     return (
-        join_null_safe(logged, repeated, trade)
+        join_hot_keys(logged, repeated, trade)
         .where("page_id != kept_page_id")
         .select(*PAGE, "kept_page_id", "copies", "asset", "entry_date")
     )

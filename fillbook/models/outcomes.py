@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.markets import INVERSE
-from fillbook.operators.joins import join_null_safe, lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.runtime import materialize, together
 
 # What each track record is kept by.
@@ -98,7 +98,7 @@ def _track_record(trades: DataFrame, name: str, win_rate: float) -> DataFrame:
 
 def _with_track_records(trades: DataFrame, model: OutcomeModel) -> DataFrame:
     for name, record in model.track_records.items():
-        trades = join_null_safe(trades, record, TRACK_RECORDS[name], "left")
+        trades = join_hot_keys(trades, record, TRACK_RECORDS[name], "left")
     return trades
 
 

@@ -17,23 +17,32 @@ _BYTES_PER_FIELD = 16
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` with nulls being equal, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return _join(left, right, keys, " AND ".join(f"{key} <=> _right_{key}" for key in keys), how)
 
 
-def lookup_table(rows: DataFrame) -> DataFrame:
-    """Prepare ``rows`` as the right side of a join whose left side may have hot keys.
+def join_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, nulls being equal, where one key may hold much of the left side.
 
-    The rows are materialized and weighed, and broadcast only if they are small. Otherwise the join
-    is between two plain shuffles, the one shape in which adaptive execution splits a hot key; it
-    does not when a side comes straight from an aggregation on the join keys.
+    Adaptive execution splits a hot key only if no step before or after the join shares the join's
+    partitioning. An aggregate or window on the same keys would, and then the key's rows would pass
+    through one task in both. Joining on a struct of the keys keeps the join's shuffle to itself.
     """
+    right_keys = ", ".join(f"_right_{key} AS {key}" for key in keys)
+    return _join(left, right, keys, f"struct({', '.join(keys)}) = struct({right_keys})", how)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Materialize and weigh the right side of a join, and mark it for broadcast only if it is small."""
     stored, size = materialize_and_measure(rows, F.sum(_row_bytes(rows)))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
     return stored.hint("broadcast" if size <= limit else "merge")
 
 
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
+    renamed = {key: f"_right_{key}" for key in keys}
+    return left.join(right.withColumnsRenamed(renamed), F.expr(condition), how).drop(*renamed.values())
+
+
 def _row_bytes(rows: DataFrame) -> Column:
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, _FIXED_WIDTH)]
     lengths = [f"coalesce(octet_length(string(`{name}`)), 0)" for name in varying]

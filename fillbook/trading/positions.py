@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fillbook.feeds.records import LIST_ORDER, POSITION_AMOUNTS, has_unknown_contract_type, listed
 from fillbook.functions.values import AMOUNT, amount
 from fillbook.markets import INVERSE, LINEAR, Market
-from fillbook.operators.joins import join_null_safe
+from fillbook.operators.joins import join_hot_keys, join_null_safe
 from fillbook.operators.ordered import ordered_groups, previous, row_number
 from fillbook.operators.rows import first_per_key, union_all, with_parsed
 
@@ -48,7 +48,7 @@ def held_in_polls(replies: DataFrame) -> DataFrame:
 def newest_snapshots(snapshots: DataFrame) -> DataFrame:
     """The rows of each account's newest snapshot."""
     newest = snapshots.groupBy("account_id").agg(F.max("poll_ts").alias("poll_ts"))
-    return snapshots.join(newest, SNAPSHOT, "left_semi")
+    return join_hot_keys(snapshots, newest, SNAPSHOT, "left_semi")
 
 
 def held_now(snapshots: DataFrame) -> DataFrame:

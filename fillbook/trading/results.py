@@ -10,7 +10,7 @@ from fillbook.feeds.records import closed_pnl_records
 from fillbook.feeds.responses import POLL, complete_polls, replies
 from fillbook.functions.times import micros
 from fillbook.markets import INVERSE
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.temporal import as_of_join
 from fillbook.trading.positions import POSITION, POSITION_KEY, held_in_polls, held_now
 
@@ -27,12 +27,12 @@ def for_open_symbols(checked: DataFrame) -> DataFrame:
     """The records that complete polls list for symbols in which the same poll shows an open position."""
     answers = replies(checked)
     open_now = held_in_polls(answers).join(complete_polls(checked), POLL)
-    return closed_pnl_records(answers).join(open_now, POSITION, "left_semi")
+    return join_hot_keys(closed_pnl_records(answers), open_now, POSITION, "left_semi")
 
 
 def for_symbols_held_now(closed_pnl: DataFrame, snapshots: DataFrame) -> DataFrame:
     """The distinct stored records of the symbols that are open in each account's newest snapshot."""
-    return closed_pnl.distinct().join(lookup_table(held_now(snapshots)), POSITION_KEY, "left_semi")
+    return join_hot_keys(closed_pnl, held_now(snapshots), POSITION_KEY, "left_semi").distinct()
 
 
 def with_first_result(closing_fills: DataFrame, closed_pnl: DataFrame, within: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fillbook.operators import ordered
 from fillbook.operators.components import connected_components
-from fillbook.operators.joins import BROADCAST_BYTES, lookup_table
+from fillbook.operators.joins import BROADCAST_BYTES, join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups
 from fillbook.operators.overlap import overlapping_sets
 from fillbook.operators.ranges import range_extremes
@@ -197,3 +197,18 @@ def test_a_lookup_table_is_broadcast_only_if_it_weighs_little(spark, width, join
     table = spark.range(100).selectExpr("id", f"repeat('x', {width}) AS text")
     with session_settings(spark, {BROADCAST_BYTES: "50000"}):
         assert join in plan_of(spark.range(10**9).join(lookup_table(table), "id"))
+
+
+def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark):
+    as_on_a_cluster = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    rows = spark.range(100_000, numPartitions=8).selectExpr("if(id % 10 > 0, NULL, id) AS key", "id")
+    with session_settings(spark, as_on_a_cluster):
+        joined = join_hot_keys(rows, rows.groupBy("key").agg(F.avg("id").alias("mean")), ["key"])
+        above_mean = joined.groupBy("key").agg(F.expr("count_if(id > mean)"))
+        assert dict(above_mean.collect())[None] == 45_000
+    assert "skew=true" in plan_of(above_mean)
