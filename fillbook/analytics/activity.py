@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.times import HOUR, micros, period_number, utc_date
 from fillbook.functions.values import sum_or_zero
-from fillbook.markets import Market
 from fillbook.operators.ordered import count_where, highest, ordered_groups
-from fillbook.operators.rows import union_all
 from fillbook.operators.temporal import SWEEP_ORDER, in_force, last_entered, probes_only, sweep_events
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import DERIVED, FILL_KEY, HOLDING, INSTRUMENT, executions, is_execution, typed_fills
+from fillbook.trading.fills import (
+    DERIVED,
+    FILL_KEY,
+    HOLDING,
+    INSTRUMENT,
+    IS_EXECUTION,
+    executions,
+    sent_fills,
+    typed_fills,
+)
 from fillbook.trading.results import dollar_results
 
 TOTALLED = "all"
@@ -29,8 +36,7 @@ def monthly_costs(fills: FillTables) -> DataFrame:
     }
     # Totals are taken from the months, so that the fills themselves are not multiplied by four.
     return (
-        union_all(_charges(table, market) for market, table in fills.items())
-        .distinct()
+        _charges(fills)
         .withColumns({"usd": F.expr(DERIVED["dollar_value"]), "fee_usd": F.expr(DERIVED["dollar_fee"])})
         .groupBy("account_id", F.trunc(utc_date("fill_ts"), "month").alias("month"), "contract_type")
         .agg(*(sum_or_zero(figure).alias(name) for name, figure in figures.items()))
@@ -41,12 +47,16 @@ def monthly_costs(fills: FillTables) -> DataFrame:
     )
 
 
-def _charges(fills: DataFrame, market: Market) -> DataFrame:
-    """A market's executions and funding payments, told apart by ``executed``."""
-    funding = F.expr("exec_type = 'Funding' AND fill_ts IS NOT NULL" if market.is_derivative else "false")
+def _charges(fills: FillTables) -> DataFrame:
+    """The distinct executions and funding payments, told apart by ``executed``."""
     values = ["price", "quantity", "fee", "fill_ts"]
-    charged = typed_fills(fills, market, values).where(is_execution(market) | funding)
-    return charged.select(*FILL_KEY, *values, (~funding).alias("executed"))
+    return (
+        typed_fills(sent_fills(fills), values)
+        .withColumn("executed", F.expr("NOT exec_type <=> 'Funding'"))
+        .where(f"if(executed, {IS_EXECUTION}, fill_ts IS NOT NULL)")
+        .select(*FILL_KEY, *values, "executed")
+        .distinct()
+    )
 
 
 def sessions(fills: FillTables, gap: timedelta = timedelta(minutes=30)) -> DataFrame:

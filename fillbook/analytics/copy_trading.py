@@ -32,7 +32,9 @@ def mirror_groups(fills: FillTables, min_shared: int = 3, one_in: int = 5) -> Da
     )
     accounts = materialize(
         members.join(lookup_table(linked), "profile", "left")
-        .selectExpr("id AS account_id", "coalesce(component, profile) AS component", "twins + coalesce(others, 0) AS links")
+        .selectExpr(
+            "id AS account_id", "coalesce(component, profile) AS component", "twins + coalesce(others, 0) AS links"
+        )
         .where("links > 0")
     )
     groups = accounts.groupBy("component").agg(F.min("account_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -77,7 +77,10 @@ def fifo_matches(spot_fills: DataFrame) -> DataFrame:
     )
     return (
         ordered_groups(pieces, _HOLDING, ["start", "is_sale"])
-        .running(lot=latest(F.expr("if(is_sale, NULL, fill)")), sale=latest(F.expr("if(is_sale AND covered, fill, NULL)")))
+        .running(
+            lot=latest(F.expr("if(is_sale, NULL, fill)")),
+            sale=latest(F.expr("if(is_sale AND covered, fill, NULL)")),
+        )
         .running(first_lot=latest(F.expr("if(is_sale AND covered, lot.lots, NULL)")))
         .derive(
             sale="if(covered, sale, fill)",

@@ -21,7 +21,7 @@ def daily_curves(closed_pnl: DataFrame, trailing_days: int = 7) -> DataFrame:
         .groupBy("account_id", utc_date("closed_ts").alias("pnl_date"))
         .agg(F.count("*").alias("records"), F.sum("usd").cast(PRODUCT).alias("usd"))
         .withColumn("quiet_until", F.coalesce(F.date_sub(F.lead("pnl_date").over(days), 1), "pnl_date"))
-        .selectExpr("* EXCEPT (pnl_date)", "posexplode(sequence(unix_date(pnl_date), unix_date(quiet_until))) AS (n, day)")
+        .selectExpr("*", "posexplode(sequence(unix_date(pnl_date), unix_date(quiet_until))) AS (n, day)")
         .selectExpr(
             "account_id",
             "date_from_unix_date(day) AS pnl_date",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.times import HOUR, MINUTE, SECOND, micros, period_number, period_start
 from fillbook.functions.values import PRODUCT, iso_time, ratio
-from fillbook.journal.entries import ENTRY_DATE_LENGTH, ENTRY_PROPERTIES
+from fillbook.journal.entries import ENTRY_PROPERTIES, entry_second
 from fillbook.journal.pages import PAGE, with_properties
 from fillbook.operators.joins import lookup_table
 from fillbook.operators.ordered import latest, ordered_groups
@@ -23,9 +23,10 @@ from fillbook.trading.fills import FILL_KEY, FILL_ORDER, HOLDING, INSTRUMENT, ex
 def bars(fills: FillTables, length: timedelta = HOUR) -> DataFrame:
     """Open, high, low, close, mean price and volume per instrument and period that has executions."""
     in_order = F.struct(*FILL_ORDER)
+    # Spark sorts for this aggregate, which is fastest when the first key tells most groups apart.
     return (
         executions(fills, "instrument", "price", "quantity", "dollar_value", "fill_ts")
-        .groupBy(*INSTRUMENT, period_start("fill_ts", length).alias("bar_ts"))
+        .groupBy(period_start("fill_ts", length).alias("bar_ts"), *INSTRUMENT)
         .agg(
             F.min_by("price", in_order).alias("open_price"),
             F.max("price").alias("high_price"),
@@ -119,7 +120,7 @@ def excursions(pages: DataFrame, fills: FillTables) -> DataFrame:
 
 def _leading_time(text: str) -> Column:
     """The UTC time that a journal date starts with, whatever follows its seconds."""
-    return iso_time(F.concat(F.substring(text, 1, ENTRY_DATE_LENGTH), F.lit("Z")))
+    return iso_time(F.concat(entry_second(text), F.lit("Z")))
 
 
 def _tick(instant: str) -> Column:

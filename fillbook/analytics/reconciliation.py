@@ -44,7 +44,8 @@ def reconcile_positions(snapshots: DataFrame, fills: FillTables) -> DataFrame:
 def reconcile_results(closed_pnl: DataFrame, fills: FillTables) -> DataFrame:
     """Per order, the size that the venue's closed results record against the size its fills closed."""
     order = [*HOLDING, "order_id"]
-    records = closed_pnl.withColumnRenamed("symbol", "instrument").selectExpr(*order, "pnl_id", "closed_size AS recorded")
+    results = closed_pnl.withColumnRenamed("symbol", "instrument")
+    records = results.selectExpr(*order, "pnl_id", "closed_size AS recorded")
     closing = executions(fills, "instrument", "order_id", "closed_size").where("closed_size > 0")
     status = """
         CASE WHEN records = 0 THEN 'no_record' WHEN fills = 0 THEN 'no_fills'

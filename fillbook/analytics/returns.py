@@ -52,7 +52,9 @@ def optimal_stakes(
         return join_hot_keys(returns, lookup_table(known), _ACCOUNT).groupBy(*known.columns).agg(figure)
 
     accounts = materialize(per_account(accounts, (F.sum(slope(F.col("max_stake"))) < 0).alias("peaks")))
-    brackets = accounts.where("has_edge AND peaks").selectExpr(*_ACCOUNT, "0D AS low", "max_stake AS high", "records AS terms")
+    brackets = accounts.where("has_edge AND peaks").selectExpr(
+        *_ACCOUNT, "0D AS low", "max_stake AS high", "records AS terms"
+    )
     stakes = accounts.join(find_roots(returns, brackets, _ACCOUNT, slope), _ACCOUNT, "left").selectExpr(
         *_ACCOUNT, "records", "max_stake", "if(has_edge, coalesce(root, max_stake), 0D) AS stake"
     )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.times import seconds_between, utc_date
-from fillbook.operators.rows import union_all
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import INSTRUMENT, distinct_fills, executions
+from fillbook.trading.fills import INSTRUMENT, distinct_fills, executions, sent_fills
 
 # 2 ** 14 HyperLogLog buckets give a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -50,10 +49,10 @@ def fill_size_quantiles(fills: FillTables) -> DataFrame:
 
 def landing_delays(fills: FillTables, late_after: timedelta = timedelta(minutes=5)) -> DataFrame:
     """Per contract type and day of arrival, how long after their own time the fills landed."""
-    timed = union_all(distinct_fills(table, market, ["fill_ts", "landed_ts"]) for market, table in fills.items())
     delay = seconds_between("fill_ts", "landed_ts")
     return (
-        timed.where("fill_ts IS NOT NULL")
+        distinct_fills(sent_fills(fills), "fill_ts", "landed_ts")
+        .where("fill_ts IS NOT NULL")
         .groupBy("contract_type", utc_date("landed_ts").alias("landed_date"))
         .agg(
             F.count("*").alias("fills"),

@@ -1,10 +1,10 @@
 """Valuing positions at the prices that all accounts' fills reveal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import PRODUCT, sum_or_zero, total_times_price
-from fillbook.markets import INVERSE, LINEAR, SPOT
+from fillbook.markets import INVERSE, LINEAR, SPOT, Market
 from fillbook.operators.joins import lookup_table
 from fillbook.operators.temporal import as_of_join
 from fillbook.runtime import materialize
@@ -28,7 +28,8 @@ def unrealized_results(snapshots: DataFrame, fills: FillTables) -> DataFrame:
         CASE side WHEN 'Buy' THEN 1 WHEN 'Sell' THEN -1 END * double(size) * double(mark.mark_price - entry_price)
         / if(entry_price > 0, if(contract_type = '{INVERSE.contract_type}', entry_price, 1), NULL) AS unrealized_usd
     """
-    marked = as_of_join(positions, marks, ["contract_type", "symbol"], "poll_ts", "mark", ties=["fill_id", "account_id"])
+    instrument = ["contract_type", "symbol"]
+    marked = as_of_join(positions, marks, instrument, on="poll_ts", value="mark", ties=["fill_id", "account_id"])
     return marked.selectExpr(*positions.columns, "mark.*", result)
 
 
@@ -53,6 +54,9 @@ def exposures(fills: FillTables) -> DataFrame:
     """Per account and coin still held or owed, the dollars at stake in each market, and whether they offset."""
     legs = {"inverse_usd": INVERSE, "linear_usd": LINEAR, "spot_usd": SPOT}
 
+    def usd_in(market: Market) -> Column:
+        return sum_or_zero(F.when(F.col("contract_type") == market.contract_type, F.col("usd"))).cast(PRODUCT)
+
     def added_up(term: str) -> str:
         inverse, linear, spot = (term.format(leg) for leg in legs)
         return f"CAST({inverse} + {linear} AS {PRODUCT}) + {spot}"
@@ -61,12 +65,7 @@ def exposures(fills: FillTables) -> DataFrame:
         valued_holdings(executions(fills, "instrument", "coin", "signed_quantity", "price", "fill_ts"))
         .where("net != 0")
         .groupBy("account_id", "coin")
-        .agg(
-            *(
-                sum_or_zero(F.when(F.col("contract_type") == market.contract_type, F.col("usd"))).cast(PRODUCT).alias(leg)
-                for leg, market in legs.items()
-            )
-        )
+        .agg(*(usd_in(market).alias(leg) for leg, market in legs.items()))
         .selectExpr(
             "*",
             f"{added_up('{}')} AS net_usd",

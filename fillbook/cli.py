@@ -1,6 +1,7 @@
 """The command line: ``python -m fillbook --help``."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
 
@@ -10,7 +11,8 @@ from fillbook.jobs import databases, history, intake, journaling
 from fillbook.markets import DERIVATIVES, MARKETS, SPOT
 from fillbook.plans.catalog import named_queries
 from fillbook.runtime import build_session
-from fillbook.sources.landing import read_landed
+from fillbook.sinks.tables import PartedTable
+from fillbook.sources.landing import land, read_landed
 from fillbook.sources.schemas import JOURNAL_ENVELOPE, TABLES
 from fillbook.sources.tables import read_fills, read_table
 from fillbook.streaming import polls, tables
@@ -54,7 +56,8 @@ def _journal(spark: SparkSession, args: argparse.Namespace) -> None:
         stream = polls.JournalStream(journaling.Journaler(spark, args.journal, args.state, **options))
         stream.start(args.landing, args.follow).awaitTermination()
     else:
-        journaling.run_journal(spark, args.landing, args.journal, args.state, until=args.until, **options)
+        span = {"landed_since": args.landed_since, "until": args.until}
+        journaling.run_journal(spark, args.landing, args.journal, args.state, **span, **options)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,7 +79,7 @@ def _screen(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the records of landed polls into one typed table per feed."""
-    intake.load_feeds(spark, args.landing, args.output, args.feeds, args.strict)
+    intake.load_feeds(spark, args.landing, args.output, args.feeds, args.strict, args.landed_since)
 
 
 def _merge_fills(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,6 +113,18 @@ def _patch_journals(spark: SparkSession, args: argparse.Namespace) -> None:
     databases.patch_journals(responses, patches, args.output)
 
 
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Land archived responses as JSON Lines again, to rebuild what is derived from them."""
+    land(read_table(spark, args.tables, "journal_responses" if args.journals else "poll_responses"), args.output)
+
+
+def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the parts of output tables that are safe to delete. Deletes nothing."""
+    for table in args.table:
+        for part in PartedTable(spark, table).obsolete_parts(args.keep):
+            print(part.path)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write all of them as Parquet."""
     result = named_queries()[args.name](spark, args.tables)
@@ -133,6 +148,7 @@ def _seconds(text: str) -> timedelta:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fillbook", description="Trade journals and trading analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    parser.add_argument("--quiet", action="store_true", help="do not log the rows written to each table")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
 
@@ -160,26 +176,37 @@ def _parser() -> argparse.ArgumentParser:
 
     command("backfill", _backfill, "tables", "journal")
     screen = command("screen", _screen, "landing", "output")
-    screen.add_argument("--journals", action="store_true", help="the responses are from journals, not venues")
+    restore = command("restore", _restore, "tables", "output")
+    for options in (screen, restore):
+        options.add_argument("--journals", action="store_true", help="the responses are from journals, not venues")
     load = command("load-feeds", _load_feeds, "landing", "output")
     load.add_argument("--feeds", nargs="+", choices=intake.STORED_FEEDS, default=intake.STORED_FEEDS)
     load.add_argument("--strict", action="store_true", help="fail on an unreadable spot amount")
     command("merge-fills", _merge_fills, "landing", "tables", "output")
     command("validate-fills", _validate_fills, "tables", "output")
     ledger = command("ledger", _ledger, "tables", "output")
-    ledger.add_argument("--landed-since", type=_instant, help="skip fills that landed earlier (ISO time, UTC)")
+    for options in (journal, load, ledger):
+        options.add_argument("--landed-since", type=_instant, help="skip what landed earlier (ISO time, UTC)")
     command("read-journals", _read_journals, "landing", "output")
     command("export-journals", _export_journals, "landing", "output")
     command("patch-journals", _patch_journals, "tables", "output")
     query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder to write the result to")
+    obsolete = command("obsolete", _obsolete)
+    obsolete.add_argument("table", nargs="+", help="folder of an output table")
+    obsolete.add_argument("--keep", type=int, default=2, help="how many whole versions stay readable (2)")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _journal and args.landed_since and (args.follow or args.catch_up):
+        parser.error("--landed-since is for scheduled runs; a stream knows which files it has read")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("fillbook").setLevel(logging.WARNING if args.quiet else logging.INFO)
     if args.run is None:
         for name, query in named_queries().items():
             print(f"{name:28}{query.__doc__}")

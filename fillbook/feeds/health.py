@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, record_list
 from fillbook.feeds.responses import POLL, POLL_REQUEST, requests
-from fillbook.functions.times import seconds_between
+from fillbook.functions.times import HOUR, period_start, seconds_between
 from fillbook.operators.ordered import ordered_groups, previous, row_number
 from fillbook.runtime import materialize
 
@@ -50,7 +50,11 @@ def poll_manifest(checked: DataFrame, records: DataFrame, feeds: Collection[str]
         checked.groupBy(*POLL_REQUEST)
         .agg(F.count_distinct("response_id").alias("responses"), F.expr("bool_or(fault IS NULL) AS answered"))
         .groupBy(*POLL, "feed")
-        .agg(F.sum("responses").alias("responses"), F.count("*").alias("requests"), F.count_if("answered").alias("replies"))
+        .agg(
+            F.sum("responses").alias("responses"),
+            F.count("*").alias("requests"),
+            F.count_if("answered").alias("replies"),
+        )
     )
     return (
         per_feed.withColumn("complete", F.expr("bool_and(replies = requests)").over(Window.partitionBy(*POLL)))
@@ -60,6 +64,24 @@ def poll_manifest(checked: DataFrame, records: DataFrame, feeds: Collection[str]
     )
 
 
+def reliability(checked: DataFrame) -> DataFrame:
+    """Per feed and hour: its requests and distinct responses, the failures, and whether retries made up for them."""
+    return (
+        checked.select(*POLL_REQUEST, "response_id", "fault")
+        .distinct()
+        .groupBy(*POLL_REQUEST)
+        .agg(F.count("*").alias("responses"), F.count("fault").alias("failures"))
+        .groupBy("feed", period_start("poll_ts", HOUR).alias("hour_ts"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.sum("responses").alias("responses"),
+            F.sum("failures").alias("failed_responses"),
+            F.expr("count_if(0 < failures AND failures < responses) AS recovered_requests"),
+            F.expr("count_if(failures = responses) AS lost_requests"),
+        )
+    )
+
+
 def outages(checked: DataFrame, longer_than: timedelta = timedelta(minutes=10)) -> DataFrame:
     """The gaps between an account's successive complete polls of a venue, and how many polls failed in each."""
     venue = F.when(F.col("feed").isin(*SPOT_VENUE_FEEDS), "spot").otherwise("derivatives")

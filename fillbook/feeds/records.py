@@ -1,6 +1,6 @@
 """The records that replies list, first as text and then typed, one function per feed."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.json_text import json_list, keep_all_digits, list_size
 from fillbook.functions.times import utc_date, utc_time_of_day
 from fillbook.functions.values import amount, epoch_time, iso_time
-from fillbook.markets import DERIVATIVE_TYPES, SPOT, Market
+from fillbook.markets import DERIVATIVE_TYPES, FILL_FIELDS, SPOT, Market, by_market
 from fillbook.operators.rows import first_per_key, with_parsed
 
 # Where each feed's body holds its list of records.
@@ -63,9 +63,30 @@ def listed(replies: DataFrame, feed: str, fields: tuple[str, ...] | None = None)
     return replies.where(F.col("feed") == feed).select("*", elements).drop("body")
 
 
-def listed_fills(replies: DataFrame, market: Market, *also: str) -> DataFrame:
-    """A market's listed fills as text, with their place in the poll and the replies' columns in ``also``."""
-    return listed(replies, market.feed, market.fields).select(*LISTING, "record.*", *also)
+def list_place() -> Column:
+    """A number that sorts like ``LIST_ORDER``. Unlike a struct, it can be aggregated without sorting the rows."""
+    return F.expr(f"page * {2**95}BD + response_id * {2**31}BD + pos")
+
+
+def listed_fills(replies: DataFrame, markets: Collection[Market], *also: str) -> DataFrame:
+    """The markets' listed fills as one table of ``FILL_FIELDS``, still text.
+
+    Each has its ``contract_type``, its place in the poll, and the replies' columns named in ``also``.
+    """
+    fields = tuple(dict.fromkeys(field for market in markets for field in market.fields))
+    records = F.coalesce(*(F.when(F.col("feed") == m.feed, record_list(m.feed, fields)) for m in markets))
+    contract_types = " ".join(f"WHEN '{market.feed}' THEN '{market.contract_type}'" for market in markets)
+
+    def shared(name: str) -> str:
+        sources = {market: f"record.{market.field_of[name]}" for market in markets if name in market.field_of}
+        return f"{by_market(sources) if sources else 'string(NULL)'} AS {name}"
+
+    return (
+        replies.where(F.col("feed").isin([market.feed for market in markets]))
+        .withColumn("contract_type", F.expr(f"CASE feed {contract_types} END"))
+        .select("*", F.posexplode(records).alias("pos", "record"))
+        .selectExpr(*LISTING, "contract_type", *map(shared, FILL_FIELDS), *also)
+    )
 
 
 def position_records(replies: DataFrame) -> DataFrame:
@@ -111,7 +132,8 @@ def rejected_spot_fills(replies: DataFrame) -> DataFrame:
     """Only the spot fills that have a ``reason`` to be rejected, with their declared fields as ``record``."""
     fills = _typed_fills(replies, SPOT, {"fill_ts": iso_time(SPOT.time)}, SPOT.fields)
     record = ", ".join(f"'{name}', record.{name}" for name in SPOT.fields)
-    return fills.selectExpr(*LISTING, f"{_SPOT_REJECTION} AS reason", f"map({record}) AS record").dropna(subset="reason")
+    judged = fills.selectExpr(*LISTING, f"{_SPOT_REJECTION} AS reason", f"map({record}) AS record")
+    return judged.where("reason IS NOT NULL")
 
 
 def closed_pnl_records(replies: DataFrame) -> DataFrame:
@@ -133,8 +155,8 @@ def untyped_records(replies: DataFrame, feed: str) -> DataFrame:
 def wallet_listings(replies: DataFrame) -> DataFrame:
     """One row per listing of spot wallets: the first one's ``wallet_uuid`` and the number of ``wallets``."""
     listings = with_parsed(replies.where("feed = 'accounts'"), body=record_list("accounts", ("uuid",)))
-    first_uuid = F.expr("get(body, 0)['uuid'] AS wallet_uuid")
-    return listings.select("response_id", "account_id", "poll_ts", "page", first_uuid, list_size("body").alias("wallets"))
+    first_uuid, wallets = F.expr("get(body, 0)['uuid'] AS wallet_uuid"), list_size("body").alias("wallets")
+    return listings.select("response_id", "account_id", "poll_ts", "page", first_uuid, wallets)
 
 
 def primary_wallets(replies: DataFrame) -> DataFrame:

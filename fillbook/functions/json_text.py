@@ -1,5 +1,6 @@
 """Strict checks and tolerant extraction for JSON held in string columns."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -7,7 +8,12 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.values import column
 
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# By default the parser takes a string of over 20 million characters for a fault.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY_LENGTH}
+
+# A member name that no sender can know.
+_END = f"end_{uuid.uuid4().hex}"
 
 # A member's bare fractional value that has more digits than a double keeps. A quote that follows
 # a word character always closes a string, so text inside strings cannot match.
@@ -22,8 +28,9 @@ def is_json_object(text: Column | str) -> Column:
     Spark's parsers stop after the first value and ignore what follows. Parsing the text as the
     first of two array elements makes them read it to the end.
     """
-    parsed = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_end":true}]')), "array<struct<_end:string>>", STRICT)
-    return parsed.eqNullSafe(F.expr("array(named_struct('_end', string(NULL)), named_struct('_end', 'true'))"))
+    both = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    expected = F.expr(f"array(named_struct('{_END}', boolean(NULL)), named_struct('{_END}', true))")
+    return F.from_json(both, f"array<struct<{_END}:boolean>>", STRICT).eqNullSafe(expected)
 
 
 def keep_all_digits(text: Column | str) -> Column:

@@ -54,7 +54,8 @@ _PLAIN_DECODERS: dict[str, Callable[[Column], Column]] = {
     "checkbox": lambda document: _boolean_at(document, "$.checkbox"),
     "multi_select": _chosen_names,
 }
-PLAIN_TYPES = tuple(_PLAIN_DECODERS)
+# The column of :func:`typed_values` that a type fills, where that is not ``text_value``.
+_VALUE_COLUMNS = {"number": "number_value", "checkbox": "bool_value", "multi_select": "list_value"}
 
 
 def property_type(document: Column) -> Column:
@@ -64,7 +65,7 @@ def property_type(document: Column) -> Column:
 
 
 def plain_value(document: Column, expected_type: str) -> Column:
-    """The value of a property that should have one of ``PLAIN_TYPES``; null if it has another type."""
+    """The value of a property that should have a supported type other than formula; null if it has another."""
     return F.when(property_type(document) == expected_type, _PLAIN_DECODERS[expected_type](document))
 
 
@@ -94,6 +95,29 @@ def typed_values(text: Column, document: Column, kind: Column) -> list[Column]:
     ]
 
 
+def decoded(properties: Column | str) -> Column:
+    """A page's map of JSON texts with each parsed, once, into a struct of its ``type`` and :func:`typed_values`."""
+
+    def parsed(_: Column, text: Column) -> Column:
+        return F.struct(text.alias("text"), F.try_parse_json(text).alias("document"))
+
+    def with_type(_: Column, cell: Column) -> Column:
+        return cell.withField("type", property_type(cell["document"]))
+
+    def with_values(_: Column, cell: Column) -> Column:
+        return F.struct(cell["type"].alias("type"), *typed_values(cell["text"], cell["document"], cell["type"]))
+
+    return F.transform_values(F.transform_values(F.transform_values(properties, parsed), with_type), with_values)
+
+
+def decoded_value(cell: Column, expected_type: str) -> Column:
+    """The value of a :func:`decoded` property, null if it has another type. A formula's is shown as text."""
+    value = cell[_VALUE_COLUMNS.get(expected_type, "text_value")]
+    if expected_type == "formula":
+        value = F.coalesce(value, cell["number_value"].cast("string"), cell["bool_value"].cast("string"))
+    return F.when(cell["type"] == expected_type, value)
+
+
 def _wrap(value: Column, *names: str) -> Column:
     """Nest a value in single-member objects, outermost name first."""
     for name in reversed(names):

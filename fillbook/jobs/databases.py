@@ -35,7 +35,7 @@ def read_back_journals(spark: SparkSession, landing: str, output: str) -> ReadBa
     with cached(check(read_landed(spark, landing, JOURNAL_ENVELOPE))) as checked:
         together(
             spark,
-            lambda: tables.pages.publish(wide_table(materialize(current_pages(checked)))),
+            lambda: tables.pages.publish(wide_table(current_pages(checked))),
             lambda: tables.failed_reads.publish(incomplete(checked, JOURNAL_REQUEST)),
         )
     return tables

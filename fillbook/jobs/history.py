@@ -16,7 +16,7 @@ from fillbook.trading.candidates import candidates
 from fillbook.trading.changes import merged_state
 from fillbook.trading.fills import FILL_KEY
 from fillbook.trading.history import ledger_rows, merge_polled
-from fillbook.trading.trades import rollup_input, spot_orders
+from fillbook.trading.trades import spot_orders
 from fillbook.trading.validation import faulty_fills
 
 
@@ -49,8 +49,9 @@ def quarantine_faulty_fills(spark: SparkSession, fills: FillTables, output: str)
 def roll_up_spot_fills(spot_fills: DataFrame, quarantine: str, side: str | None = None) -> DataFrame:
     """The spot orders, of both sides or of one, after setting aside the fills that cannot be part of any."""
     unusable = "exists(faults, fault -> fault.problem IN ('missing', 'unreadable'))"
-    AppendTable(spot_fills.sparkSession, quarantine).append_new(faulty_fills({SPOT: spot_fills}).where(unusable), FILL_KEY)
-    return spot_orders(rollup_input(spot_fills, SPOT), side=side)
+    rejected = faulty_fills({SPOT: spot_fills}).where(unusable)
+    AppendTable(spot_fills.sparkSession, quarantine).append_new(rejected, FILL_KEY)
+    return spot_orders(spot_fills, side)
 
 
 def update_ledger(

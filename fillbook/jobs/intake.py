@@ -1,6 +1,7 @@
 """Loading landed responses: screening them, and storing the records they list in typed tables."""
 
 from collections.abc import Callable, Collection
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,24 @@ class FeedTables:
             table, rows = self.tables[feed], typed[feed]
             return table.append_new(rows, records.RECORD_KEY) if batch is None else table.append(rows, batch)
 
-        writes = [partial(append, feed) for feed in typed] + [partial(self.quarantine.add_responses, checked, batch=batch)]
+        writes = [partial(append, feed) for feed in typed]
+        writes.append(partial(self.quarantine.add_responses, checked, batch=batch))
         if rejected:
             writes.append(partial(self.quarantine.add_records, rejected, batch))
         together(checked.sparkSession, *writes)
 
 
 def load_feeds(
-    spark: SparkSession, landing: str, output: str, feeds: Collection[str] = STORED_FEEDS, strict: bool = False
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    feeds: Collection[str] = STORED_FEEDS,
+    strict: bool = False,
+    landed_since: datetime | None = None,
 ) -> FeedTables:
     """Load landed polls, complete or not, into typed tables. Loading the same files again adds nothing."""
     stored = FeedTables(spark, output, feeds)
-    responses = read_landed(spark, landing)
+    responses = read_landed(spark, landing, landed_since=landed_since)
     with cached(check(responses.where(responses.feed.isin(*feeds) | responses.feed.isNull()))) as checked:
         stored.store(checked, strict=strict)
     return stored

@@ -18,7 +18,7 @@ from fillbook.journal.entries import addressed, entries, page_requests, unjourna
 from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.quarantine import Quarantine
-from fillbook.sinks.tables import AppendTable, KeyedTable
+from fillbook.sinks.tables import AppendTable, KeyedTable, VersionedTable
 from fillbook.sources.landing import read_landed
 from fillbook.sources.schemas import JOURNAL_ENTRIES, TABLES
 from fillbook.sources.tables import FillTables
@@ -77,9 +77,11 @@ class Journaler:
     ) -> None:
         self.spark = spark
         self.journal = JournalTables(spark, journal, accounts)
-        self.last_logged = KeyedTable(spark, f"{state}/last_logged", STATE_KEY, TABLES["last_logged"], initial=last_logged)
+        self.last_logged = KeyedTable(
+            spark, f"{state}/last_logged", STATE_KEY, TABLES["last_logged"], initial=last_logged
+        )
         self.checkpoint = f"{state}/checkpoint"
-        self._decisions = AppendTable(spark, f"{state}/decisions")
+        self._decisions = VersionedTable(spark, f"{state}/decisions")
         self._markets = markets
 
     def take(self, responses: DataFrame, batch: int | None = None) -> None:
@@ -87,14 +89,17 @@ class Journaler:
         self._carry_out()
         with cached(check(responses)) as checked:
             quarantine = self.journal.quarantine
-            work = [partial(self._log, checked, batch is not None), partial(quarantine.add_responses, checked, batch=batch)]
+            work = [
+                lambda: self._log(checked, in_landing_order=batch is not None),
+                lambda: quarantine.add_responses(checked, batch=batch),
+            ]
             if SPOT in self._markets:
                 work.append(lambda: quarantine.add_records({SPOT.feed: rejected_spot_fills(replies(checked))}, batch))
             together(self.spark, *work)
 
     def _log(self, checked: DataFrame, in_landing_order: bool) -> None:
         decisions = judged(candidates(checked, self._markets), self.last_logged.read(), in_landing_order)
-        self._decisions.append(decisions, self.last_logged.next_number())
+        self._decisions.publish(decisions, self.last_logged.next_number())
         self._carry_out()
 
     def _carry_out(self) -> None:
@@ -112,13 +117,17 @@ def run_journal(
     journal: str,
     state: str,
     *,
+    landed_since: datetime | None = None,
     until: datetime | None = None,
     markets: Collection[Market] = MARKETS,
     accounts: DataFrame | None = None,
     last_logged: DataFrame | None = None,
 ) -> JournalTables:
-    """One scheduled run: journal the polls in ``landing``, or those made up to ``until``, that are news."""
-    responses = read_landed(spark, landing)
+    """One scheduled run: journal the polls in ``landing``, or those made up to ``until``, that are news.
+
+    ``landed_since`` spares opening the files that earlier runs have covered, and may overlap them.
+    """
+    responses = read_landed(spark, landing, landed_since=landed_since)
     if until is not None:
         responses = responses.where((F.col("poll_ts") <= until) | F.isnull("poll_ts"))
     journaler = Journaler(spark, journal, state, markets=markets, accounts=accounts, last_logged=last_logged)

@@ -1,6 +1,6 @@
 """Journal entries: what gets logged for a trade, and the request that creates its page."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.entries import exchange_name, side_label
@@ -25,7 +25,10 @@ ENTRY_PROPERTIES = {
 }
 ENTRY = list(ENTRY_PROPERTIES)
 
-ENTRY_DATE_LENGTH = len("yyyy-MM-ddTHH:mm:ss")
+
+def entry_second(entry_date: str) -> Column:
+    """A page's date up to its seconds. Traders' own pages may go on with a fraction or a zone."""
+    return F.substring(entry_date, 1, len("yyyy-MM-ddTHH:mm:ss"))
 
 
 def entries(trades: DataFrame, name: str = "trade", market: str = "Cryptocurrency") -> DataFrame:
@@ -78,10 +81,9 @@ def unjournaled(fills: FillTables, checked_reads: DataFrame) -> DataFrame:
     known = {market: join_hot_keys(table, reads, ["account_id"], "left_semi") for market, table in fills.items()}
     compared = {name: ENTRY_PROPERTIES[name] for name in ("asset", "side", "entry_date")}
     key = ["account_id", *compared]
-    # Traders' own pages may go on after the seconds with a fraction or a zone.
     covered = (
         with_properties(listed_pages(replies_of(checked_reads, reads)), **compared)
-        .withColumn("entry_date", F.substring("entry_date", 1, ENTRY_DATE_LENGTH))
+        .withColumn("entry_date", entry_second("entry_date"))
         .select(*key)
         .distinct()
     )

@@ -73,8 +73,8 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
     )
 
     usable = parsed.where("reason IS NULL").select(*_NAME, "patch_ts", "patch_id", "operation", "argument")
-    mentioned = usable.selectExpr("account_id", "explode(array(name, if(operation = 'rename', argument, name))) AS name")
-    mentioned = mentioned.distinct()
+    both_names = "explode(array(name, if(operation = 'rename', argument, name))) AS name"
+    mentioned = usable.selectExpr("account_id", both_names).distinct()
     steps = union_all([usable, original.join(mentioned, _NAME, "left_semi")])
     many = count > block_rows(pages.sparkSession)
     outcome = materialize(_apply_in_order(_in_strands(steps) if many else steps.withColumn("strand", F.lit(0))))
@@ -148,9 +148,10 @@ def _apply_in_order(steps: DataFrame) -> DataFrame:
 def _patched_pages(pages: DataFrame, changes: DataFrame) -> DataFrame:
     """Rewrite ``properties`` under the final names, with the added ones empty."""
     empty = "to_json(map_concat(map('type', added_type), if(added_type = 'type', map(), map(added_type, NULL))))"
+    renames = "collect_list(struct(source_name, name)) FILTER (WHERE added_type IS NULL)"
+    additions = f"collect_list(struct(name AS key, {empty} AS value)) FILTER (WHERE added_type IS NOT NULL)"
     plans = changes.groupBy("account_id").agg(
-        F.expr("map_from_entries(collect_list(struct(source_name, name)) FILTER (WHERE added_type IS NULL)) AS renamed"),
-        F.expr(f"sort_array(collect_list(struct(name key, {empty} value)) FILTER (WHERE added_type IS NOT NULL)) added"),
+        F.expr(f"map_from_entries({renames}) AS renamed"), F.expr(f"sort_array({additions}) AS added")
     )
     kept = """
         transform(

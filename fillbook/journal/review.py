@@ -1,15 +1,17 @@
-"""Reviewing journals: what changed between reads, what was logged twice, and how tagged trades fared."""
+"""Reviewing journals: what changed between reads, what was logged twice or wrongly, and how tagged trades fared."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.properties import property_type, typed_values
-from fillbook.journal.entries import ENTRY_PROPERTIES
+from fillbook.journal.entries import ENTRY_PROPERTIES, entries, entry_second
 from fillbook.journal.pages import PAGE, READ, complete_reads, listed_pages, replies_of, with_properties
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups, previous
 from fillbook.operators.rows import with_parsed
 from fillbook.runtime import materialize
+from fillbook.sources.tables import FillTables
+from fillbook.trading.trades import stored_trades
 
 
 def page_changes(checked: DataFrame) -> DataFrame:
@@ -84,6 +86,29 @@ def duplicate_entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def audit_entries(pages: DataFrame, fills: FillTables) -> DataFrame:
+    """Each page with an asset, side and date against its account's opening ``trades`` like it in that second.
+
+    The ``status`` is ``confirmed`` if one of them has the page's price, else ``price_differs`` or ``no_trade``.
+    """
+    compared = {name: ENTRY_PROPERTIES[name] for name in ("asset", "side", "entry_date", "entry_price")}
+    moment = ["account_id", "asset", "side", "second"]
+    logged = with_properties(pages, **compared).withColumn("second", entry_second("entry_date")).dropna(subset=moment)
+
+    traded = entries(stored_trades(fills).where("opening")).withColumnRenamed("entry_date", "second")
+    at_price = materialize(traded.groupBy(*moment, "entry_price").agg(F.count("*").alias("at_price")))
+    at_moment = at_price.groupBy(*moment).agg(
+        F.sum("at_price").alias("trades"),
+        F.min("entry_price").alias("lowest_price"),
+        F.max("entry_price").alias("highest_price"),
+    )
+    found = join_hot_keys(join_hot_keys(logged, at_moment, moment, "left"), at_price, [*moment, "entry_price"], "left")
+    status = "CASE WHEN at_price > 0 THEN 'confirmed' WHEN trades > 0 THEN 'price_differs' ELSE 'no_trade' END"
+    return found.selectExpr(
+        *PAGE, *compared, "coalesce(trades, 0) AS trades", "lowest_price", "highest_price", f"{status} AS status"
+    )
+
+
 def tag_performance(pages: DataFrame) -> DataFrame:
     """Per account and tag: how many pages carry it, and the returns of those that have been closed."""
     tagged = with_properties(

@@ -6,10 +6,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.properties import PLAIN_TYPES, SUPPORTED_TYPES, plain_value, property_type, typed_values
+from fillbook.functions.properties import SUPPORTED_TYPES, decoded, decoded_value
 from fillbook.journal.entries import ENTRY_PROPERTIES
 from fillbook.journal.pages import PAGE, cells
-from fillbook.operators.rows import with_parsed
 from fillbook.runtime import materialize
 
 MAX_PROPERTY_COLUMNS = 500
@@ -22,7 +21,9 @@ def journal_schemas(pages: DataFrame) -> DataFrame:
     """Per account, property name and type: how many pages have it, how many lack the name, and where it stands."""
     pages = materialize(pages.select("account_id", "properties"))
     typed = materialize(
-        cells(pages).groupBy("account_id", "name", "type").agg(F.count("*").alias("pages"), F.min("pos").alias("first_pos"))
+        cells(pages)
+        .groupBy("account_id", "name", "type")
+        .agg(F.count("*").alias("pages"), F.min("pos").alias("first_pos"))
     )
     names = typed.groupBy("account_id", "name").agg(F.sum("pages").alias("named"), F.count("*").alias("types"))
     sizes = pages.groupBy("account_id").agg(F.count("*").alias("size"))
@@ -48,25 +49,25 @@ def unsupported_types(pages: DataFrame) -> DataFrame:
 
 
 def wide_table(pages: DataFrame, max_columns: int = MAX_PROPERTY_COLUMNS) -> DataFrame:
-    """One row per page and one column per property name and type found on any page. Reads ``pages`` twice.
+    """One row per page and one column per property name and type found on any page.
 
     The entry's own properties always come first, under the entry's column names. Column names are
     made safe and unique; each column's metadata has the exact ``property`` and ``type``. A table
     cannot be arbitrarily wide, so beyond the ``max_columns`` most used properties the rest are kept
-    as JSON in the map ``other_properties``.
+    decoded in the map ``other_properties``.
     """
-    usage = cells(pages).groupBy("name", "type").count().orderBy(F.desc("count"), "name", "type")
-    found = [(row.name, row.type) for row in usage.take(max_columns + 1)]
+    pages = materialize(pages.select(*_FIXED_COLUMNS, decoded("properties").alias("properties")))
+    usage = pages.select(F.explode("properties").alias("name", "cell")).groupBy("name", "cell.type").count()
+    found = [(row.name, row.type) for row in usage.orderBy(F.desc("count"), "name", "type").take(max_columns + 1)]
     columns = _column_names(sorted(found[:max_columns]))
 
-    documents = {column: F.try_parse_json(F.col("properties")[name]) for column, (name, _) in columns.items()}
     values = [
-        _cell_value(column, name, kind).alias(column, metadata={"property": name, "type": kind})
+        decoded_value(F.col("properties")[name], kind).alias(column, metadata={"property": name, "type": kind})
         for column, (name, kind) in columns.items()
     ]
     if len(found) > max_columns:
         values.append(_without_a_column(columns.values()).alias(_OVERFLOW))
-    return with_parsed(pages.select(*_FIXED_COLUMNS, "properties"), **documents).select(*_FIXED_COLUMNS, *values)
+    return pages.select(*_FIXED_COLUMNS, *values)
 
 
 def _column_names(found: Iterable[tuple[str, str]]) -> dict[str, tuple[str, str]]:
@@ -86,17 +87,6 @@ def _column_names(found: Iterable[tuple[str, str]]) -> dict[str, tuple[str, str]
     return columns
 
 
-def _cell_value(column: str, name: str, kind: str) -> Column:
-    """A formula's result can be of any kind, so it is shown as text."""
-    document = F.col(column)
-    if kind in PLAIN_TYPES:
-        return plain_value(document, kind)
-    values = typed_values(F.col("properties")[name], document, F.lit(kind))
-    return F.when(property_type(document) == kind, F.coalesce(*(value.cast("string") for value in values)))
-
-
 def _without_a_column(with_column: Iterable[tuple[str, str]]) -> Column:
     shown = F.lit([list(pair) for pair in with_column])
-    return F.map_filter(
-        "properties", lambda name, text: ~F.array_contains(shown, F.array(name, property_type(F.try_parse_json(text))))
-    )
+    return F.map_filter("properties", lambda name, cell: ~F.array_contains(shown, F.array(name, cell["type"])))

@@ -1,7 +1,12 @@
 """The three markets that fills come from, and what each calls things."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
+# The names that the fields of a fill have here, whichever market it comes from.
+AMOUNT_FIELDS = ("price", "quantity", "fee", "exec_value", "closed_size")
+FILL_FIELDS = ("fill_id", "order_id", "instrument", "side", "exec_type", "cross_seq", *AMOUNT_FIELDS, "fill_ts")
+
 
 @dataclass(frozen=True)
 class Market:
@@ -29,11 +34,22 @@ class Market:
     def is_derivative(self) -> bool:
         return self.contract_type != "spot"
 
+    @property
+    def field_of(self) -> dict[str, str]:
+        """The market's own field for each of the ``FILL_FIELDS`` that it has."""
+        return {
+            **{name: name for name in FILL_FIELDS if name in self.fields},
+            "instrument": self.instrument,
+            "price": self.price,
+            "quantity": self.quantity,
+            "fee": self.fee,
+            "fill_ts": self.time,
+        }
+
     @property
     def amounts(self) -> tuple[str, ...]:
-        """The fields of a fill that hold amounts."""
-        derivative_only = ("exec_value", "closed_size") if self.is_derivative else ()
-        return (self.price, self.quantity, self.fee, *derivative_only)
+        """The market's own fields that hold amounts."""
+        return tuple(self.field_of[name] for name in AMOUNT_FIELDS if name in self.field_of)
 
 
 _DERIVATIVE_FIELDS = (
@@ -100,3 +116,9 @@ SPOT = Market(
 DERIVATIVES = (INVERSE, LINEAR)
 MARKETS = (INVERSE, LINEAR, SPOT)
 DERIVATIVE_TYPES = tuple(market.contract_type for market in DERIVATIVES)
+
+
+def by_market(expressions: Mapping[Market, str]) -> str:
+    """SQL that picks the expression of each row's market, going by ``contract_type``; null for other markets."""
+    cases = " ".join(f"WHEN '{market.contract_type}' THEN {sql}" for market, sql in expressions.items())
+    return f"CASE contract_type {cases} END"

@@ -1 +1 @@
-"""Fitted and solved results: clusters, classifiers, anomaly scores and rates of return."""
+"""Fitted results: clusters, classifiers and anomaly scores."""

@@ -47,7 +47,7 @@ def unusual_fills(fills: FillTables, review_above: float = 5.0) -> DataFrame:
         )
     )
     levels, habits = together(trades.sparkSession, lambda: _price_levels(trades), lambda: _habits(trades))
-    strongest = F.greatest(*(F.struct(F.col(s).alias("size"), F.lit(why).alias("reason")) for s, why in SIGNALS.items()))
+    strongest = F.greatest(*(F.expr(f"struct({name} AS size, '{why}' AS reason)") for name, why in SIGNALS.items()))
     return (
         trades.join(levels, [*INSTRUMENT, "day"])
         .join(habits, _CELL)
@@ -68,7 +68,8 @@ def unusual_fills(fills: FillTables, review_above: float = 5.0) -> DataFrame:
 
 def _price_levels(trades: DataFrame) -> DataFrame:
     """Per instrument and day, the usual ``prices``: the day's own, or on a thin day the whole history's."""
-    days = trades.groupBy(*INSTRUMENT, "day").agg(F.count("*").alias("fills"), _usual("price", _DAY_SPREAD).alias("own"))
+    own = _usual("price", _DAY_SPREAD).alias("own")
+    days = trades.groupBy(*INSTRUMENT, "day").agg(F.count("*").alias("fills"), own)
     history = trades.groupBy(*INSTRUMENT).agg(_usual("price", _HISTORY_SPREAD).alias("history"))
     prices = f"if(fills >= {_THIN_DAY}, own, history) AS prices"
     return lookup_table(days.join(history, INSTRUMENT).selectExpr(*INSTRUMENT, "day", prices))
@@ -80,7 +81,8 @@ def _habits(trades: DataFrame) -> DataFrame:
     A day is compared with the account's other days, so that a burst cannot pass itself off as a habit.
     The windows run over these cells, of which an account has no more than the calendar and the coins allow.
     """
-    sizes = trades.groupBy("account_id").agg(_usual("dollar_value", _SIZE_SPREAD + _PRIOR / F.count("*")).alias("sizes"))
+    least_spread = _SIZE_SPREAD + _PRIOR / F.count("*")
+    sizes = trades.groupBy("account_id").agg(_usual("dollar_value", least_spread).alias("sizes"))
 
     def fills(*alike_in: str) -> Column:
         return F.sum("count").over(Window.partitionBy("account_id", *alike_in))

@@ -5,6 +5,7 @@ account and of its symbol. Track records are tables, so the model itself stays a
 many accounts there are.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -64,9 +65,11 @@ def fit(closed: DataFrame) -> OutcomeModel:
     if win_rate is None or win_rate in (0, 1):
         return OutcomeModel(0.5 if win_rate is None else win_rate, {}, {})
 
-    records = together(trades.sparkSession, *(lambda name=name: _track_record(trades, name, win_rate) for name in TRACK_RECORDS))
-    model = OutcomeModel(win_rate, {n: mean or 0.0 for n, mean in zip(_MEASURES, means)}, dict(zip(TRACK_RECORDS, records)))
-    examples = _with_track_records(trades, model).select("label", array_to_vector(F.array(*_features(model))).alias("features"))
+    records = together(trades.sparkSession, *(partial(_track_record, trades, name, win_rate) for name in TRACK_RECORDS))
+    stand_ins = {name: mean or 0.0 for name, mean in zip(_MEASURES, means)}
+    model = OutcomeModel(win_rate, stand_ins, dict(zip(TRACK_RECORDS, records)))
+    features = array_to_vector(F.array(*_features(model)))
+    examples = _with_track_records(trades, model).select("label", features.alias("features"))
     fitted = LogisticRegression(regParam=_PENALTY, maxIter=30, tol=1e-5).fit(materialize(examples))
     return model._replace(
         weights=tuple(fitted.coefficients.toArray().round(_PLACES).tolist()), intercept=round(fitted.intercept, _PLACES)

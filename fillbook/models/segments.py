@@ -49,7 +49,8 @@ def with_segments(profiles: DataFrame, segments: int = 5, seed: int = 7) -> Data
 
     points = profiles.select(array_to_vector(F.array(*scaled)).alias("features"))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=0.01).fit(points)
-    return profiles.withColumn("segment", _nearest(scaled, sorted(centre.tolist() for centre in model.clusterCenters())))
+    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    return profiles.withColumn("segment", _nearest(scaled, centres))
 
 
 def _nearest(point: list[Column], centres: list[list[float]]) -> Column:

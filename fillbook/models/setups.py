@@ -40,7 +40,9 @@ def fit(labelled: DataFrame, smoothing: float = 0.5) -> SetupModel:
         uses.groupingSets([["word", "setup"], ["word"]], "word", "setup").count(), F.expr("count_if(setup IS NULL)")
     )
     sizes, pages = materialize_and_measure(
-        labelled.groupBy("setup").agg(F.count("*").alias("pages"), F.sum(F.size(_words())).alias("words")), F.sum("pages")
+        labelled.groupBy("setup").agg(
+            F.count("*").alias("pages"), F.sum(F.size(_words())).alias("words")
+        ), F.sum("pages")
     )
     setups = sizes.select(
         "setup",
@@ -66,7 +68,10 @@ def with_suggestions(pages: DataFrame, model: SetupModel) -> DataFrame:
         .withColumn("score", F.col("prior") + F.col("weight") + F.col("per_word") * F.max("words").over(page))
         .withColumn("likelihood", F.exp((F.col("score") - F.max("score").over(page)) * _UNIT))
         .groupBy(*PAGE)
-        .agg(F.expr("max(struct(score, setup)).setup AS suggested"), F.expr("round(1 / sum(likelihood), 9) AS confidence"))
+        .agg(
+            F.expr("max(struct(score, setup)).setup AS suggested"),
+            F.expr("round(1 / sum(likelihood), 9) AS confidence"),
+        )
     )
     suggested = pages.join(best, PAGE, "left")
     commonest = model.setups.orderBy(F.desc("prior"), "setup").select("setup", F.exp(F.col("prior") * _UNIT)).first()

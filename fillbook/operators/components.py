@@ -19,8 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     renamings = []
     for seed in count():
+        lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
         names = lookup_table(
-            edges.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS low")
+            edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS low")
             .groupBy("node")
             .agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS component"))
         )

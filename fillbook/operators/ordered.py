@@ -172,7 +172,11 @@ class OrderedGroups:
         Every block starts from 0 and tracks in ``_kept`` how much of a carried-in value would be left.
         """
         first = F.row_number().over(self._window()) == 1
-        steps = {"_scale": F.when(first, 0.0).otherwise(scale), name: shift, "_kept": F.when(first, scale).otherwise(0.0)}
+        steps = {
+            "_scale": F.when(first, 0.0).otherwise(scale),
+            name: shift,
+            "_kept": F.when(first, scale).otherwise(0.0),
+        }
 
         def within_blocks(rows: DataFrame) -> DataFrame:
             return _unroll(rows.withColumns(steps), [*self.partition, *self.order], [name, "_kept"])

@@ -121,7 +121,9 @@ def _candidates(signatures: DataFrame, one_in: int) -> DataFrame:
         .selectExpr("signature", f"ceil(holders / {_TILE}) AS tiles")
     )
     meeting = signatures.join(lookup_table(meetings), "signature")
-    larger = meeting.where("own").selectExpr("signature", "pmod(xxhash64(id), tiles) AS tile", "id AS a", "size AS a_size")
+    larger = meeting.where("own").selectExpr(
+        "signature", "pmod(xxhash64(id), tiles) AS tile", "id AS a", "size AS a_size"
+    )
     smaller = meeting.selectExpr("signature", "explode(sequence(0, tiles - 1)) AS tile", "id AS b", "size AS b_size")
     return (
         larger.join(smaller.hint("merge"), ["signature", "tile"])

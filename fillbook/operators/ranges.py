@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import sum_or_zero
-from fillbook.runtime import materialize
+from fillbook.operators.joins import join_hot_keys, lookup_table
+from fillbook.operators.rows import union_all
+from fillbook.runtime import materialize_and_measure
 
 _BITS = 6
 _FAN_OUT = 1 << _BITS
@@ -23,25 +25,25 @@ def range_extremes(intervals: DataFrame, facts: DataFrame, keys: Sequence[str])
     ``intervals`` are distinct rows with whole numbers ``first <= last``, both included. ``facts`` have
     a whole number ``at`` and a ``value``.
     """
-    intervals = materialize(intervals)
-    longest = intervals.agg(F.max(F.expr("last - first + 1"))).first()[0] or 1
-    level = F.explode(F.lit(list(range(0, longest.bit_length(), _BITS)))).alias("_shift")
-
-    cells = (
-        facts.select(*keys, "at", "value", level)
-        .groupBy(*keys, "_shift", F.expr("shiftright(at, _shift)").alias("_cell"))
-        .agg(F.count("*").alias("_facts"), F.min("value").alias("_low"), F.max("value").alias("_high"))
-        .alias("cells")
+    intervals, longest = materialize_and_measure(intervals, F.expr("max(last - first + 1)"))
+    level = F.explode(F.lit(list(range(0, max(longest.bit_length(), 1), _BITS)))).alias("_shift")
+    parent = [*keys, "_shift", "_parent"]
+    runs = _runs_of_cells(intervals.select("*", level)).withColumn("_parent", F.shiftright("_from", _BITS))
+
+    # Facts are summed per position before they are spread over the levels, and only where a run will look.
+    positions = facts.groupBy(*keys, "at").agg(
+        F.count("*").alias("facts"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-    runs = _runs_of_cells(intervals.select("*", level)).alias("runs")
-    covered = [F.expr(f"runs.{name} = cells.{name}") for name in (*keys, "_shift")] + [
-        F.expr(f"shiftright(_from, {_BITS}) = shiftright(_cell, {_BITS}) AND _from <= _cell AND _cell < _until")
-    ]
-    return (
-        runs.join(cells, covered, "left")
-        .groupBy(*(f"runs.{name}" for name in intervals.columns))
-        .agg(sum_or_zero("_facts").alias("facts"), F.min("_low").alias("low"), F.max("_high").alias("high"))
+    spread = positions.select("*", level).withColumn("_cell", F.expr("shiftright(at, _shift)"))
+    wanted = lookup_table(runs.select(*parent).distinct())
+    combined = (sum_or_zero("facts").alias("facts"), F.min("low").alias("low"), F.max("high").alias("high"))
+    cells = (
+        join_hot_keys(spread.withColumn("_parent", F.shiftright("_cell", _BITS)), wanted, parent, "left_semi")
+        .groupBy(*parent, "_cell")
+        .agg(*combined)
     )
+    found = runs.join(cells, parent).where("_from <= _cell AND _cell < _until")
+    return union_all([intervals, found]).groupBy(*intervals.columns).agg(*combined)
 
 
 def _runs_of_cells(levels: DataFrame) -> DataFrame:

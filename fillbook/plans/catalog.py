@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.plans import estimates, feeds, journaling, pages, reports, steps, streams, trades
+from fillbook.plans import audits, estimates, feeds, journaling, pages, reports, steps, streams, trades
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -14,7 +14,7 @@ def named_queries() -> dict[str, Query]:
     """Every query by name. Each takes a session and the folder that holds the stored tables."""
     return {
         name: function
-        for module in (journaling, pages, feeds, trades, reports, streams, estimates, steps)
+        for module in (journaling, pages, feeds, trades, reports, streams, audits, estimates, steps)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

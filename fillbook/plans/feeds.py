@@ -11,6 +11,7 @@ from fillbook.operators.rows import conform, union_all
 from fillbook.runtime import scratch_folder, together
 from fillbook.sources.replay import landed
 from fillbook.sources.tables import read_fills, read_table
+from fillbook.trading.fills import FILL_KEY
 
 _LISTING = "response_id bigint, pos int, account_id bigint, poll_ts timestamp"
 _AMOUNTS = "exec_price double, exec_qty double, exec_value double, exec_fee double, closed_size double"
@@ -96,7 +97,7 @@ def merge_polled_fills(spark: SparkSession, folder: str) -> DataFrame:
     responses = read_table(spark, folder, "poll_responses")
     tables = merge_fills(responses, read_fills(spark, folder), scratch_folder(spark, "history"))
     merged = union_all(
-        table.read().selectExpr(f"'{market.contract_type}' AS contract_type", "account_id", "fill_id", "read.*", "action")
+        table.read().withColumn("contract_type", F.lit(market.contract_type)).select(*FILL_KEY, "read.*", "action")
         for market, table in tables.items()
     )
     return conform(

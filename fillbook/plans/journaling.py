@@ -21,16 +21,18 @@ from fillbook.streaming.runner import replay
 from fillbook.trading.candidates import candidates
 
 ENTRY = "name string, asset string, entry_price double, entry_date string, side string, market string, exchange string"
-RECORD = "trade_ref string, side string, price double, quantity double, exec_value double, fee double, trade_ts timestamp"
+RECORD = """trade_ref string, side string, price double, quantity double, exec_value double, fee double,
+    trade_ts timestamp"""
 
 _POLLED_ENTRY = f"account_id bigint, poll_ts timestamp, contract_type string, {ENTRY}"
 
 
 def derivative_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """For every complete poll, the newest opening trade of each symbol in which it shows a position."""
-    found = candidates(check(read_table(spark, folder, "poll_responses")), DERIVATIVES)
     return conform(
-        found, f"account_id bigint, poll_ts timestamp, contract_type string, symbol string, {RECORD}", symbol="instrument"
+        candidates(check(read_table(spark, folder, "poll_responses")), DERIVATIVES),
+        f"account_id bigint, poll_ts timestamp, contract_type string, symbol string, {RECORD}",
+        symbol="instrument",
     )
 
 
@@ -91,7 +93,9 @@ def upsert_last_logged(spark: SparkSession, folder: str) -> DataFrame:
     responses, state = read_table(spark, folder, "poll_responses"), read_table(spark, folder, "last_logged")
     merged = merge_state(responses, state, scratch_folder(spark, "state")).read()
     return conform(
-        merged.select("*", "record.*"), f"account_id bigint, state_key string, poll_ts timestamp, {RECORD}, action string"
+        merged.select(
+            "*", "record.*"
+        ), f"account_id bigint, state_key string, poll_ts timestamp, {RECORD}, action string"
     )
 
 

@@ -8,4 +8,5 @@ WHERE opening AND (contract_type = 'spot' OR EXISTS (
     WHERE p.account_id = t.account_id AND p.poll_ts = t.poll_ts AND p.contract_type = t.contract_type
       AND p.symbol = t.instrument AND p.position_value > 0))
 QUALIFY row_number() OVER (
-    PARTITION BY account_id, poll_ts, contract_type, instrument ORDER BY rank_ts DESC, first_listed, trade_ref) = 1
+    PARTITION BY account_id, poll_ts, contract_type, instrument
+    ORDER BY rank_ts DESC, if(contract_type = 'spot', NULL, first_listed), trade_ref) = 1

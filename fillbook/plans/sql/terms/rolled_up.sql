@@ -20,7 +20,8 @@ WITH fills AS (
     WHERE contract_type = 'usdt_perp' AND exec_type = 'Trade' AND fill_ts IS NOT NULL AND closed_size = 0
     UNION ALL
     SELECT account_id, poll_ts, contract_type, instrument, order_id, side, sum(@units(price)), count(*),
-           sum(quantity), NULL, sum(fee), NULL, min(fill_ts), min(fill_ts), count(*), NULL, NULL, NULL
+           sum(quantity), NULL, sum(fee), NULL, min(fill_ts), min(fill_ts), count(*), NULL,
+           min([page, response_id, pos]), NULL
     FROM fills
     WHERE contract_type = 'spot' AND order_id IS NOT NULL AND instrument IS NOT NULL AND side IS NOT NULL
       AND price IS NOT NULL AND quantity IS NOT NULL AND fee IS NOT NULL AND fill_ts IS NOT NULL

@@ -9,15 +9,15 @@ from fillbook.functions.times import utc_date, utc_text, utc_time_of_day
 from fillbook.jobs.journaling import JournalTables
 from fillbook.journal.entries import entries
 from fillbook.journal.pages import listed_pages
-from fillbook.markets import DERIVATIVES, INVERSE, MARKETS, SPOT, Market
-from fillbook.operators.rows import conform, union_all
+from fillbook.markets import AMOUNT_FIELDS, DERIVATIVES, INVERSE, MARKETS, SPOT, Market
+from fillbook.operators.rows import conform
 from fillbook.plans.journaling import ENTRY, RECORD
 from fillbook.plans.trades import DERIVATIVE_NAMES
 from fillbook.runtime import scratch_folder
 from fillbook.sources.tables import read_fills, read_table
 from fillbook.trading import changes, positions, results, trades
 from fillbook.trading.candidates import candidates
-from fillbook.trading.fills import distinct_fills, with_unparsed
+from fillbook.trading.fills import distinct_fills, sent_fills, with_unparsed
 
 _FILL = "contract_type string, account_id bigint, fill_id string"
 _TRADE = "account_id bigint, contract_type string, instrument string, trade_ref string, side string, trade_ts timestamp"
@@ -59,17 +59,17 @@ def closed_pnl_combined(spark: SparkSession, folder: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """The amounts of every derivative fill as numbers; text that is no number is kept in ``unparsed``."""
-    columns = ["price", "quantity", "exec_value", "fee", "closed_size", "unparsed"]
-    tables = read_fills(spark, folder, DERIVATIVES)
+    sent = with_unparsed(sent_fills(read_fills(spark, folder, DERIVATIVES)))
     return conform(
-        union_all(distinct_fills(with_unparsed(fills, market), market, columns) for market, fills in tables.items()),
-        f"{_FILL}, price double, quantity double, exec_value double, fee double, closed_size double, unparsed array<string>",
+        distinct_fills(sent, *AMOUNT_FIELDS, "unparsed"),
+        f"""{_FILL}, price double, quantity double, exec_value double, fee double, closed_size double,
+        unparsed array<string>""",
     )
 
 
 def cast_spot_amounts(spark: SparkSession, folder: str) -> DataFrame:
     """The spot fills whose price, size and commission are all numbers."""
-    fills = distinct_fills(read_table(spark, folder, SPOT.feed), SPOT, ["price", "quantity", "fee"])
+    fills = distinct_fills(sent_fills(read_fills(spark, folder, [SPOT])), "price", "quantity", "fee")
     return conform(fills.dropna(), f"{_FILL}, price double, quantity double, fee double")
 
 
@@ -85,8 +85,8 @@ def split_iso_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_exec_type(spark: SparkSession, folder: str, exec_type: str = "Trade") -> DataFrame:
     """The inverse fills of one execution type."""
-    columns = ["instrument", "side", "price", "quantity", "fill_ts"]
-    fills = distinct_fills(trades.of_exec_type(read_table(spark, folder, INVERSE.feed), exec_type), INVERSE, columns)
+    sent = trades.of_exec_type(sent_fills(read_fills(spark, folder, [INVERSE])), exec_type)
+    fills = distinct_fills(sent, "instrument", "side", "price", "quantity", "fill_ts")
     return conform(fills, f"{_FILL}, instrument string, side string, price double, quantity double, fill_ts timestamp")
 
 
@@ -116,8 +116,7 @@ def opening_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_side(spark: SparkSession, folder: str, side: str = SPOT.buy) -> DataFrame:
     """The spot orders of exactly one side."""
-    fills = trades.rollup_input(read_table(spark, folder, SPOT.feed), SPOT)
-    return conform(trades.spot_orders(fills, side=side), _PRICED_TRADE)
+    return conform(trades.spot_orders(read_table(spark, folder, SPOT.feed), side), _PRICED_TRADE)
 
 
 def traded_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,5 +187,5 @@ def _trades(spark: SparkSession, folder: str, *markets: Market) -> DataFrame:
 
 
 def _fill_times(spark: SparkSession, folder: str, *markets: Market) -> DataFrame:
-    fills = union_all(distinct_fills(read_table(spark, folder, market.feed), market, ["fill_ts"]) for market in markets)
+    fills = distinct_fills(sent_fills(read_fills(spark, folder, markets)), "fill_ts")
     return fills.withColumns({"fill_date": utc_date("fill_ts"), "fill_time": utc_time_of_day("fill_ts")})

@@ -39,9 +39,8 @@ INVERSE_TRADE = """account_id bigint, symbol string, cross_seq string, side stri
 
 def inverse_trades(spark: SparkSession, folder: str, exec_type: str = "Trade") -> DataFrame:
     """Inverse fills of one execution type rolled up into trades, with totals and a value-weighted price."""
-    fills = trades.rollup_input(read_table(spark, folder, INVERSE.feed), INVERSE)
     return conform(
-        _with_date_and_time(trades.inverse_trades(fills, exec_type=exec_type)),
+        _with_date_and_time(trades.inverse_trades(read_table(spark, folder, INVERSE.feed), exec_type)),
         f"{INVERSE_TRADE}, exec_date_utc date, exec_time_utc string, fills bigint, opening boolean",
         **DERIVATIVE_NAMES,
     )
@@ -49,9 +48,9 @@ def inverse_trades(spark: SparkSession, folder: str, exec_type: str = "Trade") -
 
 def linear_opening_fills(spark: SparkSession, folder: str) -> DataFrame:
     """The linear fills that open or add to a position."""
-    fills = trades.rollup_input(read_table(spark, folder, LINEAR.feed), LINEAR, "order_id")
+    fills = trades.linear_opening_fills(read_table(spark, folder, LINEAR.feed))
     return conform(
-        _with_date_and_time(trades.linear_trades(fills)),
+        _with_date_and_time(fills.withColumnRenamed("fill_ts", "trade_ts")),
         """account_id bigint, fill_id string, order_id string, symbol string, side string, exec_price double,
         exec_qty double, exec_value double, exec_fee double, exec_ts timestamp, exec_date_utc date,
         exec_time_utc string""",
@@ -113,7 +112,9 @@ def position_episodes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def closed_pnl_for_symbols(spark: SparkSession, folder: str, symbols: str | Iterable[str] = WATCHED_SYMBOLS) -> DataFrame:
+def closed_pnl_for_symbols(
+    spark: SparkSession, folder: str, symbols: str | Iterable[str] = WATCHED_SYMBOLS
+) -> DataFrame:
     """All accounts' closed results in one symbol or several."""
     return conform(
         results.for_symbols(read_table(spark, folder, "closed_pnl"), symbols),

@@ -22,7 +22,9 @@ class Quarantine:
         self.responses = AppendTable(spark, f"{path}/responses")
         self.records = AppendTable(spark, f"{path}/records")
 
-    def add_responses(self, checked: DataFrame, request: Sequence[str] = POLL_REQUEST, batch: int | None = None) -> Part:
+    def add_responses(
+        self, checked: DataFrame, request: Sequence[str] = POLL_REQUEST, batch: int | None = None
+    ) -> Part:
         """Keep the unusable ones among checked responses. A broken line has no id, so its ``digest`` names it."""
         failed = quarantined(checked, request).withColumn("digest", F.sha2("body", 256))
         if batch is None:

@@ -6,12 +6,13 @@ write leaves the table as it was, on object stores too, and writing a number aga
 A table takes one writer at a time.
 """
 
+import logging
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.operators.joins import join_null_safe
@@ -19,6 +20,10 @@ from fillbook.operators.rows import first_per_key, no_rows
 from fillbook.runtime import hadoop_path
 from fillbook.sources.landing import JSON_WRITE_OPTIONS
 
+log = logging.getLogger(__name__)
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
 _PART_NAME = re.compile(r"part=(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
 
 
@@ -30,7 +35,9 @@ class Part(NamedTuple):
     path: str
 
 
-class _PartedTable:
+class PartedTable:
+    """What all kinds of table share: finding, reading and writing parts."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,15 +55,31 @@ class _PartedTable:
         self._partition_by = partition_by
 
     def parts(self, kind: str | None = None, at_most: int | None = None) -> Iterator[Part]:
-        """The finished parts, newest first."""
-        files, root = hadoop_path(self.spark, self.path)
-        names = [status.getPath().getName() for status in files.listStatus(root)] if files.exists(root) else []
-        for match in filter(None, map(_PART_NAME.fullmatch, sorted(names, reverse=True))):
-            part = Part(int(match["number"]), match["kind"], f"{self.path}/{match[0]}")
-            wanted = kind in (None, part.kind) and (at_most is None or part.number <= at_most)
-            if wanted and files.exists(root.suffix(f"/{match[0]}/_SUCCESS")):
+        """The finished parts, newest first. Older ones are looked at only if they are asked for."""
+        for part in self._attempts():
+            if kind in (None, part.kind) and (at_most is None or part.number <= at_most) and self._is_finished(part):
                 yield part
 
+    def obsolete_parts(self, keep: int = 2) -> list[Part]:
+        """The parts that no read needs any more, newest first. They are safe to delete; that is left to the caller.
+
+        These are the failed writes that a finished one has followed, and whatever is older than the
+        ``keep`` newest parts that hold the whole table. A stream that repeats a batch reads the second
+        newest, so ``keep`` must be at least 2.
+        """
+        if keep < 2:
+            raise ValueError("keep at least 2 whole parts")
+        attempts = list(self._attempts())
+        finished = set(filter(self._is_finished, attempts))
+        whole = sorted((part.number for part in finished if part.kind in ("version", "full")), reverse=True)
+        oldest_kept = whole[keep - 1] if len(whole) >= keep else 0
+        newest = {part.kind: part.number for part in sorted(finished)}
+
+        def is_obsolete(part: Part) -> bool:
+            return part.number < oldest_kept if part in finished else part.number <= newest.get(part.kind, -1)
+
+        return list(filter(is_obsolete, attempts))
+
     def next_number(self, kind: str | None = None) -> int:
         """The number after the newest finished part's, 0 for a new table."""
         newest = next(self.parts(kind), None)
@@ -71,6 +94,17 @@ class _PartedTable:
         """The rows of the given parts."""
         return self._load(parts).drop("part")
 
+    def _attempts(self) -> Iterator[Part]:
+        """Every part, finished or not, newest first."""
+        files, pattern = hadoop_path(self.spark, f"{self.path}/part=*")
+        for status in reversed(files.globStatus(pattern) or ()):
+            if match := _PART_NAME.fullmatch(status.getPath().getName()):
+                yield Part(int(match["number"]), match["kind"], f"{self.path}/{match[0]}")
+
+    def _is_finished(self, part: Part) -> bool:
+        files, marker = hadoop_path(self.spark, f"{part.path}/_SUCCESS")
+        return files.exists(marker)
+
     def _load(self, parts: Sequence[Part]) -> DataFrame:
         """Rows with a column ``part`` that sorts in the order of writing."""
         if not parts:
@@ -84,13 +118,18 @@ class _PartedTable:
         options = JSON_WRITE_OPTIONS if self._format == "json" else {}
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
+        counted = Observation() if log.isEnabledFor(logging.INFO) else None
+        if counted:
+            rows = rows.observe(counted, F.count("*").alias("rows"))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.save(part.path, self._format, partitionBy=list(self._partition_by) or None, **options)
+        if counted:
+            log.info("wrote %d rows to %s", counted.get.get("rows", 0), part.path)
         self._schema = self._schema or rows.schema
         return part
 
 
-class AppendTable(_PartedTable):
+class AppendTable(PartedTable):
     """A table that only grows."""
 
     def append(self, rows: DataFrame, number: int) -> Part:
@@ -100,25 +139,28 @@ class AppendTable(_PartedTable):
     def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> Part:
         """Add the rows whose ``key`` is not in the table yet. ``among`` narrows the stored rows to look through."""
         if parts := list(self.parts()):
-            stored = self.read_parts(*parts)
-            rows = join_null_safe(rows, (stored if among is None else stored.where(among)).select(*key), key, "left_anti")
+            stored = self.read_parts(*parts).where(F.lit(True) if among is None else among)
+            rows = join_null_safe(rows, stored.select(*key), key, "left_anti")
         return self._write(rows, self.next_number("new"), "new")
 
     def read_batch(self, number: int) -> DataFrame:
         """The rows of one batch, none if it has not been written."""
-        return self.read_parts(*filter(None, [self.find(number, "batch")]))
+        part = self.find(number, "batch")
+        return self.read_parts(part) if part else self.read_parts()
 
     def read(self, before: int | None = None) -> DataFrame:
         """All rows, or those of the parts numbered below ``before``."""
         return self.read_parts(*self.parts(at_most=None if before is None else before - 1))
 
 
-class VersionedTable(_PartedTable):
+class VersionedTable(PartedTable):
     """A table that is replaced whole. Earlier versions stay readable."""
 
-    def publish(self, rows: DataFrame) -> Part:
-        """Make ``rows`` the table's content."""
-        return self._write(rows, self.next_number(), "version")
+    def publish(self, rows: DataFrame, version: int | None = None) -> Part:
+        """Make ``rows`` the table's content: as the next version, or as the given one unless it exists."""
+        if version is None:
+            return self._write(rows, self.next_number(), "version")
+        return self.find(version) or self._write(rows, version, "version")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current content, or that of an earlier version."""
@@ -128,7 +170,11 @@ class VersionedTable(_PartedTable):
         return self.read_parts(part)
 
 
-class KeyedTable(_PartedTable):
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+class KeyedTable(PartedTable):
     """A table with one row per key, kept current by upserts.
 
     An upsert writes only the changed rows. After ``merge_after`` of those, the next one writes the
@@ -144,12 +190,17 @@ class KeyedTable(_PartedTable):
         *,
         initial: DataFrame | None = None,
         merge_after: int = 12,
+        cluster_by: str | None = None,
     ) -> None:
-        """``key`` columns must not be null. ``initial`` is the content before the first upsert."""
+        """``key`` columns must not be null. ``initial`` is the content before the first upsert.
+
+        A merge lays the rows out by ``cluster_by``, so that a filter on that column skips most files.
+        """
         super().__init__(spark, path, schema)
         self._key = list(key)
         self._initial = initial
         self._merge_after = merge_after
+        self._cluster_by = cluster_by
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> Part:
         """Replace or insert ``changes``, which hold each key once, unless upsert ``number`` is already done."""
@@ -161,11 +212,17 @@ class KeyedTable(_PartedTable):
             return self._write(changes, number, "changes")
         if live or self._initial is not None:
             changes = self._overlay(self._assemble(live), changes)
+            if self._cluster_by:
+                changes = changes.repartitionByRange(self._cluster_by, *self._key)
         return self._write(changes, number, "full")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before upsert number ``before``."""
-        return self._assemble(self._live_parts(None if before is None else before - 1))
+    def read(self, before: int | None = None, narrow: Narrowing = _all_rows) -> DataFrame:
+        """The current rows, or the rows as they were before upsert number ``before``.
+
+        ``narrow`` picks the wanted rows from each part before the parts are put together, so that no
+        others are shuffled. It must keep or drop all versions of a row alike.
+        """
+        return self._assemble(self._live_parts(None if before is None else before - 1), narrow)
 
     def _live_parts(self, at_most: int | None) -> list[Part]:
         """Parts from the newest back to the last full one."""
@@ -176,14 +233,14 @@ class KeyedTable(_PartedTable):
                 break
         return live
 
-    def _assemble(self, live: list[Part]) -> DataFrame:
+    def _assemble(self, live: list[Part], narrow: Narrowing = _all_rows) -> DataFrame:
         if not live and self._initial is not None:
-            return self._initial
+            return narrow(self._initial)
         if len(live) <= 1:
-            return self.read_parts(*live)
+            return narrow(self.read_parts(*live))
         *changes, full = live
-        newest = first_per_key(self._load(changes), self._key, [F.desc("part")]).drop("part")
-        return self._overlay(self.read_parts(full), newest)
+        newest = first_per_key(narrow(self._load(changes)), self._key, [F.desc("part")]).drop("part")
+        return self._overlay(narrow(self.read_parts(full)), newest)
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(rows.join(changes.select(*self._key), self._key, "left_anti"))

@@ -1,8 +1,11 @@
 """Landed responses: JSON Lines files with one envelope per line, as the pollers write them."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fillbook.functions.json_text import ANY_LENGTH
 from fillbook.sources.schemas import POLL_ENVELOPE
 
 # Spark would write milliseconds only, and a poll is identified by its time to the microsecond.
@@ -11,12 +14,17 @@ JSON_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreNullFields": "false",
 }
-_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
+_READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", **ANY_LENGTH}
 
 
-def read_landed(spark: SparkSession, path: str, envelope: str = POLL_ENVELOPE) -> DataFrame:
-    """The responses in a folder, file or glob."""
-    return _keep_broken_lines(spark.read.schema(f"{envelope}, _line string").options(**_READ_OPTIONS).json(path))
+def read_landed(
+    spark: SparkSession, path: str, envelope: str = POLL_ENVELOPE, landed_since: datetime | None = None
+) -> DataFrame:
+    """The responses in a folder, file or glob. Files last modified up to ``landed_since`` are not opened."""
+    reader = spark.read.schema(f"{envelope}, _line string").options(**_READ_OPTIONS)
+    if landed_since is not None:
+        reader = reader.option("modifiedAfter", f"{landed_since.astimezone(timezone.utc):%Y-%m-%dT%H:%M:%S}")
+    return _keep_broken_lines(reader.json(path))
 
 
 def stream_landed(spark: SparkSession, path: str, max_files_per_batch: int | None = None) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.feeds.health import poll_manifest
+from fillbook.feeds.records import listed_fills
 from fillbook.feeds.responses import POLL, arrivals, check, replies
 from fillbook.jobs.intake import STORED_FEEDS, FeedTables
 from fillbook.jobs.journaling import Journaler
+from fillbook.markets import MARKETS
 from fillbook.operators.joins import lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import cached, materialize, together
-from fillbook.sinks.tables import AppendTable, KeyedTable
+from fillbook.sinks.tables import AppendTable, KeyedTable, VersionedTable
 from fillbook.sources.landing import stream_landed
 from fillbook.sources.schemas import TABLES
 from fillbook.streaming.runner import POLL_INTERVAL, start
@@ -38,7 +40,12 @@ class PollStream:
         self, landing: str, every: timedelta | None = POLL_INTERVAL, max_files_per_batch: int | None = None
     ) -> StreamingQuery:
         """Start, or resume. Without an interval the stream stops once it has caught up."""
-        return start(stream_landed(self.spark, landing, max_files_per_batch), self.take, self._checkpoint, every)
+        responses = stream_landed(self.spark, landing, max_files_per_batch)
+        return start(self.rows(responses), self.take, self._checkpoint, every)
+
+    def rows(self, responses: DataFrame) -> DataFrame:
+        """The streaming part of the job, if it has one."""
+        return responses
 
     def take(self, responses: DataFrame, batch: int) -> None:
         """Write what a batch brings. Repeating a batch must change nothing."""
@@ -68,7 +75,10 @@ class SnapshotStream(PollStream):
         """The manifest is written last and counts the rows that really reached the tables."""
         with cached(check(responses)) as checked:
             self.feeds.store(checked, batch)
-            stored = [t.read_batch(batch).select(*POLL, F.lit(feed).alias("feed")) for feed, t in self.feeds.tables.items()]
+            stored = [
+                table.read_batch(batch).select(*POLL, F.lit(feed).alias("feed"))
+                for feed, table in self.feeds.tables.items()
+            ]
             set_aside = self.feeds.quarantine.records.read_batch(batch).select(*POLL, "feed")
             self.manifest.append(poll_manifest(checked, union_all([*stored, set_aside]), STORED_FEEDS), batch)
 
@@ -93,17 +103,34 @@ class ChangedTradeStream(PollStream):
 
 
 class NewFillStream(PollStream):
-    """Appends every fill to ``fills`` once, as it was first listed."""
+    """Appends every fill to ``fills`` once, as a reply first listed it.
+
+    A poll may list a fill of any age, so the state store keeps every fill's key and reports its first
+    *sighting*. It cannot tell replies from the attempts they supersede, though. A fill sighted only in
+    such an attempt therefore waits, in a small table, for a reply to list it.
+    """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, f"{output}/checkpoint")
         self.fills = AppendTable(spark, f"{output}/fills")
+        self._waiting = VersionedTable(spark, f"{output}/state/waiting")
+
+    def rows(self, responses: DataFrame) -> DataFrame:
+        """The checked responses, and among them a row for each fill that is ``sighted`` for the first time."""
+        checked = check(responses)
+        keys = listed_fills(checked.where("fault IS NULL"), MARKETS).select(*FILL_KEY).where("fill_id IS NOT NULL")
+        return union_all([checked, keys.dropDuplicates().withColumn("sighted", F.lit(True))])
 
     def take(self, responses: DataFrame, batch: int) -> None:
-        """A poll may list a fill of any age, so the table itself is the memory. Only its keys are scanned."""
-        with cached(check(responses)) as checked:
-            listed = materialize(first_listings(replies(checked).join(lookup_table(arrivals(checked)), POLL)))
-        if batch > 0:
-            known = self.fills.read(before=batch).join(lookup_table(listed.select(*FILL_KEY)), FILL_KEY, "left_semi")
-            listed = listed.join(known, FILL_KEY, "left_anti")
-        self.fills.append(listed, batch)
+        with cached(responses) as rows:
+            checked = rows.where("sighted IS NULL").drop("fill_id", "sighted")
+            listed = first_listings(replies(checked).join(lookup_table(arrivals(checked)), POLL))
+            keys = rows.where("sighted").select(*FILL_KEY)
+            if batch > 0:
+                keys = keys.unionByName(self._waiting.read(batch - 1))
+            unseen = materialize(keys.join(listed, FILL_KEY, "left"))
+        together(
+            self.spark,
+            lambda: self.fills.append(unseen.where("poll_ts IS NOT NULL"), batch),
+            lambda: self._waiting.publish(unseen.where("poll_ts IS NULL").select(*FILL_KEY), batch),
+        )

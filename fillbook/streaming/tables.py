@@ -1,23 +1,27 @@
 """Streams over the stored tables, following the files that loads add to them."""
 
+import math
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.functions.times import DAY, HOUR, MINUTE, micros, period_number
 from fillbook.functions.values import PRODUCT
 from fillbook.markets import DERIVATIVES, INVERSE, MARKETS
+from fillbook.operators.joins import lookup_table
 from fillbook.operators.rows import union_all
-from fillbook.runtime import cached, materialize, together
-from fillbook.sinks.tables import AppendTable, KeyedTable
+from fillbook.runtime import materialize, materialize_and_measure, together
+from fillbook.sinks.tables import AppendTable, KeyedTable, Narrowing
 from fillbook.sources.tables import stream_fills, stream_table
 from fillbook.streaming.runner import POLL_INTERVAL, start
-from fillbook.trading.fills import FILL_KEY, executions_with_copies, typed_fills
+from fillbook.trading.fills import FILL_KEY, executions_with_copies, sent_fills
 from fillbook.trading.positions import POSITION_CHANGES, POSITION_KEY, newest_changes, position_changes
-from fillbook.trading.results import with_first_result
-from fillbook.trading.trades import ACCOUNT, TRADE, inverse_trades
+from fillbook.trading.results import ORDER, with_first_result
+from fillbook.trading.trades import ACCOUNT, TRADE, priced, trade_fills, trade_totals
+
+_BATCHES_PER_DAY = DAY // POLL_INTERVAL
 
 
 class TableStream:
@@ -73,11 +77,12 @@ class InverseTradeStream(TableStream):
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
-        self.trades = KeyedTable(spark, f"{output}/trades", [*ACCOUNT, *TRADE], merge_after=DAY // POLL_INTERVAL)
+        self.trades = KeyedTable(spark, f"{output}/trades", [*ACCOUNT, *TRADE], merge_after=_BATCHES_PER_DAY)
 
     def rows(self, folder: str) -> DataFrame:
-        fills = typed_fills(stream_table(self.spark, folder, INVERSE.feed), INVERSE)
-        return inverse_trades(fills.dropDuplicates(["account_id", "fill_id"]), also=[F.max("landed_ts").alias("updated_ts")])
+        fills = trade_fills(sent_fills(stream_fills(self.spark, folder, [INVERSE])))
+        updated_ts = F.max("landed_ts").alias("updated_ts")
+        return priced(trade_totals(fills.dropDuplicates(["account_id", "fill_id"]), also=[updated_ts]))
 
     def take(self, rows: DataFrame, batch: int) -> None:
         self.trades.upsert(materialize(rows), batch)
@@ -108,25 +113,29 @@ class VolumeWindowStream(TableStream):
             raise ValueError("a window must be a whole number of slides long")
         super().__init__(spark, output)
         totals = ", ".join(f"{name} {kind}" for name, kind in self._TOTALS.items())
-        self.windows = KeyedTable(spark, f"{output}/windows", self._WINDOW, f"coin string, window_start timestamp, {totals}")
+        schema = f"coin string, window_start timestamp, {totals}"
+        self.windows = KeyedTable(spark, f"{output}/windows", self._WINDOW, schema, cluster_by="window_start")
         self.late = AppendTable(spark, f"{output}/late")
         self._length, self._slide, self._late_after = length, slide, late_after
 
     def rows(self, folder: str) -> DataFrame:
-        fills = {market: rows.withWatermark("landed_ts", "1 day") for market, rows in stream_fills(self.spark, folder).items()}
+        streams = stream_fills(self.spark, folder)
+        fills = {market: rows.withWatermark("landed_ts", "1 day") for market, rows in streams.items()}
         trades = executions_with_copies(fills, "coin", "is_buy", "dollar_value", "liquidation", "fill_ts", "landed_ts")
         return trades.dropDuplicates([*FILL_KEY, "landed_ts"])
 
     def take(self, rows: DataFrame, batch: int) -> None:
         is_late = F.unix_micros("landed_ts") - F.unix_micros("fill_ts") > micros(self._late_after)
-        trades = materialize(rows)
+        trades, earliest = materialize_and_measure(rows, F.min(F.when(~is_late, F.unix_micros("fill_ts"))))
+        in_reach = F.col("window_start") > F.timestamp_micros(F.lit(earliest - micros(self._length)))
+        totals = self._new_totals(trades.where(~is_late), self.windows.read(before=batch).where(in_reach))
         together(
             self.spark,
             lambda: self.late.append(trades.where(is_late), batch),
-            lambda: self.windows.upsert(self._new_totals(trades.where(~is_late), batch), batch),
+            lambda: self.windows.upsert(totals, batch),
         )
 
-    def _new_totals(self, trades: DataFrame, batch: int) -> DataFrame:
+    def _new_totals(self, trades: DataFrame, stored: DataFrame) -> DataFrame:
         """Fills are summed per slide first, and only those sums are spread over the windows that hold them."""
         slides = trades.groupBy("coin", period_number("fill_ts", self._slide).alias("slide")).agg(
             F.count("*").alias("executions"),
@@ -140,7 +149,7 @@ class VolumeWindowStream(TableStream):
             .select(*self._WINDOW, *self._TOTALS, F.lit(True).alias("touched"))
         )
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in self._TOTALS.items()]
-        totals = union_all([gains, self.windows.read(before=batch)]).groupBy(*self._WINDOW)
+        totals = union_all([gains, stored]).groupBy(*self._WINDOW)
         return totals.agg(*sums, F.bool_or("touched").alias("touched")).where("touched").drop("touched")
 
 
@@ -148,46 +157,59 @@ class ExitResultStream(TableStream):
     """Keeps every closing fill in ``exits``, with the first closed result that followed it in time, if any.
 
     A stream-to-stream join would have to give up on late fills. Instead both sides are stored, and
-    each batch looks up only the stretch of time that its own rows can match in the other side.
+    each batch matches anew only the orders that it touches, on the days around its own rows.
     """
 
     arrival = {**{market.feed: "landed_ts" for market in DERIVATIVES}, "closed_pnl": "closed_ts"}
 
-    _FILL = [*FILL_KEY, "symbol", "order_id", "fill_ts"]
-    _RESULT = ["pnl_id", "account_id", "contract_type", "symbol", "order_id", "closed_ts", "pnl"]
+    _FILL = [*FILL_KEY, "symbol", "order_id", "fill_ts", "epoch_day"]
+    _RESULT = ["pnl_id", *ORDER, "closed_ts", "pnl", "epoch_day"]
 
     def __init__(self, spark: SparkSession, output: str, within: timedelta = 30 * MINUTE) -> None:
         super().__init__(spark, output)
-        self.exits = KeyedTable(spark, f"{output}/exits", FILL_KEY, merge_after=DAY // POLL_INTERVAL)
-        self._fills = AppendTable(spark, f"{output}/state/fills")
-        self._results = AppendTable(spark, f"{output}/state/results")
+        layout = {"merge_after": _BATCHES_PER_DAY, "cluster_by": "epoch_day"}
+        self.exits = KeyedTable(spark, f"{output}/exits", FILL_KEY, **layout)
+        self._results = KeyedTable(spark, f"{output}/state/results", ["pnl_id"], **layout)
         self._within = within
 
     def rows(self, folder: str) -> DataFrame:
         fills = stream_fills(self.spark, folder, DERIVATIVES)
-        closing = executions_with_copies(fills, "symbol", "order_id", "closed_size", "fill_ts").where("closed_size > 0")
+        trades = executions_with_copies(fills, "instrument", "order_id", "closed_size", "fill_ts")
+        closing = trades.where("closed_size > 0").withColumnRenamed("instrument", "symbol")
         results = stream_table(self.spark, folder, "closed_pnl").where("order_id IS NOT NULL")
-        both = union_all([closing.select(*self._FILL), results.select(*self._RESULT)])
-        # Parquet keeps the least and greatest of this column per file, whatever the session's timestamp format.
-        return both.withColumn("at", F.expr("unix_micros(coalesce(fill_ts, closed_ts))"))
+        return union_all(
+            [
+                closing.withColumn("epoch_day", period_number("fill_ts", DAY)).select(*self._FILL),
+                results.withColumn("epoch_day", period_number("closed_ts", DAY)).select(*self._RESULT),
+            ]
+        )
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        reach = micros(self._within)
-        with cached(rows) as arrived:
-            new_fills = arrived.where("pnl_id IS NULL").select(*self._FILL, "at")
-            new_results = arrived.where("pnl_id IS NOT NULL").select(*self._RESULT, "at")
-            *_, may_match = together(
-                self.spark,
-                lambda: self._fills.append(new_fills, batch),
-                lambda: self._results.append(new_results, batch),
-                lambda: _around(new_results, reach, 0),
-            )
-            fills = materialize(new_fills.unionByName(self._fills.read(before=batch).where(may_match)).distinct())
-        results = self._results.read(before=batch + 1).where(_around(fills, 0, reach))
-        self.exits.upsert(with_first_result(fills.drop("at"), results, self._within), batch)
-
-
-def _around(rows: DataFrame, before: int, after: int) -> Column:
-    """A filter on ``at`` for the span that the rows cover, widened at each end."""
-    first, last = rows.agg(F.min("at"), F.max("at")).first()
-    return F.lit(False) if first is None else F.col("at").between(first - before, last + after)
+        arrived = materialize(rows.distinct())
+        fills = arrived.where("pnl_id IS NULL").select(*self._FILL)
+        results = new_results = arrived.where("pnl_id IS NOT NULL").select(*self._RESULT)
+        if batch > 0:
+            earlier_fills, earlier_results = self._stored_around(arrived, batch)
+            fills, results = fills.unionByName(earlier_fills).distinct(), results.unionByName(earlier_results)
+        together(
+            self.spark,
+            lambda: self.exits.upsert(with_first_result(fills, results, self._within), batch),
+            lambda: self._results.upsert(new_results, batch),
+        )
+
+    def _stored_around(self, arrived: DataFrame, batch: int) -> tuple[DataFrame, DataFrame]:
+        """The stored fills that an arrived result may match, and the results that those or arrived fills may match."""
+        orders, days = together(
+            self.spark,
+            lambda: lookup_table(arrived.select(*ORDER).distinct()),
+            lambda: arrived.agg(F.collect_set("epoch_day")).first()[0],
+        )
+
+        def related(days_before: int, days_after: int) -> Narrowing:
+            near = sorted({day + offset for day in days for offset in range(-days_before, days_after + 1)})
+            on_those_days = F.col("epoch_day").isin(near)
+            return lambda stored: stored.where(on_those_days).join(orders, ORDER, "left_semi")
+
+        reach = math.ceil(self._within / DAY)
+        fills = self.exits.read(batch, related(reach, 0)).select(*self._FILL)
+        return fills, self._results.read(batch, related(reach, reach))

@@ -5,16 +5,25 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import LIST_ORDER, listed_fills
+from fillbook.feeds.records import list_place, listed_fills
 from fillbook.feeds.responses import POLL, complete_polls, replies
-from fillbook.markets import INVERSE, LINEAR, MARKETS, SPOT, Market
-from fillbook.operators.rows import union_all
-from fillbook.trading.fills import INSTRUMENT, typed_fills
+from fillbook.markets import LINEAR, MARKETS, Market, by_market
+from fillbook.trading.fills import INSTRUMENT, IS_SPOT
 from fillbook.trading.positions import held_in_polls
-from fillbook.trading.trades import inverse_trades, linear_trades, newest_opening, spot_orders
+from fillbook.trading.trades import newest_opening, trade_fills, trade_totals
 
 RECORD_FIELDS = ["trade_ref", "side", "price", "quantity", "exec_value", "fee", "trade_ts"]
-CANDIDATE = [*POLL, *INSTRUMENT, *RECORD_FIELDS, "entry_price"]
+CANDIDATE = [*POLL, *INSTRUMENT, *RECORD_FIELDS, "entry_price", "rank_ts", "arrival"]
+
+
+def listed_trades(answers: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
+    """The totals of the trades in each poll's replies, with the place at which each is ``first_listed``.
+
+    A fill that a poll lists twice counts twice. In the linear market that makes two trades.
+    """
+    fills = trade_fills(listed_fills(answers, markets)).withColumn("place", list_place())
+    apart = fills.withColumn("listing", F.expr(by_market({LINEAR: "place"})))
+    return trade_totals(apart, [*POLL, "listing"], also=[F.min("place").alias("first_listed")]).drop("listing")
 
 
 def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
@@ -24,25 +33,16 @@ def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> Dat
     no positions, so every product that was bought has one. Incomplete polls give none, since acting
     on part of a poll could log a stale trade. ``arrival`` is when the poll had landed.
     """
-    answers = replies(checked)
-    found = []
-    if derivatives := [market for market in markets if market.is_derivative]:
-        open_now = held_in_polls(answers).withColumnRenamed("symbol", "instrument")
-        newest = union_all(_newest_listed(answers, market) for market in derivatives)
-        found.append(newest.join(open_now, [*POLL, *INSTRUMENT]))
-    if SPOT in markets:
-        found.append(_newest_listed(answers, SPOT))
-    return union_all(found).join(complete_polls(checked), POLL)
-
-
-def _newest_listed(answers: DataFrame, market: Market) -> DataFrame:
-    """Equally new derivative trades go by who is listed first, spot orders by the lowest order id."""
-    fills = typed_fills(listed_fills(answers, market), market)
-    if market is INVERSE:
-        first_listed = F.min(F.struct(*LIST_ORDER)).alias("first_listed")
-        newest = newest_opening(inverse_trades(fills, POLL, also=[first_listed]), ["first_listed"], POLL)
-    elif market is LINEAR:
-        newest = newest_opening(linear_trades(fills), LIST_ORDER, POLL)
-    else:
-        newest = newest_opening(spot_orders(fills, POLL, SPOT.buy), ["trade_ref"], POLL)
-    return newest.select(*CANDIDATE)
+    return candidates_among(listed_trades(replies(checked), markets), checked, markets)
+
+
+def candidates_among(trades: DataFrame, checked: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
+    """:func:`candidates`, given the responses' :func:`listed_trades`.
+
+    Equally new derivative trades go by which is listed first, spot orders by the lowest order id.
+    """
+    newest = newest_opening(trades, [F.expr(f"if({IS_SPOT}, NULL, first_listed)"), "trade_ref"], POLL)
+    if any(market.is_derivative for market in markets):
+        held = held_in_polls(replies(checked)).selectExpr(*POLL, "contract_type", "symbol AS instrument", "true held")
+        newest = newest.join(held, [*POLL, *INSTRUMENT], "left").where(f"held OR {IS_SPOT}")
+    return newest.join(complete_polls(checked), POLL).select(*CANDIDATE)

@@ -1,17 +1,18 @@
 """Fills of all markets under one set of names and types.
 
-An *execution* is a fill that moves a position: a buy or sell with a readable time, price and
-quantity above 0 and, for derivatives, the type ``Trade`` or ``Liquidation``.
+The markets' tables are stacked while they are still text, so that one piece of generated code parses
+them all. An *execution* is a fill that moves a position: a buy or sell with a readable time, price
+and quantity above 0 and, for derivatives, the type ``Trade`` or ``Liquidation``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.values import AMOUNT, PRODUCT, amount, epoch_time, iso_time
-from fillbook.markets import INVERSE, MARKETS, Market
+from fillbook.functions.values import PRODUCT, amount, epoch_time, iso_time
+from fillbook.markets import AMOUNT_FIELDS, FILL_FIELDS, INVERSE, MARKETS, SPOT, Market, by_market
 from fillbook.operators.rows import union_all, with_parsed
 from fillbook.sources.tables import FillTables
 
@@ -23,15 +24,30 @@ HOLDING = ["account_id", *INSTRUMENT]
 OWN_FILL_ORDER = ["fill_ts", "fill_id"]
 FILL_ORDER = [*OWN_FILL_ORDER, "account_id"]
 
-_SUFFIX = "CASE contract_type {} END".format(" ".join(f"WHEN '{m.contract_type}' THEN '{m.coin_suffix}'" for m in MARKETS))
-_IS_INVERSE = f"contract_type = '{INVERSE.contract_type}'"
+IS_INVERSE = f"contract_type = '{INVERSE.contract_type}'"
+IS_SPOT = f"contract_type = '{SPOT.contract_type}'"
 
-# SQL for what follows from a typed fill. An inverse contract is one dollar, and its fee is in coins.
+_IS_BUY = by_market({market: f"side = '{market.buy}'" for market in MARKETS})
+_IS_SELL = by_market({market: f"side = '{market.sell}'" for market in MARKETS})
+_SUFFIX = by_market({market: f"'{market.coin_suffix}'" for market in MARKETS})
+
+IS_EXECUTION = f"""
+    ({_IS_BUY} OR {_IS_SELL}) AND ({IS_SPOT} OR exec_type IN ('Trade', 'Liquidation'))
+    AND fill_ts IS NOT NULL AND price > 0 AND quantity > 0
+"""
+
+# Flags of an execution. They take less room than the text they stand for, so they are set before a shuffle.
+_FLAGS = {
+    "is_buy": _IS_BUY,
+    "liquidation": "exec_type <=> 'Liquidation'",
+    "opening": f"if({IS_SPOT}, {_IS_BUY}, closed_size <=> 0)",
+}
+# What follows from a typed fill, added after a shuffle. An inverse contract is one dollar, and its fee is in coins.
 DERIVED = {
     "coin": f"left(instrument, length(instrument) - if(endswith(instrument, {_SUFFIX}), length({_SUFFIX}), 0))",
     "signed_quantity": "if(is_buy, quantity, -quantity)",
-    "dollar_value": f"CAST(if({_IS_INVERSE}, quantity, price * quantity) AS {PRODUCT})",
-    "dollar_fee": f"CAST(if({_IS_INVERSE}, fee * price, fee) AS {PRODUCT})",
+    "dollar_value": f"CAST(if({IS_INVERSE}, quantity, price * quantity) AS {PRODUCT})",
+    "dollar_fee": f"CAST(if({IS_INVERSE}, fee * price, fee) AS {PRODUCT})",
 }
 _DERIVED_FROM = {
     "coin": ["instrument"],
@@ -41,54 +57,43 @@ _DERIVED_FROM = {
 }
 
 
-@cache
-def value_readers(market: Market) -> dict[str, Column]:
-    """How to read each amount, and the time, from a market's text columns."""
-    absent = F.lit(None).cast(AMOUNT)
-    return {
-        "price": amount(market.price),
-        "quantity": amount(market.quantity),
-        "fee": amount(market.fee),
-        "exec_value": amount("exec_value") if market.is_derivative else absent,
-        "closed_size": amount("closed_size") if market.is_derivative else absent,
-        "fill_ts": epoch_time(market.time) if market.is_derivative else iso_time(market.time),
-    }
-
-
-def typed_fills(fills: DataFrame, market: Market, values: Sequence[str] | None = None) -> DataFrame:
-    """Add ``contract_type``, ``instrument`` and the typed values to a market's text fills.
-
-    The values are ``price``, ``quantity``, ``fee``, ``exec_value``, ``closed_size`` and ``fill_ts``;
-    name some in ``values`` to parse only those. Each is null if unreadable.
-    """
-    readers = {name: reader for name, reader in value_readers(market).items() if values is None or name in values}
-    named = fills.withColumns({"contract_type": F.lit(market.contract_type), "instrument": F.col(market.instrument)})
-    return with_parsed(named, **readers)
+def sent_fills(fills: FillTables) -> DataFrame:
+    """The stored fills as one table of ``FILL_FIELDS``, still text. A field that a market lacks is null."""
+
+    def renamed(market: Market) -> DataFrame:
+        fields = (f"{market.field_of.get(name, 'string(NULL)')} AS {name}" for name in FILL_FIELDS)
+        return fills[market].selectExpr(f"'{market.contract_type}' contract_type", "account_id", *fields, "landed_ts")
+
+    return union_all(map(renamed, fills))
 
 
-def with_unparsed(fills: DataFrame, market: Market) -> DataFrame:
-    """Add ``unparsed`` to text fills: ``field=text`` for each amount that was sent but does not read."""
-    texts = [F.when(amount(name).isNull(), F.concat(F.lit(f"{name}="), name)) for name in sorted(market.amounts)]
-    return fills.withColumn("unparsed", F.array_compact(F.array(*texts)))
+def typed_fills(sent: DataFrame, needed: Collection[str] = FILL_FIELDS) -> DataFrame:
+    """Read those of the amounts and ``fill_ts`` that are ``needed``, and drop the rest. Unreadable ones are null."""
+    readers = _readers()
+    unread = [name for name in readers if name not in needed]
+    return with_parsed(sent.drop(*unread), **{name: reader for name, reader in readers.items() if name in needed})
 
 
-def distinct_fills(fills: DataFrame, market: Market, columns: Sequence[str]) -> DataFrame:
-    """The key and the given typed or text columns of each stored fill, copies counting once."""
-    return typed_fills(fills, market, columns).select(*FILL_KEY, *columns).distinct()
+def with_unparsed(sent: DataFrame) -> DataFrame:
+    """Add ``unparsed`` to text fills: ``field=text``, by the venue's field name, for each amount that does not read."""
 
+    def if_unreadable(name: str) -> Column:
+        field = by_market({market: f"'{market.field_of[name]}='" for market in MARKETS if name in market.field_of})
+        return F.when(amount(name).isNull(), F.concat(F.expr(field), name))
 
-def is_execution(market: Market) -> Column:
-    """Whether a typed fill moves a position."""
-    traded = " AND exec_type IN ('Trade', 'Liquidation')" if market.is_derivative else ""
-    sided = f"side IN ('{market.buy}', '{market.sell}')"
-    return F.expr(f"{sided} AND fill_ts IS NOT NULL AND price > 0 AND quantity > 0{traded}")
+    return sent.withColumn("unparsed", F.sort_array(F.array_compact(F.array(*map(if_unreadable, AMOUNT_FIELDS)))))
+
+
+def distinct_fills(sent: DataFrame, *columns: str) -> DataFrame:
+    """The key and the given columns of each stored fill, typed, copies counting once."""
+    return typed_fills(sent, columns).select(*FILL_KEY, *columns).distinct()
 
 
 def executions(fills: FillTables, *columns: str) -> DataFrame:
     """The key and the given columns of every execution, copies counting once.
 
-    Besides those of :func:`typed_fills`, columns may be ``is_buy``, ``liquidation``, ``opening`` (a
-    spot buy, or a derivative fill that closes nothing) and those in ``DERIVED``. Only what is asked
+    Besides ``FILL_FIELDS`` and ``landed_ts``, columns may be ``is_buy``, ``liquidation``, ``opening``
+    (a spot buy, or a derivative fill that closes nothing) and those in ``DERIVED``. Only what is asked
     for is parsed and shuffled.
     """
     return _derive(_execution_inputs(fills, columns).distinct(), columns)
@@ -99,22 +104,22 @@ def executions_with_copies(fills: FillTables, *columns: str) -> DataFrame:
     return _derive(_execution_inputs(fills, columns), columns)
 
 
-def _execution_inputs(fills: FillTables, columns: Sequence[str]) -> DataFrame:
-    inputs = list(dict.fromkeys(part for name in columns for part in _DERIVED_FROM.get(name, [name])))
-    parsed = ["price", "quantity", "fill_ts", *("closed_size" if name == "opening" else name for name in inputs)]
+@cache
+def _readers() -> dict[str, Column]:
+    time = F.when(F.expr(IS_SPOT), iso_time("fill_ts")).otherwise(epoch_time("fill_ts"))
+    return {**{name: amount(name) for name in AMOUNT_FIELDS}, "fill_ts": time}
 
-    def of_market(market: Market) -> DataFrame:
-        is_buy = f"side = '{market.buy}'"
-        flags = {
-            "is_buy": is_buy,
-            "liquidation": "exec_type = 'Liquidation'" if market.is_derivative else "false",
-            "opening": "closed_size <=> 0" if market.is_derivative else is_buy,
-        }
-        chosen = (f"{flags[name]} AS {name}" if name in flags else name for name in inputs)
-        return typed_fills(fills[market], market, parsed).where(is_execution(market)).selectExpr(*FILL_KEY, *chosen)
 
-    return union_all(map(of_market, fills))
+def _execution_inputs(fills: FillTables, columns: Sequence[str]) -> DataFrame:
+    inputs = list(dict.fromkeys(part for name in columns for part in _DERIVED_FROM.get(name, [name])))
+    needed = ["price", "quantity", "fill_ts", *("closed_size" if name == "opening" else name for name in inputs)]
+    return (
+        typed_fills(sent_fills(fills), needed)
+        .where(IS_EXECUTION)
+        .selectExpr(*FILL_KEY, *(f"{_FLAGS[name]} AS {name}" if name in _FLAGS else name for name in inputs))
+    )
 
 
 def _derive(inputs: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return inputs.selectExpr(*FILL_KEY, *(f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns))
+    chosen = (f"{DERIVED[name]} AS {name}" if name in DERIVED else name for name in columns)
+    return inputs.selectExpr(*FILL_KEY, *chosen)

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fillbook.feeds.records import LIST_ORDER, listed_fills
 from fillbook.functions.times import utc_date
 from fillbook.markets import MARKETS, Market
-from fillbook.operators.rows import first_per_key, union_all
+from fillbook.operators.ordered import ordered_groups, previous, row_number
+from fillbook.operators.rows import first_per_key
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import FILL_KEY, FILL_VALUES, executions, typed_fills
+from fillbook.trading.fills import FILL_KEY, FILL_VALUES, executions, sent_fills, typed_fills
 
 
 def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataFrame:
@@ -18,12 +19,12 @@ def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataF
     ``action``: inserted, updated, unchanged, or kept if no poll listed the fill.
     """
     key = ["account_id", "fill_id"]
-    listings = listed_fills(replies, market, "landed_ts").dropna(subset=["fill_id", market.instrument])
+    listings = listed_fills(replies, [market], "landed_ts").dropna(subset=["fill_id", "instrument"])
     polled = first_per_key(listings, key, [F.desc("poll_ts"), *LIST_ORDER])
-    texts = F.struct(*(name for name in market.fields if name not in key), "landed_ts")
+    texts = F.struct(*(F.col(name).alias(own) for name, own in market.field_of.items() if own not in key), "landed_ts")
 
     def version(fills: DataFrame, name: str) -> DataFrame:
-        typed = typed_fills(fills.withColumn("texts", texts), market, FILL_VALUES)
+        typed = typed_fills(fills.withColumn("texts", texts), FILL_VALUES)
         return typed.select(*key, F.struct("texts", F.struct(*FILL_VALUES).alias("read")).alias(name))
 
     action = """
@@ -31,7 +32,7 @@ def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataF
              WHEN new.read = old.read THEN 'unchanged' ELSE 'updated' END AS action
     """
     return (
-        version(first_per_key(stored, key, ["landed_ts"]), "old")
+        version(first_per_key(sent_fills({market: stored}), key, ["landed_ts"]), "old")
         .join(version(polled, "new"), key, "full")
         .selectExpr(*key, "coalesce(new, old) AS survivor", action)
         .select(*key, "survivor.texts.*", "survivor.read", "action")
@@ -40,13 +41,30 @@ def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataF
 
 def first_listings(replies: DataFrame) -> DataFrame:
     """Each listed fill once, typed, from the poll with the earliest ``arrival`` that lists it."""
+    listings = listed_fills(replies, MARKETS, "arrival").where("fill_id IS NOT NULL")
+    first = first_per_key(listings, ["account_id", "fill_id", "contract_type"], ["arrival", "poll_ts", *LIST_ORDER])
+    return typed_fills(first, FILL_VALUES).select(*FILL_KEY, "poll_ts", *FILL_VALUES)
 
-    def of_market(market: Market) -> DataFrame:
-        listings = listed_fills(replies, market, "arrival").where("fill_id IS NOT NULL")
-        first = first_per_key(listings, ["account_id", "fill_id"], ["arrival", "poll_ts", *LIST_ORDER])
-        return typed_fills(first, market, FILL_VALUES).select(*FILL_KEY, "poll_ts", *FILL_VALUES)
 
-    return union_all(map(of_market, MARKETS))
+def revisions(replies: DataFrame) -> DataFrame:
+    """Every version of a listed fill but its first, with the ``previous`` one and the ``changed_fields``.
+
+    A version is a distinct set of ``FILL_VALUES``, however often it is listed. Versions are numbered
+    in ``revision`` by when they were first seen, and then by their values.
+    """
+    versions = (
+        typed_fills(listed_fills(replies, MARKETS).where("fill_id IS NOT NULL"), FILL_VALUES)
+        .groupBy(*FILL_KEY, *FILL_VALUES)
+        .agg(F.min("poll_ts").alias("first_seen"), F.max("poll_ts").alias("last_seen"))
+    )
+    changed = ", ".join(f"if({name} <=> previous.{name}, NULL, '{name}')" for name in FILL_VALUES)
+    return (
+        ordered_groups(versions, FILL_KEY, ["first_seen", *FILL_VALUES])
+        .running(revision=row_number().before(), previous=previous(F.struct(*FILL_VALUES)))
+        .rows()
+        .where("revision > 0")
+        .withColumn("changed_fields", F.expr(f"array_compact(array({changed}))"))
+    )
 
 
 def ledger_rows(fills: FillTables) -> DataFrame:

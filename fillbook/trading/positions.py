@@ -36,7 +36,8 @@ def open_positions(positions: DataFrame, symbol: str | None = None) -> DataFrame
 
 def held(sent_positions: DataFrame) -> DataFrame:
     """Which symbols are open in which snapshot or poll, under which contract type, going by rows of text."""
-    return with_parsed(sent_positions, position_value=amount("position_value")).where(IS_OPEN).select(*POSITION).distinct()
+    valued = with_parsed(sent_positions, position_value=amount("position_value"))
+    return valued.where(IS_OPEN).select(*POSITION).distinct()
 
 
 def held_in_polls(replies: DataFrame) -> DataFrame:

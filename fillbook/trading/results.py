@@ -14,6 +14,8 @@ from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.temporal import as_of_join
 from fillbook.trading.positions import POSITION, POSITION_KEY, held_in_polls, held_now
 
+ORDER = [*POSITION_KEY, "order_id"]
+
 
 def for_symbols(closed_pnl: DataFrame, symbols: str | Iterable[str]) -> DataFrame:
     """The distinct records of one symbol or of several."""
@@ -40,13 +42,12 @@ def with_first_result(closing_fills: DataFrame, closed_pnl: DataFrame, within: t
 
     With time running backwards, that is the last result at or before the fill.
     """
-    order = ["account_id", "contract_type", "symbol", "order_id"]
     results = closed_pnl.where("order_id IS NOT NULL").selectExpr(
-        *order, "-unix_micros(closed_ts) AS _ago", "~pnl_id AS _lowest_last", "struct(pnl_id, closed_ts, pnl) AS result"
+        *ORDER, "-unix_micros(closed_ts) AS _ago", "~pnl_id AS _lowest_last", "struct(pnl_id, closed_ts, pnl) AS result"
     )
     fills = closing_fills.withColumn("_ago", -F.unix_micros("fill_ts"))
     return (
-        as_of_join(fills, results, order, "_ago", "result", ties=["_lowest_last"])
+        as_of_join(fills, results, ORDER, "_ago", "result", ties=["_lowest_last"])
         .withColumn("result", F.expr(f"if(unix_micros(result.closed_ts) + _ago <= {micros(within)}, result, NULL)"))
         .select(*closing_fills.columns, "result.*")
     )

@@ -1,8 +1,16 @@
 """Rolling fills up into trades.
 
-Each market has its own idea of a trade: the inverse fills of one match, a single linear fill, the
-fills of a spot order on one day. All three roll-ups take typed fills and a ``scope``, which is the
-account for stored history and the poll for polled fills, and return the same columns:
+Each market has its own idea of a trade:
+
+inverse
+    the fills of one match and side, priced by their value in coins. It ranks by its last fill, and
+    one closing fill keeps all of it from being an opening trade.
+linear
+    a single fill that opens or adds to a position.
+spot
+    the fills of one order on one day, at the plain mean of their prices. It ranks by its first fill.
+
+One aggregation serves all three, for the stored history, for polls and for streams. A trade has:
 
 ``contract_type``, ``instrument``, ``trade_ref``, ``side``
     which trade it is; ``trade_ref`` is the match number, the fill id or the order id
@@ -23,148 +31,117 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.entries import entry_price
 from fillbook.functions.times import utc_date
-from fillbook.functions.values import TOTAL, ratio, sum_or_zero
-from fillbook.markets import INVERSE, LINEAR, SPOT, Market
+from fillbook.functions.values import ratio
+from fillbook.markets import AMOUNT_FIELDS, INVERSE, LINEAR, SPOT, Market, by_market
 from fillbook.operators.ordered import ordered_groups, row_number
 from fillbook.operators.rows import first_per_key, top_per_key, union_all
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import INSTRUMENT, distinct_fills
+from fillbook.trading.fills import HOLDING, INSTRUMENT, IS_INVERSE, IS_SPOT, sent_fills, typed_fills
 
 ACCOUNT = ("account_id",)
 TRADE = [*INSTRUMENT, "trade_ref", "side"]
 
-_DERIVATIVE_INPUT = ["instrument", "side", "exec_type", "price", "quantity", "exec_value", "fee", "closed_size"]
-_ROLLUP_INPUT = {
-    INVERSE: [*_DERIVATIVE_INPUT, "fill_ts", "cross_seq"],
-    LINEAR: [*_DERIVATIVE_INPUT, "fill_ts"],
-    SPOT: ["instrument", "side", "order_id", "price", "quantity", "fee", "fill_ts"],
-}
+_TRADE_REF = by_market({INVERSE: "cross_seq", LINEAR: "fill_id", SPOT: "order_id"})
+_IS_USABLE = by_market(
+    {
+        INVERSE: "cross_seq IS NOT NULL AND side IS NOT NULL",
+        LINEAR: "exec_type = 'Trade' AND closed_size = 0",
+        SPOT: " AND ".join(f"{name} IS NOT NULL" for name in ("order_id", "side", "price", "quantity", "fee")),
+    }
+)
+_PRICE_WEIGHT = f"if({IS_INVERSE}, exec_value, 1)"
+_SUMMED = ("quantity", "exec_value", "fee", "closed_size")
+
 
+def of_exec_type(fills: DataFrame, exec_type: str) -> DataFrame:
+    """Leave out the inverse fills of any other execution type."""
+    return fills.where(~F.expr(IS_INVERSE) | (F.col("exec_type") == exec_type))
 
-def rollup_input(fills: DataFrame, market: Market, *also: str) -> DataFrame:
-    """A market's stored fills, typed and without copies, with what its roll-up needs and the columns in ``also``."""
-    return distinct_fills(fills, market, [*_ROLLUP_INPUT[market], *also])
 
+def of_spot_side(fills: DataFrame, side: str | None) -> DataFrame:
+    """Leave out the spot fills of any other side, if one is given."""
+    return fills if side is None else fills.where(~F.expr(IS_SPOT) | (F.col("side") == side))
 
-def of_exec_type(fills: DataFrame, exec_type: str = "Trade") -> DataFrame:
-    """The derivative fills of exactly one execution type."""
-    return fills.where(F.col("exec_type") == exec_type)
+
+def trade_fills(sent: DataFrame, exec_type: str = "Trade", spot_side: str | None = SPOT.buy) -> DataFrame:
+    """Of fills as text, those that are part of a trade, typed and with their ``trade_ref``."""
+    return (
+        typed_fills(of_spot_side(of_exec_type(sent, exec_type), spot_side))
+        .where(f"instrument IS NOT NULL AND fill_ts IS NOT NULL AND {_IS_USABLE}")
+        .withColumn("trade_ref", F.expr(_TRADE_REF))
+    )
 
 
-def inverse_trades(
-    fills: DataFrame, scope: Sequence[str] = ACCOUNT, exec_type: str = "Trade", also: Sequence[Column] = ()
-) -> DataFrame:
-    """One trade per symbol, match number and side; ``also`` are further aggregates to compute.
+def trade_totals(fills: DataFrame, scope: Sequence[str] = ACCOUNT, also: Sequence[Column] = ()) -> DataFrame:
+    """Sum :func:`trade_fills` per trade within a ``scope``; ``also`` are further aggregates to compute.
 
-    The price is weighted by the fills' value in coins. A trade ranks by its last fill, and one
-    closing fill keeps all of it from being an opening trade.
+    Dividing decimals is slow, so prices are left to :func:`priced`, for the trades that are kept.
     """
+    # An unreadable amount counts 0 in an inverse trade, but stays null in a linear one.
+    sums = (F.expr(f"coalesce(sum({name}), if({IS_INVERSE}, 0, NULL)) AS {name}") for name in _SUMMED)
     return (
-        of_exec_type(fills, exec_type)
-        .where("fill_ts IS NOT NULL AND instrument IS NOT NULL AND cross_seq IS NOT NULL AND side IS NOT NULL")
-        .withColumnRenamed("cross_seq", "trade_ref")
-        .groupBy(*scope, *TRADE)
+        fills.groupBy(*scope, *TRADE, F.when(F.expr(IS_SPOT), utc_date("fill_ts")).alias("order_date"))
         .agg(
-            F.expr("sum(price * exec_value) AS _weighted"),
-            F.expr("sum(if(price IS NULL, NULL, exec_value)) AS _weight"),
-            *(sum_or_zero(name).alias(name) for name in ("quantity", "exec_value", "fee", "closed_size")),
-            F.count("*").alias("fills"),
-            F.min("fill_ts").alias("trade_ts"),
-            F.max("fill_ts").alias("rank_ts"),
+            F.expr(f"sum(price * {_PRICE_WEIGHT}) AS weighted_prices"),
+            F.expr(f"sum(if(price IS NULL, NULL, {_PRICE_WEIGHT})) AS weight"),
+            *sums,
+            F.expr("count(*) AS fills"),
+            F.expr("min(fill_ts) AS trade_ts"),
+            F.expr(f"if({IS_SPOT}, min(fill_ts), max(fill_ts)) AS rank_ts"),
             *also,
         )
-        .withColumns({**_mean_price("_weighted", "_weight"), "opening": F.expr("closed_size = 0")})
-        .drop("_weighted", "_weight")
+        .withColumn("opening", F.expr(f"if({IS_SPOT}, side = '{SPOT.buy}', closed_size = 0)"))
     )
 
 
-def linear_trades(fills: DataFrame) -> DataFrame:
-    """The linear fills that open or add to a position, each a trade of its own. Other columns pass through."""
-    return (
-        of_exec_type(fills)
-        .where("fill_ts IS NOT NULL AND closed_size = 0")
-        .withColumns(
-            {
-                **{name: F.expr(f"CAST({name} AS {TOTAL})") for name in ("quantity", "exec_value", "fee", "closed_size")},
-                "price": F.expr("double(price)"),
-                "entry_price": entry_price("price"),
-            }
-        )
-        .selectExpr(
-            "* EXCEPT (fill_ts, exec_type)",
-            "fill_id AS trade_ref",
-            "1L AS fills",
-            "fill_ts AS trade_ts",
-            "fill_ts AS rank_ts",
-            "true AS opening",
-        )
-    )
+def priced(totals: DataFrame) -> DataFrame:
+    """Make trades of totals. The entry price is rounded from the decimal quotient, as a double may miss a tie."""
+    parts = ("weighted_prices", "weight")
+    return totals.withColumns({"price": ratio(*parts), "entry_price": entry_price(F.try_divide(*parts))}).drop(*parts)
 
 
-def is_usable_spot_fill() -> Column:
-    """Whether a typed spot fill has everything an order needs."""
-    needed = ("order_id", "instrument", "side", "price", "quantity", "fee", "fill_ts")
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in needed))
+def newest_opening(totals: DataFrame, ties: Sequence[Column | str], scope: Sequence[str] = ACCOUNT) -> DataFrame:
+    """The newest opening trade of each instrument, priced; among equally new ones, the first by ``ties``."""
+    return priced(first_per_key(totals.where("opening"), [*scope, *INSTRUMENT], [F.desc("rank_ts"), *ties]))
 
 
-def spot_orders(fills: DataFrame, scope: Sequence[str] = ACCOUNT, side: str | None = None) -> DataFrame:
-    """One trade per order, product, side and ``order_date``, for both sides or exactly one.
+def stored_trades(fills: FillTables, exec_type: str = "Trade", spot_side: str | None = SPOT.buy) -> DataFrame:
+    """The trades in the fill history: by default all inverse trades, opening linear fills and spot buy orders."""
+    return priced(trade_totals(_without_copies(trade_fills(sent_fills(fills), exec_type, spot_side))))
 
-    The price is the plain mean of the fills' prices, and an order that crosses midnight is two trades.
-    """
-    if side is not None:
-        fills = fills.where(F.col("side") == side)
-    absent = F.lit(None).cast(TOTAL)
-    return (
-        fills.where(is_usable_spot_fill())
-        .withColumnRenamed("order_id", "trade_ref")
-        .groupBy(*scope, *TRADE, utc_date("fill_ts").alias("order_date"))
-        .agg(
-            F.sum("price").alias("_prices"),
-            F.sum("quantity").alias("quantity"),
-            F.sum("fee").alias("fee"),
-            F.count("*").alias("fills"),
-            F.min("fill_ts").alias("trade_ts"),
-        )
-        .withColumns(
-            {
-                **_mean_price("_prices", "fills"),
-                "exec_value": absent,
-                "closed_size": absent,
-                "rank_ts": F.col("trade_ts"),
-                "opening": F.col("side") == SPOT.buy,
-            }
-        )
-        .drop("_prices")
-    )
 
+def inverse_trades(inverse_fills: DataFrame, exec_type: str = "Trade") -> DataFrame:
+    """The stored inverse fills of one execution type, rolled up per symbol, match number and side."""
+    return stored_trades({INVERSE: inverse_fills}, exec_type=exec_type)
 
-def _mean_price(weighted: str, weight: str) -> dict[str, Column]:
-    """The entry price is rounded from the decimal quotient, since a double can fall on either side of a tie."""
-    return {"price": ratio(weighted, weight), "entry_price": entry_price(F.try_divide(weighted, weight))}
 
+def linear_opening_fills(linear_fills: DataFrame) -> DataFrame:
+    """The stored linear fills that open or add to a position, typed."""
+    return _without_copies(trade_fills(sent_fills({LINEAR: linear_fills})), "order_id")
 
-def stored_trades(fills: FillTables) -> DataFrame:
-    """The trades in the fill history: all inverse trades, opening linear fills and spot buy orders.
 
-    ``last_fill_id`` is a derivative trade's greatest fill id.
-    """
-    rollups = {
-        INVERSE: lambda typed: inverse_trades(typed, also=[F.max("fill_id").alias("last_fill_id")]),
-        LINEAR: lambda typed: linear_trades(typed).withColumnRenamed("fill_id", "last_fill_id"),
-        SPOT: lambda typed: spot_orders(typed, side=SPOT.buy).withColumn("last_fill_id", F.lit(None)),
-    }
-    return union_all(rollups[market](rollup_input(table, market)) for market, table in fills.items())
+def spot_orders(spot_fills: DataFrame, side: str | None = None) -> DataFrame:
+    """The stored spot fills of both sides or of exactly one, rolled up per order and ``order_date``."""
+    return stored_trades({SPOT: spot_fills}, spot_side=side)
 
 
-def newest_opening(trades: DataFrame, ties: Sequence[Column | str], scope: Sequence[str] = ACCOUNT) -> DataFrame:
-    """The newest opening trade of each instrument; among equally new ones, the first by ``ties``."""
-    return first_per_key(trades.where("opening"), [*scope, *INSTRUMENT], [F.desc("rank_ts"), *ties])
+def newest_stored(fills: FillTables) -> DataFrame:
+    """Each account's newest opening trade per instrument in the history.
 
+    Equally new derivative trades go by the greatest fill id, spot orders by the lowest order id.
+    """
 
-def newest_stored(fills: FillTables) -> DataFrame:
-    """Each account's newest opening trade per instrument in the history; ties go by fill id, then order id."""
-    return newest_opening(stored_trades(fills), [F.desc("last_fill_id"), "trade_ref"])
+    def of_market(market: Market) -> DataFrame:
+        usable = trade_fills(sent_fills({market: fills[market]}))
+        if market is LINEAR:
+            # A linear fill is a whole trade, so all but the newest can go before any shuffle.
+            return priced(trade_totals(first_per_key(usable, HOLDING, [F.desc("fill_ts"), F.desc("fill_id")])))
+        if market is SPOT:
+            return newest_opening(trade_totals(_without_copies(usable)), ["trade_ref"])
+        totals = trade_totals(_without_copies(usable), also=[F.max("fill_id").alias("last_fill_id")])
+        return newest_opening(totals, [F.desc("last_fill_id")]).drop("last_fill_id")
+
+    return union_all(map(of_market, fills))
 
 
 def traded_instruments(trades: DataFrame) -> DataFrame:
@@ -178,6 +155,11 @@ def most_recent(trades: DataFrame, count: int = 5) -> DataFrame:
 
 
 def newest_first(trades: DataFrame) -> DataFrame:
-    """All of each account's trades, numbered from the newest in ``recency``."""
-    aged = trades.withColumn("_age", -F.unix_micros("rank_ts"))
+    """All of each account's trades with their price, quantity and fee, numbered from the newest in ``recency``."""
+    shown = ("price", "quantity", "fee", "trade_ts", "rank_ts")
+    aged = trades.selectExpr(*ACCOUNT, *TRADE, *shown, "-unix_micros(rank_ts) AS _age")
     return ordered_groups(aged, ACCOUNT, ["_age", *TRADE]).running(recency=row_number()).rows().drop("_age")
+
+
+def _without_copies(fills: DataFrame, *also: str) -> DataFrame:
+    return fills.select(*ACCOUNT, "fill_id", *TRADE, *AMOUNT_FIELDS, "fill_ts", *also).distinct()

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.functions.values import amount, epoch_time, iso_time
 from fillbook.markets import Market
 from fillbook.operators.rows import union_all, with_parsed
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import value_readers
 
 
 def faulty_fills(fills: FillTables) -> DataFrame:
@@ -33,19 +33,19 @@ def _faulty(fills: DataFrame, market: Market) -> DataFrame:
 
 def _problems(market: Market) -> dict[str, Column]:
     """Per checked field, the first thing wrong with it, or null."""
-    readers = value_readers(market)
+    read_time = epoch_time if market.is_derivative else iso_time
     any_text = F.lit(None)
     beyond_missing = {
         "order_id": any_text,
         "exec_type": any_text,
         "cross_seq": any_text,
         "side": F.when(~F.col("side").isin(market.buy, market.sell), "unknown_side"),
-        market.price: _must_be_positive(readers["price"]),
-        market.quantity: _must_be_positive(readers["quantity"]),
-        market.fee: _must_read(readers["fee"]),
-        market.time: _must_read(readers["fill_ts"]),
-        "exec_value": _must_read(readers["exec_value"]),
-        "closed_size": _must_read(readers["closed_size"]),
+        market.price: _must_be_positive(amount(market.price)),
+        market.quantity: _must_be_positive(amount(market.quantity)),
+        market.fee: _must_read(amount(market.fee)),
+        market.time: _must_read(read_time(market.time)),
+        "exec_value": _must_read(amount("exec_value")),
+        "closed_size": _must_read(amount("closed_size")),
     }
     missing = {field: f"{field} IS NULL" for field in beyond_missing if field in market.fields}
     if market.is_derivative:

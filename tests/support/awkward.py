@@ -23,7 +23,23 @@ _INSTRUMENTS = {
     LINEAR: ("ZORVUSDT", "ZORVUSDT", 'Ü"\\USDT', "ZORV"),
     SPOT: ("ZORV-USD", "ZORV-USD", "QUAM-USD", "-USD", "ZORV"),
 }
-_ODD_AMOUNTS = (None, "", "NaN", "1,250.5", "0", "-1", "1e10", ".5", "5.", "0x10", " 2 ", "+6.1e-05", "0.000000005", "١", "1\n")
+_ODD_AMOUNTS = (
+    None,
+    "",
+    "NaN",
+    "1,250.5",
+    "0",
+    "-1",
+    "1e10",
+    ".5",
+    "5.",
+    "0x10",
+    " 2 ",
+    "+6.1e-05",
+    "0.000000005",
+    "١",
+    "1\n",
+)
 _ODD_EPOCHS = (None, "", "-1", "0", "1677628800000", "1.6776288e9", "4102444800.1234567", "soon")
 _ODD_ISO_TIMES = (
     None,
@@ -36,7 +52,19 @@ _ODD_ISO_TIMES = (
     "2023-02-28T23:59:59.999999999Z",
     "1969-12-31T23:59:59.5Z",
 )
-_BROKEN_BODIES = (None, "", " ", "<html>busy</html>", '{"result": [', "[]", "null", "{} {}", "{'a': 1}", '{"a": NaN}', '{"a": 1,}')
+_BROKEN_BODIES = (
+    None,
+    "",
+    " ",
+    "<html>busy</html>",
+    '{"result": [',
+    "[]",
+    "null",
+    "{} {}",
+    "{'a': 1}",
+    '{"a": NaN}',
+    '{"a": 1,}',
+)
 _NOT_LISTS = (None, [], {}, "none", 7)
 _NOT_RECORDS = (None, 5, "text", "", [], [1], {}, True)
 
@@ -54,7 +82,9 @@ def write_awkward_tables(folder: Path, seed: int) -> str:
         last_logged=make.state(),
         journal_responses=make.with_copies([row for turn in range(22) for row in make.read(turn)]),
         journal_patches=make.with_copies([make.patch(number) for number in range(150)]),
-        trader_accounts=[{"account_id": 1, "database_id": 'db-"1"'}, {"account_id": 2}, {"account_id": 3, "database_id": ""}],
+        trader_accounts=[
+            {"account_id": 1, "database_id": 'db-"1"'}, {"account_id": 2}, {"account_id": 3, "database_id": ""}
+        ],
     )
 
 
@@ -76,13 +106,15 @@ class _Maker(random.Random):
 
     def instant(self) -> datetime:
         nudge = timedelta(microseconds=self.mostly(0, (1, -1, 500_000), 0.25))
-        return _MIDNIGHT + timedelta(days=self.mostly(0, (-9, -1, 1, 2), 0.2), minutes=5 * self.randint(-18, 18)) + nudge
+        days = self.mostly(0, (-9, -1, 1, 2), 0.2)
+        return _MIDNIGHT + timedelta(days=days, minutes=5 * self.randint(-18, 18)) + nudge
 
     def amount(self, *usual: str) -> str | None:
         return self.mostly(self.choice(usual), _ODD_AMOUNTS)
 
     def sent_fill(self, market: Market, number: int) -> dict:
         when = self.instant()
+        time, odd_times = (epoch(when), _ODD_EPOCHS) if market.is_derivative else (iso(when), _ODD_ISO_TIMES)
         values = {
             "fill_id": f"{self.choice('aBé😀ｚ')}{number}" if number % 3 else f"f{number}",
             "order_id": self.mostly(f"o{self.randrange(6)}", (None, "")),
@@ -95,7 +127,7 @@ class _Maker(random.Random):
             market.price: self.amount("100", "1.000005", "0.015625", "100.123455", "99.99999999", "7"),
             market.quantity: self.amount("1", "1", "2", "3", "0.1", "0.2", "0.3"),
             market.fee: self.amount("0.01", "-0.002", "0"),
-            market.time: self.mostly(epoch(when), _ODD_EPOCHS) if market.is_derivative else self.mostly(iso(when), _ODD_ISO_TIMES),
+            market.time: self.mostly(time, odd_times),
         }
         return {name: values[name] for name in market.fields}
 
@@ -106,7 +138,7 @@ class _Maker(random.Random):
         """A record with some numbers bare, some nulls left out and sometimes a field that nobody declared."""
         listed = {}
         for name, text in record.items():
-            bare = text is not None and text.isascii() and text.replace(".", "", 1).isdigit() and text.strip(".") == text
+            bare = text and text.isascii() and text.replace(".", "", 1).isdigit() and text.strip(".") == text
             if text is not None or self.random() < 0.5:
                 listed[name] = json.loads(text) if bare and len(text) != 18 and self.random() < 0.5 else text
         extra = self.mostly({}, ({"venue note": None}, {"Side": "x", "tier": {"a": [1]}}), 0.15)
@@ -114,7 +146,10 @@ class _Maker(random.Random):
 
     def attempts(self, envelope: dict, body: dict) -> list[dict]:
         """One request: usually a good response, sometimes a failure, sometimes both or a stale retry."""
-        good = {"status": 200, "body": json.dumps(body, ensure_ascii=self.random() < 0.5, indent=self.mostly(None, (1,)))}
+        good = {
+            "status": 200,
+            "body": json.dumps(body, ensure_ascii=self.random() < 0.5, indent=self.mostly(None, (1,))),
+        }
         bad = self.choice(({**good, "status": self.choice((500, None))}, {**good, "body": self.choice(_BROKEN_BODIES)}))
         outcomes = self.mostly([good], ([bad], [bad, good], [bad, good], [good, {**good, "body": "{}"}]), 0.12)
         return [{**envelope, **outcome, "response_id": next(self._response_ids)} for outcome in outcomes]
@@ -132,7 +167,9 @@ class _Maker(random.Random):
         """What a poll lists changes only now and then: a fill comes, goes or has its fee revised."""
         fills = self._listed.setdefault((account, market), [self.sent_fill(market, 3 * n) for n in range(9)])
         if self.random() < 0.4:
-            fills.insert(0, {**self.choice(fills), "fill_id": self.mostly(f"f{next(self._fill_numbers)}", (None,), 0.2)})
+            fills.insert(
+                0, {**self.choice(fills), "fill_id": self.mostly(f"f{next(self._fill_numbers)}", (None,), 0.2)}
+            )
         if self.random() < 0.3:
             fills[self.randrange(len(fills))] = self.sent_fill(market, next(self._fill_numbers))
         if self.random() < 0.2:
@@ -147,11 +184,16 @@ class _Maker(random.Random):
             lists.append((market.feed, market.contract_type, self.recent_fills(account, market)))
             if market.is_derivative:
                 asked = self.mostly(market.contract_type, (None, "options", "spot"))
-                closed = [{**self.position(market), "pnl": self.amount("-1.5"), "created_at": epoch(self.instant())} for _ in "ab"]
+                closed = [
+                    {**self.position(market), "pnl": self.amount("-1.5"), "created_at": epoch(self.instant())}
+                    for _ in "ab"
+                ]
                 lists.append(("positions", asked, [self.as_listed(self.position(market)) for _ in range(5)]))
                 lists.append(("closed_pnl", asked, [self.as_listed(record) for record in closed]))
             else:
-                wallets = [self.as_listed({"uuid": self.mostly(f"w{n}", (None,), 0.3)}) for n in range(self.randrange(4))]
+                wallets = [
+                    self.as_listed({"uuid": self.mostly(f"w{n}", (None,), 0.3)}) for n in range(self.randrange(4))
+                ]
                 lists.append((self.mostly("accounts", ("candles",), 0.1), None, wallets))
 
         rows, delay = [], self.mostly(0, (10, 25, 60), 0.3)
@@ -212,9 +254,13 @@ class _Maker(random.Random):
         def date() -> dict:
             return tagged("date", {"start": iso(self.instant())[: self.choice((10, 19, 19, 19, 30))]})
 
-        result = self.choice((("number", 2.5), ("string", "{}"), ("boolean", False), ("date", {"z": [1, "é"], "a": None})))
+        result = self.choice(
+            (("number", 2.5), ("string", "{}"), ("boolean", False), ("date", {"z": [1, "é"], "a": None}))
+        )
         usual = {
-            "Name": tagged("title", [{"text": {"content": text}} for text in self.sample(["trade", "x"], self.randrange(3))]),
+            "Name": tagged(
+                "title", [{"text": {"content": text}} for text in self.sample(["trade", "x"], self.randrange(3))]
+            ),
             "Asset": chosen("ZORVUSD", "ZORVUSD", "ZORV-USD", "ZORV", "NONE"),
             "Side": chosen("Long", "Long", "Short", "long"),
             "Exchange": chosen("Bybit"),
@@ -223,17 +269,31 @@ class _Maker(random.Random):
             "Exit Price": tagged("number", self.choice((110.5, 100, 90))),
             "Entry Date": self.mostly(date(), (tagged("date", {"start": "2023-03-01T00:00:00"}),), 0.5),
             "Exit Date": date(),
-            "Tags": tagged("multi_select", [{"name": self.choice(("a", "A", "b", None))} for _ in range(self.randrange(4))]),
+            "Tags": tagged(
+                "multi_select", [{"name": self.choice(("a", "A", "b", None))} for _ in range(self.randrange(4))]
+            ),
             "Notes": tagged("string", self.choice(("Broke out", " broke OUT ", "pulled back", "", "?"))),
             self.choice(("notes", "a.b `c`", "", "Reviewed")): tagged("checkbox", self.random() < 0.5),
             "Score": tagged("formula", tagged(*result)),
         }
-        return {name: self.spoiled(value) for name, value in self.sample(list(usual.items()), len(usual) - self.randrange(2))}
+        return {
+            name: self.spoiled(value)
+            for name, value in self.sample(list(usual.items()), len(usual) - self.randrange(2))
+        }
 
     def spoiled(self, value: dict) -> object:
         kind = value["type"]
         payload = self.choice((None, "5", 5, True, [], {}, [3], {"name": 1, "start": 2}))
-        odd = (tagged(kind, payload), tagged(kind, payload), {kind: value[kind]}, {"type": kind}, tagged("url", "x"), {}, None, 3)
+        odd = (
+            tagged(kind, payload),
+            tagged(kind, payload),
+            {kind: value[kind]},
+            {"type": kind},
+            tagged("url", "x"),
+            {},
+            None,
+            3,
+        )
         return self.mostly(value, odd, 0.1)
 
     def read(self, turn: int) -> list[dict]:
@@ -244,18 +304,25 @@ class _Maker(random.Random):
         edited = self.choice(list(pages))
         pages[edited] = pages[edited] | dict(self.sample(list(self.properties().items()), 3))
         listed = [
-            {"id": self.mostly(page_id, (None, "p1"), 0.03), "created_time": self.mostly(iso(self.instant()), _ODD_ISO_TIMES)}
+            {
+                "id": self.mostly(page_id, (None, "p1"), 0.03),
+                "created_time": self.mostly(iso(self.instant()), _ODD_ISO_TIMES),
+            }
             | self.mostly({"properties": sent}, ({}, {"properties": None}, {"properties": [1]}), 0.02)
             for page_id, sent in pages.items()
         ]
         listed = [self.mostly(page, _NOT_RECORDS, 0.02) for page in listed]
         envelope = {"account_id": account, "poll_ts": _MIDNIGHT + timedelta(hours=turn)}
         halves = enumerate((listed[:12], self.mostly(listed[12:], _NOT_LISTS, 0.1)), start=1)
-        return [row for page, results in halves for row in self.attempts({**envelope, "page": page}, {"results": results})]
+        return [
+            row for page, results in halves for row in self.attempts({**envelope, "page": page}, {"results": results})
+        ]
 
     def patch(self, number: int) -> dict:
         names = ("Name", "Notes", "notes", "Tags", "New", "Other", "a.b `c`")
-        change = self.choice((None, {"name": self.choice(names)}, {"name": self.choice(names)}, {"number": {}}, {"type": {}}))
+        change = self.choice(
+            (None, {"name": self.choice(names)}, {"name": self.choice(names)}, {"number": {}}, {"type": {}})
+        )
         change = self.mostly(change, ({}, {"name": 5}, {"name": None}, {"name": "x", "url": {}}, "drop", []), 0.1)
         patch = self.mostly({self.choice(names): change}, ({}, {"Name": None, "Tags": None}, [1], None))
         body = self.mostly(json.dumps({"properties": patch}), _BROKEN_BODIES)

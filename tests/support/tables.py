@@ -54,7 +54,9 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
-def fill(minutes: float = 0, side: str | None = "Buy", quantity: object = 1, price: object = 100, **other: object) -> dict:
+def fill(
+    minutes: float = 0, side: str | None = "Buy", quantity: object = 1, price: object = 100, **other: object
+) -> dict:
     """A derivative fill that fits both the inverse and the linear table."""
     number = next(_ids)
     sent = {
@@ -124,10 +126,15 @@ def response(feed: str, records: object, minutes: float = 0, **envelope: object)
     }
 
 
-def inverse_poll(minutes: float, fills: list[dict], held: Iterable[str] = ("BTCUSD",), **envelope: object) -> list[dict]:
+def inverse_poll(
+    minutes: float, fills: list[dict], held: Iterable[str] = ("BTCUSD",), **envelope: object
+) -> list[dict]:
     """A poll that lists inverse fills and shows the symbols in ``held`` as open."""
     positions = [{"symbol": symbol, "side": "Buy", "size": 1, "position_value": "0.5"} for symbol in held]
-    return [response("positions", positions, minutes, **envelope), response("inverse_fills", fills, minutes, **envelope)]
+    return [
+        response("positions", positions, minutes, **envelope),
+        response("inverse_fills", fills, minutes, **envelope),
+    ]
 
 
 def tagged(kind: str, payload: object) -> dict:
@@ -138,15 +145,17 @@ def tagged(kind: str, payload: object) -> dict:
 def journal_read(pages: Mapping[str, dict], minutes: float = 0, **envelope: object) -> dict:
     """A good response of a journal database that lists pages, given as properties by page id."""
     results = [{"id": page_id, "created_time": iso(START), "properties": sent} for page_id, sent in pages.items()]
-    body = json.dumps({"results": results})
-    return {"response_id": next(_ids), "account_id": 1, "poll_ts": at(minutes), "page": 1, "status": 200, "body": body} | envelope
+    usual = {"response_id": next(_ids), "account_id": 1, "poll_ts": at(minutes), "page": 1, "status": 200}
+    return {**usual, "body": json.dumps({"results": results}), **envelope}
 
 
-def land_file(folder: Path, responses: Iterable[dict | str]) -> None:
+def land_file(folder: Path, responses: Iterable[dict | str]) -> Path:
     """Land responses as one JSON Lines file, as a poller would. Text is written as it is."""
     folder.mkdir(parents=True, exist_ok=True)
     lines = (line if isinstance(line, str) else json.dumps(line, default=iso) for line in responses)
-    (folder / f"poll-{next(_ids):08d}.json").write_text("\n".join(lines) + "\n")
+    file = folder / f"poll-{next(_ids):08d}.json"
+    file.write_text("\n".join(lines) + "\n")
+    return file
 
 
 def add_to_table(folder: Path, name: str, rows: Iterable[Mapping]) -> None:

@@ -1,5 +1,7 @@
 """The command line reaches every job."""
 
+import logging
+
 import pytest
 
 from fillbook.cli import main
@@ -21,6 +23,12 @@ def inputs(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(autouse=True)
+def log_level_restored():
+    yield
+    logging.getLogger("fillbook").setLevel(logging.NOTSET)
+
+
 @pytest.mark.parametrize(
     ("command", "table", "rows"),
     [
@@ -39,7 +47,8 @@ def inputs(spark, tmp_path_factory):
     ],
 )
 def test_a_command_writes_a_table_that_plain_spark_reads(spark, inputs, tmp_path, command, table, rows):
-    main([word.replace("OUT", str(tmp_path)) if "OUT" in word else word.replace("IN", inputs) for word in command.split()])
+    words = command.split()
+    main([word.replace("OUT", str(tmp_path)) if "OUT" in word else word.replace("IN", inputs) for word in words])
     assert spark.read.parquet(str(tmp_path / table)).count() == rows
 
 
@@ -48,6 +57,20 @@ def test_journals_are_exported_as_json_lines(spark, inputs, tmp_path):
     assert spark.read.json(str(tmp_path)).count() == 1
 
 
+def test_restored_responses_feed_a_job_and_its_old_versions_are_listed(spark, inputs, tmp_path, capsys):
+    main(["restore", "--tables", inputs, "--output", f"{tmp_path}/landing", "--journals"])
+    for _ in range(3):
+        main(["--quiet", "export-journals", "--landing", f"{tmp_path}/landing", "--output", f"{tmp_path}/export"])
+    main(["obsolete", f"{tmp_path}/export"])
+    (oldest,) = capsys.readouterr().out.splitlines()
+    assert "part=0000000000-" in oldest and spark.read.json(oldest).count() == 1
+
+
+def test_a_stream_takes_no_time_to_start_from():
+    with pytest.raises(SystemExit):
+        main("journal --landing a --journal b --state c --catch-up --landed-since 2023-01-01".split())
+
+
 def test_every_query_is_listed_with_what_it_does(capsys):
     main(["queries"])
     lines = capsys.readouterr().out.splitlines()

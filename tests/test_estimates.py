@@ -18,7 +18,7 @@ from fillbook.plans import estimates, sql
 from fillbook.plans.catalog import named_queries
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import rows_of, sql_rows
-from tests.support.tables import at, fill, frame, spot_fill, write_tables
+from tests.support.tables import fill, frame, spot_fill, write_tables
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -76,7 +76,8 @@ def test_fill_size_quantiles_are_within_half_a_percentile(spark, folder, ledger)
 
 def test_landing_delays_are_within_a_fifth_of_a_percentile(spark, folder):
     fills = exact(folder, sql.statement("stored_fills")).dropna(subset="fill_ts")
-    delays = (fills.landed_ts - fills.fill_ts).dt.total_seconds().groupby([fills.contract_type, fills.landed_ts.dt.date]).agg(list)
+    seconds = (fills.landed_ts - fills.fill_ts).dt.total_seconds()
+    delays = seconds.groupby([fills.contract_type, fills.landed_ts.dt.date]).agg(list)
     rows = rows_of(estimates.approx_landing_delay(spark, folder))
     assert len(rows) == len(delays)
     for *day, count, late, p50, p99, longest in rows:
@@ -89,7 +90,9 @@ def test_landing_delays_are_within_a_fifth_of_a_percentile(spark, folder):
 def test_heavy_accounts_are_all_found(spark, folder, ledger):
     counts = Counter(zip(ledger.contract_type, ledger.instrument, ledger.account_id))
     totals = Counter(zip(ledger.contract_type, ledger.instrument))
-    found = {tuple(key): (count, total) for *key, count, total in rows_of(estimates.approx_heavy_accounts(spark, folder))}
+    found = {
+        tuple(key): (count, total) for *key, count, total in rows_of(estimates.approx_heavy_accounts(spark, folder))
+    }
     assert {key for key, count in counts.items() if count >= 0.02 * totals[key[:2]]} <= set(found)
     for key, (count, total) in found.items():
         assert total == totals[key[:2]] and counts[key] >= 0.01 * total and abs(count - counts[key]) <= 0.01 * total
@@ -97,8 +100,15 @@ def test_heavy_accounts_are_all_found(spark, folder, ledger):
 
 def test_sketches_hold_their_bounds_once_they_overflow(spark):
     size, sent = 200_000, spot_fill()
-    varying = {"account_id": "if(id % 50 = 0, -1, if(id % 101 = 0, -2, id))", "fill_id": "string(id)", "size": "string(id + 1)"}
-    columns = [F.expr(varying[name]).alias(name) if name in varying else F.lit(value).alias(name) for name, value in sent.items()]
+    varying = {
+        "account_id": "if(id % 50 = 0, -1, if(id % 101 = 0, -2, id))",
+        "fill_id": "string(id)",
+        "size": "string(id + 1)",
+    }
+    columns = [
+        F.expr(varying[name]).alias(name) if name in varying else F.lit(value).alias(name)
+        for name, value in sent.items()
+    ]
     fills = {SPOT: spark.range(size, numPartitions=16).select(*columns)}
 
     [(account, count)] = rows_of(sketches.heavy_accounts(fills), "account_id", "executions")
@@ -138,10 +148,12 @@ def test_money_weighted_rates_are_roots_of_the_balance(spark, folder, ledger):
         own = spot[spot.account_id == account]
 
         def balance(rate):
-            return Decimal(own.worth.sum()) + sum(Decimal(f) * Decimal(rate * d).exp() for f, d in zip(own.flow, own.days))
+            grown = (Decimal(flow) * Decimal(rate * days).exp() for flow, days in zip(own.flow, own.days))
+            return Decimal(own.worth.sum()) + sum(grown)
 
         assert end_value == pytest.approx(own.worth.sum(), abs=1e-6)
-        assert (rate is not None) == (min(balance(-0.05), balance(0.05)) < -1e-6 and max(balance(-0.05), balance(0.05)) > 1e-6)
+        low, high = sorted((balance(-0.05), balance(0.05)))
+        assert (rate is not None) == (low < -1e-6 and high > 1e-6)
         assert rate is None or balance(rate - 1e-7) * balance(rate + 1e-7) <= 0
 
 
@@ -157,14 +169,18 @@ def test_segments_explain_most_of_the_spread(spark, data_dir, size):
     features = np.column_stack([np.log(traders[["executions", "mean_usd", "per_day"]]), traders.spot_share])
     features = (features - features.mean(axis=0)) / features.std(axis=0)
     assert set(traders.segment) == set(range(5))
-    distances = np.array([((features - features[traders.segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(5)])
+    distances = np.array(
+        [((features - features[traders.segment == n].mean(axis=0)) ** 2).sum(axis=1) for n in range(5)]
+    )
     assert distances[traders.segment, range(len(traders))].sum() <= 0.5 * (features**2).sum()
     assert (distances.argmin(axis=0) == traders.segment).mean() >= 0.97
 
 
 @pytest.mark.parametrize("kinds", [1, 2])
 def test_alike_traders_share_a_segment(spark, kinds):
-    fills = frame(spark, LINEAR.feed, [fill(quantity=0.1 + account % kinds, account_id=account) for account in range(7)])
+    fills = frame(
+        spark, LINEAR.feed, [fill(quantity=0.1 + account % kinds, account_id=account) for account in range(7)]
+    )
     segmented = segments.with_segments(segments.trader_profiles({LINEAR: fills}))
     assert rows_of(segmented, "account_id", "segment") == [(account, account % kinds) for account in range(7)]
 
@@ -199,12 +215,18 @@ def test_every_page_with_notes_that_is_not_learned_from_gets_a_suggestion(spark,
     learned_from = pages.setup.notna() & (pages.created_ts < estimates.TRAINING_END)
     rows = rows_of(estimates.journal_setup_model(spark, folder), "account_id", "page_id", "suggested", "confidence")
     assert [row[:2] for row in rows] == sorted(zip(pages.account_id[~learned_from], pages.page_id[~learned_from]))
-    assert all(suggested in set(pages.setup[learned_from]) and 0 < confidence <= 1 for *_, suggested, confidence in rows)
+    assert all(
+        suggested in set(pages.setup[learned_from]) and 0 < confidence <= 1 for *_, suggested, confidence in rows
+    )
 
 
 def test_suggestions_are_naive_bayes_and_ignore_case(spark):
-    model = setups.fit(frame(spark, "notes string, setup string", [("up up", "rise"), ("up down", "fall"), ("down", "fall")]), 1)
-    pages = frame(spark, "account_id int, page_id int, notes string", [(1, 1, "up"), (1, 2, "  UP, what? "), (1, 3, "what")])
+    model = setups.fit(
+        frame(spark, "notes string, setup string", [("up up", "rise"), ("up down", "fall"), ("down", "fall")]), 1
+    )
+    pages = frame(
+        spark, "account_id int, page_id int, notes string", [(1, 1, "up"), (1, 2, "  UP, what? "), (1, 3, "what")]
+    )
     rise, fall = 1 / 3 * 3 / 4, 2 / 3 * 2 / 5
     likely = pytest.approx(fall / (rise + fall), abs=1e-5)
     assert rows_of(setups.with_suggestions(pages, model), "page_id", "suggested", "confidence") == [
@@ -224,14 +246,21 @@ def test_every_execution_gets_a_finite_score(spark, folder, ledger):
 def test_planted_mistakes_and_misuse_score_highest(spark):
     rng = random.Random(8)
     usual = [
-        fill(1440 * day + rng.uniform(0, 300), quantity=round(rng.lognormvariate(0, 0.3), 4), price=round(rng.gauss(100 + day, 1), 4), account_id=account)
+        fill(
+            1440 * day + rng.uniform(0, 300),
+            quantity=round(rng.lognormvariate(0, 0.3), 4),
+            price=round(rng.gauss(100 + day, 1), 4),
+            account_id=account,
+        )
         for account in range(5)
         for day in range(40)
         for _ in range(3)
     ]
     slipped_price, slipped_size = fill(60, quantity=0.1, price=1000), fill(60, quantity=100)
     night_raid = [fill(17 * 60 + n / 10, quantity=12, symbol="XUSDT") for n in range(12)]
-    scored = anomalies.unusual_fills({LINEAR: frame(spark, LINEAR.feed, [*usual, slipped_price, slipped_size, *night_raid])})
+    scored = anomalies.unusual_fills(
+        {LINEAR: frame(spark, LINEAR.feed, [*usual, slipped_price, slipped_size, *night_raid])}
+    )
     flagged = dict(rows_of(scored.where("needs_review"), "fill_id", "reason"))
     assert set(flagged) == {one["fill_id"] for one in (slipped_price, slipped_size, *night_raid)}
     assert (flagged[slipped_price["fill_id"]], flagged[slipped_size["fill_id"]]) == ("off_market_price", "unusual_size")

@@ -67,12 +67,22 @@ def test_iso_times(spark):
         "2024-02-29T23:59:59.999999999Z": utc(2024, 2, 29, 23, 59, 59, 999999),
     }
     days = ["2023-02-30T00:00:00Z", "2023-13-01T00:00:00Z", "2023-1-01T00:00:00Z", "2023-01-01"]
-    endings = ["24:00:00Z", "10:00:60Z", "10:00:00", "10:00:00.Z", "10:00:00+00:00", "10:00:00.1234567890Z", "10:00:00Z "]
+    endings = [
+        "24:00:00Z",
+        "10:00:60Z",
+        "10:00:00",
+        "10:00:00.Z",
+        "10:00:00+00:00",
+        "10:00:00.1234567890Z",
+        "10:00:00Z ",
+    ]
     assert_reads(spark, iso_time, expected | dict.fromkeys(days + [f"2023-01-01T{ending}" for ending in endings]))
 
 
 def test_calendar_functions_are_utc(spark):
-    instants = frame(spark, "t timestamp", [(utc(1969, 12, 31, 23, 59, 59, 500000),), (utc(2023, 3, 31, 23, 30, 5, 999999),)])
+    instants = frame(
+        spark, "t timestamp", [(utc(1969, 12, 31, 23, 59, 59, 500000),), (utc(2023, 3, 31, 23, 30, 5, 999999),)]
+    )
     assert rows_of(instants.select(utc_date("t"), utc_text("t"), utc_time_of_day("t"))) == [
         (date(1969, 12, 31), "1969-12-31T23:59:59", "23:59:59"),
         (date(2023, 3, 31), "2023-03-31T23:30:05", "23:30:05"),
@@ -80,7 +90,13 @@ def test_calendar_functions_are_utc(spark):
 
 
 def test_entry_prices_tie_to_even(spark):
-    expected = {"0.015625": 0.01562, "100.123455": 100.12346, "1.000005": 1.0, "1.000005004": 1.0, "1.000005005": 1.00001}
+    expected = {
+        "0.015625": 0.01562,
+        "100.123455": 100.12346,
+        "1.000005": 1.0,
+        "1.000005004": 1.0,
+        "1.000005005": 1.00001,
+    }
     assert_reads(spark, lambda text: entry_price(F.col(text).cast("decimal(20,10)")), expected | {None: None})
 
 
@@ -97,14 +113,30 @@ def test_state_keys(spark):
 
 def test_a_large_total_times_a_price_is_exact(spark):
     total, price = Decimal("-123456789012.12345678"), Decimal("0.87654321")
-    product = frame(spark, "total decimal(28,8), price decimal(18,8)", [(total, price)]).select(total_times_price("total", "price"))
+    product = frame(
+        spark, "total decimal(28,8), price decimal(18,8)", [(total, price)]
+    ).select(total_times_price("total", "price"))
     assert rows_of(product) == [(total * price,)]
 
 
 def test_only_one_whole_object_is_well_formed(spark):
-    good = ["{}", ' {"a": [1, {"b": null}], "c": "\\u00e9"}\n', '{"a": 1, "a": 2}']
-    bad = [None, "", "null", "5", "[]", "[{}]", "{} {}", "{},{}", "{}]", '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a": 01}']
-    cut_off = ['{"a": [1', '{"a": "x', '{"a": "\t"}', "<html>"]
+    good = ["{}", ' {"a": [1, {"b": null}], "c": "\\u00e9"}\n', '{"a": 1, "a": 2}', '{"_end": true}']
+    bad = [
+        None,
+        "",
+        "null",
+        "5",
+        "[]",
+        "[{}]",
+        "{} {}",
+        "{},{}",
+        "{}]",
+        '{"a": 1,}',
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": 01}',
+    ]
+    cut_off = ['{"a": [1', '{"a": "x', '{"a": "\t"}', "<html>", '{},{"_end":true}]']
     assert_reads(spark, is_json_object, dict.fromkeys(good, True) | dict.fromkeys(bad + cut_off, False))
 
 
@@ -119,7 +151,11 @@ def test_bare_numbers_keep_every_digit(spark):
 
 
 def test_an_odd_element_does_not_hide_its_neighbours(spark):
-    expected = {'{"r": [5, {"v": 1}, null, [], {"v": "2"}]}': [None, "1", None, None, "2"], '{"r": {"v": 1}}': None, "{}": None}
+    expected = {
+        '{"r": [5, {"v": 1}, null, [], {"v": "2"}]}': [None, "1", None, None, "2"],
+        '{"r": {"v": 1}}': None,
+        "{}": None,
+    }
     assert_reads(spark, lambda text: json_list(text, ["r"], "struct<v:string>")["v"], expected)
 
 
@@ -148,12 +184,18 @@ def test_properties_decode_by_type(spark):
         document = F.try_parse_json(text)
         return F.struct(*typed_values(F.col(text), document, property_type(document)))
 
-    texts = frame(spark, "case int, text string", [(number, json.dumps(sent)) for number, (sent, _) in enumerate(cases)])
-    decoded = [[v for v in values.values() if v is not None] for _, values in rows_of(texts.select("case", only_value("text")))]
+    texts = frame(
+        spark, "case int, text string", [(number, json.dumps(sent)) for number, (sent, _) in enumerate(cases)]
+    )
+    decoded = [
+        [v for v in values.values() if v is not None] for _, values in rows_of(texts.select("case", only_value("text")))
+    ]
     assert decoded == [[] if value is None else [value] for _, value in cases]
 
 
-@pytest.mark.parametrize(("kind", "value"), [("title", 'a "b" é'), ("select", "\\ 😀"), ("number", 1e-05), ("date", "2023")])
+@pytest.mark.parametrize(
+    ("kind", "value"), [("title", 'a "b" é'), ("select", "\\ 😀"), ("number", 1e-05), ("date", "2023")]
+)
 def test_encoded_properties_decode_to_their_value(spark, kind, value):
     decoded = plain_value(F.parse_json(F.to_json(encoded(F.lit(value), kind))), kind)
     assert rows_of(spark.range(1).select(decoded)) == [(value,)]

@@ -40,6 +40,13 @@ def test_feeds_are_loaded_once_with_their_odd_text_kept(spark, tmp_path):
     assert rows_of(stored.quarantine.records.read(), "reason") == [("missing_field",), ("unknown_contract_type",)]
 
 
+def test_a_response_of_any_length_is_loaded_whole(spark, tmp_path):
+    length = 21_000_000
+    land_file(tmp_path / "landing", [response("linear_fills", [fill(note="x" * length)])])
+    stored = intake.load_feeds(spark, f"{tmp_path}/landing", f"{tmp_path}/out", [LINEAR.feed])
+    assert rows_of(stored.tables[LINEAR.feed].read(), "length(extra['note'])") == [(length,)]
+
+
 def test_a_strict_load_fails_on_an_unreadable_amount_before_writing(spark, tmp_path):
     land_file(tmp_path / "landing", [response("spot_fills", [spot_fill(), spot_fill(commission="free")])])
     with pytest.raises(intake.UnreadableAmountError, match="free"):
@@ -58,9 +65,13 @@ def test_screening_puts_every_response_in_one_table_with_its_body_untouched(spar
 
 def test_merging_the_same_polls_again_changes_no_fill(spark, tmp_path):
     kept, revised, new = fill(0), fill(1, exec_fee="0.1"), fill(2)
-    polls = frame(spark, "poll_responses", inverse_poll(5, [revised]) + inverse_poll(10, [new, {**revised, "exec_fee": "0.2"}]))
-    table = history.merge_fills(polls, {INVERSE: frame(spark, INVERSE.feed, [kept, kept, revised])}, str(tmp_path))[INVERSE]
-    assert [row[1:] for row in rows_of(table.read(), "fill_id", "exec_fee", "action")] == [("0", "kept"), ("0.2", "updated"), ("0", "inserted")]
+    polls = frame(
+        spark, "poll_responses", inverse_poll(5, [revised]) + inverse_poll(10, [new, {**revised, "exec_fee": "0.2"}])
+    )
+    stored = frame(spark, INVERSE.feed, [kept, kept, revised])
+    table = history.merge_fills(polls, {INVERSE: stored}, str(tmp_path))[INVERSE]
+    merged = rows_of(table.read(), "fill_id", "exec_fee", "action")
+    assert [row[1:] for row in merged] == [("0", "kept"), ("0.2", "updated"), ("0", "inserted")]
 
     with stopped_at(INVERSE.feed):
         history.merge_fills(polls, {INVERSE: table.read()}, str(tmp_path))
@@ -124,7 +135,11 @@ def test_the_wide_table_has_a_column_for_every_property_of_any_page(spark, tmp_p
 def test_properties_beyond_the_widest_table_are_kept_in_a_map(spark):
     pages = current_pages(check(frame(spark, "journal_responses", [journal_read(PROPERTIES)])))
     others = rows_of(wide_table(pages, max_columns=1), "page_id", "notes", "map_keys(other_properties)")
-    assert sorted(others) == [("first", "upper", ["a.b `c`"]), ("second", None, list(PROPERTIES["second"])), ("third", "more", ["Score"])]
+    assert sorted(others) == [
+        ("first", "upper", ["a.b `c`"]),
+        ("second", None, list(PROPERTIES["second"])),
+        ("third", "more", ["Score"]),
+    ]
 
 
 def test_an_export_replaces_the_one_before(spark, tmp_path):
@@ -153,8 +168,14 @@ def test_patches_make_a_new_version_and_report_what_they_refused(spark, tmp_path
     pages, _, rejected = databases.patch_journals(reads, frame(spark, "journal_patches", patches), str(tmp_path))
 
     def properties(version):
-        return {page: {name: json.loads(text) for name, text in sent} for page, sent in rows_of(pages.read(version), "page_id", "properties")}
+        return {
+            page: {name: json.loads(text) for name, text in sent}
+            for page, sent in rows_of(pages.read(version), "page_id", "properties")
+        }
 
     assert properties(0) == {"p": before, "q": before}
-    assert properties(1) == {"p": {**before, "A": before["B"], "B": before["A"], "C": tagged("select", None)}, "q": before}
+    assert properties(1) == {
+        "p": {**before, "A": before["B"], "B": before["A"], "C": tagged("select", None)},
+        "q": before,
+    }
     assert rows_of(rejected.read(), "patch_id", "reason") == [(0, "name_taken"), (6, "name_absent"), (7, "malformed")]

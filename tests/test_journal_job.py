@@ -1,6 +1,7 @@
 """The journal job, scheduled and streaming, through reruns and stops. The broken input is made up for the tests."""
 
 import json
+import os
 from functools import partial
 
 import pytest
@@ -37,14 +38,17 @@ def logged(table):
 
 def test_the_journal_does_not_depend_on_where_runs_are_cut(spark, data_dir, tmp_path):
     folder = str(data_dir / "sf0.001")
-    responses, state, accounts = (read_table(spark, folder, n) for n in ("poll_responses", "last_logged", "trader_accounts"))
+    responses, state, accounts = (
+        read_table(spark, folder, n) for n in ("poll_responses", "last_logged", "trader_accounts")
+    )
     times = [time for time, in rows_of(responses, "poll_ts")]
+    outputs = (f"{tmp_path}/journal", f"{tmp_path}/state")
     with landed(responses) as landing:
         for until in (times[len(times) // 3], times[len(times) // 3], times[-40], None):
-            journal = run_journal(
-                spark, landing, f"{tmp_path}/journal", f"{tmp_path}/state", until=until, accounts=accounts, last_logged=state
-            )
-    assert assert_matches_sql(journal.entries.read().drop("trade_ref", "trade_side", "trade_ts"), "unified_journal", folder)
+            journal = run_journal(spark, landing, *outputs, until=until, accounts=accounts, last_logged=state)
+    assert assert_matches_sql(
+        journal.entries.read().drop("trade_ref", "trade_side", "trade_ts"), "unified_journal", folder
+    )
 
 
 @pytest.mark.parametrize("table", ["decisions", "entries", "outbox", "last_logged"])
@@ -65,11 +69,23 @@ def test_an_older_poll_that_lands_after_a_stop_does_not_log_the_trade_again(run,
     assert logged(run().entries) == [(at(5), 1)]
 
 
+def test_a_run_opens_only_the_files_landed_since_the_given_time(run, tmp_path):
+    for minutes, account in ((0, 1), (60, 2)):
+        file = land_file(tmp_path / "landing", inverse_poll(minutes, [A], account_id=account))
+        os.utime(file, (at(minutes).timestamp(),) * 2)
+    assert run(landed_since=at(90)).entries.read().isEmpty()
+    assert logged(run(landed_since=at(30)).entries) == [(at(60), 1)]
+    assert logged(run(landed_since=at(-30)).entries) == [(at(0), 1), (at(60), 1)]
+
+
 def test_bad_input_is_set_aside_once_and_stops_no_other_account(run, tmp_path):
     land_file(tmp_path / "landing", inverse_poll(0, [A]))
     land_file(tmp_path / "landing", [response("spot_fills", [spot_fill(), spot_fill(size="lots")], account_id=2)])
     land_file(tmp_path / "landing", inverse_poll(0, [A], account_id=3, body="<html>"))
-    land_file(tmp_path / "landing", [*inverse_poll(0, [A], account_id=4, contract_type="options"), '{"response_id": 9', "junk"])
+    land_file(
+        tmp_path / "landing",
+        [*inverse_poll(0, [A], account_id=4, contract_type="options"), '{"response_id": 9', "junk"],
+    )
     run(markets=[INVERSE, SPOT])
     journal = run(markets=[INVERSE, SPOT])
 
@@ -87,7 +103,10 @@ def test_the_stream_survives_a_replayed_batch_and_ignores_a_late_poll(spark, tmp
         JournalStream(journaler).start(str(tmp_path / "landing"), every=None).awaitTermination()
         return journaler.journal
 
-    land_file(tmp_path / "landing", inverse_poll(0, [A]) + inverse_poll(10, [A]) + inverse_poll(0, [], account_id=2, status=500))
+    land_file(
+        tmp_path / "landing",
+        inverse_poll(0, [A]) + inverse_poll(10, [A]) + inverse_poll(0, [], account_id=2, status=500),
+    )
     with stopped_at("last_logged", after_writing=True):
         catch_up()
     land_file(tmp_path / "landing", inverse_poll(5, [B, A], landed_ts=at(12)))
@@ -113,7 +132,9 @@ def test_page_requests_hold_exactly_the_entries(spark, tmp_path):
         for entry in (dict(zip(columns, row)) for row in rows)
         if entry["database_id"] is not None
     }
-    requests = rows_of(encode_journal_pages(spark, folder), "account_id", "poll_ts", "contract_type", "asset", "payload")
+    requests = rows_of(
+        encode_journal_pages(spark, folder), "account_id", "poll_ts", "contract_type", "asset", "payload"
+    )
     assert len(requests) == len(expected) > 0
     assert {tuple(key): json.loads(payload) for *key, payload in requests} == expected
 
@@ -130,7 +151,9 @@ def test_backfill_appends_what_no_page_covers_once(spark, tmp_path, accounts):
         "Entry Date": tagged("date", {"start": "2023-01-01T09:57:00.000+00:00"}),
     }
     fills = {INVERSE: frame(spark, INVERSE.feed, [A, B, fill(closed_size=1), fill(account_id=2)])}
-    backfill = partial(backfill_journal, fills, frame(spark, "journal_responses", [journal_read({"p": page})]), str(tmp_path), accounts)
+    backfill = partial(
+        backfill_journal, fills, frame(spark, "journal_responses", [journal_read({"p": page})]), str(tmp_path), accounts
+    )
     assert rows_of(backfill(), "entry_price") == [(2,)]
     assert backfill().isEmpty()
     journal = JournalTables(spark, str(tmp_path))

@@ -86,7 +86,9 @@ def test_recurrence_matches_a_loop_across_arrow_batches(spark):
         last[key] = scale * last[key] + shift
         expected.append((turn, last[key]))
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        groups = ordered_groups(frame(spark, "key string, turn int, scale double, shift double", rows), ["key"], ["turn"])
+        groups = ordered_groups(
+            frame(spark, "key string, turn int, scale double, shift double", rows), ["key"], ["turn"]
+        )
         assert_same_rows(rows_of(groups.recurrence("x", F.col("scale"), F.col("shift")).rows(), "turn", "x"), expected)
 
 
@@ -113,7 +115,9 @@ def test_as_of_join_takes_the_last_fact_at_or_before(spark):
 @pytest.mark.usefixtures("either_size")
 def test_a_sweep_totals_the_facts_in_force(spark):
     rng = random.Random(4)
-    facts = [(rng.choice(KEYS), start, start + rng.randrange(6), rng.randrange(9)) for start in rng.choices(range(30), k=90)]
+    facts = [
+        (rng.choice(KEYS), start, start + rng.randrange(6), rng.randrange(9)) for start in rng.choices(range(30), k=90)
+    ]
     probes = [(key, time) for key in ("hot", "a", None) for time in range(-1, 37)]
     expected = [(k, t, sum(v for key, first, last, v in facts if key == k and first <= t <= last)) for k, t in probes]
     events = sweep_events(
@@ -137,7 +141,9 @@ def test_range_extremes_over_intervals_of_every_length(spark):
         values = [value for k, at, value in facts if k == key and first <= at <= last]
         expected.append((key, first, last, len(values), min(values, default=None), max(values, default=None)))
     extremes = range_extremes(
-        frame(spark, "key string, first bigint, last bigint", intervals), frame(spark, "key string, at bigint, value int", facts), ["key"]
+        frame(
+            spark, "key string, first bigint, last bigint", intervals
+        ), frame(spark, "key string, at bigint, value int", facts), ["key"]
     )
     assert_same_rows(rows_of(extremes), expected)
 
@@ -146,7 +152,9 @@ def test_range_extremes_over_intervals_of_every_length(spark):
 def test_roots_are_found_per_key(spark):
     values = {"hot": [n / 10 for n in range(1, 60)], "small": [2.0], "on the grid": [1.0]}
     rows = frame(spark, "key string, value double", [(key, value) for key in values for value in values[key]])
-    brackets = frame(spark, "key string, low double, high double, terms int", [(k, -4.0, 4.0, len(v)) for k, v in values.items()])
+    brackets = frame(
+        spark, "key string, low double, high double, terms int", [(k, -4.0, 4.0, len(v)) for k, v in values.items()]
+    )
     roots = dict(rows_of(find_roots(rows, brackets, ["key"], lambda x: F.exp(x) - F.col("value"))))
     assert roots == pytest.approx({key: math.log(sum(v) / len(v)) for key, v in values.items()}, abs=1e-10)
 
@@ -155,7 +163,8 @@ def test_components_join_long_chains_and_stars(spark):
     chain, star, pair = range(100, 300), range(500, 560), (7, -7)
     edges = [*zip(chain, chain[1:]), *((star[0], leaf) for leaf in star[1:]), pair, pair[::-1], (900, 900)]
     members = defaultdict(set)
-    for node, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)), "node", "component"):
+    components = connected_components(frame(spark, "a bigint, b bigint", edges))
+    for node, component in rows_of(components, "node", "component"):
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(pair), set(chain), set(star), {900}]
 
@@ -171,7 +180,9 @@ def test_overlapping_sets_match_comparing_all_pairs(spark):
         sets.append(copied | set(rng.sample(range(1000, 10**6), size - len(copied))))
     sets = [tokens | {-1} if rng.random() < 0.4 else tokens for tokens in sets] + [sets[0], sets[70]] * 3
     expected = {
-        (a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= max(3, len(sets[a]) / 5, len(sets[b]) / 5)
+        (a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= max(
+            3, len(sets[a]) / 5, len(sets[b]) / 5
+        )
     }
 
     tokens = frame(spark, "id int, token int", [(number, token) for number, held in enumerate(sets) for token in held])

@@ -19,7 +19,14 @@ def linear(spark, *fills):
 
 def closed(spark, *results):
     rows = [
-        {"pnl_id": n, "account_id": 1, "contract_type": "usdt_perp", "symbol": "BTCUSD", "closed_ts": at(minutes), "pnl": Decimal(pnl)}
+        {
+            "pnl_id": n,
+            "account_id": 1,
+            "contract_type": "usdt_perp",
+            "symbol": "BTCUSD",
+            "closed_ts": at(minutes),
+            "pnl": Decimal(pnl),
+        }
         for n, (minutes, pnl) in enumerate(results)
     ]
     return frame(spark, "closed_pnl", rows)
@@ -36,15 +43,30 @@ def test_a_fill_that_crosses_zero_ends_one_trip_and_starts_the_next(spark):
 
 @pytest.fixture
 def spot_holding(spark):
-    steps = [("s0", "SELL", 1, 5), ("b1", "BUY", 2, 10), ("b2", "BUY", 2, 20), ("s1", "SELL", 3, 30), ("s2", "SELL", 2, 40), ("b3", "BUY", 1, 50)]
-    fills = [spot_fill(n, side, size, price, fill_id=name, commission=2) for n, (name, side, size, price) in enumerate(steps)]
+    steps = [
+        ("s0", "SELL", 1, 5),
+        ("b1", "BUY", 2, 10),
+        ("b2", "BUY", 2, 20),
+        ("s1", "SELL", 3, 30),
+        ("s2", "SELL", 2, 40),
+        ("b3", "BUY", 1, 50),
+    ]
+    fills = [
+        spot_fill(n, side, size, price, fill_id=name, commission=2) for n, (name, side, size, price) in enumerate(steps)
+    ]
     return frame(spark, SPOT.feed, fills)
 
 
 def test_sales_use_the_oldest_lots_and_never_a_later_one(spot_holding):
     assert_same_rows(
         rows_of(cost_basis.fifo_matches(spot_holding), "sell_fill_id", "match_no", "buy_fill_id", "quantity", "gain"),
-        [("s0", 1, None, 1, None), ("s1", 1, "b1", 2, 40), ("s1", 2, "b2", 1, 10), ("s2", 1, "b2", 1, 20), ("s2", 2, None, 1, None)],
+        [
+            ("s0", 1, None, 1, None),
+            ("s1", 1, "b1", 2, 40),
+            ("s1", 2, "b2", 1, 10),
+            ("s2", 1, "b2", 1, 20),
+            ("s2", 2, None, 1, None),
+        ],
     )
 
 
@@ -71,7 +93,8 @@ def test_peers_are_other_accounts_from_an_hour_before_to_the_same_instant(spark)
     others = [(-60 - MICROSECOND, 999), (-60, 90), (0, 120), (MICROSECOND, 999)]
     fills = [fill(minutes, price=price, account_id=2, closed_size=1) for minutes, price in others]
     own = [fill(-1, price=999, closed_size=1), fill(0, price=210)]
-    assert rows_of(prices.slippage(linear(spark, *fills, *own)), "peers", "peer_price", "cost_ratio") == [(2, 105.0, 2.0)]
+    slippage = prices.slippage(linear(spark, *fills, *own))
+    assert rows_of(slippage, "peers", "peer_price", "cost_ratio") == [(2, 105.0, 2.0)]
 
 
 def test_reentries_follow_a_loss_by_at_most_an_hour(spark):
@@ -82,7 +105,9 @@ def test_reentries_follow_a_loss_by_at_most_an_hour(spark):
 
 def test_the_daily_curve_fills_quiet_days(spark):
     curve = performance.daily_curves(closed(spark, (0, -2), (1440, 7), (3 * 1440, -1)), trailing_days=2)
-    figures = [row[1:] for row in rows_of(curve, "pnl_date", "records", "cumulative_usd", "trailing_usd", "drawdown_usd")]
+    figures = [
+        row[1:] for row in rows_of(curve, "pnl_date", "records", "cumulative_usd", "trailing_usd", "drawdown_usd")
+    ]
     assert figures == [(1, -2, -2, 2), (1, 5, 5, 0), (0, 5, 7, 0), (1, 4, -1, 1)]
 
 

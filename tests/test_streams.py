@@ -14,7 +14,7 @@ from fillbook.streaming import polls, tables
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
-from tests.support.tables import add_to_table, at, fill, inverse_poll, land_file
+from tests.support.tables import add_to_table, at, fill, inverse_poll, land_file, response
 
 
 @pytest.fixture(scope="module")
@@ -67,7 +67,18 @@ def test_a_running_stream_picks_up_polls_as_they_land(spark, tmp_path):
         query.processAllAvailable()
     finally:
         query.stop()
-    assert rows_of(stream.fills.read(), "fill_id", "poll_ts") == [(first["fill_id"], at(5)), (second["fill_id"], at(10))]
+    assert rows_of(stream.fills.read(), "fill_id", "poll_ts") == [
+        (first["fill_id"], at(5)),
+        (second["fill_id"], at(10)),
+    ]
+
+
+def test_a_fill_in_a_superseded_attempt_is_new_when_a_reply_lists_it(spark, tmp_path):
+    glimpsed, stream = fill(0), polls.NewFillStream(spark, f"{tmp_path}/out")
+    for minutes, attempts in {5: [[glimpsed], []], 10: [[]], 15: [[glimpsed]], 20: [[glimpsed]]}.items():
+        land_file(tmp_path / "landing", [response("inverse_fills", listed, minutes) for listed in attempts])
+        stream.start(f"{tmp_path}/landing", every=None).awaitTermination()
+    assert rows_of(stream.fills.read(), "fill_id", "poll_ts") == [(glimpsed["fill_id"], at(15))]
 
 
 def test_a_trade_counts_a_fill_once_however_late_it_or_its_copy_comes(spark, tmp_path):
@@ -101,3 +112,14 @@ def test_an_exit_shows_as_unmatched_until_its_result_comes(spark, tmp_path):
         stream.start(str(tmp_path), every=None).awaitTermination()
         seen.append(rows_of(stream.exits.read(), "pnl_id"))
     assert seen == [[(None,)], [(5,)], [(5,), (5,)]]
+
+
+def test_exits_and_results_meet_across_midnight_whichever_comes_first(spark, tmp_path):
+    position = {"account_id": 1, "contract_type": "inverse", "symbol": "BTCUSD"}
+    fills = [fill(839, order_id=f"o{number}", closed_size=1) for number in range(2)]
+    results = [{**position, "order_id": f"o{number}", "pnl_id": number, "closed_ts": at(841)} for number in range(2)]
+    stream = tables.ExitResultStream(spark, f"{tmp_path}/out")
+    for closing, result in zip(fills, reversed(results)):
+        load(tmp_path, inverse_fills=[closing], closed_pnl=[result])
+        stream.start(str(tmp_path), every=None).awaitTermination()
+    assert rows_of(stream.exits.read(), "order_id", "pnl_id") == [("o0", 0), ("o1", 1)]

@@ -1,5 +1,7 @@
 """Output tables and scratch space."""
 
+import logging
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
@@ -52,13 +54,47 @@ def test_a_failed_version_leaves_the_current_one(spark, tmp_path):
 
 def test_upserts_give_the_same_rows_across_merges(spark, tmp_path):
     expected = [{0: "initial", 9: "initial"}]
-    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, initial=frame(spark, SCHEMA, expected[0].items()), merge_after=2)
+    initial = frame(spark, SCHEMA, expected[0].items())
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, initial=initial, merge_after=2, cluster_by="value")
     for number in range(6):
         changes = {number % 3: f"v{number}", 5: f"v{number}"}
         table.upsert(frame(spark, SCHEMA, changes.items()), number)
         table.upsert(frame(spark, SCHEMA, [(5, "repeated")]), number)
         expected.append(expected[-1] | changes)
     assert [dict(rows_of(table.read(before=number))) for number in range(7)] == expected
+    assert rows_of(table.read(narrow=lambda rows: rows.where("key IN (1, 9)"))) == [(1, "v4"), (9, "initial")]
+
+
+def test_deleting_the_obsolete_parts_changes_no_recent_read(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], SCHEMA, merge_after=1)
+    for number in range(5):
+        table.upsert(frame(spark, SCHEMA, [(number, "a")]), number)
+    obsolete = table.obsolete_parts()
+    assert [(part.number, part.kind) for part in obsolete] == [(1, "changes"), (0, "full")]
+    for part in obsolete:
+        shutil.rmtree(part.path)
+    assert (table.read().count(), table.read(before=4).count(), table.next_number()) == (5, 4, 5)
+    with pytest.raises(ValueError):
+        table.obsolete_parts(keep=1)
+
+
+def test_only_failed_appends_become_obsolete_and_not_while_they_may_be_running(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for number in range(3):
+        table.append(frame(spark, SCHEMA, [(number, "a")]), number)
+    with pytest.raises(PySparkException):
+        table.append_new(failing(spark), ["key"])
+    assert not table.obsolete_parts()
+    retry = table.append_new(frame(spark, SCHEMA, [(7, "b")]), ["key"])
+    (failed,) = table.obsolete_parts()
+    assert failed.kind == "new" and failed != retry
+
+
+def test_every_write_is_logged_with_its_rows(spark, tmp_path, caplog):
+    table, rows = AppendTable(spark, str(tmp_path), SCHEMA), frame(spark, SCHEMA, [(1, "a"), (2, "b")])
+    with caplog.at_level(logging.INFO, "fillbook"):
+        first, again = table.append_new(rows, ["key"]), table.append_new(rows, ["key"])
+    assert caplog.messages == [f"wrote 2 rows to {first.path}", f"wrote 0 rows to {again.path}"]
 
 
 def test_scratch_space_is_where_the_sessions_setting_says(spark, tmp_path):

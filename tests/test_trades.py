@@ -58,19 +58,19 @@ def test_linear_fills_are_not_rolled_up(spark):
 
 
 def test_other_execution_types_can_be_rolled_up(spark):
-    typed = trades.rollup_input(frame(spark, INVERSE.feed, DERIVATIVE_FILLS), INVERSE)
-    assert rows_of(trades.inverse_trades(typed, exec_type="Funding"), "trade_ref") == [("101",)]
+    fills = frame(spark, INVERSE.feed, DERIVATIVE_FILLS)
+    assert rows_of(trades.inverse_trades(fills, exec_type="Funding"), "trade_ref") == [("101",)]
 
 
 def test_a_spot_order_has_the_plain_mean_price_and_splits_at_midnight(spark):
-    typed = trades.rollup_input(frame(spark, SPOT.feed, SPOT_FILLS), SPOT)
-    assert rows_of(trades.spot_orders(typed), "trade_ref", "order_date", "price", "quantity", "fee") == [
+    fills = frame(spark, SPOT.feed, SPOT_FILLS)
+    assert rows_of(trades.spot_orders(fills), "trade_ref", "order_date", "price", "quantity", "fee") == [
         ("o1", date(2023, 1, 1), 150.0, 4, Decimal("0.4")),
         ("o2", date(2023, 1, 1), 10.0, 1, 0),
         ("o2", date(2023, 1, 2), 12.0, 2, 0),
         ("o3", date(2023, 1, 3), 300.0, 1, 0),
     ]
-    assert rows_of(trades.spot_orders(typed, side="SELL"), "trade_ref") == [("o3",)]
+    assert rows_of(trades.spot_orders(fills, side="SELL"), "trade_ref") == [("o3",)]
     assert newest_entries(spark, SPOT, SPOT_FILLS) == [
         ("BTC-USD", 150.0, "2023-01-01T10:00:00", "Long"),
         ("ETH-USD", 12.0, "2023-01-02T00:01:00", "Long"),
@@ -83,7 +83,16 @@ def test_a_mean_price_on_a_tie_is_rounded_as_a_decimal(spark):
 
 
 def test_the_last_open_row_of_a_symbol_is_its_position(spark):
-    listed = [("A", "10"), ("A", "20"), ("B", "10"), ("B", "0"), ("C", "0.00000000"), ("D", "-1"), ("E", None), (None, "5")]
+    listed = [
+        ("A", "10"),
+        ("A", "20"),
+        ("B", "10"),
+        ("B", "0"),
+        ("C", "0.00000000"),
+        ("D", "-1"),
+        ("E", None),
+        (None, "5"),
+    ]
     rows = [(1, at(0), "inverse", pos, symbol, "Buy", "1", value) for pos, (symbol, value) in enumerate(listed)]
     typed = positions.typed_positions(frame(spark, "position_snapshots", rows))
     assert rows_of(positions.open_positions(typed), "symbol", "position_value") == [("A", 20), ("B", 10)]
@@ -146,3 +155,14 @@ def test_only_a_complete_poll_offers_a_trade(spark):
     lost_page = [*inverse_poll(0, [A]), response("inverse_fills", [B], page=2, status=503)]
     retried = [*inverse_poll(0, [A], account_id=2), response("inverse_fills", [B], account_id=2, status=503)]
     assert emitted(spark, lost_page + retried) == {2: [1]}
+
+
+def test_equally_new_trades_go_by_page_then_response_then_place(spark):
+    first, second, third, fourth = (fill(0, price=price) for price in (1, 2, 3, 4))
+    lowest_page, highest_id = -(2**31), 2**63 - 1
+    listed = [
+        response("inverse_fills", [fourth], page=2**31 - 1, response_id=-highest_id),
+        response("inverse_fills", [third], page=lowest_page, response_id=highest_id, symbol="asked again"),
+        response("inverse_fills", [first, second], page=lowest_page, response_id=highest_id - 1),
+    ]
+    assert emitted(spark, inverse_poll(0, []) + listed) == {1: [1]}
