@@ -16,6 +16,7 @@ from fillbook.trading.fills import (
     HOLDING,
     INSTRUMENT,
     IS_EXECUTION,
+    ExecutionSource,
     executions,
     sent_fills,
     typed_fills,
@@ -59,7 +60,7 @@ def _charges(fills: FillTables) -> DataFrame:
     )
 
 
-def sessions(fills: FillTables, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
+def sessions(fills: ExecutionSource, gap: timedelta = timedelta(minutes=30)) -> DataFrame:
     """Each account's sittings: runs of executions with no pause longer than ``gap``.
 
     Executions within one period of that length cannot be in different sittings, so they are summed
@@ -92,7 +93,7 @@ def sessions(fills: FillTables, gap: timedelta = timedelta(minutes=30)) -> DataF
     )
 
 
-def reentries(closed_pnl: DataFrame, fills: FillTables, within: timedelta = HOUR) -> DataFrame:
+def reentries(closed_pnl: DataFrame, fills: ExecutionSource, within: timedelta = HOUR) -> DataFrame:
     """Every losing close, with the positions that its account opened soon after.
 
     Time is swept backwards, so that an opening is in force over the span before it, and the one that

@@ -5,21 +5,20 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.times import MINUTE, period_number
 from fillbook.operators.components import connected_components
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.overlap import overlapping_sets
 from fillbook.runtime import materialize
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import executions_with_copies
+from fillbook.trading.fills import ExecutionSource, executions_with_copies
 
 
-def mirror_groups(fills: FillTables, min_shared: int = 3, one_in: int = 5) -> DataFrame:
+def mirror_groups(fills: ExecutionSource, min_shared: int = 3, one_in: int = 5) -> DataFrame:
     """Every account that is linked to another, with its number of ``links`` and the group that links connect.
 
     A *moment* is a symbol, side and minute in which an account traded. Two accounts are linked if
     they share at least ``min_shared`` moments, and at least one in ``one_in`` of the moments of each.
     """
-    moment = F.concat_ws(" ", period_number("fill_ts", MINUTE), "side", "instrument")
-    trades = executions_with_copies(fills, "instrument", "side", "fill_ts")
+    moment = F.concat_ws(" ", period_number("fill_ts", MINUTE), F.expr("int(is_buy)"), "instrument")
+    trades = executions_with_copies(fills, "instrument", "is_buy", "fill_ts")
     moments = trades.select(F.col("account_id").alias("id"), moment.alias("token")).distinct()
     members, pairs = overlapping_sets(moments, min_shared, one_in)
 
@@ -31,11 +30,12 @@ def mirror_groups(fills: FillTables, min_shared: int = 3, one_in: int = 5) -> Da
         .withColumnRenamed("node", "profile")
     )
     accounts = materialize(
-        members.join(lookup_table(linked), "profile", "left")
+        join_hot_keys(members, lookup_table(linked), ["profile"], "left")
         .selectExpr(
             "id AS account_id", "coalesce(component, profile) AS component", "twins + coalesce(others, 0) AS links"
         )
         .where("links > 0")
     )
     groups = accounts.groupBy("component").agg(F.min("account_id").alias("group_id"), F.count("*").alias("group_size"))
-    return accounts.join(lookup_table(groups), "component").select("account_id", "group_id", "group_size", "links")
+    grouped = join_hot_keys(accounts, lookup_table(groups), ["component"])
+    return grouped.select("account_id", "group_id", "group_size", "links")

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import AMOUNT
-from fillbook.markets import SPOT
 from fillbook.operators.ordered import OrderedGroups, count_where, latest, lowest, ordered_groups, total
-from fillbook.trading.fills import OWN_FILL_ORDER, executions
+from fillbook.trading.fills import OWN_FILL_ORDER, ExecutionSource, executions
 
 _HOLDING = ["account_id", "instrument"]
 
 
-def _holdings(spot_fills: DataFrame, *columns: str) -> OrderedGroups:
+def _holdings(spot_fills: ExecutionSource, *columns: str) -> OrderedGroups:
     """Executions with what is ``held`` after each, and the quantity it ``moved`` into or out of the holding."""
-    trades = executions({SPOT: spot_fills}, "instrument", "is_buy", "quantity", "price", "fill_ts", *columns)
+    trades = executions(spot_fills, "instrument", "is_buy", "quantity", "price", "fill_ts", *columns)
     return (
         ordered_groups(trades.drop("contract_type"), _HOLDING, OWN_FILL_ORDER)
         .derive(signed="if(is_buy, quantity, -quantity)")
@@ -32,7 +31,7 @@ def _holdings(spot_fills: DataFrame, *columns: str) -> OrderedGroups:
     )
 
 
-def average_costs(spot_fills: DataFrame) -> DataFrame:
+def average_costs(spot_fills: ExecutionSource) -> DataFrame:
     """Every spot execution with the holding after it, its average cost, and what a sale took from it."""
     return (
         _holdings(spot_fills, "fee")
@@ -55,7 +54,7 @@ def average_costs(spot_fills: DataFrame) -> DataFrame:
     )
 
 
-def fifo_matches(spot_fills: DataFrame) -> DataFrame:
+def fifo_matches(spot_fills: ExecutionSource) -> DataFrame:
     """One row per sale and lot that it draws on, oldest first, and one more for any excess over the holding.
 
     Lay a holding's lots end to end on an axis of quantity, and the covered parts of its sales too.

@@ -10,17 +10,16 @@ from fillbook.functions.times import HOUR, MINUTE, SECOND, micros, period_number
 from fillbook.functions.values import PRODUCT, iso_time, ratio
 from fillbook.journal.entries import ENTRY_PROPERTIES, entry_second
 from fillbook.journal.pages import PAGE, with_properties
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import latest, ordered_groups
 from fillbook.operators.ranges import range_extremes
 from fillbook.operators.rows import with_parsed
 from fillbook.operators.temporal import SWEEP_ORDER, for_probes, in_force, probes_only, self_sweep_events
 from fillbook.runtime import materialize
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import FILL_KEY, FILL_ORDER, HOLDING, INSTRUMENT, executions
+from fillbook.trading.fills import FILL_KEY, FILL_ORDER, HOLDING, INSTRUMENT, ExecutionSource, executions
 
 
-def bars(fills: FillTables, length: timedelta = HOUR) -> DataFrame:
+def bars(fills: ExecutionSource, length: timedelta = HOUR) -> DataFrame:
     """Open, high, low, close, mean price and volume per instrument and period that has executions."""
     in_order = F.struct(*FILL_ORDER)
     # Spark sorts for this aggregate, which is fastest when the first key tells most groups apart.
@@ -36,11 +35,12 @@ def bars(fills: FillTables, length: timedelta = HOUR) -> DataFrame:
             F.sum("dollar_value").alias("volume_usd"),
             F.count("*").alias("executions"),
         )
+        .withColumn("mean_price", F.expr("least(greatest(mean_price, double(low_price)), double(high_price))"))
         .withColumn("previous_close", F.lag("close_price").over(Window.partitionBy(*INSTRUMENT).orderBy("bar_ts")))
     )
 
 
-def slippage(fills: FillTables, lookback: timedelta = HOUR) -> DataFrame:
+def slippage(fills: ExecutionSource, lookback: timedelta = HOUR) -> DataFrame:
     """Every opening execution against the mean price that other accounts traded at shortly before.
 
     One sweep totals the whole market and one the account's own fills; the peers are the exact difference.
@@ -64,7 +64,7 @@ def slippage(fills: FillTables, lookback: timedelta = HOUR) -> DataFrame:
     )
 
 
-def markouts(fills: FillTables, horizons_minutes: Sequence[int] = (5, 60, 1440)) -> DataFrame:
+def markouts(fills: ExecutionSource, horizons_minutes: Sequence[int] = (5, 60, 1440)) -> DataFrame:
     """For every opening execution and horizon, the last price traded by then and the move in the trader's favour.
 
     An execution takes its place in the instrument's sequence as a price, and an opening one again at
@@ -91,7 +91,7 @@ def markouts(fills: FillTables, horizons_minutes: Sequence[int] = (5, 60, 1440))
     )
 
 
-def excursions(pages: DataFrame, fills: FillTables) -> DataFrame:
+def excursions(pages: DataFrame, fills: ExecutionSource) -> DataFrame:
     """For each journal page with an entry and an exit, the best and worst prices traded in between."""
     dated = with_properties(
         pages,
@@ -110,7 +110,8 @@ def excursions(pages: DataFrame, fills: FillTables) -> DataFrame:
         F.col("instrument").alias("asset"), _tick("fill_ts").alias("at"), F.col("price").alias("value")
     )
     span = ["asset", "first", "last"]
-    return held.join(lookup_table(range_extremes(held.select(*span).distinct(), traded, ["asset"])), span).selectExpr(
+    extremes = range_extremes(held.select(*span).distinct(), traded, ["asset"])
+    return join_hot_keys(held, lookup_table(extremes), span).selectExpr(
         *held.drop("first", "last").columns,
         "facts AS executions",
         "if(side = 'Long', high, low) AS best_price",

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from fillbook.functions.values import amount, sum_or_zero
 from fillbook.operators.ordered import ordered_groups, total
 from fillbook.operators.rows import union_all
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import HOLDING, executions
+from fillbook.trading.fills import HOLDING, ExecutionSource, executions
 
 
-def reconcile_positions(snapshots: DataFrame, fills: FillTables) -> DataFrame:
+def reconcile_positions(snapshots: DataFrame, fills: ExecutionSource) -> DataFrame:
     """Per snapshot and listed symbol, the ``reported`` net size and the one ``computed`` from the fills up to then."""
     size = amount("size")
     signed_size = F.when(F.col("side") == "Buy", size).when(F.col("side") == "Sell", -size)
@@ -41,7 +40,7 @@ def reconcile_positions(snapshots: DataFrame, fills: FillTables) -> DataFrame:
     )
 
 
-def reconcile_results(closed_pnl: DataFrame, fills: FillTables) -> DataFrame:
+def reconcile_results(closed_pnl: DataFrame, fills: ExecutionSource) -> DataFrame:
     """Per order, the size that the venue's closed results record against the size its fills closed."""
     order = [*HOLDING, "order_id"]
     results = closed_pnl.withColumnRenamed("symbol", "instrument")

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from fillbook.analytics.valuation import valued_holdings
 from fillbook.functions.times import DAY, micros
 from fillbook.functions.values import PRODUCT, ratio
-from fillbook.markets import SPOT
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.roots import find_roots
 from fillbook.operators.rows import union_all
 from fillbook.runtime import materialize, materialize_and_measure
-from fillbook.trading.fills import executions
+from fillbook.trading.fills import ExecutionSource, executions
 
 _ACCOUNT = ["account_id"]
 # Returns that cancel exactly can leave this much, relative to their size, when summed as doubles.
@@ -61,14 +60,14 @@ def optimal_stakes(
     return per_account(stakes, F.expr("greatest(exp(avg(log1p(stake * r))), 1D) AS growth"))
 
 
-def money_weighted_rates(spot_fills: DataFrame, max_rate: float = 0.05) -> DataFrame:
+def money_weighted_rates(spot_fills: ExecutionSource, max_rate: float = 0.05) -> DataFrame:
     """The daily rate at which each account's spot purchases and sales grow into what it holds at the end.
 
     The end is the time of the last execution of all. The rate is null unless the balance changes
     sign between ``-max_rate`` and ``max_rate``.
     """
     trades, end = materialize_and_measure(
-        executions({SPOT: spot_fills}, "instrument", "coin", "signed_quantity", "price", "fill_ts"),
+        executions(spot_fills, "instrument", "coin", "signed_quantity", "price", "fill_ts"),
         F.max(F.unix_micros("fill_ts")),
     )
     paid = trades.selectExpr(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.times import seconds_between, utc_date
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import INSTRUMENT, distinct_fills, executions, sent_fills
+from fillbook.trading.fills import INSTRUMENT, ExecutionSource, distinct_fills, executions, sent_fills
 
 # 2 ** 14 HyperLogLog buckets give a standard error of about 0.8%.
 _HLL_BITS = 14
@@ -15,7 +15,7 @@ _HLL_BITS = 14
 _RANK_ACCURACY = 2_000
 
 
-def active_accounts(fills: FillTables, trailing_days: int = 30) -> DataFrame:
+def active_accounts(fills: ExecutionSource, trailing_days: int = 30) -> DataFrame:
     """Per coin and day, estimates of the distinct accounts trading that day and over the trailing days."""
     trailing = Window.partitionBy("coin").orderBy(F.unix_date("fill_date")).rangeBetween(1 - trailing_days, 0)
     return (
@@ -32,7 +32,7 @@ def active_accounts(fills: FillTables, trailing_days: int = 30) -> DataFrame:
     )
 
 
-def fill_size_quantiles(fills: FillTables) -> DataFrame:
+def fill_size_quantiles(fills: ExecutionSource) -> DataFrame:
     """Per instrument, estimates of the median, 90th and 99th percentile of its executions' dollar values."""
     usd = F.col("dollar_value").cast("double")
     return (
@@ -64,7 +64,7 @@ def landing_delays(fills: FillTables, late_after: timedelta = timedelta(minutes=
     )
 
 
-def heavy_accounts(fills: FillTables, share: float = 0.02) -> DataFrame:
+def heavy_accounts(fills: ExecutionSource, share: float = 0.02) -> DataFrame:
     """The accounts with at least ``share`` of an instrument's executions; some just below it may appear too.
 
     The frequent-items sketch is sized so that counts are off by under a fifth of that share.

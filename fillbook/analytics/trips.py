@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.values import AMOUNT, TOTAL, ratio
 from fillbook.operators.ordered import count_where, latest, ordered_groups, total
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import HOLDING, OWN_FILL_ORDER, executions
+from fillbook.trading.fills import HOLDING, OWN_FILL_ORDER, ExecutionSource, executions
 
 
-def exits(fills: FillTables) -> DataFrame:
+def exits(fills: ExecutionSource) -> DataFrame:
     """One row per closing order, linked to the last fill before it that opened the ``side`` it closes."""
     position = [*HOLDING, "side"]
     moves = (
@@ -35,7 +34,7 @@ def exits(fills: FillTables) -> DataFrame:
     )
 
 
-def round_trips(fills: FillTables) -> DataFrame:
+def round_trips(fills: ExecutionSource) -> DataFrame:
     """One row per stretch in which a position was away from 0, numbered by ``trip_no``.
 
     Each fill is a leg that grows the position or one that shrinks it. A fill that crosses 0 is both:

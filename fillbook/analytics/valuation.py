@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 from fillbook.functions.values import PRODUCT, sum_or_zero, total_times_price
 from fillbook.markets import INVERSE, LINEAR, SPOT, Market
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.temporal import as_of_join
 from fillbook.runtime import materialize
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import FILL_ORDER, HOLDING, INSTRUMENT, executions, executions_with_copies
+from fillbook.trading.fills import FILL_ORDER, HOLDING, INSTRUMENT, ExecutionSource, executions, executions_with_copies
 from fillbook.trading.positions import IS_OPEN, typed_positions
 
 
-def unrealized_results(snapshots: DataFrame, fills: FillTables) -> DataFrame:
+def unrealized_results(snapshots: DataFrame, fills: ExecutionSource) -> DataFrame:
     """Every open row of every snapshot, valued at the last price traded in its symbol by then."""
     positions = typed_positions(snapshots).where(IS_OPEN).distinct()
     marks = executions_with_copies(fills, "instrument", "price", "fill_ts").selectExpr(
@@ -47,10 +46,10 @@ def valued_holdings(trades: DataFrame) -> DataFrame:
     prices = holdings.groupBy(*INSTRUMENT).agg(F.expr("max(last).price AS last_price"))
     in_dollars = F.col("contract_type") == INVERSE.contract_type
     usd = F.when(in_dollars, F.col("net").cast(PRODUCT)).otherwise(total_times_price("net", "last_price"))
-    return holdings.join(lookup_table(prices), INSTRUMENT).select(*HOLDING, "coin", "net", usd.alias("usd"))
+    return join_hot_keys(holdings, lookup_table(prices), INSTRUMENT).select(*HOLDING, "coin", "net", usd.alias("usd"))
 
 
-def exposures(fills: FillTables) -> DataFrame:
+def exposures(fills: ExecutionSource) -> DataFrame:
     """Per account and coin still held or owed, the dollars at stake in each market, and whether they offset."""
     legs = {"inverse_usd": INVERSE, "linear_usd": LINEAR, "spot_usd": SPOT}
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from fillbook.jobs import databases, history, intake, journaling
 from fillbook.markets import DERIVATIVES, MARKETS, SPOT
 from fillbook.plans.catalog import named_queries
-from fillbook.runtime import build_session
+from fillbook.plans.inputs import LEDGER_PATH
+from fillbook.runtime import build_session, session_settings
 from fillbook.sinks.tables import PartedTable
 from fillbook.sources.landing import land, read_landed
 from fillbook.sources.schemas import JOURNAL_ENVELOPE, TABLES
@@ -127,7 +128,8 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write all of them as Parquet."""
-    result = named_queries()[args.name](spark, args.tables)
+    with session_settings(spark, {LEDGER_PATH: args.ledger} if args.ledger else {}):
+        result = named_queries()[args.name](spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -193,6 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder to write the result to")
+    query.add_argument("--ledger", help="read executions from this ledger, which is faster than from the stored fills")
     obsolete = command("obsolete", _obsolete)
     obsolete.add_argument("table", nargs="+", help="folder of an output table")
     obsolete.add_argument("--keep", type=int, default=2, help="how many whole versions stay readable (2)")

@@ -1,5 +1,6 @@
 """Jobs that keep the stored history current and clean."""
 
+from collections.abc import Collection
 from datetime import datetime
 from functools import partial
 
@@ -7,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds.responses import check, replies
-from fillbook.markets import SPOT, Market
+from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.runtime import materialize, together
 from fillbook.sinks.tables import AppendTable, VersionedTable
 from fillbook.sources.schemas import LEDGER
 from fillbook.sources.tables import FillTables
 from fillbook.trading.candidates import candidates
 from fillbook.trading.changes import merged_state
-from fillbook.trading.fills import FILL_KEY
+from fillbook.trading.fills import FILL_KEY, Ledger
 from fillbook.trading.history import ledger_rows, merge_polled
 from fillbook.trading.trades import spot_orders
 from fillbook.trading.validation import faulty_fills
@@ -71,3 +72,11 @@ def update_ledger(
         on_those_days = F.col("fill_date").isin(rows.agg(F.collect_set("fill_date")).first()[0])
     ledger.append_new(rows, FILL_KEY, among=on_those_days)
     return ledger
+
+
+def read_ledger(spark: SparkSession, path: str, markets: Collection[Market] = MARKETS) -> Ledger:
+    """The markets' executions as :func:`update_ledger` left them, for reports to read in place of the stored fills."""
+    ledger = AppendTable(spark, path, LEDGER)
+    if not any(ledger.parts()):
+        raise FileNotFoundError(f"there is no ledger in {path}")
+    return Ledger(ledger.read().where(F.col("contract_type").isin([market.contract_type for market in markets])))

@@ -4,7 +4,8 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fillbook.feeds import records
 from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies
@@ -56,7 +57,9 @@ class FeedTables:
 
         def append(feed: str) -> Part:
             table, rows = self.tables[feed], typed[feed]
-            return table.append_new(rows, records.RECORD_KEY) if batch is None else table.append(rows, batch)
+            if batch is not None:
+                return table.append(rows, batch)
+            return table.append_new(rows, records.RECORD_KEY, _id_span(checked) if any(table.parts()) else None)
 
         writes = [partial(append, feed) for feed in typed]
         writes.append(partial(self.quarantine.add_responses, checked, batch=batch))
@@ -65,6 +68,12 @@ class FeedTables:
         together(checked.sparkSession, *writes)
 
 
+def _id_span(responses: DataFrame) -> Column:
+    """A filter for the range of the responses' ids, by which Parquet skips the files of other loads."""
+    lowest, highest = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    return F.col("response_id").between(lowest, highest)
+
+
 def load_feeds(
     spark: SparkSession,
     landing: str,

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fillbook.functions.json_text import is_json_object
 from fillbook.functions.properties import text_at
 from fillbook.operators.components import connected_components
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import block_rows
 from fillbook.operators.rows import union_all, with_parsed
 from fillbook.runtime import materialize, materialize_and_measure, together
@@ -67,7 +67,7 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
     (parsed, count), original = together(
         pages.sparkSession,
         lambda: materialize_and_measure(
-            parse_patches(patches).join(known, "account_id", "left").withColumn("reason", unusable)
+            join_hot_keys(parse_patches(patches), known, ["account_id"], "left").withColumn("reason", unusable)
         ),
         lambda: materialize(names.groupBy(*_NAME).agg(F.count("*").alias("pages"))),
     )
@@ -97,7 +97,8 @@ def _in_strands(steps: DataFrame) -> DataFrame:
     """Give each step a ``strand``. Patches affect each other only through names that renames connect."""
     node = "xxhash64(account_id, {})"
     renames = steps.where("operation = 'rename'").selectExpr(f"{node.format('name')} a", f"{node.format('argument')} b")
-    placed = steps.withColumn("node", F.expr(node.format("name"))).join(connected_components(renames), "node", "left")
+    named = steps.withColumn("node", F.expr(node.format("name")))
+    placed = join_hot_keys(named, connected_components(renames), ["node"], "left")
     return placed.withColumn("strand", F.coalesce("component", "node"))
 
 
@@ -161,7 +162,7 @@ def _patched_pages(pages: DataFrame, changes: DataFrame) -> DataFrame:
     """
     patched = f"map_from_entries(concat(coalesce(filter({kept}, one -> one.key IS NOT NULL), array()), added))"
     return (
-        pages.join(lookup_table(plans), "account_id", "left")
+        join_hot_keys(pages, lookup_table(plans), ["account_id"], "left")
         .withColumn("properties", F.expr(f"if(added IS NULL, properties, {patched})"))
         .drop("renamed", "added")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fillbook.functions.properties import SUPPORTED_TYPES, decoded, decoded_value
 from fillbook.journal.entries import ENTRY_PROPERTIES
 from fillbook.journal.pages import PAGE, cells
+from fillbook.operators.joins import join_hot_keys
 from fillbook.runtime import materialize
 
 MAX_PROPERTY_COLUMNS = 500
@@ -27,11 +28,8 @@ def journal_schemas(pages: DataFrame) -> DataFrame:
     )
     names = typed.groupBy("account_id", "name").agg(F.sum("pages").alias("named"), F.count("*").alias("types"))
     sizes = pages.groupBy("account_id").agg(F.count("*").alias("size"))
-    return (
-        typed.join(names, ["account_id", "name"])
-        .join(sizes, "account_id")
-        .selectExpr(*typed.columns, "size - named AS missing_pages", "types > 1 AS conflicting")
-    )
+    counted = join_hot_keys(join_hot_keys(typed, names, ["account_id", "name"]), sizes, ["account_id"])
+    return counted.selectExpr(*typed.columns, "size - named AS missing_pages", "types > 1 AS conflicting")
 
 
 def unsupported_types(pages: DataFrame) -> DataFrame:

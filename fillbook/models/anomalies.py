@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.times import DAY, HOUR, period_number
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.runtime import materialize, together
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import FILL_KEY, INSTRUMENT, executions
+from fillbook.trading.fills import FILL_KEY, INSTRUMENT, ExecutionSource, executions
 
 # Each signal, and the reason shown when it is the strongest.
 SIGNALS = {
@@ -34,7 +33,7 @@ _THIN_DAY = 3
 _PRIOR = 5
 
 
-def unusual_fills(fills: FillTables, review_above: float = 5.0) -> DataFrame:
+def unusual_fills(fills: ExecutionSource, review_above: float = 5.0) -> DataFrame:
     """Every execution with its signals, its ``score``, the main ``reason``, and whether it ``needs_review``."""
     trades = materialize(
         executions(fills, "instrument", "coin", "price", "dollar_value", "fill_ts").withColumns(
@@ -49,8 +48,7 @@ def unusual_fills(fills: FillTables, review_above: float = 5.0) -> DataFrame:
     levels, habits = together(trades.sparkSession, lambda: _price_levels(trades), lambda: _habits(trades))
     strongest = F.greatest(*(F.expr(f"struct({name} AS size, '{why}' AS reason)") for name, why in SIGNALS.items()))
     return (
-        trades.join(levels, [*INSTRUMENT, "day"])
-        .join(habits, _CELL)
+        join_hot_keys(join_hot_keys(trades, levels, [*INSTRUMENT, "day"]), habits, _CELL)
         .withColumns({"price_signal": _distance("price", "prices"), "size_signal": _distance("dollar_value", "sizes")})
         .select(
             *FILL_KEY,

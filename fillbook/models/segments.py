@@ -9,8 +9,7 @@ from fillbook.functions.times import utc_date
 from fillbook.functions.values import ratio
 from fillbook.markets import SPOT
 from fillbook.runtime import materialize
-from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import executions
+from fillbook.trading.fills import ExecutionSource, executions
 
 FEATURES = ("ln(executions)", "ln(mean_usd)", "ln(per_day)", "spot_share")
 
@@ -18,7 +17,7 @@ FEATURES = ("ln(executions)", "ln(mean_usd)", "ln(per_day)", "spot_share")
 _NO_SPREAD = 1e-12
 
 
-def trader_profiles(fills: FillTables) -> DataFrame:
+def trader_profiles(fills: ExecutionSource) -> DataFrame:
     """Per account: its ``executions``, their mean size, how many per active day, and the share that is spot."""
     days = (
         executions(fills, "dollar_value", "fill_ts")

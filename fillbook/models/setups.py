@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.journal.pages import PAGE, with_properties
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.runtime import materialize_and_measure
 
 # Log weights are whole numbers of this unit, so that their sums do not depend on the order of adding.
@@ -39,11 +39,8 @@ def fit(labelled: DataFrame, smoothing: float = 0.5) -> SetupModel:
     counts, vocabulary = materialize_and_measure(
         uses.groupingSets([["word", "setup"], ["word"]], "word", "setup").count(), F.expr("count_if(setup IS NULL)")
     )
-    sizes, pages = materialize_and_measure(
-        labelled.groupBy("setup").agg(
-            F.count("*").alias("pages"), F.sum(F.size(_words())).alias("words")
-        ), F.sum("pages")
-    )
+    sizes = labelled.groupBy("setup").agg(F.count("*").alias("pages"), F.sum(F.size(_words())).alias("words"))
+    sizes, pages = materialize_and_measure(sizes, F.sum("pages"))
     setups = sizes.select(
         "setup",
         _log_weight(F.col("pages") / max(pages, 1)).alias("prior"),
@@ -59,12 +56,13 @@ def with_suggestions(pages: DataFrame, model: SetupModel) -> DataFrame:
     Notes without a known word get the most common setup, with its share as the confidence.
     """
     page = Window.partitionBy(*PAGE)
-    best = (
-        pages.select(*PAGE, F.explode(_words()).alias("word"))
-        .join(model.words, "word")
+    evidence = (
+        join_hot_keys(pages.select(*PAGE, F.explode(_words()).alias("word")), model.words, ["word"])
         .groupBy(*PAGE, "setup")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("words"))
-        .join(model.setups, "setup", "left")
+    )
+    best = (
+        join_hot_keys(evidence, model.setups, ["setup"], "left")
         .withColumn("score", F.col("prior") + F.col("weight") + F.col("per_word") * F.max("words").over(page))
         .withColumn("likelihood", F.exp((F.col("score") - F.max("score").over(page)) * _UNIT))
         .groupBy(*PAGE)

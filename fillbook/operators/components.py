@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.runtime import materialize_and_measure
 
 
@@ -42,4 +42,5 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their new names; one that has none was already alone."""
     lookup = names.selectExpr(f"node AS {column}", "component AS _name")
-    return rows.join(lookup, column, "left").withColumn(column, F.coalesce("_name", column)).select(*rows.columns)
+    found = join_hot_keys(rows, lookup, [column], "left")
+    return found.withColumn(column, F.coalesce("_name", column)).select(*rows.columns)

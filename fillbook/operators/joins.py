@@ -24,8 +24,8 @@ def join_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
     """Join on ``keys``, nulls being equal, where one key may hold much of the left side.
 
     Adaptive execution splits a hot key only if no step before or after the join shares the join's
-    partitioning. An aggregate or window on the same keys would, and then the key's rows would pass
-    through one task in both. Joining on a struct of the keys keeps the join's shuffle to itself.
+    partitioning. An aggregate or window on the same keys would, even one behind a checkpoint, and the
+    key's rows would pass through one task. Joining on a struct of the keys keeps the shuffle to itself.
     """
     right_keys = ", ".join(f"_right_{key} AS {key}" for key in keys)
     return _join(left, right, keys, f"struct({', '.join(keys)}) = struct({right_keys})", how)

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups, row_number
 from fillbook.runtime import materialize
 
@@ -49,12 +49,12 @@ def overlapping_sets(tokens: DataFrame, min_shared: int, one_in: int) -> Overlap
 
     tokens = materialize(tokens)
     holders = lookup_table(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-    held = tokens.join(holders, "token", "left")
+    held = join_hot_keys(tokens, holders, ["token"], "left")
     members = _profiles(held, needed("size"))
 
     examples = members.where("id = profile").selectExpr("id", "size", "twins + 1 AS sets")
-    shared = held.where("holders IS NOT NULL").join(examples, "id").withColumn("_rarity", -F.col("holders"))
-    ranked = ordered_groups(shared, ["id"], ["_rarity", "token"])
+    shared = join_hot_keys(held.where("holders IS NOT NULL"), examples, ["id"])
+    ranked = ordered_groups(shared.withColumn("_rarity", -F.col("holders")), ["id"], ["_rarity", "token"])
     signatures = _signatures(ranked.running(crowded=row_number()).rows(), needed("size"), needed(f"size * {one_in}"))
 
     sets = ranked.rows()
@@ -82,7 +82,7 @@ def _profiles(held: DataFrame, needed: str) -> DataFrame:
         .where(f"shared >= {needed}")
     )
     crowds = prints.groupBy(*alike).agg(F.min("id").alias("profile"), F.expr("count(*) - 1 AS twins"))
-    return prints.join(lookup_table(crowds.where("twins > 0")), alike, "left").selectExpr(
+    return join_hot_keys(prints, lookup_table(crowds.where("twins > 0")), alike, "left").selectExpr(
         "id", "size", "coalesce(profile, id) AS profile", "coalesce(twins, 0) AS twins"
     )
 
@@ -120,7 +120,7 @@ def _candidates(signatures: DataFrame, one_in: int) -> DataFrame:
         .where("holders > 1 AND owned")
         .selectExpr("signature", f"ceil(holders / {_TILE}) AS tiles")
     )
-    meeting = signatures.join(lookup_table(meetings), "signature")
+    meeting = join_hot_keys(signatures, lookup_table(meetings), ["signature"])
     larger = meeting.where("own").selectExpr(
         "signature", "pmod(xxhash64(id), tiles) AS tile", "id AS a", "size AS a_size"
     )

@@ -42,7 +42,7 @@ def range_extremes(intervals: DataFrame, facts: DataFrame, keys: Sequence[str])
         .groupBy(*parent, "_cell")
         .agg(*combined)
     )
-    found = runs.join(cells, parent).where("_from <= _cell AND _cell < _until")
+    found = join_hot_keys(runs, cells, parent).where("_from <= _cell AND _cell < _until")
     return union_all([intervals, found]).groupBy(*intervals.columns).agg(*combined)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.ordered import block_rows
 
 _CELLS = 32
@@ -26,7 +27,8 @@ def find_roots(
     shards = F.ceil(F.col("terms") / block_rows(rows.sparkSession))
     brackets = brackets.select(*keys, "low", "high", shards.alias("_shards"))
     salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "_shards"), F.lit(0))
-    salted = rows.join(brackets.where("_shards > 1"), list(keys), "left").select(*rows.columns, salt.alias("_shard"))
+    sized = join_hot_keys(rows, brackets.where("_shards > 1"), keys, "left")
+    salted = sized.select(*rows.columns, salt.alias("_shard"))
 
     grid_sums = F.array(*(F.sum(term(F.expr(f"low + {point} * _step"))) for point in range(_CELLS + 1)))
     for _ in range(_PASSES):

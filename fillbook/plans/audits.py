@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.feeds import health
-from fillbook.feeds.responses import check, replies
+from fillbook.feeds.responses import replies
 from fillbook.journal import coverage
-from fillbook.journal.pages import read_current_pages
 from fillbook.journal.review import audit_entries
 from fillbook.operators.rows import conform
-from fillbook.sources.tables import read_fills, read_table
+from fillbook.plans.inputs import read_checked_polls, read_current_pages
+from fillbook.sources.tables import read_fills
 from fillbook.trading.history import revisions
 
 _TRADE = "account_id bigint, contract_type string, instrument string, trade_ref string, side string"
@@ -17,7 +17,7 @@ _TRADE = "account_id bigint, contract_type string, instrument string, trade_ref
 def missed_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The opening trades that polls saw but could not journal, because a newer one followed or the position closed."""
     return conform(
-        coverage.missed_trades(_checked_polls(spark, folder)),
+        coverage.missed_trades(read_checked_polls(spark, folder)),
         f"{_TRADE}, price double, quantity double, trade_ts timestamp, poll_ts timestamp, reason string",
     )
 
@@ -25,14 +25,14 @@ def missed_trades(spark: SparkSession, folder: str) -> DataFrame:
 def stale_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """The polls that offered an older trade than an earlier poll had, which makes the journal log trades twice."""
     return conform(
-        coverage.stale_candidates(_checked_polls(spark, folder)),
+        coverage.stale_candidates(read_checked_polls(spark, folder)),
         f"{_TRADE}, poll_ts timestamp, rank_ts timestamp, newest_ts timestamp, behind_seconds double",
     )
 
 
 def journal_latency(spark: SparkSession, folder: str) -> DataFrame:
     """How long new trades took to be ready for the journal, per contract type and day."""
-    return coverage.latencies(_checked_polls(spark, folder))
+    return coverage.latencies(read_checked_polls(spark, folder))
 
 
 def journal_entry_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +43,7 @@ def journal_entry_audit(spark: SparkSession, folder: str) -> DataFrame:
 def fill_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Every later version of a fill that polls listed with differing values, and the fields that changed."""
     return conform(
-        revisions(replies(_checked_polls(spark, folder))),
+        revisions(replies(read_checked_polls(spark, folder))),
         """contract_type string, account_id bigint, fill_id string, revision bigint, first_seen timestamp,
         last_seen timestamp, changed_fields array<string>, fee double, previous_fee double""",
         previous_fee="previous.fee",
@@ -52,8 +52,4 @@ def fill_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_reliability(spark: SparkSession, folder: str) -> DataFrame:
     """Per feed and hour, how many requests failed at first, and how many of those a retry made up for."""
-    return health.reliability(_checked_polls(spark, folder))
-
-
-def _checked_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return check(read_table(spark, folder, "poll_responses"))
+    return health.reliability(read_checked_polls(spark, folder))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.analytics import returns, sketches
-from fillbook.journal.pages import PAGE, read_current_pages
+from fillbook.journal.pages import PAGE
 from fillbook.markets import SPOT
 from fillbook.models import anomalies, outcomes, segments, setups
 from fillbook.operators.rows import conform
+from fillbook.plans.inputs import read_current_pages, read_executions
 from fillbook.runtime import materialize
 from fillbook.sources.tables import read_fills, read_table
 
@@ -19,14 +20,14 @@ TRAINING_END = datetime(2023, 3, 1, tzinfo=timezone.utc)
 
 def approx_active_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """About how many traders were active in each coin per day and over the trailing 30 days."""
-    active = sketches.active_accounts(read_fills(spark, folder), trailing_days=30)
+    active = sketches.active_accounts(read_executions(spark, folder), trailing_days=30)
     return active.withColumnRenamed("trailing_accounts", "accounts_30d")
 
 
 def approx_fill_size_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Typical and extreme fill sizes in dollars for each instrument."""
     return conform(
-        sketches.fill_size_quantiles(read_fills(spark, folder)),
+        sketches.fill_size_quantiles(read_executions(spark, folder)),
         """contract_type string, instrument string, executions bigint,
         p50_usd double, p90_usd double, p99_usd double, max_usd double""",
     )
@@ -43,7 +44,7 @@ def approx_landing_delay(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The accounts that hold about 2% or more of an instrument's executions."""
-    return sketches.heavy_accounts(read_fills(spark, folder))
+    return sketches.heavy_accounts(read_executions(spark, folder))
 
 
 def growth_optimal_stake(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,13 +54,13 @@ def growth_optimal_stake(spark: SparkSession, folder: str) -> DataFrame:
 
 def spot_money_weighted_return(spark: SparkSession, folder: str) -> DataFrame:
     """Each spot trader's money-weighted daily rate of return."""
-    rates = returns.money_weighted_rates(read_table(spark, folder, SPOT.feed))
+    rates = returns.money_weighted_rates(read_executions(spark, folder, [SPOT]))
     return conform(rates, "account_id bigint, flows bigint, end_value double, daily_rate double")
 
 
 def trader_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Traders clustered into five styles by activity, fill size, intensity and use of spot."""
-    return segments.with_segments(segments.trader_profiles(read_fills(spark, folder)))
+    return segments.with_segments(segments.trader_profiles(read_executions(spark, folder)))
 
 
 def trade_outcome_model(spark: SparkSession, folder: str, training_end: datetime = TRAINING_END) -> DataFrame:
@@ -80,4 +81,4 @@ def journal_setup_model(spark: SparkSession, folder: str, training_end: datetime
 
 def unusual_fill_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every execution scored by how unlike its market and its trader's habits it is, with the main reason."""
-    return anomalies.unusual_fills(read_fills(spark, folder))
+    return anomalies.unusual_fills(read_executions(spark, folder))

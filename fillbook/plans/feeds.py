@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds import health, records
-from fillbook.feeds.responses import check, replies
+from fillbook.feeds.responses import replies
 from fillbook.jobs.history import merge_fills
 from fillbook.jobs.intake import load_feeds, load_open_results, screen_responses
 from fillbook.operators.rows import conform, union_all
+from fillbook.plans.inputs import read_checked_polls
 from fillbook.runtime import scratch_folder, together
 from fillbook.sources.replay import landed
 from fillbook.sources.tables import read_fills, read_table
@@ -73,7 +74,7 @@ def closed_pnl_open_symbols(spark: SparkSession, folder: str) -> DataFrame:
 
 def primary_account(spark: SparkSession, folder: str) -> DataFrame:
     """Each trader's primary spot wallet, by their newest listing."""
-    return records.primary_wallets(replies(check(read_table(spark, folder, "poll_responses"))))
+    return records.primary_wallets(replies(read_checked_polls(spark, folder)))
 
 
 def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,12 +110,12 @@ def merge_polled_fills(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each feed really sends, to spot those that appear, vanish or go null."""
-    return health.field_drift(replies(check(read_table(spark, folder, "poll_responses"))))
+    return health.field_drift(replies(read_checked_polls(spark, folder)))
 
 
 def poll_outages(spark: SparkSession, folder: str) -> DataFrame:
     """The stretches of over ten minutes in which an account had no complete poll of a venue."""
-    return health.outages(check(read_table(spark, folder, "poll_responses")))
+    return health.outages(read_checked_polls(spark, folder))
 
 
 def _loaded(spark: SparkSession, folder: str, feed: str) -> DataFrame:

@@ -7,12 +7,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.feeds.responses import check
 from fillbook.jobs.history import merge_state
 from fillbook.jobs.journaling import Journaler, JournalTables, backfill_journal, run_journal
 from fillbook.journal.entries import entries_behind_positions
 from fillbook.markets import DERIVATIVES, MARKETS, SPOT, Market
 from fillbook.operators.rows import conform
+from fillbook.plans.inputs import read_checked_polls
 from fillbook.runtime import scratch_folder
 from fillbook.sources.replay import landed, polls_in_waves
 from fillbook.sources.tables import read_fills, read_table
@@ -30,7 +30,7 @@ _POLLED_ENTRY = f"account_id bigint, poll_ts timestamp, contract_type string, {E
 def derivative_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """For every complete poll, the newest opening trade of each symbol in which it shows a position."""
     return conform(
-        candidates(check(read_table(spark, folder, "poll_responses")), DERIVATIVES),
+        candidates(read_checked_polls(spark, folder), DERIVATIVES),
         f"account_id bigint, poll_ts timestamp, contract_type string, symbol string, {RECORD}",
         symbol="instrument",
     )
@@ -39,7 +39,7 @@ def derivative_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def spot_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """For every complete poll, the newest buy order of each spot product."""
     return conform(
-        candidates(check(read_table(spark, folder, "poll_responses")), [SPOT]),
+        candidates(read_checked_polls(spark, folder), [SPOT]),
         """account_id bigint, poll_ts timestamp, product_id string, trade_ref string,
         price double, quantity double, fee double, trade_ts timestamp""",
         product_id="instrument",

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.feeds.responses import check
 from fillbook.jobs.databases import export_journals, patch_journals, read_back_journals
 from fillbook.journal import pages, review, structure
 from fillbook.operators.rows import conform
+from fillbook.plans.inputs import read_checked_journals, read_current_pages
 from fillbook.plans.journaling import ENTRY
 from fillbook.runtime import scratch_folder
 from fillbook.sources.replay import landed
@@ -34,23 +34,23 @@ def evolve_journal_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def decode_journal_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Every property of every current page as a typed row."""
-    return pages.decoded_cells(pages.read_current_pages(spark, folder))
+    return pages.decoded_cells(read_current_pages(spark, folder))
 
 
 def journal_schema(spark: SparkSession, folder: str) -> DataFrame:
     """Each journal's property names and types, discovered from all of its pages."""
-    return structure.journal_schemas(pages.read_current_pages(spark, folder))
+    return structure.journal_schemas(read_current_pages(spark, folder))
 
 
 def unsupported_property_types(spark: SparkSession, folder: str) -> DataFrame:
     """The property types in use that cannot be decoded."""
-    return structure.unsupported_types(pages.read_current_pages(spark, folder))
+    return structure.unsupported_types(read_current_pages(spark, folder))
 
 
 def journal_page_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The pages added, edited or removed from one read of a journal to the next."""
     return conform(
-        review.page_changes(check(read_table(spark, folder, "journal_responses"))),
+        review.page_changes(read_checked_journals(spark, folder)),
         """account_id bigint, poll_ts timestamp, page_id string, previous_ts timestamp,
         change string, changed_properties array<string>""",
     )
@@ -58,9 +58,9 @@ def journal_page_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def journal_duplicate_entries(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that log a trade again, each with the page to keep."""
-    return review.duplicate_entries(pages.read_current_pages(spark, folder))
+    return review.duplicate_entries(read_current_pages(spark, folder))
 
 
 def journal_tag_performance(spark: SparkSession, folder: str) -> DataFrame:
     """How each trader's journaled trades fared under each of their tags."""
-    return review.tag_performance(pages.read_current_pages(spark, folder))
+    return review.tag_performance(read_current_pages(spark, folder))

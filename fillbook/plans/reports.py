@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.analytics import activity, cost_basis, performance, prices, reconciliation, trips, valuation
 from fillbook.analytics.copy_trading import mirror_groups
-from fillbook.journal.pages import read_current_pages
 from fillbook.markets import DERIVATIVES, LINEAR, SPOT
 from fillbook.operators.rows import conform
+from fillbook.plans.inputs import read_current_pages, read_executions
 from fillbook.sources.tables import read_fills, read_table
 
 _POSITION = "account_id bigint, contract_type string, symbol string"
@@ -16,7 +16,7 @@ _FILL = "contract_type string, account_id bigint, fill_id string"
 def exit_entries(spark: SparkSession, folder: str) -> DataFrame:
     """One entry per closing derivative order, linked to the newest opening fill before it."""
     return conform(
-        trips.exits(read_fills(spark, folder, DERIVATIVES)),
+        trips.exits(read_executions(spark, folder, DERIVATIVES)),
         f"""{_POSITION}, order_id string, side string, closed_size double, exit_price double, exit_ts timestamp,
         liquidated boolean, entry_fill_id string, entry_ts timestamp, entry_price double""",
         symbol="instrument",
@@ -26,7 +26,7 @@ def exit_entries(spark: SparkSession, folder: str) -> DataFrame:
 def round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each derivative position from entry to exit, rebuilt from its fills."""
     return conform(
-        trips.round_trips(read_fills(spark, folder, DERIVATIVES)),
+        trips.round_trips(read_executions(spark, folder, DERIVATIVES)),
         f"""{_POSITION}, trip_no bigint, side string, opened_ts timestamp, closed_ts timestamp, fills bigint,
         peak_quantity double, entry_price double, exit_price double""",
         symbol="instrument",
@@ -35,7 +35,7 @@ def round_trips(spark: SparkSession, folder: str) -> DataFrame:
 
 def position_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Every reported position against the net of the fills up to that moment."""
-    snapshots, fills = read_table(spark, folder, "position_snapshots"), read_fills(spark, folder, DERIVATIVES)
+    snapshots, fills = read_table(spark, folder, "position_snapshots"), read_executions(spark, folder, DERIVATIVES)
     return conform(
         reconciliation.reconcile_positions(snapshots, fills),
         """account_id bigint, poll_ts timestamp, contract_type string, symbol string,
@@ -46,7 +46,7 @@ def position_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def closed_pnl_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The venue's closed results against the closing fills, order by order."""
-    closed_pnl, fills = read_table(spark, folder, "closed_pnl"), read_fills(spark, folder, DERIVATIVES)
+    closed_pnl, fills = read_table(spark, folder, "closed_pnl"), read_executions(spark, folder, DERIVATIVES)
     return conform(
         reconciliation.reconcile_results(closed_pnl, fills),
         f"""{_POSITION}, order_id string, records bigint, fills bigint,
@@ -57,7 +57,7 @@ def closed_pnl_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def unrealized_pnl(spark: SparkSession, folder: str) -> DataFrame:
     """Every open derivative position valued at the last price traded by the time of its snapshot."""
-    snapshots, fills = read_table(spark, folder, "position_snapshots"), read_fills(spark, folder, DERIVATIVES)
+    snapshots, fills = read_table(spark, folder, "position_snapshots"), read_executions(spark, folder, DERIVATIVES)
     return conform(
         valuation.unrealized_results(snapshots, fills),
         """account_id bigint, poll_ts timestamp, contract_type string, pos int, symbol string,
@@ -68,7 +68,7 @@ def unrealized_pnl(spark: SparkSession, folder: str) -> DataFrame:
 def cross_venue_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Each account's net dollar exposure per coin across spot, linear and inverse contracts."""
     return conform(
-        valuation.exposures(read_fills(spark, folder)),
+        valuation.exposures(read_executions(spark, folder)),
         """account_id bigint, coin string, inverse_usd double, linear_usd double, spot_usd double,
         net_usd double, gross_usd double, hedged boolean""",
     )
@@ -77,7 +77,7 @@ def cross_venue_exposure(spark: SparkSession, folder: str) -> DataFrame:
 def spot_fifo_gains(spark: SparkSession, folder: str) -> DataFrame:
     """Spot sales matched to purchases, first in first out, with the gain on each lot."""
     return conform(
-        cost_basis.fifo_matches(read_table(spark, folder, SPOT.feed)),
+        cost_basis.fifo_matches(read_executions(spark, folder, [SPOT])),
         """account_id bigint, sell_fill_id string, match_no bigint, product_id string, buy_fill_id string,
         sell_ts timestamp, buy_ts timestamp, quantity double, proceeds double, cost double, gain double""",
         product_id="instrument",
@@ -87,7 +87,7 @@ def spot_fifo_gains(spark: SparkSession, folder: str) -> DataFrame:
 def spot_average_cost(spark: SparkSession, folder: str) -> DataFrame:
     """Each spot holding and its moving average cost after every fill."""
     return conform(
-        cost_basis.average_costs(read_table(spark, folder, SPOT.feed)),
+        cost_basis.average_costs(read_executions(spark, folder, [SPOT])),
         """account_id bigint, fill_id string, product_id string,
         held double, average_cost double, cost_of_sale double, uncovered double""",
         product_id="instrument",
@@ -134,7 +134,7 @@ def monthly_costs(spark: SparkSession, folder: str) -> DataFrame:
 def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Each trader's activity at both venues, grouped into sittings."""
     return conform(
-        activity.sessions(read_fills(spark, folder)),
+        activity.sessions(read_executions(spark, folder)),
         """account_id bigint, session_no bigint, start_ts timestamp, end_ts timestamp,
         executions bigint, instruments bigint, volume_usd double""",
     )
@@ -143,7 +143,7 @@ def trading_sessions(spark: SparkSession, folder: str) -> DataFrame:
 def reentry_after_loss(spark: SparkSession, folder: str) -> DataFrame:
     """How quickly and how heavily traders open new positions in the hour after a losing close."""
     return conform(
-        activity.reentries(read_table(spark, folder, "closed_pnl"), read_fills(spark, folder, DERIVATIVES)),
+        activity.reentries(read_table(spark, folder, "closed_pnl"), read_executions(spark, folder, DERIVATIVES)),
         """pnl_id bigint, account_id bigint, closed_ts timestamp, loss_usd double,
         reentries bigint, same_symbol bigint, reentry_usd double, first_reentry_ts timestamp""",
     )
@@ -152,7 +152,7 @@ def reentry_after_loss(spark: SparkSession, folder: str) -> DataFrame:
 def price_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly price bars per instrument, from all accounts' fills."""
     return conform(
-        prices.bars(read_fills(spark, folder)),
+        prices.bars(read_executions(spark, folder)),
         """contract_type string, instrument string, bar_ts timestamp, open_price double, high_price double,
         low_price double, close_price double, mean_price double, volume_usd double, executions bigint,
         previous_close double""",
@@ -162,7 +162,7 @@ def price_bars(spark: SparkSession, folder: str) -> DataFrame:
 def entry_slippage(spark: SparkSession, folder: str) -> DataFrame:
     """The price of each opening fill against what other traders paid in the hour before."""
     return conform(
-        prices.slippage(read_fills(spark, folder)),
+        prices.slippage(read_executions(spark, folder)),
         f"{_FILL}, instrument string, price double, peers bigint, peer_price double, cost_ratio double",
     )
 
@@ -170,7 +170,7 @@ def entry_slippage(spark: SparkSession, folder: str) -> DataFrame:
 def entry_markouts(spark: SparkSession, folder: str) -> DataFrame:
     """Where the price stood five minutes, an hour and a day after each opening fill."""
     return conform(
-        prices.markouts(read_fills(spark, folder)),
+        prices.markouts(read_executions(spark, folder)),
         f"{_FILL}, horizon_minutes int, instrument string, price double, later_price double, move double",
     )
 
@@ -178,7 +178,7 @@ def entry_markouts(spark: SparkSession, folder: str) -> DataFrame:
 def journal_excursions(spark: SparkSession, folder: str) -> DataFrame:
     """For each closed journal page, the best and worst prices traded while the position was held."""
     return conform(
-        prices.excursions(read_current_pages(spark, folder), read_fills(spark, folder)),
+        prices.excursions(read_current_pages(spark, folder), read_executions(spark, folder)),
         """account_id bigint, page_id string, asset string, side string, entry_ts timestamp, exit_ts timestamp,
         executions bigint, best_price double, worst_price double""",
     )
@@ -186,4 +186,4 @@ def journal_excursions(spark: SparkSession, folder: str) -> DataFrame:
 
 def copy_trading_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of accounts that mirror each other's linear trades, directly or through a chain."""
-    return mirror_groups(read_fills(spark, folder, [LINEAR]))
+    return mirror_groups(read_executions(spark, folder, [LINEAR]))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.feeds import records
-from fillbook.feeds.responses import JOURNAL_REQUEST, check, replies
+from fillbook.feeds.responses import JOURNAL_REQUEST, replies
 from fillbook.functions import entries as spelling
 from fillbook.functions.times import utc_date, utc_text, utc_time_of_day
 from fillbook.jobs.journaling import JournalTables
@@ -11,6 +11,7 @@ from fillbook.journal.entries import entries
 from fillbook.journal.pages import listed_pages
 from fillbook.markets import AMOUNT_FIELDS, DERIVATIVES, INVERSE, MARKETS, SPOT, Market
 from fillbook.operators.rows import conform
+from fillbook.plans.inputs import read_checked_journals, read_checked_polls
 from fillbook.plans.journaling import ENTRY, RECORD
 from fillbook.plans.trades import DERIVATIVE_NAMES
 from fillbook.runtime import scratch_folder
@@ -28,18 +29,18 @@ _ENTRY = f"account_id bigint, contract_type string, {ENTRY}"
 
 def scan_journal_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages that every read of a journal lists, with their property names in the order sent."""
-    pages = listed_pages(replies(check(read_table(spark, folder, "journal_responses")), JOURNAL_REQUEST))
+    pages = listed_pages(replies(read_checked_journals(spark, folder), JOURNAL_REQUEST))
     return pages.selectExpr("* EXCEPT (properties)", "coalesce(map_keys(properties), array()) AS property_names")
 
 
 def scan_primary_account(spark: SparkSession, folder: str) -> DataFrame:
     """The first wallet of every landed listing of spot wallets."""
-    return records.wallet_listings(replies(check(read_table(spark, folder, "poll_responses"))))
+    return records.wallet_listings(replies(read_checked_polls(spark, folder)))
 
 
 def position_per_symbol(spark: SparkSession, folder: str) -> DataFrame:
     """Each poll's open positions, one per symbol: the last open one listed."""
-    listed = records.position_records(replies(check(read_table(spark, folder, "poll_responses"))))
+    listed = records.position_records(replies(read_checked_polls(spark, folder)))
     return conform(
         positions.open_positions(listed),
         """account_id bigint, poll_ts timestamp, contract_type string, symbol string, side string,
@@ -143,7 +144,7 @@ def state_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def unlogged_trades(spark: SparkSession, folder: str) -> DataFrame:
     """The polls' candidates that differ from the trade stored as logged last."""
-    offered = candidates(check(read_table(spark, folder, "poll_responses")))
+    offered = candidates(read_checked_polls(spark, folder))
     unlogged = changes.unlogged(offered, read_table(spark, folder, "last_logged")).select("*", "record.*")
     return conform(unlogged, f"account_id bigint, poll_ts timestamp, contract_type string, state_key string, {RECORD}")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds.responses import POLL, arrivals
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import temporary_folder, together
 from fillbook.sources.landing import land
@@ -35,7 +35,7 @@ def polls_in_waves(responses: DataFrame, waves: int = DEFAULT_WAVES) -> Generato
     cuts = _wave_cuts(polls, waves)
     with temporary_folder(responses.sparkSession, "landing") as landing:
         for wave in range(waves):
-            land(responses.join(polls.where(_in_wave("arrival", cuts, wave)), POLL, "left_semi"), landing)
+            land(join_hot_keys(responses, polls.where(_in_wave("arrival", cuts, wave)), POLL, "left_semi"), landing)
             yield landing
 
 

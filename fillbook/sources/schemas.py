@@ -21,8 +21,9 @@ JOURNAL_ENTRIES = (
 
 LEDGER = (
     "contract_type string, account_id bigint, fill_id string, order_id string, instrument string, coin string, "
-    "side string, price decimal(18,8), quantity decimal(18,8), dollar_value decimal(37,16), "
-    "dollar_fee decimal(37,16), liquidation boolean, fill_ts timestamp, fill_date date"
+    "side string, price decimal(18,8), quantity decimal(18,8), fee decimal(18,8), closed_size decimal(18,8), "
+    "dollar_value decimal(37,16), dollar_fee decimal(37,16), opening boolean, liquidation boolean, "
+    "fill_ts timestamp, fill_date date"
 )
 
 TABLES = {

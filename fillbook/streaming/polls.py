@@ -16,12 +16,13 @@ from fillbook.feeds.responses import POLL, arrivals, check, replies
 from fillbook.jobs.intake import STORED_FEEDS, FeedTables
 from fillbook.jobs.journaling import Journaler
 from fillbook.markets import MARKETS
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.tables import AppendTable, KeyedTable, VersionedTable
 from fillbook.sources.landing import stream_landed
 from fillbook.sources.schemas import TABLES
+from fillbook.streaming.copies import without_copies
 from fillbook.streaming.runner import POLL_INTERVAL, start
 from fillbook.trading.candidates import candidates
 from fillbook.trading.changes import STATE, STATE_KEY, judged_with_versions, newest_per_key
@@ -119,12 +120,12 @@ class NewFillStream(PollStream):
         """The checked responses, and among them a row for each fill that is ``sighted`` for the first time."""
         checked = check(responses)
         keys = listed_fills(checked.where("fault IS NULL"), MARKETS).select(*FILL_KEY).where("fill_id IS NOT NULL")
-        return union_all([checked, keys.dropDuplicates().withColumn("sighted", F.lit(True))])
+        return union_all([checked, without_copies(keys, FILL_KEY).withColumn("sighted", F.lit(True))])
 
     def take(self, responses: DataFrame, batch: int) -> None:
         with cached(responses) as rows:
             checked = rows.where("sighted IS NULL").drop("fill_id", "sighted")
-            listed = first_listings(replies(checked).join(lookup_table(arrivals(checked)), POLL))
+            listed = first_listings(join_hot_keys(replies(checked), lookup_table(arrivals(checked)), POLL))
             keys = rows.where("sighted").select(*FILL_KEY)
             if batch > 0:
                 keys = keys.unionByName(self._waiting.read(batch - 1))

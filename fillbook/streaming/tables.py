@@ -10,11 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from fillbook.functions.times import DAY, HOUR, MINUTE, micros, period_number
 from fillbook.functions.values import PRODUCT
 from fillbook.markets import DERIVATIVES, INVERSE, MARKETS
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import materialize, materialize_and_measure, together
 from fillbook.sinks.tables import AppendTable, KeyedTable, Narrowing
 from fillbook.sources.tables import stream_fills, stream_table
+from fillbook.streaming.copies import without_copies
 from fillbook.streaming.runner import POLL_INTERVAL, start
 from fillbook.trading.fills import FILL_KEY, executions_with_copies, sent_fills
 from fillbook.trading.positions import POSITION_CHANGES, POSITION_KEY, newest_changes, position_changes
@@ -82,7 +83,7 @@ class InverseTradeStream(TableStream):
     def rows(self, folder: str) -> DataFrame:
         fills = trade_fills(sent_fills(stream_fills(self.spark, folder, [INVERSE])))
         updated_ts = F.max("landed_ts").alias("updated_ts")
-        return priced(trade_totals(fills.dropDuplicates(["account_id", "fill_id"]), also=[updated_ts]))
+        return priced(trade_totals(without_copies(fills, ["account_id", "fill_id"]), also=[updated_ts]))
 
     def take(self, rows: DataFrame, batch: int) -> None:
         self.trades.upsert(materialize(rows), batch)
@@ -122,7 +123,7 @@ class VolumeWindowStream(TableStream):
         streams = stream_fills(self.spark, folder)
         fills = {market: rows.withWatermark("landed_ts", "1 day") for market, rows in streams.items()}
         trades = executions_with_copies(fills, "coin", "is_buy", "dollar_value", "liquidation", "fill_ts", "landed_ts")
-        return trades.dropDuplicates([*FILL_KEY, "landed_ts"])
+        return without_copies(trades, [*FILL_KEY, "landed_ts"])
 
     def take(self, rows: DataFrame, batch: int) -> None:
         is_late = F.unix_micros("landed_ts") - F.unix_micros("fill_ts") > micros(self._late_after)
@@ -208,7 +209,7 @@ class ExitResultStream(TableStream):
         def related(days_before: int, days_after: int) -> Narrowing:
             near = sorted({day + offset for day in days for offset in range(-days_before, days_after + 1)})
             on_those_days = F.col("epoch_day").isin(near)
-            return lambda stored: stored.where(on_those_days).join(orders, ORDER, "left_semi")
+            return lambda stored: join_hot_keys(stored.where(on_those_days), orders, ORDER, "left_semi")
 
         reach = math.ceil(self._within / DAY)
         fills = self.exits.read(batch, related(reach, 0)).select(*self._FILL)

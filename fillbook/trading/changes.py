@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.entries import state_key
+from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.ordered import OrderedGroups, count_where, highest, ordered_groups, previous
 from fillbook.operators.rows import first_per_key
 from fillbook.trading.candidates import RECORD_FIELDS
@@ -87,7 +88,7 @@ def _differs_from(other: str) -> str:
 
 def _with_stored(candidates: DataFrame, state: DataFrame) -> DataFrame:
     stored = state.select(*STATE_KEY, F.struct(*state.drop(*STATE_KEY).columns).alias("stored"))
-    return keyed(candidates).join(stored, STATE_KEY, "left")
+    return join_hot_keys(keyed(candidates), stored, STATE_KEY, "left")
 
 
 def _in_turn(candidates: DataFrame, state: DataFrame, in_landing_order: bool) -> OrderedGroups:

@@ -7,6 +7,7 @@ and quantity above 0 and, for derivatives, the type ``Trade`` or ``Liquidation``
 
 from collections.abc import Collection, Sequence
 from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,6 +58,15 @@ _DERIVED_FROM = {
 }
 
 
+class Ledger(NamedTuple):
+    """Rows of the ledger: executions that need no parsing, and no shuffle to drop their copies."""
+
+    rows: DataFrame
+
+
+ExecutionSource = FillTables | Ledger
+
+
 def sent_fills(fills: FillTables) -> DataFrame:
     """The stored fills as one table of ``FILL_FIELDS``, still text. A field that a market lacks is null."""
 
@@ -89,17 +99,18 @@ def distinct_fills(sent: DataFrame, *columns: str) -> DataFrame:
     return typed_fills(sent, columns).select(*FILL_KEY, *columns).distinct()
 
 
-def executions(fills: FillTables, *columns: str) -> DataFrame:
+def executions(fills: ExecutionSource, *columns: str) -> DataFrame:
     """The key and the given columns of every execution, copies counting once.
 
-    Besides ``FILL_FIELDS`` and ``landed_ts``, columns may be ``is_buy``, ``liquidation``, ``opening``
-    (a spot buy, or a derivative fill that closes nothing) and those in ``DERIVED``. Only what is asked
-    for is parsed and shuffled.
+    Columns may be ``order_id``, ``instrument``, ``price``, ``quantity``, ``fee``, ``closed_size``,
+    ``fill_ts``, the flags ``is_buy``, ``liquidation`` and ``opening`` (a spot buy, or a derivative fill
+    that closes nothing) and those in ``DERIVED``. Only what is asked for is parsed and shuffled.
     """
-    return _derive(_execution_inputs(fills, columns).distinct(), columns)
+    inputs = _execution_inputs(fills, columns)
+    return _derive(inputs if isinstance(fills, Ledger) else inputs.distinct(), columns)
 
 
-def executions_with_copies(fills: FillTables, *columns: str) -> DataFrame:
+def executions_with_copies(fills: ExecutionSource, *columns: str) -> DataFrame:
     """:func:`executions` without its shuffle, for streams and for results that copies cannot change."""
     return _derive(_execution_inputs(fills, columns), columns)
 
@@ -110,8 +121,10 @@ def _readers() -> dict[str, Column]:
     return {**{name: amount(name) for name in AMOUNT_FIELDS}, "fill_ts": time}
 
 
-def _execution_inputs(fills: FillTables, columns: Sequence[str]) -> DataFrame:
+def _execution_inputs(fills: ExecutionSource, columns: Sequence[str]) -> DataFrame:
     inputs = list(dict.fromkeys(part for name in columns for part in _DERIVED_FROM.get(name, [name])))
+    if isinstance(fills, Ledger):
+        return fills.rows.withColumn("is_buy", F.expr("side = 'buy'")).select(*FILL_KEY, *inputs)
     needed = ["price", "quantity", "fill_ts", *("closed_size" if name == "opening" else name for name in inputs)]
     return (
         typed_fills(sent_fills(fills), needed)

@@ -69,7 +69,8 @@ def revisions(replies: DataFrame) -> DataFrame:
 
 def ledger_rows(fills: FillTables) -> DataFrame:
     """One typed row per execution, with dollar values and the day it belongs to."""
-    values = ["price", "quantity", "dollar_value", "dollar_fee", "liquidation", "fill_ts"]
+    amounts = ["price", "quantity", "fee", "closed_size", "dollar_value", "dollar_fee"]
+    values = [*amounts, "opening", "liquidation", "fill_ts"]
     return executions(fills, "order_id", "instrument", "coin", "is_buy", *values).select(
         *FILL_KEY,
         "order_id",

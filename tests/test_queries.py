@@ -2,8 +2,12 @@
 
 import pytest
 
+from fillbook.jobs.history import update_ledger
 from fillbook.plans import sql
 from fillbook.plans.catalog import named_queries
+from fillbook.plans.inputs import LEDGER_PATH
+from fillbook.runtime import session_settings
+from fillbook.sources.tables import read_fills
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql
 
@@ -31,5 +35,23 @@ def test_on_awkward_tables_split_as_if_large(spark, awkward, name):
     assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
 
 
+@pytest.fixture(scope="module")
+def ledger(spark, awkward, tmp_path_factory):
+    return update_ledger(spark, read_fills(spark, awkward), str(tmp_path_factory.mktemp("ledger"))).path
+
+
+@pytest.mark.parametrize("name", [name for name in sql.names() if "read_executions" in QUERIES[name].__code__.co_names])
+def test_reports_are_the_same_from_the_ledger(spark, awkward, ledger, name):
+    with session_settings(spark, {LEDGER_PATH: ledger}):
+        assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+
+
+def test_a_report_from_the_ledger_needs_it_and_no_stored_fills(spark, ledger, tmp_path):
+    with session_settings(spark, {LEDGER_PATH: ledger}):
+        assert not QUERIES["price_bars"](spark, str(tmp_path)).isEmpty()
+    with session_settings(spark, {LEDGER_PATH: str(tmp_path)}), pytest.raises(FileNotFoundError):
+        QUERIES["price_bars"](spark, str(tmp_path))
+
+
 def test_all_sql_belongs_to_a_query():
     assert set(sql.names()) <= set(QUERIES)

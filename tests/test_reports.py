@@ -54,7 +54,7 @@ def spot_holding(spark):
     fills = [
         spot_fill(n, side, size, price, fill_id=name, commission=2) for n, (name, side, size, price) in enumerate(steps)
     ]
-    return frame(spark, SPOT.feed, fills)
+    return {SPOT: frame(spark, SPOT.feed, fills)}
 
 
 def test_sales_use_the_oldest_lots_and_never_a_later_one(spot_holding):

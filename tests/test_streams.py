@@ -10,7 +10,9 @@ import pytest
 from fillbook.markets import INVERSE, LINEAR, SPOT
 from fillbook.plans import streams
 from fillbook.sources import replay
+from fillbook.sources.tables import stream_table
 from fillbook.streaming import polls, tables
+from fillbook.streaming.copies import without_copies
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
@@ -81,6 +83,20 @@ def test_a_fill_in_a_superseded_attempt_is_new_when_a_reply_lists_it(spark, tmp_
     assert rows_of(stream.fills.read(), "fill_id", "poll_ts") == [(glimpsed["fill_id"], at(15))]
 
 
+def test_a_flood_of_copies_never_reaches_the_state_store_whose_keys_expire(spark, tmp_path):
+    def catch_up(fills):
+        add_to_table(tmp_path, INVERSE.feed, fills)
+        rows = stream_table(spark, str(tmp_path), INVERSE.feed).withWatermark("landed_ts", "1 hour")
+        writer = without_copies(rows, ["fill_id", "landed_ts"]).writeStream.format("noop").trigger(availableNow=True)
+        query = writer.start(checkpointLocation=f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        return [progress.stateOperators[0] for progress in query.recentProgress]
+
+    flooded, *_ = catch_up([fill(0)] * 3000 + [fill(1)])
+    assert (flooded.numRowsUpdated, flooded.customMetrics["numDroppedDuplicateRows"]) == (2, 0)
+    assert sum(state.numRowsRemoved for state in catch_up([fill(600)])) == 2
+
+
 def test_a_trade_counts_a_fill_once_however_late_it_or_its_copy_comes(spark, tmp_path):
     first, late = fill(0, cross_seq=7), fill(1, cross_seq=7, landed_ts=at(500_000))
     stream = tables.InverseTradeStream(spark, f"{tmp_path}/out")
