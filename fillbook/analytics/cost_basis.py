@@ -9,19 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import AMOUNT
-from fillbook.operators.ordered import OrderedGroups, count_where, latest, lowest, ordered_groups, total
+from fillbook.operators.ordered import Measure, OrderedGroups, count_where, latest, lowest, ordered_groups, total
 from fillbook.trading.fills import OWN_FILL_ORDER, ExecutionSource, executions
 
 _HOLDING = ["account_id", "instrument"]
 
 
-def _holdings(spot_fills: ExecutionSource, *columns: str) -> OrderedGroups:
-    """Executions with what is ``held`` after each, and the quantity it ``moved`` into or out of the holding."""
+def _holdings(spot_fills: ExecutionSource, *columns: str, **measures: Measure) -> OrderedGroups:
+    """Executions with what is ``held`` after each, and the quantity it ``moved`` into or out of the holding.
+
+    Further ``columns`` are read, and further ``measures`` taken, in the same pass.
+    """
     trades = executions(spot_fills, "instrument", "is_buy", "quantity", "price", "fill_ts", *columns)
     return (
         ordered_groups(trades.drop("contract_type"), _HOLDING, OWN_FILL_ORDER)
         .derive(signed="if(is_buy, quantity, -quantity)")
-        .running(net=total("signed"))
+        .running(net=total("signed"), **measures)
         .running(lowest_net=lowest(F.expr("net - signed")))
         .derive(held_before="net - signed - lowest_net")
         .derive(
@@ -61,9 +64,27 @@ def fifo_matches(spot_fills: ExecutionSource) -> DataFrame:
     A match is a piece between two neighbouring starts on that axis, so one sweep along it finds all
     matches without joining sales to lots.
     """
-    pieces = (
-        _holdings(spot_fills)
-        .running(bought=total(F.expr("if(is_buy, quantity, 0)")), lots=count_where("is_buy"))
+    return _with_excess(_overlaps(_along_quantity(spot_fills))).selectExpr(
+        *_HOLDING,
+        "sale.fill_id AS sell_fill_id",
+        "match_no",
+        "drawn.fill_id AS buy_fill_id",
+        "sale.fill_ts AS sell_ts",
+        "drawn.fill_ts AS buy_ts",
+        "quantity",
+        "quantity * sale.price AS proceeds",
+        "quantity * drawn.price AS cost",
+        "quantity * (sale.price - drawn.price) AS gain",
+    )
+
+
+def _along_quantity(spot_fills: ExecutionSource) -> DataFrame:
+    """Each ``fill`` with its ``start`` and ``stop`` on the axis, and the number of ``lots`` bought up to it.
+
+    A sale is ``covered`` if anything was held, and its ``excess`` is what it sold beyond that.
+    """
+    return (
+        _holdings(spot_fills, bought=total(F.expr("if(is_buy, quantity, 0)")), lots=count_where("is_buy"))
         .derive(start="bought - if(is_buy, quantity, held_before)")
         .rows()
         .selectExpr(
@@ -74,8 +95,15 @@ def fifo_matches(spot_fills: ExecutionSource) -> DataFrame:
             "struct(fill_id, fill_ts, price, lots, start + moved AS stop, quantity - moved AS excess) AS fill",
         )
     )
+
+
+def _overlaps(placed: DataFrame) -> DataFrame:
+    """At each start, the ``lot`` and the ``sale`` under way, the quantity ``matched`` and the sale's ``matches``.
+
+    A sale that is not covered at all passes through with nothing matched.
+    """
     return (
-        ordered_groups(pieces, _HOLDING, ["start", "is_sale"])
+        ordered_groups(placed, _HOLDING, ["start", "is_sale"])
         .running(
             lot=latest(F.expr("if(is_sale, NULL, fill)")),
             sale=latest(F.expr("if(is_sale AND covered, fill, NULL)")),
@@ -87,27 +115,17 @@ def fifo_matches(spot_fills: ExecutionSource) -> DataFrame:
             matches="if(covered, lot.lots - first_lot + 1, 0)",
         )
         .rows()
-        .where("NOT covered OR sale IS NOT NULL AND matched > 0")
-        .selectExpr(
-            *_HOLDING,
-            "sale",
-            f"""stack(
-                2,
-                matches, lot, CAST(matched AS {AMOUNT}),
-                matches + 1, NULL, CAST(if(covered AND lot.stop < sale.stop, 0, sale.excess) AS {AMOUNT})
-            ) AS (match_no, drawn, quantity)""",
-        )
-        .where("quantity > 0")
-        .selectExpr(
-            *_HOLDING,
-            "sale.fill_id AS sell_fill_id",
-            "match_no",
-            "drawn.fill_id AS buy_fill_id",
-            "sale.fill_ts AS sell_ts",
-            "drawn.fill_ts AS buy_ts",
-            "quantity",
-            "quantity * sale.price AS proceeds",
-            "quantity * drawn.price AS cost",
-            "quantity * (sale.price - drawn.price) AS gain",
-        )
+        .where("NOT covered OR (sale IS NOT NULL AND matched > 0)")
     )
+
+
+def _with_excess(overlaps: DataFrame) -> DataFrame:
+    """One row per match, and after a sale's last one another for its excess, which has no lot ``drawn`` on."""
+    rows = f"""
+        stack(
+            2,
+            matches, lot, CAST(matched AS {AMOUNT}),
+            matches + 1, NULL, CAST(if(covered AND lot.stop < sale.stop, 0, sale.excess) AS {AMOUNT})
+        ) AS (match_no, drawn, quantity)
+    """
+    return overlaps.selectExpr(*_HOLDING, "sale", rows).where("quantity > 0")

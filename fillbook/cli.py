@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,17 +46,17 @@ _LOCATIONS = {
 def _journal(spark: SparkSession, args: argparse.Namespace) -> None:
     """Journal the new trades in landed polls, once or continuously."""
 
-    def optional(name: str, path: str | None) -> DataFrame | None:
-        return spark.read.schema(TABLES[name]).parquet(path) if path else None
+    def read(name: str, path: str) -> DataFrame:
+        return spark.read.schema(TABLES[name]).parquet(path)
 
     options = {
         "markets": VENUES[args.venue],
-        "accounts": optional("trader_accounts", args.accounts),
-        "last_logged": optional("last_logged", args.last_logged),
+        "accounts": partial(read, "trader_accounts", args.accounts) if args.accounts else None,
+        "last_logged": read("last_logged", args.last_logged) if args.last_logged else None,
     }
     if args.follow or args.catch_up:
         stream = polls.JournalStream(journaling.Journaler(spark, args.journal, args.state, **options))
-        stream.start(args.landing, args.follow).awaitTermination()
+        stream.start(args.landing, args.follow, args.max_files).awaitTermination()
     else:
         span = {"landed_since": args.landed_since, "until": args.until}
         journaling.run_journal(spark, args.landing, args.journal, args.state, **span, **options)
@@ -67,6 +68,11 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     journaling.backfill_journal(read_fills(spark, args.tables), responses, args.journal, accounts)
 
 
+def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Put the entries of accounts that have connected a database since into the outbox."""
+    journaling.JournalTables(spark, args.journal, read_table(spark, args.tables, "trader_accounts")).redeliver()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current as files land."""
     every = None if args.catch_up else args.follow or POLL_INTERVAL
@@ -165,6 +171,7 @@ def _parser() -> argparse.ArgumentParser:
     journal.add_argument("--venue", choices=VENUES, default="both")
     journal.add_argument("--accounts", help="Parquet table of each account's database; turns the outbox on")
     journal.add_argument("--last-logged", help="Parquet table of the state to begin with")
+    journal.add_argument("--max-files", type=int, help="most files in one batch of --catch-up or --follow")
     stream = command("stream", _stream, "source", "output")
     stream.add_argument("name", choices=STREAMS)
     for options in (journal, stream):
@@ -177,6 +184,7 @@ def _parser() -> argparse.ArgumentParser:
             pace.add_argument("--until", type=_instant, help="leave later polls to the next run (ISO time, UTC)")
 
     command("backfill", _backfill, "tables", "journal")
+    command("redeliver", _redeliver, "tables", "journal")
     screen = command("screen", _screen, "landing", "output")
     restore = command("restore", _restore, "tables", "output")
     for options in (screen, restore):

@@ -1,11 +1,12 @@
 """The journal job: from landed polls to new journal entries and the requests that create their pages.
 
-A run first stores its *decisions*: the entries to append and the state to leave. Only then does it
-write the journal, and only after that the state. A run that finds decisions without their state
-finishes them first, so a stop at any point loses and doubles nothing, whatever has landed meanwhile.
+A run first stores its *decisions*: the entries to append, the database that each goes to, and the state
+to leave. Only then does it write the journal, and only after that the state. A run that finds decisions
+without their state finishes them first, so a stop at any point loses and doubles nothing, whatever has
+landed or been connected meanwhile.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from datetime import datetime
 from functools import partial
 
@@ -18,12 +19,15 @@ from fillbook.journal.entries import addressed, entries, page_requests, unjourna
 from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.quarantine import Quarantine
-from fillbook.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from fillbook.sinks.tables import AppendTable, KeyedTable, OutOfStepError, VersionedTable
 from fillbook.sources.landing import read_landed
 from fillbook.sources.schemas import JOURNAL_ENTRIES, TABLES
 from fillbook.sources.tables import FillTables
 from fillbook.trading.candidates import candidates
-from fillbook.trading.changes import STATE, STATE_KEY, judged, newest_per_key
+from fillbook.trading.changes import STATE, STATE_KEY, judged
+
+# Each account's ``database_id``; or a function that reads them, so that a stream notices new databases.
+Accounts = DataFrame | Callable[[], DataFrame]
 
 _TRADE = ["account_id", "contract_type", "asset", "trade_ref", "trade_side", "trade_ts"]
 
@@ -31,28 +35,36 @@ _TRADE = ["account_id", "contract_type", "asset", "trade_ref", "trade_side", "tr
 class JournalTables:
     """The journal's ``entries``, the ``outbox`` of page requests, and the entries that are ``undeliverable``.
 
-    ``accounts`` gives each account's ``database_id``. Without it only the entries are kept.
+    Without ``accounts`` only the entries are kept.
     """
 
-    def __init__(self, spark: SparkSession, path: str, accounts: DataFrame | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, accounts: Accounts | None = None) -> None:
         self.entries = AppendTable(spark, f"{path}/entries", JOURNAL_ENTRIES)
         self.outbox = AppendTable(spark, f"{path}/outbox", f"{JOURNAL_ENTRIES}, payload string", file_format="json")
         self.undeliverable = AppendTable(spark, f"{path}/undeliverable", JOURNAL_ENTRIES)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
         self._accounts = accounts
 
+    def addressed(self, rows: DataFrame) -> DataFrame:
+        """Add the ``database_id`` that each row's account has now."""
+        return addressed(rows, self._accounts() if callable(self._accounts) else self._accounts)
+
     def append(self, new_entries: DataFrame, run: int) -> None:
-        """Add a run's entries to each table that does not have them yet."""
+        """Add a run's :meth:`addressed` entries to each table that does not have them yet."""
         together(self.entries.spark, *(partial(table.append, rows, run) for table, rows in self._gains(new_entries)))
 
     def append_unlogged(self, trade_entries: DataFrame) -> DataFrame:
         """Add, and return, the entries whose trade the journal does not have yet."""
-        gains = self._gains(materialize(trade_entries))
+        gains = self._gains(materialize(self.addressed(trade_entries)))
         added, *_ = together(self.entries.spark, *(partial(table.append_new, rows, _TRADE) for table, rows in gains))
         return self.entries.read_parts(added)
 
-    def _gains(self, new_entries: DataFrame) -> Iterator[tuple[AppendTable, DataFrame]]:
-        rows = addressed(new_entries, self._accounts)
+    def redeliver(self) -> DataFrame:
+        """Put into the outbox, once, the undeliverable entries whose account now has a database, and return them."""
+        requests = page_requests(self.addressed(self.undeliverable.read().drop("database_id")))
+        return self.outbox.read_parts(self.outbox.append_new(requests, [*_TRADE, "poll_ts"]))
+
+    def _gains(self, rows: DataFrame) -> Iterator[tuple[AppendTable, DataFrame]]:
         yield self.entries, rows
         if self._accounts is not None:
             yield self.outbox, page_requests(rows)
@@ -72,7 +84,7 @@ class Journaler:
         state: str,
         *,
         markets: Collection[Market] = MARKETS,
-        accounts: DataFrame | None = None,
+        accounts: Accounts | None = None,
         last_logged: DataFrame | None = None,
     ) -> None:
         self.spark = spark
@@ -87,6 +99,8 @@ class Journaler:
     def take(self, responses: DataFrame, batch: int | None = None) -> None:
         """Journal whole polls in the order they were made or, for a stream's ``batch``, the order they landed."""
         self._carry_out()
+        if self.journal.entries.next_number("batch") > self.last_logged.next_number():
+            raise OutOfStepError(f"{self.journal.entries.path} was not written with state {self.last_logged.path}")
         with cached(check(responses)) as checked:
             quarantine = self.journal.quarantine
             work = [
@@ -99,7 +113,7 @@ class Journaler:
 
     def _log(self, checked: DataFrame, in_landing_order: bool) -> None:
         decisions = judged(candidates(checked, self._markets), self.last_logged.read(), in_landing_order)
-        self._decisions.publish(decisions, self.last_logged.next_number())
+        self._decisions.publish(self.journal.addressed(decisions), self.last_logged.next_number())
         self._carry_out()
 
     def _carry_out(self) -> None:
@@ -107,8 +121,8 @@ class Journaler:
         run = self.last_logged.next_number()
         if pending := self._decisions.find(run):
             decisions = self._decisions.read_parts(pending)
-            self.journal.append(entries(decisions.where("changed").select("*", "record.*")), run)
-            self.last_logged.upsert(newest_per_key(decisions).select(*STATE), run)
+            self.journal.append(entries(decisions.where("changed").select("*", "record.*"), "database_id"), run)
+            self.last_logged.upsert(decisions.where("is_newest").select(*STATE), run)
 
 
 def run_journal(
@@ -120,7 +134,7 @@ def run_journal(
     landed_since: datetime | None = None,
     until: datetime | None = None,
     markets: Collection[Market] = MARKETS,
-    accounts: DataFrame | None = None,
+    accounts: Accounts | None = None,
     last_logged: DataFrame | None = None,
 ) -> JournalTables:
     """One scheduled run: journal the polls in ``landing``, or those made up to ``until``, that are news.
@@ -136,7 +150,7 @@ def run_journal(
 
 
 def backfill_journal(
-    fills: FillTables, journal_responses: DataFrame, journal: str, accounts: DataFrame | None = None
+    fills: FillTables, journal_responses: DataFrame, journal: str, accounts: Accounts | None = None
 ) -> DataFrame:
     """Append, and return, the entries of opening trades that neither a page nor an earlier entry covers."""
     tables = JournalTables(journal_responses.sparkSession, journal, accounts)

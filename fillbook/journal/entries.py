@@ -31,8 +31,11 @@ def entry_second(entry_date: str) -> Column:
     return F.substring(entry_date, 1, len("yyyy-MM-ddTHH:mm:ss"))
 
 
-def entries(trades: DataFrame, name: str = "trade", market: str = "Cryptocurrency") -> DataFrame:
-    """One entry per trade, followed by what identifies the trade. ``poll_ts`` is null unless a poll found it."""
+def entries(trades: DataFrame, *also: str, name: str = "trade", market: str = "Cryptocurrency") -> DataFrame:
+    """One entry per trade, followed by what identifies the trade and the columns in ``also``.
+
+    ``poll_ts`` is null unless a poll found the trade.
+    """
     return trades.select(
         "account_id",
         "poll_ts" if "poll_ts" in trades.columns else F.expr("timestamp(NULL) AS poll_ts"),
@@ -47,6 +50,7 @@ def entries(trades: DataFrame, name: str = "trade", market: str = "Cryptocurrenc
         "trade_ref",
         F.expr("coalesce(side, '') AS trade_side"),
         "trade_ts",
+        *also,
     )
 
 

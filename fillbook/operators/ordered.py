@@ -60,6 +60,10 @@ class Measure:
         """The same aggregate, leaving each row itself out."""
         return replace(self, frame=_BEFORE)
 
+    def overall(self) -> Measure:
+        """The same aggregate over each row's whole group."""
+        return replace(self, merge=F.coalesce, frame=_WHOLE)
+
     def over_rows(self, rows: WindowSpec) -> Column:
         """The aggregate within one block."""
         return self.fold(self.value).over(rows.rowsBetween(*self.frame))
@@ -91,7 +95,7 @@ def row_number() -> Measure:
 
 def group_size() -> Measure:
     """The number of rows in each row's group."""
-    return replace(row_number(), merge=F.coalesce, frame=_WHOLE)
+    return row_number().overall()
 
 
 def lowest(value: Column | str) -> Measure:

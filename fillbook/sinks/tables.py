@@ -2,7 +2,7 @@
 
 A table is a folder of numbered parts. Every write goes to a new sub-folder and counts only once
 Spark has put its ``_SUCCESS`` marker there. Nothing is overwritten, renamed or deleted, so a failed
-write leaves the table as it was, on object stores too, and writing a number again does nothing.
+write leaves the table as it was, on object stores too, and repeating the last write does nothing.
 A table takes one writer at a time.
 """
 
@@ -27,6 +27,10 @@ Narrowing = Callable[[DataFrame], DataFrame]
 _PART_NAME = re.compile(r"part=(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
 
 
+class OutOfStepError(RuntimeError):
+    """A table has writes that its writer does not remember, as when a checkpoint or state was lost or swapped."""
+
+
 class Part(NamedTuple):
     """One write to a table. ``kind`` keeps the numbering of different writers apart."""
 
@@ -94,6 +98,13 @@ class PartedTable:
         """The rows of the given parts."""
         return self._load(parts).drop("part")
 
+    def _done(self, number: int, kind: str | None = None) -> Part | None:
+        """The part, if write ``number`` is a repeat. Only the last can be; skipping an earlier one would lose rows."""
+        newest = next(self.parts(kind), None)
+        if newest and newest.number > number:
+            raise OutOfStepError(f"cannot write part {number} to {self.path}, which has part {newest.number} already")
+        return newest if newest and newest.number == number else None
+
     def _attempts(self) -> Iterator[Part]:
         """Every part, finished or not, newest first."""
         files, pattern = hadoop_path(self.spark, f"{self.path}/part=*")
@@ -134,7 +145,7 @@ class AppendTable(PartedTable):
 
     def append(self, rows: DataFrame, number: int) -> Part:
         """Add the rows of the batch with this number, unless it has been written before."""
-        return self.find(number, "batch") or self._write(rows, number, "batch")
+        return self._done(number, "batch") or self._write(rows, number, "batch")
 
     def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> Part:
         """Add the rows whose ``key`` is not in the table yet. ``among`` narrows the stored rows to look through."""
@@ -160,7 +171,7 @@ class VersionedTable(PartedTable):
         """Make ``rows`` the table's content: as the next version, or as the given one unless it exists."""
         if version is None:
             return self._write(rows, self.next_number(), "version")
-        return self.find(version) or self._write(rows, version, "version")
+        return self._done(version) or self._write(rows, version, "version")
 
     def read(self, version: int | None = None) -> DataFrame:
         """The current content, or that of an earlier version."""
@@ -205,9 +216,9 @@ class KeyedTable(PartedTable):
     def upsert(self, changes: DataFrame, number: int | None = None) -> Part:
         """Replace or insert ``changes``, which hold each key once, unless upsert ``number`` is already done."""
         number = self.next_number() if number is None else number
+        if done := self._done(number):
+            return done
         live = self._live_parts(number)
-        if live and live[0].number == number:
-            return live[0]
         if 0 < len(live) <= self._merge_after:
             return self._write(changes, number, "changes")
         if live or self._initial is not None:

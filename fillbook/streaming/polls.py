@@ -25,7 +25,7 @@ from fillbook.sources.schemas import TABLES
 from fillbook.streaming.copies import without_copies
 from fillbook.streaming.runner import POLL_INTERVAL, start
 from fillbook.trading.candidates import candidates
-from fillbook.trading.changes import STATE, STATE_KEY, judged_with_versions, newest_per_key
+from fillbook.trading.changes import STATE, STATE_KEY, judged_with_versions
 from fillbook.trading.fills import FILL_KEY
 from fillbook.trading.history import first_listings
 
@@ -99,7 +99,7 @@ class ChangedTradeStream(PollStream):
         together(
             self.spark,
             lambda: self.changes.append(changes, batch),
-            lambda: self._newest.upsert(newest_per_key(decisions).select(*STATE, "version"), batch),
+            lambda: self._newest.upsert(decisions.where("is_newest").select(*STATE, "version"), batch),
         )
 
 

@@ -49,21 +49,31 @@ class TableStream:
 
 
 class PositionChangeStream(TableStream):
-    """Announces in ``changes`` the positions that are entered, resized, reversed and exited."""
+    """Announces in ``changes`` the positions that are entered, resized, reversed and exited.
+
+    A snapshot that is no newer than one of its account in an earlier batch, as from a repeated load, is ignored.
+    """
 
     arrival = {"position_snapshots": "poll_ts"}
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.changes = AppendTable(spark, f"{output}/changes", POSITION_CHANGES)
-        self._standing = KeyedTable(spark, f"{output}/state", POSITION_KEY, POSITION_CHANGES)
+        self._standing = KeyedTable(spark, f"{output}/state/positions", POSITION_KEY, POSITION_CHANGES)
+        self._seen = KeyedTable(spark, f"{output}/state/accounts", ACCOUNT, "account_id bigint, seen_ts timestamp")
 
     def rows(self, folder: str) -> DataFrame:
         return stream_table(self.spark, folder, "position_snapshots")
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        written = self.changes.append(position_changes(rows, self._standing.read(before=batch)), batch)
-        self._standing.upsert(newest_changes(self.changes.read_parts(written)), batch)
+        dated = join_hot_keys(rows, self._seen.read(before=batch), ACCOUNT, "left")
+        snapshots = materialize(dated.where("seen_ts IS NULL OR poll_ts > seen_ts").drop("seen_ts"))
+        written = self.changes.append(position_changes(snapshots, self._standing.read(before=batch)), batch)
+        together(
+            self.spark,
+            lambda: self._standing.upsert(newest_changes(self.changes.read_parts(written)), batch),
+            lambda: self._seen.upsert(snapshots.groupBy(*ACCOUNT).agg(F.max("poll_ts").alias("seen_ts")), batch),
+        )
 
 
 class InverseTradeStream(TableStream):

@@ -18,7 +18,10 @@ STATE_KEY = ["account_id", "state_key"]
 STATE = [*STATE_KEY, "poll_ts", "record"]
 PRICE_TOLERANCE = 1e-8
 
-_JUDGED = [*STATE, "contract_type", "instrument", "entry_price", "changed"]
+# The order of a key's candidates. Within one poll, inverse comes before linear.
+_TURN = ["poll_ts", "contract_type"]
+_JUDGED = [*STATE, "contract_type", "instrument", "entry_price", "changed", "is_newest"]
+_MATTERS = "counts AND (changed OR is_newest)"
 
 
 def keyed(candidates: DataFrame) -> DataFrame:
@@ -33,12 +36,12 @@ def unlogged(candidates: DataFrame, state: DataFrame) -> DataFrame:
 
 
 def judged(candidates: DataFrame, state: DataFrame, in_landing_order: bool = False) -> DataFrame:
-    """The keyed candidates from polls newer than their key has seen, each with whether it ``changed``.
+    """The keyed candidates that are news, marked ``changed``, and the one per key that ``is_newest``, for the state.
 
-    Candidates are taken in the order their polls were made, or else the order they landed in. Then
-    one is ignored if a newer poll has already given its key a candidate.
+    Only polls newer than the key has seen count. They are taken in the order they were made, or else
+    the order they landed in; then one is ignored if a newer poll has already given its key a candidate.
     """
-    return _in_turn(candidates, state, in_landing_order).rows().where("counts").select(*_JUDGED)
+    return _in_turn(candidates, state, in_landing_order).rows().where(_MATTERS).select(*_JUDGED)
 
 
 def judged_with_versions(candidates: DataFrame, state: DataFrame) -> DataFrame:
@@ -52,26 +55,22 @@ def judged_with_versions(candidates: DataFrame, state: DataFrame) -> DataFrame:
         _in_turn(candidates, state, in_landing_order=True)
         .running(changes=count_where(F.expr("counts AND changed")))
         .rows()
-        .where("counts")
+        .where(_MATTERS)
         .selectExpr(*_JUDGED, "coalesce(stored.version, 0) + changes AS version", change)
     )
 
 
-def newest_per_key(keyed_candidates: DataFrame) -> DataFrame:
-    """What the state should hold after these candidates: each key's last one, changed or not."""
-    return first_per_key(keyed_candidates, STATE_KEY, [F.desc("poll_ts"), F.desc("contract_type")])
-
-
 def merged_state(candidates: DataFrame, state: DataFrame) -> DataFrame:
     """The whole state after the candidates, with the ``action`` taken on each key."""
 
     def as_version(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr(*STATE_KEY, f"struct(poll_ts, record) AS {name}")
 
+    newest = first_per_key(keyed(candidates), STATE_KEY, [F.desc(name) for name in _TURN])
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new.poll_ts > old.poll_ts THEN 'replaced' ELSE 'kept' END"
     return (
         as_version(state, "old")
-        .join(as_version(newest_per_key(keyed(candidates)), "new"), STATE_KEY, "full")
+        .join(as_version(newest, "new"), STATE_KEY, "full")
         .withColumn("action", F.expr(action))
         .withColumn("survivor", F.expr("if(action = 'kept', old, new)"))
         .select(*STATE_KEY, "survivor.*", "action")
@@ -94,14 +93,13 @@ def _with_stored(candidates: DataFrame, state: DataFrame) -> DataFrame:
 def _in_turn(candidates: DataFrame, state: DataFrame, in_landing_order: bool) -> OrderedGroups:
     """Line up each key's unseen candidates with whether each ``counts``, the record ``before`` it, and ``changed``."""
     unseen = _with_stored(candidates, state).where("stored IS NULL OR poll_ts > stored.poll_ts")
-    order = ["poll_ts", "contract_type"]
     if in_landing_order:
-        groups = ordered_groups(unseen, STATE_KEY, ["arrival", *order]).running(newest_ts=highest("poll_ts"))
+        groups = ordered_groups(unseen, STATE_KEY, ["arrival", *_TURN]).running(newest_ts=highest("poll_ts"))
         groups = groups.derive(counts="poll_ts = newest_ts")
     else:
-        groups = ordered_groups(unseen, STATE_KEY, order).derive(counts="true")
+        groups = ordered_groups(unseen, STATE_KEY, _TURN).derive(counts="true")
     return (
-        groups.running(before=previous(F.expr("if(counts, record, NULL)")))
-        .derive(before="coalesce(before, stored.record)")
+        groups.running(before=previous(F.expr("if(counts, record, NULL)")), last=highest(F.struct(*_TURN)).overall())
+        .derive(before="coalesce(before, stored.record)", is_newest=f"last = struct({', '.join(_TURN)})")
         .derive(changed=_differs_from("before"))
     )

@@ -21,10 +21,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
-        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-Xmn400m",
+        "spark.driver.extraJavaOptions": "-Xmn400m -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -6,13 +6,14 @@ import pytest
 
 from fillbook.cli import main
 from fillbook.plans.catalog import named_queries
-from tests.support.tables import at, fill, inverse_poll, journal_read, land_file, write_tables
+from tests.support.tables import at, fill, inverse_poll, journal_read, land_file, response, write_tables
 
 
 @pytest.fixture(scope="module")
 def inputs(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("inputs")
     land_file(folder / "polls", inverse_poll(5, [fill(0)]) + inverse_poll(10, [fill(7)]))
+    land_file(folder / "polls", [response("accounts", [], account_id=2)])
     land_file(folder / "reads", [journal_read({"p": {}})])
     return write_tables(
         folder,
@@ -34,6 +35,7 @@ def log_level_restored():
     [
         ("journal --landing IN/polls --journal OUT --state OUT/state --until 2023-01-01T10:05", "entries", 1),
         ("journal --landing IN/polls --journal OUT --state OUT/state --venue derivatives --catch-up", "entries", 2),
+        ("journal --landing IN/polls --journal OUT --state OUT/state --catch-up --max-files 1", "entries", 2),
         ("backfill --tables IN --journal OUT", "entries", 1),
         ("stream new-fills --source IN/polls --output OUT --catch-up", "fills", 2),
         ("screen --landing IN/reads --output OUT --journals", "accepted", 1),
@@ -66,6 +68,14 @@ def test_restored_responses_feed_a_job_and_its_old_versions_are_listed(spark, in
     assert "part=0000000000-" in oldest and spark.read.json(oldest).count() == 1
 
 
+def test_the_outbox_gets_the_entries_of_an_account_that_was_unknown_at_first(spark, inputs, tmp_path):
+    nobody = f"{write_tables(tmp_path / 'empty')}/trader_accounts.parquet"
+    journal = ["--journal", f"{tmp_path}/journal"]
+    main(["journal", "--landing", f"{inputs}/polls", *journal, "--state", f"{tmp_path}/state", "--accounts", nobody])
+    main(["redeliver", "--tables", inputs, *journal])
+    assert spark.read.json(f"{tmp_path}/journal/outbox").count() == 2
+
+
 def test_a_stream_takes_no_time_to_start_from():
     with pytest.raises(SystemExit):
         main("journal --landing a --journal b --state c --catch-up --landed-since 2023-01-01".split())

@@ -10,6 +10,7 @@ from fillbook.jobs.journaling import Journaler, JournalTables, backfill_journal,
 from fillbook.markets import INVERSE, SPOT
 from fillbook.plans import sql
 from fillbook.plans.journaling import encode_journal_pages
+from fillbook.sinks.tables import OutOfStepError
 from fillbook.sources.replay import landed
 from fillbook.sources.tables import read_table
 from fillbook.streaming.polls import JournalStream
@@ -69,6 +70,13 @@ def test_an_older_poll_that_lands_after_a_stop_does_not_log_the_trade_again(run,
     assert logged(run().entries) == [(at(5), 1)]
 
 
+def test_a_journal_refuses_a_run_with_another_state(spark, run, tmp_path):
+    land_file(tmp_path / "landing", inverse_poll(0, [A]))
+    run()
+    with pytest.raises(OutOfStepError):
+        run_journal(spark, f"{tmp_path}/landing", f"{tmp_path}/journal", f"{tmp_path}/other-state")
+
+
 def test_a_run_opens_only_the_files_landed_since_the_given_time(run, tmp_path):
     for minutes, account in ((0, 1), (60, 2)):
         file = land_file(tmp_path / "landing", inverse_poll(minutes, [A], account_id=account))
@@ -116,6 +124,34 @@ def test_the_stream_survives_a_replayed_batch_and_ignores_a_late_poll(spark, tmp
     assert journal.quarantine.responses.read().count() == 2
 
 
+def test_entries_reach_the_outbox_once_after_their_account_connects_a_database(spark, tmp_path):
+    databases = {1: None}
+    journaler = Journaler(
+        spark,
+        f"{tmp_path}/journal",
+        f"{tmp_path}/state",
+        markets=[INVERSE],
+        accounts=lambda: frame(spark, "trader_accounts", databases.items()),
+    )
+    journaler.take(frame(spark, "poll_responses", inverse_poll(0, [A])))
+    assert journaler.journal.redeliver().isEmpty()
+
+    databases[1] = "db"
+    journaler.take(frame(spark, "poll_responses", inverse_poll(5, [B, A])))
+    assert logged(journaler.journal.outbox) == [(at(5), 2)]
+    assert [journaler.journal.redeliver().count() for _ in range(2)] == [1, 0]
+    assert logged(journaler.journal.outbox) == [(at(0), 1), (at(5), 2)]
+
+
+def test_a_database_connected_during_a_stop_does_not_lose_the_entry(spark, run, tmp_path):
+    land_file(tmp_path / "landing", inverse_poll(0, [A], account_id=2))
+    with stopped_at("undeliverable"):
+        run()
+    journal = run(accounts=frame(spark, "trader_accounts", [(2, "new")]))
+    journal.redeliver()
+    assert logged(journal.outbox) == [(at(0), 1)]
+
+
 def test_page_requests_hold_exactly_the_entries(spark, tmp_path):
     folder = write_awkward_tables(tmp_path, seed=1)
     columns, rows = sql_rows(folder, sql.statement("unified_journal"))

@@ -97,6 +97,14 @@ def test_a_flood_of_copies_never_reaches_the_state_store_whose_keys_expire(spark
     assert sum(state.numRowsRemoved for state in catch_up([fill(600)])) == 2
 
 
+def test_an_old_snapshot_that_is_loaded_again_announces_nothing(spark, tmp_path):
+    stream = tables.PositionChangeStream(spark, f"{tmp_path}/out")
+    for minutes, size in ((0, "1"), (5, "2"), (0, "1"), (10, "2")):
+        add_to_table(tmp_path, "position_snapshots", [(1, at(minutes), "inverse", 0, "BTCUSD", "Buy", size, "9")])
+        stream.start(str(tmp_path), every=None).awaitTermination()
+    assert rows_of(stream.changes.read(), "poll_ts", "change") == [(at(0), "entered"), (at(5), "resized")]
+
+
 def test_a_trade_counts_a_fill_once_however_late_it_or_its_copy_comes(spark, tmp_path):
     first, late = fill(0, cross_seq=7), fill(1, cross_seq=7, landed_ts=at(500_000))
     stream = tables.InverseTradeStream(spark, f"{tmp_path}/out")

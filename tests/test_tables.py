@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fillbook import runtime
-from fillbook.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from fillbook.sinks.tables import AppendTable, KeyedTable, OutOfStepError, VersionedTable
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
@@ -34,6 +34,16 @@ def test_a_batch_is_appended_once_and_a_failed_one_not_at_all(spark, tmp_path):
     assert rows_of(table.read(before=1)) == [(1, "a")]
 
 
+def test_a_writer_that_starts_counting_again_is_refused(spark, tmp_path):
+    appended, keyed = AppendTable(spark, f"{tmp_path}/appended"), KeyedTable(spark, f"{tmp_path}/keyed", ["key"])
+    rows = frame(spark, SCHEMA, [(1, "a")])
+    for write in (appended.append, keyed.upsert):
+        write(rows, 0)
+        write(rows, 1)
+        with pytest.raises(OutOfStepError):
+            write(rows, 0)
+
+
 def test_only_new_keys_are_appended(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     table.append_new(frame(spark, SCHEMA, [(1, "a"), (None, "a")]), ["key"])
