@@ -56,16 +56,15 @@ def wide_table(pages: DataFrame, max_columns: int = MAX_PROPERTY_COLUMNS) -> Dat
     """
     pages = materialize(pages.select(*_FIXED_COLUMNS, decoded("properties").alias("properties")))
     usage = pages.select(F.explode("properties").alias("name", "cell")).groupBy("name", "cell.type").count()
-    found = [(row.name, row.type) for row in usage.orderBy(F.desc("count"), "name", "type").take(max_columns + 1)]
-    columns = _column_names(sorted(found[:max_columns]))
+    most_used = usage.orderBy(F.desc("count"), "name", "type").take(max_columns)
+    columns = _column_names(sorted((row.name, row.type) for row in most_used))
 
     values = [
         decoded_value(F.col("properties")[name], kind).alias(column, metadata={"property": name, "type": kind})
         for column, (name, kind) in columns.items()
     ]
-    if len(found) > max_columns:
-        values.append(_without_a_column(columns.values()).alias(_OVERFLOW))
-    return pages.select(*_FIXED_COLUMNS, *values)
+    # The map's lambda also keeps Spark from fusing all columns into one method, too long for the JVM to compile.
+    return pages.select(*_FIXED_COLUMNS, *values, _without_a_column(columns.values()).alias(_OVERFLOW))
 
 
 def _column_names(found: Iterable[tuple[str, str]]) -> dict[str, tuple[str, str]]:

@@ -19,6 +19,7 @@ from fillbook.sources.tables import read_fills, read_table
 from fillbook.trading import changes, positions, results, trades
 from fillbook.trading.candidates import candidates
 from fillbook.trading.fills import distinct_fills, sent_fills, with_unparsed
+from fillbook.trading.validation import with_amounts
 
 _FILL = "contract_type string, account_id bigint, fill_id string"
 _TRADE = "account_id bigint, contract_type string, instrument string, trade_ref string, side string, trade_ts timestamp"
@@ -68,10 +69,11 @@ def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def cast_spot_amounts(spark: SparkSession, folder: str) -> DataFrame:
-    """The spot fills whose price, size and commission are all numbers."""
-    fills = distinct_fills(sent_fills(read_fills(spark, folder, [SPOT])), "price", "quantity", "fee")
-    return conform(fills.dropna(), f"{_FILL}, price double, quantity double, fee double")
+def cast_spot_amounts(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
+    """The spot fills whose price, size and commission are all numbers; with ``strict``, any other is an error."""
+    amounts = ("price", "quantity", "fee")
+    fills = distinct_fills(sent_fills(read_fills(spark, folder, [SPOT])), *amounts)
+    return conform(with_amounts(fills, amounts, strict), f"{_FILL}, price double, quantity double, fee double")
 
 
 def split_epoch(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parquet keeps no statistics for the default timestamp type, so filters on time could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A journal's responses run to over 100 KB each, and the default batch would hold 4096 of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Checkpoints are written with this serializer, and removed once nothing refers to them.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -1,5 +1,7 @@
 """Finding the stored fills that have a missing, unreadable or impossible field."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,15 @@ def faulty_fills(fills: FillTables) -> DataFrame:
     return union_all(_faulty(table, market) for market, table in fills.items()).distinct()
 
 
+def with_amounts(fills: DataFrame, amounts: Sequence[str], strict: bool = False) -> DataFrame:
+    """The typed fills in which all the given amounts could be read. With ``strict``, any other fails the query."""
+    readable = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in amounts))
+    if strict:
+        complaint = F.format_string("fill %s of account %d has an unreadable amount", "fill_id", "account_id")
+        readable = F.when(readable, True).otherwise(F.raise_error(complaint))
+    return fills.where(readable)
+
+
 def _faulty(fills: DataFrame, market: Market) -> DataFrame:
     problems = {f"{field}_problem": problem for field, problem in _problems(market).items()}
     faults = ", ".join(

@@ -7,25 +7,25 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from fillbook.operators.joins import BROADCAST_BYTES
-from fillbook.operators.ordered import BLOCK_ROWS
 from fillbook.runtime import CHECKPOINT_DIR, build_session, session_settings
+from tests.support.plans import AS_IF_LARGE
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """The session's time zone is far from UTC on purpose: no result may depend on it."""
+    """The session's time zone is far from UTC on purpose: no result may depend on it. Tasks get a second attempt."""
     settings = {
         CHECKPOINT_DIR: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.session.timeZone": "Asia/Kathmandu",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
-        "spark.driver.memory": "3g",
-        "spark.driver.extraJavaOptions": "-Xmn400m -XX:ReservedCodeCacheSize=400m",
+        "spark.driver.memory": "4g",
+        # The JVM's optimizing compiler never pays off on so few rows.
+        "spark.driver.extraJavaOptions": "-Xmn600m -XX:ReservedCodeCacheSize=500m -XX:TieredStopAtLevel=1",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -33,8 +33,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make a few rows take the paths meant for very many: groups are split and lookups are not broadcast."""
-    with session_settings(spark, {BLOCK_ROWS: "5", BROADCAST_BYTES: "0"}):
+    """Make a few rows take the paths meant for very many."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

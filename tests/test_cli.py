@@ -1,6 +1,8 @@
 """The command line reaches every job."""
 
 import logging
+import re
+from pathlib import Path
 
 import pytest
 
@@ -86,3 +88,8 @@ def test_every_query_is_listed_with_what_it_does(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(named_queries())
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_documentation_lists_every_query():
+    catalog = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", catalog, re.MULTILINE) == list(named_queries())

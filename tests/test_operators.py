@@ -19,15 +19,12 @@ from fillbook.operators.roots import find_roots
 from fillbook.operators.temporal import SWEEP_ORDER, as_of_join, in_force, probes_only, sweep_events
 from fillbook.runtime import session_settings
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import plan_of
 from tests.support.tables import frame
 
 KEYS = ["hot"] * 6 + [None, None, "a", "b"]
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.mark.usefixtures("either_size")
 def test_running_measures_match_a_loop(spark):
     rng = random.Random(1)

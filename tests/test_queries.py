@@ -1,4 +1,10 @@
-"""Every named query against the SQL that states its result."""
+"""Every named query against the SQL that states its result.
+
+On tables this small nearly all the time goes into planning, which takes one core. So the selected
+comparisons run side by side, each in a session of its own, and each test waits for its own outcome.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,40 +16,68 @@ from fillbook.runtime import session_settings
 from fillbook.sources.tables import read_fills
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import AS_IF_LARGE, plan_of
 
 QUERIES = named_queries()
+READING_EXECUTIONS = [name for name in sql.names() if "read_executions" in QUERIES[name].__code__.co_names]
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "Exchange SinglePartition")
 
 
+def compare_side_by_side(request, spark, folder, settings):
+    """Yield, for each query that a selected test asks this fixture about, the future of its row count and plan."""
+
+    def compare(name):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            result = QUERIES[name](session, folder)
+            return assert_matches_sql(result, name, folder), plan_of(result)
+
+    asking = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in asking)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="module")
 def awkward(spark, tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
 
 
-@pytest.mark.parametrize("name", sql.names())
-def test_on_sample_tables(spark, data_dir, name):
-    folder = str(data_dir / "sf0.01")
-    result = QUERIES[name](spark, folder)
-    assert assert_matches_sql(result, name, folder) > 0
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+@pytest.fixture(scope="module")
+def ledger(spark, awkward, tmp_path_factory):
+    return update_ledger(spark, read_fills(spark, awkward), str(tmp_path_factory.mktemp("ledger"))).path
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", sql.names())
-def test_on_awkward_tables_split_as_if_large(spark, awkward, name):
-    assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_dir):
+    yield from compare_side_by_side(request, spark, str(data_dir / "sf0.01"), {})
 
 
 @pytest.fixture(scope="module")
-def ledger(spark, awkward, tmp_path_factory):
-    return update_ledger(spark, read_fills(spark, awkward), str(tmp_path_factory.mktemp("ledger"))).path
+def on_awkward(request, spark, awkward):
+    yield from compare_side_by_side(request, spark, awkward, AS_IF_LARGE)
 
 
-@pytest.mark.parametrize("name", [name for name in sql.names() if "read_executions" in QUERIES[name].__code__.co_names])
-def test_reports_are_the_same_from_the_ledger(spark, awkward, ledger, name):
-    with session_settings(spark, {LEDGER_PATH: ledger}):
-        assert_matches_sql(QUERIES[name](spark, awkward), name, awkward)
+@pytest.fixture(scope="module")
+def on_ledger(request, spark, awkward, ledger):
+    yield from compare_side_by_side(request, spark, awkward, {LEDGER_PATH: ledger})
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_sample_tables(on_samples, name):
+    rows, plan = on_samples[name].result()
+    assert rows > 0
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_on_awkward_tables_split_as_if_large(on_awkward, name):
+    on_awkward[name].result()
+
+
+@pytest.mark.parametrize("name", READING_EXECUTIONS)
+def test_reports_are_the_same_from_the_ledger(on_ledger, name):
+    on_ledger[name].result()
 
 
 def test_a_report_from_the_ledger_needs_it_and_no_stored_fills(spark, ledger, tmp_path):

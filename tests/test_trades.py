@@ -4,15 +4,17 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from fillbook.feeds.responses import check
 from fillbook.journal.entries import entries
 from fillbook.markets import INVERSE, LINEAR, SPOT
+from fillbook.plans.steps import cast_spot_amounts
 from fillbook.trading import positions, results, trades
 from fillbook.trading.candidates import candidates
 from fillbook.trading.changes import judged
 from tests.support.compare import rows_of
-from tests.support.tables import at, fill, frame, inverse_poll, response, spot_fill
+from tests.support.tables import at, fill, frame, inverse_poll, response, spot_fill, write_tables
 
 DERIVATIVE_FILLS = [
     fill(0, "Buy", 100, 20000, cross_seq=100, exec_value="0.005"),
@@ -77,6 +79,13 @@ def test_a_spot_order_has_the_plain_mean_price_and_splits_at_midnight(spark):
     ]
 
 
+def test_a_strict_cast_names_the_fill_that_it_cannot_read(spark, tmp_path):
+    assert cast_spot_amounts(spark, write_tables(tmp_path / "clean", spot_fills=SPOT_FILLS), strict=True).count() == 5
+    spoiled = write_tables(tmp_path / "spoiled", spot_fills=[*SPOT_FILLS, spot_fill(size="lots", fill_id="odd")])
+    with pytest.raises(PySparkException, match="fill odd of account 1"):
+        cast_spot_amounts(spark, spoiled, strict=True).count()
+
+
 def test_a_mean_price_on_a_tie_is_rounded_as_a_decimal(spark):
     fills = [spot_fill(price=price, order_id="o") for price in ("1.000005", "1.00000501")]
     assert newest_entries(spark, SPOT, fills)[0][1] == 1.00001
