@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.times import MINUTE, period_number
-from fillbook.operators.components import connected_components
-from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.operators.overlap import overlapping_sets
-from fillbook.runtime import materialize
+from fillbook.operators.overlap import linked_groups, overlapping_sets
 from fillbook.trading.fills import ExecutionSource, executions_with_copies
 
 
@@ -20,22 +17,5 @@ def mirror_groups(fills: ExecutionSource, min_shared: int = 3, one_in: int = 5)
     moment = F.concat_ws(" ", period_number("fill_ts", MINUTE), F.expr("int(is_buy)"), "instrument")
     trades = executions_with_copies(fills, "instrument", "is_buy", "fill_ts")
     moments = trades.select(F.col("account_id").alias("id"), moment.alias("token")).distinct()
-    members, pairs = overlapping_sets(moments, min_shared, one_in)
-
-    linked = (
-        pairs.selectExpr("stack(2, a, b_sets, b, a_sets) AS (node, others)")
-        .groupBy("node")
-        .agg(F.sum("others").alias("others"))
-        .join(connected_components(pairs.select("a", "b")), "node")
-        .withColumnRenamed("node", "profile")
-    )
-    accounts = materialize(
-        join_hot_keys(members, lookup_table(linked), ["profile"], "left")
-        .selectExpr(
-            "id AS account_id", "coalesce(component, profile) AS component", "twins + coalesce(others, 0) AS links"
-        )
-        .where("links > 0")
-    )
-    groups = accounts.groupBy("component").agg(F.min("account_id").alias("group_id"), F.count("*").alias("group_size"))
-    grouped = join_hot_keys(accounts, lookup_table(groups), ["component"])
-    return grouped.select("account_id", "group_id", "group_size", "links")
+    groups = linked_groups(overlapping_sets(moments, min_shared, one_in))
+    return groups.withColumnRenamed("id", "account_id")

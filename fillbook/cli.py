@@ -147,6 +147,11 @@ def _instant(text: str) -> datetime:
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _seconds(text: str) -> timedelta:
     if float(text) <= 0:
         raise ValueError(text)
@@ -156,6 +161,9 @@ def _seconds(text: str) -> timedelta:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fillbook", description="Trade journals and trading analytics on Apache Spark.")
     parser.add_argument("--master", help="Spark master; by default the one that spark-submit was given")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     parser.add_argument("--quiet", action="store_true", help="do not log the rows written to each table")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the named queries.").set_defaults(run=None)
@@ -222,4 +230,4 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:28}{query.__doc__}")
     else:
-        args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        args.run(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)

@@ -65,6 +65,7 @@ _DERIVATIVE_FIELDS = (
     "closed_size",
 )
 
+# The venues' names, fields and sides as they spell them, and the prefixes of the keys in existing state.
 INVERSE = Market(
     contract_type="inverse",
     exchange="Bybit",

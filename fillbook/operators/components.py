@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.runtime import materialize_and_measure
+from fillbook.runtime import temporary_folder, write_and_count
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,20 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are read twice.
     """
     renamings = []
-    for seed in count():
-        lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-        names = lookup_table(
-            edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS low")
-            .groupBy("node")
-            .agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS component"))
-        )
-        renamings.append(names)
-        contracted = _renamed(_renamed(edges, "a", names), "b", names).where("a != b")
-        edges, remaining = materialize_and_measure(
-            contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
-        if not remaining:
-            break
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        for seed in count():
+            names = _lowest_neighbours(edges, seed)
+            renamings.append(names)
+            contracted = _renamed(_renamed(edges, "a", names), "b", names).where("a != b")
+            distinct = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+            edges, remaining = write_and_count(distinct, f"{folder}/{seed}")
+            if not remaining:
+                break
 
     components = renamings.pop()
     while renamings:
@@ -39,6 +34,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    return lookup_table(
+        edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS low")
+        .groupBy("node")
+        .agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS component"))
+    )
+
+
 def _renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their new names; one that has none was already alone."""
     lookup = names.selectExpr(f"node AS {column}", "component AS _name")

@@ -1,7 +1,7 @@
 """An exact self-join of sets on their overlap that does not pair up all holders of a token.
 
 Two sets *overlap* if they share at least ``t = max(min_shared, ceil(larger size / one_in))`` tokens.
-Three steps keep the work near the size of the answer, and none can lose a pair:
+Four steps keep the work small, and none can lose an overlap:
 
 1. Tokens that only one set holds are set aside. Sets that are then alike form one *profile*, so a
    crowd of exact followers is compared once.
@@ -11,6 +11,8 @@ Three steps keep the work near the size of the answer, and none can lose a pair:
 3. If those are hashed into ``t - d - 1`` classes, two of the shared ones fall into the same class.
    Candidates therefore meet on a *signature* of two tokens from one class, which unrelated sets
    rarely share even where every single token has many holders.
+4. The holders of a widely held signature are not paired up at all. They are a *crowd*, whose
+   overlaps are counted tile by tile (see ``crowds``).
 """
 
 from typing import NamedTuple
@@ -18,55 +20,88 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fillbook.operators.components import connected_components
+from fillbook.operators.crowds import CROWD_LINKS, crowd_links, tile_crowds
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups, row_number
-from fillbook.runtime import materialize
-
-# The holders of a signature meet in tiles of this many, each tile in a task of its own.
-_TILE = 256
+from fillbook.operators.rows import no_rows
+from fillbook.runtime import materialize, materialize_and_measure
 
 
 class Overlaps(NamedTuple):
     """Who overlaps whom, by profile.
 
     ``members`` gives each set ``id`` its ``profile``, named after its lowest id, and the number of
-    ``twins``, other sets of that profile, which it overlaps. ``pairs`` has each two overlapping
-    profiles once, as ``a`` and ``b``, with their numbers of sets in ``a_sets`` and ``b_sets``. Sets
-    that can overlap nothing may be absent.
+    ``twins``, other sets of that profile, which it overlaps. Sets that can overlap nothing may be absent.
+
+    Each two overlapping profiles count once. Either they are in ``pairs``, as ``a`` and ``b`` with their
+    numbers of sets in ``a_sets`` and ``b_sets``, or among each other's ``links`` in ``crowds``.
     """
 
     members: DataFrame
     pairs: DataFrame
+    crowds: DataFrame
+
+    def contacts(self) -> DataFrame:
+        """Rows of a profile's ``id``, some of its ``links`` to other profiles' sets, and one it is ``connected_to``."""
+        both_ends = self.pairs.selectExpr("stack(2, a, b_sets, b, b, a_sets, b) AS (id, links, connected_to)")
+        return both_ends.unionByName(self.crowds)
 
 
-def overlapping_sets(tokens: DataFrame, min_shared: int, one_in: int) -> Overlaps:
-    """Find the overlaps among sets given as distinct rows of ``id`` and ``token``."""
+def overlapping_sets(tokens: DataFrame, min_shared: int, one_in: int, crowd_above: int = 24) -> Overlaps:
+    """Find the overlaps among sets given as distinct rows of a whole-number ``id`` and a ``token``.
+
+    ``crowd_above`` holders of a signature is where pairing ends and tiling begins; any value gives the same links.
+    """
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
 
     def needed(size: str) -> str:
         return f"greatest({min_shared}, ({size} + {one_in - 1}) div {one_in})"
 
-    tokens = materialize(tokens)
-    holders = lookup_table(tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1"))
-    held = join_hot_keys(tokens, holders, ["token"], "left")
+    held = _with_holders(materialize(tokens))
     members = _profiles(held, needed("size"))
 
-    examples = members.where("id = profile").selectExpr("id", "size", "twins + 1 AS sets")
+    examples = members.where("id = profile").selectExpr("id", "size", f"{needed('size')} needed", "twins + 1 AS sets")
     shared = join_hot_keys(held.where("holders IS NOT NULL"), examples, ["id"])
     ranked = ordered_groups(shared.withColumn("_rarity", -F.col("holders")), ["id"], ["_rarity", "token"])
     signatures = _signatures(ranked.running(crowded=row_number()).rows(), needed("size"), needed(f"size * {one_in}"))
 
-    sets = ranked.rows()
-    pairs = (
-        _candidates(signatures, one_in)
-        .join(sets.selectExpr("id AS b", "token", "sets AS b_sets"), "b")
-        .join(sets.selectExpr("id AS a", "token", "sets AS a_sets", "size"), ["a", "token"])
-        .groupBy("a", "b", "a_sets", "b_sets", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(f"shared >= {needed('size')}")
+    in_a_crowd = F.col("holders") > crowd_above
+    meetings, crowded = materialize_and_measure(_shared_signatures(signatures), F.count_if(in_a_crowd))
+    candidates, crowds = _candidates(meetings.where(~in_a_crowd), one_in), no_rows(tokens.sparkSession, CROWD_LINKS)
+    if crowded:
+        tiling = tile_crowds(meetings.where(in_a_crowd))
+        candidates, crowds = tiling.uncovered(candidates), materialize(crowd_links(ranked.rows(), tiling))
+    return Overlaps(members.select("id", "profile", "twins"), materialize(_verified(candidates, ranked.rows())), crowds)
+
+
+def linked_groups(overlaps: Overlaps) -> DataFrame:
+    """Each ``id`` that overlaps any, with its group (all that overlaps connect it to) and its number of ``links``.
+
+    ``group_id`` is the group's lowest id, and ``group_size`` its number of sets.
+    """
+    contacts = overlaps.contacts()
+    linked = (
+        contacts.groupBy(F.col("id").alias("node"))
+        .agg(F.sum("links").alias("others"))
+        .join(connected_components(contacts.selectExpr("id AS a", "connected_to AS b")), "node")
+        .withColumnRenamed("node", "profile")
     )
-    return Overlaps(members.select("id", "profile", "twins"), materialize(pairs.select("a", "b", "a_sets", "b_sets")))
+    sets = materialize(
+        join_hot_keys(overlaps.members, lookup_table(linked), ["profile"], "left")
+        .selectExpr("id", "coalesce(component, profile) AS component", "twins + coalesce(others, 0) AS links")
+        .where("links > 0")
+    )
+    groups = sets.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    return join_hot_keys(sets, lookup_table(groups), ["component"]).select("id", "group_id", "group_size", "links")
+
+
+def _with_holders(tokens: DataFrame) -> DataFrame:
+    """Replace each ``token`` by a number and add its count of ``holders``. Both are null if no other set holds it."""
+    shared = tokens.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    numbered = lookup_table(shared.withColumn("number", F.monotonically_increasing_id()))
+    return join_hot_keys(tokens, numbered, ["token"], "left").selectExpr("id", "number AS token", "holders")
 
 
 def _profiles(held: DataFrame, needed: str) -> DataFrame:
@@ -111,23 +146,36 @@ def _signatures(ranked: DataFrame, least_needed: str, most_needed: str) -> DataF
     )
 
 
-def _candidates(signatures: DataFrame, one_in: int) -> DataFrame:
-    """The distinct profiles ``a`` and ``b`` that share a signature at the level of ``a``, the larger one."""
+def _shared_signatures(signatures: DataFrame) -> DataFrame:
+    """The signatures on which profiles meet, each with its number of ``holders`` and its ``first_holder``."""
     signatures = materialize(signatures)
-    meetings = (
+    shared = (
         signatures.groupBy("signature")
-        .agg(F.count("*").alias("holders"), F.bool_or("own").alias("owned"))
+        .agg(F.count("*").alias("holders"), F.min("id").alias("first_holder"), F.bool_or("own").alias("owned"))
         .where("holders > 1 AND owned")
-        .selectExpr("signature", f"ceil(holders / {_TILE}) AS tiles")
-    )
-    meeting = join_hot_keys(signatures, lookup_table(meetings), ["signature"])
-    larger = meeting.where("own").selectExpr(
-        "signature", "pmod(xxhash64(id), tiles) AS tile", "id AS a", "size AS a_size"
     )
-    smaller = meeting.selectExpr("signature", "explode(sequence(0, tiles - 1)) AS tile", "id AS b", "size AS b_size")
+    return join_hot_keys(signatures, lookup_table(shared.drop("owned")), ["signature"])
+
+
+def _candidates(meetings: DataFrame, one_in: int) -> DataFrame:
+    """The distinct profiles ``a`` and ``b`` that share a signature at the level of ``a``, the larger one."""
+    larger = meetings.where("own").selectExpr("signature", "id AS a", "size AS a_size")
+    smaller = meetings.selectExpr("signature", "id AS b", "size AS b_size")
     return (
-        larger.join(smaller.hint("merge"), ["signature", "tile"])
+        larger.join(smaller.hint("merge"), "signature")
         .where(f"(b_size < a_size OR b_size = a_size AND b < a) AND a_size <= b_size * {one_in}")
         .select("a", "b")
         .distinct()
     )
+
+
+def _verified(candidates: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The candidates that share as many tokens as the larger one needs."""
+    return (
+        candidates.join(tokens.selectExpr("id AS b", "token", "sets AS b_sets"), "b")
+        .join(tokens.selectExpr("id AS a", "token", "sets AS a_sets", "needed"), ["a", "token"])
+        .groupBy("a", "b", "a_sets", "b_sets", "needed")
+        .count()
+        .where("count >= needed")
+        .drop("count", "needed")
+    )

@@ -94,6 +94,17 @@ def materialize_and_measure(rows: DataFrame, measure: Column | None = None) -> t
     return stored, observation.get.get("value") or 0
 
 
+def write_and_count(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """Write ``rows`` to a new folder, and return them as read from there with their number.
+
+    For loops of joins. A checkpoint inherits the optimizer's estimate of its size, which every join
+    multiplies, until planning spends minutes on numbers with millions of digits. Files have a true size.
+    """
+    observation = Observation()
+    rows.observe(observation, F.count("*").alias("rows")).write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get.get("rows", 0)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several outputs are written from them."""

@@ -13,7 +13,7 @@ from fillbook.operators import ordered
 from fillbook.operators.components import connected_components
 from fillbook.operators.joins import BROADCAST_BYTES, join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups
-from fillbook.operators.overlap import overlapping_sets
+from fillbook.operators.overlap import linked_groups, overlapping_sets
 from fillbook.operators.ranges import range_extremes
 from fillbook.operators.roots import find_roots
 from fillbook.operators.temporal import SWEEP_ORDER, as_of_join, in_force, probes_only, sweep_events
@@ -166,8 +166,13 @@ def test_components_join_long_chains_and_stars(spark):
     assert sorted(members.values(), key=min) == [set(pair), set(chain), set(star), {900}]
 
 
-@pytest.mark.usefixtures("either_size")
-def test_overlapping_sets_match_comparing_all_pairs(spark):
+def test_size_estimates_do_not_compound_from_pass_to_pass(spark):
+    components = connected_components(spark.range(200).selectExpr("id AS a", "id + 1 AS b"))
+    assert len(str(components._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) < 100
+
+
+@pytest.fixture
+def sets_near_the_limit():
     rng = random.Random(6)
     sets = [set(rng.sample(range(1000), rng.choice([2, 3, 5, 14, 15, 16, 20, 21, 40, 75, 76, 200]))) for _ in range(60)]
     for source in rng.choices(sets, k=90):
@@ -175,15 +180,22 @@ def test_overlapping_sets_match_comparing_all_pairs(spark):
         near_the_limit = max(3, math.ceil(max(size, len(source)) / 5)) - rng.randrange(2)
         copied = set(rng.sample(sorted(source), min(near_the_limit, len(source), size)))
         sets.append(copied | set(rng.sample(range(1000, 10**6), size - len(copied))))
-    sets = [tokens | {-1} if rng.random() < 0.4 else tokens for tokens in sets] + [sets[0], sets[70]] * 3
-    expected = {
-        (a, b) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= max(
-            3, len(sets[a]) / 5, len(sets[b]) / 5
-        )
-    }
+    return [tokens | {-1} if rng.random() < 0.4 else tokens for tokens in sets] + [sets[0], sets[70]] * 3
+
+
+def all_overlaps(sets):
+    pairs = combinations(enumerate(sets), 2)
+    return {(a, b) for (a, one), (b, other) in pairs if len(one & other) >= max(3, len(one) / 5, len(other) / 5)}
 
-    tokens = frame(spark, "id int, token int", [(number, token) for number, held in enumerate(sets) for token in held])
-    members, pairs = overlapping_sets(tokens, min_shared=3, one_in=5)
+
+def tokens_of(spark, sets):
+    return frame(spark, "id int, token int", [(number, token) for number, held in enumerate(sets) for token in held])
+
+
+@pytest.mark.usefixtures("either_size")
+def test_overlapping_sets_match_comparing_all_pairs(spark, sets_near_the_limit):
+    expected = all_overlaps(sets_near_the_limit)
+    members, pairs, _ = overlapping_sets(tokens_of(spark, sets_near_the_limit), min_shared=3, one_in=5)
     ids = defaultdict(list)
     for number, profile in rows_of(members, "id", "profile"):
         ids[profile].append(number)
@@ -195,9 +207,30 @@ def test_overlapping_sets_match_comparing_all_pairs(spark):
 
 def test_a_crowd_of_followers_is_compared_once(spark):
     tokens = spark.range(5_000).selectExpr("id", "explode(array(-1, -2, -3, id)) AS token")
-    members, pairs = overlapping_sets(tokens, min_shared=3, one_in=5)
+    members, pairs, crowds = overlapping_sets(tokens, min_shared=3, one_in=5)
     assert rows_of(members.select("profile", "twins").distinct()) == [(0, 4_999)]
-    assert pairs.isEmpty()
+    assert pairs.isEmpty() and crowds.isEmpty()
+
+
+@pytest.mark.usefixtures("either_size")
+def test_tiles_give_the_links_and_groups_of_comparing_all_pairs(spark, sets_near_the_limit):
+    links, groups = defaultdict(int), {}
+    for pair in all_overlaps(sets_near_the_limit):
+        merged = {member for end in pair for member in groups.get(end, [end])}
+        groups |= dict.fromkeys(merged, merged)
+        for end in pair:
+            links[end] += 1
+
+    overlaps = overlapping_sets(tokens_of(spark, sets_near_the_limit), min_shared=3, one_in=5, crowd_above=2)
+    assert not overlaps.pairs.isEmpty() and not overlaps.crowds.isEmpty()
+    assert rows_of(linked_groups(overlaps)) == [(n, min(groups[n]), len(groups[n]), links[n]) for n in sorted(links)]
+
+
+def test_followers_that_each_skip_some_trades_are_not_paired_up(spark):
+    copied = spark.range(1_500).selectExpr("id", "explode(sequence(1, 40)) AS token")
+    overlaps = overlapping_sets(copied.where("pmod(xxhash64(id, token), 10) > 0"), min_shared=3, one_in=5)
+    assert overlaps.pairs.isEmpty() and overlaps.crowds.count() < 5_000
+    assert rows_of(linked_groups(overlaps).drop("id").distinct()) == [(0, 1_500, 1_499)]
 
 
 @pytest.mark.parametrize(("width", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
