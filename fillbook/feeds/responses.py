@@ -5,7 +5,7 @@ status 200 and a well-formed JSON object as its body, and the request's *reply*
 with the highest id. A poll, or a read of a journal, is *complete* if all its requests have replies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -76,6 +76,12 @@ def quarantine_reason(request: Sequence[str] = POLL_REQUEST) -> Column:
     return F.coalesce("fault", unreadable.when(has_unknown_contract_type(), "unknown_contract_type"))
 
 
+def with_bodies_of(checked: DataFrame, feeds: Collection[str]) -> DataFrame:
+    """All checked responses, but with bodies only for the given feeds and for quarantine; a job caches no others."""
+    needed = F.col("feed").isin(*feeds) | quarantine_reason().isNotNull()
+    return checked.withColumn("body", F.when(needed, F.col("body")))
+
+
 def quarantined(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFrame:
     """Each unusable response once, body untouched, with its ``reason``.
 

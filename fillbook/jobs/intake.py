@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds import records
-from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies
+from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies, with_bodies_of
 from fillbook.markets import INVERSE, LINEAR, SPOT
 from fillbook.operators.rows import first_per_key
 from fillbook.runtime import cached, materialize, together
@@ -93,8 +93,7 @@ def load_feeds(
 def load_open_results(spark: SparkSession, landing: str, output: str) -> AppendTable:
     """Load one table of the closed results that polls list for the symbols they show as open."""
     table = AppendTable(spark, f"{output}/closed_pnl_open_symbols")
-    responses = read_landed(spark, landing)
-    with cached(check(responses)) as checked:
+    with cached(with_bodies_of(check(read_landed(spark, landing)), ["positions", "closed_pnl"])) as checked:
         together(
             spark,
             lambda: table.append_new(for_open_symbols(checked), records.RECORD_KEY),

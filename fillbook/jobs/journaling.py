@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import rejected_spot_fills
-from fillbook.feeds.responses import check, replies
+from fillbook.feeds.responses import check, replies, with_bodies_of
 from fillbook.journal.entries import addressed, entries, page_requests, unjournaled
 from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.runtime import cached, materialize, together
@@ -101,7 +101,8 @@ class Journaler:
         self._carry_out()
         if self.journal.entries.next_number("batch") > self.last_logged.next_number():
             raise OutOfStepError(f"{self.journal.entries.path} was not written with state {self.last_logged.path}")
-        with cached(check(responses)) as checked:
+        feeds = ["positions", *(market.feed for market in self._markets)]
+        with cached(with_bodies_of(check(responses), feeds)) as checked:
             quarantine = self.journal.quarantine
             work = [
                 lambda: self._log(checked, in_landing_order=batch is not None),

@@ -12,6 +12,7 @@ from fillbook.runtime import session_settings
 # How often the venues are polled, and so how often a stream has something new to look at.
 POLL_INTERVAL = timedelta(minutes=5)
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 # Defaults for streams, used where the session has no value of its own. State goes to disk rather
 # than the heap, because it grows with the fills; no output here waits for a batch without data.
@@ -36,10 +37,17 @@ def start(
     must be safe to repeat.
     """
     spark = rows.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+    def write(batch: DataFrame, number: int) -> None:
+        # Spark turns adaptive execution off in a stateful stream's session, but a batch's joins need it for hot keys.
+        with session_settings(batch.sparkSession, adaptive):
+            write_batch(batch, number)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     defaults = {name: value for name, value in _STREAM_SETTINGS.items() if spark.conf.get(name, None) is None}
     with session_settings(spark, defaults):
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_batch).trigger(**trigger)
+        writer = rows.writeStream.outputMode(output_mode).foreachBatch(write).trigger(**trigger)
         return writer.start(checkpointLocation=checkpoint)
 
 

@@ -10,12 +10,15 @@ import pytest
 from fillbook.markets import INVERSE, LINEAR, SPOT
 from fillbook.plans import streams
 from fillbook.sources import replay
+from fillbook.sources.landing import stream_landed
 from fillbook.sources.tables import stream_table
 from fillbook.streaming import polls, tables
 from fillbook.streaming.copies import without_copies
+from fillbook.streaming.runner import start
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
+from tests.support.plans import plan_of
 from tests.support.tables import add_to_table, at, fill, inverse_poll, land_file, response
 
 
@@ -97,6 +100,21 @@ def test_a_flood_of_copies_never_reaches_the_state_store_whose_keys_expire(spark
     assert sum(state.numRowsRemoved for state in catch_up([fill(600)])) == 2
 
 
+def test_batches_of_a_stateful_stream_are_written_with_adaptive_execution(spark, tmp_path):
+    plans = []
+
+    def count_per_account(batch, _):
+        counts = batch.groupBy("account_id").count()
+        counts.collect()
+        plans.append(plan_of(counts))
+
+    for minutes in range(2):
+        land_file(tmp_path / "landing", inverse_poll(minutes, []))
+    responses = stream_landed(spark, f"{tmp_path}/landing", max_files_per_batch=1)
+    start(responses.dropDuplicates(["response_id"]), count_per_account, f"{tmp_path}/state", None).awaitTermination()
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True, True]
+
+
 def test_an_old_snapshot_that_is_loaded_again_announces_nothing(spark, tmp_path):
     stream = tables.PositionChangeStream(spark, f"{tmp_path}/out")
     for minutes, size in ((0, "1"), (5, "2"), (0, "1"), (10, "2")):
