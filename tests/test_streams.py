@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from fillbook.markets import INVERSE, LINEAR, SPOT
-from fillbook.plans import streams
+from fillbook.plans import journaling, streams
+from fillbook.sinks.tables import KeyedTable
 from fillbook.sources import replay
 from fillbook.sources.landing import stream_landed
 from fillbook.sources.tables import stream_table
@@ -55,6 +56,31 @@ def test_three_batches_with_a_stop_in_the_second(spark, awkward, monkeypatch, qu
     assert assert_matches_sql(query(spark, awkward), query.__name__, awkward) > 0
 
 
+class MergingOften(KeyedTable):
+    """Every other upsert writes the table out in full."""
+
+    def __init__(self, *args, **options):
+        super().__init__(*args, **{**options, "merge_after": 1})
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        journaling.stream_unified_journal,
+        streams.stream_position_changes,
+        streams.stream_volume_windows,
+        streams.stream_exit_results,
+    ],
+)
+def test_four_batches_with_a_merge_of_the_tables_in_the_third(spark, data_dir, monkeypatch, query):
+    folder = str(data_dir / "sf0.01")
+    for module in ("fillbook.jobs.journaling", "fillbook.streaming.tables"):
+        monkeypatch.setattr(f"{module}.KeyedTable", MergingOften)
+    monkeypatch.setattr(journaling, "polls_in_waves", lambda *source: replay.polls_in_waves(*source, waves=4))
+    monkeypatch.setattr(streams, "tables_in_waves", lambda *source: replay.tables_in_waves(*source, waves=4))
+    assert assert_matches_sql(query(spark, folder), query.__name__, folder) > 0
+
+
 def load(folder, **rows):
     for name in (INVERSE.feed, LINEAR.feed, SPOT.feed, "closed_pnl"):
         add_to_table(folder, name, rows.get(name, []))
