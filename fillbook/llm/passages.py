@@ -19,6 +19,7 @@ from fillbook.llm.words import Words
 SIGNED = "key BIGINT, doc_id BIGINT, start INT, stop INT, end INT"
 REQUESTS = "doc_id BIGINT, start INT, end INT, masked BOOLEAN, holder BIGINT, held_start INT, held_end INT"
 VERDICTS = "doc_id BIGINT, checksum BIGINT, start INT, end INT, text BINARY"
+EXCERPT_ORDER = ("holder", "checksum", "start", "held_start", "masked")
 
 _PASSAGES_AT_ONCE = 8192
 
@@ -65,49 +66,56 @@ class PassageSearch:
         return self._signed(words, ids, offsets, words.run_hashes(firsts, self.words), firsts, firsts)
 
     def join_intervals(self, batch: pa.RecordBatch) -> Columns:
-        """From documents' windows that have a source, the excerpts to compare, as ``REQUESTS``.
+        """From documents' windows that have a source, what to verify in each [start, end), as ``REQUESTS``.
 
-        A request is for bytes [held_start, held_end) of document ``holder``: either the document's own
-        [start, end), or what an earlier one has in their place. A region is ``masked`` if so many of its
-        min-hashes were first seen elsewhere that a later copy of it could not gather the votes to find it.
+        A request fetches bytes [held_start, held_end) of document ``holder``: either the document's own
+        text there, or what an earlier one has in its place. A ``masked`` request fetches nothing. It marks
+        passages with so many min-hashes first seen elsewhere that a later copy could not vote for them.
         """
         ids, start, stop, end = numbers(batch, "doc_id", "start", "stop", "end")
         source, source_start, source_end = numbers(batch, "source_id", "source_start", "source_end")
         docs, pairs = owners(np.diff(run_bounds(ids))), owners(np.diff(run_bounds(ids, source)))
-        voted = _piled_up(pairs, start, stop, self.votes) & (source != ids)
-        masked = _piled_up(docs, start, stop, self.hashes - self.votes + 1)
 
-        rows = np.flatnonzero(voted | masked)
-        regions = Clusters(docs[rows], start[rows], end[rows])
-        region = [ids[rows][regions.firsts], regions.least(start[rows]), regions.greatest(end[rows])]
-        own = [*region, regions.greatest(masked[rows]), *region]
-
-        rows = np.flatnonzero(voted)
+        rows = np.flatnonzero(_Sweep(pairs, start, stop, self.votes).overlapping() & (source != ids))
         matches = Clusters(Clusters(pairs[rows], start[rows], end[rows]).labels, source_start[rows], source_end[rows])
-        here = [ids[rows][matches.firsts], matches.least(start[rows]), matches.greatest(end[rows])]
-        there = [source[rows][matches.firsts], matches.least(source_start[rows]), matches.greatest(source_end[rows])]
-        return [np.concatenate(both) for both in zip(own, [*here, np.zeros(len(matches.firsts), bool), *there])]
+        voted = [rows[matches.firsts], matches.least(start[rows]), matches.greatest(end[rows])]
+        sources = [source[voted[0]], matches.least(source_start[rows]), matches.greatest(source_end[rows])]
+
+        deep = _Sweep(docs, start, stop, self.hashes - self.votes + 1)
+        masked = [deep.opening, start[deep.opening], end[deep.closing]]
+
+        rows, starts, ends = np.hstack([voted, masked])
+        regions = Clusters(docs[rows], starts, ends)
+        own = [rows[regions.firsts], regions.least(starts), regions.greatest(ends)]
+
+        kinds = (
+            (voted, False, sources),
+            (masked, True, [ids[masked[0]], masked[1], masked[1]]),
+            (own, False, [ids[own[0]], *own[1:]]),
+        )
+        requests = [[ids[rows], *place, np.full(len(rows), flag), *held] for (rows, *place), flag, held in kinds]
+        return [np.concatenate(column) for column in zip(*requests)]
 
     def verify(self, batch: pa.RecordBatch) -> Columns:
-        """Compare fetched excerpts, sorted by doc_id, holder, checksum and place.
+        """Compare fetched excerpts, sorted by doc_id and then by ``EXCERPT_ORDER``.
 
         Returns ``VERDICTS``: spans that are repeats, without text, and with their text the stretches of
-        masked regions whose passages have no exact source yet.
+        masked passages that have no exact source yet.
         """
         batch = _one_text_per_holder(batch)
         ids, checksums, offsets, masked = numbers(batch, "doc_id", "checksum", "held_start", "masked")
         words = Words(batch["text"])
-        firsts = words.runs(self.words)
-        asked, sources = self._questions(batch, words, firsts)
+        passages, requests = self._passages_of_requests(batch, words)
+        asked, sources = passages[~masked[requests]], requests[~masked[requests]]
 
-        passages = _Grams(words, self.words)
-        exact = passages.first_in(sources, asked) >= 0
+        exact = _Grams(words, self.words).first_in(sources, asked) >= 0
         repeated = exact.copy()
         repeated[~exact] = self._resemble(_Grams(words, self.shingle_words), asked[~exact], sources[~exact])
-        unsettled = masked[words.texts]
+        unsettled = np.zeros(len(words.hashes), bool)
+        unsettled[passages[masked[requests]]] = True
         unsettled[asked[exact]] = False
 
-        spans, rest = self._cover(words, asked[repeated]), self._cover(words, firsts[unsettled[firsts]])
+        spans, rest = self._cover(words, asked[repeated]), self._cover(words, np.flatnonzero(unsettled))
         texts = batch["text"].to_pylist()
         excerpts = [None] * len(spans[0]) + [texts[row][start:end] for row, start, end in zip(*rest)]
         rows, starts, ends = map(np.concatenate, zip(spans, rest))
@@ -120,16 +128,18 @@ class PassageSearch:
         places = (words.starts(first), words.starts(last + 1), words.ends(last + self.words - 1))
         return np.stack([keys.view(np.int64), ids[rows], *(offsets[rows] + place for place in places)])
 
-    def _questions(self, batch: pa.RecordBatch, words: Words, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which passage (by its first word) is to be sought in which source (by its row)."""
-        ids, holders, start, end, offsets = numbers(batch, "doc_id", "holder", "start", "end", "held_start")
-        docs, sources = owners(np.diff(run_bounds(ids))), np.flatnonzero(holders != ids)
-        own = firsts[(holders == ids)[words.texts[firsts]]]
+    def _passages_of_requests(self, batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a document's passage, by its first word, and the row of a source or mask that concerns it."""
+        ids, holders, masked = numbers(batch, "doc_id", "holder", "masked")
+        start, end, offsets = numbers(batch, "start", "end", "held_start")
+        docs, is_own = owners(np.diff(run_bounds(ids))), (holders == ids) & ~masked
+        requests, firsts = np.flatnonzero(~is_own), words.runs(self.words)
+        own = firsts[is_own[words.texts[firsts]]]
         base = in_group(docs, offsets)[words.texts[own]]
-        low = np.searchsorted(base + words.starts(own), in_group(docs, start)[sources])
-        high = np.searchsorted(base + words.ends(own + self.words - 1), in_group(docs, end)[sources], "right")
+        low = np.searchsorted(base + words.starts(own), in_group(docs, start)[requests])
+        high = np.searchsorted(base + words.ends(own + self.words - 1), in_group(docs, end)[requests], "right")
         counts = np.maximum(high - low, 0)
-        return own[ranges(low, counts)], np.repeat(sources, counts)
+        return own[ranges(low, counts)], np.repeat(requests, counts)
 
     def _resemble(self, shingles: "_Grams", asked: np.ndarray, sources: np.ndarray) -> np.ndarray:
         """Whether each passage is like what lies between its first and its last shingle in the source."""
@@ -166,17 +176,26 @@ class _Grams:
         return self._firsts[find(self._keys, self.hashes[runs] + texts.astype(np.uint64))]
 
 
-def _piled_up(groups: np.ndarray, starts: np.ndarray, stops: np.ndarray, depth: int) -> np.ndarray:
-    """Whether each interval has a point that ``depth`` intervals of its group cover."""
-    starts, stops = in_group(groups, starts), in_group(groups, stops)
-    points = np.sort(starts)
-    deep = points[np.searchsorted(points, points, "right") - np.searchsorted(np.sort(stops), points, "right") >= depth]
-    return np.searchsorted(deep, stops) > np.searchsorted(deep, starts)
+class _Sweep:
+    """The stretches that ``depth`` intervals of one group cover, each by its ``opening`` and ``closing`` interval."""
+
+    def __init__(self, groups: np.ndarray, starts: np.ndarray, stops: np.ndarray, depth: int):
+        self._starts, self._stops = in_group(groups, starts), in_group(groups, stops)
+        events = np.argsort(np.append(self._stops, self._starts), kind="stable")
+        opens = events >= len(starts)
+        covered = np.cumsum(np.where(opens, 1, -1))
+        self.opening = events[opens & (covered == depth)] - len(starts)
+        self.closing = events[~opens & (covered == depth - 1)]
+
+    def overlapping(self) -> np.ndarray:
+        """Whether each interval has a part in some stretch."""
+        begun = np.searchsorted(self._starts[self.opening], self._stops)
+        return begun > np.searchsorted(self._stops[self.closing], self._starts, "right")
 
 
 def _one_text_per_holder(batch: pa.RecordBatch) -> pa.RecordBatch:
     """Where rows shared an id, a request has several answers. Keep one, from the text with the least checksum."""
-    ids, holders, checksums, *place = numbers(batch, "doc_id", "holder", "checksum", "start", "held_start")
+    ids, holders, checksums, *place = numbers(batch, "doc_id", *EXCERPT_ORDER)
     pairs = run_bounds(ids, holders)
     distinct = run_starts(ids, holders, checksums, *place)
     return batch.take(distinct[(checksums == np.repeat(checksums[pairs[:-1]], np.diff(pairs)))[distinct]])

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import owners, run_bounds
 from fillbook.llm.batches import Columns, free_name, map_groups, map_texts, numbers, releasing_shuffles
-from fillbook.llm.passages import REQUESTS, SIGNED, VERDICTS, PassageSearch
+from fillbook.llm.passages import EXCERPT_ORDER, REQUESTS, SIGNED, VERDICTS, PassageSearch
 from fillbook.llm.spans import SPANS, cut_documents, merge_ranges, span_lists
 from fillbook.operators.joins import lookup_table
 from fillbook.runtime import materialize
@@ -44,9 +44,9 @@ def with_repeated_spans(docs: DataFrame, column: str = "spans", search: PassageS
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     with releasing_shuffles(docs.sparkSession):
         windows = _linked_to_earliest(texts, search.sign_windows)
-        requests = lookup_table(map_groups(windows, ["doc_id"], search.join_intervals, REQUESTS, ["source_id"]))
-        order = ["holder", "checksum", "start", "held_start"]
-        verdicts = materialize(map_groups(_fetched(requests, texts), ["doc_id"], search.verify, VERDICTS, order))
+        requests = materialize(map_groups(windows, ["doc_id"], search.join_intervals, REQUESTS, ["source_id"]))
+        excerpts = _fetched(requests, texts)
+        verdicts = materialize(map_groups(excerpts, ["doc_id"], search.verify, VERDICTS, EXCERPT_ORDER))
         hidden = _linked_to_earliest(verdicts.where("text IS NOT NULL"), search.sign_passages)
         spans = lookup_table(_spans_per_document(verdicts, hidden.where("source_id != doc_id")))
 
@@ -111,10 +111,13 @@ def _follow_leaders(signed: np.ndarray) -> Columns:
 
 
 def _fetched(requests: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each request with the ``text`` that it asks for and a ``checksum`` of the whole text that holds it."""
+    """Each request with the ``text`` that it asks for and a ``checksum`` of the whole text that holds it.
+
+    Requests grow with the corpus, so they are never broadcast.
+    """
     holders = texts.selectExpr("doc_id AS holder", "xxhash64(text) AS checksum", "binary(text) AS text")
     excerpt = F.expr("substring(text, held_start + 1, held_end - held_start)")
-    return holders.join(requests, "holder").withColumn("text", excerpt).drop("held_end")
+    return holders.join(requests.hint("merge"), "holder").withColumn("text", excerpt).drop("held_end")
 
 
 def _spans_per_document(verdicts: DataFrame, hidden: DataFrame) -> DataFrame:
