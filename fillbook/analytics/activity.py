@@ -37,7 +37,7 @@ def monthly_costs(fills: FillTables) -> DataFrame:
     }
     # Totals are taken from the months, so that the fills themselves are not multiplied by four.
     return (
-        _charges(fills)
+        charges(fills)
         .withColumns({"usd": F.expr(DERIVED["dollar_value"]), "fee_usd": F.expr(DERIVED["dollar_fee"])})
         .groupBy("account_id", F.trunc(utc_date("fill_ts"), "month").alias("month"), "contract_type")
         .agg(*(sum_or_zero(figure).alias(name) for name, figure in figures.items()))
@@ -48,14 +48,14 @@ def monthly_costs(fills: FillTables) -> DataFrame:
     )
 
 
-def _charges(fills: FillTables) -> DataFrame:
-    """The distinct executions and funding payments, told apart by ``executed``."""
+def charges(fills: FillTables, *also: str) -> DataFrame:
+    """The distinct executions and funding payments, told apart by ``executed``, with the columns in ``also``."""
     values = ["price", "quantity", "fee", "fill_ts"]
     return (
         typed_fills(sent_fills(fills), values)
         .withColumn("executed", F.expr("NOT exec_type <=> 'Funding'"))
         .where(f"if(executed, {IS_EXECUTION}, fill_ts IS NOT NULL)")
-        .select(*FILL_KEY, *values, "executed")
+        .select(*FILL_KEY, *values, "executed", *also)
         .distinct()
     )
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.functions.times import HOUR, MINUTE, SECOND, micros, period_number, period_start
-from fillbook.functions.values import PRODUCT, iso_time, ratio
-from fillbook.journal.entries import ENTRY_PROPERTIES, entry_second
+from fillbook.functions.values import PRODUCT, from_product_sum, mean_price, product_sum, ratio
+from fillbook.journal.entries import ENTRY_PROPERTIES, EXIT_PROPERTIES, leading_time
 from fillbook.journal.pages import PAGE, with_properties
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import latest, ordered_groups
@@ -31,8 +31,8 @@ def bars(fills: ExecutionSource, length: timedelta = HOUR) -> DataFrame:
             F.max("price").alias("high_price"),
             F.min("price").alias("low_price"),
             F.max_by("price", in_order).alias("close_price"),
-            ratio(F.expr("sum(price * quantity)"), F.sum("quantity")).alias("mean_price"),
-            F.sum("dollar_value").alias("volume_usd"),
+            mean_price("price", "quantity").alias("mean_price"),
+            from_product_sum(product_sum("dollar_value"), lambda total: total.cast("double")).alias("volume_usd"),
             F.count("*").alias("executions"),
         )
         .withColumn("mean_price", F.expr("least(greatest(mean_price, double(low_price)), double(high_price))"))
@@ -98,10 +98,10 @@ def excursions(pages: DataFrame, fills: ExecutionSource) -> DataFrame:
         asset=ENTRY_PROPERTIES["asset"],
         side=ENTRY_PROPERTIES["side"],
         entry_ts=ENTRY_PROPERTIES["entry_date"],
-        exit_ts=("Exit Date", "date"),
+        exit_ts=EXIT_PROPERTIES["exit_date"],
     )
     held = materialize(
-        with_parsed(dated, entry_ts=_leading_time("entry_ts"), exit_ts=_leading_time("exit_ts"))
+        with_parsed(dated, entry_ts=leading_time("entry_ts"), exit_ts=leading_time("exit_ts"))
         .where("asset IS NOT NULL AND side IN ('Long', 'Short') AND entry_ts <= exit_ts")
         .select(*PAGE, "asset", "side", "entry_ts", "exit_ts")
         .withColumns({"first": _tick("entry_ts"), "last": _tick("exit_ts")})
@@ -119,11 +119,6 @@ def excursions(pages: DataFrame, fills: ExecutionSource) -> DataFrame:
     )
 
 
-def _leading_time(text: str) -> Column:
-    """The UTC time that a journal date starts with, whatever follows its seconds."""
-    return iso_time(F.concat(entry_second(text), F.lit("Z")))
-
-
 def _tick(instant: str) -> Column:
     """Journal dates are whole seconds, so a fill only needs placing on a second (even) or between two (odd)."""
     return 2 * period_number(instant, SECOND) + (period_start(instant, SECOND) != F.col(instant)).cast("int")

@@ -1,9 +1,10 @@
 """Following derivative positions from entry to exit through their fills."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.values import AMOUNT, TOTAL, ratio
+from fillbook.functions.entries import mean_entry_price
+from fillbook.functions.values import AMOUNT, TOTAL, mean_price, product_sum
 from fillbook.operators.ordered import count_where, latest, ordered_groups, total
 from fillbook.trading.fills import HOLDING, OWN_FILL_ORDER, ExecutionSource, executions
 
@@ -25,7 +26,7 @@ def exits(fills: ExecutionSource) -> DataFrame:
         .groupBy(*position, "order_id")
         .agg(
             F.sum("closed_size").alias("closed_size"),
-            ratio(F.expr("sum(price * closed_size)"), F.sum("closed_size")).alias("exit_price"),
+            mean_price("price", "closed_size").alias("exit_price"),
             F.max("fill_ts").alias("exit_ts"),
             F.bool_or("liquidation").alias("liquidated"),
             F.min_by("entry", F.struct(*OWN_FILL_ORDER)).alias("entry"),
@@ -38,7 +39,7 @@ def round_trips(fills: ExecutionSource) -> DataFrame:
     """One row per stretch in which a position was away from 0, numbered by ``trip_no``.
 
     Each fill is a leg that grows the position or one that shrinks it. A fill that crosses 0 is both:
-    it ends one trip and starts the next.
+    it ends one trip and starts the next. ``shown_exit_price`` is the exit price as a journal shows it.
     """
     moves = executions(fills, "instrument", "signed_quantity", "price", "fill_ts")
     legs = (
@@ -63,15 +64,13 @@ def round_trips(fills: ExecutionSource) -> DataFrame:
         )
         .where("quantity > 0")
     )
-
-    def mean_price(leg: str) -> Column:
-        return ratio(F.expr(f"sum(if({leg}, price * quantity, NULL))"), F.expr(f"sum(if({leg}, quantity, NULL))"))
-
+    entered, exited = F.expr("if(grows, quantity, NULL)"), F.expr("if(grows, NULL, quantity)")
     return legs.groupBy(*HOLDING, "trip_no", F.expr("if(position > 0, 'Long', 'Short') AS side")).agg(
         F.min("fill_ts").alias("opened_ts"),
         F.expr("max(if(NOT grows AND quantity = abs(position), fill_ts, NULL)) AS closed_ts"),
         F.count("*").alias("fills"),
         F.expr("max(abs(position)) AS peak_quantity"),
-        mean_price("grows").alias("entry_price"),
-        mean_price("NOT grows").alias("exit_price"),
+        mean_price("price", entered).alias("entry_price"),
+        mean_price("price", exited).alias("exit_price"),
+        mean_entry_price(product_sum(F.col("price") * exited), F.sum(exited)).alias("shown_exit_price"),
     )

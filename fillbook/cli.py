@@ -1,6 +1,7 @@
 """The command line: ``python -m fillbook --help``."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
@@ -8,15 +9,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.jobs import databases, history, intake, journaling
+from fillbook.jobs import archive, closing, databases, history, intake, journaling
+from fillbook.journal.entries import Labels
+from fillbook.journal.selections import Selection
 from fillbook.markets import DERIVATIVES, MARKETS, SPOT
 from fillbook.plans.catalog import named_queries
-from fillbook.plans.inputs import LEDGER_PATH
+from fillbook.plans.inputs import LEDGER_PATH, read_executions
 from fillbook.runtime import build_session, session_settings
-from fillbook.sinks.tables import PartedTable
+from fillbook.sinks.tables import AppendTable, PartedTable
 from fillbook.sources.landing import land, read_landed
 from fillbook.sources.schemas import JOURNAL_ENVELOPE, TABLES
-from fillbook.sources.tables import read_fills, read_table
+from fillbook.sources.tables import HISTORY_PATH, read_fills, read_table
 from fillbook.streaming import polls, tables
 from fillbook.streaming.runner import POLL_INTERVAL
 
@@ -41,16 +44,28 @@ _LOCATIONS = {
     "state": "folder in which runs remember what they logged",
     "output": "folder to write to",
 }
+# Options of `query`, each for the queries that have a parameter of its name.
+_QUERY_OPTIONS = {
+    "symbols": {"nargs": "+", "help": "only these symbols"},
+    "symbol": {"help": "only this symbol's positions"},
+    "exec_type": {"help": "execution type of inverse fills (Trade)"},
+    "side": {"help": "side of spot orders, as the venue spells it"},
+    "count": {"type": int, "help": "how many recent orders of each account (5)"},
+}
+# Options that redirect what a command reads, and the session settings that they stand for.
+_SOURCE_OPTIONS = {"history": HISTORY_PATH, "ledger": LEDGER_PATH}
 
 
 def _journal(spark: SparkSession, args: argparse.Namespace) -> None:
     """Journal the new trades in landed polls, once or continuously."""
 
     def read(name: str, path: str) -> DataFrame:
-        return spark.read.schema(TABLES[name]).parquet(path)
+        newest_version = next(PartedTable(spark, path).parts("version"), None)
+        return spark.read.schema(TABLES[name]).parquet(newest_version.path if newest_version else path)
 
     options = {
         "markets": VENUES[args.venue],
+        "labels": _labels(args),
         "accounts": partial(read, "trader_accounts", args.accounts) if args.accounts else None,
         "last_logged": read("last_logged", args.last_logged) if args.last_logged else None,
     }
@@ -65,7 +80,25 @@ def _journal(spark: SparkSession, args: argparse.Namespace) -> None:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append the opening trades in the fill history that were never journaled."""
     responses, accounts = (read_table(spark, args.tables, name) for name in ("journal_responses", "trader_accounts"))
-    journaling.backfill_journal(read_fills(spark, args.tables), responses, args.journal, accounts)
+    journaling.backfill_journal(read_fills(spark, args.tables), responses, args.journal, accounts, _labels(args))
+
+
+def _journal_selected(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Journal the trades of one contract type, chosen by instrument, execution type or side."""
+    selection = Selection(args.contract_type, args.symbols, args.exec_type, args.side, _labels(args))
+    journaling.journal_selections(spark, read_fills(spark, args.tables), [selection], args.journal)
+
+
+def _close_pages(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Request the exit price and date for journal pages whose position has been exited."""
+    responses = read_table(spark, args.tables, "journal_responses")
+    databases.close_pages(responses, read_executions(spark, args.tables, DERIVATIVES), args.output)
+
+
+def _rebuild_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Recover the last logged trades from what the journals hold."""
+    responses, stored = (read_table(spark, args.tables, name) for name in ("journal_responses", "last_logged"))
+    databases.rebuild_state(responses, read_fills(spark, args.tables), stored, args.output)
 
 
 def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -91,7 +124,18 @@ def _load_feeds(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge_fills(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the fills of landed polls into the fill history."""
-    history.merge_fills(read_landed(spark, args.landing), read_fills(spark, args.tables), args.output)
+    responses = read_landed(spark, args.landing, landed_since=args.landed_since)
+    history.merge_fills(responses, read_fills(spark, args.tables), args.output)
+
+
+def _close_days(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take each day's landed polls through the history into the ledger, and report the totals that change."""
+    closing.close_days(spark, args.landing, read_fills(spark, args.tables), args.output, args.landed_since)
+
+
+def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add landed polls to the daily archive."""
+    archive.archive_polls(spark, args.landing, args.output, args.landed_since)
 
 
 def _validate_fills(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +144,7 @@ def _validate_fills(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _ledger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Build the ledger of executions, or add what it lacks."""
+    """Build the ledger of executions, or bring it up to date."""
     history.update_ledger(spark, read_fills(spark, args.tables), args.output, args.landed_since)
 
 
@@ -125,6 +169,12 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     land(read_table(spark, args.tables, "journal_responses" if args.journals else "poll_responses"), args.output)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the many small parts of Parquet tables that only grow as few large ones."""
+    for table in args.table:
+        AppendTable(spark, table).compact()
+
+
 def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the parts of output tables that are safe to delete. Deletes nothing."""
     for table in args.table:
@@ -134,14 +184,21 @@ def _obsolete(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write all of them as Parquet."""
-    with session_settings(spark, {LEDGER_PATH: args.ledger} if args.ledger else {}):
-        result = named_queries()[args.name](spark, args.tables)
+    result = named_queries()[args.name](spark, args.tables, **_query_arguments(args))
     if args.output:
         result.write.parquet(args.output)
     else:
         result.show(truncate=False)
 
 
+def _query_arguments(args: argparse.Namespace) -> dict[str, object]:
+    return {name: value for name in _QUERY_OPTIONS if (value := getattr(args, name)) is not None}
+
+
+def _labels(args: argparse.Namespace) -> Labels:
+    return Labels(args.market, args.exchange)
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=timezone.utc)
@@ -178,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     journal = command("journal", _journal, "landing", "journal", "state")
     journal.add_argument("--venue", choices=VENUES, default="both")
     journal.add_argument("--accounts", help="Parquet table of each account's database; turns the outbox on")
-    journal.add_argument("--last-logged", help="Parquet table of the state to begin with")
+    journal.add_argument("--last-logged", help="the state to begin with: Parquet, or as rebuild-state left it")
     journal.add_argument("--max-files", type=int, help="most files in one batch of --catch-up or --follow")
     stream = command("stream", _stream, "source", "output")
     stream.add_argument("name", choices=STREAMS)
@@ -191,7 +248,17 @@ def _parser() -> argparse.ArgumentParser:
         if options is journal:
             pace.add_argument("--until", type=_instant, help="leave later polls to the next run (ISO time, UTC)")
 
-    command("backfill", _backfill, "tables", "journal")
+    backfill = command("backfill", _backfill, "tables", "journal")
+    selected = command("journal-selected", _journal_selected, "tables", "journal")
+    selected.add_argument("contract_type", choices=[market.contract_type for market in MARKETS])
+    selected.add_argument("--symbols", nargs="+", help="only these instruments")
+    selected.add_argument("--exec-type", default="Trade", help="execution type of inverse fills (%(default)s)")
+    selected.add_argument("--side", default=SPOT.buy, help="side of spot orders (%(default)s)")
+    for options in (journal, backfill, selected):
+        options.add_argument("--market", default=Labels().market, help="the entries' Market label (%(default)s)")
+        options.add_argument("--exchange", help="the entries' Exchange label (each trade's venue)")
+    close_pages = command("close-pages", _close_pages, "tables", "output")
+    rebuild = command("rebuild-state", _rebuild_state, "tables", "output")
     command("redeliver", _redeliver, "tables", "journal")
     screen = command("screen", _screen, "landing", "output")
     restore = command("restore", _restore, "tables", "output")
@@ -200,10 +267,12 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load-feeds", _load_feeds, "landing", "output")
     load.add_argument("--feeds", nargs="+", choices=intake.STORED_FEEDS, default=intake.STORED_FEEDS)
     load.add_argument("--strict", action="store_true", help="fail on an unreadable spot amount")
-    command("merge-fills", _merge_fills, "landing", "tables", "output")
-    command("validate-fills", _validate_fills, "tables", "output")
+    merge = command("merge-fills", _merge_fills, "landing", "tables", "output")
+    close_days = command("close-days", _close_days, "landing", "tables", "output")
+    archiving = command("archive", _archive, "landing", "output")
+    validate = command("validate-fills", _validate_fills, "tables", "output")
     ledger = command("ledger", _ledger, "tables", "output")
-    for options in (journal, load, ledger):
+    for options in (journal, load, merge, close_days, archiving, ledger):
         options.add_argument("--landed-since", type=_instant, help="skip what landed earlier (ISO time, UTC)")
     command("read-journals", _read_journals, "landing", "output")
     command("export-journals", _export_journals, "landing", "output")
@@ -211,7 +280,13 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "tables")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder to write the result to")
-    query.add_argument("--ledger", help="read executions from this ledger, which is faster than from the stored fills")
+    for name, details in _QUERY_OPTIONS.items():
+        query.add_argument(f"--{name.replace('_', '-')}", **details)
+    for options in (query, close_pages):
+        options.add_argument("--ledger", help="read executions from this ledger, which is faster than from the fills")
+    for options in (backfill, selected, close_pages, rebuild, validate, ledger, query):
+        options.add_argument("--history", help="read fills from this output of merge-fills, not from the stored tables")
+    command("compact", _compact).add_argument("table", nargs="+", help="folder of an output table")
     obsolete = command("obsolete", _obsolete)
     obsolete.add_argument("table", nargs="+", help="folder of an output table")
     obsolete.add_argument("--keep", type=int, default=2, help="how many whole versions stay readable (2)")
@@ -224,10 +299,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.run is _journal and args.landed_since and (args.follow or args.catch_up):
         parser.error("--landed-since is for scheduled runs; a stream knows which files it has read")
+    if args.run is _query:
+        for name in _query_arguments(args).keys() - inspect.signature(named_queries()[args.name]).parameters.keys():
+            parser.error(f"{args.name} takes no --{name.replace('_', '-')}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fillbook").setLevel(logging.WARNING if args.quiet else logging.INFO)
     if args.run is None:
         for name, query in named_queries().items():
             print(f"{name:28}{query.__doc__}")
-    else:
-        args.run(SparkSession.getActiveSession() or build_session(args.master, dict(args.conf)), args)
+        return
+    spark = SparkSession.getActiveSession() or build_session(args.master, dict(args.conf))
+    sources = {setting: path for name, setting in _SOURCE_OPTIONS.items() if (path := getattr(args, name, None))}
+    with session_settings(spark, sources):
+        args.run(spark, args)

@@ -65,18 +65,26 @@ def poll_manifest(checked: DataFrame, records: DataFrame, feeds: Collection[str]
 
 
 def reliability(checked: DataFrame) -> DataFrame:
-    """Per feed and hour: its requests and distinct responses, the failures, and whether retries made up for them."""
+    """Per feed and hour: its requests and distinct responses, the failures, and whether retries made up for them.
+
+    A request failed at first if its lowest response id is not good. It is then either recovered or lost.
+    """
     return (
         checked.select(*POLL_REQUEST, "response_id", "fault")
         .distinct()
         .groupBy(*POLL_REQUEST)
-        .agg(F.count("*").alias("responses"), F.count("fault").alias("failures"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.count("fault").alias("failures"),
+            F.expr("coalesce(min_by(fault IS NOT NULL, response_id), true) AS failed_at_first"),
+        )
         .groupBy("feed", period_start("poll_ts", HOUR).alias("hour_ts"))
         .agg(
             F.count("*").alias("requests"),
             F.sum("responses").alias("responses"),
             F.sum("failures").alias("failed_responses"),
-            F.expr("count_if(0 < failures AND failures < responses) AS recovered_requests"),
+            F.count_if("failed_at_first").alias("first_failures"),
+            F.expr("count_if(failed_at_first AND failures < responses) AS recovered_requests"),
             F.expr("count_if(failures = responses) AS lost_requests"),
         )
     )

@@ -73,8 +73,12 @@ def listed_fills(replies: DataFrame, markets: Collection[Market], *also: str) ->
 
     Each has its ``contract_type``, its place in the poll, and the replies' columns named in ``also``.
     """
-    fields = tuple(dict.fromkeys(field for market in markets for field in market.fields))
-    records = F.coalesce(*(F.when(F.col("feed") == m.feed, record_list(m.feed, fields)) for m in markets))
+    feeds = [market.feed for market in markets]
+    return as_fills(replies.where(F.col("feed").isin(feeds)), _records_of(feeds, _fields_of(markets)), markets, *also)
+
+
+def as_fills(responses: DataFrame, records: Column, markets: Collection[Market], *also: str) -> DataFrame:
+    """A row of ``FILL_FIELDS`` for each of the ``records``. The SQL in ``also`` may refer to the ``record``."""
     contract_types = " ".join(f"WHEN '{market.feed}' THEN '{market.contract_type}'" for market in markets)
 
     def shared(name: str) -> str:
@@ -82,13 +86,24 @@ def listed_fills(replies: DataFrame, markets: Collection[Market], *also: str) ->
         return f"{by_market(sources) if sources else 'string(NULL)'} AS {name}"
 
     return (
-        replies.where(F.col("feed").isin([market.feed for market in markets]))
-        .withColumn("contract_type", F.expr(f"CASE feed {contract_types} END"))
+        responses.withColumn("contract_type", F.expr(f"CASE feed {contract_types} ELSE contract_type END"))
         .select("*", F.posexplode(records).alias("pos", "record"))
         .selectExpr(*LISTING, "contract_type", *map(shared, FILL_FIELDS), *also)
     )
 
 
+def with_trading_records(checked: DataFrame, markets: Collection[Market]) -> DataFrame:
+    """Add the ``records`` that journaling needs of each good response, unless they are there: fills and positions.
+
+    After this, no step has to read or shuffle a body.
+    """
+    if "records" in checked.columns:
+        return checked
+    feeds = [market.feed for market in markets] + ["positions"] * any(market.is_derivative for market in markets)
+    records = _records_of(feeds, (*_fields_of(markets), "position_value"))
+    return with_parsed(checked, records=F.when(F.isnull("fault"), records))
+
+
 def position_records(replies: DataFrame) -> DataFrame:
     """Every listed position of a known contract type, flat or not, with undeclared fields in ``extra``."""
     return (
@@ -101,7 +116,7 @@ def position_records(replies: DataFrame) -> DataFrame:
 
 def derivative_fill_records(replies: DataFrame, market: Market) -> DataFrame:
     """Every listed fill, typed. Text that does not read stays in ``unparsed``, undeclared fields in ``extra``."""
-    fills = _typed_fills(replies, market, {"exec_ts": epoch_time(market.time)})
+    fills = _typed_fills(listed(replies, market.feed), market, {"exec_ts": epoch_time(market.time)})
     unparsed = {**{name: name for name in market.amounts}, market.time: "exec_ts"}
     texts = ", ".join(f"'{field}', if({typed} IS NULL, record['{field}'], NULL)" for field, typed in unparsed.items())
     return fills.withColumns(
@@ -116,7 +131,7 @@ def derivative_fill_records(replies: DataFrame, market: Market) -> DataFrame:
 
 def spot_fill_records(replies: DataFrame) -> DataFrame:
     """Every listed spot fill, typed, and if there is a ``reason`` to reject it, the ``record`` as sent."""
-    fills = _typed_fills(replies, SPOT, {"fill_ts": iso_time(SPOT.time)})
+    fills = _typed_fills(listed(replies, SPOT.feed), SPOT, {"fill_ts": iso_time(SPOT.time)})
     return fills.withColumns(
         {
             "fill_date": utc_date("fill_ts"),
@@ -128,9 +143,10 @@ def spot_fill_records(replies: DataFrame) -> DataFrame:
     ).drop(SPOT.time)
 
 
-def rejected_spot_fills(replies: DataFrame) -> DataFrame:
-    """Only the spot fills that have a ``reason`` to be rejected, with their declared fields as ``record``."""
-    fills = _typed_fills(replies, SPOT, {"fill_ts": iso_time(SPOT.time)}, SPOT.fields)
+def rejected_spot_fills(responses: DataFrame) -> DataFrame:
+    """Of :func:`with_trading_records`, the spot fills that have a ``reason`` to be rejected, as ``record``."""
+    elements = responses.where(F.col("feed") == SPOT.feed).select("*", F.posexplode("records").alias("pos", "record"))
+    fills = _typed_fills(elements, SPOT, {"fill_ts": iso_time(SPOT.time)})
     record = ", ".join(f"'{name}', record.{name}" for name in SPOT.fields)
     judged = fills.selectExpr(*LISTING, f"{_SPOT_REJECTION} AS reason", f"map({record}) AS record")
     return judged.where("reason IS NOT NULL")
@@ -180,8 +196,14 @@ def _undeclared(fields: Iterable[str]) -> Column:
     return F.map_filter("record", lambda name, _: ~name.isin(*fields))
 
 
-def _typed_fills(
-    replies: DataFrame, market: Market, time: Mapping[str, Column], fields: tuple[str, ...] | None = None
-) -> DataFrame:
-    texts = listed(replies, market.feed, fields).selectExpr(*LISTING, *_as_columns(market.fields), "record")
+def _fields_of(markets: Collection[Market]) -> tuple[str, ...]:
+    return tuple(dict.fromkeys(field for market in markets for field in market.fields))
+
+
+def _records_of(feeds: Iterable[str], fields: tuple[str, ...]) -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed, record_list(feed, fields)) for feed in feeds))
+
+
+def _typed_fills(elements: DataFrame, market: Market, time: Mapping[str, Column]) -> DataFrame:
+    texts = elements.selectExpr(*LISTING, *_as_columns(market.fields), "record")
     return with_parsed(texts, **{name: amount(name) for name in market.amounts}, **time)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fillbook.functions.values import column
+from fillbook.functions.values import column, from_product_sum
 from fillbook.markets import MARKETS, Market
 
 
@@ -32,3 +32,8 @@ def side_label(contract_type: Column | str, side: Column | str) -> Column:
 def entry_price(price: Column | str) -> Column:
     """A decimal price to five places, ties to even, after bringing it to the eight that venues quote."""
     return F.bround(F.round(price, 8), 5).cast("double")
+
+
+def mean_entry_price(weighted_prices: Column | str, weight: Column | str) -> Column:
+    """The :func:`entry_price` of a mean. It is rounded from the decimal quotient, as a double may miss a tie."""
+    return from_product_sum(weighted_prices, lambda total: entry_price(F.try_divide(total, weight)))

@@ -15,11 +15,11 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY
 # A member name that no sender can know.
 _END = f"end_{uuid.uuid4().hex}"
 
-# A member's bare fractional value that has more digits than a double keeps. A quote that follows
-# a word character always closes a string, so text inside strings cannot match.
-_LONG_BARE_NUMBER = r':(?=\s*+-?[0-9.]{17})(?<=\w"\s{0,16}:)\s*+(-?[0-9]++[.eE][-+0-9eE]++)'
-# A test for the same that is several times cheaper, since it only starts at decimal points.
-_MAY_HAVE_ONE = r'\.[0-9]++(?!")(?<=[0-9.]{17})'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The bare numbers that would come out of ``from_json`` spelled differently: all but plain whole ones.
+_RESPELLED = r"(?:-?[0-9]++[.eE][-+0-9eE]++|-0)"
+# Everything up to the next member with such a value. Strings are passed whole, so text inside them cannot match.
+_UP_TO_RESPELLED = rf'\G((?:[^":]++|{_STRING}|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -34,19 +34,20 @@ def is_json_object(text: Column | str) -> Column:
 
 
 def keep_all_digits(text: Column | str) -> Column:
-    """Quote long bare numbers, which ``from_json`` would otherwise pass through a double."""
+    """Quote members' bare numbers, which ``from_json`` would otherwise pass through a double."""
     text = column(text)
-    return F.when(text.rlike(_MAY_HAVE_ONE), F.regexp_replace(text, _LONG_BARE_NUMBER, ':"$1"')).otherwise(text)
+    may_have_one = text.rlike(rf":\s*+{_RESPELLED}")
+    return F.when(may_have_one, F.regexp_replace(text, _UP_TO_RESPELLED, '$1"$2"')).otherwise(text)
 
 
 def json_list(text: Column | str, path: Sequence[str], element_type: str) -> Column:
     """The array at ``path``, null if there is none. An element that is no object is null in its place.
 
-    One such element makes Spark drop the whole array; only then are elements parsed one by one.
+    One such element makes Spark drop the whole array; only then are elements parsed one by one. A string
+    that holds JSON then looks like an object, so kinds are told from a copy with every string emptied.
     """
 
-    def parsed_as(element: str) -> Column:
-        schema = f"array<{element}>"
+    def parsed_as(schema: str) -> Column:
         for name in reversed(path):
             schema = f"struct<{name}:{schema}>"
         value = F.from_json(text, schema, STRICT)
@@ -54,8 +55,11 @@ def json_list(text: Column | str, path: Sequence[str], element_type: str) -> Col
             value = value[name]
         return value
 
-    one_by_one = F.transform(parsed_as("string"), lambda element: F.from_json(element, element_type, STRICT))
-    return F.coalesce(parsed_as(element_type), one_by_one)
+    def if_object(element: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(element, element_type, STRICT))
+
+    outlines = F.from_json(F.regexp_replace(parsed_as("string"), _STRING, '""'), "array<string>", STRICT)
+    return F.coalesce(parsed_as(f"array<{element_type}>"), F.zip_with(parsed_as("array<string>"), outlines, if_object))
 
 
 def list_size(elements: Column | str) -> Column:

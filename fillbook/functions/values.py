@@ -4,6 +4,8 @@ Anything unreadable becomes null, whether or not the session is in ANSI mode. Am
 so that totals do not depend on partitioning: float noise would look like a changed trade.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,25 @@ def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(column(numerator).cast("double"), column(denominator).cast("double"))
 
 
+def product_sum(product: Column | str) -> Column:
+    """Aggregate: a sum of products of two amounts that no input can overflow, as a struct.
+
+    Its ``exact`` field is null from 10^22 on. There ``coarse``, the sum at six places, is as good.
+    """
+    product = column(product)
+    return F.struct(F.try_sum(product).alias("exact"), F.sum(product.cast("decimal(28,6)")).alias("coarse"))
+
+
+def from_product_sum(total: Column | str, read: Callable[[Column], Column]) -> Column:
+    """What ``read`` makes of a :func:`product_sum`."""
+    return F.coalesce(read(column(total)["exact"]), read(column(total)["coarse"]))
+
+
+def mean_price(price: Column | str, weight: Column | str) -> Column:
+    """Aggregate: the weighted mean as a double. Rows with a null weight do not count."""
+    return from_product_sum(product_sum(column(price) * column(weight)), lambda total: ratio(total, F.sum(weight)))
+
+
 def total_times_price(total: Column | str, price: Column | str) -> Column:
     """The exact product of a summed quantity and a price.
 

@@ -1,17 +1,21 @@
-"""Jobs on what the journal databases hold: reading it back, exporting it and patching its definition."""
+"""Jobs on what the journal databases hold: reading, exporting, patching and completing it, and recovering state."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.feeds.responses import JOURNAL_REQUEST, check, incomplete
-from fillbook.journal.pages import current_pages, current_reads, listed_pages, replies_of
+from fillbook.journal.exits import PAGE_UPDATES, exit_updates
+from fillbook.journal.pages import PAGE, current_pages, current_reads, listed_pages, replies_of
 from fillbook.journal.patches import evolve
+from fillbook.journal.recovery import rebuilt_state
 from fillbook.journal.structure import wide_table
 from fillbook.runtime import cached, materialize, together
-from fillbook.sinks.tables import VersionedTable
+from fillbook.sinks.tables import AppendTable, VersionedTable
 from fillbook.sources.landing import read_landed
 from fillbook.sources.schemas import JOURNAL_ENVELOPE
+from fillbook.sources.tables import FillTables
+from fillbook.trading.fills import ExecutionSource
 
 
 class ReadBack(NamedTuple):
@@ -65,3 +69,31 @@ def patch_journals(journal_responses: DataFrame, patches: DataFrame, output: str
         lambda: tables.rejected.publish(outcome.rejected),
     )
     return tables
+
+
+def close_pages(journal_responses: DataFrame, fills: ExecutionSource, output: str) -> AppendTable:
+    """Put into the ``outbox``, once for each page, the requests that complete pages whose position was exited."""
+    spark, checked = journal_responses.sparkSession, check(journal_responses)
+    outbox = AppendTable(spark, f"{output}/outbox", PAGE_UPDATES, file_format="json")
+    together(
+        spark,
+        lambda: outbox.append_new(exit_updates(current_pages(checked), fills), PAGE),
+        lambda: _report_failed_reads(checked, output),
+    )
+    return outbox
+
+
+def rebuild_state(journal_responses: DataFrame, fills: FillTables, stored: DataFrame, output: str) -> VersionedTable:
+    """Publish in ``last_logged`` a state that agrees with the journals, for the journal job to begin with."""
+    spark, checked = journal_responses.sparkSession, check(journal_responses)
+    state = VersionedTable(spark, f"{output}/last_logged")
+    together(
+        spark,
+        lambda: state.publish(rebuilt_state(checked, fills, stored)),
+        lambda: _report_failed_reads(checked, output),
+    )
+    return state
+
+
+def _report_failed_reads(checked: DataFrame, output: str) -> None:
+    VersionedTable(checked.sparkSession, f"{output}/failed_reads").publish(incomplete(checked, JOURNAL_REQUEST))

@@ -9,14 +9,23 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.responses import check, replies
 from fillbook.markets import MARKETS, SPOT, Market
+from fillbook.operators.joins import join_hot_keys, lookup_table
+from fillbook.operators.rows import first_per_key
 from fillbook.runtime import materialize, together
-from fillbook.sinks.tables import AppendTable, VersionedTable
-from fillbook.sources.schemas import LEDGER
-from fillbook.sources.tables import FillTables
+from fillbook.sinks.tables import BY_ACCOUNT, AppendTable, KeyedTable, Narrowing, VersionedTable
+from fillbook.sources.schemas import LEDGER, MERGE_COLUMNS
+from fillbook.sources.tables import OWN_FILL_KEY, FillTables, merged_table
 from fillbook.trading.candidates import candidates
 from fillbook.trading.changes import merged_state
 from fillbook.trading.fills import FILL_KEY, Ledger
-from fillbook.trading.history import ledger_rows, merge_polled
+from fillbook.trading.history import (
+    LEDGER_KEY,
+    ledger_changes,
+    ledger_places,
+    ledger_rows,
+    merge_polled,
+    polled_versions,
+)
 from fillbook.trading.trades import spot_orders
 from fillbook.trading.validation import faulty_fills
 
@@ -28,16 +37,47 @@ def merge_state(responses: DataFrame, last_logged: DataFrame, output: str) -> Ve
     return table
 
 
-def merge_fills(responses: DataFrame, fills: FillTables, output: str) -> dict[Market, VersionedTable]:
-    """Publish a new version of each market's history that includes the fills listed by polls."""
-    spark, answers = responses.sparkSession, replies(check(responses))
-    tables = {market: VersionedTable(spark, f"{output}/{market.feed}") for market in fills}
+class FillHistory:
+    """The fills of each market, every one once in its newest version, kept current by merging polls in.
 
-    def publish(market: Market) -> None:
-        tables[market].publish(merge_polled(fills[market], answers, market))
+    It begins as the ``stored`` fills, and from then on every merge starts from what the last one wrote.
+    ``sightings`` has the newest poll that listed each fill and the ``action`` that it led to, so that a
+    poll which lands late replaces nothing that a newer one has confirmed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, stored: FillTables) -> None:
+        self.spark = spark
+        self.tables = {market: merged_table(spark, path, market.feed, _begun(rows)) for market, rows in stored.items()}
+        schema = "contract_type string, account_id bigint, fill_id string, poll_ts timestamp, action string"
+        self.sightings = KeyedTable(spark, f"{path}/sightings", FILL_KEY, schema, **BY_ACCOUNT)
+
+    def read(self, among: DataFrame | None = None) -> FillTables:
+        """Each market's fills, or only those with the account and id of a row in the lookup table ``among``."""
+        narrow = {} if among is None else {"narrow": _having_keys(among)}
+        return {market: table.read(**narrow) for market, table in self.tables.items()}
+
+    def merge(self, checked: DataFrame) -> DataFrame:
+        """Write the fills that checked responses insert or change. Returns a lookup table of all that they list."""
+        polled = materialize(polled_versions(replies(checked), self.tables))
+        keys = lookup_table(polled.select(*OWN_FILL_KEY))
+        newer = materialize(merge_polled(polled, self.read(keys), self.sightings.read(narrow=_having_keys(keys))))
 
-    together(spark, *(partial(publish, market) for market in fills))
-    return tables
+        def write(market: Market) -> None:
+            changed = newer.where(f"differs AND contract_type = '{market.contract_type}'")
+            shared_name = {own: name for name, own in market.field_of.items()}
+            fields = (F.col(shared_name[own]).alias(own) for own in market.fields)
+            self.tables[market].upsert(changed.select("account_id", *fields, "landed_ts", *MERGE_COLUMNS))
+
+        together(self.spark, *(partial(write, market) for market in self.tables))
+        self.sightings.upsert(newer.select(*FILL_KEY, "poll_ts", "action"))
+        return keys
+
+
+def merge_fills(responses: DataFrame, fills: FillTables, output: str) -> FillHistory:
+    """Merge the fills that polls list into the history in ``output``, which begins as the stored ``fills``."""
+    history = FillHistory(responses.sparkSession, output, fills)
+    history.merge(check(responses))
+    return history
 
 
 def quarantine_faulty_fills(spark: SparkSession, fills: FillTables, output: str) -> AppendTable:
@@ -55,28 +95,54 @@ def roll_up_spot_fills(spot_fills: DataFrame, quarantine: str, side: str | None
     return spot_orders(spot_fills, side)
 
 
+class LedgerTable(KeyedTable):
+    """The executions, in a folder for each day. A row with nothing but its key marks one that is gone."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, LEDGER_KEY, LEDGER, merge_after=48, partition_by=["fill_date"])
+
+    def executions(self, among: DataFrame | None = None) -> DataFrame:
+        """All executions, or those that match a row of ``among``, of whose days no others are read."""
+        if among is None:
+            return self.read().where("side IS NOT NULL")
+        among = lookup_table(among)
+        on_those_days = F.col("fill_date").isin(among.agg(F.collect_set("fill_date")).first()[0])
+        return self.read(narrow=lambda rows: _having_keys(among)(rows.where(on_those_days))).where("side IS NOT NULL")
+
+    def changes_for(self, fills: FillTables) -> DataFrame:
+        """What to upsert so that the ledger shows these fills as they are now."""
+        if not any(self.parts()):
+            return ledger_rows(fills)
+        return ledger_changes(self.executions(ledger_places(fills)), materialize(ledger_rows(fills)))
+
+
 def update_ledger(
     spark: SparkSession, fills: FillTables, output: str, landed_since: datetime | None = None
-) -> AppendTable:
-    """Add the executions that the ledger lacks, each under the day of its own time.
+) -> LedgerTable:
+    """Add the executions that the ledger lacks, each under the day of its own time, and restate revised ones.
 
     ``landed_since`` spares reading older fills and may overlap the previous run. Only the days that
     the new fills fall on are read from the ledger.
     """
-    ledger = AppendTable(spark, output, LEDGER, partition_by=["fill_date"])
+    ledger = LedgerTable(spark, output)
     if landed_since is not None:
         fills = {market: table.where(F.col("landed_ts") >= landed_since) for market, table in fills.items()}
-    rows, on_those_days = ledger_rows(fills), None
-    if any(ledger.parts()):
-        rows = materialize(rows)
-        on_those_days = F.col("fill_date").isin(rows.agg(F.collect_set("fill_date")).first()[0])
-    ledger.append_new(rows, FILL_KEY, among=on_those_days)
+    ledger.upsert(ledger.changes_for(fills))
     return ledger
 
 
 def read_ledger(spark: SparkSession, path: str, markets: Collection[Market] = MARKETS) -> Ledger:
     """The markets' executions as :func:`update_ledger` left them, for reports to read in place of the stored fills."""
-    ledger = AppendTable(spark, path, LEDGER)
+    ledger = LedgerTable(spark, path)
     if not any(ledger.parts()):
         raise FileNotFoundError(f"there is no ledger in {path}")
-    return Ledger(ledger.read().where(F.col("contract_type").isin([market.contract_type for market in markets])))
+    return Ledger(ledger.executions().where(F.col("contract_type").isin([market.contract_type for market in markets])))
+
+
+def _begun(stored: DataFrame) -> DataFrame:
+    blank = {name: F.lit(None).cast(kind) for name, kind in MERGE_COLUMNS.items()}
+    return first_per_key(stored, OWN_FILL_KEY, ["landed_ts"]).withColumns(blank)
+
+
+def _having_keys(keys: DataFrame) -> Narrowing:
+    return lambda rows: join_hot_keys(rows, keys, keys.columns, "left_semi")

@@ -4,15 +4,14 @@ from collections.abc import Callable, Collection
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.feeds import records
 from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies, with_bodies_of
 from fillbook.markets import INVERSE, LINEAR, SPOT
 from fillbook.operators.rows import first_per_key
 from fillbook.runtime import cached, materialize, together
-from fillbook.sinks.quarantine import Quarantine
+from fillbook.sinks.quarantine import Quarantine, id_span
 from fillbook.sinks.tables import AppendTable, Part
 from fillbook.sources.landing import read_landed
 from fillbook.sources.schemas import JOURNAL_ENVELOPE, POLL_ENVELOPE
@@ -59,21 +58,15 @@ class FeedTables:
             table, rows = self.tables[feed], typed[feed]
             if batch is not None:
                 return table.append(rows, batch)
-            return table.append_new(rows, records.RECORD_KEY, _id_span(checked) if any(table.parts()) else None)
+            return table.append_new(rows, records.RECORD_KEY, id_span(table, checked))
 
         writes = [partial(append, feed) for feed in typed]
         writes.append(partial(self.quarantine.add_responses, checked, batch=batch))
         if rejected:
-            writes.append(partial(self.quarantine.add_records, rejected, batch))
+            writes.append(partial(self.quarantine.add_records, checked, rejected, batch))
         together(checked.sparkSession, *writes)
 
 
-def _id_span(responses: DataFrame) -> Column:
-    """A filter for the range of the responses' ids, by which Parquet skips the files of other loads."""
-    lowest, highest = responses.agg(F.min("response_id"), F.max("response_id")).first()
-    return F.col("response_id").between(lowest, highest)
-
-
 def load_feeds(
     spark: SparkSession,
     landing: str,
@@ -82,10 +75,14 @@ def load_feeds(
     strict: bool = False,
     landed_since: datetime | None = None,
 ) -> FeedTables:
-    """Load landed polls, complete or not, into typed tables. Loading the same files again adds nothing."""
+    """Load landed polls, complete or not, into typed tables. Loading the same files again adds nothing.
+
+    Known feeds that are not asked for are passed over. Unknown ones go to quarantine.
+    """
     stored = FeedTables(spark, output, feeds)
     responses = read_landed(spark, landing, landed_since=landed_since)
-    with cached(check(responses.where(responses.feed.isin(*feeds) | responses.feed.isNull()))) as checked:
+    passed_over = responses.feed.isin([feed for feed in records.FEEDS if feed not in feeds])
+    with cached(check(responses.where(~passed_over | responses.feed.isNull()))) as checked:
         stored.store(checked, strict=strict)
     return stored
 

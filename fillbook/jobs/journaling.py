@@ -6,20 +6,29 @@ without their state finishes them first, so a stop at any point loses and double
 landed or been connected meanwhile.
 """
 
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import rejected_spot_fills
+from fillbook.feeds.records import rejected_spot_fills, with_trading_records
 from fillbook.feeds.responses import check, replies, with_bodies_of
-from fillbook.journal.entries import addressed, entries, page_requests, unjournaled
+from fillbook.journal.entries import Labels, addressed, entries, page_requests, unjournaled
+from fillbook.journal.selections import Selection, selected_entries
 from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.quarantine import Quarantine
-from fillbook.sinks.tables import AppendTable, KeyedTable, OutOfStepError, VersionedTable
+from fillbook.sinks.tables import (
+    BY_ACCOUNT,
+    AppendTable,
+    KeyedTable,
+    OutOfStepError,
+    VersionedTable,
+    listing_once,
+    of_accounts_in,
+)
 from fillbook.sources.landing import read_landed
 from fillbook.sources.schemas import JOURNAL_ENTRIES, TABLES
 from fillbook.sources.tables import FillTables
@@ -86,34 +95,38 @@ class Journaler:
         markets: Collection[Market] = MARKETS,
         accounts: Accounts | None = None,
         last_logged: DataFrame | None = None,
+        labels: Labels = Labels(),
     ) -> None:
         self.spark = spark
         self.journal = JournalTables(spark, journal, accounts)
         self.last_logged = KeyedTable(
-            spark, f"{state}/last_logged", STATE_KEY, TABLES["last_logged"], initial=last_logged
+            spark, f"{state}/last_logged", STATE_KEY, TABLES["last_logged"], initial=last_logged, **BY_ACCOUNT
         )
         self.checkpoint = f"{state}/checkpoint"
         self._decisions = VersionedTable(spark, f"{state}/decisions")
         self._markets = markets
+        self._labels = labels
 
+    @listing_once()
     def take(self, responses: DataFrame, batch: int | None = None) -> None:
         """Journal whole polls in the order they were made or, for a stream's ``batch``, the order they landed."""
         self._carry_out()
         if self.journal.entries.next_number("batch") > self.last_logged.next_number():
             raise OutOfStepError(f"{self.journal.entries.path} was not written with state {self.last_logged.path}")
-        feeds = ["positions", *(market.feed for market in self._markets)]
-        with cached(with_bodies_of(check(responses), feeds)) as checked:
+        with cached(with_bodies_of(with_trading_records(check(responses), self._markets), [])) as checked:
             quarantine = self.journal.quarantine
             work = [
                 lambda: self._log(checked, in_landing_order=batch is not None),
                 lambda: quarantine.add_responses(checked, batch=batch),
             ]
             if SPOT in self._markets:
-                work.append(lambda: quarantine.add_records({SPOT.feed: rejected_spot_fills(replies(checked))}, batch))
+                rejected = {SPOT.feed: rejected_spot_fills(replies(checked))}
+                work.append(lambda: quarantine.add_records(checked, rejected, batch))
             together(self.spark, *work)
 
     def _log(self, checked: DataFrame, in_landing_order: bool) -> None:
-        decisions = judged(candidates(checked, self._markets), self.last_logged.read(), in_landing_order)
+        state = self.last_logged.read(narrow=of_accounts_in(checked))
+        decisions = self._labels.added_to(judged(candidates(checked, self._markets), state, in_landing_order))
         self._decisions.publish(self.journal.addressed(decisions), self.last_logged.next_number())
         self._carry_out()
 
@@ -137,6 +150,7 @@ def run_journal(
     markets: Collection[Market] = MARKETS,
     accounts: Accounts | None = None,
     last_logged: DataFrame | None = None,
+    labels: Labels = Labels(),
 ) -> JournalTables:
     """One scheduled run: journal the polls in ``landing``, or those made up to ``until``, that are news.
 
@@ -145,14 +159,29 @@ def run_journal(
     responses = read_landed(spark, landing, landed_since=landed_since)
     if until is not None:
         responses = responses.where((F.col("poll_ts") <= until) | F.isnull("poll_ts"))
-    journaler = Journaler(spark, journal, state, markets=markets, accounts=accounts, last_logged=last_logged)
+    journaler = Journaler(
+        spark, journal, state, markets=markets, accounts=accounts, last_logged=last_logged, labels=labels
+    )
     journaler.take(responses)
     return journaler.journal
 
 
 def backfill_journal(
-    fills: FillTables, journal_responses: DataFrame, journal: str, accounts: Accounts | None = None
+    fills: FillTables,
+    journal_responses: DataFrame,
+    journal: str,
+    accounts: Accounts | None = None,
+    labels: Labels = Labels(),
 ) -> DataFrame:
     """Append, and return, the entries of opening trades that neither a page nor an earlier entry covers."""
     tables = JournalTables(journal_responses.sparkSession, journal, accounts)
-    return tables.append_unlogged(unjournaled(fills, check(journal_responses)))
+    return tables.append_unlogged(unjournaled(fills, check(journal_responses), labels))
+
+
+def journal_selections(
+    spark: SparkSession, fills: FillTables, selections: Sequence[Selection], journal: str
+) -> AppendTable:
+    """Append the entries of the selected trades to the journal's table ``selected``, unless it has them already."""
+    table = AppendTable(spark, f"{journal}/selected")
+    table.append_new(selected_entries(fills, selections), ["selection", "market", "exchange", *_TRADE])
+    return table

@@ -16,11 +16,12 @@ from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.ordered import highest, ordered_groups
 from fillbook.operators.rows import first_per_key
 from fillbook.runtime import materialize
-from fillbook.trading.candidates import candidates, candidates_among, listed_trades
+from fillbook.trading.candidates import candidates, listed_trades
 from fillbook.trading.fills import HOLDING, INSTRUMENT
-from fillbook.trading.trades import ACCOUNT, TRADE, priced
+from fillbook.trading.trades import ACCOUNT, TRADE, order_date, priced
 
-_TRADE_KEY = [*ACCOUNT, *TRADE]
+# A spot order that crosses midnight is a trade on each day.
+_TRADE_KEY = [*ACCOUNT, *TRADE, "order_date"]
 
 
 def missed_trades(checked: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def missed_trades(checked: DataFrame) -> DataFrame:
     """
     polls = materialize(complete_polls(checked))
     listed = materialize(listed_trades(replies(checked)).where("opening"))
-    offered = materialize(candidates_among(listed, checked).select(*POLL, *TRADE))
+    offered = materialize(_dated(candidates(checked)).select("poll_ts", *_TRADE_KEY))
 
     first = first_per_key(join_hot_keys(listed, polls, POLL, "left_semi"), _TRADE_KEY, ["poll_ts", "first_listed"])
     ever_offered = offered.select(*_TRADE_KEY).distinct()
@@ -58,7 +59,8 @@ def stale_candidates(checked: DataFrame) -> DataFrame:
 
 def latencies(checked: DataFrame, late_after: timedelta = timedelta(minutes=10)) -> DataFrame:
     """Per contract type and day, how long after a trade's first fill the first poll that offered it had landed."""
-    trades = candidates(checked).groupBy(*_TRADE_KEY).agg(*(F.min(at).alias(at) for at in ("trade_ts", "arrival")))
+    offered = _dated(candidates(checked))
+    trades = offered.groupBy(*_TRADE_KEY).agg(*(F.min(at).alias(at) for at in ("trade_ts", "arrival")))
     delay = seconds_between("trade_ts", "arrival")
     return (
         _made_while_polled(trades, complete_polls(checked))
@@ -72,6 +74,10 @@ def latencies(checked: DataFrame, late_after: timedelta = timedelta(minutes=10))
     )
 
 
+def _dated(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("order_date", order_date("trade_ts"))
+
+
 def _made_while_polled(trades: DataFrame, polls: DataFrame) -> DataFrame:
     starts = polls.groupBy(*ACCOUNT).agg(F.min("poll_ts").alias("polled_since"))
     return join_hot_keys(trades, starts, ACCOUNT).where("trade_ts > polled_since").drop("polled_since")

@@ -1,11 +1,14 @@
 """Journal entries: what gets logged for a trade, and the request that creates its page."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.functions.entries import exchange_name, side_label
 from fillbook.functions.properties import encoded
 from fillbook.functions.times import utc_text
+from fillbook.functions.values import iso_time
 from fillbook.journal.pages import current_reads, listed_pages, replies_of, with_properties
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.sources.tables import FillTables
@@ -24,6 +27,19 @@ ENTRY_PROPERTIES = {
     "exchange": ("Exchange", "select"),
 }
 ENTRY = list(ENTRY_PROPERTIES)
+EXIT_PROPERTIES = {"exit_price": ("Exit Price", "number"), "exit_date": ("Exit Date", "date")}
+
+
+class Labels(NamedTuple):
+    """What entries show as their Market and Exchange. Without an ``exchange``, each shows its own venue."""
+
+    market: str = "Cryptocurrency"
+    exchange: str | None = None
+
+    def added_to(self, trades: DataFrame) -> DataFrame:
+        """The trades with both labels as columns."""
+        exchange = exchange_name("contract_type") if self.exchange is None else F.lit(self.exchange)
+        return trades.withColumns({"market": F.lit(self.market), "exchange": exchange})
 
 
 def entry_second(entry_date: str) -> Column:
@@ -31,11 +47,18 @@ def entry_second(entry_date: str) -> Column:
     return F.substring(entry_date, 1, len("yyyy-MM-ddTHH:mm:ss"))
 
 
-def entries(trades: DataFrame, *also: str, name: str = "trade", market: str = "Cryptocurrency") -> DataFrame:
+def leading_time(text: str) -> Column:
+    """The UTC time that a journal date starts with, whatever follows its seconds."""
+    return iso_time(F.concat(entry_second(text), F.lit("Z")))
+
+
+def entries(trades: DataFrame, *also: str, name: str = "trade") -> DataFrame:
     """One entry per trade, followed by what identifies the trade and the columns in ``also``.
 
-    ``poll_ts`` is null unless a poll found the trade.
+    ``poll_ts`` is null unless a poll found the trade. Trades without :class:`Labels` get the usual ones.
     """
+    if "market" not in trades.columns:
+        trades = Labels().added_to(trades)
     return trades.select(
         "account_id",
         "poll_ts" if "poll_ts" in trades.columns else F.expr("timestamp(NULL) AS poll_ts"),
@@ -45,8 +68,8 @@ def entries(trades: DataFrame, *also: str, name: str = "trade", market: str = "C
         "entry_price",
         utc_text("trade_ts").alias("entry_date"),
         side_label("contract_type", "side").alias("side"),
-        F.lit(market).alias("market"),
-        exchange_name("contract_type").alias("exchange"),
+        "market",
+        "exchange",
         "trade_ref",
         F.expr("coalesce(side, '') AS trade_side"),
         "trade_ts",
@@ -75,20 +98,36 @@ def entries_behind_positions(snapshots: DataFrame, fills: FillTables) -> DataFra
     return entries(newest_stored(fills).join(open_now, HOLDING, "left_semi"))
 
 
-def unjournaled(fills: FillTables, checked_reads: DataFrame) -> DataFrame:
+def unjournaled(fills: FillTables, checked_reads: DataFrame, labels: Labels = Labels()) -> DataFrame:
     """The entries of opening trades for which the account's current journal has no page.
 
-    A page covers every trade with its asset, side and second of entry. Accounts whose journal has
-    never been read in full are left out, since nothing is known about what they lack.
+    Accounts whose journal has never been read in full are left out, since nothing is known about what they lack.
     """
     reads = lookup_table(current_reads(checked_reads))
+    return entries(labels.added_to(opening_trades_by_journal(fills, checked_reads, reads, journaled=False)))
+
+
+def opening_trades_by_journal(
+    fills: FillTables, checked_reads: DataFrame, reads: DataFrame, journaled: bool
+) -> DataFrame:
+    """The opening trades of the accounts of ``reads`` that a page there covers, or those that none does.
+
+    A page covers every trade with its asset, side and second of entry.
+    """
     known = {market: join_hot_keys(table, reads, ["account_id"], "left_semi") for market, table in fills.items()}
-    compared = {name: ENTRY_PROPERTIES[name] for name in ("asset", "side", "entry_date")}
-    key = ["account_id", *compared]
+    shown = {
+        "asset": F.col("instrument"),
+        "side": side_label("contract_type", "side"),
+        "entry_date": utc_text("trade_ts"),
+    }
+    key = ["account_id", *(f"page_{name}" for name in shown)]
+    pages = listed_pages(replies_of(checked_reads, reads))
     covered = (
-        with_properties(listed_pages(replies_of(checked_reads, reads)), **compared)
-        .withColumn("entry_date", entry_second("entry_date"))
+        with_properties(pages, **{f"page_{name}": ENTRY_PROPERTIES[name] for name in shown})
+        .withColumn("page_entry_date", entry_second("page_entry_date"))
         .select(*key)
         .distinct()
     )
-    return join_hot_keys(entries(stored_trades(known).where("opening")), covered, key, "left_anti")
+    trades = stored_trades(known, also=[F.max("fill_id").alias("last_fill_id")]).where("opening")
+    spelled = trades.withColumns({f"page_{name}": value for name, value in shown.items()})
+    return join_hot_keys(spelled, covered, key, "left_semi" if journaled else "left_anti").select(*trades.columns)

@@ -4,7 +4,7 @@ A *read* is the responses that share account and ``poll_ts``. An account's *curr
 pages of its newest complete read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import LIST_ORDER
@@ -40,7 +40,7 @@ def replies_of(checked: DataFrame, reads: DataFrame) -> DataFrame:
 def listed_pages(journal_replies: DataFrame) -> DataFrame:
     """The pages of each read, with ``properties`` mapping names to JSON text in the order sent.
 
-    A page that a read lists twice counts once, as first listed.
+    A page that a read lists twice counts once, as first listed, and so does a name that a page has twice.
     """
     elements = F.posexplode(json_list("body", ["results"], _LISTED_PAGE)).alias("pos", "listed")
     pages = (
@@ -51,7 +51,7 @@ def listed_pages(journal_replies: DataFrame) -> DataFrame:
             F.col("listed.id").alias("page_id"),
             iso_time("listed.created_time").alias("created_ts"),
             iso_time("listed.last_edited_time").alias("edited_ts"),
-            "listed.properties",
+            _first_of_each_name(F.col("listed.properties")).alias("properties"),
         )
         .where("page_id IS NOT NULL")
     )
@@ -92,3 +92,9 @@ def reply_summaries(journal_replies: DataFrame) -> DataFrame:
         F.octet_length("body").cast("bigint").alias("body_bytes"),
         F.sha2("body", 256).alias("body_sha256"),
     )
+
+
+def _first_of_each_name(properties: Column) -> Column:
+    names = F.array_distinct(F.map_keys(properties))
+    firsts = F.map_from_arrays(names, F.transform(names, lambda name: properties[name]))
+    return F.when(F.size(names) < F.size(properties), firsts).otherwise(properties)

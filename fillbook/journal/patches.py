@@ -1,6 +1,6 @@
 """Changing a journal's definition with patches that add, rename or drop one property each."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -8,17 +8,21 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from fillbook.functions.json_text import is_json_object
 from fillbook.functions.properties import text_at
 from fillbook.operators.components import connected_components
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.operators.ordered import block_rows
-from fillbook.operators.rows import union_all, with_parsed
+from fillbook.operators.ordered import block_rows, ordered_groups, previous
+from fillbook.operators.rows import conform, union_all, with_parsed
 from fillbook.runtime import materialize, materialize_and_measure, together
 
 _NAME = ["account_id", "name"]
+_ORDER = ["patch_ts", "patch_id"]
+_OUTCOME = "account_id bigint, patch_id bigint, reason string, name string, source_name string, added_type string"
+# What a step does, and what can come of it, as the numbers that the fold over renames works on.
+_BEGIN, _ADD, _RENAME, _DROP = range(4)
+_STANDS, _DROPPED, _ABSENT, _TAKEN = range(4)
 
 
 class Evolution(NamedTuple):
@@ -64,9 +68,9 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
     known = accounts.select("account_id", F.lit(True).alias("has_journal"))
     unusable = F.expr("CASE WHEN operation IS NULL THEN 'malformed' WHEN has_journal IS NULL THEN 'no_journal' END")
     names = pages.select("account_id", F.explode(F.array_distinct(F.map_keys("properties"))).alias("name"))
-    (parsed, count), original = together(
+    parsed, original = together(
         pages.sparkSession,
-        lambda: materialize_and_measure(
+        lambda: materialize(
             join_hot_keys(parse_patches(patches), known, ["account_id"], "left").withColumn("reason", unusable)
         ),
         lambda: materialize(names.groupBy(*_NAME).agg(F.count("*").alias("pages"))),
@@ -76,8 +80,7 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
     both_names = "explode(array(name, if(operation = 'rename', argument, name))) AS name"
     mentioned = usable.selectExpr("account_id", both_names).distinct()
     steps = union_all([usable, original.join(mentioned, _NAME, "left_semi")])
-    many = count > block_rows(pages.sparkSession)
-    outcome = materialize(_apply_in_order(_in_strands(steps) if many else steps.withColumn("strand", F.lit(0))))
+    outcome = materialize(_apply_in_order(steps))
 
     untouched = original.join(mentioned, _NAME, "left_anti").withColumn("source_name", F.col("name"))
     touched = (
@@ -93,59 +96,103 @@ def evolve(pages: DataFrame, accounts: DataFrame, patches: DataFrame) -> Evoluti
     )
 
 
-def _in_strands(steps: DataFrame) -> DataFrame:
-    """Give each step a ``strand``. Patches affect each other only through names that renames connect."""
-    node = "xxhash64(account_id, {})"
-    renames = steps.where("operation = 'rename'").selectExpr(f"{node.format('name')} a", f"{node.format('argument')} b")
-    named = steps.withColumn("node", F.expr(node.format("name")))
-    placed = join_hot_keys(named, connected_components(renames), ["node"], "left")
-    return placed.withColumn("strand", F.coalesce("component", "node"))
-
-
 def _apply_in_order(steps: DataFrame) -> DataFrame:
-    """Play each strand's patches over its names; rows without a ``patch_id`` are the names it starts with.
+    """Play the patches over the names; rows without a ``patch_id`` are the names to start with.
 
-    Whether a patch applies depends on every earlier one, so a strand cannot be split. Its patches
-    stream past in sorted order, and a task holds only the names that they mention. Out come the
-    refused patches and, again without a ``patch_id``, the final names, null for a dropped original.
+    Out come the refused patches and, again without a ``patch_id``, the final names, null for a dropped original.
+    """
+    renamed = steps.where("operation = 'rename'").selectExpr("account_id", "explode(array(name, argument)) AS name")
+    steps = join_hot_keys(steps, renamed.distinct().withColumn("renamed", F.lit(True)), _NAME, "left")
+    steps = steps.withColumn("step", F.monotonically_increasing_id())
+    steps, count = materialize_and_measure(steps, F.count("renamed"))
+    outcomes = _apply_alone(steps.where("renamed IS NULL"))
+    if count:
+        outcomes.append(_apply_renames(steps.where("renamed"), in_strands=count > block_rows(steps.sparkSession)))
+    return conform(union_all(outcomes), _OUTCOME)
+
+
+def _apply_alone(steps: DataFrame) -> list[DataFrame]:
+    """Names that no rename touches. Refused or not, an addition leaves its name there and a drop leaves it absent."""
+    present = previous(F.expr("NOT operation <=> 'drop'"))
+    refusal = """
+        CASE WHEN operation = 'add' AND present THEN 'name_taken'
+             WHEN operation = 'drop' AND NOT present <=> true THEN 'name_absent' END
     """
-    schema = pa.schema(
-        [("account_id", pa.int64()), ("patch_id", pa.int64())]
-        + [(name, pa.string()) for name in ("reason", "name", "source_name", "added_type")]
+    judged = ordered_groups(steps, _NAME, _ORDER).running(present=present).derive(reason=refusal).rows()
+    ends = (
+        judged.where("reason IS NULL")
+        .groupBy(*_NAME)
+        .agg(F.max(F.struct(*_ORDER, "operation", "argument")).alias("last"), F.expr("any(patch_id IS NULL) original"))
     )
+    kept = "if(last.operation IS NULL, name, NULL) AS name"
+    return [
+        judged.where("reason IS NOT NULL").select("account_id", "patch_id", "reason"),
+        ends.where("original").selectExpr("account_id", kept, "name AS source_name"),
+        ends.where("last.operation = 'add'").selectExpr(*_NAME, "last.argument AS added_type"),
+    ]
 
-    def play(strand: Iterable[dict]) -> Iterator[dict]:
-        origins: dict[str, dict] = {}
-        for step in strand:
-            operation, name, argument = step["operation"], step["name"], step["argument"]
-            if operation is None:
-                origins[name] = {"source_name": name}
-            elif operation != "add" and name not in origins:
-                yield {"patch_id": step["patch_id"], "reason": "name_absent"}
-            elif (name if operation == "add" else argument) in origins:
-                yield {"patch_id": step["patch_id"], "reason": "name_taken"}
-            elif operation == "add":
-                origins[name] = {"added_type": argument}
-            elif operation == "rename":
-                origins[argument] = origins.pop(name)
-            elif "source_name" in (dropped := origins.pop(name)):
-                yield dropped
-        yield from ({"name": name, **origin} for name, origin in origins.items())
-
-    def play_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strands = groupby((step for batch in batches for step in batch.to_pylist()), itemgetter("account_id", "strand"))
-        rows = ({"account_id": account, **row} for (account, _), strand in strands for row in play(strand))
-        while some := list(islice(rows, 10_000)):
-            yield pa.RecordBatch.from_pylist(some, schema)
 
+def _apply_renames(steps: DataFrame, in_strands: bool) -> DataFrame:
+    """Names that renames connect into strands.
+
+    Whether such a patch applies depends on every earlier one of its strand, so a strand cannot be split.
+    It streams through a fold as numbers, and names are joined back afterwards.
+    """
+    action = f"CASE operation WHEN 'add' THEN {_ADD} WHEN 'rename' THEN {_RENAME} WHEN 'drop' THEN {_DROP} END"
+    nodes = ["xxhash64(account_id, name) AS node", "xxhash64(account_id, argument) AS to"]
+    coded = steps.selectExpr("*", "account_id AS strand", f"coalesce({action}, {_BEGIN}) AS action", *nodes)
+    if in_strands:
+        strands = connected_components(coded.where("operation = 'rename'").selectExpr("node AS a", "to AS b"))
+        coded = join_hot_keys(coded, strands, ["node"]).withColumn("strand", F.col("component"))
+    fates = (
+        coded.repartition("strand")
+        .sortWithinPartitions("strand", *_ORDER)
+        .select("strand", "step", "action", "node", "to")
+        .mapInArrow(_fold_strands(), "step bigint, origin bigint, fate bigint")
+    )
+    origins = steps.selectExpr("step origin", "if(patch_id IS NULL, name, NULL) source_name", "argument added_type")
     return (
-        steps.repartition("account_id", "strand")
-        .sortWithinPartitions("account_id", "strand", "patch_ts", "patch_id")
-        .select("account_id", "strand", "patch_id", "operation", "name", "argument")
-        .mapInArrow(play_partition, from_arrow_schema(schema))
+        fates.join(steps, "step")
+        .join(origins, "origin")
+        .withColumns(
+            {
+                "patch_id": F.expr(f"if(fate IN ({_ABSENT}, {_TAKEN}), patch_id, NULL)"),
+                "reason": F.expr(f"CASE fate WHEN {_ABSENT} THEN 'name_absent' WHEN {_TAKEN} THEN 'name_taken' END"),
+                "name": F.expr(f"if(fate = {_STANDS}, if(operation = 'rename', argument, name), NULL)"),
+            }
+        )
     )
 
 
+def _fold_strands() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task that gives the ``fate`` of steps, each with the step that is the ``origin`` of its property."""
+
+    def play(strand: Iterable[tuple[int, ...]]) -> Iterator[tuple[int, int, int]]:
+        standing: dict[int, tuple[int, int, bool]] = {}
+        for _, step, action, node, to in strand:
+            if action in (_RENAME, _DROP) and node not in standing:
+                yield step, step, _ABSENT
+            elif action != _DROP and (to if action == _RENAME else node) in standing:
+                yield step, step, _TAKEN
+            elif action in (_BEGIN, _ADD):
+                standing[node] = step, step, action == _BEGIN
+            else:
+                _, origin, original = standing.pop(node)
+                if action == _RENAME:
+                    standing[to] = step, origin, original
+                elif original:
+                    yield step, origin, _DROPPED
+        yield from ((step, origin, _STANDS) for step, origin, _ in standing.values())
+
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        steps = (step for batch in batches for step in zip(*(column.to_numpy().tolist() for column in batch.columns)))
+        fates = (fate for _, strand in groupby(steps, itemgetter(0)) for fate in play(strand))
+        while some := list(islice(fates, 100_000)):
+            yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*some)], ["step", "origin", "fate"])
+
+    return fold
+
+
 def _patched_pages(pages: DataFrame, changes: DataFrame) -> DataFrame:
     """Rewrite ``properties`` under the final names, with the added ones empty."""
     empty = "to_json(map_concat(map('type', added_type), if(added_type = 'type', map(), map(added_type, NULL))))"

@@ -1,7 +1,8 @@
 """The shape of journals: which properties they have, and a table with a column for each."""
 
+import hashlib
+import json
 import re
-from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,7 @@ from fillbook.journal.pages import PAGE, cells
 from fillbook.operators.joins import join_hot_keys
 from fillbook.runtime import materialize
 
-MAX_PROPERTY_COLUMNS = 500
-
 _FIXED_COLUMNS = [*PAGE, "created_ts"]
-_OVERFLOW = "other_properties"
 
 
 def journal_schemas(pages: DataFrame) -> DataFrame:
@@ -46,44 +44,30 @@ def unsupported_types(pages: DataFrame) -> DataFrame:
     )
 
 
-def wide_table(pages: DataFrame, max_columns: int = MAX_PROPERTY_COLUMNS) -> DataFrame:
-    """One row per page and one column per property name and type found on any page.
+def wide_table(pages: DataFrame) -> DataFrame:
+    """One row per page and one column per property name and type found on any page, however many there are.
+
+    The entry's own properties always come first, under the entry's column names. The others are named
+    by :func:`column_name`, and each column's metadata has the exact ``property`` and ``type``.
+    """
+    pages = materialize(pages.select(*_FIXED_COLUMNS, "properties"))
+    found = set(map(tuple, cells(pages).select("name", "type").distinct().collect()))
+    others = {column_name(*pair): pair for pair in sorted(found - set(ENTRY_PROPERTIES.values()))}
+    columns = ENTRY_PROPERTIES | others
+
+    def values(properties: Column) -> Column:
+        return F.struct(*(decoded_value(properties[name], kind).alias(at) for at, (name, kind) in columns.items()))
+
+    # Within a lambda, a page is decoded once and the columns are not fused into a method too long to compile.
+    rows = pages.select(*_FIXED_COLUMNS, F.inline(F.transform(F.array(decoded("properties")), values)))
+    described = [F.col(at).alias(at, metadata={"property": name, "type": kind}) for at, (name, kind) in columns.items()]
+    return rows.select(*_FIXED_COLUMNS, *described)
+
+
+def column_name(name: str, kind: str) -> str:
+    """A property's column, which depends on nothing but its own name and type.
 
-    The entry's own properties always come first, under the entry's column names. Column names are
-    made safe and unique; each column's metadata has the exact ``property`` and ``type``. A table
-    cannot be arbitrarily wide, so beyond the ``max_columns`` most used properties the rest are kept
-    decoded in the map ``other_properties``.
+    Spark ignores case and gives dots and backticks a meaning, so a digest keeps similar names apart.
     """
-    pages = materialize(pages.select(*_FIXED_COLUMNS, decoded("properties").alias("properties")))
-    usage = pages.select(F.explode("properties").alias("name", "cell")).groupBy("name", "cell.type").count()
-    most_used = usage.orderBy(F.desc("count"), "name", "type").take(max_columns)
-    columns = _column_names(sorted((row.name, row.type) for row in most_used))
-
-    values = [
-        decoded_value(F.col("properties")[name], kind).alias(column, metadata={"property": name, "type": kind})
-        for column, (name, kind) in columns.items()
-    ]
-    # The map's lambda also keeps Spark from fusing all columns into one method, too long for the JVM to compile.
-    return pages.select(*_FIXED_COLUMNS, *values, _without_a_column(columns.values()).alias(_OVERFLOW))
-
-
-def _column_names(found: Iterable[tuple[str, str]]) -> dict[str, tuple[str, str]]:
-    """Names that Spark can tell apart, although it ignores case and gives dots and backticks a meaning."""
-    columns = dict(ENTRY_PROPERTIES)
-    taken = {*columns, *_FIXED_COLUMNS, "properties", _OVERFLOW, "part"}
-    for name, kind in found:
-        if (name, kind) in ENTRY_PROPERTIES.values():
-            continue
-        stem = re.sub(r"\W+", "_", name.upper().casefold()).strip("_") or "property"
-        column, copy = stem, 1
-        while column in taken:
-            copy += 1
-            column = f"{stem}_{copy}"
-        taken.add(column)
-        columns[column] = (name, kind)
-    return columns
-
-
-def _without_a_column(with_column: Iterable[tuple[str, str]]) -> Column:
-    shown = F.lit([list(pair) for pair in with_column])
-    return F.map_filter("properties", lambda name, cell: ~F.array_contains(shown, F.array(name, cell["type"])))
+    stem = re.sub(r"\W+", "_", name.upper().casefold()).strip("_") or "property"
+    return f"{stem}_{hashlib.sha256(json.dumps([name, kind]).encode()).hexdigest()[:12]}"

@@ -1,7 +1,8 @@
 """Suggesting a page's Setup label from its notes, with multinomial naive Bayes.
 
 Traders choose their own labels and words, so neither set has a known size. The model is therefore
-two tables, and scoring is a join in which a word meets only the labels it was seen with.
+two tables, and scoring is a join in which a word meets only the labels it was seen with. The other
+labels' scores depend on nothing but the number of known words, so they are summed once for each number.
 """
 
 from typing import NamedTuple
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fillbook.journal.pages import PAGE, with_properties
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.runtime import materialize_and_measure
+from fillbook.runtime import materialize, materialize_and_measure
 
 # Log weights are whole numbers of this unit, so that their sums do not depend on the order of adding.
 _UNIT = 1e-6
@@ -55,27 +56,39 @@ def with_suggestions(pages: DataFrame, model: SetupModel) -> DataFrame:
 
     Notes without a known word get the most common setup, with its share as the confidence.
     """
-    page = Window.partitionBy(*PAGE)
-    evidence = (
+    evidence = materialize(
         join_hot_keys(pages.select(*PAGE, F.explode(_words()).alias("word")), model.words, ["word"])
         .groupBy(*PAGE, "setup")
         .agg(F.sum("weight").alias("weight"), F.count("*").alias("words"))
+        .withColumn("words", F.max("words").over(Window.partitionBy(*PAGE)))
     )
+    met = _odds(join_hot_keys(evidence, model.setups, ["setup"]), [*PAGE, "words"], F.col("weight"), "met")
+    lengths = F.lit(evidence.agg(F.collect_set("words")).first()[0]).cast("array<bigint>")
+    unmet = _odds(model.setups.withColumn("words", F.explode(lengths)), ["words"], None, "unmet")
+    total = " + ".join(f"{side}.odds * exp(({side}.best.score - best.score) * {_UNIT})" for side in ("met", "unmet"))
     best = (
-        join_hot_keys(evidence, model.setups, ["setup"], "left")
-        .withColumn("score", F.col("prior") + F.col("weight") + F.col("per_word") * F.max("words").over(page))
-        .withColumn("likelihood", F.exp((F.col("score") - F.max("score").over(page)) * _UNIT))
-        .groupBy(*PAGE)
-        .agg(
-            F.expr("max(struct(score, setup)).setup AS suggested"),
-            F.expr("round(1 / sum(likelihood), 9) AS confidence"),
-        )
+        join_hot_keys(met, lookup_table(unmet), ["words"])
+        .withColumn("best", F.greatest("met.best", "unmet.best"))
+        .selectExpr(*PAGE, "best.setup AS suggested", f"round(1 / ({total}), 9) AS confidence")
     )
     suggested = pages.join(best, PAGE, "left")
     commonest = model.setups.orderBy(F.desc("prior"), "setup").select("setup", F.exp(F.col("prior") * _UNIT)).first()
     return suggested if commonest is None else suggested.fillna(dict(zip(["suggested", "confidence"], commonest)))
 
 
+def _odds(setups: DataFrame, keys: list[str], weight: Column | None, name: str) -> DataFrame:
+    """Per key, a struct of the ``best`` setup and the ``odds`` of all against it.
+
+    Without a ``weight``, setups are scored as if they had met none of the words. With one, only the odds
+    that it adds to those are summed.
+    """
+    unmet = F.expr("prior + per_word * words")
+    scored = setups.withColumn("score", unmet if weight is None else unmet + weight)
+    odds = F.exp((F.col("score") - F.max("score").over(Window.partitionBy(*keys))) * _UNIT)
+    scored = scored.withColumn("odds", odds if weight is None else -odds * F.expm1(-weight * _UNIT))
+    return scored.groupBy(*keys).agg(F.expr(f"struct(max(struct(score, setup)) AS best, sum(odds) AS odds) AS {name}"))
+
+
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("notes"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 

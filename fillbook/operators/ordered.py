@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fillbook.functions.values import column
-from fillbook.operators.joins import join_null_safe
-from fillbook.runtime import materialize, materialize_and_measure
+from fillbook.operators.joins import join_hot_keys, lookup_table
+from fillbook.runtime import materialize_and_measure
 
 BLOCK_ROWS = "spark.fillbook.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 
-# Blocks grow with the input so that there are about this many at most. That bounds the two things
-# broadcast here, the cuts and the summaries, which have one entry per block.
+# Blocks grow with the input so that there are about this many at most. The cuts and the summaries
+# have one entry per block, so they are nearly always small enough to be broadcast.
 MAX_BLOCKS = 100_000
 # An input of fewer blocks than this is quicker to window whole than to sample.
 _MIN_BLOCKS = 8
@@ -217,7 +217,7 @@ def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
         place = F.struct(*order, "_tie")
         cuts, most_cuts = materialize_and_measure(_sampled_cuts(rows, keys, place, size), F.max(F.size("_cuts")))
         if most_cuts:
-            placed = join_null_safe(rows.withColumn("_place", place), F.broadcast(cuts), keys, "left")
+            placed = join_hot_keys(rows.withColumn("_place", place), lookup_table(cuts), keys, "left")
             return OrderedGroups(_in_blocks(placed, most_cuts), [*keys, *_BLOCK], [*order, "_tie"])
     return OrderedGroups(rows.drop("_tie"), keys, order)
 
@@ -254,8 +254,8 @@ def _blocks_in_order() -> WindowSpec:
 
 
 def _with_carried(rows: DataFrame, carried: DataFrame) -> DataFrame:
-    """A broadcast join leaves the rows partitioned and sorted for the next window."""
-    return rows.join(F.broadcast(materialize(carried)), _BLOCK, "left")
+    """If the summaries are broadcast, the rows stay partitioned and sorted for the next window."""
+    return rows.join(lookup_table(carried), _BLOCK, "left")
 
 
 def _addable(rows: DataFrame, name: str) -> Column:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.feeds import health, records
+from fillbook.feeds import health, paging, records
 from fillbook.feeds.responses import replies
+from fillbook.jobs.archive import archive_polls
+from fillbook.jobs.closing import close_days
 from fillbook.jobs.history import merge_fills
 from fillbook.jobs.intake import load_feeds, load_open_results, screen_responses
 from fillbook.operators.rows import conform, union_all
@@ -12,7 +14,7 @@ from fillbook.plans.inputs import read_checked_polls
 from fillbook.runtime import scratch_folder, together
 from fillbook.sources.replay import landed
 from fillbook.sources.tables import read_fills, read_table
-from fillbook.trading.fills import FILL_KEY
+from fillbook.trading.fills import FILL_KEY, FILL_VALUES, sent_fills, typed_fills
 
 _LISTING = "response_id bigint, pos int, account_id bigint, poll_ts timestamp"
 _AMOUNTS = "exec_price double, exec_qty double, exec_value double, exec_fee double, closed_size double"
@@ -96,11 +98,9 @@ def quarantine_responses(spark: SparkSession, folder: str) -> DataFrame:
 def merge_polled_fills(spark: SparkSession, folder: str) -> DataFrame:
     """The fill history after merging the polled fills in, with what happened to each fill."""
     responses = read_table(spark, folder, "poll_responses")
-    tables = merge_fills(responses, read_fills(spark, folder), scratch_folder(spark, "history"))
-    merged = union_all(
-        table.read().withColumn("contract_type", F.lit(market.contract_type)).select(*FILL_KEY, "read.*", "action")
-        for market, table in tables.items()
-    )
+    history = merge_fills(responses, read_fills(spark, folder), scratch_folder(spark, "history"))
+    fills = typed_fills(sent_fills(history.read()), FILL_VALUES)
+    merged = fills.join(history.sightings.read(), FILL_KEY, "left").fillna({"action": "kept"})
     return conform(
         merged,
         """contract_type string, account_id bigint, fill_id string, instrument string, side string,
@@ -108,6 +108,23 @@ def merge_polled_fills(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_ledger_close(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily totals that each day's polls add or restate, on their way through the history into the ledger."""
+    with landed(read_table(spark, folder, "poll_responses")) as landing:
+        return close_days(spark, landing, read_fills(spark, folder), scratch_folder(spark, "books")).totals.read()
+
+
+def archive_landed_polls(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the landed polls by day, and list what reading the archive back gives, with checksums."""
+    with landed(read_table(spark, folder, "poll_responses")) as landing:
+        return archive_polls(spark, landing, scratch_folder(spark, "archive")).manifest()
+
+
+def paging_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The paged listings of fills that lost a page, stopped early or repeated fills."""
+    return paging.gaps(read_checked_polls(spark, folder))
+
+
 def feed_field_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that each feed really sends, to spot those that appear, vanish or go null."""
     return health.field_drift(replies(read_checked_polls(spark, folder)))

@@ -3,13 +3,15 @@
 Queries that run a job write its tables to a new scratch folder and return them as read back.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fillbook.jobs.databases import rebuild_state
 from fillbook.jobs.history import merge_state
-from fillbook.jobs.journaling import Journaler, JournalTables, backfill_journal, run_journal
-from fillbook.journal.entries import entries_behind_positions
+from fillbook.jobs.journaling import Journaler, JournalTables, backfill_journal, journal_selections, run_journal
+from fillbook.journal.entries import Labels, entries_behind_positions
+from fillbook.journal.selections import Selection
 from fillbook.markets import DERIVATIVES, MARKETS, SPOT, Market
 from fillbook.operators.rows import conform
 from fillbook.plans.inputs import read_checked_polls
@@ -25,6 +27,16 @@ RECORD = """trade_ref string, side string, price double, quantity double, exec_v
     trade_ts timestamp"""
 
 _POLLED_ENTRY = f"account_id bigint, poll_ts timestamp, contract_type string, {ENTRY}"
+_STATE = f"account_id bigint, state_key string, poll_ts timestamp, {RECORD}"
+_TRADE_ENTRY = """account_id bigint, contract_type string, asset string, trade_ref string, trade_side string,
+    trade_ts timestamp, entry_price double, entry_date string, side string"""
+
+DESK_SELECTIONS = (
+    Selection("inverse", exec_type="Liquidation", labels=Labels("Forced")),
+    Selection("usdt_perp", ["ZORVUSDT", "QUAMUSDT"], labels=Labels("Perpetuals", "Desk A")),
+    Selection("spot", side="SELL", labels=Labels(exchange="Desk B")),
+    Selection("inverse", ["ZORVUSD"]),
+)
 
 
 def derivative_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,11 +104,7 @@ def upsert_last_logged(spark: SparkSession, folder: str) -> DataFrame:
     """The last logged trades after merging the polls in, with whether each was inserted, replaced or kept."""
     responses, state = read_table(spark, folder, "poll_responses"), read_table(spark, folder, "last_logged")
     merged = merge_state(responses, state, scratch_folder(spark, "state")).read()
-    return conform(
-        merged.select(
-            "*", "record.*"
-        ), f"account_id bigint, state_key string, poll_ts timestamp, {RECORD}, action string"
-    )
+    return conform(merged.select("*", "record.*"), f"{_STATE}, action string")
 
 
 def position_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,11 +116,23 @@ def position_entries(spark: SparkSession, folder: str) -> DataFrame:
 def journal_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The entries appended for opening trades that polling never journaled."""
     responses = read_table(spark, folder, "journal_responses")
-    return conform(
-        backfill_journal(read_fills(spark, folder), responses, scratch_folder(spark, "journal")),
-        """account_id bigint, contract_type string, asset string, trade_ref string, trade_side string,
-        trade_ts timestamp, entry_price double, entry_date string, side string, exchange string""",
-    )
+    appended = backfill_journal(read_fills(spark, folder), responses, scratch_folder(spark, "journal"))
+    return conform(appended, f"{_TRADE_ENTRY}, exchange string")
+
+
+def journal_selected_trades(
+    spark: SparkSession, folder: str, selections: Sequence[Selection] = DESK_SELECTIONS
+) -> DataFrame:
+    """The entries of trades chosen by instrument, execution type or side, under the caller's own labels."""
+    table = journal_selections(spark, read_fills(spark, folder), selections, scratch_folder(spark, "journal"))
+    return conform(table.read(), f"selection int, {_TRADE_ENTRY}, market string, exchange string")
+
+
+def rebuild_last_logged(spark: SparkSession, folder: str) -> DataFrame:
+    """The last logged trades as the journals really hold them, and how the stored state compares."""
+    responses, stored = read_table(spark, folder, "journal_responses"), read_table(spark, folder, "last_logged")
+    state = rebuild_state(responses, read_fills(spark, folder), stored, scratch_folder(spark, "state")).read()
+    return conform(state.where("status != 'carried'").select("*", "record.*"), f"{_STATE}, status string")
 
 
 def _scheduled(

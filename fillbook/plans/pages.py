@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.jobs.databases import export_journals, patch_journals, read_back_journals
+from fillbook.jobs.databases import close_pages, export_journals, patch_journals, read_back_journals
 from fillbook.journal import pages, review, structure
+from fillbook.markets import DERIVATIVES
 from fillbook.operators.rows import conform
-from fillbook.plans.inputs import read_checked_journals, read_current_pages
+from fillbook.plans.inputs import read_checked_journals, read_current_pages, read_executions
 from fillbook.plans.journaling import ENTRY
 from fillbook.runtime import scratch_folder
 from fillbook.sources.replay import landed
@@ -32,6 +33,12 @@ def evolve_journal_schema(spark: SparkSession, folder: str) -> DataFrame:
     return conform(definition, "account_id bigint, name string, source_name string, added_type string, pages bigint")
 
 
+def close_journal_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that give each open derivative page its exit price and date, once its position has been exited."""
+    responses, fills = read_table(spark, folder, "journal_responses"), read_executions(spark, folder, DERIVATIVES)
+    return close_pages(responses, fills, scratch_folder(spark, "updates")).read()
+
+
 def decode_journal_properties(spark: SparkSession, folder: str) -> DataFrame:
     """Every property of every current page as a typed row."""
     return pages.decoded_cells(read_current_pages(spark, folder))

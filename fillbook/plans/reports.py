@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.analytics import activity, cost_basis, performance, prices, reconciliation, trips, valuation
 from fillbook.analytics.copy_trading import mirror_groups
+from fillbook.analytics.marks import daily_values
 from fillbook.markets import DERIVATIVES, LINEAR, SPOT
 from fillbook.operators.rows import conform
 from fillbook.plans.inputs import read_current_pages, read_executions
@@ -104,6 +105,15 @@ def daily_pnl_curve(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def daily_mark_to_market(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's trading valued at every day's closing prices, after fees and funding."""
+    return conform(
+        daily_values(read_fills(spark, folder)),
+        """account_id bigint, value_date date, cash_usd double, holdings_usd double, costs_usd double,
+        total_usd double, day_usd double""",
+    )
+
+
 def trader_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Every trader's month in figures, ranked by net result."""
     return conform(

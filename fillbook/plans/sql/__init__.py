@@ -18,6 +18,7 @@ _EXPRESSIONS = {
     "utc": "timezone('UTC', §)",
     "entry_date": "strftime(timezone('UTC', §), '%Y-%m-%dT%H:%M:%S')",
     "units": "((§)::DECIMAL(28, 8) * 100000000)::HUGEINT",
+    "shown_price": "((§ // 1000 + (§ % 1000 + § // 1000 % 2 > 500)::INT)::DOUBLE / 1e5)",
     "text": "if(json_type(§) = 'VARCHAR', (§) ->> '$', NULL)",
     "number": "if(json_type(§) IN ('BIGINT', 'UBIGINT', 'DOUBLE'), try_cast((§) ->> '$' AS DOUBLE), NULL)",
 }

@@ -1,2 +1,3 @@
 SELECT account_id, contract_type, instrument, trade_ref, side, trade_ts, @entry_date(trade_ts) AS entry_date
-FROM stored_trades
+FROM all_trades
+WHERE poll_ts IS NULL

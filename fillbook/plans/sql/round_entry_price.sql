@@ -1 +1,3 @@
-SELECT account_id, contract_type, instrument, trade_ref, side, trade_ts, price, entry_price FROM stored_trades
+SELECT account_id, contract_type, instrument, trade_ref, side, trade_ts, price, entry_price
+FROM all_trades
+WHERE poll_ts IS NULL

@@ -1,22 +1,7 @@
-WITH positions AS (
-    SELECT *, sum(signed_quantity) OVER (PARTITION BY account_id, contract_type, instrument ORDER BY turn) AS net
-    FROM executions
-    WHERE contract_type != 'spot'
-), legs AS (
-    SELECT *, greatest(direction * (net - signed_quantity), 0) AS was, greatest(direction * net, 0) AS held,
-           abs(held - was)::DOUBLE AS moved
-    FROM (SELECT *, unnest([1, -1]) AS direction FROM positions)
-    WHERE held != was
-), numbered AS (
-    SELECT *,
-           count(*) FILTER (was = 0) OVER (PARTITION BY account_id, contract_type, instrument ORDER BY turn, held > was)
-               AS trip_no
-    FROM legs
-)
 SELECT account_id, contract_type, instrument AS symbol, trip_no, if(direction = 1, 'Long', 'Short') AS side,
        min(fill_ts) AS opened_ts, max(fill_ts) FILTER (held = 0) AS closed_ts, count(*) AS fills,
        max(held)::DOUBLE AS peak_quantity,
        sum(price * moved) FILTER (held > was) / sum(moved) FILTER (held > was) AS entry_price,
        sum(price * moved) FILTER (held < was) / sum(moved) FILTER (held < was) AS exit_price
-FROM numbered
+FROM trip_legs
 GROUP BY ALL

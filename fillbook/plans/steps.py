@@ -9,7 +9,7 @@ from fillbook.functions.times import utc_date, utc_text, utc_time_of_day
 from fillbook.jobs.journaling import JournalTables
 from fillbook.journal.entries import entries
 from fillbook.journal.pages import listed_pages
-from fillbook.markets import AMOUNT_FIELDS, DERIVATIVES, INVERSE, MARKETS, SPOT, Market
+from fillbook.markets import AMOUNT_FIELDS, DERIVATIVES, INVERSE, SPOT, Market
 from fillbook.operators.rows import conform
 from fillbook.plans.inputs import read_checked_journals, read_checked_polls
 from fillbook.plans.journaling import ENTRY, RECORD
@@ -140,7 +140,7 @@ def latest_spot_order(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_key(spark: SparkSession, folder: str) -> DataFrame:
     """The key under which the last logged trade is kept, for every instrument that an account has traded."""
-    traded = trades.traded_instruments(_trades(spark, folder, *MARKETS))
+    traded = trades.traded_instruments(_all_trades(spark, folder))
     return traded.withColumn("state_key", spelling.state_key("contract_type", "instrument"))
 
 
@@ -153,19 +153,19 @@ def unlogged_trades(spark: SparkSession, folder: str) -> DataFrame:
 
 def entry_date_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade's time as a journal spells it."""
-    dated = _trades(spark, folder, *MARKETS).withColumn("entry_date", utc_text("trade_ts"))
+    dated = _all_trades(spark, folder).withColumn("entry_date", utc_text("trade_ts"))
     return conform(dated, f"{_TRADE}, entry_date string")
 
 
 def side_label(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade's side as a journal spells it."""
-    labelled = _trades(spark, folder, *MARKETS).withColumn("label", spelling.side_label("contract_type", "side"))
+    labelled = _all_trades(spark, folder).withColumn("label", spelling.side_label("contract_type", "side"))
     return conform(labelled, f"{_TRADE}, label string")
 
 
 def round_entry_price(spark: SparkSession, folder: str) -> DataFrame:
     """Every trade's price, unrounded and as a journal shows it."""
-    return conform(_trades(spark, folder, *MARKETS), f"{_TRADE}, price double, entry_price double")
+    return conform(_all_trades(spark, folder), f"{_TRADE}, price double, entry_price double")
 
 
 def derivative_entries(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,6 +189,10 @@ def _trades(spark: SparkSession, folder: str, *markets: Market) -> DataFrame:
     return trades.stored_trades(read_fills(spark, folder, markets))
 
 
+def _all_trades(spark: SparkSession, folder: str) -> DataFrame:
+    return trades.all_trades(read_fills(spark, folder))
+
+
 def _fill_times(spark: SparkSession, folder: str, *markets: Market) -> DataFrame:
     fills = distinct_fills(sent_fills(read_fills(spark, folder, markets)), "fill_ts")
     return fills.withColumns({"fill_date": utc_date("fill_ts"), "fill_time": utc_time_of_day("fill_ts")})

@@ -37,18 +37,21 @@ INVERSE_TRADE = """account_id bigint, symbol string, cross_seq string, side stri
     exec_value double, exec_fee double, closed_size double, exec_ts timestamp, last_exec_ts timestamp"""
 
 
-def inverse_trades(spark: SparkSession, folder: str, exec_type: str = "Trade") -> DataFrame:
+def inverse_trades(
+    spark: SparkSession, folder: str, exec_type: str = "Trade", symbols: str | Iterable[str] | None = None
+) -> DataFrame:
     """Inverse fills of one execution type rolled up into trades, with totals and a value-weighted price."""
+    fills = trades.of_instruments(read_table(spark, folder, INVERSE.feed), INVERSE, symbols)
     return conform(
-        _with_date_and_time(trades.inverse_trades(read_table(spark, folder, INVERSE.feed), exec_type)),
+        _with_date_and_time(trades.inverse_trades(fills, exec_type)),
         f"{INVERSE_TRADE}, exec_date_utc date, exec_time_utc string, fills bigint, opening boolean",
         **DERIVATIVE_NAMES,
     )
 
 
-def linear_opening_fills(spark: SparkSession, folder: str) -> DataFrame:
+def linear_opening_fills(spark: SparkSession, folder: str, symbols: str | Iterable[str] | None = None) -> DataFrame:
     """The linear fills that open or add to a position."""
-    fills = trades.linear_opening_fills(read_table(spark, folder, LINEAR.feed))
+    fills = trades.linear_opening_fills(trades.of_instruments(read_table(spark, folder, LINEAR.feed), LINEAR, symbols))
     return conform(
         _with_date_and_time(fills.withColumnRenamed("fill_ts", "trade_ts")),
         """account_id bigint, fill_id string, order_id string, symbol string, side string, exec_price double,
@@ -133,7 +136,7 @@ def validate_fills(spark: SparkSession, folder: str) -> DataFrame:
 def fill_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """One clean, typed ledger of the executions at both venues, with dollar values."""
     return conform(
-        update_ledger(spark, read_fills(spark, folder), scratch_folder(spark, "ledger")).read(),
+        update_ledger(spark, read_fills(spark, folder), scratch_folder(spark, "ledger")).executions(),
         """contract_type string, account_id bigint, fill_id string, order_id string, instrument string, coin string,
         side string, price double, quantity double, dollar_value double, dollar_fee double, liquidation boolean,
         fill_ts timestamp, fill_date date""",

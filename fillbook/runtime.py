@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import cache
 from typing import TypeVar
 from urllib.parse import urlparse
@@ -65,6 +66,12 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob, on any storage that Spark reads."""
+    files, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in files.globStatus(location) or ()]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path on shared storage."""
     return f"{_shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
@@ -119,7 +126,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import LISTING, RECORD_KEY
@@ -28,13 +28,23 @@ class Quarantine:
         """Keep the unusable ones among checked responses. A broken line has no id, so its ``digest`` names it."""
         failed = quarantined(checked, request).withColumn("digest", F.sha2("body", 256))
         if batch is None:
-            return self.responses.append_new(failed, ["response_id", "digest"])
+            return self.responses.append_new(failed, ["response_id", "digest"], id_span(self.responses, checked))
         return self.responses.append(failed, batch)
 
-    def add_records(self, by_feed: Mapping[str, DataFrame], batch: int | None = None) -> Part:
-        """Keep each feed's listed records that have a ``reason``, as sent."""
+    def add_records(self, checked: DataFrame, by_feed: Mapping[str, DataFrame], batch: int | None = None) -> Part:
+        """Keep, as sent, each feed's records out of the checked responses that have a ``reason``."""
         rejected = union_all(
             records.where("reason IS NOT NULL").select(*LISTING, F.lit(feed).alias("feed"), "reason", "record")
             for feed, records in by_feed.items()
         )
-        return self.records.append_new(rejected, RECORD_KEY) if batch is None else self.records.append(rejected, batch)
+        if batch is None:
+            return self.records.append_new(rejected, RECORD_KEY, id_span(self.records, checked))
+        return self.records.append(rejected, batch)
+
+
+def id_span(table: AppendTable, responses: DataFrame) -> Column | None:
+    """A filter for the table's rows that may stem from the responses, by which Parquet skips other loads' files."""
+    if not any(table.parts()):
+        return None
+    lowest, highest = responses.agg(F.min("response_id"), F.max("response_id")).first()
+    return F.col("response_id").between(lowest, highest) | F.isnull("response_id")

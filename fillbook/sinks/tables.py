@@ -10,21 +10,32 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.operators.joins import join_null_safe
+from fillbook.operators.joins import join_hot_keys, join_null_safe, lookup_table
 from fillbook.operators.rows import first_per_key, no_rows
-from fillbook.runtime import hadoop_path
+from fillbook.runtime import hadoop_path, matching_paths
 from fillbook.sources.landing import JSON_WRITE_OPTIONS
 
 log = logging.getLogger(__name__)
 
 Narrowing = Callable[[DataFrame], DataFrame]
 
-_PART_NAME = re.compile(r"part=(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+")
+# The layout of a keyed table of which each batch reads only its own accounts.
+BY_ACCOUNT = {"cluster_by": "account_id", "merge_after": 48}
+
+_PART_NAME = re.compile(r"part=(?P<number>\d+)-(?P<kind>[a-z]+)-[0-9a-f]+$")
+# A compacted part's kind is that of the parts it stands for, with this ending.
+_COMPACTED = "compacted"
+# Up to so many accounts are named in a filter, by which Parquet skips the files of all others.
+_NAMED_ACCOUNTS = 1000
+
+_listings: ContextVar[dict[str, list["Part"]] | None] = ContextVar("listings", default=None)
 
 
 class OutOfStepError(RuntimeError):
@@ -39,6 +50,26 @@ class Part(NamedTuple):
     path: str
 
 
+@contextmanager
+def listing_once() -> Iterator[None]:
+    """Within the block, such as a stream's batch, each table's folder is listed only once."""
+    token = _listings.set({} if _listings.get() is None else _listings.get())
+    try:
+        yield
+    finally:
+        _listings.reset(token)
+
+
+def of_accounts_in(rows: DataFrame) -> Narrowing:
+    """Narrows a table to the accounts that ``rows`` have. It suits tables that are clustered by account."""
+    accounts = rows.select("account_id").dropna().distinct()
+    named = [row.account_id for row in accounts.orderBy("account_id").take(_NAMED_ACCOUNTS + 1)]
+    if len(named) <= _NAMED_ACCOUNTS:
+        return lambda stored: stored.where(f"account_id IN ({', '.join(map(str, named)) or 'NULL'})")
+    accounts = lookup_table(accounts)
+    return lambda stored: join_hot_keys(stored, accounts, ["account_id"], "left_semi")
+
+
 class PartedTable:
     """What all kinds of table share: finding, reading and writing parts."""
 
@@ -67,20 +98,22 @@ class PartedTable:
     def obsolete_parts(self, keep: int = 2) -> list[Part]:
         """The parts that no read needs any more, newest first. They are safe to delete; that is left to the caller.
 
-        These are the failed writes that a finished one has followed, and whatever is older than the
-        ``keep`` newest parts that hold the whole table. A stream that repeats a batch reads the second
-        newest, so ``keep`` must be at least 2.
+        These are the failed writes that a finished one has followed, the parts that have been compacted,
+        and whatever is older than the ``keep`` newest parts that hold the whole table. A stream that
+        repeats a batch reads the second newest, so ``keep`` must be at least 2.
         """
         if keep < 2:
             raise ValueError("keep at least 2 whole parts")
-        attempts = list(self._attempts())
+        attempts = self._attempts()
         finished = set(filter(self._is_finished, attempts))
         whole = sorted((part.number for part in finished if part.kind in ("version", "full")), reverse=True)
         oldest_kept = whole[keep - 1] if len(whole) >= keep else 0
         newest = {part.kind: part.number for part in sorted(finished)}
 
         def is_obsolete(part: Part) -> bool:
-            return part.number < oldest_kept if part in finished else part.number <= newest.get(part.kind, -1)
+            if part not in finished:
+                return part.number <= newest.get(part.kind, -1)
+            return part.number < oldest_kept or part.number <= newest.get(part.kind + _COMPACTED, -1)
 
         return list(filter(is_obsolete, attempts))
 
@@ -105,12 +138,14 @@ class PartedTable:
             raise OutOfStepError(f"cannot write part {number} to {self.path}, which has part {newest.number} already")
         return newest if newest and newest.number == number else None
 
-    def _attempts(self) -> Iterator[Part]:
+    def _attempts(self) -> list[Part]:
         """Every part, finished or not, newest first."""
-        files, pattern = hadoop_path(self.spark, f"{self.path}/part=*")
-        for status in reversed(files.globStatus(pattern) or ()):
-            if match := _PART_NAME.fullmatch(status.getPath().getName()):
-                yield Part(int(match["number"]), match["kind"], f"{self.path}/{match[0]}")
+        listings = {} if _listings.get() is None else _listings.get()
+        if self.path not in listings:
+            names = filter(None, map(_PART_NAME.search, matching_paths(self.spark, f"{self.path}/part=*")))
+            parts = (Part(int(name["number"]), name["kind"], f"{self.path}/{name[0]}") for name in names)
+            listings[self.path] = sorted(parts, reverse=True)
+        return listings[self.path]
 
     def _is_finished(self, part: Part) -> bool:
         files, marker = hadoop_path(self.spark, f"{part.path}/_SUCCESS")
@@ -137,6 +172,8 @@ class PartedTable:
         if counted:
             log.info("wrote %d rows to %s", counted.get.get("rows", 0), part.path)
         self._schema = self._schema or rows.schema
+        if self.path in (listings := _listings.get() or {}):
+            listings[self.path] = sorted({part, *listings[self.path]}, reverse=True)
         return part
 
 
@@ -149,7 +186,7 @@ class AppendTable(PartedTable):
 
     def append_new(self, rows: DataFrame, key: Sequence[str], among: Column | None = None) -> Part:
         """Add the rows whose ``key`` is not in the table yet. ``among`` narrows the stored rows to look through."""
-        if parts := list(self.parts()):
+        if parts := self._live_parts():
             stored = self.read_parts(*parts).where(F.lit(True) if among is None else among)
             rows = join_null_safe(rows, stored.select(*key), key, "left_anti")
         return self._write(rows, self.next_number("new"), "new")
@@ -160,8 +197,25 @@ class AppendTable(PartedTable):
         return self.read_parts(part) if part else self.read_parts()
 
     def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the parts numbered below ``before``."""
-        return self.read_parts(*self.parts(at_most=None if before is None else before - 1))
+        """All rows, or those of the parts numbered below ``before`` while these have not been deleted."""
+        return self.read_parts(*self._live_parts(None if before is None else before - 1))
+
+    def compact(self) -> None:
+        """Rewrite the parts added since the last compaction as one, in files of a good size; they become obsolete.
+
+        The newest part stays as it is, since a stream may repeat it.
+        """
+        live = self._live_parts()
+        for kind in ("batch", "new"):
+            older = [part for part in live if part.kind == kind][1:]
+            if len(older) > 1:
+                self._write(self.read_parts(*older).hint("rebalance"), older[0].number, kind + _COMPACTED)
+
+    def _live_parts(self, at_most: int | None = None) -> list[Part]:
+        """The finished parts that no compacted one stands for."""
+        parts = list(self.parts(at_most=at_most))
+        newest = {part.kind: part.number for part in reversed(parts)}
+        return [part for part in parts if part.number > newest.get(part.kind + _COMPACTED, -1)]
 
 
 class VersionedTable(PartedTable):
@@ -202,12 +256,13 @@ class KeyedTable(PartedTable):
         initial: DataFrame | None = None,
         merge_after: int = 12,
         cluster_by: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
         """``key`` columns must not be null. ``initial`` is the content before the first upsert.
 
         A merge lays the rows out by ``cluster_by``, so that a filter on that column skips most files.
         """
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by=partition_by)
         self._key = list(key)
         self._initial = initial
         self._merge_after = merge_after
@@ -223,8 +278,10 @@ class KeyedTable(PartedTable):
             return self._write(changes, number, "changes")
         if live or self._initial is not None:
             changes = self._overlay(self._assemble(live), changes)
-            if self._cluster_by:
-                changes = changes.repartitionByRange(self._cluster_by, *self._key)
+        if self._cluster_by and live:
+            changes = changes.repartitionByRange(self._cluster_by, *self._key)
+        if self._cluster_by:
+            changes = changes.sortWithinPartitions(self._cluster_by)
         return self._write(changes, number, "full")
 
     def read(self, before: int | None = None, narrow: Narrowing = _all_rows) -> DataFrame:

@@ -26,6 +26,10 @@ LEDGER = (
     "fill_ts timestamp, fill_date date"
 )
 
+# What a merged history keeps beside a fill's own fields: the poll that its version came from, if any, and
+# the days on which former versions fell.
+MERGE_COLUMNS = {"poll_ts": "timestamp", "earlier_dates": "array<date>"}
+
 TABLES = {
     "poll_responses": POLL_ENVELOPE,
     "journal_responses": JOURNAL_ENVELOPE,

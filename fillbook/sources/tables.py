@@ -5,10 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.markets import MARKETS, Market
-from fillbook.sources.schemas import TABLES
+from fillbook.sinks.tables import BY_ACCOUNT, KeyedTable
+from fillbook.sources.schemas import MERGE_COLUMNS, TABLES
 
 FillTables = dict[Market, DataFrame]
 
+# The setting that names a merged history to read in place of the stored fills.
+HISTORY_PATH = "spark.fillbook.history"
+OWN_FILL_KEY = ["account_id", "fill_id"]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies."""
@@ -16,8 +21,20 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``schemas.TABLES``."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    """One of the tables in ``schemas.TABLES``. Fills come from the merged history if the session names one."""
+    history = spark.conf.get(HISTORY_PATH, None)
+    if history is None or all(name != market.feed for market in MARKETS):
+        return spark.read.schema(TABLES[name]).parquet(table_path(folder, name))
+    merged = merged_table(spark, history, name)
+    if not any(merged.parts()):
+        raise FileNotFoundError(f"there is no merged history in {history}")
+    return merged.read()
+
+
+def merged_table(spark: SparkSession, history: str, name: str, initial: DataFrame | None = None) -> KeyedTable:
+    """One market's fills in a merged history."""
+    schema = ", ".join([TABLES[name], *map(" ".join, MERGE_COLUMNS.items())])
+    return KeyedTable(spark, f"{history}/{name}", OWN_FILL_KEY, schema, initial=initial, **BY_ACCOUNT)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

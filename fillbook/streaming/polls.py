@@ -19,7 +19,7 @@ from fillbook.markets import MARKETS
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import cached, materialize, together
-from fillbook.sinks.tables import AppendTable, KeyedTable, VersionedTable
+from fillbook.sinks.tables import BY_ACCOUNT, AppendTable, KeyedTable, VersionedTable, of_accounts_in
 from fillbook.sources.landing import stream_landed
 from fillbook.sources.schemas import TABLES
 from fillbook.streaming.copies import without_copies
@@ -90,11 +90,13 @@ class ChangedTradeStream(PollStream):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, f"{output}/checkpoint")
         self.changes = AppendTable(spark, f"{output}/changes")
-        self._newest = KeyedTable(spark, f"{output}/state", STATE_KEY, f"{TABLES['last_logged']}, version bigint")
+        schema = f"{TABLES['last_logged']}, version bigint"
+        self._newest = KeyedTable(spark, f"{output}/state", STATE_KEY, schema, **BY_ACCOUNT)
 
     def take(self, responses: DataFrame, batch: int) -> None:
         with cached(check(responses)) as checked:
-            decisions = materialize(judged_with_versions(candidates(checked), self._newest.read(before=batch)))
+            state = self._newest.read(batch, of_accounts_in(checked))
+            decisions = materialize(judged_with_versions(candidates(checked), state))
         changes = decisions.where("changed").select(*STATE_KEY, "version", "poll_ts", "change", "record.*")
         together(
             self.spark,

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.runtime import session_settings
+from fillbook.sinks.tables import listing_once
 
 # How often the venues are polled, and so how often a stream has something new to look at.
 POLL_INTERVAL = timedelta(minutes=5)
@@ -41,7 +42,7 @@ def start(
 
     def write(batch: DataFrame, number: int) -> None:
         # Spark turns adaptive execution off in a stateful stream's session, but a batch's joins need it for hot keys.
-        with session_settings(batch.sparkSession, adaptive):
+        with session_settings(batch.sparkSession, adaptive), listing_once():
             write_batch(batch, number)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}

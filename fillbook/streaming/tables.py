@@ -13,7 +13,7 @@ from fillbook.markets import DERIVATIVES, INVERSE, MARKETS
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import union_all
 from fillbook.runtime import materialize, materialize_and_measure, together
-from fillbook.sinks.tables import AppendTable, KeyedTable, Narrowing
+from fillbook.sinks.tables import BY_ACCOUNT, AppendTable, KeyedTable, Narrowing, of_accounts_in
 from fillbook.sources.tables import stream_fills, stream_table
 from fillbook.streaming.copies import without_copies
 from fillbook.streaming.runner import POLL_INTERVAL, start
@@ -59,16 +59,18 @@ class PositionChangeStream(TableStream):
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.changes = AppendTable(spark, f"{output}/changes", POSITION_CHANGES)
-        self._standing = KeyedTable(spark, f"{output}/state/positions", POSITION_KEY, POSITION_CHANGES)
-        self._seen = KeyedTable(spark, f"{output}/state/accounts", ACCOUNT, "account_id bigint, seen_ts timestamp")
+        self._standing = KeyedTable(spark, f"{output}/state/positions", POSITION_KEY, POSITION_CHANGES, **BY_ACCOUNT)
+        seen = "account_id bigint, seen_ts timestamp"
+        self._seen = KeyedTable(spark, f"{output}/state/accounts", ACCOUNT, seen, **BY_ACCOUNT)
 
     def rows(self, folder: str) -> DataFrame:
         return stream_table(self.spark, folder, "position_snapshots")
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        dated = join_hot_keys(rows, self._seen.read(before=batch), ACCOUNT, "left")
+        in_batch = of_accounts_in(rows)
+        dated = join_hot_keys(rows, self._seen.read(batch, in_batch), ACCOUNT, "left")
         snapshots = materialize(dated.where("seen_ts IS NULL OR poll_ts > seen_ts").drop("seen_ts"))
-        written = self.changes.append(position_changes(snapshots, self._standing.read(before=batch)), batch)
+        written = self.changes.append(position_changes(snapshots, self._standing.read(batch, in_batch)), batch)
         together(
             self.spark,
             lambda: self._standing.upsert(newest_changes(self.changes.read_parts(written)), batch),
@@ -103,8 +105,8 @@ class VolumeWindowStream(TableStream):
     """Keeps each coin's volume per sliding window in ``windows``, and fills that landed too late in ``late``.
 
     Lateness is judged per fill rather than by a watermark on fill time, which would make totals
-    depend on batch boundaries and let one fill dated in the future shut out all others. The
-    watermark on ``landed_ts`` only expires the keys kept for recognizing copies.
+    depend on batch boundaries and let one fill dated in the future shut out all others. Nor is there
+    a watermark on ``landed_ts``: a load may come days behind, so every fill's key is kept.
     """
 
     arrival = {market.feed: "landed_ts" for market in MARKETS}
@@ -130,10 +132,9 @@ class VolumeWindowStream(TableStream):
         self._length, self._slide, self._late_after = length, slide, late_after
 
     def rows(self, folder: str) -> DataFrame:
-        streams = stream_fills(self.spark, folder)
-        fills = {market: rows.withWatermark("landed_ts", "1 day") for market, rows in streams.items()}
+        fills = stream_fills(self.spark, folder)
         trades = executions_with_copies(fills, "coin", "is_buy", "dollar_value", "liquidation", "fill_ts", "landed_ts")
-        return without_copies(trades, [*FILL_KEY, "landed_ts"])
+        return without_copies(trades, FILL_KEY)
 
     def take(self, rows: DataFrame, batch: int) -> None:
         is_late = F.unix_micros("landed_ts") - F.unix_micros("fill_ts") > micros(self._late_after)

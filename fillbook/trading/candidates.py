@@ -2,15 +2,15 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fillbook.feeds.records import list_place, listed_fills
-from fillbook.feeds.responses import POLL, complete_polls, replies
+from fillbook.feeds.records import as_fills, list_place, listed_fills, with_trading_records
+from fillbook.feeds.responses import POLL, POLL_REQUEST
 from fillbook.markets import LINEAR, MARKETS, Market, by_market
+from fillbook.operators.rows import first_per_key
 from fillbook.trading.fills import INSTRUMENT, IS_SPOT
-from fillbook.trading.positions import held_in_polls
-from fillbook.trading.trades import newest_opening, trade_fills, trade_totals
+from fillbook.trading.trades import priced, trade_fills, trade_totals
 
 RECORD_FIELDS = ["trade_ref", "side", "price", "quantity", "exec_value", "fee", "trade_ts"]
 CANDIDATE = [*POLL, *INSTRUMENT, *RECORD_FIELDS, "entry_price", "rank_ts", "arrival"]
@@ -21,9 +21,8 @@ def listed_trades(answers: DataFrame, markets: Collection[Market] = MARKETS) ->
 
     A fill that a poll lists twice counts twice. In the linear market that makes two trades.
     """
-    fills = trade_fills(listed_fills(answers, markets)).withColumn("place", list_place())
-    apart = fills.withColumn("listing", F.expr(by_market({LINEAR: "place"})))
-    return trade_totals(apart, [*POLL, "listing"], also=[F.min("place").alias("first_listed")]).drop("listing")
+    fills = trade_fills(listed_fills(answers, markets, "'fill' AS role"))
+    return _totals_per_poll(fills).drop("role")
 
 
 def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
@@ -31,18 +30,48 @@ def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> Dat
 
     A derivative symbol has one only while the poll shows a position in it, on either side. Spot has
     no positions, so every product that was bought has one. Incomplete polls give none, since acting
-    on part of a poll could log a stale trade. ``arrival`` is when the poll had landed.
+    on part of a poll could log a stale trade. ``arrival`` is when the poll had landed. Equally new
+    derivative trades go by which is listed first, spot orders by the lowest order id.
+
+    Fills, positions and the requests themselves travel together, told apart by their ``role``, so that
+    the responses are read once. A poll's rows meet only when two at most are left for each instrument.
     """
-    return candidates_among(listed_trades(replies(checked), markets), checked, markets)
+    typed = trade_fills(_poll_contents(checked, markets), besides="role != 'fill'")
+    totals = _totals_per_poll(typed.where("role != 'position' OR exec_value > 0"), F.max("arrival").alias("arrival"))
+    order = [F.desc("rank_ts"), F.expr(f"if({IS_SPOT}, NULL, first_listed)"), "trade_ref"]
+    poll, holding = Window.partitionBy(*POLL), Window.partitionBy(*POLL, *INSTRUMENT)
+    offered = (
+        first_per_key(totals.where("opening OR role != 'fill'"), [*POLL, *INSTRUMENT, "role"], order)
+        .withColumns({"arrival": F.max("arrival").over(poll), "failed": F.expr("any(role = 'failure')").over(poll)})
+        .withColumn("held", F.expr("any(role = 'position')").over(holding))
+        .where(f"role = 'fill' AND NOT failed AND (held OR {IS_SPOT})")
+    )
+    return priced(offered).select(*CANDIDATE)
 
 
-def candidates_among(trades: DataFrame, checked: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
-    """:func:`candidates`, given the responses' :func:`listed_trades`.
+def _poll_contents(checked: DataFrame, markets: Collection[Market]) -> DataFrame:
+    """What replies list, as fills in text, and an empty row for every request, each with the request's ``arrival``.
 
-    Equally new derivative trades go by which is listed first, spot orders by the lowest order id.
+    A position's value takes the place of ``exec_value``.
+    """
+    best = "max_by(struct(response_id, fault, records), struct(fault IS NULL, response_id)) AS best"
+    outcomes = (
+        with_trading_records(checked, markets)
+        .groupBy(*POLL_REQUEST)
+        .agg(F.max("landed_ts").alias("arrival"), F.expr(best))
+        .select(*POLL_REQUEST, "arrival", "best.*")
+    )
+    role = """
+        CASE WHEN fault IS NOT NULL THEN 'failure' WHEN record IS NULL THEN 'request'
+             WHEN feed = 'positions' THEN 'position' ELSE 'fill' END AS role
     """
-    newest = newest_opening(trades, [F.expr(f"if({IS_SPOT}, NULL, first_listed)"), "trade_ref"], POLL)
-    if any(market.is_derivative for market in markets):
-        held = held_in_polls(replies(checked)).selectExpr(*POLL, "contract_type", "symbol AS instrument", "true held")
-        newest = newest.join(held, [*POLL, *INSTRUMENT], "left").where(f"held OR {IS_SPOT}")
-    return newest.join(complete_polls(checked), POLL).select(*CANDIDATE)
+    records = F.expr("concat(coalesce(records, array()), array(NULL))")
+    rows = as_fills(outcomes, records, markets, role, "arrival", "record.position_value")
+    return rows.withColumn("exec_value", F.expr("if(role = 'position', position_value, exec_value)"))
+
+
+def _totals_per_poll(rows: DataFrame, *also: Column) -> DataFrame:
+    listing = F.expr(by_market({LINEAR: "if(role = 'fill', place, NULL)"}))
+    apart = rows.withColumn("place", list_place()).withColumn("listing", listing)
+    totals = trade_totals(apart, [*POLL, "listing", "role"], [F.min("place").alias("first_listed"), *also])
+    return totals.drop("listing")

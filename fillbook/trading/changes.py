@@ -32,7 +32,7 @@ def keyed(candidates: DataFrame) -> DataFrame:
 
 def unlogged(candidates: DataFrame, state: DataFrame) -> DataFrame:
     """The keyed candidates that differ from the stored record, each judged on its own."""
-    return _with_stored(candidates, state).where(_differs_from("stored.record")).drop("stored")
+    return _with_stored(candidates, state).where(differs_from("stored.record")).drop("stored")
 
 
 def judged(candidates: DataFrame, state: DataFrame, in_landing_order: bool = False) -> DataFrame:
@@ -77,7 +77,7 @@ def merged_state(candidates: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def _differs_from(other: str) -> str:
+def differs_from(other: str) -> str:
     """SQL for whether ``record`` differs from another in any field. Nulls are equal; any record differs from none."""
     same = [f"record.{name} <=> {other}.{name}" for name in RECORD_FIELDS if name != "price"]
     near = f"abs(record.price - {other}.price) <= {PRICE_TOLERANCE}"
@@ -101,5 +101,5 @@ def _in_turn(candidates: DataFrame, state: DataFrame, in_landing_order: bool) ->
     return (
         groups.running(before=previous(F.expr("if(counts, record, NULL)")), last=highest(F.struct(*_TURN)).overall())
         .derive(before="coalesce(before, stored.record)", is_newest=f"last = struct({', '.join(_TURN)})")
-        .derive(changed=_differs_from("before"))
+        .derive(changed=differs_from("before"))
     )

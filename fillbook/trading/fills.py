@@ -28,20 +28,20 @@ FILL_ORDER = [*OWN_FILL_ORDER, "account_id"]
 IS_INVERSE = f"contract_type = '{INVERSE.contract_type}'"
 IS_SPOT = f"contract_type = '{SPOT.contract_type}'"
 
-_IS_BUY = by_market({market: f"side = '{market.buy}'" for market in MARKETS})
+IS_BUY = by_market({market: f"side = '{market.buy}'" for market in MARKETS})
 _IS_SELL = by_market({market: f"side = '{market.sell}'" for market in MARKETS})
 _SUFFIX = by_market({market: f"'{market.coin_suffix}'" for market in MARKETS})
 
 IS_EXECUTION = f"""
-    ({_IS_BUY} OR {_IS_SELL}) AND ({IS_SPOT} OR exec_type IN ('Trade', 'Liquidation'))
+    ({IS_BUY} OR {_IS_SELL}) AND ({IS_SPOT} OR exec_type IN ('Trade', 'Liquidation'))
     AND fill_ts IS NOT NULL AND price > 0 AND quantity > 0
 """
 
 # Flags of an execution. They take less room than the text they stand for, so they are set before a shuffle.
 _FLAGS = {
-    "is_buy": _IS_BUY,
+    "is_buy": IS_BUY,
     "liquidation": "exec_type <=> 'Liquidation'",
-    "opening": f"if({IS_SPOT}, {_IS_BUY}, closed_size <=> 0)",
+    "opening": f"if({IS_SPOT}, {IS_BUY}, closed_size <=> 0)",
 }
 # What follows from a typed fill, added after a shuffle. An inverse contract is one dollar, and its fee is in coins.
 DERIVED = {
@@ -67,12 +67,13 @@ class Ledger(NamedTuple):
 ExecutionSource = FillTables | Ledger
 
 
-def sent_fills(fills: FillTables) -> DataFrame:
-    """The stored fills as one table of ``FILL_FIELDS``, still text. A field that a market lacks is null."""
+def sent_fills(fills: FillTables, *also: str) -> DataFrame:
+    """The stored fills as one table of ``FILL_FIELDS``, still text, and ``also``. What a market lacks is null."""
 
     def renamed(market: Market) -> DataFrame:
         fields = (f"{market.field_of.get(name, 'string(NULL)')} AS {name}" for name in FILL_FIELDS)
-        return fills[market].selectExpr(f"'{market.contract_type}' contract_type", "account_id", *fields, "landed_ts")
+        contract_type = f"'{market.contract_type}' AS contract_type"
+        return fills[market].selectExpr(contract_type, "account_id", *fields, "landed_ts", *also)
 
     return union_all(map(renamed, fills))
 

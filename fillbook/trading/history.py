@@ -1,41 +1,61 @@
 """Keeping the fill history: merging polled fills into it, and the clean ledger that reports read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import LIST_ORDER, listed_fills
 from fillbook.functions.times import utc_date
-from fillbook.markets import MARKETS, Market
+from fillbook.functions.values import from_product_sum, product_sum
+from fillbook.markets import FILL_FIELDS, MARKETS, Market
 from fillbook.operators.ordered import ordered_groups, previous, row_number
-from fillbook.operators.rows import first_per_key
+from fillbook.operators.rows import first_per_key, union_all
+from fillbook.sources.schemas import MERGE_COLUMNS
 from fillbook.sources.tables import FillTables
 from fillbook.trading.fills import FILL_KEY, FILL_VALUES, executions, sent_fills, typed_fills
 
+LEDGER_KEY = [*FILL_KEY, "fill_date"]
+LEDGER_DAY = ["account_id", "contract_type", "fill_date"]
 
-def merge_polled(stored: DataFrame, replies: DataFrame, market: Market) -> DataFrame:
-    """A market's history with its polled fills merged in: each fill once, in its newest version.
+_DAY_TOTALS = ("executions", "volume_usd", "fees_usd")
+_TEXTS = [name for name in FILL_FIELDS if name not in FILL_KEY]
 
-    Besides the history's own columns, rows have the typed values in a struct ``read``, and an
-    ``action``: inserted, updated, unchanged, or kept if no poll listed the fill.
-    """
-    key = ["account_id", "fill_id"]
-    listings = listed_fills(replies, [market], "landed_ts").dropna(subset=["fill_id", "instrument"])
-    polled = first_per_key(listings, key, [F.desc("poll_ts"), *LIST_ORDER])
-    texts = F.struct(*(F.col(name).alias(own) for name, own in market.field_of.items() if own not in key), "landed_ts")
-
-    def version(fills: DataFrame, name: str) -> DataFrame:
-        typed = typed_fills(fills.withColumn("texts", texts), FILL_VALUES)
-        return typed.select(*key, F.struct("texts", F.struct(*FILL_VALUES).alias("read")).alias(name))
-
-    action = """
-        CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'kept'
-             WHEN new.read = old.read THEN 'unchanged' ELSE 'updated' END AS action
+
+def polled_versions(replies: DataFrame, markets: Collection[Market]) -> DataFrame:
+    """Each listed fill once, still text, as its newest poll lists it first."""
+    listings = listed_fills(replies, markets, "landed_ts").dropna(subset=["fill_id", "instrument"])
+    return first_per_key(listings, FILL_KEY, [F.desc("poll_ts"), *LIST_ORDER]).drop(*LIST_ORDER)
+
+
+def merge_polled(polled: DataFrame, stored: FillTables, sightings: DataFrame) -> DataFrame:
+    """The :func:`polled_versions` that are newer than the stored version and than the fill's last sighting.
+
+    ``action`` is inserted, updated or unchanged, going by ``FILL_VALUES`` as read. ``differs`` tells
+    whether any field's text is new, and ``earlier_dates`` has the days on which former versions fell.
     """
+
+    def version(fills: DataFrame, name: str, *also: str) -> DataFrame:
+        typed = typed_fills(fills.withColumn("texts", F.struct(*_TEXTS)), FILL_VALUES)
+        return typed.select(*FILL_KEY, F.struct("texts", F.struct(*FILL_VALUES).alias("read"), *also).alias(name))
+
+    action = "CASE WHEN old IS NULL THEN 'inserted' WHEN new.read = old.read THEN 'unchanged' ELSE 'updated' END"
+    dates = F.array_append(F.coalesce("old.earlier_dates", F.array()), utc_date("old.read.fill_ts"))
     return (
-        version(first_per_key(sent_fills({market: stored}), key, ["landed_ts"]), "old")
-        .join(version(polled, "new"), key, "full")
-        .selectExpr(*key, "coalesce(new, old) AS survivor", action)
-        .select(*key, "survivor.texts.*", "survivor.read", "action")
+        version(polled, "new", "poll_ts", "landed_ts")
+        .join(version(sent_fills(stored, *MERGE_COLUMNS), "old", *MERGE_COLUMNS), FILL_KEY, "left")
+        .join(sightings.selectExpr(*FILL_KEY, "poll_ts AS seen_ts"), FILL_KEY, "left")
+        .where("coalesce(new.poll_ts > greatest(old.poll_ts, seen_ts), true)")
+        .withColumn("earlier_dates", F.array_distinct(F.array_compact(dates)))
+        .selectExpr(
+            *FILL_KEY,
+            "new.texts.*",
+            "new.landed_ts",
+            "new.poll_ts",
+            "earlier_dates",
+            f"{action} AS action",
+            "NOT new.texts <=> old.texts AS differs",
+        )
     )
 
 
@@ -80,3 +100,40 @@ def ledger_rows(fills: FillTables) -> DataFrame:
         *values,
         utc_date("fill_ts").alias("fill_date"),
     )
+
+
+def ledger_places(fills: FillTables) -> DataFrame:
+    """Every ``LEDGER_KEY`` under which a ledger may hold some version of the fills."""
+    merged = all("earlier_dates" in table.columns for table in fills.values())
+    sent = sent_fills(fills, "earlier_dates" if merged else "array() AS earlier_dates")
+    dates = F.concat(F.coalesce("earlier_dates", F.array()), F.array(utc_date("fill_ts")))
+    return typed_fills(sent, ["fill_ts"]).select(*FILL_KEY, F.explode(dates).alias("fill_date")).dropna().distinct()
+
+
+def ledger_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The ledger rows that are new or differ, and just the key of each old row that is gone."""
+    return union_all([new.subtract(old.select(*new.columns)), old.select(*LEDGER_KEY).join(new, LEDGER_KEY, "anti")])
+
+
+def restated_totals(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The totals per ``LEDGER_DAY`` that :func:`ledger_changes` alter, given all rows of those days ``before``."""
+    replaced = changes.select(*LEDGER_KEY, F.lit(True).alias("replaced"))
+    rows = union_all(
+        [
+            before.join(replaced, LEDGER_KEY, "left").selectExpr("*", "true AS was", "replaced IS NULL AS stands"),
+            changes.selectExpr("*", "false AS was", "side IS NOT NULL AS stands"),
+        ]
+    )
+
+    def totals(counted: str, prefix: str) -> list[Column]:
+        def dollars(value: str) -> Column:
+            total = product_sum(F.expr(f"if({counted}, coalesce({value}, 0), 0)"))
+            return from_product_sum(total, lambda exact: exact.cast("string"))
+
+        figures = [F.count_if(counted), dollars("dollar_value"), dollars("dollar_fee")]
+        return [figure.alias(prefix + name) for figure, name in zip(figures, _DAY_TOTALS)]
+
+    # Sums are compared by their digits, since a double could hide a small change in a large total.
+    days = rows.groupBy(*LEDGER_DAY).agg(*totals("stands", ""), *totals("was", "previous_"))
+    changed = days.where(" OR ".join(f"{name} != previous_{name}" for name in _DAY_TOTALS))
+    return changed.withColumns({name: F.col(name).cast("double") for name in days.columns if name.endswith("_usd")})

@@ -6,7 +6,7 @@ inverse
     the fills of one match and side, priced by their value in coins. It ranks by its last fill, and
     one closing fill keeps all of it from being an opening trade.
 linear
-    a single fill that opens or adds to a position.
+    a single fill. Those that close a position are left out unless they are asked for.
 spot
     the fills of one order on one day, at the plain mean of their prices. It ranks by its first fill.
 
@@ -24,14 +24,14 @@ One aggregation serves all three, for the stored history, for polls and for stre
     whether it only opens or adds to a position
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.functions.entries import entry_price
+from fillbook.functions.entries import mean_entry_price
 from fillbook.functions.times import utc_date
-from fillbook.functions.values import ratio
+from fillbook.functions.values import from_product_sum, product_sum, ratio
 from fillbook.markets import AMOUNT_FIELDS, INVERSE, LINEAR, SPOT, Market, by_market
 from fillbook.operators.ordered import ordered_groups, row_number
 from fillbook.operators.rows import first_per_key, top_per_key, union_all
@@ -45,33 +45,53 @@ _TRADE_REF = by_market({INVERSE: "cross_seq", LINEAR: "fill_id", SPOT: "order_id
 _IS_USABLE = by_market(
     {
         INVERSE: "cross_seq IS NOT NULL AND side IS NOT NULL",
-        LINEAR: "exec_type = 'Trade' AND closed_size = 0",
+        LINEAR: "exec_type = 'Trade'",
         SPOT: " AND ".join(f"{name} IS NOT NULL" for name in ("order_id", "side", "price", "quantity", "fee")),
     }
 )
+_CLOSES_LINEAR = f"contract_type = '{LINEAR.contract_type}' AND NOT closed_size <=> 0"
 _PRICE_WEIGHT = f"if({IS_INVERSE}, exec_value, 1)"
 _SUMMED = ("quantity", "exec_value", "fee", "closed_size")
 
 
+def of_instruments(fills: DataFrame, market: Market, instruments: str | Iterable[str] | None) -> DataFrame:
+    """A market's stored fills in one instrument or several; all of them for None."""
+    if instruments is None:
+        return fills
+    return fills.where(F.col(market.instrument).isin([instruments] if isinstance(instruments, str) else [*instruments]))
+
+
 def of_exec_type(fills: DataFrame, exec_type: str) -> DataFrame:
     """Leave out the inverse fills of any other execution type."""
-    return fills.where(~F.expr(IS_INVERSE) | (F.col("exec_type") == exec_type))
-
+    return fills.where(_is_chosen(exec_type, None))
 
-def of_spot_side(fills: DataFrame, side: str | None) -> DataFrame:
-    """Leave out the spot fills of any other side, if one is given."""
-    return fills if side is None else fills.where(~F.expr(IS_SPOT) | (F.col("side") == side))
 
+def trade_fills(
+    sent: DataFrame,
+    exec_type: str = "Trade",
+    spot_side: str | None = SPOT.buy,
+    linear_closes: bool = False,
+    besides: str = "false",
+) -> DataFrame:
+    """Of fills as text, those that are part of a trade, typed and with their ``trade_ref``.
 
-def trade_fills(sent: DataFrame, exec_type: str = "Trade", spot_side: str | None = SPOT.buy) -> DataFrame:
-    """Of fills as text, those that are part of a trade, typed and with their ``trade_ref``."""
+    Rows that meet the SQL condition ``besides`` are typed and kept whatever they hold.
+    """
+    usable = f"instrument IS NOT NULL AND fill_ts IS NOT NULL AND {_IS_USABLE}"
+    if not linear_closes:
+        usable += f" AND NOT ({_CLOSES_LINEAR})"
     return (
-        typed_fills(of_spot_side(of_exec_type(sent, exec_type), spot_side))
-        .where(f"instrument IS NOT NULL AND fill_ts IS NOT NULL AND {_IS_USABLE}")
+        typed_fills(sent.where(_is_chosen(exec_type, spot_side) | F.expr(besides)))
+        .where(f"{usable} OR {besides}")
         .withColumn("trade_ref", F.expr(_TRADE_REF))
     )
 
 
+def order_date(time: str) -> Column:
+    """The day that is part of a spot trade's identity; null in the other markets."""
+    return F.when(F.expr(IS_SPOT), utc_date(time))
+
+
 def trade_totals(fills: DataFrame, scope: Sequence[str] = ACCOUNT, also: Sequence[Column] = ()) -> DataFrame:
     """Sum :func:`trade_fills` per trade within a ``scope``; ``also`` are further aggregates to compute.
 
@@ -80,9 +100,9 @@ def trade_totals(fills: DataFrame, scope: Sequence[str] = ACCOUNT, also: Sequenc
     # An unreadable amount counts 0 in an inverse trade, but stays null in a linear one.
     sums = (F.expr(f"coalesce(sum({name}), if({IS_INVERSE}, 0, NULL)) AS {name}") for name in _SUMMED)
     return (
-        fills.groupBy(*scope, *TRADE, F.when(F.expr(IS_SPOT), utc_date("fill_ts")).alias("order_date"))
+        fills.groupBy(*scope, *TRADE, order_date("fill_ts").alias("order_date"))
         .agg(
-            F.expr(f"sum(price * {_PRICE_WEIGHT}) AS weighted_prices"),
+            product_sum(F.expr(f"price * {_PRICE_WEIGHT}")).alias("weighted_prices"),
             F.expr(f"sum(if(price IS NULL, NULL, {_PRICE_WEIGHT})) AS weight"),
             *sums,
             F.expr("count(*) AS fills"),
@@ -95,9 +115,10 @@ def trade_totals(fills: DataFrame, scope: Sequence[str] = ACCOUNT, also: Sequenc
 
 
 def priced(totals: DataFrame) -> DataFrame:
-    """Make trades of totals. The entry price is rounded from the decimal quotient, as a double may miss a tie."""
+    """Make trades of totals."""
+    price = from_product_sum("weighted_prices", lambda total: ratio(total, "weight"))
     parts = ("weighted_prices", "weight")
-    return totals.withColumns({"price": ratio(*parts), "entry_price": entry_price(F.try_divide(*parts))}).drop(*parts)
+    return totals.withColumns({"price": price, "entry_price": mean_entry_price(*parts)}).drop(*parts)
 
 
 def newest_opening(totals: DataFrame, ties: Sequence[Column | str], scope: Sequence[str] = ACCOUNT) -> DataFrame:
@@ -105,9 +126,16 @@ def newest_opening(totals: DataFrame, ties: Sequence[Column | str], scope: Seque
     return priced(first_per_key(totals.where("opening"), [*scope, *INSTRUMENT], [F.desc("rank_ts"), *ties]))
 
 
-def stored_trades(fills: FillTables, exec_type: str = "Trade", spot_side: str | None = SPOT.buy) -> DataFrame:
+def stored_trades(
+    fills: FillTables, exec_type: str = "Trade", spot_side: str | None = SPOT.buy, also: Sequence[Column] = ()
+) -> DataFrame:
     """The trades in the fill history: by default all inverse trades, opening linear fills and spot buy orders."""
-    return priced(trade_totals(_without_copies(trade_fills(sent_fills(fills), exec_type, spot_side))))
+    return priced(trade_totals(_without_copies(trade_fills(sent_fills(fills), exec_type, spot_side)), also=also))
+
+
+def all_trades(fills: FillTables) -> DataFrame:
+    """Every trade in the fill history, on either side, whether it opens or closes."""
+    return priced(trade_totals(_without_copies(trade_fills(sent_fills(fills), spot_side=None, linear_closes=True))))
 
 
 def inverse_trades(inverse_fills: DataFrame, exec_type: str = "Trade") -> DataFrame:
@@ -161,5 +189,10 @@ def newest_first(trades: DataFrame) -> DataFrame:
     return ordered_groups(aged, ACCOUNT, ["_age", *TRADE]).running(recency=row_number()).rows().drop("_age")
 
 
+def _is_chosen(exec_type: str, spot_side: str | None) -> Column:
+    chosen = ~F.expr(IS_INVERSE) | (F.col("exec_type") == exec_type)
+    return chosen if spot_side is None else chosen & (~F.expr(IS_SPOT) | (F.col("side") == spot_side))
+
+
 def _without_copies(fills: DataFrame, *also: str) -> DataFrame:
     return fills.select(*ACCOUNT, "fill_id", *TRADE, *AMOUNT_FIELDS, "fill_ts", *also).distinct()

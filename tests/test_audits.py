@@ -4,6 +4,7 @@ from datetime import date
 from decimal import Decimal
 
 from fillbook.feeds.health import reliability
+from fillbook.feeds.paging import gaps
 from fillbook.feeds.responses import check, replies
 from fillbook.journal import coverage
 from fillbook.journal.pages import current_pages
@@ -11,7 +12,7 @@ from fillbook.journal.review import audit_entries
 from fillbook.markets import INVERSE
 from fillbook.trading.history import revisions
 from tests.support.compare import rows_of
-from tests.support.tables import at, fill, frame, inverse_poll, journal_read, response, tagged
+from tests.support.tables import at, fill, frame, inverse_poll, journal_read, response, spot_fill, tagged
 
 
 def checked(spark, *polls):
@@ -61,7 +62,47 @@ def test_only_other_values_make_a_revision_not_another_spelling(spark):
 def test_a_request_is_recovered_by_a_retry_or_else_lost(spark):
     failed, lost = response("accounts", [], status=503), response("accounts", [], page=2, body="")
     polls = checked(spark, [failed, failed, response("accounts", []), lost])
-    assert rows_of(reliability(polls)) == [("accounts", at(0), 2, 3, 2, 1, 1)]
+    assert rows_of(reliability(polls)) == [("accounts", at(0), 2, 3, 2, 2, 1, 1)]
+
+
+def test_a_bad_response_after_a_good_one_is_no_recovery(spark):
+    polls = checked(spark, [response("accounts", []), response("accounts", [], status=503)])
+    assert rows_of(reliability(polls), "failed_responses", "first_failures", "recovered_requests") == [(1, 0, 0)]
+
+
+def test_each_day_of_a_spot_order_is_a_trade_of_its_own(spark):
+    midnight = 14 * 60
+    halves = [spot_fill(midnight + 1, order_id="o"), spot_fill(midnight - 1, order_id="o")]
+    start, both = response("spot_fills", [], midnight - 3), response("spot_fills", halves, midnight + 2)
+    missed = coverage.missed_trades(checked(spark, [start, both]))
+    assert rows_of(missed, "trade_ts", "reason") == [(at(midnight - 1), "superseded")]
+
+    between = response("spot_fills", halves[1:], midnight)
+    latencies = coverage.latencies(checked(spark, [start, between, both]))
+    assert rows_of(latencies, "trade_date", "max_seconds") == [(date(2023, 1, 1), 60), (date(2023, 1, 2), 60)]
+
+
+def test_paging_gaps_tell_lost_failed_repeated_and_unfinished_pages_apart(spark):
+    def page(minutes, number, fills, **envelope):
+        return response("inverse_fills", fills, minutes, page=number, **envelope)
+
+    one, other = fill(), fill()
+    polls = checked(
+        spark,
+        [page(0, 1, [one, one]), page(0, 2, [one]), page(0, 2, [])] * 2,
+        [page(5, 1, [one]), page(5, 2, [other, one]), page(5, 5, [])],
+        [page(10, 1, [one]), page(10, 2, [], status=503)],
+        [page(15, 1, [one])],
+        [response("spot_fills", [], 20, body='{"fills": [], "has_next": true}')],
+        [response("spot_fills", [spot_fill()], 25)],
+    )
+    columns = ["poll_ts", "last_page", "lost_pages", "failed_pages", "repeated_fills", "cut_short", "complete"]
+    assert rows_of(gaps(polls), *columns) == [
+        (at(5), 5, 2, 0, 1, False, True),
+        (at(10), 2, 0, 1, 0, False, False),
+        (at(15), 1, 0, 0, 0, True, True),
+        (at(20), 1, 0, 0, 0, True, True),
+    ]
 
 
 def test_a_page_is_confirmed_by_any_trade_of_its_second_at_its_price(spark):

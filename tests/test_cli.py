@@ -8,7 +8,8 @@ import pytest
 
 from fillbook.cli import main
 from fillbook.plans.catalog import named_queries
-from tests.support.tables import at, fill, inverse_poll, journal_read, land_file, response, write_tables
+from tests.support.compare import rows_of
+from tests.support.tables import at, fill, inverse_poll, journal_read, land_file, response, spot_fill, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -43,6 +44,8 @@ def log_level_restored():
         ("screen --landing IN/reads --output OUT --journals", "accepted", 1),
         ("load-feeds --landing IN/polls --output OUT --feeds positions", "positions", 2),
         ("merge-fills --landing IN/polls --tables IN --output OUT", "inverse_fills", 4),
+        ("close-days --landing IN/polls --tables IN --output OUT", "totals", 1),
+        ("archive --landing IN/polls --output OUT", "", 5),
         ("validate-fills --tables IN --output OUT", "", 1),
         ("ledger --tables IN --output OUT", "", 1),
         ("read-journals --landing IN/reads --output OUT", "pages", 1),
@@ -78,6 +81,55 @@ def test_the_outbox_gets_the_entries_of_an_account_that_was_unknown_at_first(spa
     assert spark.read.json(f"{tmp_path}/journal/outbox").count() == 2
 
 
+def test_merges_build_on_each_other_and_feed_the_ledger_and_the_queries(spark, tmp_path):
+    tables, history = write_tables(tmp_path / "tables", inverse_fills=[fill(price=1)]), f"{tmp_path}/history"
+    for day in (2, 3):
+        land_file(tmp_path / f"day{day}", inverse_poll(day * 1440, [fill(day * 1440, price=day)]))
+        main(["merge-fills", "--landing", f"{tmp_path}/day{day}", "--tables", tables, "--output", history])
+    main(["ledger", "--tables", tables, "--history", history, "--output", f"{tmp_path}/ledger"])
+    main(["query", "trade_history", "--tables", tables, "--history", history, "--output", f"{tmp_path}/trades"])
+    for output in ("ledger", "trades"):
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{output}"), "price") == [(1,), (2,), (3,)]
+    assert spark.read.parquet(f"{history}/inverse_fills").count() == 3
+
+
+@pytest.mark.parametrize(
+    ("command", "table", "columns", "expected"),
+    [
+        ("query inverse_trades --symbols ETHUSD XRPUSD --output", "", "symbol", ("ETHUSD",)),
+        ("query inverse_trades --exec-type Liquidation --output", "", "exec_price", (7,)),
+        ("query linear_opening_fills --symbols ETHUSD --output", "", "symbol", ("ETHUSD",)),
+        ("query closed_pnl_for_symbols --symbols ETHUSD --output", "", "pnl_id", (2,)),
+        ("query spot_orders --side SELL --output", "", "side", ("SELL",)),
+        ("backfill --market Perps --exchange Desk --journal", "entries", "market exchange", ("Perps", "Desk")),
+        ("journal-selected spot --side SELL --exchange Desk --journal", "selected", "side exchange", ("Short", "Desk")),
+    ],
+)
+def test_the_caller_chooses_trades_and_labels(spark, tmp_path, command, table, columns, expected):
+    fills = [fill(), fill(symbol="ETHUSD"), fill(price=7, exec_type="Liquidation")]
+    tables = write_tables(
+        tmp_path,
+        inverse_fills=fills,
+        linear_fills=fills,
+        spot_fills=[spot_fill(), spot_fill(side="SELL")],
+        closed_pnl=[{"pnl_id": 1, "symbol": "BTCUSD"}, {"pnl_id": 2, "symbol": "ETHUSD"}],
+        journal_responses=[journal_read({})],
+    )
+    main([*command.split(), f"{tmp_path}/out", "--tables", tables])
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/out/{table}"), *columns.split())) == {expected}
+
+
+def test_the_journal_takes_the_callers_labels(spark, inputs, tmp_path):
+    folders = ["--landing", f"{inputs}/polls", "--journal", str(tmp_path), "--state", f"{tmp_path}/state"]
+    main(["journal", *folders, "--market", "Perps"])
+    assert set(rows_of(spark.read.parquet(f"{tmp_path}/entries"), "market", "exchange")) == {("Perps", "Bybit")}
+
+
+def test_a_query_refuses_an_option_that_it_has_no_use_for():
+    with pytest.raises(SystemExit):
+        main("query price_bars --tables a --side BUY".split())
+
+
 def test_a_stream_takes_no_time_to_start_from():
     with pytest.raises(SystemExit):
         main("journal --landing a --journal b --state c --catch-up --landed-since 2023-01-01".split())

@@ -236,6 +236,16 @@ def test_suggestions_are_naive_bayes_and_ignore_case(spark):
     ]
 
 
+def test_labels_that_never_met_a_word_are_scored_too(spark):
+    model = setups.fit(frame(spark, "notes string, setup string", [("up", "rise")] * 9 + [("odd a b c", "fall")]), 1)
+    pages = frame(spark, "account_id int, page_id int, notes string", [(1, 1, "odd"), (1, 2, "odd odd")])
+    rise, fall = 1 / 14, 2 / 9
+    assert rows_of(setups.with_suggestions(pages, model), "page_id", "suggested", "confidence") == [
+        (1, "rise", pytest.approx(9 * rise / (9 * rise + fall), abs=1e-5)),
+        (2, "fall", pytest.approx(fall**2 / (9 * rise**2 + fall**2), abs=1e-5)),
+    ]
+
+
 def test_every_execution_gets_a_finite_score(spark, folder, ledger):
     rows = rows_of(estimates.unusual_fill_scores(spark, folder), "contract_type", "account_id", "fill_id", "score")
     assert [row[:3] for row in rows] == sorted(zip(ledger.contract_type, ledger.account_id, ledger.fill_id))

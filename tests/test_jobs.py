@@ -68,15 +68,17 @@ def test_merging_the_same_polls_again_changes_no_fill(spark, tmp_path):
     polls = frame(
         spark, "poll_responses", inverse_poll(5, [revised]) + inverse_poll(10, [new, {**revised, "exec_fee": "0.2"}])
     )
-    stored = frame(spark, INVERSE.feed, [kept, kept, revised])
-    table = history.merge_fills(polls, {INVERSE: stored}, str(tmp_path))[INVERSE]
-    merged = rows_of(table.read(), "fill_id", "exec_fee", "action")
-    assert [row[1:] for row in merged] == [("0", "kept"), ("0.2", "updated"), ("0", "inserted")]
+    stored = {INVERSE: frame(spark, INVERSE.feed, [kept, kept, revised])}
+    merged = history.merge_fills(polls, stored, str(tmp_path))
+    first = rows_of(merged.read()[INVERSE], "fill_id", "exec_fee", "* EXCEPT (fill_id, exec_fee)")
+    assert [fee for _, fee in sorted(row[:2] for row in first)] == ["0", "0.2", "0"]
+    actions = rows_of(merged.sightings.read(), "fill_id", "action")
+    assert actions == [(revised["fill_id"], "updated"), (new["fill_id"], "inserted")]
 
     with stopped_at(INVERSE.feed):
-        history.merge_fills(polls, {INVERSE: table.read()}, str(tmp_path))
-    history.merge_fills(polls, {INVERSE: table.read()}, str(tmp_path))
-    assert rows_of(table.read(1), *INVERSE.fields, "landed_ts") == rows_of(table.read(0), *INVERSE.fields, "landed_ts")
+        history.merge_fills(polls, stored, str(tmp_path))
+    history.merge_fills(polls, stored, str(tmp_path))
+    assert rows_of(merged.read()[INVERSE], "fill_id", "exec_fee", "* EXCEPT (fill_id, exec_fee)") == first
 
 
 def test_merging_the_same_polls_again_changes_no_state(spark, tmp_path):
@@ -132,14 +134,22 @@ def test_the_wide_table_has_a_column_for_every_property_of_any_page(spark, tmp_p
     assert rows_of(failed_reads.read()) == [(1, at(5), 1)]
 
 
-def test_properties_beyond_the_widest_table_are_kept_in_a_map(spark):
-    pages = current_pages(check(frame(spark, "journal_responses", [journal_read(PROPERTIES)])))
-    others = rows_of(wide_table(pages, max_columns=1), "page_id", "notes", "map_keys(other_properties)")
-    assert sorted(others) == [
-        ("first", "upper", ["a.b `c`"]),
-        ("second", None, list(PROPERTIES["second"])),
-        ("third", "more", ["Score"]),
-    ]
+def test_no_property_lacks_a_column_and_no_column_depends_on_other_accounts(spark):
+    def read_back(*reads):
+        wide = wide_table(current_pages(check(frame(spark, "journal_responses", reads))))
+        rows = wide.drop("account_id", "created_ts").toArrow().to_pylist()
+        return {row.pop("page_id"): {name: value for name, value in row.items() if value is not None} for row in rows}
+
+    many = {"NOTES": tagged("number", 0), **{f"p{n}": tagged("number", n) for n in range(1, 520)}}
+    together = read_back(journal_read(PROPERTIES), journal_read({"wide": many}, account_id=2))
+    assert sorted(together.pop("wide").values()) == list(range(520))
+    assert together == read_back(journal_read(PROPERTIES))
+
+
+def test_a_load_quarantines_unknown_feeds_and_passes_over_known_ones(spark, tmp_path):
+    land_file(tmp_path / "landing", [response("options", []), response("accounts", [], body="")])
+    stored = intake.load_feeds(spark, f"{tmp_path}/landing", f"{tmp_path}/out", ["positions"])
+    assert rows_of(stored.quarantine.responses.read(), "feed", "reason") == [("options", "unknown_feed")]
 
 
 def test_an_export_replaces_the_one_before(spark, tmp_path):

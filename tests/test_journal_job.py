@@ -3,6 +3,7 @@
 import json
 import os
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -10,10 +11,12 @@ from fillbook.jobs.journaling import Journaler, JournalTables, backfill_journal,
 from fillbook.markets import INVERSE, SPOT
 from fillbook.plans import sql
 from fillbook.plans.journaling import encode_journal_pages
+from fillbook.runtime import matching_paths, session_settings
 from fillbook.sinks.tables import OutOfStepError
 from fillbook.sources.replay import landed
 from fillbook.sources.tables import read_table
 from fillbook.streaming.polls import JournalStream
+from fillbook.trading.changes import judged
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of, sql_rows
 from tests.support.failures import stopped_at
@@ -194,3 +197,32 @@ def test_backfill_appends_what_no_page_covers_once(spark, tmp_path, accounts):
     assert backfill().isEmpty()
     journal = JournalTables(spark, str(tmp_path))
     assert logged(journal.entries) == logged(journal.outbox) == [(None, 2)]
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("streaming", [False, True])
+def test_an_enormous_trade_is_priced_and_stops_no_other_account(spark, run, tmp_path, ansi, streaming):
+    enormous = [fill(price=9999999999, exec_value=9999999999, cross_seq=1) for _ in range(120)]
+    land_file(tmp_path / "landing", inverse_poll(5, enormous) + inverse_poll(5, [A], account_id=2))
+    journaler = Journaler(spark, f"{tmp_path}/journal", f"{tmp_path}/state", markets=[INVERSE])
+    with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
+        if streaming:
+            JournalStream(journaler).start(f"{tmp_path}/landing", None).awaitTermination()
+        else:
+            run()
+    assert rows_of(journaler.journal.entries.read(), "account_id", "entry_price") == [(1, 9999999999), (2, 1)]
+
+
+def test_a_batch_lists_each_table_once_and_reads_only_its_accounts_state(spark, tmp_path):
+    state = frame(spark, "last_logged", [(account, "BYBIT_BTCUSD", at(-9), None) for account in range(1, 6)])
+    journaler = Journaler(spark, f"{tmp_path}/journal", f"{tmp_path}/state", markets=[INVERSE], last_logged=state)
+    journaler.take(frame(spark, "poll_responses", inverse_poll(0, [A])), batch=0)
+    with (
+        patch("fillbook.sinks.tables.matching_paths", wraps=matching_paths) as listing,
+        patch("fillbook.jobs.journaling.judged", wraps=judged) as judging,
+    ):
+        journaler.take(frame(spark, "poll_responses", inverse_poll(5, [A], account_id=3)), batch=1)
+    patterns = [call.args[1] for call in listing.call_args_list]
+    assert len(patterns) == len(set(patterns))
+    assert rows_of(judging.call_args.args[1], "account_id") == [(3,)]
+    assert journaler.last_logged.read().count() == 5

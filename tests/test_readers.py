@@ -10,10 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, record_list
+from fillbook.feeds.responses import check
 from fillbook.functions.json_text import is_json_object
 from fillbook.functions.values import amount, iso_time
+from fillbook.journal.pages import current_pages, decoded_cells
+from fillbook.journal.structure import journal_schemas
 from tests.support.compare import rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, journal_read
 
 
 def mutations(seeds, alphabet, count):
@@ -76,7 +79,8 @@ def test_records_are_found_in_a_body_of_any_shape(spark, feed):
     rng = random.Random(1)
 
     def mostly(usual):
-        return rng.choice([None, 5, "", "x", True, [], [usual], {}, {"x": usual}]) if rng.random() < 0.2 else usual
+        odd = [None, 5, "", "x", True, [], [usual], {}, {"x": usual}, json.dumps(usual)]
+        return rng.choice(odd) if rng.random() < 0.2 else usual
 
     def body():
         records = [mostly({"other": mostly(1), "side": rng.choice(["Buy", 7, None])}) for _ in range(rng.randrange(4))]
@@ -101,3 +105,27 @@ def test_records_are_found_in_a_body_of_any_shape(spark, feed):
     for fields in (None, ("side",)):
         listed = F.transform(record_list(feed, fields), lambda record: record["side"])
         assert not disagreements(spark, texts, listed, sides)
+
+
+def test_a_string_that_holds_json_is_no_record(spark):
+    body = json.dumps({"fills": [json.dumps({"side": "BUY"}), "{}", {"side": "SELL"}]})
+    records = frame(spark, "body string", [(body,)]).select(record_list("spot_fills"))
+    assert rows_of(records) == [([None, None, [("side", "SELL")]],)]
+
+
+def test_bare_numbers_keep_their_spelling_under_any_name(spark):
+    numbers = ["1.50", "0.00000010", "1e5", "-6.10E-05", "-0", "-0.0", "7", '"1.50"', '": 1.50"', r'"\":1.50\\"']
+    names = ["order_id", "", "fee, %", "ends:", r"quote\"", r"slash\\"]
+    texts = [f'{{"fills":[{{"{name}" : {number}, "last":2.0}}]}}' for name in names for number in numbers]
+
+    def as_sent(text):
+        return [list(record.items()) for record in json.loads(text, parse_float=str, parse_int=str)["fills"]]
+
+    assert not disagreements(spark, texts, record_list("spot_fills"), as_sent)
+
+
+def test_a_name_that_a_page_has_twice_counts_once(spark):
+    body = '{"results": [{"id": "p", "properties": {"A": {"number": 1}, "B": {"number": 2}, "A": {"number": 3}}}]}'
+    pages = current_pages(check(frame(spark, "journal_responses", [journal_read({}, body=body)])))
+    assert rows_of(decoded_cells(pages), "name", "number_value") == [("A", 1), ("B", 2)]
+    assert rows_of(journal_schemas(pages), "name", "pages", "missing_pages") == [("A", 1, 0), ("B", 1, 0)]

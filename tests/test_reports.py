@@ -122,3 +122,12 @@ def test_mirrored_accounts_are_grouped_through_a_chain(spark):
     }
     fills = linear(spark, *(fill(minute, account_id=account) for account in minutes for minute in minutes[account]))
     assert rows_of(mirror_groups(fills)) == [(4, 4, 4, 3), (5, 4, 4, 2), (6, 4, 4, 2), (7, 4, 4, 1)]
+
+
+def test_mean_prices_outlast_sums_beyond_any_decimal(spark):
+    most = 9999999999
+    sells = [fill(1, "Sell", most, most, closed_size=most, order_id="o") for _ in range(120)]
+    fills = linear(spark, *(fill(0, "Buy", most, most) for _ in range(120)), *sells)
+    assert_same_rows(rows_of(prices.bars(fills), "mean_price", "volume_usd"), [(1.0 * most, 240.0 * most**2)])
+    assert_same_rows(rows_of(trips.round_trips(fills), "entry_price", "exit_price"), [(1.0 * most, 1.0 * most)])
+    assert_same_rows(rows_of(trips.exits(fills), "exit_price"), [(1.0 * most,)])

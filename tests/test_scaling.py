@@ -10,7 +10,7 @@ from fillbook.analytics.trips import round_trips
 from fillbook.jobs.history import update_ledger
 from fillbook.jobs.journaling import Journaler
 from fillbook.markets import DERIVATIVES
-from fillbook.plans import journaling, reports, trades
+from fillbook.plans import feeds, journaling, reports, trades
 from fillbook.plans.inputs import LEDGER_PATH
 from fillbook.runtime import materialize, session_settings
 from fillbook.sources.tables import read_fills, read_table
@@ -42,7 +42,7 @@ def shuffles(rows):
         (trades.linear_opening_fills, "EqualTo(exec_type,Trade)"),
         (trades.recent_spot_orders, "EqualTo(side,BUY)"),
         (reports.price_bars, "In(exec_type"),
-        (journaling.spot_candidates, "EqualTo(feed,spot_fills)"),
+        (feeds.primary_account, "EqualTo(feed,accounts)"),
     ],
 )
 def test_filters_reach_the_scan(spark, folder, query, pushed):
@@ -63,13 +63,22 @@ def test_a_report_reads_only_the_columns_it_needs(spark, folder):
         (trades.linear_opening_fills, 1),
         (trades.inverse_trades, 2),
         (reports.price_bars, 3),
-        (journaling.derivative_candidates, 8),
+        (journaling.derivative_candidates, 4),
     ],
 )
 def test_shuffles_do_not_creep_in(spark, folder, query, most):
     assert shuffles(query(spark, folder)) <= most
 
 
+@pytest.mark.parametrize("query", [journaling.derivative_candidates, journaling.spot_candidates])
+def test_candidates_read_and_validate_each_body_once_and_shuffle_none(spark, folder, query, capsys):
+    query(spark, folder).explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema") == plan.count("bad_json") == 1
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert shuffled and not any("body#" in columns for columns in shuffled)
+
+
 def test_the_ledger_spares_a_report_its_largest_shuffle(spark, folder, tmp_path):
     from_fills = reports.price_bars(spark, folder)
     with session_settings(spark, {LEDGER_PATH: update_ledger(spark, read_fills(spark, folder), str(tmp_path)).path}):

@@ -20,7 +20,7 @@ from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.failures import stopped_at
 from tests.support.plans import plan_of
-from tests.support.tables import add_to_table, at, fill, inverse_poll, land_file, response
+from tests.support.tables import add_to_table, at, fill, inverse_poll, land_file, response, spot_fill
 
 
 @pytest.fixture(scope="module")
@@ -191,3 +191,13 @@ def test_exits_and_results_meet_across_midnight_whichever_comes_first(spark, tmp
         load(tmp_path, inverse_fills=[closing], closed_pnl=[result])
         stream.start(str(tmp_path), every=None).awaitTermination()
     assert rows_of(stream.exits.read(), "order_id", "pnl_id") == [("o0", 0), ("o1", 1)]
+
+
+def test_a_load_that_is_days_behind_still_reaches_the_windows_or_the_late_table(spark, tmp_path):
+    stream, now = tables.VolumeWindowStream(spark, f"{tmp_path}/out"), 3 * 1440
+    behind, late = fill(0), fill(0, landed_ts=at(61))
+    for fills in ([fill(now)], [fill(now + 1)], [behind, late, behind]):
+        load(tmp_path, inverse_fills=fills, linear_fills=fills, spot_fills=[spot_fill(now)])
+        stream.start(str(tmp_path), every=None).awaitTermination()
+    assert rows_of(stream.windows.read(), "sum(executions) / 4") == [(9,)]
+    assert rows_of(stream.late.read(), "fill_id") == [(late["fill_id"],)] * 2

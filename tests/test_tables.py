@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from fillbook import runtime
-from fillbook.sinks.tables import AppendTable, KeyedTable, OutOfStepError, VersionedTable
+from fillbook.sinks.tables import AppendTable, KeyedTable, OutOfStepError, VersionedTable, of_accounts_in
 from tests.support.compare import rows_of
 from tests.support.tables import frame
 
@@ -130,3 +130,26 @@ def test_all_actions_end_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         runtime.together(spark, lambda: 1 / 0, lambda: done.append(spark.range(5).count()))
     assert done == [5]
+
+
+def test_compaction_changes_no_row_and_makes_the_small_parts_obsolete(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA)
+    for batch in range(7):
+        table.append(frame(spark, SCHEMA, [(batch, "a")]), batch)
+        if batch in (3, 6):
+            table.compact()
+    table.append(frame(spark, SCHEMA, [(6, "again")]), 6)
+    table.append_new(frame(spark, SCHEMA, [(0, "again"), (7, "a")]), ["key"])
+    assert rows_of(table.read()) == [(key, "a") for key in range(8)]
+
+    obsolete = table.obsolete_parts()
+    assert [(part.number, part.kind) for part in obsolete] == [(batch, "batch") for batch in reversed(range(6))]
+    for part in obsolete:
+        shutil.rmtree(part.path)
+    assert rows_of(table.read()) == [(key, "a") for key in range(8)]
+
+
+@pytest.mark.parametrize("accounts", [0, 2, 1500])
+def test_a_table_is_narrowed_to_any_number_of_accounts(spark, accounts):
+    narrow = of_accounts_in(spark.range(accounts).selectExpr("id * 2 AS account_id"))
+    assert narrow(spark.range(4000).toDF("account_id")).count() == accounts
