@@ -50,11 +50,7 @@ def record_list(feed: str, fields: tuple[str, ...] | None = None) -> Column:
 
     A record is a map of all its fields or, which parses faster, a struct of just the given ``fields``.
     """
-    body = keep_all_digits("body")
-    record = "map<string,string>" if fields is None else f"struct<{','.join(f'{name}:string' for name in fields)}>"
-    if feed == "positions":
-        return json_list(body, FEEDS[feed], f"struct<data:{record}>")["data"]
-    return json_list(body, FEEDS[feed], record)
+    return _records_in(keep_all_digits("body"), feed, fields)
 
 
 def listed(replies: DataFrame, feed: str, fields: tuple[str, ...] | None = None) -> DataFrame:
@@ -74,7 +70,8 @@ def listed_fills(replies: DataFrame, markets: Collection[Market], *also: str) ->
     Each has its ``contract_type``, its place in the poll, and the replies' columns named in ``also``.
     """
     feeds = [market.feed for market in markets]
-    return as_fills(replies.where(F.col("feed").isin(feeds)), _records_of(feeds, _fields_of(markets)), markets, *also)
+    parsed = _with_records(replies.where(F.col("feed").isin(feeds)), F.lit(True), feeds, _fields_of(markets))
+    return as_fills(parsed, F.col("records"), markets, *also)
 
 
 def as_fills(responses: DataFrame, records: Column, markets: Collection[Market], *also: str) -> DataFrame:
@@ -100,8 +97,7 @@ def with_trading_records(checked: DataFrame, markets: Collection[Market]) -> Dat
     if "records" in checked.columns:
         return checked
     feeds = [market.feed for market in markets] + ["positions"] * any(market.is_derivative for market in markets)
-    records = _records_of(feeds, (*_fields_of(markets), "position_value"))
-    return with_parsed(checked, records=F.when(F.isnull("fault"), records))
+    return _with_records(checked, F.isnull("fault"), feeds, (*_fields_of(markets), "position_value"))
 
 
 def position_records(replies: DataFrame) -> DataFrame:
@@ -200,8 +196,22 @@ def _fields_of(markets: Collection[Market]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(field for market in markets for field in market.fields))
 
 
-def _records_of(feeds: Iterable[str], fields: tuple[str, ...]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed, record_list(feed, fields)) for feed in feeds))
+def _records_in(body: Column | str, feed: str, fields: tuple[str, ...] | None) -> Column:
+    record = "map<string,string>" if fields is None else f"struct<{','.join(f'{name}:string' for name in fields)}>"
+    if feed == "positions":
+        return json_list(body, FEEDS[feed], f"struct<data:{record}>")["data"]
+    return json_list(body, FEEDS[feed], record)
+
+
+def _with_records(responses: DataFrame, usable: Column, feeds: list[str], fields: tuple[str, ...]) -> DataFrame:
+    """Numbers are quoted in a step of its own, which keeps that expression out of every feed's parser."""
+    quoted = with_parsed(responses, records=F.when(usable & F.col("feed").isin(feeds), keep_all_digits("body")))
+    return with_parsed(quoted, records=_parser_of(tuple(feeds), fields))
+
+
+@cache
+def _parser_of(feeds: tuple[str, ...], fields: tuple[str, ...]) -> Column:
+    return F.coalesce(*(F.when(F.col("feed") == feed, _records_in("records", feed, fields)) for feed in feeds))
 
 
 def _typed_fills(elements: DataFrame, market: Market, time: Mapping[str, Column]) -> DataFrame:

@@ -15,7 +15,7 @@ STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **ANY
 # A member name that no sender can know.
 _END = f"end_{uuid.uuid4().hex}"
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # The bare numbers that would come out of ``from_json`` spelled differently: all but plain whole ones.
 _RESPELLED = r"(?:-?[0-9]++[.eE][-+0-9eE]++|-0)"
 # Everything up to the next member with such a value. Strings are passed whole, so text inside them cannot match.

@@ -18,7 +18,7 @@ from fillbook.feeds.responses import check, replies, with_bodies_of
 from fillbook.journal.entries import Labels, addressed, entries, page_requests, unjournaled
 from fillbook.journal.selections import Selection, selected_entries
 from fillbook.markets import MARKETS, SPOT, Market
-from fillbook.runtime import cached, materialize, together
+from fillbook.runtime import materialize, together
 from fillbook.sinks.quarantine import Quarantine
 from fillbook.sinks.tables import (
     BY_ACCOUNT,
@@ -113,16 +113,14 @@ class Journaler:
         self._carry_out()
         if self.journal.entries.next_number("batch") > self.last_logged.next_number():
             raise OutOfStepError(f"{self.journal.entries.path} was not written with state {self.last_logged.path}")
-        with cached(with_bodies_of(with_trading_records(check(responses), self._markets), [])) as checked:
-            quarantine = self.journal.quarantine
-            work = [
-                lambda: self._log(checked, in_landing_order=batch is not None),
-                lambda: quarantine.add_responses(checked, batch=batch),
-            ]
-            if SPOT in self._markets:
-                rejected = {SPOT.feed: rejected_spot_fills(replies(checked))}
-                work.append(lambda: quarantine.add_records(checked, rejected, batch))
-            together(self.spark, *work)
+        checked = materialize(with_bodies_of(with_trading_records(check(responses), self._markets), []))
+        quarantine = self.journal.quarantine
+
+        def reject_spot_fills() -> None:
+            quarantine.add_records(checked, {SPOT.feed: rejected_spot_fills(replies(checked))}, batch)
+
+        work = [partial(self._log, checked, batch is not None), partial(quarantine.add_responses, checked, batch=batch)]
+        together(self.spark, *work, *([reject_spot_fills] if SPOT in self._markets else []))
 
     def _log(self, checked: DataFrame, in_landing_order: bool) -> None:
         state = self.last_logged.read(narrow=of_accounts_in(checked))

@@ -18,6 +18,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, frame: stacked.unionByName(frame, allowMissingColumns=True), frames)
 
 
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Deal out a plain scan that has too few splits to keep half the cores busy. A large input is left as it is."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
 def conform(rows: DataFrame, schema: str, **sources: str) -> DataFrame:
     """Exactly the columns of ``schema``, cast to its types. ``sources`` give SQL for those not in ``rows``."""
     fields = StructType.fromDDL(schema)

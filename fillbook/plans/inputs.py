@@ -8,6 +8,7 @@ from fillbook.feeds.responses import check
 from fillbook.jobs.history import read_ledger
 from fillbook.journal.pages import current_pages
 from fillbook.markets import MARKETS, Market
+from fillbook.operators.rows import on_all_cores
 from fillbook.sources.tables import read_fills, read_table
 from fillbook.trading.fills import ExecutionSource
 
@@ -22,7 +23,7 @@ def read_executions(spark: SparkSession, folder: str, markets: Collection[Market
 
 def read_checked_polls(spark: SparkSession, folder: str) -> DataFrame:
     """The stored responses of the venues, each with its ``fault``."""
-    return check(read_table(spark, folder, "poll_responses"))
+    return check(on_all_cores(read_table(spark, folder, "poll_responses")))
 
 
 def read_checked_journals(spark: SparkSession, folder: str) -> DataFrame:

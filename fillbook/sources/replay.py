@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.responses import POLL, arrivals
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.operators.rows import union_all
+from fillbook.operators.rows import on_all_cores, union_all
 from fillbook.runtime import temporary_folder, together
 from fillbook.sources.landing import land
 from fillbook.sources.tables import read_table, table_path
@@ -25,7 +25,7 @@ DEFAULT_WAVES = 2
 def landed(responses: DataFrame) -> Iterator[str]:
     """Land archived responses all at once, in a folder that lasts as long as the block."""
     with temporary_folder(responses.sparkSession, "landing") as landing:
-        land(responses, landing)
+        land(on_all_cores(responses), landing)
         yield landing
 
 

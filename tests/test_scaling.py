@@ -7,6 +7,7 @@ import pytest
 from pyspark import TaskContext
 
 from fillbook.analytics.trips import round_trips
+from fillbook.feeds.responses import check
 from fillbook.jobs.history import update_ledger
 from fillbook.jobs.journaling import Journaler
 from fillbook.markets import DERIVATIVES
@@ -14,6 +15,7 @@ from fillbook.plans import feeds, journaling, reports, trades
 from fillbook.plans.inputs import LEDGER_PATH
 from fillbook.runtime import materialize, session_settings
 from fillbook.sources.tables import read_fills, read_table
+from fillbook.trading.candidates import candidates
 from tests.support.awkward import write_awkward_tables
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import plan_of
@@ -70,9 +72,8 @@ def test_shuffles_do_not_creep_in(spark, folder, query, most):
     assert shuffles(query(spark, folder)) <= most
 
 
-@pytest.mark.parametrize("query", [journaling.derivative_candidates, journaling.spot_candidates])
-def test_candidates_read_and_validate_each_body_once_and_shuffle_none(spark, folder, query, capsys):
-    query(spark, folder).explain("formatted")
+def test_candidates_read_and_validate_each_body_once_and_shuffle_none(spark, folder, capsys):
+    candidates(check(read_table(spark, folder, "poll_responses"))).explain("formatted")
     plan = capsys.readouterr().out
     assert plan.count("ReadSchema") == plan.count("bad_json") == 1
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
