@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fillbook.llm.batches import releasing_shuffles
+from fillbook.llm.batches import lean_jobs
 from fillbook.llm.decontamination import decontaminate
 from fillbook.llm.jaccard_join import drop_near_duplicates
 from fillbook.llm.quality import keep_good
@@ -57,7 +57,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each reading what the last one wrote to shared storage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with temporary_folder(spark, "corpus") as folder, releasing_shuffles(spark):
+    with temporary_folder(spark, "corpus") as folder, lean_jobs(spark):
         for name, stage in STAGES:
             result = stage(spark, docs, sf_dir)
             result.write.parquet(f"{folder}/{name}")

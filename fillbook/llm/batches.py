@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,9 @@ def map_batches(
     layout = to_arrow_schema(fields)
 
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_typed(columns, layout) for columns in function(batches) if len(columns[0]))
+        if (first := next(batches, None)) is not None:
+            yield from (_typed(columns, layout) for columns in function(chain([first], batches)) if len(columns[0]))
+            _return_memory()
 
     return rows.mapInArrow(typed, fields)
 
@@ -90,6 +93,7 @@ def text_struct(function: Callable[[pa.Array], Columns], schema: str, text: Colu
         for texts in batches:
             for part in text_slices(texts):
                 yield _typed(function(texts[part]), layout).to_struct_array()
+        _return_memory()
 
     # The optimizer would otherwise copy the call into every filter on its result.
     return F.arrow_udf(compute, fields).asNondeterministic()(text)
@@ -103,9 +107,22 @@ def free_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, Spark frees a job's shuffle files when the job ends. For jobs whose results are stored."""
-    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def lean_jobs(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Python gets small batches, and a job's shuffle files are freed when it ends.
+
+    For jobs whose results are stored or collected.
+    """
+    settings = {
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES),
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    return session_settings(spark, settings)
+
+
+def _return_memory() -> None:
+    """Workers outlive their tasks, and allocators would keep what the largest task so far had needed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def _typed(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.articles import article_blocks, readable_blocks
-from fillbook.llm.batches import Columns, map_batches, map_texts, releasing_shuffles
+from fillbook.llm.batches import Columns, lean_jobs, map_batches, map_texts
 from fillbook.llm.dom import Block, Page
 from fillbook.llm.tree_matching import Layout, align, from_json, layout_of, merge_layouts, to_json
 from fillbook.operators.joins import join_hot_keys, lookup_table
@@ -57,7 +57,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 4, template_layouts: int
     with it and counted, copies of an article once; elements that it lacks count as varying. Only outlines
     and digests are shuffled, and a large host's pages never meet in one task.
     """
-    with releasing_shuffles(pages.sparkSession):
+    with lean_jobs(pages.sparkSession):
         outlines = _outlines(_with_host(pages).where("host IS NOT NULL").select("host", "html"))
         outlines = materialize(first_per_key(outlines, ["host", "article"], ["layout", "blocks"]))
         layouts = outlines.groupBy("host", "layout").agg(F.count("*").alias("pages"))

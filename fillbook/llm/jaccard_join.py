@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import list_array, list_sums, mix
-from fillbook.llm.batches import Columns, free_name, map_texts, releasing_shuffles
+from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts
 from fillbook.llm.chosen_path import TOKENS, ChosenPath, find_leaves, min_hash_tokens
 from fillbook.llm.tiles import screen, tile_members, verify
 from fillbook.llm.words import Sets, Words
@@ -40,7 +40,7 @@ def similarity_classes(
     """
     search = ChosenPath(threshold, recall, bucket_rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         signed = materialize(_least_per_key(_signatures(texts, shingle_words), ["doc_id"], "n_rows"))
         sets = materialize(_least_per_key(signed.where("size > 0").drop("n_rows"), _SET_KEY, "copies"))
         leaves = find_leaves(sets.select("doc_id", "size", "tokens"), search)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import bounds_of, owners, ranges
-from fillbook.llm.batches import Columns, free_name, map_texts, text_bytes
+from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts, text_bytes
 from fillbook.llm.bin_slack import pack_lengths
 from fillbook.llm.pretokens import Memo, PreTokenizer
 from fillbook.runtime import materialize_and_measure
@@ -66,7 +66,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_rows: int = 65_536) -> Da
         return pa.table({row: pool[row], "sequence_id": (pool["pool"][0].as_py() << 32) + bins, "offset": offsets})
 
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-    numbered, size = materialize_and_measure(numbered)
+    with lean_jobs(pieces.sparkSession):
+        numbered, size = materialize_and_measure(numbered)
     pool = F.pmod(F.xxhash64(row), F.lit(max(1, ceil(size / pool_rows)))).alias("pool")
     pools = numbered.where(F.col("length").between(1, capacity)).select(row, "length", pool).groupBy("pool")
     places = pools.applyInArrow(pack, f"{row} BIGINT, sequence_id BIGINT, offset BIGINT")

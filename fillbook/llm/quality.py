@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.llm.batches import Columns, free_name, map_texts, releasing_shuffles, text_struct
+from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts, text_struct
 from fillbook.llm.boosting import Boosting, Forest
 from fillbook.llm.examples import labelled_examples
 from fillbook.llm.text_statistics import text_statistics
@@ -28,7 +28,7 @@ def train_quality(
 
     names = list(text_statistics(pa.array([], pa.string())))
     schema = ", ".join(["doc_id BIGINT", "quality INT", *(f"`{name}` DOUBLE" for name in names)])
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         examples = labelled_examples(docs, labels, ["quality"], max_rows)
         table = map_texts(examples, describe, schema).toArrow().sort_by("doc_id")
     return boosting.fit(np.column_stack([table[name].to_numpy() for name in names]), table["quality"].to_numpy())

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import owners, run_bounds
-from fillbook.llm.batches import Columns, free_name, map_groups, map_texts, numbers, releasing_shuffles
+from fillbook.llm.batches import Columns, free_name, lean_jobs, map_groups, map_texts, numbers
 from fillbook.llm.passages import EXCERPT_ORDER, REQUESTS, SIGNED, VERDICTS, PassageSearch
 from fillbook.llm.spans import SPANS, cut_documents, merge_ranges, span_lists
 from fillbook.operators.joins import lookup_table
@@ -42,7 +42,7 @@ def with_repeated_spans(docs: DataFrame, column: str = "spans", search: PassageS
     source; of different texts under one id, only one gets spans. No rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         windows = _linked_to_earliest(texts, search.sign_windows)
         requests = materialize(map_groups(windows, ["doc_id"], search.join_intervals, REQUESTS, ["source_id"]))
         excerpts = _fetched(requests, texts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import bounds_of, list_array, list_sums, owners
-from fillbook.llm.batches import Columns, map_texts, releasing_shuffles
+from fillbook.llm.batches import Columns, lean_jobs, map_texts
 from fillbook.llm.pretokens import PreTokenizer
 from fillbook.operators.joins import join_hot_keys
 from fillbook.runtime import materialize
@@ -33,7 +33,7 @@ def count_tokens(
     ignored, and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    with releasing_shuffles(docs.sparkSession):
+    with lean_jobs(docs.sparkSession):
         sample = texts.sample(min(1.0, sample_rows / max(texts.count(), 1)), seed=0)
         common = _piece_counts(_most_frequent(sample, tokenizer_json, common_pre_tokens), tokenizer_json).toArrow()
         partial = _count_common(texts, tokenizer_json, common)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import owners, ranges
 from fillbook.llm.ball_tree import NO_SCORE, BallTree
-from fillbook.llm.batches import releasing_shuffles
+from fillbook.llm.batches import lean_jobs
 from fillbook.operators.rows import first_per_key, no_rows, top_per_key, with_parsed
 from fillbook.runtime import materialize, materialize_and_measure
 
@@ -53,7 +53,7 @@ def top_inner_products(
         raise ValueError("k must be at least 1")
     spark = queries.sparkSession
     best = no_rows(spark, f"{_MATCHES}, rank INT")
-    with releasing_shuffles(spark):
+    with lean_jobs(spark):
         candidates, shards = _dealt(candidates, "shard", shard_rows)
         queries, blocks = _dealt(queries, "block", block_rows)
         searched = 0

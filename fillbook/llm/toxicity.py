@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import KeyIndex, list_array, owners
-from fillbook.llm.batches import Columns, map_texts, numbers, releasing_shuffles, text_struct
+from fillbook.llm.batches import Columns, lean_jobs, map_texts, numbers, text_struct
 from fillbook.llm.linear import SparseColumn, fit_logistic, margins_of, sigmoid
 from fillbook.llm.words import ALPHANUMERIC, Words
 from fillbook.runtime import materialize
@@ -71,7 +71,7 @@ def train_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3)
     examples = examples.select("doc_id", "text", labels).withColumns(
         {"fold": F.pmod(F.hash("doc_id"), F.lit(folds)), "positive": F.array_max("labels")}
     )
-    with releasing_shuffles(examples.sparkSession):
+    with lean_jobs(examples.sparkSession):
         examples = materialize(examples)
         candidates = _candidate_terms(examples.where("positive = 1"))
         counts = _document_counts(examples, candidates, folds)
