@@ -77,7 +77,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> Da
 
 
 def _automata(benchmark: DataFrame, window: int, automaton_bytes: int) -> Iterator[tuple[SuffixAutomaton, pa.Array]]:
-    """At least one automaton, with the ids of its items. Executors build them and the driver takes one at a time."""
+    """At least one automaton, with the ids of its items. Executors build them; they are collected one at a time."""
 
     def build(items: pa.Table) -> pa.Table:
         automaton = SuffixAutomaton(Words(items["text"].combine_chunks(), ALPHANUMERIC), window)

@@ -42,6 +42,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits already lie beyond Unicode, and Python refuses to read thousands.
+_NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _CLOSERS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _UNSHOWN}
 
 
@@ -120,7 +122,7 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        self._texts.append(unescape(text))
+        self._texts.append(unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         if self._in_link:
             self._linked += len(self._texts[-1].strip())
 

@@ -8,7 +8,7 @@ content, and how much they hold on average tells which of them is the article.
 import hashlib
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -102,6 +102,9 @@ class _Extractor:
             for block, slot in slotted
             if slot not in wrapper.constant_slots and (slot, _digest(block.text)) not in wrapper.constant_texts
         ]
+        # If the article's own headline is constant, the host's pages are versions of it and show no template.
+        if _has_headline(blocks) and not _has_headline(block for block, _ in varying):
+            return _by_markup(blocks)
         sharing = Counter(slot for _, slot in varying)
         weights = [
             wrapper.varying[slot] / sharing[slot] if slot in wrapper.varying else block.unlinked
@@ -114,6 +117,11 @@ def _by_markup(blocks: list[Block]) -> list[Block]:
     return article_blocks(blocks, [block.unlinked for block in blocks])
 
 
+def _has_headline(blocks: Iterable[Block]) -> bool:
+    headlines = (block.element for block in blocks if block.element.tag == "h1")
+    return any(outer.tag == "article" for headline in headlines for outer in headline.lineage())
+
+
 def _with_host(pages: DataFrame) -> DataFrame:
     pages = pages.selectExpr("bigint(page_id) AS page_id", "string(url) AS url", "string(html) AS html")
     return pages.withColumn("host", F.nullif(F.regexp_extract(F.lower(F.trim("url")), _HOST, 1), F.lit("")))

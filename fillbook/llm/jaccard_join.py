@@ -14,7 +14,7 @@ from fillbook.llm.tiles import screen, tile_members, verify
 from fillbook.llm.words import Sets, Words
 from fillbook.operators.components import connected_components
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.operators.rows import first_per_key
+from fillbook.operators.rows import first_per_key, top_per_key
 from fillbook.runtime import materialize, materialize_and_measure
 
 # 128 bits that are equal for equal sets of shingles.
@@ -66,7 +66,8 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
     kept = listed(classes, "anti")
     if n_repeated:
-        kept = kept.union(first_per_key(listed(classes.where("class_id = doc_id"), "semi"), ["doc_id"], ["text"]))
+        repeated = listed(classes.where("class_id = doc_id"), "semi")
+        kept = kept.union(top_per_key(repeated, ["doc_id"], ["text"], 1, key).drop(key))
     return kept
 
 

@@ -55,7 +55,7 @@ _BYTE_LETTERS = np.where(_UNPRINTABLE, 255 + np.cumsum(_UNPRINTABLE), np.arange(
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
-    """The JSON of a ``tokenizers`` file in ``folder``, by default ``$TOKENIZER_DIR``. Only the driver reads it."""
+    """The JSON of a ``tokenizers`` file in ``folder``, by default ``$TOKENIZER_DIR``. Executors need no copy."""
     return Path(folder or os.environ.get("TOKENIZER_DIR", "."), name).read_text(encoding="utf-8")
 
 

@@ -3,7 +3,8 @@ WITH RECURSIVE words AS (
         translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x20]+') AS w
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(w[i:i + 4], ' ') FOR i IN range(1, greatest(len(w) - 3, 2))]) AS shingle
     FROM words WHERE len(w) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS size FROM shingles GROUP BY doc_id

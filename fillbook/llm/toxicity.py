@@ -64,8 +64,9 @@ def train_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3)
 
     A later model learns from probabilities that the earlier ones gave to rows outside their training
     folds, so it trusts them only as far as they hold on new texts. Which terms are telling is decided
-    within each training fold as well. Executors count the terms, and only the telling ones reach the
-    driver. A category without positives scores near 0, and without any example all score 0.5.
+    within each training fold as well. Executors count the terms, and only the telling ones are
+    collected. A category without positives scores near 0, and without any example all score 0.5.
+    A null label counts as 0, repeated examples each count, and other columns are ignored.
     """
     labels = F.array(*(F.coalesce(F.col(name).cast("int"), F.lit(0)) for name in categories)).alias("labels")
     examples = examples.select("doc_id", "text", labels).withColumns(
@@ -95,7 +96,10 @@ def train_chain(examples: DataFrame, categories: Sequence[str], folds: int = 3)
 
 
 def toxicity_scores(chain: Chain, text: Column) -> Column:
-    """A struct with the probability of each category for a whole text. Null is scored as empty."""
+    """A struct with the probability of each category for a whole text. Null is scored as empty.
+
+    Equal texts score alike, and no row or other column is touched.
+    """
     return text_struct(chain.predict, ", ".join(f"`{name}` DOUBLE" for name in chain.categories), text.cast("string"))
 
 

@@ -16,7 +16,9 @@ from tests.support.compare import assert_same_rows, rows_of
 
 DOCS = "doc_id BIGINT, text STRING"
 # Names that the operators use for their results or their working columns, and one that needs quoting.
-CLASHING = "score spans overlap overlap_hits spans_doc_id listed_id class_id size key start end row piece Rank a.b".split()
+CLASHING = """
+    score spans overlap overlap_hits spans_doc_id listed_id class_id size key start end row piece Rank _rank a.b
+""".split()
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str = DOCS) -> DataFrame:

@@ -73,8 +73,9 @@ def test_the_quality_filter_keeps_prose_with_all_its_columns(spark):
 def test_without_examples_every_text_scores_a_half(spark):
     docs, labels = frame(spark, [(1, "some text"), (2, None)]), frame(spark, [], LABELS)
     chain = train_chain(labelled_examples(docs, labels, ["quality"], 10), ["quality"])
-    scores = [quality_score(train_quality(docs, labels), F.col("text")), toxicity_scores(chain, F.col("text"))["quality"]]
-    assert rows_of(docs.select(scores[0].alias("a"), scores[1].alias("b"))) == [(0.5, 0.5)] * 2
+    by_trees = quality_score(train_quality(docs, labels), F.col("text")).alias("by_trees")
+    by_chain = toxicity_scores(chain, F.col("text"))["quality"].alias("by_chain")
+    assert rows_of(docs.select(by_trees, by_chain)) == [(0.5, 0.5)] * 2
 
 
 def test_cues_split_only_toxic_texts_into_categories(spark):

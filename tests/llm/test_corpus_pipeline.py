@@ -14,7 +14,8 @@ from tests.support.compare import rows_of
 def empty_tables(data_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
     for name in ("documents", "labels", "benchmark", "pages", "embeddings"):
-        pq.write_table(pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet").empty_table(), folder / f"{name}.parquet")
+        schema = pq.read_schema(data_dir / "sf0.001" / f"{name}.parquet")
+        pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
 
 

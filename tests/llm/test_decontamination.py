@@ -27,7 +27,11 @@ def as_words(texts: list[str]) -> Words:
 
 
 @settings(deadline=None, database=None, max_examples=400)
-@given(st.lists(st.text("abc", max_size=9), max_size=5), st.lists(st.text("abcd", max_size=20), max_size=3), st.integers(1, 5))
+@given(
+    items=st.lists(st.text("abc", max_size=9), max_size=5),
+    texts=st.lists(st.text("abcd", max_size=20), max_size=3),
+    window=st.integers(1, 5),
+)
 def test_the_automaton_finds_every_occurrence_of_every_window(items, texts, window):
     automaton, streamed = SuffixAutomaton(as_words(items), window), as_words(texts)
     first, stop, states = automaton.occurrences(streamed)

@@ -46,13 +46,14 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ("<header><h1>Site</h1></header><article><header><h1>A</h1></header>b<aside>c</aside></article>d", ["A", "b"]),
         ("<article><h1>A</h1><p>b</p><div id='readerComments'><article>long comment</article></div>", ["A", "b"]),
         ("<div class='with-sidebar'><h1>A</h1><p>body</p><form>Mail</form><p hidden>x</div>", ["A", "body"]),
-        ("<div><h1>A</h1><div><p>the body</p><ul><li>x<li>y</ul></div><div><p>more</p></div>", ["A", "the body", "x", "y"]),
-        ("<main><h1>A</h1><section><p>first part</section><section><p>next</section></main>", ["A", "first part", "next"]),
+        ("<div><h1>A</h1><div><p>body</p><ul><li>x<li>y</ul></div><div><p>more</p></div>", ["A", "body", "x", "y"]),
+        ("<main><h1>A</h1><section><p>first</section><section><p>next</section></main>", ["A", "first", "next"]),
         ("plain text", ["plain text"]),
         ("<p>cut off <a href='", ["cut off"]),
         ("<div>" * 5000 + "deep", ["deep"]),
+        (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_single_page_is_read_by_its_markup(source, expected):
     assert by_markup(source) == expected
@@ -81,6 +82,12 @@ def test_what_a_host_repeats_is_template_even_without_any_hint_in_the_markup(spa
     assert texts == [(n, unmarked_page(n)[1]) for n in range(30)]
 
 
+def test_a_host_of_nothing_but_versions_of_one_article_keeps_it_whole(spark):
+    version = "<article><h1>Same</h1><p>story</p><p>version {}</p></article>"
+    pages = frame(spark, [(n, "http://example.org/", version.format(n)) for n in range(6)], PAGES)
+    assert rows_of(extract_main_text(pages), "text") == [(f"Same\n\nstory\n\nversion {n}",) for n in range(6)]
+
+
 def test_odd_rows(spark):
     copy, long = "<nav>{}</nav><article><h1>Same</h1><p>story</p></article>", prose(300_000, "long")
     rows = [(n, "http://copies.example.org/", copy.format(n), "Same\n\nstory") for n in range(30)]

@@ -22,9 +22,10 @@ from tests.llm.support import assert_clashing_columns_kept, frame, prose, with_c
 from tests.support.compare import rows_of
 
 BYTES, WORDS = queries.COUNTING_TOKENIZER, queries.PACKING_TOKENIZER
-TRICKY = [*" '\n\tsdé1²!Σİ語\0\x1c\x85\xa0́　😀", "  ", "'re", "'LL", "'ve", "<|endoftext|>", "<|ENDOFTEXT|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12).map("".join), max_size=5)
-ODD_ROWS = [(1, None), (2, ""), (3, "It's  <|endoftext|>\n\n"), (3, "other"), (None, "x" * 5_000), (4, prose(30_000, 4))]
+TRICKY = [*" '\n\tsdé1²!Σİ語😀\0\x1c\x85\xa0́　", "  ", "'re", "'LL", "'ve", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS = st.sampled_from(TRICKY) | st.characters(codec="utf-8")
+TEXTS = st.lists(st.lists(FRAGMENTS, max_size=12).map("".join), max_size=5)
+ODD_ROWS = [(1, None), (2, ""), (3, "It's  <|endoftext|>\n\n"), (3, "b"), (None, "x" * 5_000), (4, prose(30_000, 4))]
 
 
 @cache

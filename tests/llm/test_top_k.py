@@ -50,9 +50,10 @@ def test_waves_over_shards_and_blocks_lose_nothing_when_a_third_are_copies(spark
 def test_odd_rows(spark):
     rows = [(1, [0.5, -0.001]), (1, [0.5, -0.001]), (2, [1.0]), (3, []), (None, [1.0]), (4, None), (5, [None, 1.0])]
     rows += [(6, [float("nan")]), (7, [float("-inf")]), (8, [3e38]), (9, [1e9])]
-    vectors = frame(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>").withColumn("vector", quantize(F.col("embedding")))
-    vectors = with_clashing_columns(vectors)
-    assert rows_of(top_inner_products(vectors, vectors, 5)) == brute_force({1: [128, -1], 2: [256], 3: []}, [1, 2, 3], 5)
+    vectors = with_clashing_columns(frame(spark, rows, "vec_id BIGINT, embedding ARRAY<FLOAT>"))
+    vectors = vectors.withColumn("vector", quantize(F.col("embedding")))
+    usable = {1: [128, -1], 2: [256], 3: []}
+    assert rows_of(top_inner_products(vectors, vectors, 5)) == brute_force(usable, list(usable), 5)
     assert rows_of(top_inner_products(vectors, vectors.limit(0), 5)) == []
 
 

@@ -58,8 +58,8 @@ def test_spans_are_cut_by_bytes(spark):
 
 def test_groups_arrive_whole_and_sorted_however_batches_cut_them(spark):
     def describe(batch):
-        groups = [(key, [n for _, n in rows]) for key, rows in groupby(zip(*numbers(batch, "key", "id")), lambda r: r[0])]
-        return list(zip(*groups))
+        groups = groupby(zip(*numbers(batch, "key", "id")), lambda row: row[0])
+        return list(zip(*((key, [n for _, n in rows]) for key, rows in groups)))
 
     rows = spark.range(100).selectExpr("bigint(sqrt(id)) AS key", "id")
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
