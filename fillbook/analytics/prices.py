@@ -14,7 +14,7 @@ from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.ordered import latest, ordered_groups
 from fillbook.operators.ranges import range_extremes
 from fillbook.operators.rows import with_parsed
-from fillbook.operators.temporal import SWEEP_ORDER, for_probes, in_force, probes_only, self_sweep_events
+from fillbook.operators.temporal import SWEEP_ORDER, for_probes, in_force, one_event_each, self_sweep_events
 from fillbook.runtime import materialize
 from fillbook.trading.fills import FILL_KEY, FILL_ORDER, HOLDING, INSTRUMENT, ExecutionSource, executions
 
@@ -46,18 +46,21 @@ def slippage(fills: ExecutionSource, lookback: timedelta = HOUR) -> DataFrame:
     One sweep totals the whole market and one the account's own fills; the peers are the exact difference.
     """
     trades = executions(fills, "instrument", "is_buy", "opening", "price", "quantity", "fill_ts")
-    at = F.unix_micros("fill_ts")
-    events = self_sweep_events(trades, F.when(F.col("opening"), at), at, at + micros(lookback))
-    events = events.withColumn("fill_id", for_probes("fill_id")).drop("opening", "fill_ts")
+
+    def as_events(rows: DataFrame) -> DataFrame:
+        at = F.unix_micros("fill_ts")
+        events = self_sweep_events(rows, F.when(F.col("opening"), at), at, at + micros(lookback))
+        return events.withColumn("fill_id", for_probes("fill_id"))
+
     totals = {"fills": in_force(F.lit(1)), "size": in_force("quantity"), "value": in_force(F.expr("price * quantity"))}
     answer = for_probes(F.expr(f"struct(fills, size, CAST(value AS {PRODUCT}) AS value)"))
     for name, keys in {"market": INSTRUMENT, "own": HOLDING}.items():
-        swept = ordered_groups(events, keys, SWEEP_ORDER).running(**totals).rows()
-        events = swept.withColumn(name, answer).drop(*totals)
+        swept = ordered_groups(trades, keys, SWEEP_ORDER, as_events).running(**totals).rows()
+        trades = one_event_each(swept.withColumn(name, answer).drop(*totals), "opening")
 
     peer_price = ratio(F.expr("market.value - own.value"), F.expr("market.size - own.size"))
     return (
-        probes_only(events)
+        trades.where("opening")
         .withColumns({"peers": F.expr("market.fills - own.fills"), "peer_price": peer_price})
         .withColumn("cost_ratio", F.expr("if(is_buy, price / peer_price, peer_price / price)"))
         .select(*FILL_KEY, "instrument", "price", "peers", "peer_price", "cost_ratio")
@@ -71,17 +74,18 @@ def markouts(fills: ExecutionSource, horizons_minutes: Sequence[int] = (5, 60, 1
     the end of each horizon, where it reads the latest price so far.
     """
     horizons = ", ".join(str(int(minutes)) for minutes in horizons_minutes)
-    events = (
-        executions(fills, "instrument", "is_buy", "opening", "price", "fill_ts")
-        .withColumn("horizon_minutes", F.expr(f"explode(if(opening, array(NULL, {horizons}), array(NULL)))"))
-        .selectExpr(
+    trades = executions(fills, "instrument", "is_buy", "opening", "price", "fill_ts")
+
+    def as_events(rows: DataFrame) -> DataFrame:
+        each_horizon = F.expr(f"explode(if(opening, array(NULL, {horizons}), array(NULL)))")
+        return rows.withColumn("horizon_minutes", each_horizon).selectExpr(
             "* EXCEPT (opening)",
             f"unix_micros(fill_ts) + coalesce(horizon_minutes, 0) * {micros(MINUTE)}L AS at",
             "horizon_minutes IS NOT NULL AS asks",
         )
-    )
+
     return (
-        ordered_groups(events, INSTRUMENT, ["at", "asks", "fill_id", "account_id"])
+        ordered_groups(trades, INSTRUMENT, ["at", "asks", "fill_id", "account_id"], as_events)
         .running(last=latest(F.expr("if(asks, NULL, struct(fill_ts, price))")))
         .derive(later_price="if(last.fill_ts > fill_ts, last.price, NULL)")
         .rows()

@@ -205,13 +205,20 @@ class OrderedGroups:
         return Window.partitionBy(*self.partition).orderBy(*self.order)
 
 
-def ordered_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+def ordered_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    expand: Callable[[DataFrame], DataFrame] | None = None,
+) -> OrderedGroups:
     """Group ``rows`` by ``keys``, nulls being equal, in ascending ``order``; tied rows come in any order.
 
     This runs Spark jobs: the rows are materialized and, if there are many, sampled. The stored
-    ``_tie`` makes the order total, so that a cut can fall inside a run of tied rows.
+    ``_tie`` makes the order total, so that a cut can fall inside a run of tied rows. ``expand``
+    turns each stored row into several that differ in ``order``, and these are then never stored.
     """
     rows, count = materialize_and_measure(rows.withColumn("_tie", F.monotonically_increasing_id()))
+    rows = expand(rows) if expand else rows
     size = max(block_rows(rows.sparkSession), count // MAX_BLOCKS)
     if count >= _MIN_BLOCKS * size:
         place = F.struct(*order, "_tie")

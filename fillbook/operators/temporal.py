@@ -60,6 +60,11 @@ def probes_only(events: DataFrame) -> DataFrame:
     return events.where("_is_probe").drop("_at", "_is_probe", "_enters")
 
 
+def one_event_each(events: DataFrame, asks: str) -> DataFrame:
+    """Undo :func:`self_sweep_events`: the probe of each row that ``asks``, and the entering fact of each other one."""
+    return events.where(f"if({asks}, _is_probe, _enters)").drop("_at", "_is_probe", "_enters")
+
+
 def for_probes(value: Column | str) -> Column:
     """The value on probes and null on facts, which then take less room in a sweep."""
     return F.when(F.col("_is_probe"), column(value))

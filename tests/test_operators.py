@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fillbook.operators import ordered
 from fillbook.operators.components import connected_components
-from fillbook.operators.joins import BROADCAST_BYTES, join_hot_keys, lookup_table
+from fillbook.operators.joins import BROADCAST_BYTES, DEFAULT_BROADCAST_BYTES, join_hot_keys, lookup_table
 from fillbook.operators.ordered import ordered_groups
 from fillbook.operators.overlap import linked_groups, overlapping_sets
 from fillbook.operators.ranges import range_extremes
@@ -61,11 +61,19 @@ def test_a_hot_group_is_spread_even_if_all_its_rows_tie(spark):
 
 @pytest.mark.usefixtures("either_size")
 def test_chained_measures_share_one_shuffle(spark):
-    groups = ordered_groups(spark.range(200).selectExpr("id % 2 AS key", "id"), ["key"], ["id"])
-    chained = groups.running(total=ordered.total("id")).running(peak=ordered.highest("total")).rows()
+    with session_settings(spark, {BROADCAST_BYTES: str(DEFAULT_BROADCAST_BYTES)}):
+        groups = ordered_groups(spark.range(200).selectExpr("id % 2 AS key", "id"), ["key"], ["id"])
+        chained = groups.running(total=ordered.total("id")).running(peak=ordered.highest("total")).rows()
     assert plan_of(chained).count("Exchange hashpartitioning") == 1
 
 
+def test_cuts_and_summaries_that_hold_long_text_are_not_broadcast(spark):
+    rows = spark.range(200).selectExpr("repeat('k', 5000) AS key", "id")
+    with session_settings(spark, {ordered.BLOCK_ROWS: "5", BROADCAST_BYTES: "4000"}):
+        carried = ordered_groups(rows, ["key"], ["id"]).running(before=ordered.previous("key")).rows()
+    assert "Broadcast" not in plan_of(carried)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_running_totals_keep_every_decimal_place_across_blocks(spark):
     tiny = Decimal("1e-16")
