@@ -78,7 +78,8 @@ def find_leaves(sets: DataFrame, search: ChosenPath) -> DataFrame:
     """Split ``sets`` (doc_id, size, tokens) in as many runs as the recall needs.
 
     Returns doc_id and ``path`` for the members of each leaf of two or more, with the leaf's ``members``
-    and total ``weight``. A leaf has at most ``bucket_rows`` members unless it is a crowd.
+    and total ``weight``. A leaf has at most ``bucket_rows`` members unless it is a crowd, whose lowest
+    id is its ``pivot``.
     """
     levels: list[DataFrame] = []
     depths: list[int] = []
@@ -102,6 +103,7 @@ def _descend(sets: DataFrame, search: ChosenPath, runs: range) -> list[DataFrame
         buckets = children.groupBy("path").agg(
             F.count("*").alias("members"),
             F.sum("size").alias("weight"),
+            F.when(crowd, F.min("doc_id")).alias("pivot"),
             ((F.count("*") > search.bucket_rows) & ~crowd).alias("splits"),
         )
         placed = join_hot_keys(children.select("doc_id", "path"), buckets.where("members > 1"), ["path"])

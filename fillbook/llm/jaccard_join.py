@@ -1,6 +1,7 @@
 """Near-duplicate documents: a self-join on the Jaccard similarity of word shingles."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,11 +11,11 @@ from pyspark.sql import functions as F
 from fillbook.llm.arrays import list_array, list_sums, mix
 from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts
 from fillbook.llm.chosen_path import TOKENS, ChosenPath, find_leaves, min_hash_tokens
-from fillbook.llm.tiles import screen, tile_members, verify
+from fillbook.llm.tiles import in_blocks, in_blocks_around_cliques, screen, tile_members, verify
 from fillbook.llm.words import Sets, Words
 from fillbook.operators.components import connected_components
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.operators.rows import first_per_key, top_per_key
+from fillbook.operators.rows import first_per_key, top_per_key, union_all, with_parsed
 from fillbook.runtime import materialize, materialize_and_measure
 
 # 128 bits that are equal for equal sets of shingles.
@@ -22,7 +23,12 @@ _SET_KEY = ["key_high", "key_low"]
 
 
 def similarity_classes(
-    docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, recall: float = 0.999, bucket_rows: int = 1024
+    docs: DataFrame,
+    threshold: float = 0.8,
+    shingle_words: int = 5,
+    recall: float = 0.999,
+    bucket_rows: int = 1024,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link the ``docs`` (doc_id, text) whose shingles have a Jaccard similarity of ``threshold`` or more.
 
@@ -35,8 +41,10 @@ def similarity_classes(
     an id are left out. Rows that share an id are one document, and if their texts differ, the same one of
     them always stands for it. Other columns are ignored, and no rows give no rows.
 
-    Equal sets are merged first, so copies cost linear time. Exact link counts make a crowd of n
-    near-copies cost n² bit operations, which are spread over tiles of ``bucket_rows`` by ``bucket_rows``.
+    Copies cost linear time, as equal sets are merged first. So does a crowd of near-copies, as far as they
+    lie within half the allowed distance of its lowest id, since all of those are linked to each other. The
+    crowd's other members meet every member, in tiles of ``bucket_rows`` squared. Without ``count_links``
+    there is no ``n_links``, and the whole distance will do.
     """
     search = ChosenPath(threshold, recall, bucket_rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
@@ -44,12 +52,15 @@ def similarity_classes(
         signed = materialize(_least_per_key(_signatures(texts, shingle_words), ["doc_id"], "n_rows"))
         sets = materialize(_least_per_key(signed.where("size > 0").drop("n_rows"), _SET_KEY, "copies"))
         leaves = find_leaves(sets.select("doc_id", "size", "tokens"), search)
-        likely = materialize(screen(tile_members(leaves, sets.drop("tokens"), bucket_rows), search))
-        links = materialize(verify(_with_shingles(likely, texts, shingle_words), search))
+        # Jaccard distance is a metric. The margin keeps rounding from admitting a set that is just too far.
+        clique_similarity = (1 + threshold) / 2 + 1e-12 if count_links else threshold
+        shingled = partial(_with_shingles, texts=texts, shingle_words=shingle_words)
+        links = materialize(_links(leaves, sets.drop("tokens"), shingled, search, clique_similarity))
         classes = materialize(_classes_of_sets(sets, links))
-    return join_hot_keys(signed, classes, _SET_KEY, "left").selectExpr(
+    found = join_hot_keys(signed, classes, _SET_KEY, "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0L) AS n_links", "n_rows"
     )
+    return found if count_links else found.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -57,7 +68,7 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
 
     Rows without an id stay.
     """
-    classes = similarity_classes(docs, **options).where("class_id != doc_id OR n_rows > 1")
+    classes = similarity_classes(docs, count_links=False, **options).where("class_id != doc_id OR n_rows > 1")
     classes, n_repeated = materialize_and_measure(classes, F.count_if(F.col("class_id") == F.col("doc_id")))
     key = free_name(docs, "listed_id")
 
@@ -86,6 +97,37 @@ def _signatures(texts: DataFrame, shingle_words: int) -> DataFrame:
     return map_texts(texts, sign, schema)
 
 
+def _links(
+    leaves: DataFrame,
+    sets: DataFrame,
+    shingled: Callable[[DataFrame], DataFrame],
+    search: ChosenPath,
+    clique_similarity: float,
+) -> DataFrame:
+    """Rows of a doc_id, a ``root`` that it is connected with, and a share of its ``links``."""
+    is_crowd = F.col("members") > search.bucket_rows
+    crowds, members, links = leaves.where(is_crowd), in_blocks(leaves.where(~is_crowd), search.bucket_rows), []
+    if not crowds.isEmpty():
+        drawn = materialize(crowds.groupBy("doc_id").agg(F.min("pivot").alias("pivot")).join(sets, "doc_id"))
+        cliques = materialize(_with_cliques(drawn, shingled, clique_similarity))
+        members = members.union(in_blocks_around_cliques(crowds.join(cliques, "doc_id"), search.bucket_rows))
+        totals = cliques.where("clique IS NOT NULL").groupBy("clique").agg(F.sum("copies").alias("total"))
+        within = join_hot_keys(cliques, totals, ["clique"]).where("total > copies")
+        links.append(within.selectExpr("doc_id", "clique AS root", "total - copies AS links"))
+    likely = materialize(screen(tile_members(members, sets), search))
+    return union_all([verify(shingled(likely), search), *links])
+
+
+def _with_cliques(drawn: DataFrame, shingled: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
+    """Each set's size, copies and ``clique``: the ``pivot`` that it is drawn to if they are that similar, else null."""
+    drawn = materialize(shingled(drawn))
+    pivots = drawn.where("doc_id = pivot").selectExpr("pivot", "shingles AS theirs")
+    met = join_hot_keys(drawn, lookup_table(pivots), ["pivot"], "left")
+    met = with_parsed(met, shared=F.array_size(F.array_intersect("shingles", "theirs")))
+    is_near = F.expr("shared / (size + array_size(theirs) - shared)") >= similarity
+    return met.select("doc_id", "size", "copies", F.when(is_near, F.col("pivot")).alias("clique"))
+
+
 def _with_shingles(members: DataFrame, texts: DataFrame, shingle_words: int) -> DataFrame:
     """Add their whole sets to the members, by reading the texts of only those again."""
 

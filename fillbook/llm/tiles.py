@@ -1,36 +1,64 @@
 """Brute force within the leaves of the Chosen Path, in tiles of bounded size and without a row per pair.
 
 A leaf is cut into blocks, and a tile compares two of them, or one with itself. A pair that shares
-several leaves belongs to the one with the lowest path, so it is compared and counted once.
+several leaves belongs to the one with the lowest path, so it is compared and counted once. Two sets of
+one *clique* are known to belong together, and are not compared at all.
 """
 
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import bounds_of, chunks, list_sums, owners, ranges, run_bounds
 from fillbook.llm.batches import Columns, map_groups, numbers, text_bytes
 from fillbook.llm.chosen_path import TOKENS, ChosenPath
+from fillbook.operators.joins import join_hot_keys, lookup_table
 
 _BLOCK_SHINGLES = 500_000
 _PAIRS_AT_ONCE = 100_000
+_MEMBER = ("doc_id", "path", "blocks", "clique", "inner", "inner_blocks")
 _TILE = ("path", "low", "high")
 
 
-def tile_members(leaves: DataFrame, sets: DataFrame, block_rows: int) -> DataFrame:
+def in_blocks(leaves: DataFrame, block_rows: int) -> DataFrame:
+    """Add to the members of leaves their leaf's number of ``blocks``."""
+    plain = leaves.selectExpr("*", "bigint(NULL) AS clique", "false AS inner", "0L AS inner_blocks")
+    return plain.withColumn("blocks", _blocks(F.col("members"), F.col("weight"), block_rows)).select(*_MEMBER)
+
+
+def in_blocks_around_cliques(crowds: DataFrame, block_rows: int) -> DataFrame:
+    """``in_blocks`` for members with a ``size`` and a ``clique``, null if they are in none.
+
+    A leaf's lowest clique is ``inner``: it gets ``inner_blocks`` of its own, which never meet each other.
+    """
+    lowest = lookup_table(crowds.groupBy("path").agg(F.min("clique").alias("lowest")))
+    marked = join_hot_keys(crowds, lowest, ["path"]).selectExpr("*", "(clique = lowest) <=> true AS inner")
+
+    def blocks(chosen: Column) -> Column:
+        return _blocks(F.count_if(chosen), F.sum(F.when(chosen, F.col("size")).otherwise(0)), block_rows)
+
+    inner = F.col("inner")
+    sizes = marked.groupBy("path").agg(blocks(~inner).alias("blocks"), blocks(inner).alias("inner_blocks"))
+    return join_hot_keys(marked, lookup_table(sizes), ["path"]).select(*_MEMBER)
+
+
+def tile_members(leaves: DataFrame, sets: DataFrame) -> DataFrame:
     """A row for each tile that a set is in, with its ``side`` there and the ``earlier`` paths that it is on."""
-    blocks = f"ceil(greatest(members / {block_rows}, least(weight / {_BLOCK_SHINGLES}, members)))"
-    per_set = leaves.groupBy("doc_id").agg(F.expr(f"collect_list(struct(path, {blocks} AS blocks)) AS leaves"))
+    per_set = leaves.groupBy("doc_id").agg(
+        F.expr("collect_list(struct(path, blocks, inner, inner_blocks)) AS leaves"),
+        F.expr("coalesce(max(clique), doc_id) AS clique"),
+    )
+    own = "if(inner, blocks + pmod(xxhash64(doc_id), inner_blocks), pmod(xxhash64(doc_id), blocks)) AS own"
     return (
         per_set.join(sets, "doc_id")
-        .selectExpr("*", "inline(leaves)")
-        .selectExpr("*", "pmod(xxhash64(doc_id), blocks) AS own", "filter(leaves.path, p -> p < path) AS earlier")
-        .selectExpr("*", "explode(sequence(0L, blocks - 1)) AS other")
+        .selectExpr("*", "inline(filter(leaves, leaf -> leaf.blocks > 0))")
+        .selectExpr("*", own, "filter(leaves.path, other -> other < path) AS earlier")
+        .selectExpr("*", "explode(sequence(0L, blocks - 1 + if(inner, 0, inner_blocks))) AS other")
         .selectExpr("*", "least(own, other) AS low", "greatest(own, other) AS high", "int(sign(own - other)) AS side")
-        .drop("leaves", "blocks", "own", "other")
+        .drop("leaves", "blocks", "inner", "inner_blocks", "own", "other")
     )
 
 
@@ -63,9 +91,14 @@ def verify(members: DataFrame, search: ChosenPath) -> DataFrame:
     return map_groups(members, _TILE, link, "doc_id BIGINT, root BIGINT, links BIGINT", ["side"])
 
 
+def _blocks(members: Column, weight: Column, block_rows: int) -> Column:
+    """Enough blocks to bound both the sets and the shingles in each."""
+    return F.ceil(F.greatest(members / block_rows, F.least(weight / _BLOCK_SHINGLES, members)))
+
+
 def _candidates(batch: pa.RecordBatch, search: ChosenPath) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows that their tile must compare, ordered by the left row."""
-    sides, sizes = numbers(batch, "side", "size")
+    sides, sizes, cliques = numbers(batch, "side", "size", "clique")
     tiles = run_bounds(*numbers(batch, *_TILE))
     tile_end = np.repeat(tiles[1:], np.diff(tiles))
     far_side = np.repeat(list_sums(sides > 0, tiles), np.diff(tiles))
@@ -77,6 +110,7 @@ def _candidates(batch: pa.RecordBatch, search: ChosenPath) -> tuple[np.ndarray,
     for part in chunks(partners, _PAIRS_AT_ONCE):
         counts = partners[part]
         pairs = np.stack([part.start + owners(counts), ranges(tile_end[part] - counts, counts)]).astype(np.int32)
+        pairs = pairs[:, cliques[pairs[0]] != cliques[pairs[1]]]
         pairs = pairs[:, sizes[pairs].min(axis=0) / sizes[pairs].max(axis=0) >= search.threshold]
         pairs = pairs[:, (sketches[pairs[0]] == sketches[pairs[1]]).sum(axis=1, dtype=np.uint8) >= least_agreement]
         for paths in earlier.T:

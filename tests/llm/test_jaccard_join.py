@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from fillbook.llm import queries
 from fillbook.llm.chosen_path import ChosenPath
 from fillbook.llm.jaccard_join import drop_near_duplicates, similarity_classes
+from fillbook.llm.tiles import screen
 from tests.llm.support import (
     assert_clashing_columns_kept,
     assert_matches_corpus_sql,
@@ -36,14 +38,24 @@ def edited(base: list[str], edits: int, seed: int) -> str:
     return " ".join(changed.get(place, word) for place, word in enumerate(base))
 
 
-def test_crowds_chains_copies_and_shared_boilerplate_give_the_links_of_all_pairs(spark):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_crowds_chains_copies_and_shared_boilerplate_give_the_links_of_all_pairs(spark, count_links):
     crowd = [edited(words(150, "crowd"), seed % 4, seed) for seed in range(70)]
     chain = [" ".join(words(400, "chain")[shift : shift + 150]) for shift in range(0, 200, 10)]
     boilerplate = [f"{prose(30, 'notice')} {prose(50, seed)}" for seed in range(40)]
     texts = [*crowd, *chain, *boilerplate, *chain[:3], "a b", "A  b\n", "a b c"]
     random.Random(0).shuffle(texts)
-    found = similarity_classes(frame(spark, enumerate(texts)), recall=0.99999, bucket_rows=24)
-    assert rows_of(found, "doc_id", "class_id", "n_links") == brute_force(texts)
+    texts.insert(0, crowd[0])
+    found = similarity_classes(frame(spark, enumerate(texts)), recall=0.99999, bucket_rows=24, count_links=count_links)
+    assert rows_of(found.drop("n_rows")) == [row[: 2 + count_links] for row in brute_force(texts)]
+
+
+def test_a_tight_crowd_is_counted_exactly_without_comparing_its_pairs(spark):
+    crowd = [edited(words(300, "crowd"), 1, seed) for seed in range(1500)]
+    with patch("fillbook.llm.jaccard_join.screen", wraps=screen) as screening:
+        found = similarity_classes(frame(spark, enumerate(crowd + crowd[:10])), bucket_rows=32)
+    assert set(rows_of(found, "class_id", "n_links")) == {(0, 1509)}
+    assert screening.call_args.args[0].count() < len(crowd)
 
 
 def test_the_threshold_is_exact_and_the_target_recall_is_met_there(spark):
