@@ -13,11 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from fillbook.llm.arrays import chunks, run_bounds
-from fillbook.runtime import session_settings
+from fillbook.runtime import materialize_and_measure, session_settings
 
 # Arrays over this much text stay in a core's cache. Rows weigh something too, so a slice has at most 16,384.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+# Fewer stored rows than this are not worth a task of their own.
+_TASK_ROWS = 10_000
 
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -50,7 +52,6 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             yield from (_typed(columns, layout) for columns in function(chain([first], batches)) if len(columns[0]))
-            _return_memory()
 
     return rows.mapInArrow(typed, fields)
 
@@ -93,7 +94,6 @@ def text_struct(function: Callable[[pa.Array], Columns], schema: str, text: Colu
         for texts in batches:
             for part in text_slices(texts):
                 yield _typed(function(texts[part]), layout).to_struct_array()
-        _return_memory()
 
     # The optimizer would otherwise copy the call into every filter on its result.
     return F.arrow_udf(compute, fields).asNondeterministic()(text)
@@ -119,10 +119,10 @@ def lean_jobs(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, settings)
 
 
-def _return_memory() -> None:
-    """Workers outlive their tasks, and allocators would keep what the largest task so far had needed."""
-    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-        pool.release_unused()
+def stored(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``. A small result is read back by few tasks, however many partitions made it."""
+    rows, count = materialize_and_measure(rows)
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, count // _TASK_ROWS))
 
 
 def _typed(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import mix
+from fillbook.llm.batches import stored
 from fillbook.llm.words import Sets
 from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.rows import union_all
-from fillbook.runtime import materialize_and_measure
 
 TOKENS = 64
 
@@ -106,10 +106,9 @@ def _descend(sets: DataFrame, search: ChosenPath, runs: range) -> list[DataFrame
             F.when(crowd, F.min("doc_id")).alias("pivot"),
             ((F.count("*") > search.bucket_rows) & ~crowd).alias("splits"),
         )
-        placed = join_hot_keys(children.select("doc_id", "path"), buckets.where("members > 1"), ["path"])
-        placed, unfinished = materialize_and_measure(placed, F.count_if("splits"))
+        placed = stored(join_hot_keys(children.select("doc_id", "path"), buckets.where("members > 1"), ["path"]))
         levels.append(placed.where("NOT splits").drop("splits"))
-        if not unfinished:
+        if placed.where("splits").isEmpty():
             return levels
         frontier = placed.where("splits").select("doc_id", "path").join(sets, "doc_id")
 

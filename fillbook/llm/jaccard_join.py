@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import list_array, list_sums, mix
-from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts
+from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts, stored
 from fillbook.llm.chosen_path import TOKENS, ChosenPath, find_leaves, min_hash_tokens
 from fillbook.llm.tiles import in_blocks, in_blocks_around_cliques, screen, tile_members, verify
 from fillbook.llm.words import Sets, Words
 from fillbook.operators.components import connected_components
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import first_per_key, top_per_key, union_all, with_parsed
-from fillbook.runtime import materialize, materialize_and_measure
+from fillbook.runtime import materialize_and_measure
 
 # 128 bits that are equal for equal sets of shingles.
 _SET_KEY = ["key_high", "key_low"]
@@ -49,14 +49,14 @@ def similarity_classes(
     search = ChosenPath(threshold, recall, bucket_rows)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).where("doc_id IS NOT NULL")
     with lean_jobs(docs.sparkSession):
-        signed = materialize(_least_per_key(_signatures(texts, shingle_words), ["doc_id"], "n_rows"))
-        sets = materialize(_least_per_key(signed.where("size > 0").drop("n_rows"), _SET_KEY, "copies"))
+        signed = stored(_least_per_key(_signatures(texts, shingle_words), ["doc_id"], "n_rows"))
+        sets = stored(_least_per_key(signed.where("size > 0").drop("n_rows"), _SET_KEY, "copies"))
         leaves = find_leaves(sets.select("doc_id", "size", "tokens"), search)
         # Jaccard distance is a metric. The margin keeps rounding from admitting a set that is just too far.
         clique_similarity = (1 + threshold) / 2 + 1e-12 if count_links else threshold
         shingled = partial(_with_shingles, texts=texts, shingle_words=shingle_words)
-        links = materialize(_links(leaves, sets.drop("tokens"), shingled, search, clique_similarity))
-        classes = materialize(_classes_of_sets(sets, links))
+        links = stored(_links(leaves, sets.drop("tokens"), shingled, search, clique_similarity))
+        classes = lookup_table(_classes_of_sets(sets, links))
     found = join_hot_keys(signed, classes, _SET_KEY, "left").selectExpr(
         "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0L) AS n_links", "n_rows"
     )
@@ -108,19 +108,20 @@ def _links(
     is_crowd = F.col("members") > search.bucket_rows
     crowds, members, links = leaves.where(is_crowd), in_blocks(leaves.where(~is_crowd), search.bucket_rows), []
     if not crowds.isEmpty():
-        drawn = materialize(crowds.groupBy("doc_id").agg(F.min("pivot").alias("pivot")).join(sets, "doc_id"))
-        cliques = materialize(_with_cliques(drawn, shingled, clique_similarity))
-        members = members.union(in_blocks_around_cliques(crowds.join(cliques, "doc_id"), search.bucket_rows))
+        drawn = stored(crowds.groupBy("doc_id").agg(F.min("pivot").alias("pivot")).join(sets, "doc_id"))
+        cliques = stored(_with_cliques(drawn, shingled, clique_similarity))
+        crowds = crowds.join(lookup_table(cliques), "doc_id")
+        members = members.union(in_blocks_around_cliques(crowds, search.bucket_rows))
         totals = cliques.where("clique IS NOT NULL").groupBy("clique").agg(F.sum("copies").alias("total"))
-        within = join_hot_keys(cliques, totals, ["clique"]).where("total > copies")
+        within = join_hot_keys(cliques, lookup_table(totals), ["clique"]).where("total > copies")
         links.append(within.selectExpr("doc_id", "clique AS root", "total - copies AS links"))
-    likely = materialize(screen(tile_members(members, sets), search))
+    likely = stored(screen(tile_members(members, sets), search))
     return union_all([verify(shingled(likely), search), *links])
 
 
 def _with_cliques(drawn: DataFrame, shingled: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Each set's size, copies and ``clique``: the ``pivot`` that it is drawn to if they are that similar, else null."""
-    drawn = materialize(shingled(drawn))
+    drawn = stored(shingled(drawn))
     pivots = drawn.where("doc_id = pivot").selectExpr("pivot", "shingles AS theirs")
     met = join_hot_keys(drawn, lookup_table(pivots), ["pivot"], "left")
     met = with_parsed(met, shared=F.array_size(F.array_intersect("shingles", "theirs")))
@@ -156,11 +157,11 @@ def _least_per_key(rows: DataFrame, keys: list[str], count: str) -> DataFrame:
 def _classes_of_sets(sets: DataFrame, links: DataFrame) -> DataFrame:
     """The class and link count that the documents of a set share, for the sets that have any link."""
     components = connected_components(links.selectExpr("doc_id AS a", "root AS b").where("a != b"))
-    lowest = components.groupBy("component").agg(F.min("node").alias("class_id"))
+    lowest = lookup_table(components.groupBy("component").agg(F.min("node").alias("class_id")))
     classes = join_hot_keys(components, lowest, ["component"], "left").selectExpr("node AS doc_id", "class_id")
     totals = links.groupBy("doc_id").agg(F.sum("links").alias("links")).join(classes, "doc_id")
     return (
-        sets.join(totals, "doc_id", "left")
+        sets.join(lookup_table(totals), "doc_id", "left")
         .selectExpr(*_SET_KEY, "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
         .where("n_links > 0")
     )

@@ -17,11 +17,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import owners, run_bounds
-from fillbook.llm.batches import Columns, free_name, lean_jobs, map_groups, map_texts, numbers
+from fillbook.llm.batches import Columns, free_name, lean_jobs, map_groups, map_texts, numbers, stored
 from fillbook.llm.passages import EXCERPT_ORDER, REQUESTS, SIGNED, VERDICTS, PassageSearch
 from fillbook.llm.spans import SPANS, cut_documents, merge_ranges, span_lists
 from fillbook.operators.joins import lookup_table
-from fillbook.runtime import materialize
 
 _PLACE = ("doc_id", "start", "end")
 _SOURCE = ("source_id", "source_start", "source_end")
@@ -44,9 +43,9 @@ def with_repeated_spans(docs: DataFrame, column: str = "spans", search: PassageS
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     with lean_jobs(docs.sparkSession):
         windows = _linked_to_earliest(texts, search.sign_windows)
-        requests = materialize(map_groups(windows, ["doc_id"], search.join_intervals, REQUESTS, ["source_id"]))
+        requests = stored(map_groups(windows, ["doc_id"], search.join_intervals, REQUESTS, ["source_id"]))
         excerpts = _fetched(requests, texts)
-        verdicts = materialize(map_groups(excerpts, ["doc_id"], search.verify, VERDICTS, EXCERPT_ORDER))
+        verdicts = stored(map_groups(excerpts, ["doc_id"], search.verify, VERDICTS, EXCERPT_ORDER))
         hidden = _linked_to_earliest(verdicts.where("text IS NOT NULL"), search.sign_passages)
         spans = lookup_table(_spans_per_document(verdicts, hidden.where("source_id != doc_id")))
 
@@ -76,7 +75,7 @@ def _linked_to_earliest(texts: DataFrame, sign: Callable[[pa.RecordBatch], np.nd
     place = F.struct(*_PLACE)
     earliest = F.min(place).over(Window.partitionBy("key", "leader"))
     linked = rows.withColumns({"source": F.coalesce("leader", earliest), "leads": F.isnull("leader")})
-    linked = materialize(linked.where(~F.col("leads") | (F.col("source") != place)).drop("leader"))
+    linked = stored(linked.where(~F.col("leads") | (F.col("source") != place)).drop("leader"))
 
     leaders, followers = linked.where("leads"), linked.where("NOT leads")
     onward = leaders.groupBy("key", place.alias("source")).agg(F.first("source").alias("onward"))
