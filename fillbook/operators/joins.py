@@ -35,7 +35,9 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize and weigh the right side of a join, and mark it for broadcast only if it is small."""
     stored, size = materialize_and_measure(rows, F.sum(_row_bytes(rows)))
     limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    return stored.hint("broadcast" if size <= limit else "merge")
+    if size > limit:
+        return stored.hint("merge")
+    return stored.coalesce(rows.sparkSession.sparkContext.defaultParallelism).hint("broadcast")
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:
