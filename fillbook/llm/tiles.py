@@ -74,8 +74,8 @@ def screen(members: DataFrame, search: ChosenPath) -> DataFrame:
 def verify(members: DataFrame, search: ChosenPath) -> DataFrame:
     """Compare members by their ``shingles``.
 
-    Returns, for each tile and member with a link there, how many documents it ``links`` to and the
-    ``root`` that stands for all that it is connected with in the tile.
+    Returns, for each tile and member with a link there, how many documents it ``links`` to and a
+    ``root`` that it is connected with, the same for all that the tile connects.
     """
 
     def link(batch: pa.RecordBatch) -> Columns:
@@ -86,7 +86,9 @@ def verify(members: DataFrame, search: ChosenPath) -> DataFrame:
         left, right = left[similar], right[similar]
         links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
         linked = np.flatnonzero(links)
-        return ids[linked], ids[_roots(len(ids), left, right)[linked]], links[linked].astype(np.int64)
+        nodes, node_of = np.unique(ids, return_inverse=True)
+        roots = nodes[_roots(len(nodes), node_of[left], node_of[right])]
+        return ids[linked], roots[node_of[linked]], links[linked].astype(np.int64)
 
     return map_groups(members, _TILE, link, "doc_id BIGINT, root BIGINT, links BIGINT", ["side"])
 
@@ -158,10 +160,10 @@ def _bit_rows(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The lowest row that each row is connected with."""
+    """The lowest node that each node is connected with."""
     roots = np.arange(size)
     while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right).astype(np.int64))
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(roots[roots], roots):
             roots = roots[roots]
         apart = roots[left] != roots[right]
