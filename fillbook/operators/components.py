@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.runtime import temporary_folder, write_and_count
 
+# The first passes rank nodes by their own names, which ends at once for stars around their lowest node.
+_PLAIN_PASSES = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges (``a``, ``b``) with a ``component``, which is one of the nodes connected to it.
@@ -35,11 +38,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    rank = "{}" if seed < _PLAIN_PASSES else f"xxhash64({seed}, {{}})"
+    lower_end = f"if({rank.format('a')} < {rank.format('b')}, a, b)"
     return lookup_table(
         edges.selectExpr("explode(array(a, b)) AS node", f"{lower_end} AS low")
         .groupBy("node")
-        .agg(F.expr(f"min_by(low, xxhash64({seed}, low)) AS component"))
+        .agg(F.expr(f"min_by(low, {rank.format('low')}) AS component"))
     )
 
 
