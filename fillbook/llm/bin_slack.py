@@ -3,9 +3,46 @@
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 
+from fillbook.llm.arrays import bounds_of
+
+
+class Parts(NamedTuple):
+    """Each part is ``length`` of an ``item``, after ``skipped`` of it, and lies in a ``bin`` at an ``offset``."""
+
+    item: np.ndarray
+    skipped: np.ndarray
+    length: np.ndarray
+    bin: np.ndarray
+    offset: np.ndarray
+
+
+def pack_and_cut(lengths: np.ndarray, capacity: int, max_slack: float) -> Parts:
+    """``pack_lengths`` into so few bins that at most the share ``max_slack`` is empty, one bin aside.
+
+    If whole items need more bins than that, the emptiest bins are given up. Their items are laid end to
+    end and cut to fit the widest gaps of the others.
+    """
+    bins, offsets = pack_lengths(lengths, capacity)
+    loads = np.bincount(bins, lengths).astype(np.int64)
+    surplus = max(0, len(loads) - ceil(loads.sum() / (capacity * (1 - max_slack))))
+    given_up, kept = np.split(np.argsort(loads, kind="stable"), [surplus])
+    moves = np.isin(bins, given_up)
+    stay, move = np.flatnonzero(~moves), np.flatnonzero(moves)
+
+    item_bounds, gap_bounds = bounds_of(lengths[move]), bounds_of(capacity - loads[kept])
+    cuts = np.union1d(item_bounds, gap_bounds[gap_bounds < item_bounds[-1]])
+    starts = cuts[:-1]
+    items, gaps = (np.searchsorted(bounds, starts, "right") - 1 for bounds in (item_bounds, gap_bounds))
+    skipped, filled = starts - item_bounds[items], starts - gap_bounds[gaps]
+    moved = Parts(move[items], skipped, np.diff(cuts), kept[gaps], loads[kept[gaps]] + filled)
+    whole = Parts(stay, np.zeros_like(stay), lengths[stay], bins[stay], offsets[stay])
+    return Parts(*map(np.concatenate, zip(whole, moved)))
+
 
 def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each length, from 0, and its offset there. Lengths run from 1 to ``capacity``."""

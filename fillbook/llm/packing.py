@@ -6,18 +6,23 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegralType
 
 from fillbook.llm.arrays import bounds_of, owners, ranges
 from fillbook.llm.batches import Columns, free_name, lean_jobs, map_texts, text_bytes
-from fillbook.llm.bin_slack import pack_lengths
+from fillbook.llm.bin_slack import pack_and_cut
 from fillbook.llm.pretokens import Memo, PreTokenizer
-from fillbook.runtime import materialize_and_measure
+from fillbook.operators.joins import join_hot_keys, lookup_table
+from fillbook.runtime import materialize, materialize_and_measure
 
 # Ids travel as bytes: little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
+_PART_FIELDS = ("skipped", "length", "sequence_id", "offset")
+_PART = f"STRUCT<{', '.join(f'{name}: BIGINT' for name in _PART_FIELDS)}>"
+
 
 def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize ``docs`` (doc_id, text), append ``end_id``, and cut only those that exceed ``capacity``.
@@ -48,30 +53,66 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int)
     return map_texts(texts, cut, "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, pool_rows: int = 65_536) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, pool_rows: int = 65_536, max_padding: float = 0.01) -> DataFrame:
     """Add to each piece, by its ``length``, a ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     Pieces are dealt at random into pools of about ``pool_rows``, whatever their ids or sources, and each
-    pool is packed by minimum bin slack. Only lengths go to the pools. A pool's last sequence may be
-    part empty, and sequence ids are unique but not consecutive.
+    pool is packed by minimum bin slack. Only lengths go to the pools. Sequence ids are unique but not
+    consecutive.
+
+    Apart from one sequence in each pool, padding takes at most the share ``max_padding``, whatever the
+    lengths. Pieces stay whole where that allows. Otherwise some are cut into several rows, each with its
+    own ``length`` and, if the pieces have those columns, its own ``start`` and ``ids``.
 
     All other columns are carried along; existing ``sequence_id`` and ``offset`` columns are replaced.
     Pieces whose length is null or not from 1 to ``capacity`` get null for both.
     """
-    row = free_name(pieces, "piece")
+    if not 0 <= max_padding < 1:
+        raise ValueError("max_padding must be from 0 to below 1")
+    row, part = free_name(pieces, "piece"), free_name(pieces, "part")
 
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by(row)
-        bins, offsets = pack_lengths(pool["length"].to_numpy(), capacity)
-        return pa.table({row: pool[row], "sequence_id": (pool["pool"][0].as_py() << 32) + bins, "offset": offsets})
+        parts = pack_and_cut(pool["length"].to_numpy(), capacity, max_padding)
+        fields = [parts.skipped, parts.length, (pool["pool"][0].as_py() << 32) + parts.bin, parts.offset]
+        return pa.table({row: pool[row].take(parts.item), part: pa.StructArray.from_arrays(fields, _PART_FIELDS)})
 
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     with lean_jobs(pieces.sparkSession):
         numbered, size = materialize_and_measure(numbered)
     pool = F.pmod(F.xxhash64(row), F.lit(max(1, ceil(size / pool_rows)))).alias("pool")
-    pools = numbered.where(F.col("length").between(1, capacity)).select(row, "length", pool).groupBy("pool")
-    places = pools.applyInArrow(pack, f"{row} BIGINT, sequence_id BIGINT, offset BIGINT")
-    return numbered.join(places, row, "left").drop(row)
+    lengths = numbered.where(F.col("length").between(1, capacity)).select(row, F.col("length").cast("long"), pool)
+    places = lengths.groupBy("pool").applyInArrow(pack, f"{row} BIGINT, {part} {_PART}")
+    return _narrowed(numbered.join(places, row, "left"), F.col(part)).drop(row, part)
+
+
+def pack_manifest(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int, **options: float) -> DataFrame:
+    """``cut_pieces`` and ``pack_pieces``, with the checksum ``ids_crc32`` in place of the ids.
+
+    The ids of whole pieces are neither stored nor shuffled. Only the documents of pieces that packing had
+    to cut are tokenized a second time. ``options`` go to ``pack_pieces``.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    whole = F.struct("doc_id", "start", "length", F.crc32("ids").alias("crc32"))
+    is_cut = F.col("length") < F.col("whole.length")
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        return cut_pieces(rows, tokenizer_json, capacity, end_id).withColumn("whole", whole)
+
+    def listed(rows: DataFrame, crc32: Column) -> DataFrame:
+        return rows.select("doc_id", "start", "length", crc32.alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+    with lean_jobs(docs.sparkSession):
+        packed = pack_pieces(pieces_of(texts).drop("ids"), capacity, **options)
+        packed, n_cut = materialize_and_measure(packed, F.count_if(is_cut))
+        manifest = listed(packed.where(~is_cut), F.col("whole.crc32"))
+        if not n_cut:
+            return manifest
+        cut = packed.where(is_cut)
+        again = pieces_of(join_hot_keys(texts, lookup_table(cut.select("doc_id").distinct()), ["doc_id"], "semi"))
+        cut = join_hot_keys(cut, again.select("whole", "ids").dropDuplicates(["whole"]), ["whole"])
+        ids = _some_ids(F.col("start") - F.col("whole.start"), F.col("length"))
+        return manifest.union(materialize(listed(cut, F.crc32(ids))))
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -94,3 +135,21 @@ def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFra
             "pieces.offset AS offsets",
         )
     )
+
+
+def _narrowed(pieces: DataFrame, part: Column) -> DataFrame:
+    """Each piece narrowed to its ``part``, with the part's place. A piece without one is left as it is."""
+    skipped = F.coalesce(part["skipped"], F.lit(0))
+    narrowed = {
+        "length": F.coalesce(part["length"], "length"),
+        "start": F.col("start") + skipped,
+        "ids": F.coalesce(_some_ids(skipped, part["length"]), "ids"),
+    }
+    kinds = {"length": IntegralType, "start": IntegralType, "ids": BinaryType}
+    present = [field for field in pieces.schema if isinstance(field.dataType, kinds.get(field.name, ()))]
+    columns = {field.name: narrowed[field.name].cast(field.dataType) for field in present}
+    return pieces.withColumns({**columns, "sequence_id": part["sequence_id"], "offset": part["offset"]})
+
+
+def _some_ids(skipped: Column, length: Column) -> Column:
+    return F.col("ids").substr((skipped * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))

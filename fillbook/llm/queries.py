@@ -12,7 +12,7 @@ from fillbook.llm.decontamination import with_overlap
 from fillbook.llm.examples import labelled_examples
 from fillbook.llm.extraction import extract_main_text
 from fillbook.llm.jaccard_join import similarity_classes
-from fillbook.llm.packing import cut_pieces, pack_pieces
+from fillbook.llm.packing import pack_manifest
 from fillbook.llm.pretokens import read_tokenizer
 from fillbook.llm.quality import quality_score, train_quality
 from fillbook.llm.sharding import assign_shards
@@ -129,9 +129,7 @@ def quality_model(docs: DataFrame, folder: str) -> Forest:
 
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their ids."""
-    pieces = cut_pieces(docs, read_tokenizer(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return pack_pieces(digests, SEQUENCE_TOKENS)
+    return pack_manifest(docs, read_tokenizer(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
 def _held_out() -> Column:

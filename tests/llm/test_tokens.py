@@ -5,17 +5,19 @@ import zlib
 from collections import Counter
 from functools import cache
 from itertools import combinations, groupby, pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fillbook.llm import queries
-from fillbook.llm.bin_slack import closest_sum, pack_lengths
-from fillbook.llm.packing import ID_TYPE, assemble_sequences, cut_pieces, pack_pieces
+from fillbook.llm.bin_slack import closest_sum, pack_and_cut, pack_lengths
+from fillbook.llm.packing import ID_TYPE, assemble_sequences, cut_pieces, pack_manifest, pack_pieces
 from fillbook.llm.pretokens import Memo, PreTokenizer, read_tokenizer
 from fillbook.llm.token_counts import count_tokens
 from tests.llm.support import assert_clashing_columns_kept, frame, prose, with_clashing_columns
@@ -87,6 +89,46 @@ def test_minimum_slack_fills_what_first_fit_leaves_open():
     assert len(set(zip(bins, offsets))) == len(lengths)
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=40), st.sampled_from([0, 0.01, 0.3]))
+def test_cut_items_are_all_there_and_fill_few_bins_without_gaps(items, max_slack):
+    parts = pack_and_cut(np.array(items), 20, max_slack)
+
+    def totals(groups: np.ndarray, starts: np.ndarray) -> Counter:
+        reached = Counter()
+        for group, start, length in sorted(zip(groups, starts, parts.length)):
+            assert start == reached[group] and length > 0
+            reached[group] += length
+        return reached
+
+    loads = totals(parts.bin, parts.offset)
+    assert totals(parts.item, parts.skipped) == dict(enumerate(items))
+    assert max(loads.values()) <= 20
+    assert len(loads) <= ceil(sum(items) / (20 * (1 - max_slack)))
+
+
+def test_items_are_cut_only_as_far_as_the_slack_demands():
+    assert len(pack_and_cut(np.array([5, 4, 4, 3, 2, 2] * 10 + [1]), 10, 0).item) == 61
+    assert sorted(pack_and_cut(np.array([6, 6, 6]), 10, 0).length) == [2, 4, 6, 6]
+    assert sorted(pack_and_cut(np.array([6, 6, 6]), 10, 0.4).length) == [6, 6, 6]
+
+
+def test_documents_just_over_half_a_sequence_are_cut_instead_of_padded(spark):
+    texts = [" ".join("abcdefghijk"[(n + place * place) % 11] for place in range(50)) for n in range(60)]
+    rows = [(None if n % 3 == 0 else n % 7, text) for n, text in enumerate(texts)] * 2
+    docs, tokenizer = with_clashing_columns(frame(spark, rows)), read_tokenizer(WORDS)
+    packed = pack_pieces(cut_pieces(docs, tokenizer, 96, 2), 96)
+    pieces = packed.collect()
+
+    placed = [(p.doc_id, *entry) for p in pieces for entry in enumerate(np.frombuffer(p.ids, ID_TYPE), p.start)]
+    expected = [(doc_id, *entry) for doc_id, text in rows for entry in enumerate([*library_ids(WORDS, text), 2])]
+    assert Counter(placed) == Counter(expected)
+    assert len({piece.sequence_id for piece in pieces}) == ceil(120 * 51 / (96 * 0.99))
+
+    manifest = pack_manifest(docs, tokenizer, 96, 2)
+    assert rows_of(manifest) == rows_of(packed.withColumn("ids_crc32", F.crc32("ids")), *manifest.columns)
+
+
 def test_sequences_give_back_every_document(spark):
     rows = [*ODD_ROWS[:3], *ODD_ROWS[4:], *((10 + n, prose(n % 17, n % 40)) for n in range(120))]
     pieces = cut_pieces(with_clashing_columns(frame(spark, rows)), read_tokenizer(WORDS), 96, 2)
