@@ -40,7 +40,8 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+(?![a-z])")
+# Characters beyond ASCII go on with a word, or "navío" would name a menu.
+_NAME_WORD = re.compile(r"[A-Z]?[a-z0-9\x80-\U0010FFFF]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Eight digits already lie beyond Unicode, and Python refuses to read thousands.
 _NUMERIC_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -62,7 +63,7 @@ class Element:
         if tag == "header":
             self.furniture = all(outer.tag != "article" for outer in self.lineage())
         if attributes:
-            first_class, hidden, named = _read_attributes(attributes)
+            first_class, hidden, named = _read_attributes(tag, attributes)
             self.label = f"{tag}.{first_class}" if first_class else tag
             self.furniture |= hidden
             self.suspect |= named and tag not in HEADINGS
@@ -151,10 +152,12 @@ class Page:
                 return
 
 
-def _read_attributes(source: str) -> tuple[str, bool, bool]:
+def _read_attributes(tag: str, source: str) -> tuple[str, bool, bool]:
     """An element's first class or id without digits, whether it is hidden, and whether it is named as furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}"
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
     named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORD.findall(names))
-    return re.sub(r"\d+", "", "".join(names.split()[:1]))[:40], hidden, named
+    # A heading's id is an anchor made from its text, and would give every section a layout of its own.
+    kinds = values.get("class", "") if tag in HEADINGS else names
+    return re.sub(r"\d+", "", "".join(kinds.split()[:1]))[:40], hidden, named

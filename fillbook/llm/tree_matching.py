@@ -4,6 +4,8 @@ A layout is a pair of a label and a tuple of child layouts. Its nodes are number
 """
 
 import json
+from bisect import bisect_left, bisect_right
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from functools import reduce
 from itertools import groupby
@@ -16,6 +18,8 @@ _Matching = tuple[int, list[tuple[int, int]]]
 
 # So many equal containers in a row are a list of records. Fewer may be unrelated columns of the page.
 _LIST_LENGTH = 3
+# So many are records even with others between them, as when questions and answers take turns.
+_MIXED_LIST_LENGTH = 8
 
 
 def layout_of(root: Element) -> tuple[Layout, dict[Element, int]]:
@@ -27,21 +31,22 @@ def layout_of(root: Element) -> tuple[Layout, dict[Element, int]]:
     below = [] if root.furniture else [(child, *layout_of(child)) for child in root.children]
     children: list[Layout] = []
     nodes, size = {root: 0}, 1
-    prose_nodes: dict[Layout, int] = {}
+    uses = Counter(layout for _, layout, _ in below)
+    recurring_nodes: dict[Layout, int] = {}
     for layout, run in groupby(below, key=lambda entry: entry[1]):
         run = list(run)
-        is_prose, shared = run[0][0].tag in PROSE, prose_nodes.get(layout)
+        recurs, shared = run[0][0].tag in PROSE or uses[layout] >= _MIXED_LIST_LENGTH, recurring_nodes.get(layout)
         for _, _, inner in run:
             first = shared or size
             if not shared:
                 children.append(layout)
                 size += size_of(layout)
-            if is_prose or len(run) >= _LIST_LENGTH:
+            if recurs or len(run) >= _LIST_LENGTH:
                 shared = first
             for element, node in inner.items():
                 nodes[element] = first + node
-        if is_prose:
-            prose_nodes[layout] = shared
+        if recurs:
+            recurring_nodes[layout] = shared
     return (root.label, tuple(children)), nodes
 
 
@@ -113,19 +118,25 @@ class _Matcher:
         return self._known[ours, theirs]
 
     def _match_children(self, ours: tuple[Layout, ...], theirs: tuple[Layout, ...]) -> _Matching:
-        best = [[0] * (len(theirs) + 1) for _ in range(len(ours) + 1)]
-        for a, our_child in enumerate(ours):
-            for b, their_child in enumerate(theirs):
-                paired = best[a][b] + self.match(our_child, their_child)[0]
-                best[a + 1][b + 1] = max(best[a][b + 1], best[a + 1][b], paired)
-
-        pairs, a, b = [], len(ours), len(theirs)
-        while a and b:
-            if best[a][b] == best[a][b - 1]:
-                b -= 1
-            elif best[a][b] == best[a - 1][b]:
-                a -= 1
-            else:
-                a, b = a - 1, b - 1
-                pairs.append((a, b))
-        return best[-1][-1] + 1, pairs[::-1]
+        """The heaviest increasing chain of pairs of children (Jacobson and Vo, 1992). Only equal labels are tried.
+
+        ``ends[n]`` is the first of their children at which a chain of ``weights[n]`` can end. Both lists ascend.
+        """
+        places = defaultdict(list)
+        for b, (label, _) in enumerate(theirs):
+            places[label].append(b)
+
+        ends, weights, chains = [-1], [0], [()]
+        for a, child in enumerate(ours):
+            for b in reversed(places[child[0]]):
+                before = bisect_left(ends, b) - 1
+                weight = weights[before] + self.match(child, theirs[b])[0]
+                if weight > weights[bisect_right(ends, b) - 1]:
+                    beaten = slice(before + 1, bisect_right(weights, weight))
+                    ends[beaten], weights[beaten], chains[beaten] = [b], [weight], [((a, b), chains[before])]
+
+        pairs, chain = [], chains[-1]
+        while chain:
+            pair, chain = chain
+            pairs.append(pair)
+        return weights[-1] + 1, pairs[::-1]

@@ -2,6 +2,7 @@
 
 import html
 import re
+from functools import cache
 
 import pytest
 from hypothesis import given, settings
@@ -12,12 +13,14 @@ from fillbook.llm.articles import article_blocks, readable_blocks
 from fillbook.llm.dom import Page
 from fillbook.llm.extraction import apply_wrappers, extract_main_text, induce_wrappers
 from fillbook.llm.tree_matching import align, layout_of, merge_layouts, size_of
-from tests.llm.support import frame, prose, with_clashing_columns
+from tests.llm.support import frame, prose, with_clashing_columns, words
 from tests.support.compare import rows_of
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
 FRAGMENTS = "<div> </div> <p> </p> <li> <ul> <h1> <article> </article> <nav> <td> <!-- --> <script> < > = \" x".split()
 SOUP = st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)
+LABELS = st.sampled_from("abc")
+FORESTS = st.recursive(st.just(()), lambda below: st.lists(st.tuples(LABELS, below), max_size=6).map(tuple))
 
 
 def by_markup(source: str) -> list[str]:
@@ -48,12 +51,13 @@ def unmarked_page(n: int) -> tuple[str, str]:
         ("<div class='with-sidebar'><h1>A</h1><p>body</p><form>Mail</form><p hidden>x</div>", ["A", "body"]),
         ("<div><h1>A</h1><div><p>body</p><ul><li>x<li>y</ul></div><div><p>more</p></div>", ["A", "body", "x", "y"]),
         ("<main><h1>A</h1><section><p>first</section><section><p>next</section></main>", ["A", "first", "next"]),
+        ("<article><p id='navío'>a<p class='adéquat'>b<p class='ad-été'>c</article>", ["a", "b"]),
         ("plain text", ["plain text"]),
         ("<p>cut off <a href='", ["cut off"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         (f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"]),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_single_page_is_read_by_its_markup(source, expected):
     assert by_markup(source) == expected
@@ -74,6 +78,34 @@ def test_any_markup_is_read_and_a_template_holds_every_layout_merged_into_it(sou
     assert [len(align(layout, merge_layouts(layouts))) for layout in layouts] == list(map(size_of, layouts))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(FORESTS, FORESTS)
+def test_an_alignment_is_the_largest_of_all_that_keep_order_and_levels(ours, theirs):
+    @cache
+    def largest(left: tuple, right: tuple) -> int:
+        if not (left and right):
+            return 0
+        paired = 1 + largest(left[0][1], right[0][1]) if left[0][0] == right[0][0] else 0
+        return max(largest(left[1:], right), largest(left, right[1:]), paired + largest(left[1:], right[1:]))
+
+    assert len(align(("r", ours), ("r", theirs))) == 1 + largest(ours, theirs)
+
+
+@pytest.mark.parametrize(
+    "record, nodes", [("<div class='q'>{0}</div><div class='a'>{0}</div>", 3), ("<section><h2 id='{0}'></section>", 3)]
+)
+def test_a_layout_does_not_grow_with_records_that_alternate_or_have_anchors(record, nodes):
+    page = Page("".join(map(record.format, words(500, "records"))))
+    assert size_of(layout_of(page.elements[0])[0]) == nodes
+
+
+def test_pages_of_thousands_of_unlike_sections_come_out_whole(spark):
+    names = [words(6_000, n) for n in range(4)]
+    sections = ["".join(f"<section id='{name}'>{name}</section>" for name in some) for some in names]
+    pages = frame(spark, [(n, "//example.org", f"<article>{body}</article>") for n, body in enumerate(sections)], PAGES)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(map("\n\n".join, names)))
+
+
 def test_what_a_host_repeats_is_template_even_without_any_hint_in_the_markup(spark, either_size):
     rows = [(n, f"https://News.example.org:8080/{n}", unmarked_page(n)[0]) for n in range(30)]
     wrappers = induce_wrappers(frame(spark, rows[:20], PAGES))
