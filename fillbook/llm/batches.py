@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,12 @@ def text_bytes(texts: pa.Array) -> tuple[bytes, np.ndarray]:
     return bytes(memoryview(data or b"")[bounds[0] : bounds[-1]]), bounds - bounds[0]
 
 
+def text_strings(texts: pa.Array) -> list[str]:
+    """The texts as Python strings. Null is empty, and bytes that are no UTF-8, which Spark allows, become U+FFFD."""
+    data, bounds = text_bytes(texts)
+    return [data[start:end].decode(errors="replace") for start, end in pairwise(bounds.tolist())]
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts of about ``SLICE_BYTES``."""
     return chunks(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64) + _ROW_BYTES, SLICE_BYTES)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fillbook.llm.articles import article_blocks, readable_blocks
-from fillbook.llm.batches import Columns, lean_jobs, map_batches, map_texts
+from fillbook.llm.batches import Columns, lean_jobs, map_batches, map_texts, text_strings
 from fillbook.llm.dom import Block, Page
 from fillbook.llm.tree_matching import Layout, align, from_json, layout_of, merge_layouts, to_json
 from fillbook.operators.joins import join_hot_keys, lookup_table
@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, **options: int) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined
     by an empty line. Null or empty html gives empty text. Pages without a host, or on one with few pages,
     are read by their markup alone. Every row gives one row, whatever its id. Other columns are ignored, and no
-    rows give no rows. ``options`` go to ``induce_wrappers``.
+    rows give no rows. Bytes that are no UTF-8 are read as U+FFFD. ``options`` go to ``induce_wrappers``.
     """
     return apply_wrappers(pages, induce_wrappers(pages, **options))
 
@@ -74,7 +74,7 @@ def apply_wrappers(pages: DataFrame, wrappers: DataFrame) -> DataFrame:
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         extractor = _Extractor()
         for batch in batches:
-            texts = map(extractor.main_text, batch["html"].to_pylist(), batch["wrapper"].to_pylist())
+            texts = map(extractor.main_text, text_strings(batch["html"]), batch["wrapper"].to_pylist())
             yield batch["page_id"], batch["url"], list(texts)
 
     wrapped = join_hot_keys(_with_host(pages), lookup_table(wrappers), ["host"], "left").drop("host")
@@ -87,8 +87,8 @@ class _Extractor:
     def __init__(self) -> None:
         self._wrapper, self._align = lru_cache(_CACHED)(_read_wrapper), lru_cache(_CACHED)(align)
 
-    def main_text(self, html: str | None, wrapper: str | None) -> str:
-        page = Page(html or "")
+    def main_text(self, html: str, wrapper: str | None) -> str:
+        page = Page(html)
         blocks = readable_blocks(page)
         article = self._content(page, blocks, self._wrapper(wrapper)) if wrapper else _by_markup(blocks)
         return "\n\n".join(block.text for block in article)
@@ -134,15 +134,15 @@ def _digest(text: str) -> int:
 def _outlines(pages: DataFrame) -> DataFrame:
     """Each page's layout, a digest of its readable text as ``article``, and its distinct blocks without their text."""
 
-    def outline(html: str | None) -> tuple[str, int, list[tuple[int, int, int]]]:
-        page = Page(html or "")
+    def outline(html: str) -> tuple[str, int, list[tuple[int, int, int]]]:
+        page = Page(html)
         blocks, (layout, nodes) = readable_blocks(page), layout_of(page.elements[0])
         cells = {(nodes[block.element], _digest(block.text), block.unlinked) for block in blocks}
         return to_json(layout), _digest("\n".join(block.text for block in blocks)), sorted(cells)
 
     def outline_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            yield batch["host"], *zip(*map(outline, batch["html"].to_pylist()))
+            yield batch["host"], *zip(*map(outline, text_strings(batch["html"])))
 
     schema = "host STRING, layout STRING, article BIGINT, blocks ARRAY<STRUCT<node: INT, digest: BIGINT, size: INT>>"
     return map_texts(pages, outline_all, schema, "html")

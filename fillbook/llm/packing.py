@@ -29,7 +29,8 @@ def cut_pieces(docs: DataFrame, tokenizer_json: str, capacity: int, end_id: int)
 
     Returns for each piece: doc_id, ``start`` (the document's ids before it), ``length``, ``ids`` as bytes
     of ``ID_TYPE``, and ``doc_tokens``. A null or empty text is just the end id. Rows with null or repeated
-    ids are each a document. Other columns are ignored, and no rows give no rows.
+    ids are each a document. Other columns are ignored, and no rows give no rows. Bytes that are no UTF-8
+    are tokenized as U+FFFD.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from fillbook.llm.arrays import bounds_of
-from fillbook.llm.batches import text_bytes
+from fillbook.llm.batches import text_bytes, text_strings
 
 _UNKNOWN, _LETTER, _DIGIT, _SPACE, _OTHER = range(5)
 # What both layouts split off after an apostrophe.
@@ -111,7 +111,7 @@ class PreTokenizer:
 
     def split(self, texts: pa.Array) -> PreTokens:
         """The pre-tokens of some texts, as the model is given them. Null is empty."""
-        plain = [text or "" for text in texts.to_pylist()]
+        plain = text_strings(texts)
         awkward = {row: self._split_by_library(text) for row, text in enumerate(plain) if not self._is_plain(text)}
         for row in awkward:
             plain[row] = ""

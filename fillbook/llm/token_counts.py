@@ -30,7 +30,7 @@ def count_tokens(
     is shuffled. The sample decides which way a pre-token takes, never a count.
 
     A null text is empty. Rows with null or repeated ids are each counted on their own. Other columns are
-    ignored, and no rows give no rows.
+    ignored, and no rows give no rows. Bytes that are no UTF-8 count as stored, and are tokenized as U+FFFD.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     with lean_jobs(docs.sparkSession):
