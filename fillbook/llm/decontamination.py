@@ -30,6 +30,7 @@ def with_overlap(
     column: str = "overlap",
     window: int = 13,
     max_coverage: float = 0.05,
+    min_span_words: int = 1,
     automaton_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Add to ``docs`` (text) a struct that tells what they share with the ``benchmark`` (item_id, text).
@@ -37,8 +38,8 @@ def with_overlap(
     Words are runs of ASCII letters, digits and non-ASCII characters, and ASCII case is ignored. A window
     is ``window`` consecutive words of an item; a shorter item is one window. A word of a document is hit
     if it lies in an occurrence of a window. The struct has ``n_words``, ``n_hit``, the byte ``spans`` of
-    the hit words, the distinct ``item_ids`` that occur, as sorted text, and ``contaminated``: whether
-    there are hits and they make up ``max_coverage`` of the words or more.
+    ``min_span_words`` or more consecutive hit words, the distinct ``item_ids`` that occur, as sorted text,
+    and ``contaminated``: whether there are hits and they make up ``max_coverage`` of the words or more.
 
     Every row is returned with all its columns, repeated rows alike, and an existing ``column`` is
     replaced. A null text has no words. An item without words matches nothing, and one without an id hits
@@ -59,20 +60,25 @@ def with_overlap(
             docs = docs.withColumn(name, found)
 
     n_hit = F.aggregate(hits["runs"], F.lit(0).cast("long"), lambda total, run: total + run["stop"] - run["first"])
+    long_runs = F.filter(hits["runs"], lambda run: run["stop"] - run["first"] >= min_span_words)
     overlap = F.struct(
         hits["n_words"].alias("n_words"),
         n_hit.alias("n_hit"),
-        F.transform(hits["runs"], lambda run: run.dropFields("first", "stop")).alias("spans"),
+        F.transform(long_runs, lambda run: run.dropFields("first", "stop")).alias("spans"),
         F.array_sort(F.array_distinct(F.array_compact(hits["item_ids"]))).alias("item_ids"),
         ((n_hit > 0) & (F.try_divide(n_hit, hits["n_words"]) >= max_coverage)).alias("contaminated"),
     )
     return docs.withColumn(column, overlap).drop(name)
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Drop the documents that ``with_overlap`` calls contaminated, and cut the hit spans out of the others."""
+def decontaminate(docs: DataFrame, benchmark: DataFrame, min_span_words: int = 13, **options: float) -> DataFrame:
+    """Drop the documents that ``with_overlap`` calls contaminated, and cut long hit spans out of the others.
+
+    A span of fewer than ``min_span_words`` counts towards the coverage but is not cut: an item as short
+    as "none of the above" also occurs in honest prose.
+    """
     column = free_name(docs, "overlap")
-    marked = with_overlap(docs, benchmark, column, **options)
+    marked = with_overlap(docs, benchmark, column, min_span_words=min_span_words, **options)
     return cut_documents(marked.where(~F.col(column)["contaminated"]), F.col(column)["spans"]).drop(column)
 
 

@@ -82,6 +82,14 @@ def test_contaminated_documents_go_and_others_lose_only_their_hits(spark):
     assert_clashing_columns_kept(kept, docs)
 
 
+def test_short_spans_count_towards_coverage_but_are_not_cut(spark):
+    short, long, body = prose(12, "short"), prose(13, "long"), prose(600, "body")
+    benchmark = frame(spark, [(1, short), (2, long)], ITEMS)
+    docs = frame(spark, [(1, f"{short} {body} {long}"), (2, f"{short} {prose(100, 2)}")])
+    assert rows_of(decontaminate(docs, benchmark)) == [(1, f"{short} {body} ")]
+    assert rows_of(decontaminate(docs, benchmark, min_span_words=12)) == [(1, f" {body} ")]
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     found = with_overlap(frame(spark, [(1, "two words")]), frame(spark, [], ITEMS))
     assert rows_of(found, *FIELDS) == [(1, 2, 0, [], False)]
