@@ -8,6 +8,7 @@ ones included. Any stage takes an empty table, nulls and repeated rows; its oper
 """
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,12 @@ from fillbook.llm.batches import lean_jobs
 from fillbook.llm.decontamination import decontaminate
 from fillbook.llm.jaccard_join import drop_near_duplicates
 from fillbook.llm.quality import keep_good
-from fillbook.llm.queries import MIN_QUALITY, packing_manifest, quality_model, read_corpus_table
+from fillbook.llm.queries import MIN_QUALITY, packing_manifest, quality_model, read_corpus_table, training_sequences
 from fillbook.llm.substring_dedup import remove_repeated_passages
 from fillbook.runtime import build_session, materialize, temporary_folder
+from fillbook.sinks.tables import VersionedTable
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,6 +49,11 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return packing_manifest(docs)
 
 
+def pack_with_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``pack``, but with a row for each sequence, which holds its token ids."""
+    return training_sequences(docs)
+
+
 STAGES = [
     ("quality_classifier", filter_quality),
     ("jaccard_join", deduplicate_documents),
@@ -55,19 +64,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each reading what the last one wrote to shared storage."""
+    """Apply the stages to the folder's ``documents``, and return where each piece of what is left was packed."""
+    with temporary_folder(spark, "corpus") as folder:
+        return materialize(run_stages(spark, sf_dir, folder, STAGES))
+
+
+def build_training_set(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but keep the cleaned documents under ``output``, and end in the token ``sequences`` themselves."""
+    return run_stages(spark, sf_dir, output, [*STAGES[:-1], ("sequences", pack_with_ids)])
+
+
+def run_stages(spark: SparkSession, sf_dir: str, output: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
+    """Write each stage's result to a table of its name under ``output``, from which the next stage reads it.
+
+    A stage whose table is complete is skipped, so a stopped run resumes where it was. New input or
+    settings therefore need a new ``output``. Nothing there is overwritten or deleted.
+    """
     docs = read_corpus_table(spark, sf_dir, "documents")
-    with temporary_folder(spark, "corpus") as folder, lean_jobs(spark):
-        for name, stage in STAGES:
-            result = stage(spark, docs, sf_dir)
-            result.write.parquet(f"{folder}/{name}")
-            docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
-        return materialize(docs)
+    with lean_jobs(spark):
+        for name, stage in stages:
+            table = VersionedTable(spark, f"{output}/{name}")
+            written = table.find(0) or table.publish(stage(spark, docs, sf_dir))
+            docs = spark.read.parquet(written.path)
+    return docs
 
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
     parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
-    parser.add_argument("output", help="new folder for the packed pieces")
+    parser.add_argument("output", help="folder for every stage's result; name it again to resume a stopped run")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    build_training_set(build_session(), options.tables, options.output)

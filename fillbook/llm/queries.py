@@ -12,7 +12,7 @@ from fillbook.llm.decontamination import with_overlap
 from fillbook.llm.examples import labelled_examples
 from fillbook.llm.extraction import extract_main_text
 from fillbook.llm.jaccard_join import similarity_classes
-from fillbook.llm.packing import pack_manifest
+from fillbook.llm.packing import assemble_sequences, cut_pieces, pack_manifest, pack_pieces
 from fillbook.llm.pretokens import read_tokenizer
 from fillbook.llm.quality import quality_score, train_quality
 from fillbook.llm.sharding import assign_shards
@@ -32,6 +32,7 @@ TOKEN_LIMIT = 512
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_ID = 2
+PAD_ID = 0
 QUERY_STRIDE = 50
 NEIGHBOURS = 5
 
@@ -132,6 +133,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_manifest(docs, read_tokenizer(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
 
 
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The packed and padded sequences of ``docs``, with their token ids."""
+    pieces = cut_pieces(docs, read_tokenizer(PACKING_TOKENIZER), SEQUENCE_TOKENS, END_ID)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_TOKENS), SEQUENCE_TOKENS, PAD_ID)
+
+
 def _held_out() -> Column:
     """A quarter of the ids, whose labels no model sees, so that the models can be judged on them."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2

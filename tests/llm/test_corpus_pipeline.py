@@ -1,11 +1,15 @@
 """The pipeline from end to end, and every corpus query on empty tables."""
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fillbook.llm import queries
-from tests.llm.support import frame, prose, with_clashing_columns
+from fillbook.llm.packing import ID_TYPE
+from fillbook.sinks.tables import VersionedTable
+from tests.llm.support import assert_clashing_columns_kept, frame, prose, with_clashing_columns
 from tests.llm.test_tokens import WORDS, library_ids
 from tests.support.compare import rows_of
 
@@ -44,6 +48,44 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert dict(rows_of(packed)) == {doc_id: len(library_ids(WORDS, text)) + 1 for doc_id, text in left.items()}
 
 
+def test_a_run_that_stopped_in_a_write_resumes_with_that_stage(spark, tmp_path):
+    docs = with_clashing_columns(frame(spark, [(1, "one"), (2, "two"), (3, "three")])).withColumn("part", F.lit(7))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    started = []
+
+    def keeping(name: str, condition: str) -> tuple[str, corpus_pipeline.Stage]:
+        def stage(spark, rows, folder):
+            started.append(name)
+            return rows.where(condition)
+
+        return name, stage
+
+    def run(last_condition: str):
+        stages = [keeping("first", "doc_id > 1"), keeping("last", last_condition)]
+        return corpus_pipeline.run_stages(spark, str(tmp_path), str(tmp_path / "output"), stages)
+
+    with pytest.raises(Exception, match="stopped on purpose"):
+        run("assert_true(doc_id < 3, 'stopped on purpose') IS NULL")
+    kept = run("doc_id < 3")
+    assert started == ["first", "last", "last"]
+    assert rows_of(kept, "doc_id", "text", "part") == [(2, "two", 7)]
+    assert_clashing_columns_kept(kept, docs)
+
+
+def test_the_training_set_holds_the_ids_of_the_cleaned_documents(spark, tmp_path):
+    cleaned, output = {1: prose(40, 1), 2: prose(90, 2), 3: None}, str(tmp_path / "output")
+    frame(spark, [(9, "rejected")]).write.parquet(str(tmp_path / "documents.parquet"))
+    for name, _ in corpus_pipeline.STAGES[:-1]:
+        VersionedTable(spark, f"{output}/{name}").publish(frame(spark, cleaned.items()))
+
+    unpacked = {}
+    for row in corpus_pipeline.build_training_set(spark, str(tmp_path), output).collect():
+        *pieces, padding = np.split(np.frombuffer(row.ids, ID_TYPE), [*row.offsets[1:], row.length])
+        assert set(padding) <= {queries.PAD_ID}
+        unpacked |= zip(row.doc_ids, map(np.ndarray.tolist, pieces))
+    assert unpacked == {n: [*library_ids(WORDS, text or ""), queries.END_ID] for n, text in cleaned.items()}
+
+
 @pytest.mark.parametrize(
     "query",
     [
