@@ -5,7 +5,6 @@ Positions are bytes of a document's UTF-8. A row of ``SIGNED`` says that the pas
 """
 
 from dataclasses import dataclass
-from math import ceil, floor
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +12,18 @@ import pyarrow as pa
 from fillbook.llm.arrays import find, mix, owners, ranges, run_bounds, run_starts
 from fillbook.llm.batches import Columns, numbers
 from fillbook.llm.compact_windows import compact_windows
+from fillbook.llm.resemblance import Resemblance
 from fillbook.llm.spans import Clusters, in_group, merge_ranges
 from fillbook.llm.words import Words
 
 SIGNED = "key BIGINT, doc_id BIGINT, start INT, stop INT, end INT"
-REQUESTS = "doc_id BIGINT, start INT, end INT, masked BOOLEAN, holder BIGINT, held_start INT, held_end INT"
-VERDICTS = "doc_id BIGINT, checksum BIGINT, start INT, end INT, text BINARY"
-EXCERPT_ORDER = ("holder", "checksum", "start", "held_start", "masked")
-
-_PASSAGES_AT_ONCE = 8192
+REQUESTS = (
+    "doc_id BIGINT, start INT, end INT, masked BOOLEAN, key BIGINT, holder BIGINT, held_start INT, held_end INT"
+)
+VERDICTS = "doc_id BIGINT, checksum BIGINT, start INT, end INT, key BIGINT, text BINARY"
+REPEATS = "doc_id BIGINT, start INT, end INT"
+EXCERPT_ORDER = ("holder", "checksum", "start", "held_start", "masked", "key")
+TILE = ("key", "low", "high")
 
 
 @dataclass(frozen=True)
@@ -56,34 +58,27 @@ class PassageSearch:
         bounds = np.searchsorted(tokens, words.bounds)
         found = [compact_windows(mix(shingles + np.uint64(seed)), bounds, self.width) for seed in range(self.hashes)]
         keys, first, last = map(np.concatenate, zip(*found))
-        return self._signed(words, ids, np.zeros_like(ids), keys, tokens[first], tokens[last])
-
-    def sign_passages(self, batch: pa.RecordBatch) -> np.ndarray:
-        """Every passage of some excerpts, keyed by a hash of all its words, as the columns of ``SIGNED``."""
-        words = Words(batch["text"])
-        firsts = words.runs(self.words)
-        ids, offsets = numbers(batch, "doc_id", "start")
-        return self._signed(words, ids, offsets, words.run_hashes(firsts, self.words), firsts, firsts)
+        return self._signed(words, ids, keys, tokens[first], tokens[last])
 
     def join_intervals(self, batch: pa.RecordBatch) -> Columns:
         """From documents' windows that have a source, what to verify in each [start, end), as ``REQUESTS``.
 
         A request fetches bytes [held_start, held_end) of document ``holder``: either the document's own
         text there, or what an earlier one has in its place. A ``masked`` request fetches nothing. It marks
-        passages with so many min-hashes first seen elsewhere that a later copy could not vote for them.
+        a window with enough min-hashes first seen elsewhere to agree with some later holder of its ``key``.
         """
-        ids, start, stop, end = numbers(batch, "doc_id", "start", "stop", "end")
+        ids, start, stop, end, keys = numbers(batch, "doc_id", "start", "stop", "end", "key")
         source, source_start, source_end = numbers(batch, "source_id", "source_start", "source_end")
         docs, pairs = owners(np.diff(run_bounds(ids))), owners(np.diff(run_bounds(ids, source)))
 
-        rows = np.flatnonzero(_Sweep(pairs, start, stop, self.votes).overlapping() & (source != ids))
+        # A source may share min-hashes that name other documents, so votes count whichever source they name.
+        deep = np.flatnonzero(_Sweep(docs, start, stop, self.votes).overlapping())
+        rows = deep[source[deep] != ids[deep]]
         matches = Clusters(Clusters(pairs[rows], start[rows], end[rows]).labels, source_start[rows], source_end[rows])
         voted = [rows[matches.firsts], matches.least(start[rows]), matches.greatest(end[rows])]
         sources = [source[voted[0]], matches.least(source_start[rows]), matches.greatest(source_end[rows])]
 
-        deep = _Sweep(docs, start, stop, self.hashes - self.votes + 1)
-        masked = [deep.opening, start[deep.opening], end[deep.closing]]
-
+        masked = [deep, start[deep], end[deep]]
         rows, starts, ends = np.hstack([voted, masked])
         regions = Clusters(docs[rows], starts, ends)
         own = [rows[regions.firsts], regions.least(starts), regions.greatest(ends)]
@@ -93,40 +88,53 @@ class PassageSearch:
             (masked, True, [ids[masked[0]], masked[1], masked[1]]),
             (own, False, [ids[own[0]], *own[1:]]),
         )
-        requests = [[ids[rows], *place, np.full(len(rows), flag), *held] for (rows, *place), flag, held in kinds]
+        requests = [
+            [ids[rows], *place, np.full(len(rows), flag), keys[rows] * flag, *held]
+            for (rows, *place), flag, held in kinds
+        ]
         return [np.concatenate(column) for column in zip(*requests)]
 
     def verify(self, batch: pa.RecordBatch) -> Columns:
         """Compare fetched excerpts, sorted by doc_id and then by ``EXCERPT_ORDER``.
 
-        Returns ``VERDICTS``: spans that are repeats, without text, and with their text the stretches of
-        masked passages that have no exact source yet.
+        Returns ``VERDICTS``: spans that are repeats, without text, and with their key and text the masked
+        windows in which some passage has no exact source yet.
         """
         batch = _one_text_per_holder(batch)
-        ids, checksums, offsets, masked = numbers(batch, "doc_id", "checksum", "held_start", "masked")
+        ids, checksums, offsets, masked, keys = numbers(batch, "doc_id", "checksum", "held_start", "masked", "key")
         words = Words(batch["text"])
         passages, requests = self._passages_of_requests(batch, words)
         asked, sources = passages[~masked[requests]], requests[~masked[requests]]
 
-        exact = _Grams(words, self.words).first_in(sources, asked) >= 0
+        exact = np.zeros(len(words.hashes), bool)
+        exact[asked[_Grams(words, self.words).first_in(sources, asked) >= 0]] = True
+        asked, sources = asked[~exact[asked]], sources[~exact[asked]]
         repeated = exact.copy()
-        repeated[~exact] = self._resemble(_Grams(words, self.shingle_words), asked[~exact], sources[~exact])
-        unsettled = np.zeros(len(words.hashes), bool)
-        unsettled[passages[masked[requests]]] = True
-        unsettled[asked[exact]] = False
+        repeated[asked[self._resemblance(words).in_sources(asked, sources)]] = True
+        spans = self._cover(words, np.flatnonzero(repeated))
 
-        spans, rest = self._cover(words, asked[repeated]), self._cover(words, np.flatnonzero(unsettled))
+        windows = np.unique(requests[masked[requests] & ~exact[passages]])
+        first = passages[np.searchsorted(requests, windows)]
+        last = passages[np.searchsorted(requests, windows, "right") - 1]
+        rest = words.texts[first], words.starts(first), words.ends(last + self.words - 1)
         texts = batch["text"].to_pylist()
         excerpts = [None] * len(spans[0]) + [texts[row][start:end] for row, start, end in zip(*rest)]
         rows, starts, ends = map(np.concatenate, zip(spans, rest))
-        return ids[rows], checksums[rows], offsets[rows] + starts, offsets[rows] + ends, excerpts
+        keys = np.append(np.zeros_like(spans[0]), keys[windows])
+        return ids[rows], checksums[rows], offsets[rows] + starts, offsets[rows] + ends, keys, excerpts
+
+    def compare_holders(self, batch: pa.RecordBatch) -> Columns:
+        """From windows sorted by ``TILE`` and doc_id, the ``REPEATS`` of any earlier document in the same tile."""
+        words, (ids, offsets) = Words(batch["text"]), numbers(batch, "doc_id", "start")
+        tiles, asked = owners(np.diff(run_bounds(*numbers(batch, *TILE)))), words.runs(self.words)
+        rows, starts, ends = self._cover(words, asked[self._resemblance(words).in_earlier(asked, tiles, ids)])
+        return ids[rows], offsets[rows] + starts, offsets[rows] + ends
 
     def _signed(
-        self, words: Words, ids: np.ndarray, offsets: np.ndarray, keys: np.ndarray, first: np.ndarray, last: np.ndarray
+        self, words: Words, ids: np.ndarray, keys: np.ndarray, first: np.ndarray, last: np.ndarray
     ) -> np.ndarray:
-        rows = words.texts[first]
         places = (words.starts(first), words.starts(last + 1), words.ends(last + self.words - 1))
-        return np.stack([keys.view(np.int64), ids[rows], *(offsets[rows] + place for place in places)])
+        return np.stack([keys.view(np.int64), ids[words.texts[first]], *places])
 
     def _passages_of_requests(self, batch: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a document's passage, by its first word, and the row of a source or mask that concerns it."""
@@ -141,19 +149,8 @@ class PassageSearch:
         counts = np.maximum(high - low, 0)
         return own[ranges(low, counts)], np.repeat(requests, counts)
 
-    def _resemble(self, shingles: "_Grams", asked: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """Whether each passage is like what lies between its first and its last shingle in the source."""
-        first, last = shingles.first_in(sources, asked), shingles.first_in(sources, asked + self.width - 1)
-        shortest, longest = ceil(self.width * self.similarity), floor(self.width / self.similarity)
-        aligned = np.flatnonzero((first >= 0) & (last - first + 1 >= shortest) & (last - first + 1 <= longest))
-        alike = np.zeros(len(asked), bool)
-        for start in range(0, len(aligned), _PASSAGES_AT_ONCE):
-            part = aligned[start : start + _PASSAGES_AT_ONCE]
-            ours = shingles.hashes[asked[part, None] + np.arange(self.width)]
-            theirs = shingles.hashes[np.minimum(first[part, None] + np.arange(longest), last[part, None])]
-            union = _distinct_per_row(np.hstack([ours, theirs]))
-            alike[part] = (_distinct_per_row(ours) + _distinct_per_row(theirs) - union) / union >= self.similarity
-        return alike
+    def _resemblance(self, words: Words) -> Resemblance:
+        return Resemblance(words, self.words, self.shingle_words, self.similarity)
 
     def _cover(self, words: Words, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The rows and byte ranges that some passages cover."""
@@ -199,8 +196,3 @@ def _one_text_per_holder(batch: pa.RecordBatch) -> pa.RecordBatch:
     pairs = run_bounds(ids, holders)
     distinct = run_starts(ids, holders, checksums, *place)
     return batch.take(distinct[(checksums == np.repeat(checksums[pairs[:-1]], np.diff(pairs)))[distinct]])
-
-
-def _distinct_per_row(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values, axis=1)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

@@ -3,10 +3,11 @@
 1. Each document's passages are grouped into compact windows under several hash functions.
 2. Each window is linked to the earliest window with its min-hash, so a passage that a million
    documents share makes a million rows and no pairs.
-3. A document's linked windows are joined as intervals. Where enough of them overlap and point to one
-   source, both excerpts are fetched and compared.
-4. The earliest holder of a min-hash may share no more than a line with the later ones, and so hide them
-   from each other. Passages to which that can have happened are matched by a hash of all their words.
+3. A document's linked windows are joined as intervals. Where enough of them overlap, the excerpts of
+   the document and of each source are fetched and compared.
+4. The earliest holder of a min-hash may share no more than a phrase with the later ones, and so hide them
+   from each other. Windows to which that can have happened meet all others with their min-hash: equal
+   ones are merged, and the distinct ones are compared in tiles of bounded size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,22 +19,24 @@ from pyspark.sql import functions as F
 
 from fillbook.llm.arrays import owners, run_bounds
 from fillbook.llm.batches import Columns, free_name, lean_jobs, map_groups, map_texts, numbers, stored
-from fillbook.llm.passages import EXCERPT_ORDER, REQUESTS, SIGNED, VERDICTS, PassageSearch
+from fillbook.llm.passages import EXCERPT_ORDER, REPEATS, REQUESTS, SIGNED, TILE, VERDICTS, PassageSearch
 from fillbook.llm.spans import SPANS, cut_documents, merge_ranges, span_lists
-from fillbook.operators.joins import lookup_table
+from fillbook.operators.joins import join_hot_keys, lookup_table
 
 _PLACE = ("doc_id", "start", "end")
 _SOURCE = ("source_id", "source_start", "source_end")
 # A task links this many signed rows among themselves before they are shuffled.
 _LINKED_AT_ONCE = 400_000
+# The windows of one min-hash are dealt into blocks of about this much text, and a tile holds two blocks.
+_BLOCK_BYTES = 3 << 20
 
 
 def with_repeated_spans(docs: DataFrame, column: str = "spans", search: PassageSearch = PassageSearch()) -> DataFrame:
     """Add to ``docs`` (doc_id, text) the sorted byte spans whose passages repeat a document of lower id.
 
     Every passage that an earlier document has word for word is found. A merely similar one is found if
-    enough of its min-hashes were first seen in that document: with the defaults and no other holder, 97
-    times in 100 at the least similarity. Words are separated by ASCII white space and control characters,
+    enough of its min-hashes agree, whichever other documents hold them: with the defaults, 97 times in
+    100 at the least similarity. Words are separated by ASCII white space and control characters,
     and ASCII case is ignored. What only repeats within one document is left alone.
 
     Every row is returned with all its columns, and an existing ``column`` is replaced. Rows without an
@@ -46,8 +49,8 @@ def with_repeated_spans(docs: DataFrame, column: str = "spans", search: PassageS
         requests = stored(map_groups(windows, ["doc_id"], search.join_intervals, REQUESTS, ["source_id"]))
         excerpts = _fetched(requests, texts)
         verdicts = stored(map_groups(excerpts, ["doc_id"], search.verify, VERDICTS, EXCERPT_ORDER))
-        hidden = _linked_to_earliest(verdicts.where("text IS NOT NULL"), search.sign_passages)
-        spans = lookup_table(_spans_per_document(verdicts, hidden.where("source_id != doc_id")))
+        hidden = _hidden_repeats(verdicts.where("text IS NOT NULL"), search)
+        spans = lookup_table(_spans_per_document(verdicts, hidden))
 
     doc_id, checksum, found = (free_name(docs, f"{column}_{name}") for name in spans.columns)
     same_text = (F.col("doc_id") == F.col(doc_id)) & (F.xxhash64(F.col("text").cast("string")) == F.col(checksum))
@@ -80,7 +83,8 @@ def _linked_to_earliest(texts: DataFrame, sign: Callable[[pa.RecordBatch], np.nd
     leaders, followers = linked.where("leads"), linked.where("NOT leads")
     onward = leaders.groupBy("key", place.alias("source")).agg(F.first("source").alias("onward"))
     followers = followers.join(onward, ["key", "source"], "left").withColumn("source", F.coalesce("onward", "source"))
-    columns = [*_PLACE, "stop", *(F.col("source")[field].alias(name) for field, name in zip(_PLACE, _SOURCE))]
+    source = [F.col("source")[field].alias(name) for field, name in zip(_PLACE, _SOURCE)]
+    columns = ["key", *_PLACE, "stop", *source]
     return leaders.select(*columns).union(followers.select(*columns))
 
 
@@ -119,6 +123,30 @@ def _fetched(requests: DataFrame, texts: DataFrame) -> DataFrame:
     return holders.join(requests.hint("merge"), "holder").withColumn("text", excerpt).drop("held_end")
 
 
+def _hidden_repeats(windows: DataFrame, search: PassageSearch) -> DataFrame:
+    """The spans of masked windows that repeat any earlier window with the same key, word for word or nearly."""
+    windows = windows.withColumn("digest", F.xxhash64("key", "text"))
+    merged = windows.groupBy("key", "digest").agg(
+        F.min(F.struct("doc_id", "start", "text")).alias("first"), F.max("doc_id").alias("last_id")
+    )
+    distinct = stored(merged.select("key", "digest", "first.*", "last_id"))
+    copied = distinct.where("last_id > doc_id").selectExpr("digest", "doc_id AS source_id")
+    copies = join_hot_keys(windows.select("digest", *_PLACE), copied.hint("merge"), ["digest"])
+
+    sizes = distinct.groupBy("key").agg(
+        F.expr(f"ceil(sum(length(text)) / {_BLOCK_BYTES}) AS blocks"), F.expr("min(doc_id) < max(doc_id) AS shared")
+    )
+    # A tile also compares each of its blocks with itself, so only a sole block needs a tile of its own.
+    members = (
+        join_hot_keys(distinct, sizes.where("shared").hint("merge"), ["key"])
+        .selectExpr("*", "pmod(digest, blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other")
+        .where("own != other OR blocks = 1")
+        .selectExpr("key", "least(own, other) AS low", "greatest(own, other) AS high", "doc_id", "start", "text")
+    )
+    similar = map_groups(members, TILE, search.compare_holders, REPEATS, ["doc_id"])
+    return similar.union(copies.where("doc_id > source_id").select(*_PLACE))
+
+
 def _spans_per_document(verdicts: DataFrame, hidden: DataFrame) -> DataFrame:
     """Merge the verified spans and the hidden passages. Every document among the latter has a verdict too."""
 

@@ -4,10 +4,11 @@ import random
 import re
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fillbook.llm import queries
+from fillbook.llm import queries, substring_dedup
 from fillbook.llm.arrays import bounds_of, mix
 from fillbook.llm.compact_windows import compact_windows
 from fillbook.llm.passages import PassageSearch
@@ -27,6 +28,23 @@ def exactly_repeated(texts: dict[int, str], size: int = 50) -> dict[int, set[int
     return repeated
 
 
+def nearly_repeated(text: str, source: str) -> set[int]:
+    """The words of the passages that some run of the source with the same end words resembles, by brute force."""
+
+    def shingles(run: list[str]) -> set[tuple]:
+        return {tuple(run[n : n + 5]) for n in range(len(run) - 4)}
+
+    ours, theirs, repeated = text.split(), source.split(), set()
+    for start in range(len(ours) - 49):
+        passage = shingles(ours[start : start + 50])
+        for first in (n for n, word in enumerate(theirs) if word == ours[start]):
+            for last in (n for n, word in enumerate(theirs) if word == ours[start + 49]):
+                run = shingles(theirs[first : last + 1])
+                if len(passage & run) / len(passage | run) >= 0.8:
+                    repeated.update(range(start, start + 50))
+    return repeated
+
+
 def words_in(text: str, spans: list[dict]) -> set[int]:
     places = enumerate(match.span() for match in re.finditer(rb"\S+", text.encode()))
     return {n for n, (start, end) in places if any(s["start"] <= start and end <= s["end"] for s in spans)}
@@ -79,6 +97,25 @@ def test_edited_passages_go_and_short_or_unlike_ones_stay(spark):
     assert rows_of(remove_repeated_passages(frame(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 300])
+def test_edited_passages_are_found_behind_earlier_holders_of_all_their_phrases(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(substring_dedup, "_BLOCK_BYTES", block_bytes, raising=False)
+    texts, copies = [], []
+    for n in range(150):
+        # Made up for the test: a passage's scattered phrases, the passage, and a copy with one word edited.
+        passage = words(60, f"passage {n}")
+        edited = passage[:30] + [["changed"], [], [passage[30], "added"]][n % 3] + passage[31:]
+        for part, inner in enumerate([*(passage[at : at + 15] for at in range(0, 56, 10)), passage, edited]):
+            texts.append(" ".join([prose(40, (n, part, "before")), *inner, prose(40, (n, part, "after"))]))
+        copies.append(len(texts) - 1)
+    found = with_repeated_spans(frame(spark, enumerate(texts)).repartition(3))
+    cut = {(doc_id, word) for doc_id, text, spans in rows_of(found) for word in words_in(text, spans)}
+    expected = {(doc_id, word) for doc_id in copies for word in nearly_repeated(texts[doc_id], texts[doc_id - 1])}
+    print(f"recall: {len(cut)} of {len(expected)} words")
+    assert cut <= expected
+    assert len(cut) >= 0.97 * len(expected)
+
+
 def test_odd_rows(spark):
     long, echo = prose(40_000, "long"), "echo " * 5_000
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, long), (4, f"{long} tail"), (4, f"{long} tail"), (5, long)]
