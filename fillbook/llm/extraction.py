@@ -24,9 +24,11 @@ from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import first_per_key, top_per_key
 from fillbook.runtime import materialize
 
-# A text is constant if its slot has it on this share of the host's pages, and a whole slot is if this
-# share of its characters is in texts that recur, as rotating notices do.
+# A text is constant if its slot has it on this share of the host's pages.
 _CONSTANT_TEXT = 0.8
+# Rotating notices are constant too. Each is on the first of these shares of the pages, together they fill their
+# slot as often as a constant text does, and the second share of the pages has nothing else there.
+_ROTATING_TEXT = 0.1
 _CONSTANT_SLOT = 0.95
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _CACHED = 1024
@@ -35,7 +37,6 @@ _CACHED = 1024
 class _Wrapper(NamedTuple):
     template: Layout
     varying: dict[int, float]
-    constant_slots: set[int]
     constant_texts: set[tuple[int, int]]
 
 
@@ -98,9 +99,7 @@ class _Extractor:
         slot_of = self._align(layout, wrapper.template)
         slotted = [(block, slot_of.get(nodes[block.element])) for block in blocks]
         varying = [
-            (block, slot)
-            for block, slot in slotted
-            if slot not in wrapper.constant_slots and (slot, _digest(block.text)) not in wrapper.constant_texts
+            (block, slot) for block, slot in slotted if (slot, _digest(block.text)) not in wrapper.constant_texts
         ]
         # If the article's own headline is constant, the host's pages are versions of it and show no template.
         if _has_headline(blocks) and not _has_headline(block for block, _ in varying):
@@ -171,21 +170,30 @@ def _aligned(outlines: DataFrame) -> DataFrame:
 
     blocks = outlines.schema["blocks"].dataType.simpleString()
     placed = map_texts(outlines, place, f"host STRING, pages BIGINT, blocks {blocks}, slots MAP<INT, INT>", "template")
-    cells = placed.selectExpr("host", "pages", "slots", "inline(blocks)")
-    return cells.selectExpr("host", "pages", "try_element_at(slots, node) AS slot", "digest", "size").dropna()
+    # Blocks are sorted by node, so one that ``opens`` its slot stands for the page there.
+    opens = "NOT (block.node <=> get(blocks, n - 1).node) AS opens"
+    cell = f"inline(transform(blocks, (block, n) -> struct(block, {opens})))"
+    slot = "try_element_at(slots, block.node) AS slot"
+    cells = placed.selectExpr("host", "pages", "slots", cell)
+    return cells.selectExpr("host", "pages", slot, "block.digest", "block.size", "opens").dropna()
 
 
 def _slot_statistics(cells: DataFrame) -> DataFrame:
-    """For each host and slot: its varying characters per page, and what of it is constant."""
-    texts = cells.groupBy("host", "pages", "slot", "digest").agg(F.expr("count(*) uses"), F.expr("max(size) size"))
-    constant = f"uses >= {_CONSTANT_TEXT} * pages"
-    rotates = f"sum(if(uses > 1, uses * (size + 1), 0)) >= {_CONSTANT_SLOT} * sum(uses * (size + 1))"
-    slots = texts.groupBy("host", "pages", "slot").agg(
-        F.expr(f"sum(if({constant}, 0, uses * size)) / least(sum(uses), pages) AS varying"),
-        F.expr(f"{rotates} AND sum(uses) >= {_CONSTANT_TEXT} * pages AS constant"),
-        F.expr(f"sort_array(collect_list(if({constant}, digest, NULL))) AS constants"),
+    """For each host and slot: its varying characters per page, and which of its texts are constant."""
+    texts = cells.groupBy("host", "pages", "slot", "digest").agg(
+        F.expr("count(*) uses"), F.expr("max(size) size"), F.expr("count_if(opens) opened")
     )
-    return slots.select("host", F.struct("slot", "varying", "constant", "constants").alias("slot"))
+    constant = f"uses >= {_CONSTANT_TEXT} * pages"
+    recurs = f"({constant} OR uses >= greatest(2, {_ROTATING_TEXT} * pages))"
+    filled = f"sum(opened) >= {_CONSTANT_TEXT} * pages"
+    rotates = f"{filled} AND pages - sum(if({recurs}, 0, uses)) >= {_CONSTANT_SLOT} * pages"
+
+    def statistics(dropped: str) -> str:
+        varying = f"sum(if({dropped}, 0, uses * size)) / least(sum(uses), pages) AS varying"
+        return f"struct(slot, {varying}, sort_array(collect_list(if({dropped}, digest, NULL))) AS constants)"
+
+    chosen = F.expr(f"if({rotates}, {statistics(recurs)}, {statistics(constant)}) AS chosen")
+    return texts.groupBy("host", "pages", "slot").agg(chosen).selectExpr("host", "chosen AS slot")
 
 
 def _read_wrapper(text: str) -> _Wrapper:
@@ -193,6 +201,5 @@ def _read_wrapper(text: str) -> _Wrapper:
     return _Wrapper(
         from_json(stored["template"]),
         {entry["slot"]: entry["varying"] for entry in stored["slots"]},
-        {entry["slot"] for entry in stored["slots"] if entry["constant"]},
         {(entry["slot"], digest) for entry in stored["slots"] for digest in entry["constants"]},
     )

@@ -120,6 +120,26 @@ def test_a_host_of_nothing_but_versions_of_one_article_keeps_it_whole(spark):
     assert rows_of(extract_main_text(pages), "text") == [(f"Same\n\nstory\n\nversion {n}",) for n in range(6)]
 
 
+def test_near_copies_of_a_long_article_cost_no_page_its_paragraphs(spark):
+    long, rows = [prose(500, ("long", part)) for part in range(20)], []
+    for copies in (2, 25):
+        bodies = [[prose(20, (n, part)) for part in range(2)] for n in range(10)]
+        bodies += [[*long, f"update {n}"] for n in range(copies)]
+        for n, body in enumerate(bodies):
+            source = f"<article><h1>Title {n}</h1><p>{'<p>'.join(body)}</article>"
+            rows.append((len(rows), f"//{copies}.example.org", source, "\n\n".join([f"Title {n}", *body])))
+    texts = dict(rows_of(extract_main_text(frame(spark, [row[:3] for row in rows], PAGES)), "page_id", "text"))
+    assert [page_id for page_id, *_, text in rows if texts[page_id] != text] == []
+
+
+def test_a_text_of_one_page_stays_in_a_slot_of_rotating_notices(spark):
+    notices = [prose(30, n % 2) for n in range(39)] + ["A correction."]
+    source = "<article><h1>Title {0}</h1><div class='y'>{1}</div><p>story {0}</article>"
+    pages = frame(spark, [(n, "//example.org", source.format(n, text)) for n, text in enumerate(notices)], PAGES)
+    expected = [f"Title {n}\n\nstory {n}" for n in range(39)] + ["Title 39\n\nA correction.\n\nstory 39"]
+    assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows(spark):
     copy, long = "<nav>{}</nav><article><h1>Same</h1><p>story</p></article>", prose(300_000, "long")
     rows = [(n, "http://copies.example.org/", copy.format(n), "Same\n\nstory") for n in range(30)]
