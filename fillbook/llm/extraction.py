@@ -9,7 +9,7 @@ import hashlib
 import json
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,8 +21,8 @@ from fillbook.llm.batches import Columns, lean_jobs, map_batches, map_texts, tex
 from fillbook.llm.dom import Block, Page
 from fillbook.llm.tree_matching import Layout, align, from_json, layout_of, merge_layouts, to_json
 from fillbook.operators.joins import join_hot_keys, lookup_table
-from fillbook.operators.rows import first_per_key, top_per_key
-from fillbook.runtime import materialize
+from fillbook.operators.rows import first_per_key
+from fillbook.runtime import materialize, materialize_and_measure
 
 # A text is constant if its slot has it on this share of the host's pages.
 _CONSTANT_TEXT = 0.8
@@ -54,10 +54,12 @@ def extract_main_text(pages: DataFrame, **options: int) -> DataFrame:
 def induce_wrappers(pages: DataFrame, min_pages: int = 4, template_layouts: int = 64) -> DataFrame:
     """The ``host`` and, as JSON, the ``wrapper`` of every host with ``min_pages`` different articles.
 
-    The template is merged from the host's ``template_layouts`` most used layouts. Every page is aligned
-    with it and counted, copies of an article once; elements that it lacks count as varying. Only outlines
-    and digests are shuffled, and a large host's pages never meet in one task.
+    The template is merged from all the host's layouts, about ``template_layouts`` at a time. Every page is
+    aligned with it and counted, copies of an article once. Only outlines and digests are shuffled, and a
+    large host's pages never meet in one task.
     """
+    if template_layouts < 2:
+        raise ValueError("need to merge at least two layouts at a time")
     with lean_jobs(pages.sparkSession):
         outlines = _outlines(_with_host(pages).where("host IS NOT NULL").select("host", "html"))
         outlines = materialize(first_per_key(outlines, ["host", "article"], ["layout", "blocks"]))
@@ -148,19 +150,31 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def _templates(layouts: DataFrame, template_layouts: int, min_pages: int) -> DataFrame:
+    """Deal each host's layouts into parts and merge each part, then the results likewise, until one is left."""
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             merged = [to_json(merge_layouts(map(from_json, texts.as_py()))) for texts in batch["layouts"]]
-            yield batch["host"], batch["pages"], merged
-
-    usual = top_per_key(layouts, ["host"], [F.desc("pages"), "layout"], template_layouts, "rank")
-    usual = usual.groupBy("host").agg(F.expr("sort_array(collect_list(struct(rank, layout))).layout AS layouts"))
-    sizes = layouts.groupBy("host").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= min_pages)
-    return map_batches(usual.join(sizes, "host"), merge, "host STRING, pages BIGINT, template STRING")
+            yield *batch.drop_columns("layouts").columns, merged
+
+    sizes = layouts.groupBy("host").agg(F.expr("sum(pages) AS pages"), F.expr("count(*) AS parts"))
+    sizes = lookup_table(sizes.where(F.col("pages") >= min_pages))
+    pending = join_hot_keys(layouts.withColumnRenamed("pages", "uses"), sizes, ["host"])
+    pending, finished = pending.withColumn("part", F.expr("pmod(xxhash64(layout), parts)")), []
+    coarser = {"part": F.expr(f"part DIV {template_layouts}"), "parts": F.ceil(F.col("parts") / template_layouts)}
+    usual_first = F.expr("sort_array(collect_list(struct(-uses, layout))).layout AS layouts")
+    schema = "host STRING, pages BIGINT, parts BIGINT, part BIGINT, uses BIGINT, layout STRING"
+    while True:
+        parts = pending.withColumns(coarser).groupBy("host", "pages", "parts", "part").agg(F.sum("uses"), usual_first)
+        merged, left = materialize_and_measure(map_batches(parts, merge, schema), F.expr("count_if(parts > 1)"))
+        finished.append(merged.where("parts = 1").selectExpr("host", "pages", "layout AS template"))
+        if not left:
+            return reduce(lambda ours, theirs: ours.union(theirs), finished)
+        pending = merged.where("parts > 1")
 
 
 def _aligned(outlines: DataFrame) -> DataFrame:
-    """A row for each block that has a slot in its host's template."""
+    """A row for each block, with its slot in its host's template."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         slots_of = lru_cache(_CACHED)(lambda layout, template: align(from_json(layout), from_json(template)))
@@ -175,7 +189,7 @@ def _aligned(outlines: DataFrame) -> DataFrame:
     cell = f"inline(transform(blocks, (block, n) -> struct(block, {opens})))"
     slot = "try_element_at(slots, block.node) AS slot"
     cells = placed.selectExpr("host", "pages", "slots", cell)
-    return cells.selectExpr("host", "pages", slot, "block.digest", "block.size", "opens").dropna()
+    return cells.selectExpr("host", "pages", slot, "block.digest", "block.size", "opens")
 
 
 def _slot_statistics(cells: DataFrame) -> DataFrame:

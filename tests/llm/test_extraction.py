@@ -140,6 +140,22 @@ def test_a_text_of_one_page_stays_in_a_slot_of_rotating_notices(spark):
     assert rows_of(extract_main_text(pages), "page_id", "text") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("options", [{}, {"template_layouts": 3}])
+def test_a_section_of_rare_layouts_loses_its_constant_text_too(spark, options):
+    notice, rows = f"<div class='w'><p>{prose(100, 'about us')}</div>", []
+    for n in range(128):
+        rows.append((n, "//example.org", f"<div class='x'><h1>Title {n}</h1><p>story {n}</div>", n // 2))
+    for n in range(128, 700):
+        rows.append((n, "//example.org", f"<div class='y'><h1>Title {n}</h1><p>story {n}</div>{notice}", n))
+
+    def varied(source: str, layout: int) -> str:
+        return source + "".join(f"<div class='{name}'></div>" for n, name in enumerate("abcdefghij") if layout >> n & 1)
+
+    pages = frame(spark, [(n, url, varied(source, layout)) for n, url, source, layout in rows], PAGES)
+    texts = rows_of(extract_main_text(pages, **options), "page_id", "text")
+    assert sum(text == f"Title {n}\n\nstory {n}" for n, text in texts) == len(rows)
+
+
 def test_odd_rows(spark):
     copy, long = "<nav>{}</nav><article><h1>Same</h1><p>story</p></article>", prose(300_000, "long")
     rows = [(n, "http://copies.example.org/", copy.format(n), "Same\n\nstory") for n in range(30)]
