@@ -31,8 +31,9 @@ class PassageSearch:
     """What counts as a repeated passage, and how hard to look for it.
 
     A passage is a run of ``words`` words. It repeats another if the two are equal, or begin and end in
-    the same shingles and have a Jaccard ``similarity`` over shingles of ``shingle_words``. Two are
-    compared if they agree in ``votes`` of their min-hashes under ``hashes`` functions.
+    the same word and have a Jaccard ``similarity`` over shingles of ``shingle_words``. The end words keep
+    a cut from reaching into the unrelated text around a copy. Two passages are compared if they agree in
+    ``votes`` of their min-hashes under ``hashes`` functions.
     """
 
     words: int = 50
@@ -110,7 +111,7 @@ class PassageSearch:
         exact[asked[_Grams(words, self.words).first_in(sources, asked) >= 0]] = True
         asked, sources = asked[~exact[asked]], sources[~exact[asked]]
         repeated = exact.copy()
-        repeated[asked[self._resemblance(words).in_sources(asked, sources)]] = True
+        repeated[self._resemblance(words).in_sources(asked, sources)] = True
         spans = self._cover(words, np.flatnonzero(repeated))
 
         windows = np.unique(requests[masked[requests] & ~exact[passages]])
@@ -127,7 +128,7 @@ class PassageSearch:
         """From windows sorted by ``TILE`` and doc_id, the ``REPEATS`` of any earlier document in the same tile."""
         words, (ids, offsets) = Words(batch["text"]), numbers(batch, "doc_id", "start")
         tiles, asked = owners(np.diff(run_bounds(*numbers(batch, *TILE)))), words.runs(self.words)
-        rows, starts, ends = self._cover(words, asked[self._resemblance(words).in_earlier(asked, tiles, ids)])
+        rows, starts, ends = self._cover(words, self._resemblance(words).in_earlier(asked, tiles, ids))
         return ids[rows], offsets[rows] + starts, offsets[rows] + ends
 
     def _signed(

@@ -15,7 +15,8 @@ _ROUNDING = 1e-9
 class Resemblance:
     """Compares passages of ``size`` words with runs of any length that can reach the ``similarity``.
 
-    Only those with equal ends are compared. Passages and runs are given by their first word.
+    Only those with equal first and last words are compared. A match then takes in the words on either side
+    that both texts go on with. Passages and runs are given by their first word.
     """
 
     def __init__(self, words: Words, size: int, shingle_words: int, similarity: float):
@@ -26,10 +27,9 @@ class Resemblance:
         self._tokens = words.runs(shingle_words)
         self._shingles = np.zeros(len(words.hashes), np.uint64)
         self._shingles[self._tokens] = words.run_hashes(self._tokens, shingle_words)
-        self._opening, self._closing = self._shingles, self._shingles
 
     def in_sources(self, asked: np.ndarray, sources: np.ndarray) -> np.ndarray:
-        """Whether each passage resembles a run in the text named beside it."""
+        """The passages that matches cover, each asked one being compared with the text named beside it."""
         texts = self._words.texts
         tokens = self._tokens[np.isin(texts[self._tokens], sources)]
         held, places = np.unique(self._shingles[tokens] + texts[tokens].astype(np.uint64), return_index=True)
@@ -46,7 +46,7 @@ class Resemblance:
         return self._search(asked, sources, missing, tokens[places], rows, ~np.isin(rows, sources))
 
     def in_earlier(self, asked: np.ndarray, groups: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """Whether each passage resembles a run in any text of its group with a lower rank. Texts are sorted by both."""
+        """The passages that matches with texts of the same group and a lower rank cover. Texts are sorted by both."""
         texts = self._words.texts
         keys = self._shingles[self._tokens] + groups[texts[self._tokens]].astype(np.uint64)
         order = np.argsort(keys, kind="stable")
@@ -71,10 +71,10 @@ class Resemblance:
 
         Those runs lack at least ``missing`` of its distinct shingles. A ``fresh`` shingle is new to its text.
         """
-        found, texts = np.zeros(len(asked), bool), self._words.texts
+        texts = self._words.texts
         possible = np.flatnonzero(self._width - missing >= self._shortest)
         if not len(possible):
-            return found
+            return asked[possible]
         asked, within, missing = asked[possible], within[possible], missing[possible]
         heads = self._heads(asked, within)
         keys, codes = np.unique(self._ends(heads, asked, self._width), return_inverse=True)
@@ -89,18 +89,36 @@ class Resemblance:
         low = np.searchsorted(places, in_group(codes, 0))
         high = np.searchsorted(places, in_group(codes, largest), "right")
 
-        alike, step = np.zeros(len(asked), bool), 1
-        while len(pending := np.flatnonzero(~alike & (low < high))):
+        match, step = np.full(len(asked), -1), 1
+        while len(pending := np.flatnonzero((match < 0) & (low < high))):
             counts = np.minimum(high[pending] - low[pending], step)
             for part in chunks(counts, _PAIRS_AT_ONCE):
                 ours, theirs = np.repeat(pending[part], counts[part]), ranges(low[pending[part]], counts[part])
                 earlier = ranks[texts[firsts[theirs]]] < ranks[texts[asked[ours]]]
                 ours, theirs = ours[earlier], theirs[earlier]
-                alike[ours[self._similar(asked[ours], firsts[theirs], widths[theirs])]] = True
+                alike = self._similar(asked[ours], firsts[theirs], widths[theirs])
+                np.maximum.at(match, ours[alike], theirs[alike])
             low[pending] += counts
             step *= 2
-        found[possible] = alike
-        return found
+        asked, match = asked[match >= 0], match[match >= 0]
+        return self._extended(asked, firsts[match], firsts[match] + widths[match] + self._tail - 1)
+
+    def _extended(self, matched: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Passages that match the runs [first, last], and those reached by sliding on over equal words."""
+        hashes, texts = self._words.hashes, np.append(self._words.texts, -1)
+        covered = np.zeros(len(hashes), bool)
+        covered[matched] = True
+        size = self._width + self._tail
+        for step, edge, theirs in ((-1, 0, firsts), (1, size - 1, lasts)):
+            ours = matched + edge
+            # Any more equal words than these are an exact repeat by themselves.
+            for _ in range(size):
+                inside = (texts[ours + step] == texts[ours]) & (texts[theirs + step] == texts[theirs])
+                ours, theirs = ours[inside] + step, theirs[inside] + step
+                equal = hashes[ours] == hashes[theirs]
+                ours, theirs = ours[equal], theirs[equal]
+                covered[ours - edge] = True
+        return np.flatnonzero(covered)
 
     def _distinct_runs(self, heads: KeyIndex, ends: KeyIndex, groups: np.ndarray) -> np.ndarray:
         """Rows code, first and width: the runs with wanted ends, and of equal runs in a group only the first."""
@@ -118,10 +136,10 @@ class Resemblance:
         return np.hstack(found)
 
     def _heads(self, firsts: np.ndarray, groups: np.ndarray) -> np.ndarray:
-        return mix(self._opening[firsts] + groups.astype(np.uint64))
+        return mix(self._words.hashes[firsts] + groups.astype(np.uint64))
 
     def _ends(self, heads: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
-        return heads + self._closing[firsts + width - 1]
+        return heads + self._words.hashes[firsts + width - 1 + self._tail]
 
     def _similar(self, asked: np.ndarray, firsts: np.ndarray, widths: np.ndarray) -> np.ndarray:
         ours = self._shingles[asked[:, None] + np.arange(self._width)]

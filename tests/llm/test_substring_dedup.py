@@ -116,6 +116,20 @@ def test_edited_passages_are_found_behind_earlier_holders_of_all_their_phrases(s
     assert len(cut) >= 0.97 * len(expected)
 
 
+def test_a_passage_edited_next_to_its_edge_goes_whole_and_its_surroundings_stay(spark):
+    texts, expected = [], []
+    for place in (1, 2, 3, 4, 47, 48, 49, 50):
+        for edit in range(3):
+            # Made up for the test: a passage, and a copy with one word changed, left out or added.
+            passage = words(52, (place, edit))
+            edited = passage[:place] + [["changed"], [], ["added", passage[place]]][edit] + passage[place + 1 :]
+            for inner in (passage, edited):
+                texts.append(" ".join([prose(40, (len(texts), "before")), *inner, prose(40, (len(texts), "after"))]))
+            expected += [set(), set(range(40, 40 + len(edited)))]
+    found = rows_of(with_repeated_spans(frame(spark, enumerate(texts))))
+    assert [doc_id for doc_id, text, spans in found if words_in(text, spans) != expected[doc_id]] == []
+
+
 def test_odd_rows(spark):
     long, echo = prose(40_000, "long"), "echo " * 5_000
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, long), (4, f"{long} tail"), (4, f"{long} tail"), (5, long)]
