@@ -30,12 +30,15 @@ _CONSTANT_TEXT = 0.8
 # slot as often as a constant text does, and the second share of the pages has nothing else there.
 _ROTATING_TEXT = 0.1
 _CONSTANT_SLOT = 0.95
+# Fewer articles than this show no rotation, and may well all be versions of one.
+_TELLING_PAGES = 4
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 _CACHED = 1024
 
 
 class _Wrapper(NamedTuple):
     template: Layout
+    pages: int
     varying: dict[int, float]
     constant_texts: set[tuple[int, int]]
 
@@ -44,14 +47,14 @@ def extract_main_text(pages: DataFrame, **options: int) -> DataFrame:
     """For each row of ``pages`` (page_id, url, html): page_id, url and the article's ``text``.
 
     Character references are decoded, white space within a block becomes one space, and blocks are joined
-    by an empty line. Null or empty html gives empty text. Pages without a host, or on one with few pages,
+    by an empty line. Null or empty html gives empty text. Pages without a host, or on one with one article,
     are read by their markup alone. Every row gives one row, whatever its id. Other columns are ignored, and no
     rows give no rows. Bytes that are no UTF-8 are read as U+FFFD. ``options`` go to ``induce_wrappers``.
     """
     return apply_wrappers(pages, induce_wrappers(pages, **options))
 
 
-def induce_wrappers(pages: DataFrame, min_pages: int = 4, template_layouts: int = 64) -> DataFrame:
+def induce_wrappers(pages: DataFrame, min_pages: int = 2, template_layouts: int = 64) -> DataFrame:
     """The ``host`` and, as JSON, the ``wrapper`` of every host with ``min_pages`` different articles.
 
     The template is merged from all the host's layouts, about ``template_layouts`` at a time. Every page is
@@ -67,7 +70,7 @@ def induce_wrappers(pages: DataFrame, min_pages: int = 4, template_layouts: int
         templates = lookup_table(_templates(layouts, template_layouts, min_pages))
         cells = _aligned(join_hot_keys(outlines, templates, ["host"]).drop("article"))
         slots = _slot_statistics(cells).groupBy("host").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
-        wrapper = F.to_json(F.struct("template", "slots")).alias("wrapper")
+        wrapper = F.to_json(F.struct("template", "pages", "slots")).alias("wrapper")
         return materialize(slots.join(templates, "host").select("host", wrapper))
 
 
@@ -106,6 +109,8 @@ class _Extractor:
         # If the article's own headline is constant, the host's pages are versions of it and show no template.
         if _has_headline(blocks) and not _has_headline(block for block, _ in varying):
             return _by_markup(blocks)
+        if wrapper.pages < _TELLING_PAGES and _is_version(blocks, [block for block, _ in varying]):
+            return _by_markup(blocks)
         sharing = Counter(slot for _, slot in varying)
         weights = [
             wrapper.varying[slot] / sharing[slot] if slot in wrapper.varying else block.unlinked
@@ -118,6 +123,12 @@ def _by_markup(blocks: list[Block]) -> list[Block]:
     return article_blocks(blocks, [block.unlinked for block in blocks])
 
 
+def _is_version(blocks: list[Block], varying: list[Block]) -> bool:
+    """Whether most of what the markup shows as the article is constant."""
+    article, own = _by_markup(blocks), set(varying)
+    return 2 * sum(block.unlinked for block in article if block in own) < sum(block.unlinked for block in article)
+
+
 def _has_headline(blocks: Iterable[Block]) -> bool:
     headlines = (block.element for block in blocks if block.element.tag == "h1")
     return any(outer.tag == "article" for headline in headlines for outer in headline.lineage())
@@ -199,7 +210,7 @@ def _slot_statistics(cells: DataFrame) -> DataFrame:
     )
     constant = f"uses >= {_CONSTANT_TEXT} * pages"
     recurs = f"({constant} OR uses >= greatest(2, {_ROTATING_TEXT} * pages))"
-    filled = f"sum(opened) >= {_CONSTANT_TEXT} * pages"
+    filled = f"pages >= {_TELLING_PAGES} AND sum(opened) >= {_CONSTANT_TEXT} * pages"
     rotates = f"{filled} AND pages - sum(if({recurs}, 0, uses)) >= {_CONSTANT_SLOT} * pages"
 
     def statistics(dropped: str) -> str:
@@ -214,6 +225,7 @@ def _read_wrapper(text: str) -> _Wrapper:
     stored = json.loads(text)
     return _Wrapper(
         from_json(stored["template"]),
+        stored.get("pages", _TELLING_PAGES),
         {entry["slot"]: entry["varying"] for entry in stored["slots"]},
         {(entry["slot"], digest) for entry in stored["slots"] for digest in entry["constants"]},
     )

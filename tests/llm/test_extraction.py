@@ -156,6 +156,22 @@ def test_a_section_of_rare_layouts_loses_its_constant_text_too(spark, options):
     assert sum(text == f"Title {n}\n\nstory {n}" for n, text in texts) == len(rows)
 
 
+def test_hosts_of_two_or_three_articles_lose_only_notices_that_all_their_pages_have(spark):
+    notice, rows = "Please tell your friends.", []
+
+    def add(host: str, blocks: list[str], dropped: list[str]) -> None:
+        source = f"<div><h1>{blocks[0]}</h1><p>{'<p>'.join(blocks[1:] + dropped)}</div>"
+        rows.append((len(rows), f"//{host}.example.org", source, "\n\n".join(blocks)))
+
+    for n in range(2):
+        add("two", [f"Title {n}", prose(40, n)], [notice])
+        add("versions", [f"Title {n}", prose(40, "story"), f"update {n}"], [])
+    for n in range(3):
+        add("three", [f"Title {n}", prose(40, n), f"quote {n // 2}"], [notice])
+    pages = frame(spark, [row[:3] for row in rows], PAGES)
+    assert rows_of(extract_main_text(pages), "page_id", "text") == [(row[0], row[3]) for row in rows]
+
+
 def test_odd_rows(spark):
     copy, long = "<nav>{}</nav><article><h1>Same</h1><p>story</p></article>", prose(300_000, "long")
     rows = [(n, "http://copies.example.org/", copy.format(n), "Same\n\nstory") for n in range(30)]
