@@ -23,6 +23,12 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], counts)
 
 
+def within_ranges(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """The sorted numbers that lie in any of some ranges [start, stop), of which there must be one."""
+    size = stops.max() + 1
+    return np.flatnonzero(np.cumsum(np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)))
+
+
 def list_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each list; 0 for an empty one."""
     return np.diff(np.cumulative_sum(values, include_initial=True)[bounds])

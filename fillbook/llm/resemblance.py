@@ -1,15 +1,42 @@
 """An exact search for passages that resemble some run of words in other texts of their group."""
 
+from collections.abc import Callable
 from math import ceil, floor
+from typing import NamedTuple
 
 import numpy as np
 
-from fillbook.llm.arrays import KeyIndex, bounds_of, chunks, find, mix, ranges, run_starts
+from fillbook.llm.arrays import KeyIndex, bounds_of, chunks, find, mix, ranges, run_bounds, run_starts, within_ranges
+from fillbook.llm.prefixes import ROUNDING, Prefixes, largest_alike, rarity_ranks
 from fillbook.llm.spans import in_group
 from fillbook.llm.words import Words
 
 _PAIRS_AT_ONCE = 8192
-_ROUNDING = 1e-9
+_INDEXED_AT_ONCE = 8192
+# Most passages match one of their first runs, so stretches up to this long are tried without an index.
+_PLAIN_STRETCH = 2
+
+# Given pairs of a passage and a run, by their numbers, the pairs that are alike.
+_Judge = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+
+
+class _Runs(NamedTuple):
+    """Runs sorted by ``places``: the code of their end words, and then the least size that they can have."""
+
+    places: np.ndarray
+    firsts: np.ndarray
+    widths: np.ndarray
+    ranks: np.ndarray
+
+
+class _Asked(NamedTuple):
+    """Passages with the code of their end words, each yet to be tried on the runs numbered [low, high)."""
+
+    firsts: np.ndarray
+    ranks: np.ndarray
+    codes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
 
 
 class Resemblance:
@@ -22,8 +49,8 @@ class Resemblance:
     def __init__(self, words: Words, size: int, shingle_words: int, similarity: float):
         self._words, self._similarity, self._tail = words, similarity, shingle_words - 1
         self._width = size - self._tail
-        self._shortest = ceil(self._width * similarity - _ROUNDING)
-        self._longest = floor(self._width / similarity + _ROUNDING)
+        self._shortest = ceil(self._width * similarity - ROUNDING)
+        self._longest = floor(self._width / similarity + ROUNDING)
         self._tokens = words.runs(shingle_words)
         self._shingles = np.zeros(len(words.hashes), np.uint64)
         self._shingles[self._tokens] = words.run_hashes(self._tokens, shingle_words)
@@ -85,24 +112,82 @@ class Resemblance:
         places = in_group(run_codes, seen[firsts + widths] - seen[firsts])
         order = np.lexsort((firsts, places))
         places, firsts, widths = places[order], firsts[order], widths[order]
-        largest = np.floor((self._width - missing) / self._similarity - missing + _ROUNDING).astype(np.int64)
         low = np.searchsorted(places, in_group(codes, 0))
-        high = np.searchsorted(places, in_group(codes, largest), "right")
-
-        match, step = np.full(len(asked), -1), 1
-        while len(pending := np.flatnonzero((match < 0) & (low < high))):
-            counts = np.minimum(high[pending] - low[pending], step)
-            for part in chunks(counts, _PAIRS_AT_ONCE):
-                ours, theirs = np.repeat(pending[part], counts[part]), ranges(low[pending[part]], counts[part])
-                earlier = ranks[texts[firsts[theirs]]] < ranks[texts[asked[ours]]]
-                ours, theirs = ours[earlier], theirs[earlier]
-                alike = self._similar(asked[ours], firsts[theirs], widths[theirs])
-                np.maximum.at(match, ours[alike], theirs[alike])
-            low[pending] += counts
-            step *= 2
+        high = np.searchsorted(places, in_group(codes, largest_alike(self._width, missing, self._similarity)), "right")
+
+        runs = _Runs(places, firsts, widths, ranks[texts[firsts]])
+        match = self._matches(_Asked(asked, ranks[texts[asked]], codes, low, high), runs)
         asked, match = asked[match >= 0], match[match >= 0]
         return self._extended(asked, firsts[match], firsts[match] + widths[match] + self._tail - 1)
 
+    def _matches(self, asked: _Asked, runs: _Runs) -> np.ndarray:
+        """The run that each passage matches, or -1.
+
+        Its runs are tried in stretches that double in length. The first stretch with alike runs gives its last.
+        """
+
+        def judge(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            earlier = runs.ranks[theirs] < asked.ranks[ours]
+            return self._alike(asked, ours[earlier], runs, theirs[earlier])
+
+        match, low, step = np.full(len(asked.firsts), -1), asked.low.copy(), 1
+        while len(pending := np.flatnonzero((match < 0) & (low < asked.high))) and step <= _PLAIN_STRETCH:
+            stops = np.minimum(asked.high[pending], low[pending] + step)
+            _match_last(match, pending, np.arange(len(runs.firsts)), low[pending], stops, judge)
+            low[pending], step = stops, 2 * step
+        if not len(pending):
+            return match
+
+        asked, pending = asked._replace(low=low), pending[np.argsort(asked.codes[pending])]
+        held = within_ranges(low[pending], asked.high[pending])
+        firsts = np.append(asked.firsts[pending], runs.firsts[held])
+        rarity = rarity_ranks(self._shingles, firsts, np.append(np.full(len(pending), self._width), runs.widths[held]))
+        bounds = run_bounds(asked.codes[pending])
+        for part in chunks(np.diff(bounds), _INDEXED_AT_ONCE):
+            some = pending[bounds[part.start] : bounds[part.stop]]
+            match[some] = self._matches_by_prefix(_Asked(*(column[some] for column in asked)), runs, rarity, step)
+        return match
+
+    def _matches_by_prefix(self, asked: _Asked, runs: _Runs, rarity: np.ndarray, step: int) -> np.ndarray:
+        """Go on from stretches of ``step`` runs, trying only those that share a rare shingle with the passage.
+
+        End words tell little among near copies or the rows of a table, where all would be compared with all.
+        """
+        held = within_ranges(asked.low, asked.high)
+        probes = Prefixes(rarity, asked.firsts, np.full(len(asked.firsts), self._width), self._similarity)
+        offers = Prefixes(rarity, runs.firsts[held], runs.widths[held], self._similarity)
+        offer_of = _running_count(held - held[0], 0)
+
+        def judge(ours: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            earlier = runs.ranks[theirs] < asked.ranks[ours]
+            ours, theirs = ours[earlier], theirs[earlier]
+            likely = probes.may_resemble(ours, offers, offer_of[theirs - held[0]])
+            pairs = np.sort(in_group(ours[likely], theirs[likely]))
+            pairs = pairs[run_starts(pairs)]
+            return self._alike(asked, pairs >> 32, runs, pairs & 0xFFFFFFFF)
+
+        smallest = np.full(asked.codes.max() + 1, self._width)
+        np.minimum.at(smallest, asked.codes, probes.sizes)
+        useful = offers.largest >= smallest[runs.places[held] >> 32][offers.runs]
+        index = np.sort(in_group(offers.shingles[useful], held[offers.runs[useful]]))
+
+        ours, listed = probes.runs, index & 0xFFFFFFFF
+        high = np.searchsorted(runs.places, in_group(asked.codes[ours], probes.largest), "right")
+        reached = in_group(probes.shingles, asked.low[ours])
+        starts = np.searchsorted(index, reached)
+        ends = np.searchsorted(index, in_group(probes.shingles, np.minimum(high, asked.high[ours])))
+        match = np.full(len(asked.firsts), -1)
+        while (pending := (starts < ends) & (match[ours] < 0)).any():
+            ours, reached, starts, ends = ours[pending], reached[pending] + step, starts[pending], ends[pending]
+            stops = np.minimum(np.searchsorted(index, reached), ends)
+            _match_last(match, ours, listed, starts, stops, judge)
+            starts, step = stops, 2 * step
+        return match
+
+    def _alike(self, asked: _Asked, ours: np.ndarray, runs: _Runs, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        alike = self._similar(asked.firsts[ours], runs.firsts[theirs], runs.widths[theirs])
+        return ours[alike], theirs[alike]
+
     def _extended(self, matched: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
         """Passages that match the runs [first, last], and those reached by sliding on over equal words."""
         hashes, texts = self._words.hashes, np.append(self._words.texts, -1)
@@ -148,6 +233,20 @@ class Resemblance:
         return (_distinct_per_row(ours) + _distinct_per_row(theirs) - union) / union >= self._similarity
 
 
+def _match_last(
+    match: np.ndarray, ours: np.ndarray, listed: np.ndarray, starts: np.ndarray, stops: np.ndarray, judge: _Judge
+) -> None:
+    """Raise each passage's ``match`` to the last alike run among the ascending ``listed[start:stop]``."""
+    step = 1
+    while (pending := (starts < stops) & (listed[stops - 1] > match[ours])).any():
+        ours, starts, stops = ours[pending], starts[pending], stops[pending]
+        counts = np.minimum(stops - starts, step)
+        stops, step = stops - counts, min(2 * step, _PAIRS_AT_ONCE)
+        for part in chunks(counts, _PAIRS_AT_ONCE):
+            theirs = listed[ranges(stops[part], counts[part])]
+            np.maximum.at(match, *judge(np.repeat(ours[part], counts[part]), theirs))
+
+
 def _covered(starts: np.ndarray, width: int) -> np.ndarray:
     """The places that lie less than ``width`` after one of the sorted starts."""
     return ranges(starts, np.minimum(np.diff(starts, append=starts[-1] + width), width))

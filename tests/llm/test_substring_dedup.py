@@ -4,15 +4,17 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fillbook.llm import queries, substring_dedup
+from fillbook.llm import queries, resemblance, substring_dedup
 from fillbook.llm.arrays import bounds_of, mix
 from fillbook.llm.compact_windows import compact_windows
 from fillbook.llm.passages import PassageSearch
 from fillbook.llm.substring_dedup import remove_repeated_passages, with_repeated_spans
+from fillbook.llm.words import Words
 from tests.llm.support import assert_clashing_columns_kept, frame, prose, with_clashing_columns, words
 from tests.support.compare import rows_of
 
@@ -130,6 +132,56 @@ def test_a_passage_edited_next_to_its_edge_goes_whole_and_its_surroundings_stay(
     assert [doc_id for doc_id, text, spans in found if words_in(text, spans) != expected[doc_id]] == []
 
 
+def near_copies(count: int, rate: float = 0.04) -> list[str]:
+    """Made up for the test: copies of one passage, with some words changed, left out or added in each."""
+    draw, passage, others = random.Random(1), words(75, "passage"), words(8, "others")
+
+    def edited(word: str) -> list[str]:
+        edits = [[draw.choice(others)], [], [word, draw.choice(others)]]
+        return draw.choice(edits) if draw.random() < rate else [word]
+
+    return [" ".join(part for word in passage for part in edited(word)) for _ in range(count)]
+
+
+def edited_tables(cells: int) -> list[str]:
+    """Made up for the test: a table, and a copy in which two cells of every 25 are changed."""
+    table = [f"cell {n}" if n % 25 == 12 else f"cell{n}" for n in range(cells)]
+    return [" | ".join(table), " | ".join(f"new{n}" if n % 25 < 2 else cell for n, cell in enumerate(table))]
+
+
+def resembling(texts: list[str], size: int = 50, shingle_words: int = 5, similarity: float = 0.8) -> list[int]:
+    split = Words(pa.array(texts))
+    search = resemblance.Resemblance(split, size, shingle_words, similarity)
+    return search.in_earlier(split.runs(size), np.zeros(len(texts), np.int64), np.arange(len(texts))).tolist()
+
+
+@pytest.mark.parametrize("texts", [near_copies, edited_tables])
+def test_comparisons_grow_like_the_text_where_many_passages_have_the_same_end_words(monkeypatch, texts):
+    compared, similar = [], resemblance.Resemblance._similar
+
+    def counting(self, asked, firsts, widths):
+        compared.append(len(asked))
+        return similar(self, asked, firsts, widths)
+
+    monkeypatch.setattr(resemblance.Resemblance, "_similar", counting)
+    for size in (500, 2000):
+        compared.clear()
+        resembling(texts(size))
+        assert sum(compared) < 3 * sum(len(text.split()) for text in texts(size))
+
+
+@pytest.mark.parametrize("search", [(50, 5, 0.8), (20, 3, 0.6), (12, 2, 0.75), (12, 3, 1.0)])
+def test_the_index_of_rare_shingles_changes_no_match(monkeypatch, search):
+    draw = random.Random(2)
+    repetitive = [" ".join(draw.choices("abc", k=70)) for _ in range(20)]
+    for texts in (near_copies(200), near_copies(100, 0.1), edited_tables(150), repetitive):
+        monkeypatch.setattr(resemblance, "_PLAIN_STRETCH", 1 << 40)
+        expected = resembling(texts, *search)
+        for stretch in (0, 2):
+            monkeypatch.setattr(resemblance, "_PLAIN_STRETCH", stretch)
+            assert resembling(texts, *search) == expected
+
+
 def test_odd_rows(spark):
     long, echo = prose(40_000, "long"), "echo " * 5_000
     rows = [(1, None), (2, ""), (3, long), (3, long), (None, long), (4, f"{long} tail"), (4, f"{long} tail"), (5, long)]
