@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, has_unknown_contract_type
 from fillbook.functions.json_text import is_json_object
+from fillbook.operators.filters import first_per_key_in_place, left_join_few
 from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.rows import first_per_key, with_parsed
 
@@ -41,6 +42,11 @@ def replies(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFr
     return first_per_key(checked.where("fault IS NULL").drop("fault"), request, [F.desc("response_id")])
 
 
+def replies_in_place(checked: DataFrame) -> DataFrame:
+    """The :func:`replies` of stored or cached polls. Bodies are shuffled only where a request has several good ones."""
+    return first_per_key_in_place(checked, POLL_REQUEST, [F.desc("response_id")], "fault IS NULL").drop("fault")
+
+
 def requests(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFrame:
     """One row per request, with whether it was ``answered``."""
     return checked.groupBy(*request).agg(F.expr("bool_or(fault IS NULL) AS answered"))
@@ -68,6 +74,17 @@ def arrivals(responses: DataFrame) -> DataFrame:
     return responses.groupBy(*POLL).agg(F.expr("max(landed_ts) AS arrival"))
 
 
+def with_arrival_period(responses: DataFrame, name: str, period: Column) -> DataFrame:
+    """Add the period in which each response's poll finished landing. ``period`` gives that of a ``landed_ts``.
+
+    It is the response's own unless the poll landed across periods, so only such polls are looked up.
+    """
+    across = (F.min(period) < F.max(period)) | F.bool_or(period.isNull())
+    polls = responses.groupBy(*POLL).agg(F.max(period).alias(name), across.alias("_across"))
+    marked = left_join_few(responses, polls.where("_across").drop("_across"), POLL)
+    return marked.withColumn(name, F.coalesce(name, period))
+
+
 def quarantine_reason(request: Sequence[str] = POLL_REQUEST) -> Column:
     """Why a checked response is set aside, or null: its fault, or that nothing here can read its feed."""
     if "feed" not in request:

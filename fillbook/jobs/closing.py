@@ -9,17 +9,16 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.feeds.responses import POLL, arrivals, check, with_bodies_of
+from fillbook.feeds.responses import check, with_arrival_period, with_bodies_of
 from fillbook.functions.times import utc_date
 from fillbook.jobs.history import FillHistory, LedgerTable
-from fillbook.operators.joins import join_hot_keys, lookup_table
 from fillbook.operators.rows import conform
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.quarantine import Quarantine
 from fillbook.sinks.tables import AppendTable, VersionedTable, listing_once
 from fillbook.sources.landing import read_landed
 from fillbook.sources.tables import FillTables
-from fillbook.trading.history import LEDGER_DAY, restated_totals
+from fillbook.trading.history import LEDGER_DAY, ledger_rows, restated_totals
 
 DAY_TOTALS = (
     "run_date date, account_id bigint, contract_type string, fill_date date, "
@@ -43,12 +42,13 @@ class Books:
         if any(self.ledger.parts()):
             self._apply_changes()
         else:
-            self.ledger.upsert(self.ledger.changes_for(self.history.read()))
+            self.history.begin()
+            self.ledger.upsert(ledger_rows(self.history.read(), have_copies=False))
 
     @listing_once()
     def close(self, checked: DataFrame, run_date: date) -> None:
-        """Take one day's checked responses into books that are open."""
-        listed = self.history.read(among=self.history.merge(checked))
+        """Take one day's checked responses into books that are open, and so show every fill that no poll changed."""
+        listed = self.history.read_polled(among=self.history.merge(checked))
         changes = self.ledger.changes_for({market: materialize(fills) for market, fills in listed.items()})
         self._changes.publish(changes.withColumn("run_date", F.lit(run_date)), self.ledger.next_number())
         self._apply_changes()
@@ -72,12 +72,12 @@ def close_days(
     books = Books(spark, output, stored)
     responses = check(read_landed(spark, landing, landed_since=landed_since))
     with cached(with_bodies_of(responses, [market.feed for market in stored])) as checked:
-        polls, *_ = together(
+        dated, *_ = together(
             spark,
-            lambda: lookup_table(arrivals(checked).select(*POLL, utc_date("arrival").alias("run_date"))),
+            lambda: with_arrival_period(checked, "run_date", utc_date("landed_ts")),
             lambda: books.quarantine.add_responses(checked),
             books.open,
         )
-        for run_date in sorted(polls.agg(F.collect_set("run_date")).first()[0]):
-            books.close(join_hot_keys(checked, polls.where(F.col("run_date") == run_date), POLL, "left_semi"), run_date)
+        for run_date in sorted(dated.agg(F.collect_set("run_date")).first()[0]):
+            books.close(dated.where(F.col("run_date") == run_date).drop("run_date"), run_date)
     return books

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.feeds.responses import check, replies
+from fillbook.feeds.responses import check, replies_in_place
 from fillbook.markets import MARKETS, SPOT, Market
-from fillbook.operators.joins import join_hot_keys, lookup_table
+from fillbook.operators.filters import KeyFilter, first_per_key_in_place, having_keys
 from fillbook.operators.rows import first_per_key
 from fillbook.runtime import materialize, together
 from fillbook.sinks.tables import BY_ACCOUNT, AppendTable, KeyedTable, Narrowing, VersionedTable
@@ -47,20 +47,38 @@ class FillHistory:
 
     def __init__(self, spark: SparkSession, path: str, stored: FillTables) -> None:
         self.spark = spark
+        self._path, self._stored = path, stored
         self.tables = {market: merged_table(spark, path, market.feed, _begun(rows)) for market, rows in stored.items()}
         schema = "contract_type string, account_id bigint, fill_id string, poll_ts timestamp, action string"
         self.sightings = KeyedTable(spark, f"{path}/sightings", FILL_KEY, schema, **BY_ACCOUNT)
 
+    def begin(self) -> None:
+        """Write the stored fills, each once, into the tables that have nothing yet. A first merge does so by itself."""
+
+        def write(market: Market) -> None:
+            table = merged_table(self.spark, self._path, market.feed)
+            if not any(table.parts()):
+                table.upsert(_never_polled(first_per_key_in_place(self._stored[market], OWN_FILL_KEY, ["landed_ts"])))
+
+        together(self.spark, *(partial(write, market) for market in self.tables))
+
     def read(self, among: DataFrame | None = None) -> FillTables:
-        """Each market's fills, or only those with the account and id of a row in the lookup table ``among``."""
-        narrow = {} if among is None else {"narrow": _having_keys(among)}
-        return {market: table.read(**narrow) for market, table in self.tables.items()}
+        """Each market's fills, or only those with the account and id of a row in ``among``."""
+        return self._narrowed((lambda rows: rows) if among is None else having_keys(among))
+
+    def read_polled(self, among: DataFrame) -> FillTables:
+        """Of the fills with the account and id of a row in ``among``, those that some poll inserted or changed."""
+        listed = having_keys(among)
+        # A version without a poll is always a fill's oldest, so leaving it out uncovers no other.
+        return self._narrowed(lambda rows: listed(rows.where("poll_ts IS NOT NULL")))
 
     def merge(self, checked: DataFrame) -> DataFrame:
-        """Write the fills that checked responses insert or change. Returns a lookup table of all that they list."""
-        polled = materialize(polled_versions(replies(checked), self.tables))
-        keys = lookup_table(polled.select(*OWN_FILL_KEY))
-        newer = materialize(merge_polled(polled, self.read(keys), self.sightings.read(narrow=_having_keys(keys))))
+        """Write the fills that checked responses insert or change. Returns the keys of all that they list."""
+        listings = checked.where(F.col("feed").isin([market.feed for market in self.tables]))
+        polled = materialize(polled_versions(replies_in_place(listings), self.tables))
+        keys = polled.select(*OWN_FILL_KEY)
+        likely = KeyFilter(keys).passing
+        newer = materialize(merge_polled(polled, self._narrowed(likely), self.sightings.read(narrow=likely)))
 
         def write(market: Market) -> None:
             changed = newer.where(f"differs AND contract_type = '{market.contract_type}'")
@@ -72,6 +90,9 @@ class FillHistory:
         self.sightings.upsert(newer.select(*FILL_KEY, "poll_ts", "action"))
         return keys
 
+    def _narrowed(self, narrow: Narrowing) -> FillTables:
+        return {market: table.read(narrow=narrow) for market, table in self.tables.items()}
+
 
 def merge_fills(responses: DataFrame, fills: FillTables, output: str) -> FillHistory:
     """Merge the fills that polls list into the history in ``output``, which begins as the stored ``fills``."""
@@ -105,9 +126,10 @@ class LedgerTable(KeyedTable):
         """All executions, or those that match a row of ``among``, of whose days no others are read."""
         if among is None:
             return self.read().where("side IS NOT NULL")
-        among = lookup_table(among)
+        among = materialize(among)
         on_those_days = F.col("fill_date").isin(among.agg(F.collect_set("fill_date")).first()[0])
-        return self.read(narrow=lambda rows: _having_keys(among)(rows.where(on_those_days))).where("side IS NOT NULL")
+        matching = having_keys(among)
+        return self.read(narrow=lambda rows: matching(rows.where(on_those_days))).where("side IS NOT NULL")
 
     def changes_for(self, fills: FillTables) -> DataFrame:
         """What to upsert so that the ledger shows these fills as they are now."""
@@ -140,9 +162,8 @@ def read_ledger(spark: SparkSession, path: str, markets: Collection[Market] = MA
 
 
 def _begun(stored: DataFrame) -> DataFrame:
-    blank = {name: F.lit(None).cast(kind) for name, kind in MERGE_COLUMNS.items()}
-    return first_per_key(stored, OWN_FILL_KEY, ["landed_ts"]).withColumns(blank)
+    return _never_polled(first_per_key(stored, OWN_FILL_KEY, ["landed_ts"]))
 
 
-def _having_keys(keys: DataFrame) -> Narrowing:
-    return lambda rows: join_hot_keys(rows, keys, keys.columns, "left_semi")
+def _never_polled(stored: DataFrame) -> DataFrame:
+    return stored.withColumns({name: F.lit(None).cast(kind) for name, kind in MERGE_COLUMNS.items()})

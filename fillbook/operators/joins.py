@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -33,11 +33,20 @@ def join_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], how: s
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Materialize and weigh the right side of a join, and mark it for broadcast only if it is small."""
+    return weighed_lookup(rows)[0]
+
+
+def weighed_lookup(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The :func:`lookup_table`, and whether it is small."""
     stored, size = materialize_and_measure(rows, F.sum(_row_bytes(rows)))
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    if size > limit:
-        return stored.hint("merge")
-    return stored.coalesce(rows.sparkSession.sparkContext.defaultParallelism).hint("broadcast")
+    if size > broadcast_limit(rows.sparkSession):
+        return stored.hint("merge"), False
+    return stored.coalesce(rows.sparkSession.sparkContext.defaultParallelism).hint("broadcast"), True
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes a table may weigh to be broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], condition: str, how: str) -> DataFrame:

@@ -15,6 +15,8 @@ JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 _READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", **ANY_LENGTH}
+# One task reads a compressed file whole, so these are kept short.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "4000"}
 
 
 def read_landed(
@@ -35,9 +37,9 @@ def stream_landed(spark: SparkSession, path: str, max_files_per_batch: int | Non
     return _keep_broken_lines(reader.json(path))
 
 
-def land(responses: DataFrame, path: str) -> None:
-    """Add responses to a landing folder."""
-    responses.write.mode("append").options(**JSON_WRITE_OPTIONS).json(path)
+def land(responses: DataFrame, path: str, compressed: bool = False) -> None:
+    """Add responses to a landing folder. ``compressed`` files are gzipped, and read like any others."""
+    responses.write.mode("append").options(**JSON_WRITE_OPTIONS, **(_COMPRESSED if compressed else {})).json(path)
 
 
 def _keep_broken_lines(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ DEFAULT_WAVES = 2
 def landed(responses: DataFrame) -> Iterator[str]:
     """Land archived responses all at once, in a folder that lasts as long as the block."""
     with temporary_folder(responses.sparkSession, "landing") as landing:
-        land(on_all_cores(responses), landing)
+        land(on_all_cores(responses), landing, compressed=True)
         yield landing
 
 

@@ -13,7 +13,7 @@ from fillbook.operators.ordered import ordered_groups, previous, row_number
 from fillbook.operators.rows import first_per_key, union_all
 from fillbook.sources.schemas import MERGE_COLUMNS
 from fillbook.sources.tables import FillTables
-from fillbook.trading.fills import FILL_KEY, FILL_VALUES, executions, sent_fills, typed_fills
+from fillbook.trading.fills import FILL_KEY, FILL_VALUES, executions, executions_with_copies, sent_fills, typed_fills
 
 LEDGER_KEY = [*FILL_KEY, "fill_date"]
 LEDGER_DAY = ["account_id", "contract_type", "fill_date"]
@@ -87,11 +87,12 @@ def revisions(replies: DataFrame) -> DataFrame:
     )
 
 
-def ledger_rows(fills: FillTables) -> DataFrame:
-    """One typed row per execution, with dollar values and the day it belongs to."""
+def ledger_rows(fills: FillTables, have_copies: bool = True) -> DataFrame:
+    """One typed row per execution, with dollar values and the day it belongs to. Only copies call for a shuffle."""
+    read = executions if have_copies else executions_with_copies
     amounts = ["price", "quantity", "fee", "closed_size", "dollar_value", "dollar_fee"]
     values = [*amounts, "opening", "liquidation", "fill_ts"]
-    return executions(fills, "order_id", "instrument", "coin", "is_buy", *values).select(
+    return read(fills, "order_id", "instrument", "coin", "is_buy", *values).select(
         *FILL_KEY,
         "order_id",
         "instrument",
