@@ -11,8 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fillbook.feeds.responses import POLL, arrivals
-from fillbook.operators.joins import join_hot_keys, lookup_table
+from fillbook.feeds.responses import arrivals, with_arrival_period
 from fillbook.operators.rows import on_all_cores, union_all
 from fillbook.runtime import temporary_folder, together
 from fillbook.sources.landing import land
@@ -31,11 +30,13 @@ def landed(responses: DataFrame) -> Iterator[str]:
 
 def polls_in_waves(responses: DataFrame, waves: int = DEFAULT_WAVES) -> Generator[str, None, None]:
     """Land whole polls in the order in which their last response arrived, yielding the folder after each wave."""
-    polls = lookup_table(arrivals(responses))
-    cuts = _wave_cuts(polls, waves)
+    cuts = _wave_cuts(arrivals(responses), waves)
+    landed_at = F.unix_micros("landed_ts")
+    own_wave = F.when(landed_at.isNotNull(), sum((landed_at >= cut).cast("int") for cut in cuts[1:-1]))
+    numbered = with_arrival_period(responses, "_wave", own_wave)
     with temporary_folder(responses.sparkSession, "landing") as landing:
         for wave in range(waves):
-            land(join_hot_keys(responses, polls.where(_in_wave("arrival", cuts, wave)), POLL, "left_semi"), landing)
+            land(numbered.where(F.col("_wave") == wave).drop("_wave"), landing, compressed=True)
             yield landing
 
 
