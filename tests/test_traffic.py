@@ -6,7 +6,7 @@ import random
 import pytest
 
 from fillbook.markets import INVERSE
-from fillbook.plans import feeds, journaling
+from fillbook.plans import feeds, journaling, streams
 from tests.support.tables import add_to_table, at, fill, inverse_poll, response, spot_fill, write_tables
 from tests.support.traffic import measured
 
@@ -16,6 +16,7 @@ NOISE = 64_000
 BODY_SHUFFLES = {
     feeds.daily_ledger_close: 0,
     journaling.stream_unified_journal: 0,
+    streams.stream_changed_trades: 0,
 }
 
 
