@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fillbook.feeds.health import poll_manifest
 from fillbook.feeds.records import listed_fills
-from fillbook.feeds.responses import POLL, arrivals, check, replies
+from fillbook.feeds.responses import POLL, arrivals, check, replies_in_place
 from fillbook.jobs.intake import STORED_FEEDS, FeedTables
 from fillbook.jobs.journaling import Journaler
 from fillbook.markets import MARKETS
@@ -127,7 +127,7 @@ class NewFillStream(PollStream):
     def take(self, responses: DataFrame, batch: int) -> None:
         with cached(responses) as rows:
             checked = rows.where("sighted IS NULL").drop("fill_id", "sighted")
-            listed = first_listings(join_hot_keys(replies(checked), lookup_table(arrivals(checked)), POLL))
+            listed = first_listings(join_hot_keys(replies_in_place(checked), lookup_table(arrivals(checked)), POLL))
             keys = rows.where("sighted").select(*FILL_KEY)
             if batch > 0:
                 keys = keys.unionByName(self._waiting.read(batch - 1))

@@ -17,6 +17,7 @@ BODY_SHUFFLES = {
     feeds.daily_ledger_close: 0,
     journaling.stream_unified_journal: 0,
     streams.stream_changed_trades: 0,
+    streams.stream_new_fills: 1,
 }
 
 
