@@ -18,6 +18,7 @@ BODY_SHUFFLES = {
     journaling.stream_unified_journal: 0,
     streams.stream_changed_trades: 0,
     streams.stream_new_fills: 1,
+    journaling.stream_derivative_journal: 0,
 }
 
 
