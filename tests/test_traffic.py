@@ -19,6 +19,7 @@ BODY_SHUFFLES = {
     streams.stream_changed_trades: 0,
     streams.stream_new_fills: 1,
     journaling.stream_derivative_journal: 0,
+    streams.stream_snapshots: 1,
 }
 
 
