@@ -20,6 +20,7 @@ BODY_SHUFFLES = {
     streams.stream_new_fills: 1,
     journaling.stream_derivative_journal: 0,
     streams.stream_snapshots: 1,
+    journaling.stream_spot_journal: 0,
 }
 
 
