@@ -91,7 +91,14 @@ class FillHistory:
         return keys
 
     def _narrowed(self, narrow: Narrowing) -> FillTables:
-        return {market: table.read(narrow=narrow) for market, table in self.tables.items()}
+        """Before the first write, the stored fills are narrowed ahead of the shuffle that drops their copies."""
+
+        def read(market: Market, table: KeyedTable) -> DataFrame:
+            if any(table.parts()):
+                return table.read(narrow=narrow)
+            return _begun(narrow(_never_polled(self._stored[market])))
+
+        return {market: read(market, table) for market, table in self.tables.items()}
 
 
 def merge_fills(responses: DataFrame, fills: FillTables, output: str) -> FillHistory:

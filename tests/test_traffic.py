@@ -21,6 +21,7 @@ BODY_SHUFFLES = {
     journaling.stream_derivative_journal: 0,
     streams.stream_snapshots: 1,
     journaling.stream_spot_journal: 0,
+    feeds.merge_polled_fills: 0,
 }
 
 
@@ -62,7 +63,7 @@ def test_bodies_land_compressed_and_stay_out_of_needless_shuffles(spark, tmp_pat
     assert traffic.shuffled < (BODY_SHUFFLES[query] + 0.5) * NOISE * len(responses)
 
 
-@pytest.mark.parametrize("query", [feeds.daily_ledger_close])
+@pytest.mark.parametrize("query", [feeds.daily_ledger_close, feeds.merge_polled_fills])
 def test_stored_fills_that_no_poll_lists_are_shuffled_only_once(spark, tmp_path, as_if_large, query):
     stored = [fill(n % 3 * DAY, account_id=2 + n, order_id=noise(n)) for n in range(60)]
     folder = tables_with(tmp_path / "tables", polls(1), **{INVERSE.feed: stored})
