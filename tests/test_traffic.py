@@ -22,6 +22,7 @@ BODY_SHUFFLES = {
     streams.stream_snapshots: 1,
     journaling.stream_spot_journal: 0,
     feeds.merge_polled_fills: 0,
+    journaling.encode_journal_pages: 0,
 }
 
 
