@@ -23,6 +23,7 @@ BODY_SHUFFLES = {
     journaling.stream_spot_journal: 0,
     feeds.merge_polled_fills: 0,
     journaling.encode_journal_pages: 0,
+    journaling.unified_journal: 0,
 }
 
 
