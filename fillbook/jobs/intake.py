@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fillbook.feeds import records
 from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies, with_bodies_of
 from fillbook.markets import INVERSE, LINEAR, SPOT
-from fillbook.operators.rows import first_per_key
+from fillbook.operators.filters import first_per_key_in_place
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.quarantine import Quarantine, id_span
 from fillbook.sinks.tables import AppendTable, Part
@@ -104,7 +104,7 @@ def screen_responses(spark: SparkSession, landing: str, output: str, of_journals
     envelope, request = (JOURNAL_ENVELOPE, JOURNAL_REQUEST) if of_journals else (POLL_ENVELOPE, POLL_REQUEST)
     quarantine = Quarantine(spark, f"{output}/quarantine")
     with cached(check(read_landed(spark, landing, envelope))) as checked:
-        usable = first_per_key(accepted(checked, request), ["response_id"], ["poll_ts"])
+        usable = first_per_key_in_place(accepted(checked, request), ["response_id"], ["poll_ts"])
         together(
             spark,
             lambda: AppendTable(spark, f"{output}/accepted").append_new(usable, ["response_id"]),

@@ -24,6 +24,7 @@ BODY_SHUFFLES = {
     feeds.merge_polled_fills: 0,
     journaling.encode_journal_pages: 0,
     journaling.unified_journal: 0,
+    feeds.quarantine_responses: 0,
 }
 
 
