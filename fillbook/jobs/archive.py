@@ -15,6 +15,8 @@ from fillbook.sources.schemas import POLL_ENVELOPE
 
 # The day of lines that are too broken to have a time.
 UNDATED = "undated"
+# Bodies take far less room under this codec than under Parquet's usual one.
+_CODEC = "zstd"
 
 
 class PollArchive:
@@ -29,13 +31,13 @@ class PollArchive:
 
     def day(self, poll_date: date | str) -> VersionedTable:
         """The table of one day."""
-        return VersionedTable(self.spark, f"{self.path}/poll_date={poll_date}", POLL_ENVELOPE)
+        return VersionedTable(self.spark, f"{self.path}/poll_date={poll_date}", POLL_ENVELOPE, compression=_CODEC)
 
     def add(self, responses: DataFrame) -> None:
         """Archive the responses that are not there yet. They are read once and staged by day."""
         dated = responses.withColumn("poll_date", F.coalesce(utc_date("poll_ts").cast("string"), F.lit(UNDATED)))
         with temporary_folder(self.spark, "archive") as staging:
-            dated.write.partitionBy("poll_date").parquet(staging)
+            dated.write.partitionBy("poll_date").parquet(staging, compression=_CODEC)
             for poll_date, folder in self._days_in(staging).items():
                 self._add_to_day(self.day(poll_date), self.spark.read.schema(POLL_ENVELOPE).parquet(folder))
 

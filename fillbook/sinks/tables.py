@@ -81,13 +81,18 @@ class PartedTable:
         *,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        compression: str | None = None,
     ) -> None:
-        """``schema`` is needed to read a table that has no files yet, or whose files carry none."""
+        """``schema`` is needed to read a table that has no files yet, or whose files carry none.
+
+        ``compression`` names a codec to write with in place of the session's.
+        """
         self.spark = spark
         self.path = path
         self._schema = schema
         self._format = file_format
         self._partition_by = partition_by
+        self._compression = {"compression": compression} if compression else {}
 
     def parts(self, kind: str | None = None, at_most: int | None = None) -> Iterator[Part]:
         """The finished parts, newest first. Older ones are looked at only if they are asked for."""
@@ -161,7 +166,7 @@ class PartedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> Part:
         part = Part(number, kind, f"{self.path}/part={number:010d}-{kind}-{uuid.uuid4().hex[:12]}")
-        options = JSON_WRITE_OPTIONS if self._format == "json" else {}
+        options = (JSON_WRITE_OPTIONS if self._format == "json" else {}) | self._compression
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         counted = Observation() if log.isEnabledFor(logging.INFO) else None

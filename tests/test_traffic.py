@@ -25,6 +25,7 @@ BODY_SHUFFLES = {
     journaling.encode_journal_pages: 0,
     journaling.unified_journal: 0,
     feeds.quarantine_responses: 0,
+    feeds.archive_landed_polls: 1,
 }
 
 
@@ -73,3 +74,12 @@ def test_stored_fills_that_no_poll_lists_are_shuffled_only_once(spark, tmp_path,
     with measured(spark, tmp_path / "log") as traffic:
         assert query(spark, folder).collect()
     assert traffic.shuffled < 1.5 * NOISE * len(stored)
+
+
+def test_landing_staging_and_archive_together_hold_the_noise_less_than_twice(spark, tmp_path):
+    responses = padded(polls(4))
+    folder = tables_with(tmp_path / "tables", responses)
+    with measured(spark, tmp_path / "log") as traffic:
+        manifest = feeds.archive_landed_polls(spark, folder).collect()
+    assert sum(row.body_bytes for row in manifest) == sum(len(row["body"]) for row in responses)
+    assert traffic.written < 2 * NOISE * len(responses)
