@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.responses import check, replies_in_place
 from fillbook.markets import MARKETS, SPOT, Market
-from fillbook.operators.filters import KeyFilter, first_per_key_in_place, having_keys
+from fillbook.operators.filters import first_per_key_in_place, having_keys
 from fillbook.operators.rows import first_per_key
 from fillbook.runtime import materialize, together
 from fillbook.sinks.tables import BY_ACCOUNT, AppendTable, KeyedTable, Narrowing, VersionedTable
@@ -77,7 +77,7 @@ class FillHistory:
         listings = checked.where(F.col("feed").isin([market.feed for market in self.tables]))
         polled = materialize(polled_versions(replies_in_place(listings), self.tables))
         keys = polled.select(*OWN_FILL_KEY)
-        likely = KeyFilter(keys).passing
+        likely = having_keys(keys, exact=False)
         newer = materialize(merge_polled(polled, self._narrowed(likely), self.sightings.read(narrow=likely)))
 
         def write(market: Market) -> None:

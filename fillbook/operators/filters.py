@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fillbook.operators.joins import broadcast_limit, join_hot_keys, weighed_lookup
+from fillbook.operators.joins import DEFAULT_BROADCAST_BYTES, broadcast_limit, join_hot_keys, weighed_lookup
 from fillbook.operators.rows import first_per_key, union_all
 from fillbook.runtime import materialize, materialize_and_measure
 
@@ -13,6 +13,8 @@ from fillbook.runtime import materialize, materialize_and_measure
 _WORD_SHIFTS = (40, 46, 52, 58)
 _BLOCK_BYTES = 8 * (len(_WORD_SHIFTS) + 2)
 _KEYS_PER_BLOCK = 16
+# Rows that would fit a broadcast at this width are too few to be worth a filter.
+_WIDE_ROW_BYTES = 1024
 
 
 class KeyFilter:
@@ -46,10 +48,15 @@ class KeyFilter:
         return rows.join(self._table, F.expr(self._passes), "left_anti")
 
 
-def having_keys(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Narrows frames to exactly the rows that match one of ``keys``. Hardly any others are shuffled."""
+def having_keys(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
+    """Narrows frames to the rows that match one of ``keys``. Hardly any others are shuffled.
+
+    Unless it must be ``exact``, none are shuffled, and a few other keys may keep their rows too.
+    """
     keys, is_small = weighed_lookup(keys)
     likely = None if is_small else KeyFilter(keys)
+    if likely and not exact:
+        return likely.passing
     return lambda rows: join_hot_keys(likely.passing(rows) if likely else rows, keys, keys.columns, "left_semi")
 
 
@@ -72,6 +79,9 @@ def first_per_key_in_place(
 
     ``rows`` are read now for their keys and twice for the result, and must be the same each time.
     """
+    few = min(broadcast_limit(rows.sparkSession), DEFAULT_BROADCAST_BYTES) // _WIDE_ROW_BYTES
+    if rows.limit(few + 1).count() <= few:
+        return first_per_key(rows.where(among), keys, order)
     repeated = KeyFilter(rows.where(among).select(*keys), at_least=2)
     firsts = first_per_key(repeated.passing(rows).where(among), keys, order)
     return repeated.failing(rows).where(among).unionByName(firsts)
