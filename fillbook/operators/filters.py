@@ -31,6 +31,7 @@ class KeyFilter:
         if at_least > 1:
             hashes = hashes.groupBy("_hash").count().where(F.col("count") >= at_least)
         hashes, count = materialize_and_measure(hashes)
+        self.is_empty = count == 0
         blocks = max(1, min(count // _KEYS_PER_BLOCK, broadcast_limit(spark) // _BLOCK_BYTES))
 
         words = [F.expr(f"bit_or({_bit('_hash', shift)}) AS _word{shift}") for shift in _WORD_SHIFTS]
@@ -48,6 +49,12 @@ class KeyFilter:
         return rows.join(self._table, F.expr(self._passes), "left_anti")
 
 
+def are_few(rows: DataFrame) -> bool:
+    """Whether the rows are too few to repay the jobs that a :class:`KeyFilter` takes."""
+    few = min(broadcast_limit(rows.sparkSession), DEFAULT_BROADCAST_BYTES) // _WIDE_ROW_BYTES
+    return rows.limit(few + 1).count() <= few
+
+
 def having_keys(keys: DataFrame, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """Narrows frames to the rows that match one of ``keys``. Hardly any others are shuffled.
 
@@ -79,8 +86,7 @@ def first_per_key_in_place(
 
     ``rows`` are read now for their keys and twice for the result, and must be the same each time.
     """
-    few = min(broadcast_limit(rows.sparkSession), DEFAULT_BROADCAST_BYTES) // _WIDE_ROW_BYTES
-    if rows.limit(few + 1).count() <= few:
+    if are_few(rows):
         return first_per_key(rows.where(among), keys, order)
     repeated = KeyFilter(rows.where(among).select(*keys), at_least=2)
     firsts = first_per_key(repeated.passing(rows).where(among), keys, order)

@@ -96,7 +96,7 @@ class ChangedTradeStream(PollStream):
     def take(self, responses: DataFrame, batch: int) -> None:
         with cached(check(responses)) as checked:
             state = self._newest.read(batch, of_accounts_in(checked))
-            decisions = materialize(judged_with_versions(candidates(checked), state))
+            decisions = materialize(judged_with_versions(candidates(checked, stored=True), state))
         changes = decisions.where("changed").select(*STATE_KEY, "version", "poll_ts", "change", "record.*")
         together(
             self.spark,

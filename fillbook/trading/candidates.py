@@ -8,13 +8,19 @@ from pyspark.sql import functions as F
 from fillbook.feeds.records import as_fills, list_place, listed_fills, with_trading_records
 from fillbook.feeds.responses import POLL, POLL_REQUEST
 from fillbook.markets import LINEAR, MARKETS, Market, by_market
+from fillbook.operators.filters import KeyFilter, are_few
+from fillbook.operators.ordered import block_rows
 from fillbook.operators.rows import first_per_key
+from fillbook.runtime import together
 from fillbook.trading.fills import INSTRUMENT, IS_SPOT
 from fillbook.trading.trades import priced, trade_fills, trade_totals
 
 RECORD_FIELDS = ["trade_ref", "side", "price", "quantity", "exec_value", "fee", "trade_ts"]
 CANDIDATE = [*POLL, *INSTRUMENT, *RECORD_FIELDS, "entry_price", "rank_ts", "arrival"]
 
+# A poll of so many responses is too long to be left to one task.
+_LONG_POLL = 1000
+
 
 def listed_trades(answers: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
     """The totals of the trades in each poll's replies, with the place at which each is ``first_listed``.
@@ -25,7 +31,7 @@ def listed_trades(answers: DataFrame, markets: Collection[Market] = MARKETS) ->
     return _totals_per_poll(fills).drop("role")
 
 
-def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> DataFrame:
+def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS, stored: bool = False) -> DataFrame:
     """One candidate per complete poll, contract type and instrument, from checked responses.
 
     A derivative symbol has one only while the poll shows a position in it, on either side. Spot has
@@ -35,9 +41,30 @@ def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> Dat
 
     Fills, positions and the requests themselves travel together, told apart by their ``role``, so that
     the responses are read once. A poll's rows meet only when two at most are left for each instrument.
+
+    That takes four shuffles. If the responses are ``stored`` or cached, and so the same at every read, their
+    envelopes are read first, and only the long polls among them take that way. The others need one shuffle.
     """
-    typed = trade_fills(_poll_contents(checked, markets), besides="role != 'fill'")
-    totals = _totals_per_poll(typed.where("role != 'position' OR exec_value > 0"), F.max("arrival").alias("arrival"))
+    if not stored or are_few(checked):
+        return _offered(_poll_contents(_outcomes(checked, markets), markets))
+    spark = checked.sparkSession
+    responses, repeated, long_polls = together(
+        spark,
+        checked.count,
+        lambda: KeyFilter(checked.select(*POLL_REQUEST), at_least=2),
+        lambda: KeyFilter(checked.select(*POLL), at_least=min(_LONG_POLL, block_rows(spark))),
+    )
+    ordinary = checked if long_polls.is_empty else long_polls.failing(checked)
+    contents = _poll_contents(_outcomes_in_place(ordinary, markets, repeated), markets)
+    # Tasks grow in number and not in size, so that their totals and sorts need not spill.
+    tasks = max(spark.sparkContext.defaultParallelism, responses // block_rows(spark))
+    offered = _offered(contents.repartition(tasks, *POLL))
+    return offered if long_polls.is_empty else offered.unionByName(candidates(long_polls.passing(checked), markets))
+
+
+def _offered(contents: DataFrame) -> DataFrame:
+    """The candidates in :func:`_poll_contents`. Nothing is shuffled if those are partitioned by poll."""
+    totals = _totals_per_poll(contents, F.max("arrival").alias("arrival"))
     order = [F.desc("rank_ts"), F.expr(f"if({IS_SPOT}, NULL, first_listed)"), "trade_ref"]
     poll, holding = Window.partitionBy(*POLL), Window.partitionBy(*POLL, *INSTRUMENT)
     offered = (
@@ -49,25 +76,37 @@ def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS) -> Dat
     return priced(offered).select(*CANDIDATE)
 
 
-def _poll_contents(checked: DataFrame, markets: Collection[Market]) -> DataFrame:
-    """What replies list, as fills in text, and an empty row for every request, each with the request's ``arrival``.
-
-    A position's value takes the place of ``exec_value``.
-    """
+def _outcomes(checked: DataFrame, markets: Collection[Market]) -> DataFrame:
+    """Each request with its ``arrival`` and the ``records`` of its reply, or else a ``fault``."""
     best = "max_by(struct(response_id, fault, records), struct(fault IS NULL, response_id)) AS best"
-    outcomes = (
+    return (
         with_trading_records(checked, markets)
         .groupBy(*POLL_REQUEST)
         .agg(F.max("landed_ts").alias("arrival"), F.expr(best))
         .select(*POLL_REQUEST, "arrival", "best.*")
     )
+
+
+def _outcomes_in_place(checked: DataFrame, markets: Collection[Market], repeated: KeyFilter) -> DataFrame:
+    """The same, shuffling only the ``repeated`` requests. Any other has one response, which is its outcome."""
+    chosen = _outcomes(repeated.passing(checked), markets)
+    single = with_trading_records(repeated.failing(checked), markets).withColumn("arrival", F.col("landed_ts"))
+    return single.select(*chosen.columns).unionByName(chosen)
+
+
+def _poll_contents(outcomes: DataFrame, markets: Collection[Market]) -> DataFrame:
+    """The listed fills of trades and open positions, typed, and an empty row for every request, with its ``arrival``.
+
+    A position's value takes the place of ``exec_value``.
+    """
     role = """
         CASE WHEN fault IS NOT NULL THEN 'failure' WHEN record IS NULL THEN 'request'
              WHEN feed = 'positions' THEN 'position' ELSE 'fill' END AS role
     """
     records = F.expr("concat(coalesce(records, array()), array(NULL))")
     rows = as_fills(outcomes, records, markets, role, "arrival", "record.position_value")
-    return rows.withColumn("exec_value", F.expr("if(role = 'position', position_value, exec_value)"))
+    valued = rows.withColumn("exec_value", F.expr("if(role = 'position', position_value, exec_value)"))
+    return trade_fills(valued, besides="role != 'fill'").where("role != 'position' OR exec_value > 0")
 
 
 def _totals_per_poll(rows: DataFrame, *also: Column) -> DataFrame:

@@ -11,6 +11,8 @@ from fillbook.feeds.responses import check
 from fillbook.jobs.history import update_ledger
 from fillbook.jobs.journaling import Journaler
 from fillbook.markets import DERIVATIVES
+from fillbook.operators.joins import BROADCAST_BYTES
+from fillbook.operators.ordered import BLOCK_ROWS
 from fillbook.plans import feeds, journaling, reports, trades
 from fillbook.plans.inputs import LEDGER_PATH
 from fillbook.runtime import materialize, session_settings
@@ -80,6 +82,15 @@ def test_candidates_read_and_validate_each_body_once_and_shuffle_none(spark, fol
     assert shuffled and not any("body#" in columns for columns in shuffled)
 
 
+@pytest.mark.parametrize(("block", "has_long_polls"), [("50000", False), ("5", True)])
+def test_stored_polls_give_the_same_candidates_and_only_long_ones_are_spread(spark, folder, block, has_long_polls):
+    checked = materialize(check(read_table(spark, folder, "poll_responses")))
+    with session_settings(spark, {BROADCAST_BYTES: "8192", BLOCK_ROWS: block}):
+        offered = candidates(checked, stored=True)
+    assert shuffles(offered) == 2 + has_long_polls * shuffles(candidates(checked))
+    assert rows_of(offered) == rows_of(candidates(checked)) != []
+
+
 def test_the_ledger_spares_a_report_its_largest_shuffle(spark, folder, tmp_path):
     from_fills = reports.price_bars(spark, folder)
     with session_settings(spark, {LEDGER_PATH: update_ledger(spark, read_fills(spark, folder), str(tmp_path)).path}):

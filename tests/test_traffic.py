@@ -7,6 +7,7 @@ import pytest
 
 from fillbook.markets import INVERSE
 from fillbook.plans import feeds, journaling, streams
+from tests.support.compare import assert_matches_sql
 from tests.support.tables import add_to_table, at, fill, inverse_poll, response, spot_fill, write_tables
 from tests.support.traffic import measured
 
@@ -67,6 +68,24 @@ def test_bodies_land_compressed_and_stay_out_of_needless_shuffles(spark, tmp_pat
     assert traffic.shuffled < (BODY_SHUFFLES[query] + 0.5) * NOISE * len(responses)
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.stream_changed_trades,
+    ],
+)
+def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_if_large, query):
+    responses = []
+    for n in range(12):
+        responses += inverse_poll(10 * n, [fill(n, order_id=noise(n))])
+        responses.append(response("spot_fills", [spot_fill(n, fill_id=noise(12 + n))], 10 * n + 1))
+    folder = tables_with(tmp_path / "tables", responses)
+    with measured(spark, tmp_path / "log") as traffic:
+        result = query(spark, folder)
+    assert assert_matches_sql(result, query.__name__, folder)
+    assert traffic.shuffled < 6 * NOISE
+
+
 @pytest.mark.parametrize("query", [feeds.daily_ledger_close, feeds.merge_polled_fills])
 def test_stored_fills_that_no_poll_lists_are_shuffled_only_once(spark, tmp_path, as_if_large, query):
     stored = [fill(n % 3 * DAY, account_id=2 + n, order_id=noise(n)) for n in range(60)]
