@@ -124,7 +124,8 @@ class Journaler:
 
     def _log(self, checked: DataFrame, in_landing_order: bool) -> None:
         state = self.last_logged.read(narrow=of_accounts_in(checked))
-        decisions = self._labels.added_to(judged(candidates(checked, self._markets), state, in_landing_order))
+        offered = candidates(checked, self._markets, stored=True)
+        decisions = self._labels.added_to(judged(offered, state, in_landing_order))
         self._decisions.publish(self.journal.addressed(decisions), self.last_logged.next_number())
         self._carry_out()
 
