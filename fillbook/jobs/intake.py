@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fillbook.feeds import records
-from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies, with_bodies_of
+from fillbook.feeds.responses import JOURNAL_REQUEST, POLL_REQUEST, accepted, check, replies_in_place, with_bodies_of
 from fillbook.markets import INVERSE, LINEAR, SPOT
 from fillbook.operators.filters import first_per_key_in_place
 from fillbook.runtime import cached, materialize, together
@@ -43,9 +43,10 @@ class FeedTables:
     def store(self, checked: DataFrame, batch: int | None = None, strict: bool = False) -> None:
         """Put every record that the replies list either into its table or into quarantine, once.
 
-        With ``strict``, an unreadable spot amount fails the load before anything is written.
+        ``checked`` is read several times, so it must be stored or cached. With ``strict``, an unreadable spot
+        amount fails the load before anything is written.
         """
-        answers = replies(checked)
+        answers = replies_in_place(checked)
         typed = {feed: _TYPED[feed](answers) for feed in self.tables}
         rejected = {feed: records.untyped_records(answers, feed) for feed in typed if feed in records.TYPED_BY_REQUEST}
         if SPOT.feed in typed:

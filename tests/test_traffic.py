@@ -73,6 +73,7 @@ def test_bodies_land_compressed_and_stay_out_of_needless_shuffles(spark, tmp_pat
     [
         streams.stream_changed_trades,
         journaling.stream_derivative_journal,
+        streams.stream_snapshots,
     ],
 )
 def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_if_large, query):
