@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fillbook.feeds.records import rejected_spot_fills, with_trading_records
-from fillbook.feeds.responses import check, replies, with_bodies_of
+from fillbook.feeds.responses import check, replies_in_place, with_bodies_of
 from fillbook.journal.entries import Labels, addressed, entries, page_requests, unjournaled
 from fillbook.journal.selections import Selection, selected_entries
 from fillbook.markets import MARKETS, SPOT, Market
@@ -117,7 +117,8 @@ class Journaler:
         quarantine = self.journal.quarantine
 
         def reject_spot_fills() -> None:
-            quarantine.add_records(checked, {SPOT.feed: rejected_spot_fills(replies(checked))}, batch)
+            rejected = rejected_spot_fills(replies_in_place(checked, SPOT.feed))
+            quarantine.add_records(checked, {SPOT.feed: rejected}, batch)
 
         work = [partial(self._log, checked, batch is not None), partial(quarantine.add_responses, checked, batch=batch)]
         together(self.spark, *work, *([reject_spot_fills] if SPOT in self._markets else []))

@@ -5,10 +5,11 @@ import random
 
 import pytest
 
-from fillbook.markets import INVERSE
+from fillbook.jobs.journaling import Journaler
+from fillbook.markets import INVERSE, SPOT
 from fillbook.plans import feeds, journaling, streams
-from tests.support.compare import assert_matches_sql
-from tests.support.tables import add_to_table, at, fill, inverse_poll, response, spot_fill, write_tables
+from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.tables import add_to_table, at, fill, frame, inverse_poll, response, spot_fill, write_tables
 from tests.support.traffic import measured
 
 DAY = 1440
@@ -74,6 +75,7 @@ def test_bodies_land_compressed_and_stay_out_of_needless_shuffles(spark, tmp_pat
         streams.stream_changed_trades,
         journaling.stream_derivative_journal,
         streams.stream_snapshots,
+        journaling.stream_spot_journal,
     ],
 )
 def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_if_large, query):
@@ -88,6 +90,17 @@ def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_i
     assert traffic.shuffled < 6 * NOISE
 
 
+def test_spot_fills_of_replies_are_rejected_once_without_shuffling_the_others(spark, tmp_path, as_if_large):
+    sound = [response("spot_fills", [spot_fill(n, fill_id=noise(n))], n) for n in range(12)]
+    attempt, reply, single = (response("spot_fills", [spot_fill(price="NaN")], minutes) for minutes in (20, 20, 30))
+    journaler = Journaler(spark, f"{tmp_path}/journal", f"{tmp_path}/state", markets=[SPOT])
+    with measured(spark, tmp_path / "log") as traffic:
+        journaler.take(frame(spark, "poll_responses", [*sound, attempt, reply, reply, single]), batch=0)
+    rejected = rows_of(journaler.journal.quarantine.records.read(), "response_id", "reason")
+    assert rejected == [(row["response_id"], "unreadable_amount") for row in (reply, single)]
+    assert traffic.shuffled < 6 * NOISE
+
+
 @pytest.mark.parametrize("query", [feeds.daily_ledger_close, feeds.merge_polled_fills])
 def test_stored_fills_that_no_poll_lists_are_shuffled_only_once(spark, tmp_path, as_if_large, query):
     stored = [fill(n % 3 * DAY, account_id=2 + n, order_id=noise(n)) for n in range(60)]
