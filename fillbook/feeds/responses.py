@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fillbook.feeds.records import FEEDS, has_unknown_contract_type
 from fillbook.functions.json_text import is_json_object
-from fillbook.operators.filters import first_per_key_in_place, left_join_few
+from fillbook.operators.filters import KeyFilter, are_few, first_per_key_in_place, left_join_few
 from fillbook.operators.joins import join_hot_keys
 from fillbook.operators.rows import first_per_key, with_parsed
 
@@ -106,11 +106,13 @@ def with_bodies_of(checked: DataFrame, feeds: Collection[str]) -> DataFrame:
 def quarantined(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFrame:
     """Each unusable response once, body untouched, with its ``reason``.
 
-    ``recovered`` tells that the response failed but another attempt at the same request succeeded.
+    ``recovered`` tells that the response failed but another attempt at the same request succeeded. Hardly any
+    other requests are shuffled. ``checked`` is read several times, so it must be stored or cached.
     """
-    failed = checked.withColumn("reason", quarantine_reason(request)).where("reason IS NOT NULL").distinct()
+    failed = checked.withColumn("reason", quarantine_reason(request)).where("reason IS NOT NULL")
+    attempts = checked if are_few(checked) else KeyFilter(failed.select(*request)).passing(checked)
     return (
-        join_hot_keys(failed, requests(checked, request), request)
+        join_hot_keys(failed.distinct(), requests(attempts, request), request)
         .withColumn("recovered", F.expr("fault IS NOT NULL AND answered"))
         .drop("fault", "answered")
     )

@@ -76,6 +76,7 @@ def test_bodies_land_compressed_and_stay_out_of_needless_shuffles(spark, tmp_pat
         journaling.stream_derivative_journal,
         streams.stream_snapshots,
         journaling.stream_spot_journal,
+        journaling.encode_journal_pages,
     ],
 )
 def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_if_large, query):
@@ -83,10 +84,15 @@ def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_i
     for n in range(12):
         responses += inverse_poll(10 * n, [fill(n, order_id=noise(n))])
         responses.append(response("spot_fills", [spot_fill(n, fill_id=noise(12 + n))], 10 * n + 1))
-    folder = tables_with(tmp_path / "tables", responses)
+    folder = tables_with(tmp_path / "tables", responses, trader_accounts=[{"account_id": 1, "database_id": "made-up"}])
     with measured(spark, tmp_path / "log") as traffic:
-        result = query(spark, folder)
-    assert assert_matches_sql(result, query.__name__, folder)
+        result, stated_by = query(spark, folder), query.__name__
+    if query is journaling.encode_journal_pages:
+        name = "get_json_object(payload, '$.properties.Name.title[0].text.content') AS name"
+        market = "get_json_object(payload, '$.properties.Market.select.name') AS market"
+        entry = [name, "asset", "entry_price", "entry_date", "side", market, "exchange", "database_id"]
+        result, stated_by = result.selectExpr("account_id", "poll_ts", "contract_type", *entry), "unified_journal"
+    assert assert_matches_sql(result, stated_by, folder)
     assert traffic.shuffled < 6 * NOISE
 
 
@@ -101,6 +107,18 @@ def test_spot_fills_of_replies_are_rejected_once_without_shuffling_the_others(sp
     assert traffic.shuffled < 6 * NOISE
 
 
+def test_only_requests_with_a_failure_are_shuffled_to_tell_if_it_was_recovered(spark, tmp_path, as_if_large):
+    sound = [response("inverse_fills", [], n, symbol=noise(n)) for n in range(12)]
+    attempts = [(20, 500), (20, 200), (30, 500)]
+    failed, retry, lost = (response("inverse_fills", [], minutes, status=status) for minutes, status in attempts)
+    journaler = Journaler(spark, f"{tmp_path}/journal", f"{tmp_path}/state")
+    with measured(spark, tmp_path / "log") as traffic:
+        journaler.take(frame(spark, "poll_responses", [*sound, failed, failed, retry, lost]))
+    set_aside = rows_of(journaler.journal.quarantine.responses.read(), "response_id", "recovered")
+    assert set_aside == [(failed["response_id"], True), (lost["response_id"], False)]
+    assert traffic.shuffled < 6 * NOISE
+
+
 @pytest.mark.parametrize("query", [feeds.daily_ledger_close, feeds.merge_polled_fills])
 def test_stored_fills_that_no_poll_lists_are_shuffled_only_once(spark, tmp_path, as_if_large, query):
     stored = [fill(n % 3 * DAY, account_id=2 + n, order_id=noise(n)) for n in range(60)]
