@@ -15,8 +15,9 @@ JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 _READ_OPTIONS = {"timeZone": "UTC", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line", **ANY_LENGTH}
-# One task reads a compressed file whole, so these are kept short.
-_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": "4000"}
+# One task reads a compressed file whole, so these are kept short. Each poll lists the fills of the last again, and
+# gzip's fastest levels miss many such long repeats.
+_COMPRESSED = {"compression": "gzip", "zlib.compress.level": "FIVE", "maxRecordsPerFile": "4000"}
 
 
 def read_landed(

@@ -1,5 +1,6 @@
 """How much the jobs over landed polls shuffle and write. All input is made up."""
 
+import gzip
 import json
 import random
 
@@ -8,6 +9,7 @@ import pytest
 from fillbook.jobs.journaling import Journaler
 from fillbook.markets import INVERSE, SPOT
 from fillbook.plans import feeds, journaling, streams
+from fillbook.sources.landing import land, read_landed
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.tables import add_to_table, at, fill, frame, inverse_poll, response, spot_fill, write_tables
 from tests.support.traffic import measured
@@ -77,6 +79,7 @@ def test_bodies_land_compressed_and_stay_out_of_needless_shuffles(spark, tmp_pat
         streams.stream_snapshots,
         journaling.stream_spot_journal,
         journaling.encode_journal_pages,
+        journaling.unified_journal,
     ],
 )
 def test_listed_fills_are_not_shuffled_to_pick_the_replies(spark, tmp_path, as_if_large, query):
@@ -128,6 +131,15 @@ def test_stored_fills_that_no_poll_lists_are_shuffled_only_once(spark, tmp_path,
     assert traffic.shuffled < 1.5 * NOISE * len(stored)
 
 
+def test_overlapping_polls_land_unchanged_and_smaller_than_the_fastest_gzip_makes_them(spark, tmp_path):
+    fills = [fill(n, price=100 + n % 37, order_id=noise(n)[:16]) for n in range(320)]
+    responses = frame(spark, "poll_responses", [response("inverse_fills", fills[n : n + 20], n) for n in range(300)])
+    land(responses, str(tmp_path), compressed=True)
+    files = [file.read_bytes() for file in tmp_path.glob("*.json.gz")]
+    assert rows_of(read_landed(spark, str(tmp_path))) == rows_of(responses)
+    assert sum(map(len, files)) < 0.85 * sum(len(gzip.compress(gzip.decompress(file), 1)) for file in files)
+
+
 def test_landing_staging_and_archive_together_hold_the_noise_less_than_twice(spark, tmp_path):
     responses = padded(polls(4))
     folder = tables_with(tmp_path / "tables", responses)
