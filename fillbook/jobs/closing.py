@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from fillbook.feeds.responses import check, with_arrival_period, with_bodies_of
 from fillbook.functions.times import utc_date
 from fillbook.jobs.history import FillHistory, LedgerTable
+from fillbook.operators.filters import having_keys
 from fillbook.operators.rows import conform
 from fillbook.runtime import cached, materialize, together
 from fillbook.sinks.quarantine import Quarantine
 from fillbook.sinks.tables import AppendTable, VersionedTable, listing_once
 from fillbook.sources.landing import read_landed
 from fillbook.sources.tables import FillTables
-from fillbook.trading.history import LEDGER_DAY, ledger_rows, restated_totals
+from fillbook.trading.history import LEDGER_DAY, ledger_places, ledger_rows, restated_totals
 
 DAY_TOTALS = (
     "run_date date, account_id bigint, contract_type string, fill_date date, "
@@ -47,19 +48,30 @@ class Books:
 
     @listing_once()
     def close(self, checked: DataFrame, run_date: date) -> None:
-        """Take one day's checked responses into books that are open, and so show every fill that no poll changed."""
+        """Take one day's checked responses into books that are open, and so show every fill that no poll changed.
+
+        The ledger is read once. The accounts' days on which the fills fall give both the changes and the totals.
+        """
         listed = self.history.read_polled(among=self.history.merge(checked))
-        changes = self.ledger.changes_for({market: materialize(fills) for market, fills in listed.items()})
+        listed = {market: materialize(fills) for market, fills in listed.items()}
+        places = materialize(ledger_places(listed))
+        before = materialize(self._days_of(places))
+        changes = self.ledger.changes_for(listed, old=having_keys(places)(before))
         self._changes.publish(changes.withColumn("run_date", F.lit(run_date)), self.ledger.next_number())
-        self._apply_changes()
+        self._apply_changes(before)
+
+    def _days_of(self, rows: DataFrame) -> DataFrame:
+        """The ledger's executions that share a ``LEDGER_DAY`` with one of the rows."""
+        return self.ledger.executions(among=rows.select(*LEDGER_DAY).distinct())
 
-    def _apply_changes(self) -> None:
+    def _apply_changes(self, before: DataFrame | None = None) -> None:
+        """``before`` has the executions of the days that change, and perhaps of others, if they have been read."""
         run = self.ledger.next_number()
         if not (pending := self._changes.find(run)):
             return
         changes = self._changes.read_parts(pending)
         if any_change := changes.select("run_date").first():
-            totals = restated_totals(self.ledger.executions(among=changes.select(*LEDGER_DAY).distinct()), changes)
+            totals = restated_totals(self._days_of(changes) if before is None else before, changes)
             totals = totals.withColumn("run_date", F.lit(any_change.run_date))
             self.totals.append(conform(totals, DAY_TOTALS, restated="fill_date < run_date"), run)
         self.ledger.upsert(changes.drop("run_date"), run)

@@ -11,7 +11,7 @@ from fillbook.feeds.responses import check, replies_in_place
 from fillbook.markets import MARKETS, SPOT, Market
 from fillbook.operators.filters import first_per_key_in_place, having_keys
 from fillbook.operators.rows import first_per_key
-from fillbook.runtime import materialize, together
+from fillbook.runtime import materialize, session_settings, together
 from fillbook.sinks.tables import BY_ACCOUNT, AppendTable, KeyedTable, Narrowing, VersionedTable
 from fillbook.sources.schemas import LEDGER, MERGE_COLUMNS
 from fillbook.sources.tables import OWN_FILL_KEY, FillTables, merged_table
@@ -29,6 +29,9 @@ from fillbook.trading.history import (
 from fillbook.trading.trades import spot_orders
 from fillbook.trading.validation import faulty_fills
 
+# Parquet keeps no statistics for the default timestamp type. With them, a read of polled fills skips the stored ones.
+_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def merge_state(responses: DataFrame, last_logged: DataFrame, output: str) -> VersionedTable:
     """Bring the last logged trades up to date with polls without journaling them, as when taking over a journal."""
@@ -60,7 +63,8 @@ class FillHistory:
             if not any(table.parts()):
                 table.upsert(_never_polled(first_per_key_in_place(self._stored[market], OWN_FILL_KEY, ["landed_ts"])))
 
-        together(self.spark, *(partial(write, market) for market in self.tables))
+        with session_settings(self.spark, _TIME_STATISTICS):
+            together(self.spark, *(partial(write, market) for market in self.tables))
 
     def read(self, among: DataFrame | None = None) -> FillTables:
         """Each market's fills, or only those with the account and id of a row in ``among``."""
@@ -138,11 +142,15 @@ class LedgerTable(KeyedTable):
         matching = having_keys(among)
         return self.read(narrow=lambda rows: matching(rows.where(on_those_days))).where("side IS NOT NULL")
 
-    def changes_for(self, fills: FillTables) -> DataFrame:
-        """What to upsert so that the ledger shows these fills as they are now."""
+    def changes_for(self, fills: FillTables, old: DataFrame | None = None) -> DataFrame:
+        """What to upsert so that the ledger shows these fills as they are now.
+
+        ``old`` has the executions in the fills' :func:`ledger_places`, if the caller has read them already.
+        """
         if not any(self.parts()):
             return ledger_rows(fills)
-        return ledger_changes(self.executions(ledger_places(fills)), materialize(ledger_rows(fills)))
+        old = self.executions(ledger_places(fills)) if old is None else old
+        return ledger_changes(old, materialize(ledger_rows(fills)))
 
 
 def update_ledger(

@@ -1,4 +1,4 @@
-"""Measuring how many bytes Spark shuffles and writes."""
+"""Measuring how much Spark reads, shuffles and writes."""
 
 import json
 from collections.abc import Iterator
@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """Bytes over all tasks."""
+    """Bytes, and rows read from files, over all tasks."""
 
     shuffled: int = 0
     written: int = 0
+    rows_read: int = 0
 
 
 @contextmanager
@@ -39,3 +40,4 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
             if '"SparkListenerTaskEnd"' in line[:40] and (metrics := json.loads(line).get("Task Metrics")):
                 traffic.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 traffic.written += metrics["Output Metrics"]["Bytes Written"]
+                traffic.rows_read += metrics["Input Metrics"]["Records Read"]
