stream_snapshots: pick a batch's replies once for all feeds

Symptom: Every feed table, and the quarantine twice more, scanned the cached responses twice and ranked the retried requests anew.
Evidence: On the large input the two batches made 44 scans of the cache and 16 windows, 14 of them to rank retried requests.
Fix: The retried requests are ranked once and their replies stored, so each feed scans the cache once. The replies of an unknown contract type are found in one pass for both feeds that can have them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1587 -> 1614 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 121.56 -> 83.31 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 6613 -> 6487 s, shuffle 2.58 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 524.50 -> 358.02 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1623 -> 1550 s, shuffle 0.44 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 121.71 -> 83.41 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -42,13 +42,13 @@ def replies(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFr
     return first_per_key(checked.where("fault IS NULL").drop("fault"), request, [F.desc("response_id")])
 
 
-def replies_in_place(checked: DataFrame, feed: str | None = None) -> DataFrame:
+def replies_in_place(checked: DataFrame, feed: str | None = None, reused: bool = False) -> DataFrame:
     """The :func:`replies` of stored or cached polls, for one ``feed`` or all.
 
-    Bodies are shuffled only where a request has several good ones.
+    Bodies are shuffled only where a request has several good ones, and only once if the result is ``reused``.
     """
     wanted = F.isnull("fault") if feed is None else F.isnull("fault") & (F.col("feed") == feed)
-    return first_per_key_in_place(checked, POLL_REQUEST, [F.desc("response_id")], wanted).drop("fault")
+    return first_per_key_in_place(checked, POLL_REQUEST, [F.desc("response_id")], wanted, reused).drop("fault")
 
 
 def requests(checked: DataFrame, request: Sequence[str] = POLL_REQUEST) -> DataFrame:

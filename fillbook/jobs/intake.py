@@ -46,9 +46,11 @@ class FeedTables:
         ``checked`` is read several times, so it must be stored or cached. With ``strict``, an unreadable spot
         amount fails the load before anything is written.
         """
-        answers = replies_in_place(checked)
+        answers = replies_in_place(checked, reused=len(self.tables) > 1)
         typed = {feed: _TYPED[feed](answers) for feed in self.tables}
-        rejected = {feed: records.untyped_records(answers, feed) for feed in typed if feed in records.TYPED_BY_REQUEST}
+        by_request = [feed for feed in typed if feed in records.TYPED_BY_REQUEST]
+        unknown = materialize(answers.where(records.has_unknown_contract_type())) if len(by_request) > 1 else answers
+        rejected = {feed: records.untyped_records(unknown, feed) for feed in by_request}
         if SPOT.feed in typed:
             rejected[SPOT.feed] = spot_fills = materialize(typed[SPOT.feed])
             typed[SPOT.feed] = spot_fills.where("reason IS NULL").drop("reason", "record")

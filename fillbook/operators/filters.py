@@ -80,17 +80,22 @@ def left_join_few(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def first_per_key_in_place(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], among: Column | str = "true"
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column | str],
+    among: Column | str = "true",
+    reused: bool = False,
 ) -> DataFrame:
     """The first row of each key ``among`` some of the rows, where few keys repeat. Hardly any others are shuffled.
 
-    ``rows`` are read now for their keys and twice for the result, and must be the same each time.
+    ``rows`` are read now for their keys and twice for the result, and must be the same each time. For a result
+    that is ``reused``, the repeated keys are ranked now and stored, so that each use reads ``rows`` only once.
     """
     if are_few(rows):
         return first_per_key(rows.where(among), keys, order)
     repeated = KeyFilter(rows.where(among).select(*keys), at_least=2)
     firsts = first_per_key(repeated.passing(rows).where(among), keys, order)
-    return repeated.failing(rows).where(among).unionByName(firsts)
+    return repeated.failing(rows).where(among).unionByName(materialize(firsts) if reused else firsts)
 
 
 def _block(hashed: str, blocks: int) -> str:

@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Traffic:
-    """Bytes, and rows read from files, over all tasks."""
+    """Bytes and rows read from files over all tasks, and how often a cache was scanned."""
 
     shuffled: int = 0
     written: int = 0
     rows_read: int = 0
+    cache_scans: int = 0
 
 
 @contextmanager
@@ -41,3 +42,7 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Traffic]:
                 traffic.shuffled += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
                 traffic.written += metrics["Output Metrics"]["Bytes Written"]
                 traffic.rows_read += metrics["Input Metrics"]["Records Read"]
+            elif '"SparkListenerStageCompleted"' in line[:45]:
+                rdds = json.loads(line)["Stage Info"]["RDD Info"]
+                scopes = {rdd["Scope"] for rdd in rdds if "InMemoryTableScan" in rdd.get("Scope", "")}
+                traffic.cache_scans += len(scopes)

@@ -7,8 +7,9 @@ from fillbook.jobs.closing import Books
 from fillbook.markets import INVERSE
 from fillbook.plans import feeds
 from fillbook.runtime import session_settings
+from fillbook.streaming.polls import SnapshotStream
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import fill, frame, inverse_poll, write_tables
+from tests.support.tables import fill, frame, inverse_poll, response, spot_fill, write_tables
 from tests.support.traffic import measured
 
 DAY = 1440
@@ -33,3 +34,24 @@ def test_a_close_reports_no_day_whose_fills_are_only_listed_again(spark, tmp_pat
     tables = {"poll_responses": [*first, *first, *second], INVERSE.feed: [kept, kept, fill(6, quantity=None)]}
     folder = write_tables(tmp_path, **tables)
     assert assert_matches_sql(feeds.daily_ledger_close(spark, folder), "daily_ledger_close", folder) == 2
+
+
+def test_the_feeds_of_a_batch_share_one_choice_of_replies(spark, tmp_path, as_if_large):
+    attempt, reply = (response("inverse_fills", [fill()] * listed) for listed in (1, 2))
+    untyped = [response("positions", [{"symbol": "BTCUSD"}] * listed, contract_type=None) for listed in (1, 3)]
+    results = response("closed_pnl", [{"pnl": "1"}], contract_type="option")
+    spot = response("spot_fills", [spot_fill(), spot_fill(price=None)])
+    odd = [response("linear_fills", None, body=None), response("linear_fills", [fill()], account_id=None)]
+    responses = frame(spark, "poll_responses", [attempt, reply, reply, *untyped, *untyped, results, spot, *odd])
+    stream = SnapshotStream(spark, f"{tmp_path}/snapshots")
+    with measured(spark, tmp_path / "log") as traffic:
+        stream.take(responses, 0)
+    assert rows_of(stream.feeds.tables["inverse_fills"].read(), "response_id") == [(reply["response_id"],)] * 2
+    assert rows_of(stream.manifest.read().where("account_id = 1"), "feed", "responses", "replies", "records") == [
+        ("closed_pnl", 1, 1, 1),
+        ("inverse_fills", 2, 1, 2),
+        ("linear_fills", 1, 0, 0),
+        ("positions", 2, 1, 3),
+        ("spot_fills", 1, 1, 2),
+    ]
+    assert 0 < traffic.cache_scans <= 15
