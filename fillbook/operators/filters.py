stream_changed_trades: size a batch's polls in one pass

Symptom: Before parsing a batch, the stream scanned its cached responses six times for counts and keys.
Evidence: On the large input the two batches made 18 scans of the cache. Each counted its responses in one scan and built an empty filter of long polls in another, and the first listed its accounts twice to narrow a state that did not exist yet.
Fix: One aggregation gives the number of responses and the longest poll, and the filter is built only if a poll is long. The first batch lists no accounts. The journal jobs share the sizing.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1299 -> 1220 s, shuffle 1.10 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 50.49 -> 38.35 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 289 -> 289 MB; at 6 GB of input CPU 5528 -> 4409 s, shuffle 6.74 -> 6.75 GB, spill 0.00 -> 0.00 GB, read 219.14 -> 170.43 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 289 -> 289 MB; with hot keys, at 1 GB of input CPU 1444 -> 1165 s, shuffle 1.08 -> 1.08 GB, spill 0.00 -> 0.00 GB, read 50.55 -> 38.40 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 289 -> 289 MB.

@@ -31,7 +31,6 @@ class KeyFilter:
         if at_least > 1:
             hashes = hashes.groupBy("_hash").count().where(F.col("count") >= at_least)
         hashes, count = materialize_and_measure(hashes)
-        self.is_empty = count == 0
         blocks = max(1, min(count // _KEYS_PER_BLOCK, broadcast_limit(spark) // _BLOCK_BYTES))
 
         words = [F.expr(f"bit_or({_bit('_hash', shift)}) AS _word{shift}") for shift in _WORD_SHIFTS]

@@ -95,7 +95,8 @@ class ChangedTradeStream(PollStream):
 
     def take(self, responses: DataFrame, batch: int) -> None:
         with cached(check(responses)) as checked:
-            state = self._newest.read(batch, of_accounts_in(checked))
+            # The first batch has no state to narrow.
+            state = self._newest.read(batch, of_accounts_in(checked)) if batch > 0 else self._newest.read(batch)
             decisions = materialize(judged_with_versions(candidates(checked, stored=True), state))
         changes = decisions.where("changed").select(*STATE_KEY, "version", "poll_ts", "change", "record.*")
         together(

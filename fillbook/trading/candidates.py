@@ -48,18 +48,19 @@ def candidates(checked: DataFrame, markets: Collection[Market] = MARKETS, stored
     if not stored or are_few(checked):
         return _offered(_poll_contents(_outcomes(checked, markets), markets))
     spark = checked.sparkSession
-    responses, repeated, long_polls = together(
+    (responses, longest), repeated = together(
         spark,
-        checked.count,
+        checked.groupBy(*POLL).count().agg(F.sum("count"), F.max("count")).first,
         lambda: KeyFilter(checked.select(*POLL_REQUEST), at_least=2),
-        lambda: KeyFilter(checked.select(*POLL), at_least=min(_LONG_POLL, block_rows(spark))),
     )
-    ordinary = checked if long_polls.is_empty else long_polls.failing(checked)
+    too_long = min(_LONG_POLL, block_rows(spark))
+    long_polls = KeyFilter(checked.select(*POLL), at_least=too_long) if longest >= too_long else None
+    ordinary = long_polls.failing(checked) if long_polls else checked
     contents = _poll_contents(_outcomes_in_place(ordinary, markets, repeated), markets)
     # Tasks grow in number and not in size, so that their totals and sorts need not spill.
     tasks = max(spark.sparkContext.defaultParallelism, responses // block_rows(spark))
     offered = _offered(contents.repartition(tasks, *POLL))
-    return offered if long_polls.is_empty else offered.unionByName(candidates(long_polls.passing(checked), markets))
+    return offered.unionByName(candidates(long_polls.passing(checked), markets)) if long_polls else offered
 
 
 def _offered(contents: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from fillbook.jobs.closing import Books
 from fillbook.markets import INVERSE
 from fillbook.plans import feeds
 from fillbook.runtime import session_settings
-from fillbook.streaming.polls import SnapshotStream
+from fillbook.streaming.polls import ChangedTradeStream, SnapshotStream
 from tests.support.compare import assert_matches_sql, rows_of
-from tests.support.tables import fill, frame, inverse_poll, response, spot_fill, write_tables
+from tests.support.tables import at, fill, frame, inverse_poll, response, spot_fill, write_tables
 from tests.support.traffic import measured
 
 DAY = 1440
@@ -55,3 +55,16 @@ def test_the_feeds_of_a_batch_share_one_choice_of_replies(spark, tmp_path, as_if
         ("spot_fills", 1, 1, 2),
     ]
     assert 0 < traffic.cache_scans <= 15
+
+
+def test_a_batch_of_short_polls_is_sized_in_one_pass(spark, tmp_path, as_if_large):
+    first, second = inverse_poll(0, [fill()]), inverse_poll(5, [fill(5)])
+    odd = [*inverse_poll(10, [fill(10)], body=None), *inverse_poll(15, [fill(15)], account_id=None)]
+    stream, scans = ChangedTradeStream(spark, f"{tmp_path}/changes"), []
+    for batch, responses in enumerate([[*first, *first, *odd], second, []]):
+        with measured(spark, tmp_path / f"log-{batch}") as traffic:
+            stream.take(frame(spark, "poll_responses", responses), batch)
+        scans.append(traffic.cache_scans)
+    changes = rows_of(stream.changes.read(), "version", "poll_ts", "change")
+    assert changes == [(1, at(0), "first"), (2, at(5), "new_trade")]
+    assert 0 < max(scans) <= 6
